@@ -1,0 +1,63 @@
+"""Folders on the cluster's shared file system, and intermediate tables kept in them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names inside a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose existence records that some work is finished."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    path = f"{_shared_root(spark).rstrip('/')}/examtally-{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a Parquet table in a work folder, and read them from there.
+
+    Unlike a cache, the table survives lost executors and cuts the lineage. Spark also knows its
+    real size, so later joins broadcast it exactly when it is small enough.
+    """
+    spark = rows.sparkSession
+    path = f"{work_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
