@@ -84,7 +84,7 @@ def unusual_school_jumps(grades: DataFrame, min_grades: int = 10, min_z: float =
     points = to_points("grade")
     mean = (F.sum(points) / F.count("*") / 100).alias("mean")
     years = grades.groupBy("exam_year").agg(mean)
-    following = years.select((F.col("exam_year") + 1).alias("exam_year"), F.col("mean").alias("was"))
+    following = years.select(F.col("exam_year") + 1, "mean").toDF("exam_year", "was")
     national = join_per_year(years, following).select(
         "exam_year", (F.col("mean") - F.col("was")).alias("national_change")
     )

@@ -54,8 +54,8 @@ def with_track_record(
         for name in averages
     )
     key = [*by, "fold"]
-    track_records = folds.select(*key, *features)
-    return salted_join(rows, track_records, key, spread_by=spread_by, profile=source, null_safe=True)
+    lookup = folds.select(*key, *features)
+    return salted_join(rows, lookup, key, spread_by=spread_by, profile=source, null_safe=True)
 
 
 def fit_classifier(

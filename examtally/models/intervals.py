@@ -73,7 +73,8 @@ def bootstrap_top_intervals(
         frequencies, ENTITY_KEY, table.alias("table"), *entity_anchors(), percents=percents
     )
     sizes = F.array(*(top_size("present", percent) for percent in percents))
-    bounds = _bounds_function(replicates, confidence, seed)("table.points", "table.candidates", sizes)
+    find_bounds = _bounds_function(replicates, confidence, seed)
+    bounds = find_bounds("table.points", "table.candidates", sizes)
     resampled = statistics.withColumn("bounds", bounds).drop("table")
 
     shares = (

@@ -39,7 +39,8 @@ def code_timeline(entries: DataFrame, records: DataFrame) -> DataFrame:
         F.nullif(fold_name("school_name"), F.lit("")).alias("name"),
         F.nullif(fold_name("address"), F.lit("")).alias("address"),
     )
-    listed = materialize(first_entries(entries).select(*SCHOOL_KEY, listing.alias("listing")), "listings")
+    listings = first_entries(entries).select(*SCHOOL_KEY, listing.alias("listing"))
+    listed = materialize(listings, "listings")
     upcoming = listed.select(
         "school_id",
         (F.col("exam_year") - 1).alias("exam_year"),
@@ -87,7 +88,9 @@ def _look_alikes(timeline: DataFrame) -> DataFrame:
     share a digit mask. So the pairs grow with the schools, not with the square of a locality.
     """
     code = F.col("school_id")
-    by_code = timeline.select("exam_year", F.explode(_code_clues()).alias("clue"), code.alias("new_id"))
+    by_code = timeline.select(
+        "exam_year", F.explode(_code_clues()).alias("clue"), code.alias("new_id")
+    )
     by_description = (
         timeline.withColumn("clue", F.explode(_descriptions("next_listing")))
         .groupBy("exam_year", "clue", "is_new")
@@ -135,7 +138,7 @@ def _features() -> dict[str, Column]:
 
 
 def _compare(pairs: DataFrame, timeline: DataFrame, patches: DataFrame) -> DataFrame:
-    """The pairs worth judging or learning from, with their features and any ``patched_id``."""
+    """The pairs worth scoring or learning from, with their features and any ``patched_id``."""
     old = timeline.where("is_leaving").select(
         "exam_year",
         F.col("school_id").alias("old_id"),
@@ -180,8 +183,8 @@ def link_recoded_schools(
     known = compared.where(F.col("patched_id").isNotNull())
     fit_classifier(known, features, indicator(agrees), indicator(~agrees), model_path, _PENALTY)
 
-    scored = compared.where("is_new").withColumn("probability", probability_from(model_path, features))
-    links = scored.where(F.col("probability") > 0.5)
+    scored = compared.withColumn("probability", probability_from(model_path, features))
+    links = scored.where(F.col("is_new") & (F.col("probability") > 0.5))
     for side in (_OLD, _NEW):
         links = first_per_key(links, side, [F.desc("probability"), *_PAIR])
     status = (
@@ -190,8 +193,8 @@ def link_recoded_schools(
         .when(F.col("new_records") > 0, "proposed")
         .otherwise("recoded")
     )
-    return links.select(
-        *_PAIR, "county", "old_name", "new_name", "new_records", "probability", status.alias("status")
+    return links.withColumn("status", status).select(
+        *_PAIR, "county", "old_name", "new_name", "new_records", "probability", "status"
     )
 
 

@@ -72,9 +72,10 @@ def _label_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     features = array_to_vector(F.col("profile"))
     tasks = math.ceil(size / _PROFILES_PER_TASK)
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
+    training = laid_out.withColumn("features", features)
     k_means = KMeans(k=clusters, weightCol="count", predictionCol="label", maxIter=100, tol=1e-3)
     for seed in range(_CLUSTERING_ATTEMPTS):
-        model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(laid_out.withColumn("features", features))
+        model = k_means.setSeed(seed).setInitSteps(2 + seed).fit(training)
         if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
             return model.transform(profiles.withColumn("features", features)).drop("features")
     raise RuntimeError(f"k-means left a cluster empty in all {_CLUSTERING_ATTEMPTS} attempts")
@@ -88,7 +89,8 @@ def cluster_school_profiles(grades: DataFrame, profiles_path: str, clusters: int
     described = labelled.groupBy("label").agg(
         F.avg("mean").alias("average_mean"), F.count("*").alias("schools"), centre.alias("centre")
     )
-    weakest_first = F.sort_array(F.collect_list(F.struct("average_mean", "centre", "schools", "label")))
+    description = F.struct("average_mean", "centre", "schools", "label")
+    weakest_first = F.sort_array(F.collect_list(description))
     numbered = described.agg(weakest_first.alias("types")).select(F.posexplode("types"))
     numbered.select((F.col("pos") + 1).alias("cluster"), "col.*").write.parquet(profiles_path)
 

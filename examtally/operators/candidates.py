@@ -21,7 +21,7 @@ IDENTITY = ("exam_year", "candidate_id", "county", "school_id")
 
 
 def union_counties(*batches: DataFrame) -> DataFrame:
-    """Several batches of records as one table. Repeats are kept for the load to judge."""
+    """Several batches of records as one table. Repeats are kept; the load rejects them."""
     return reduce(DataFrame.unionByName, batches)
 
 

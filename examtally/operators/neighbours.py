@@ -116,8 +116,8 @@ def _search(targets: DataFrame, count: int, slack: float, cell_size: int) -> Dat
     visits = queries.withColumns(start)
     for level in levels:
         visits = level.fan_out(visits)
-    meetings = _by_cell(visits).cogroup(_by_cell(placed))
-    return meetings.applyInPandas(visit, "exam_year int, id bigint, distance double, peer_id bigint")
+    cells = _by_cell(visits).cogroup(_by_cell(placed))
+    return cells.applyInPandas(visit, "exam_year int, id bigint, distance double, peer_id bigint")
 
 
 def nearest_neighbours(

@@ -36,7 +36,8 @@ def with_ranks(
     Rows look their value up in rank tables and are never sorted within a group. Null is a group
     like any other. ``rows`` is read several times, so it should be a stored table.
     """
-    builders = (partial(materialize, rank_table(rows, by, value), "ranks") for by in scopes.values())
+    tables = (rank_table(rows, by, value) for by in scopes.values())
+    builders = (partial(materialize, table, "ranks") for table in tables)
     ranked = rows
     for (scope, by), table in zip(scopes.items(), run_together(rows.sparkSession, *builders)):
         ranks = table.withColumnsRenamed({"rank": f"{scope}_rank", "size": f"{scope}_size"})

@@ -56,11 +56,34 @@ def hierarchy_counts(
     return regroup_grades(per_entity(counts, groupings), ENTITY_KEY, *entity_anchors())
 
 
-def rollup_attendance(candidates: DataFrame, schools: DataFrame) -> DataFrame:
-    """``present`` and ``absent`` for every entity, counting each candidate once in each."""
+def complete_report(counts: DataFrame, years: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Append a count of nobody for the three national entities of each of ``years``.
+
+    Once the counts are grouped by entity these always exist, as the dashboard opens on them.
+    """
+    national_ids = [NATION_ID, f"{NATION_ID}:{URBAN}", f"{NATION_ID}:{RURAL}"]
+    nobody = years.select("exam_year", F.explode(F.lit(national_ids)).alias("entity_id")).select(
+        "*",
+        F.lit(NATION_LEVEL).alias("level"),
+        (F.col("entity_id") != NATION_ID).alias("by_area"),
+        *(F.lit(0).alias(measure) for measure in measures),
+    )
+    return counts.unionByName(nobody, allowMissingColumns=True)
+
+
+def rollup_attendance(
+    candidates: DataFrame, schools: DataFrame, years: DataFrame | None = None
+) -> DataFrame:
+    """``present`` and ``absent`` for every entity, counting each candidate once in each.
+
+    Any ``years`` given get their national rows even without candidates.
+    """
+    measures = ("present", "absent")
     totals = candidates.groupBy(*SCHOOL_KEY, "county").agg(*attendance_counts())
     members = per_entity(_place_in_schools(totals, schools), ALL_GROUPINGS)
-    sums = (F.sum(name).alias(name) for name in ("present", "absent"))
+    if years is not None:
+        members = complete_report(members, years, measures)
+    sums = (F.sum(measure).alias(measure) for measure in measures)
     return members.groupBy(*ENTITY_KEY).agg(*sums, *entity_anchors())
 
 
@@ -72,33 +95,12 @@ def absentee_totals(schools: DataFrame) -> DataFrame:
     )
 
 
-def complete_report(entities: DataFrame, years: DataFrame) -> DataFrame:
-    """Make sure that each of ``years`` has the three national rows, with zeros if need be.
-
-    The dashboard always opens on them. Figures of existing rows are left as they are.
-    """
-    national_ids = [NATION_ID, f"{NATION_ID}:{URBAN}", f"{NATION_ID}:{RURAL}"]
-    required = years.select(
-        "exam_year",
-        F.lit(NATION_LEVEL).alias("level"),
-        F.explode(F.lit(national_ids)).alias("entity_id"),
-    )
-    was_missing = F.col("by_area").isNull()
-    filled = {
-        name: F.when(was_missing, F.lit(0).cast(data_type)).otherwise(F.col(name))
-        for name, data_type in entities.dtypes
-        if name in REPORT_FIELDS
-    }
-    filled["by_area"] = F.coalesce("by_area", F.col("entity_id") != NATION_ID)
-    return entities.join(required, ENTITY_KEY, "full").withColumns(filled)
-
-
 def entity_directory(
     candidates: DataFrame, schools: DataFrame, counties: DataFrame, years: DataFrame | None = None
 ) -> DataFrame:
     """Every reported entity with its display name, area and number of ``members``."""
     years = distinct_years(candidates) if years is None else years
-    entities = complete_report(rollup_attendance(candidates, schools), years)
+    entities = rollup_attendance(candidates, schools, years)
     members = (F.col("present") + F.col("absent")).alias("members")
     labelled = label_entities(entity_attributes(entities, schools), counties)
     return labelled.select(*ENTITY, "name", "area", members)
@@ -117,10 +119,10 @@ def entity_report(
     in any case; by default those of the candidates.
     """
     years = distinct_years(candidates) if years is None else years
-    frequencies = hierarchy_counts(candidates, schools, groupings)
+    counts = hierarchy_counts(candidates, schools, groupings)
+    frequencies = complete_report(counts, years, ["candidates"])
     statistics = grade_statistics(frequencies, ENTITY_KEY, *entity_anchors(), histogram=True)
-    entities = entity_attributes(complete_report(statistics, years), schools)
-    return label_entities(entities, counties).select(*REPORT_COLUMNS)
+    return label_entities(entity_attributes(statistics, schools), counties).select(*REPORT_COLUMNS)
 
 
 def grade_frequencies(candidates: DataFrame, schools: DataFrame) -> DataFrame:
@@ -166,9 +168,10 @@ def county_report(
     counts = per_entity(count_grades(graded, ["exam_year", "county", "area"]), UPPER_GROUPINGS)
     by_area = F.bool_and("by_area").alias("by_area")
     absentees = absentee_totals(schools.where(F.col("absent") > 0))
-    frequencies = regroup_grades(counts, ENTITY_KEY, by_area).unionByName(
+    everybody = regroup_grades(counts, ENTITY_KEY, by_area).unionByName(
         absentees.withColumnRenamed("absent", "candidates"), allowMissingColumns=True
     )
+    frequencies = complete_report(everybody, years, ["candidates"])
     statistics = grade_statistics(frequencies, ENTITY_KEY, by_area, min_top_size=0, histogram=True)
-    labelled = label_territories(complete_report(statistics, years), counties)
+    labelled = label_territories(statistics, counties)
     return number_report_rows(labelled).select(*REPORT_COLUMNS, "row_id")

@@ -74,10 +74,9 @@ def top_mean_of(size: Column | str) -> Column:
     return mean_of(F.sum(taken * F.col("points")), F.sum(taken))
 
 
-def bucket_counts(bucket: Column | str, count: str) -> list[Column]:
-    """Aggregates ``p100`` to ``p10``. Grades outside the scale fall in none of them."""
-    bucket, count = as_column(bucket), F.col(count)
-    return [F.sum(F.when(bucket == each, count).otherwise(0)).alias(f"p{each}") for each in BUCKETS]
+def bucket_counts(count: str) -> list[Column]:
+    """Aggregates ``p100`` to ``p10`` over a ``bucket`` column. Other buckets count in none."""
+    return [F.expr(f"sum(if(bucket = {each}, {count}, 0)) AS p{each}") for each in BUCKETS]
 
 
 def grade_statistics(
@@ -111,7 +110,7 @@ def grade_statistics(
         present.alias("present"),
         (F.sum("candidates") - present).alias("absent"),
         *(zero_if_nobody.otherwise(value).alias(name) for name, value in statistics.items()),
-        *(bucket_counts("bucket", "candidates") if histogram else ()),
+        *(bucket_counts("candidates") if histogram else ()),
         *also,
     )
 
@@ -154,4 +153,4 @@ def grade_histogram(rows: DataFrame, by: Sequence[str], width: float = 0.5) -> D
 
 def pivot_histogram(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """A half-point histogram as one row per group, with a zero-filled column per bucket."""
-    return histogram.groupBy(*by).agg(*bucket_counts("bucket", "grades"))
+    return histogram.groupBy(*by).agg(*bucket_counts("grades"))

@@ -44,7 +44,7 @@ def join_per_year(rows: DataFrame, per_year: DataFrame) -> DataFrame:
 
 
 def year_before(value: Column, by: Sequence[str]) -> Column:
-    """The value in exactly the year before, or null, for rows that are unique per group and year."""
+    """The value in exactly the year before, or null. A group has one row per year at most."""
     over_years = Window.partitionBy(*by).orderBy("exam_year")
     follows = F.lag("exam_year").over(over_years) == F.col("exam_year") - 1
     return F.when(follows, F.lag(value).over(over_years))

@@ -11,7 +11,7 @@ from examtally.functions.text import or_empty
 from examtally.operators.candidates import county_totals
 from examtally.operators.years import list_years, only_years
 from examtally.session import run_together
-from examtally.sources.folders import list_names, write_marker
+from examtally.sources.folders import empty_table, list_names, write_marker
 
 _LEDGER = (
     "exam_year int, county string, run_no int, stored_rows bigint, present bigint, "
@@ -66,5 +66,7 @@ class CountyStore:
 
     def _committed(self, table: str, schema: str) -> DataFrame:
         attempts = list_names(self.spark, f"{self.root}/committed")
+        if not attempts:
+            return empty_table(self.spark, schema)
         folders = (f"{self.root}/attempts/{attempt}/{table}" for attempt in attempts)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -39,7 +39,8 @@ def run_attendance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance rates of the county report, which also counts unknown schools."""
     data = ExamData(spark, data_dir)
     years = distinct_years(data.records)
-    return series.attendance_rate(county_report(data.candidates, data.schools, data.counties, years))
+    report = county_report(data.candidates, data.schools, data.counties, years)
+    return series.attendance_rate(report)
 
 
 def run_distribution_series(spark: SparkSession, data_dir: str) -> DataFrame:

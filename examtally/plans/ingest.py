@@ -5,19 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examtally import schemas
 from examtally.operators.candidates import FILE_ORDER, audit_appeals
-from examtally.operators.counties import official_counties
 from examtally.operators.years import list_years, only_years
 from examtally.plans.load import prepare_registry, store_candidates, store_schools
 from examtally.session import run_together
-from examtally.sources.candidate_json import (
-    CANDIDATE_PATTERN,
-    read_candidate_files,
-    sort_out_candidate_files,
-)
+from examtally.sources.candidate_json import CANDIDATE_PATTERN, sort_out_candidate_files
 from examtally.sources.delivered_files import scan_files
-from examtally.sources.folders import exists, materialize
+from examtally.sources.folders import materialize
+from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
 from examtally.sources.raw_tables import RawTables
 from examtally.sources.registry_csv import REGISTRY_PATTERN, read_registry_files
 from examtally.sources.warehouse import Warehouse
@@ -42,25 +37,13 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, years: Sequence[int]) -> "Delivery":
-        """The files under ``<root>/<year>``.
-
-        ``counties.csv``, ``code_remaps.csv`` and ``extra_schools.csv`` in ``root`` are optional.
-        They have a header and the columns of the raw tables of the same names.
-        """
-
-        def hand_kept(name: str, schema: str, default: DataFrame | None = None) -> DataFrame:
-            path = f"{root}/{name}.csv"
-            if not exists(spark, path):
-                return spark.createDataFrame([], schema) if default is None else default
-            strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
-            return spark.read.csv(path, schema, **strict)
-
+        """The files under ``<root>/<year>``, and the hand-kept CSV files in ``root``."""
         return cls(
             scan_files(spark, root, years, REGISTRY_PATTERN),
             scan_files(spark, root, years, CANDIDATE_PATTERN),
-            hand_kept("counties", schemas.COUNTIES, official_counties(spark)),
-            hand_kept("code_remaps", schemas.CODE_REMAPS),
-            hand_kept("extra_schools", schemas.EXTRA_SCHOOLS),
+            scan_counties(spark, root),
+            scan_code_remaps(spark, root),
+            scan_extra_schools(spark, root),
         )
 
 

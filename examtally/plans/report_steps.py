@@ -67,9 +67,9 @@ def run_rollup_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_complete_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's attendance, with zero national rows for years delivered but not loaded."""
     data = ExamData(spark, data_dir)
-    attendance = reports.rollup_attendance(data.candidates, data.patched)
     years = distinct_years(data.records, data.candidate_files)
-    return reports.complete_report(attendance, years).select(*ENTITY, "present", "absent")
+    attendance = reports.rollup_attendance(data.candidates, data.patched, years)
+    return attendance.select(*ENTITY, "present", "absent")
 
 
 def _described_entities(data: ExamData) -> DataFrame:

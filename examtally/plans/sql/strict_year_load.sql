@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         exam_year, true AS is_candidate,
         candidate_id IS NULL OR count(*) OVER (PARTITION BY exam_year, candidate_id) > 1 AS is_bad
@@ -19,7 +19,7 @@ years AS (
         count(*) FILTER (NOT is_candidate) AS registry_rows,
         count(*) FILTER (is_candidate AND is_bad) AS bad_candidate_rows,
         count(*) FILTER (NOT is_candidate AND is_bad) AS bad_registry_rows
-    FROM judged
+    FROM checked
     GROUP BY exam_year
 )
 SELECT *, if(status = 'loaded', candidate_rows, 0) AS stored_candidates FROM years

@@ -35,7 +35,7 @@ def _each_once(rows: DataFrame) -> DataFrame:
 def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataFrame) -> DataFrame:
     """Store the years whose keys are all filled and unique, and return each year's outcome.
 
-    Every year is judged before any table is touched. A year that lacks candidates or schools is
+    Every year is checked before any table is touched. A year that lacks candidates or schools is
     ``empty``, and one with a bad key is ``rejected``. Both stay as they were stored, and their
     bad keys go to the ``keys`` quarantine table.
     """
@@ -55,8 +55,8 @@ def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataF
         .when(F.greatest("bad_candidate_rows", "bad_registry_rows") > 0, REJECTED)
         .otherwise(LOADED)
     )
-    judged = counts.select("exam_year", status.alias("status"), *counts.columns[1:])
-    outcomes = materialize(judged, "outcomes")
+    checked = counts.select("exam_year", status.alias("status"), *counts.columns[1:])
+    outcomes = materialize(checked, "outcomes")
     status_by_year = dict(outcomes.select("exam_year", "status").collect())
     accepted = [year for year, outcome in status_by_year.items() if outcome == LOADED]
 

@@ -76,7 +76,7 @@ def overall_grade_check(records: DataFrame) -> DataFrame:
     """Graded records that lack a paper, or whose grade is not the mean of their papers.
 
     The native-language paper is optional, so only an explicit absence from it is a problem. A
-    gap below a hundredth is accepted, because sources both round and truncate the mean.
+    gap below a hundredth is accepted, because the published grade may be truncated.
     """
     marks = [mark_after_appeal(subject) for subject in SUBJECTS]
     romanian, math, native = marks

@@ -54,7 +54,8 @@ def duplicate_school_names(entries: DataFrame) -> DataFrame:
     Numbers must agree, since "No. 1" and "No. 2" are different schools. Matching is done on
     distinct names; schools are paired only to write out the matches.
     """
-    named = first_entries(entries).select(*_PLACE, "school_id", fold_name("school_name").alias("name"))
+    folded = fold_name("school_name").alias("name")
+    named = first_entries(entries).select(*_PLACE, "school_id", folded)
     schools = materialize(named.dropna().where(F.col("name") != ""), "folded-names")
     names = schools.groupBy(*_NAME).agg(
         F.min("school_id").alias("name_id"), F.count("*").alias("schools")

@@ -73,8 +73,8 @@ def registry_changes(entries: DataFrame) -> DataFrame:
 
 
 def _as_spans(schools: DataFrame) -> DataFrame:
-    year = F.col("exam_year")
-    return schools.select("school_id", *VERSIONED, year.alias("first_year"), year.alias("last_year"))
+    ends = (F.col("exam_year").alias(end) for end in ("first_year", "last_year"))
+    return schools.select("school_id", *VERSIONED, *ends)
 
 
 def _without_year(spans: DataFrame, year: int) -> DataFrame:

@@ -1,21 +1,29 @@
 """Creating a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on these. Marks compress so well that a megabyte holds about 100,000 records,
+# so small inputs are split finer than usual to keep all cores busy. Large inputs are unaffected.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def get_session(app_name: str = "examtally") -> SparkSession:
-    """The session of a command-line run. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session suited to these jobs. Master and sizing come from ``spark-submit`` or settings."""
+    builder = SparkSession.builder.appName("examtally")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

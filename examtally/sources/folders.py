@@ -4,6 +4,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,6 +53,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. Spark knows that it is empty, so it costs no task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).limit(0)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a Parquet table in a work folder, and read them from there.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examtally.operators.dedupe import first_per_key
-from examtally.sources.folders import list_names, write_marker
+from examtally.sources.folders import empty_table, list_names, write_marker
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -53,7 +53,7 @@ class KeyedTable:
         """The current rows, or those from ``before`` a version; optionally only some ``keys``."""
         commits = self._current_commits(before)
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         parts = [self._scan(each).withColumn("_version", F.lit(each.version)) for each in commits]
         rows = reduce(DataFrame.unionByName, parts)
         if keys is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally.errors import EmptyDeliveryError
 from examtally.operators.years import only_years
-from examtally.sources.folders import list_names
+from examtally.sources.folders import empty_table, list_names
 
 _YEAR_FOLDER = "exam_year="
 
@@ -36,7 +36,7 @@ def write_years(
 
     for folder, names in old_files.items():
         if names and names == list_names(spark, folder):
-            nothing = spark.createDataFrame([], rows.drop("exam_year").schema)
+            nothing = empty_table(spark, rows.drop("exam_year").schema)
             nothing.write.save(folder, file_format, "overwrite")
 
 

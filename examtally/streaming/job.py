@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from examtally import schemas
+from examtally.plans.exam_data import ExamData
 from examtally.sources.folders import work_folder
 from examtally.sources.keyed_table import KeyedTable
 
@@ -40,10 +42,18 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint under ``root`` and resumes from there."""
 
+    feed_schema = schemas.RESULT_UPDATES
+    arrival_column = "received_at"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def over(cls, data: ExamData, root: str) -> "StreamingJob":
+        """The job, with whatever static tables it needs taken from the raw tables."""
+        return cls(data.spark, root)
+
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """How the arriving rows reach the job's tables. Repeating a batch must be harmless."""
@@ -73,16 +83,16 @@ def upsert_aggregates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWri
     return aggregates.writeStream.outputMode("update").foreachBatch(store)
 
 
-def replay(job: StreamingJob, archive: DataFrame, arrived_at: str, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamingJob, archive: DataFrame, deliveries: int = 3) -> DataFrame:
     """Backfill a new job from an archive and return its result.
 
     The archive lands in order of arrival, in deliveries of about equal size. The job runs after
     each and resumes from its checkpoint, exactly as it does under a scheduler.
     """
     landing = work_folder(job.spark, "landing")
-    arrivals = job.spark.readStream.schema(archive.schema).parquet(landing)
+    arrivals = job.spark.readStream.schema(job.feed_schema).parquet(landing)
 
-    moment = F.unix_seconds(arrived_at)
+    moment = F.unix_seconds(job.arrival_column)
     fractions = [cut / deliveries for cut in range(1, deliveries)]
     cuts = archive.select(moment.alias("moment")).approxQuantile("moment", fractions, 0.01)
     delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))

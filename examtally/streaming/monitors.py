@@ -93,10 +93,13 @@ def appeal_turnaround(updates: DataFrame) -> DataFrame:
     details = F.struct("update_id", "county", moment.alias("moment"), grade.alias("grade"))
 
     def side(kind: str) -> DataFrame:
-        rows = updates.where(F.col("change_kind") == kind)
-        usable = rows.dropna(subset=["candidate_id", "published_at"])
-        narrow = usable.select("update_id", *CANDIDATE_KEY, period.alias("period"), details.alias(kind))
-        return narrow.dropDuplicates(["update_id"]).drop("update_id")
+        return (
+            updates.where(F.col("change_kind") == kind)
+            .dropna(subset=["candidate_id", "published_at"])
+            .select("update_id", *CANDIDATE_KEY, period.alias("period"), details.alias(kind))
+            .dropDuplicates(["update_id"])
+            .drop("update_id")
+        )
 
     this_and_next = F.explode(F.array(F.col("period"), F.col("period") + 1))
     initial, appeal = F.col(INITIAL), F.col(APPEAL)
@@ -149,6 +152,11 @@ class ResultAlerts(StreamingJob):
         self.profile = profile
         self.path = f"{root}/alerts"
 
+    @classmethod
+    def over(cls, data: ExamData, root: str) -> "ResultAlerts":
+        schools = materialize(data.patched.select(*SCHOOL_KEY), "school-codes")
+        return cls(data.spark, root, schools, data.counties, data.updates)
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         alerts = result_alerts(arrivals, self.schools, self.counties, self.profile)
         return alerts.writeStream.format("parquet").option("path", self.path)
@@ -174,18 +182,16 @@ class AppealTurnaround(StreamingJob):
 def run_stream_hourly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume by hour and county after streaming all of it."""
     job = HourlyPublications(spark, work_folder(spark, "hourly-publications"))
-    return replay(job, ExamData(spark, data_dir).updates, "received_at")
+    return replay(job, ExamData(spark, data_dir).updates)
 
 
 def run_stream_result_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while streaming the whole feed."""
     data = ExamData(spark, data_dir)
-    schools = materialize(data.patched.select(*SCHOOL_KEY), "school-codes")
-    job = ResultAlerts(spark, work_folder(spark, "alerts"), schools, data.counties, data.updates)
-    return replay(job, data.updates, "received_at")
+    return replay(ResultAlerts.over(data, work_folder(spark, "alerts")), data.updates)
 
 
 def run_stream_appeal_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting time and grade change of the appeals found while streaming the whole feed."""
     job = AppealTurnaround(spark, work_folder(spark, "appeal-turnaround"))
-    return replay(job, ExamData(spark, data_dir).updates, "received_at")
+    return replay(job, ExamData(spark, data_dir).updates)

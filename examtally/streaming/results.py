@@ -7,13 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from examtally.domain import CANDIDATE_KEY
 from examtally.operators.candidates import first_records, flag_presence
 from examtally.operators.updates import VERSION, is_withdrawal, keyless_updates
+from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import update_quarantine
-from examtally.schemas import MARK
+from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
 from examtally.sources.candidate_json import sort_out_candidate_files
 from examtally.sources.folders import materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
-from examtally.sources.raw_tables import RawTables
 from examtally.streaming.job import StreamingJob, replay
 
 _FILE_VERSION = ("fetched_at", "file_id")
@@ -34,6 +34,9 @@ _LATEST_RESULT = (
 class CandidateFileLoader(StreamingJob):
     """Loads result files as they arrive. The newest download of a candidate's record wins."""
 
+    feed_schema = CANDIDATE_FILES
+    arrival_column = "fetched_at"
+
     def __init__(self, spark: SparkSession, root: str, counties: DataFrame):
         super().__init__(spark, root)
         self.counties = counties
@@ -42,6 +45,10 @@ class CandidateFileLoader(StreamingJob):
         )
         self.quarantine = KeyedTable(spark, f"{root}/quarantine/files", _REJECTED_FILE, ["file_id"])
 
+    @classmethod
+    def over(cls, data: ExamData, root: str) -> "CandidateFileLoader":
+        return cls(data.spark, root, data.counties)
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.store_batch)
 
@@ -97,12 +104,12 @@ class LatestResults(StreamingJob):
 
 def run_stream_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates after streaming all archived result files in order of download."""
-    raw = RawTables(spark, data_dir)
-    job = CandidateFileLoader(spark, work_folder(spark, "candidate-files"), raw.counties)
-    return replay(job, raw.candidate_files, "fetched_at")
+    data = ExamData(spark, data_dir)
+    job = CandidateFileLoader.over(data, work_folder(spark, "candidate-files"))
+    return replay(job, data.candidate_files)
 
 
 def run_stream_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's current result after streaming the whole feed."""
     job = LatestResults(spark, work_folder(spark, "latest-results"))
-    return replay(job, RawTables(spark, data_dir).updates, "received_at")
+    return replay(job, ExamData(spark, data_dir).updates)

@@ -26,6 +26,7 @@ _ENTITY = "exam_year int, level int, entity_id string"
 _FREQUENCIES = f"{_ENTITY}, points int, candidates bigint"
 _STATISTICS = f"{_ENTITY}, {schemas.STATISTICS}"
 _ATTENDANCE = "exam_year int, school_id bigint, present bigint, absent bigint"
+_IS_EMPTIED = "present + absent = 0"
 
 
 def _version_of(batch_id: int) -> int:
@@ -73,11 +74,17 @@ class SchoolAttendance(StreamingJob):
         self.schools = schools
         self.results = ResultStore(spark, root)
         self.attendance = KeyedTable(
-            spark, f"{root}/attendance", _ATTENDANCE, SCHOOL_KEY, deleted_when="present + absent = 0"
+            spark, f"{root}/attendance", _ATTENDANCE, SCHOOL_KEY, deleted_when=_IS_EMPTIED
         )
 
+    @classmethod
+    def over(cls, data: ExamData, root: str) -> "SchoolAttendance":
+        job = cls(data.spark, root, data.patched)
+        job.store_base(data.records)
+        return job
+
     def store_base(self, records: DataFrame) -> None:
-        """Store the starting results and counts. Call this before the first start."""
+        """Store the starting results and counts, unless an earlier run did. This comes first."""
         self.results.store_base(records)
         base = self.results.current(before=_version_of(0)).withColumnRenamed("mev", "grade")
         self.attendance.replace(school_attendance(base), BASE_VERSION)
@@ -106,12 +113,11 @@ class SchoolAttendance(StreamingJob):
 def run_stream_county_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """National and county statistics after streaming the whole feed."""
     job = CountyStatistics(spark, work_folder(spark, "county-statistics"))
-    return replay(job, ExamData(spark, data_dir).updates, "received_at")
+    return replay(job, ExamData(spark, data_dir).updates)
 
 
 def run_stream_school_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schools' attendance after streaming the whole feed over the result lists."""
     data = ExamData(spark, data_dir)
-    job = SchoolAttendance(spark, work_folder(spark, "school-attendance"), data.patched)
-    job.store_base(data.records)
-    return replay(job, data.updates, "received_at")
+    job = SchoolAttendance.over(data, work_folder(spark, "school-attendance"))
+    return replay(job, data.updates)
