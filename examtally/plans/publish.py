@@ -41,4 +41,4 @@ def run_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every year that has result files and return the stored report."""
     delivery = Delivery.from_tables(RawTables(spark, data_dir))
     years = list_years(delivery.candidate_files)
-    return publish(delivery, years, Warehouse.temporary(spark).root, "first").report.read()
+    return publish(delivery, years, Warehouse.temporary(spark).root, "first").report.read(years)

@@ -111,7 +111,7 @@ def run_write_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _exported(data: ExamData) -> DataFrame:
     warehouse = reported_warehouse(data)
     write_report_json(warehouse.report.read(), warehouse.export_path, data.years)
-    return scan_report_json(data.spark, warehouse.export_path)
+    return scan_report_json(data.spark, warehouse.export_path, data.years)
 
 
 def run_write_report_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def run_export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ExamData(spark, data_dir)
     warehouse = reported_warehouse(data)
     export_report(warehouse, data.years)
-    return scan_report_json(spark, warehouse.export_path)
+    return scan_report_json(spark, warehouse.export_path, data.years)
 
 
 def run_entity_directory(spark: SparkSession, data_dir: str) -> DataFrame:

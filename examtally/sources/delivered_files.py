@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.sources.folders import empty_table
+
+_FILES = "file_id string, exam_year int, file_name string, fetched_at timestamp, file_text string"
+
 
 def scan_files(spark: SparkSession, root: str, years: Sequence[int], pattern: str) -> DataFrame:
     """The files at any depth under ``<root>/<year>`` whose name matches a glob pattern.
@@ -24,7 +28,7 @@ def scan_files(spark: SparkSession, root: str, years: Sequence[int], pattern: st
         )
         for year in years
     )
-    return reduce(DataFrame.unionByName, per_year)
+    return reduce(DataFrame.unionByName, per_year, empty_table(spark, _FILES))
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from examtally import schemas
 from examtally.domain import BUCKET_FIELDS, TOP_FIELDS
 from examtally.operators.entities import addressable_entities
 from examtally.operators.years import join_per_year, only_years
+from examtally.sources.folders import empty_table
 from examtally.sources.year_table import write_years
 
 # Report columns and the names under which the dashboard expects them.
@@ -56,13 +57,11 @@ def write_report_json(
     write_years(documents, path, years, "text", maxRecordsPerFile=1)
 
 
-def scan_report_json(
-    spark: SparkSession, path: str, years: Sequence[int] | None = None
-) -> DataFrame:
-    """One row per exported entity of the given years, or of all, in the dashboard's names."""
-    documents = spark.read.schema("value string, exam_year int").text(path)
-    if years is not None:
-        documents = only_years(documents, years)
+def scan_report_json(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
+    """One row per exported entity of the given years, under the dashboard's field names."""
+    schema = "value string, exam_year int"
+    stored = spark.read.schema(schema).text(path) if years else empty_table(spark, schema)
+    documents = only_years(stored, years)
     entities = F.explode(F.from_json("value", MapType(StringType(), _record_type())))
     records = documents.select("exam_year", entities.alias("entity_id", "record"))
     return records.select("exam_year", "entity_id", "record.*")

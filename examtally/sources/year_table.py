@@ -58,6 +58,8 @@ class YearTable:
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given years, or of all. Other years' files are not opened."""
+        if self.schema and years is not None and not years:
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         rows = reader.parquet(self.path)
         rows = rows.select("exam_year", *(name for name in rows.columns if name != "exam_year"))

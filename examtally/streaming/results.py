@@ -60,7 +60,7 @@ class CandidateFileLoader(StreamingJob):
         run_together(
             self.spark,
             lambda: self.candidates.upsert(candidates, batch_id),
-            lambda: self.quarantine.upsert(rejected, batch_id),
+            lambda: self.quarantine.upsert(rejected.distinct(), batch_id),
         )
 
     def result(self) -> DataFrame:
