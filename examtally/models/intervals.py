@@ -75,7 +75,9 @@ def bootstrap_top_intervals(
     sizes = F.array(*(top_size("present", percent) for percent in percents))
     find_bounds = _bounds_function(replicates, confidence, seed)
     bounds = find_bounds("table.points", "table.candidates", sizes)
-    resampled = statistics.withColumn("bounds", bounds).drop("table")
+    # Entities of equal size share their draws, so they should reach Python together.
+    by_size = statistics.sortWithinPartitions("present")
+    resampled = by_size.withColumn("bounds", bounds).drop("table")
 
     shares = (
         F.struct(

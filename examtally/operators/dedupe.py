@@ -1,7 +1,9 @@
 """Choosing one row per key, and accounting for the rows that were not chosen."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def thin_out_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Keep one row per id within each Arrow batch, with no shuffle and no state.
+
+    On a stream, ``dropDuplicates`` has no map-side step, so a row that is redelivered endlessly
+    would swamp one task. After this, it arrives there once per batch of input rows.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def rejected_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows with a null key, and all but the first row of each other key, with a ``reason``.
 

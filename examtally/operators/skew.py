@@ -43,6 +43,21 @@ def key_pieces(rows: DataFrame, key: Sequence[str]) -> Column:
     return pieces
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join.
+
+    Spark sizes an exploded table as if it had no more rows than before, and would otherwise
+    broadcast many times what the threshold allows.
+    """
+    return rows.hint("merge")
+
+
+def _gets_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -55,18 +70,20 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, spreading the facts of each busy key over many tasks.
 
-    Facts pick their piece by a hash of ``spread_by``, so a retried task picks the same one, and
-    only the lookup rows of busy keys are repeated. Spark still broadcasts a lookup that it finds
-    small enough. ``profile`` may name a table with the same key distribution as ``facts`` that
-    is cheaper to scan; a stream needs one. ``how`` is an inner or a left kind of join.
+    A lookup that Spark finds small enough to broadcast needs no help. Otherwise facts pick a
+    piece by a hash of ``spread_by``, so a retried task picks the same one, and the lookup rows of
+    busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
+    ``facts`` that is cheaper to scan; a stream needs one. ``how`` is an inner or a left join.
     """
-    pieces = key_pieces(facts if profile is None else profile, key)
-    salted = facts.withColumn("_piece", F.pmod(F.hash(*spread_by), pieces))
-    aliases = {name: f"_lookup_{name}" for name in (*key, "_piece")}
-    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if not _gets_broadcast(lookup):
+        pieces = key_pieces(facts if profile is None else profile, key)
+        facts = facts.withColumn("_piece", F.pmod(F.hash(*spread_by), pieces))
+        lookup = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        key = [*key, "_piece"]
+    aliases = {name: f"_lookup_{name}" for name in key}
     matches = all_of(
         F.col(name).eqNullSafe(F.col(alias)) if null_safe else F.col(name) == F.col(alias)
         for name, alias in aliases.items()
     )
-    joined = salted.join(repeated.withColumnsRenamed(aliases), matches, how)
+    joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
     return joined.drop("_piece", *aliases.values())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examtally.domain import CANDIDATE_KEY, MARKS
-from examtally.operators.candidates import IDENTITY
+from examtally.operators.candidates import IDENTITY, first_records
 from examtally.operators.dedupe import first_per_key
 
 # Kinds of update that jobs tell apart. Any other kind simply replaces the result.
@@ -35,8 +35,8 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 
 def unrevised(records: DataFrame) -> DataFrame:
-    """One record per candidate as results that no update has touched yet."""
-    return records.select(
+    """Each candidate's first record as a result that no update has touched yet."""
+    return first_records(records).select(
         *IDENTITY,
         *MARKS,
         F.lit(None).cast("timestamp").alias("published_at"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from examtally import schemas
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import county_totals
+from examtally.operators.skew import salted_join
 from examtally.operators.years import list_years, only_years
 from examtally.session import run_together
 from examtally.sources.folders import empty_table, list_names, write_marker
@@ -49,7 +50,9 @@ class CountyStore:
         run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
         done = ledger.select("exam_year", F.col("county").alias("unit"))
         offered = candidates.withColumn("unit", or_empty("county"))
-        pending = offered.join(done, ["exam_year", "unit"], "left_anti").drop("unit")
+        pending = salted_join(
+            offered, done, ["exam_year", "unit"], "left_anti", spread_by=["candidate_id"]
+        ).drop("unit")
 
         years = list_years(pending)
         attempts = (partial(self._commit, only_years(pending, [year]), run_no) for year in years)

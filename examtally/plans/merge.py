@@ -1,18 +1,13 @@
 """Keeping stored results, and the report built from them, in step with republished results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
 from examtally.domain import CANDIDATE_KEY, ENTITY_KEY, MARKS
-from examtally.operators.candidates import (
-    IDENTITY,
-    as_candidates,
-    first_records,
-    rejected_records,
-)
+from examtally.operators.candidates import IDENTITY, as_candidates, rejected_records
 from examtally.operators.reports import REPORT_COLUMNS, entity_report
 from examtally.operators.updates import keyless_updates, revise, unrevised
 from examtally.operators.years import distinct_years, list_years, only_years
@@ -47,7 +42,7 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = KeyedTable(
-            spark, f"{root}/results", _STORED_RESULT, CANDIDATE_KEY, partition_by=["exam_year"]
+            spark, f"{root}/results", _STORED_RESULT, CANDIDATE_KEY, by_year=True
         )
         self.rejected_updates = update_quarantine(spark, root)
         self.rejected_records = KeyedTable(
@@ -58,10 +53,17 @@ class ResultStore:
         )
 
     def store_base(self, records: DataFrame) -> None:
-        """Store the result lists that updates build on. This comes before any merge, and once."""
-        if self.table.next_version() == BASE_VERSION:
-            self.rejected_records.replace(rejected_records(records), BASE_VERSION)
-            self.table.replace(unrevised(first_records(records)), BASE_VERSION)
+        """Store the result lists that updates build on, unless an earlier run did."""
+
+        def store_once(table: KeyedTable, build: Callable[[DataFrame], DataFrame]) -> None:
+            if table.next_version() == BASE_VERSION:
+                table.replace(build(records), BASE_VERSION)
+
+        run_together(
+            self.spark,
+            lambda: store_once(self.table, unrevised),
+            lambda: store_once(self.rejected_records, rejected_records),
+        )
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Apply updates as the given version, by default the next, and return the revised rows.
@@ -69,11 +71,16 @@ class ResultStore:
         Only the years that the updates name are read.
         """
         version = self.table.next_version() if version is None else version
-        known = self.table.read(before=version, keys=updates.select(*CANDIDATE_KEY).distinct())
-        revisions = revise(only_years(known, list_years(updates)), updates)
-        self.rejected_updates.upsert(keyless_updates(updates), self.rejected_updates.next_version())
-        self.table.upsert(revisions, version)
-        return self.table.changes(version)
+        quarantine = self.rejected_updates
+
+        def apply() -> DataFrame:
+            known = only_years(self.table.lookup(updates, before=version), list_years(updates))
+            return self.table.upsert(revise(known, updates), version)
+
+        def set_aside() -> None:
+            quarantine.upsert(keyless_updates(updates), quarantine.next_version())
+
+        return run_together(self.spark, apply, set_aside)[0]
 
     def current(self, before: int | None = None) -> DataFrame:
         """The candidates who are not withdrawn, with the ``action`` that produced their row."""

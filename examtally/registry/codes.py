@@ -8,7 +8,7 @@ from examtally.functions.rules import all_of
 from examtally.functions.text import digit_masks, padded_code
 from examtally.operators.graph import connected_components
 from examtally.operators.patches import effective_remaps
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import never_broadcast, salted_join
 from examtally.sources.folders import materialize
 from examtally.sources.raw_tables import RawTables
 
@@ -42,7 +42,7 @@ def suggest_code_remaps(records: DataFrame, entries: DataFrame, remaps: DataFram
     has_one_partner = (
         F.count("*").over(Window.partitionBy(side, "exam_year")) == 1 for side in patch[1:]
     )
-    pairs = unused.join(unknown, ["mask", "exam_year"]).join(listed, patch, "left")
+    pairs = never_broadcast(unused).join(unknown, ["mask", "exam_year"]).join(listed, patch, "left")
     return pairs.select(
         *patch,
         (F.col("digit") + 1).alias("digit_position"),

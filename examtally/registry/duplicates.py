@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from examtally.functions.text import fold_name
 from examtally.operators.patches import first_entries
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import never_broadcast, salted_join
 from examtally.sources.folders import materialize
 from examtally.sources.raw_tables import RawTables
 
@@ -33,7 +33,8 @@ def _near_names(names: DataFrame) -> DataFrame:
         "exam_year", "name_id", F.explode(F.array_distinct(deletions)).alias("signature")
     )
     met = (
-        signed.join(signed.withColumnRenamed("name_id", "other_id"), ["signature", "exam_year"])
+        never_broadcast(signed)
+        .join(signed.withColumnRenamed("name_id", "other_id"), ["signature", "exam_year"])
         .where(F.col("name_id") < F.col("other_id"))
         .drop("signature")
         .distinct()

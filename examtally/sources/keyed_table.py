@@ -1,39 +1,25 @@
 """A Parquet table that takes upserts at the cost of the changed rows only."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from examtally.operators.dedupe import first_per_key
-from examtally.sources.folders import empty_table, list_names, write_marker
-
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    folder: str
+from examtally.sources.commit_log import CHANGES, SNAPSHOT, Commit, CommitLog
+from examtally.sources.year_table import stored_years
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per key, stored as a snapshot plus the change sets written after it.
-
-    Every write goes to a new folder and counts only once its marker exists, so a stop at any
-    moment leaves the table as it was. The single writer numbers its writes, as a stream numbers
-    its batches, and writing a committed version again does nothing.
+    """One current row per key, kept in a :class:`CommitLog` as a snapshot plus later changes.
 
     ``newest_by`` names columns whose highest values win regardless of the order of writing.
-    Rows for which the SQL condition ``deleted_when`` holds remove their key. After
-    ``snapshot_every`` change sets they are folded into a new snapshot, which keeps reads short.
+    Rows for which the SQL condition ``deleted_when`` holds remove their key. ``by_year`` stores
+    a folder per exam year, which must then be part of the key. After ``snapshot_every`` change
+    sets they are folded into a new snapshot, which keeps reads short.
     """
 
     spark: SparkSession
@@ -42,66 +28,66 @@ class KeyedTable:
     key: Sequence[str]
     newest_by: Sequence[str] = ()
     deleted_when: str = "false"
-    partition_by: Sequence[str] = ()
+    by_year: bool = False
     snapshot_every: int = 16
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 for a new table."""
-        return max((commit.version for commit in self._commits()), default=-1) + 1
+        return max((commit.version for commit in self._log.commits()), default=-1) + 1
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a version.
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a version; optionally only some ``keys``."""
+        Years that no change set touches come straight from the snapshot, without a shuffle.
+        """
         commits = self._current_commits(before)
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        parts = [self._scan(each).withColumn("_version", F.lit(each.version)) for each in commits]
-        rows = reduce(DataFrame.unionByName, parts)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if len(parts) > 1:
-            newest_first = [F.desc(name) for name in (*self.newest_by, "_version")]
-            rows = first_per_key(rows, self.key, newest_first)
-        return rows.where(~F.expr(self.deleted_when)).select(*self._columns())
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        by_version = {each.version: each for each in self._commits() if each.kind == _CHANGES}
-        return self._scan(by_version[version])
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert, replace or delete the keys of ``rows``, which holds each key at most once."""
-        self._commit(rows, version, _CHANGES)
-        pending = [commit for commit in self._current_commits() if commit.kind == _CHANGES]
+        rows = self._all_versions(commits)
+        if len(commits) < 2:
+            return self._live(rows)
+        if not self.by_year:
+            return self._live(self._newest(rows))
+        folders = (f"{self.path}/{each.folder}" for each in commits if each.kind == CHANGES)
+        years = {year for folder in folders for year in stored_years(self.spark, folder)}
+        is_touched = F.col("exam_year").isin(years)
+        return self._live(self._newest(rows.where(is_touched)).union(rows.where(~is_touched)))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, for the keys that occur in ``keys``. Few keys cause no large shuffle."""
+        rows = self._all_versions(self._current_commits(before))
+        wanted = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
+        return self._live(self._newest(wanted.select(*rows.columns)))
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Insert, replace or delete keys, each given once; return the version's stored rows."""
+        changes = self._commit(rows, version, CHANGES)
+        pending = [commit for commit in self._current_commits() if commit.kind == CHANGES]
         if len(pending) >= self.snapshot_every:
             self.replace(self.read(), pending[-1].version)
+        return changes
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, version, _SNAPSHOT)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if any((commit.version, commit.kind) == (version, kind) for commit in self._commits()):
-            return
-        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        writer = rows.select(*self._columns()).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        write_marker(self.spark, f"{self.path}/committed/{folder}")
-
-    def _commits(self) -> list[_Commit]:
-        """All commits in order. A snapshot sorts after the change set of the same version."""
-        commits = []
-        for folder in list_names(self.spark, f"{self.path}/committed"):
-            version, kind, _ = folder.split("-")
-            commits.append(_Commit(int(version), kind, folder))
-        return commits
-
-    def _current_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = [each for each in self._commits() if before is None or each.version < before]
-        snapshots = [place for place, each in enumerate(commits) if each.kind == _SNAPSHOT]
+        self._commit(rows, version, SNAPSHOT)
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path, self.schema)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        return self._log.append(rows, version, kind, ["exam_year"] if self.by_year else [])
+
+    def _current_commits(self, before: int | None = None) -> list[Commit]:
+        commits = self._log.commits(before)
+        snapshots = [place for place, each in enumerate(commits) if each.kind == SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.folder}")
+    def _all_versions(self, commits: Sequence[Commit]) -> DataFrame:
+        parts = [self._log.scan(it).withColumn("_version", F.lit(it.version)) for it in commits]
+        nothing = [] if parts else [self._log.scan().withColumn("_version", F.lit(0))]
+        return reduce(DataFrame.union, parts + nothing)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, [*map(F.desc, self.newest_by), F.desc("_version")])
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.expr(self.deleted_when)).drop("_version")

@@ -1,5 +1,7 @@
 """Structured Streaming jobs over arriving result files and the feed of republished results.
 
-Results may arrive any time late and must still count, so no job drops rows by a watermark. State
-grows with the candidates of an exam session and is kept on disk, not on the heap.
+Results may arrive any time late and must still count, so no job drops rows by a watermark. What
+has to be remembered for every candidate or update is therefore kept in Parquet tables, not in an
+ever-growing state store. Each table numbers its writes after the batch, so a batch that is run
+twice counts once.
 """

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from examtally import schemas
 from examtally.plans.exam_data import ExamData
 from examtally.sources.folders import work_folder
-from examtally.sources.keyed_table import KeyedTable
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,17 +69,15 @@ class StreamingJob(ABC):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
 
-def upsert_aggregates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the groups which each batch changed."""
+class BatchwiseJob(StreamingJob):
+    """A job that updates its tables itself after each batch."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if batch_id < table.next_version():
-            # The table has this batch, but the state store commits only if the batch is run.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_id)
+    @abstractmethod
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """Apply one batch."""
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(store)
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self.store_batch)
 
 
 def replay(job: StreamingJob, archive: DataFrame, deliveries: int = 3) -> DataFrame:

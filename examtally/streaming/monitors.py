@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,13 +11,16 @@ from examtally.functions.marks import appeal_differs, divide_down, is_out_of_ran
 from examtally.functions.rules import any_of, names_of_true
 from examtally.functions.text import or_empty
 from examtally.operators.counties import lookup_county_name
+from examtally.operators.dedupe import thin_out_copies
 from examtally.operators.skew import salted_join
 from examtally.operators.updates import APPEAL, INITIAL, is_withdrawal
 from examtally.plans.exam_data import ExamData
-from examtally.schemas import MARK_DIFFERENCE
+from examtally.schemas import MARK, MARK_DIFFERENCE, typed
+from examtally.sources.commit_log import CommitLog
 from examtally.sources.folders import materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
-from examtally.streaming.job import StreamingJob, replay, upsert_aggregates
+from examtally.streaming.inbox import Inbox
+from examtally.streaming.job import BatchwiseJob, StreamingJob, replay
 
 # An update that takes longer than this to arrive counts as late.
 ON_TIME = timedelta(hours=1)
@@ -25,11 +28,21 @@ ON_TIME = timedelta(hours=1)
 # Appeals are due within this time of the first publication.
 APPEAL_PERIOD = timedelta(days=7)
 
+_PUBLICATION = (
+    "update_id bigint, published_at timestamp, received_at timestamp, change_kind string, "
+    "county string"
+)
+_HOUR_KEY = ["hour_start", "county"]
+_HOUR_COUNTS = ("updates", "appeals", "withdrawals", "late_updates")
 _HOUR = (
-    "hour_start timestamp, county string, updates bigint, appeals bigint, withdrawals bigint, "
-    "late_updates bigint, last_received_at timestamp"
+    f"hour_start timestamp, county string, {typed(_HOUR_COUNTS, 'bigint')}, "
+    "last_received_at timestamp"
 )
 _ALERT = "update_id bigint, rule string, exam_year int, candidate_id string, published_at timestamp"
+_APPEAL_STEP = (
+    "update_id bigint, published_at timestamp, change_kind string, exam_year int, "
+    f"candidate_id string, county string, mev {MARK}"
+)
 _TURNAROUND = (
     "initial_id bigint, appeal_id bigint, exam_year int, candidate_id string, county string, "
     f"wait_seconds bigint, grade_change {MARK_DIFFERENCE}"
@@ -37,21 +50,15 @@ _TURNAROUND = (
 
 
 def hourly_publications(updates: DataFrame) -> DataFrame:
-    """Distinct updates per UTC hour of publication and county, for a stream or a table."""
+    """Distinct, timed updates counted per UTC hour of publication and county."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("published_at") / 3600) * 3600)
     delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    return (
-        updates.where(F.col("published_at").isNotNull())
-        .select("update_id", "published_at", "received_at", "change_kind", "county")
-        .dropDuplicates(["update_id"])
-        .groupBy(hour.alias("hour_start"), or_empty("county").alias("county"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if(F.col("change_kind") == APPEAL).alias("appeals"),
-            F.count_if(is_withdrawal()).alias("withdrawals"),
-            F.count_if(delay > ON_TIME // timedelta.resolution).alias("late_updates"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    return updates.groupBy(hour.alias("hour_start"), or_empty("county").alias("county")).agg(
+        F.count("*").alias("updates"),
+        F.count_if(F.col("change_kind") == APPEAL).alias("appeals"),
+        F.count_if(is_withdrawal()).alias("withdrawals"),
+        F.count_if(delay > ON_TIME // timedelta.resolution).alias("late_updates"),
+        F.max("received_at").alias("last_received_at"),
     )
 
 
@@ -63,28 +70,30 @@ def result_alerts(
     Redeliveries are dropped after the checks, so state is kept only for faulty updates.
     ``profile`` holds earlier results, which show the schools that are busy.
     """
-    registered = schools.select(*SCHOOL_KEY, F.lit(True).alias("is_registered"))
-    results = lookup_county_name(updates.where(~is_withdrawal()), counties)
-    checked = salted_join(
-        results, registered, SCHOOL_KEY, "left", spread_by=["update_id"], profile=profile
-    )
     rules = {
         "appeal_mismatch": any_of(appeal_differs(subject) for subject in SUBJECTS),
         "grade_range": is_out_of_range("mev"),
-        "unknown_school": F.col("is_registered").isNull(),
         "unknown_county": F.col("county_name").isNull(),
         "null_key": F.col("candidate_id").isNull(),
     }
-    broken = F.explode(names_of_true(rules)).alias("rule")
-    alerts = checked.select("update_id", broken, "exam_year", "candidate_id", "published_at")
+    copied = ("exam_year", "candidate_id", "published_at")
+    checked = lookup_county_name(updates.where(~is_withdrawal()), counties).withColumns(rules)
+    narrow = thin_out_copies(checked.select("update_id", *copied, "school_id", *rules), "update_id")
+
+    registered = schools.select(*SCHOOL_KEY, F.lit(False).alias("unknown_school"))
+    matched = salted_join(
+        narrow, registered, SCHOOL_KEY, "left", spread_by=["update_id"], profile=profile
+    ).fillna({"unknown_school": True})
+    broken = names_of_true({rule: F.col(rule) for rule in (*rules, "unknown_school")})
+    alerts = matched.select("update_id", F.explode(broken).alias("rule"), *copied)
     return alerts.dropDuplicates(["update_id", "rule"])
 
 
-def appeal_turnaround(updates: DataFrame) -> DataFrame:
-    """First publications paired with the appeal outcomes that follow in time.
+def appeal_turnaround(initials: DataFrame, appeals: DataFrame) -> DataFrame:
+    """The first publications in one table paired with the timely appeal outcomes in another.
 
-    Works on a stream or a table. The period in which an update falls is part of the join key, so
-    it meets only those of its candidate's updates that are close enough to matter.
+    The period in which an update falls is part of the join key, so it meets only those of its
+    candidate's updates that are close enough to matter.
     """
     period_length = APPEAL_PERIOD // timedelta.resolution
     moment = F.unix_micros("published_at")
@@ -92,44 +101,45 @@ def appeal_turnaround(updates: DataFrame) -> DataFrame:
     grade = F.when(F.col("mev") > 0, F.col("mev"))
     details = F.struct("update_id", "county", moment.alias("moment"), grade.alias("grade"))
 
-    def side(kind: str) -> DataFrame:
-        return (
-            updates.where(F.col("change_kind") == kind)
-            .dropna(subset=["candidate_id", "published_at"])
-            .select("update_id", *CANDIDATE_KEY, period.alias("period"), details.alias(kind))
-            .dropDuplicates(["update_id"])
-            .drop("update_id")
-        )
+    def side(updates: DataFrame, kind: str, periods: Column) -> DataFrame:
+        of_kind = updates.where(F.col("change_kind") == kind).withColumn(kind, details)
+        return of_kind.select(*CANDIDATE_KEY, periods.alias("period"), kind)
 
-    this_and_next = F.explode(F.array(F.col("period"), F.col("period") + 1))
+    pairs = salted_join(
+        side(initials, INITIAL, period),
+        side(appeals, APPEAL, F.explode(F.array(period - 1, period))),
+        [*CANDIDATE_KEY, "period"],
+        spread_by=[INITIAL],
+    )
     initial, appeal = F.col(INITIAL), F.col(APPEAL)
     wait = appeal["moment"] - initial["moment"]
-    return (
-        side(INITIAL)
-        .withColumn("period", this_and_next)
-        .join(side(APPEAL), [*CANDIDATE_KEY, "period"])
-        .where(wait.between(0, period_length))
-        .select(
-            initial["update_id"].alias("initial_id"),
-            appeal["update_id"].alias("appeal_id"),
-            "exam_year",
-            "candidate_id",
-            appeal["county"].alias("county"),
-            divide_down(wait, 1_000_000).alias("wait_seconds"),
-            (appeal["grade"] - initial["grade"]).alias("grade_change"),
-        )
+    return pairs.where(wait.between(0, period_length)).select(
+        initial["update_id"].alias("initial_id"),
+        appeal["update_id"].alias("appeal_id"),
+        "exam_year",
+        "candidate_id",
+        appeal["county"].alias("county"),
+        divide_down(wait, 1_000_000).alias("wait_seconds"),
+        (appeal["grade"] - initial["grade"]).alias("grade_change"),
     )
 
 
-class HourlyPublications(StreamingJob):
+class HourlyPublications(BatchwiseJob):
     """Keeps :func:`hourly_publications` in a table. A late update revises its own hour."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.hours = KeyedTable(spark, f"{root}/hours", _HOUR, ["hour_start", "county"])
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return upsert_aggregates(hourly_publications(arrivals), self.hours)
+        self.inbox = Inbox(spark, root, _PUBLICATION)
+        self.hours = KeyedTable(spark, f"{root}/hours", _HOUR, _HOUR_KEY)
+
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """Add the batch's new updates to the hours in which they were published."""
+        unseen = self.inbox.admit(arrived.where(F.col("published_at").isNotNull()), batch_id)
+        added = hourly_publications(unseen)
+        hours = added.unionByName(self.hours.lookup(added, before=batch_id)).groupBy(*_HOUR_KEY)
+        sums = (F.sum(name).alias(name) for name in _HOUR_COUNTS)
+        last_arrival = F.max("last_received_at").alias("last_received_at")
+        self.hours.upsert(hours.agg(*sums, last_arrival), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -165,18 +175,24 @@ class ResultAlerts(StreamingJob):
         return self.spark.read.schema(_ALERT).parquet(self.path)
 
 
-class AppealTurnaround(StreamingJob):
-    """Appends :func:`appeal_turnaround` to a table, through Spark's exactly-once file sink."""
+class AppealTurnaround(BatchwiseJob):
+    """Appends each pair of :func:`appeal_turnaround` when the later of its two sides arrives."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.path = f"{root}/pairs"
+        self.inbox = Inbox(spark, root, _APPEAL_STEP)
+        self.pairs = CommitLog(spark, f"{root}/pairs", _TURNAROUND)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return appeal_turnaround(arrivals).writeStream.format("parquet").option("path", self.path)
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """Pair new appeals with all first publications, and new ones of those with old appeals."""
+        steps = arrived.where(F.col("change_kind").isin(INITIAL, APPEAL))
+        unseen = self.inbox.admit(steps.dropna(subset=["candidate_id", "published_at"]), batch_id)
+        earlier = self.inbox.earlier(batch_id)
+        of_new_appeals = appeal_turnaround(earlier.union(unseen), unseen)
+        self.pairs.append(of_new_appeals.union(appeal_turnaround(unseen, earlier)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_TURNAROUND).parquet(self.path)
+        return self.pairs.read()
 
 
 def run_stream_hourly_publications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from examtally.domain import CANDIDATE_KEY
 from examtally.operators.candidates import first_records, flag_presence
@@ -12,9 +11,10 @@ from examtally.plans.merge import update_quarantine
 from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
 from examtally.sources.candidate_json import sort_out_candidate_files
-from examtally.sources.folders import materialize, work_folder
+from examtally.sources.folders import work_folder
 from examtally.sources.keyed_table import KeyedTable
-from examtally.streaming.job import StreamingJob, replay
+from examtally.streaming.inbox import Inbox
+from examtally.streaming.job import BatchwiseJob, replay
 
 _FILE_VERSION = ("fetched_at", "file_id")
 
@@ -25,13 +25,14 @@ _FILED_RESULT = (
 _REJECTED_FILE = (
     "file_id bigint, exam_year int, file_name string, fetched_at timestamp, reason string"
 )
-_LATEST_RESULT = (
+_UPDATE = (
     "exam_year int, candidate_id string, update_id bigint, published_at timestamp, "
-    f"county string, school_id bigint, grade {MARK}, is_withdrawn boolean, versions bigint"
+    f"county string, school_id bigint, grade {MARK}, is_withdrawn boolean"
 )
+_LATEST_RESULT = f"{_UPDATE}, versions bigint"
 
 
-class CandidateFileLoader(StreamingJob):
+class CandidateFileLoader(BatchwiseJob):
     """Loads result files as they arrive. The newest download of a candidate's record wins."""
 
     feed_schema = CANDIDATE_FILES
@@ -49,12 +50,9 @@ class CandidateFileLoader(StreamingJob):
     def over(cls, data: ExamData, root: str) -> "CandidateFileLoader":
         return cls(data.spark, root, data.counties)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, files: DataFrame, batch_id: int) -> None:
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Parse a batch of files once, and upsert its candidates and its rejected files."""
-        records, rejected = sort_out_candidate_files(files, self.counties)
+        records, rejected = sort_out_candidate_files(arrived, self.counties)
         newest = first_records(records, [*map(F.desc, _FILE_VERSION), "record_no"])
         candidates = flag_presence(newest.withColumnRenamed("mev", "grade"))
         run_together(
@@ -67,36 +65,34 @@ class CandidateFileLoader(StreamingJob):
         return self.candidates.read()
 
 
-class LatestResults(StreamingJob):
+class LatestResults(BatchwiseJob):
     """Keeps each candidate's newest update, and how many different ones they have had."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self.inbox = Inbox(spark, root, _UPDATE)
         self.results = KeyedTable(spark, f"{root}/results", _LATEST_RESULT, CANDIDATE_KEY)
         self.quarantine = update_quarantine(spark, root)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.dropDuplicates(["update_id"]).writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, first_deliveries: DataFrame, batch_id: int) -> None:
-        """Fold updates that were never seen before into the stored rows of their candidates."""
-        updates = materialize(first_deliveries, "updates")
-        arrived = updates.where(F.col("candidate_id").isNotNull()).withColumns(
-            {"grade": F.col("mev"), "is_withdrawn": is_withdrawal(), "versions": F.lit(1)}
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        run_together(
+            self.spark,
+            lambda: self._fold_in(arrived.where(F.col("candidate_id").isNotNull()), batch_id),
+            lambda: self.quarantine.upsert(keyless_updates(arrived), batch_id),
         )
-        known = self.results.read(batch_id, keys=arrived.select(*CANDIDATE_KEY).distinct())
+
+    def _fold_in(self, updates: DataFrame, batch_id: int) -> None:
+        """Combine the updates that were never seen before with their candidates' stored rows."""
+        shaped = updates.withColumns({"grade": F.col("mev"), "is_withdrawn": is_withdrawal()})
+        unseen = self.inbox.admit(shaped, batch_id).withColumn("versions", F.lit(1))
         newest = F.max(F.struct(*VERSION, "county", "school_id", "grade", "is_withdrawn"))
         folded = (
-            known.unionByName(arrived.select(*known.columns))
+            unseen.unionByName(self.results.lookup(unseen, before=batch_id))
             .groupBy(*CANDIDATE_KEY)
             .agg(newest.alias("newest"), F.sum("versions").alias("versions"))
             .select(*CANDIDATE_KEY, "newest.*", "versions")
         )
-        run_together(
-            self.spark,
-            lambda: self.results.upsert(folded, batch_id),
-            lambda: self.quarantine.upsert(keyless_updates(updates), batch_id),
-        )
+        self.results.upsert(folded, batch_id)
 
     def result(self) -> DataFrame:
         return self.results.read()

@@ -1,13 +1,11 @@
 """Live totals that follow revisions: a replaced result is taken out where it was counted.
 
 Each batch is merged into a :class:`ResultStore`, which tells what left and what came. Totals move
-by those differences, so they are never recomputed from the candidates. Every table numbers its
-write after the batch, which makes a batch that is run twice count once.
+by those differences, so they are never recomputed from the candidates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from examtally import schemas
 from examtally.domain import SCHOOL_KEY
@@ -20,7 +18,7 @@ from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import BASE_VERSION, ResultStore
 from examtally.sources.folders import work_folder
 from examtally.sources.keyed_table import KeyedTable
-from examtally.streaming.job import StreamingJob, replay
+from examtally.streaming.job import BatchwiseJob, replay
 
 _ENTITY = "exam_year int, level int, entity_id string"
 _FREQUENCIES = f"{_ENTITY}, points int, candidates bigint"
@@ -33,7 +31,7 @@ def _version_of(batch_id: int) -> int:
     return BASE_VERSION + 1 + batch_id
 
 
-class CountyStatistics(StreamingJob):
+class CountyStatistics(BatchwiseJob):
     """Attendance, mean and exact top shares of the nation and each county, from the feed alone."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -44,13 +42,10 @@ class CountyStatistics(StreamingJob):
         )
         self.statistics = KeyedTable(spark, f"{root}/statistics", _STATISTICS, ENTITY)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, updates: DataFrame, batch_id: int) -> None:
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Move the grade counts by one batch, and derive the statistics from the counts."""
         version = _version_of(batch_id)
-        changes = signed_changes(self.results.merge(updates, version))
+        changes = signed_changes(self.results.merge(arrived, version))
         moves = per_entity(changes, [NATION, COUNTY]).select(
             *ENTITY, to_points("mev").alias("points"), F.col("sign").alias("candidates")
         )
@@ -62,7 +57,7 @@ class CountyStatistics(StreamingJob):
         return self.statistics.read()
 
 
-class SchoolAttendance(StreamingJob):
+class SchoolAttendance(BatchwiseJob):
     """The attendance of each school, starting from the result lists and following the feed.
 
     Counts are kept for every code, so a school that a later patch adds to ``schools`` has its
@@ -89,18 +84,15 @@ class SchoolAttendance(StreamingJob):
         base = self.results.current(before=_version_of(0)).withColumnRenamed("mev", "grade")
         self.attendance.replace(school_attendance(base), BASE_VERSION)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, updates: DataFrame, batch_id: int) -> None:
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Upsert the schools that one batch touches, deleting those that it empties."""
         version = _version_of(batch_id)
-        changes = signed_changes(self.results.merge(updates, version))
+        changes = signed_changes(self.results.merge(arrived, version))
         present = F.when(is_present("mev"), F.col("sign")).otherwise(0)
         moves = changes.where(F.col("school_id").isNotNull()).select(
             *SCHOOL_KEY, present.alias("present"), (F.col("sign") - present).alias("absent")
         )
-        known = self.attendance.read(version, keys=moves.select(*SCHOOL_KEY).distinct())
+        known = self.attendance.lookup(moves, before=version)
         sums = (F.sum(name).alias(name) for name in ("present", "absent"))
         self.attendance.upsert(known.unionByName(moves).groupBy(*SCHOOL_KEY).agg(*sums), version)
 

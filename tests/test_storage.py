@@ -72,7 +72,7 @@ def test_upserts_insert_replace_and_delete(spark, stock):
     stock.upsert(table(spark, STOCK, [("a", 1), ("b", 2), ("c", 3)]), 0)
     stock.upsert(table(spark, STOCK, [("a", 0), ("b", 5), ("d", 4)]), 1)
     assert rows_of(stock.read(), "item", "amount") == [("b", 5), ("c", 3), ("d", 4)]
-    earlier = stock.read(before=1, keys=table(spark, STOCK, [("a",), ("d",)]))
+    earlier = stock.lookup(table(spark, STOCK, [("a",), ("a",), ("d",)]), before=1)
     assert rows_of(earlier, "item", "amount") == [("a", 1)]
 
 

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from examtally.plain_sql import plain_sql
-from examtally.sources.keyed_table import KeyedTable
+from examtally.sources.commit_log import CommitLog
 from examtally.streaming.monitors import AppealTurnaround, HourlyPublications, ResultAlerts
 from examtally.streaming.results import CandidateFileLoader, LatestResults
 from examtally.streaming.totals import CountyStatistics, SchoolAttendance
@@ -52,24 +52,26 @@ class Feed:
     ("job_type", "last_table_written"),
     [
         (CandidateFileLoader, "candidates"),
+        (LatestResults, "inbox"),
         (LatestResults, "results"),
-        (CountyStatistics, "results"),
-        (SchoolAttendance, "attendance"),
+        (CountyStatistics, "frequencies"),
+        (SchoolAttendance, "results"),
         (HourlyPublications, "hours"),
+        (AppealTurnaround, "pairs"),
     ],
 )
 def test_a_batch_that_stopped_after_a_write_counts_once(
     dirty, tmp_path, monkeypatch, job_type, last_table_written
 ):
-    def upsert_then_stop(table, rows, version, upsert=KeyedTable.upsert):
-        upsert(table, rows, version)
-        if table.path.endswith(last_table_written):
-            stop()
+    def append_then_stop(log, *arguments, append=CommitLog.append):
+        stored = append(log, *arguments)
+        return stop() if log.path.endswith(last_table_written) else stored
 
     feed = Feed(job_type, dirty, tmp_path)
+    job_type.over(dirty, feed.root)
     feed.land(feed.first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=FAULT):
-        patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+        patch.setattr(CommitLog, "append", append_then_stop)
         feed.run()
     feed.land(feed.second)
     assert_same_rows(feed.run().result(), feed.expected())
@@ -102,7 +104,7 @@ def test_unusable_input_is_quarantined(dirty, tmp_path, job_type, reasons):
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, dirty, tmp_path):
     before = spark.conf.getAll
-    feed = Feed(HourlyPublications, dirty, tmp_path)
+    feed = Feed(ResultAlerts, dirty, tmp_path)
     feed.land(feed.first)
     feed.run()
     assert spark.conf.getAll == before
