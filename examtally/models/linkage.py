@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
-from examtally.functions.text import digit_masks, fold_name, padded_code
+from examtally.functions.text import CODE_DIGITS, digit_masks, fold_name, padded_code
 from examtally.models.classifier import fit_classifier, probability_from
 from examtally.operators.dedupe import first_per_key
 from examtally.operators.patches import effective_remaps, first_entries
@@ -126,14 +126,22 @@ def _features() -> dict[str, Column]:
         longer = F.greatest(F.length(old[field]), F.length(new[field]))
         return (1 - F.levenshtein(old[field], new[field]) / longer) ** 4
 
+    old_code, new_code = padded_code("old_id"), padded_code("new_id")
+    one_digit = F.levenshtein(old_code, new_code) == 1
+    # Offices recode by changing certain digits, while a typing error can hit any.
+    which_digit = {
+        f"digit_{at}": indicator(one_digit & (old_code.substr(at, 1) != new_code.substr(at, 1)))
+        for at in range(1, CODE_DIGITS + 1)
+    }
     before, after = F.col("old_earlier_records"), F.col("records")
     return {
         "name_likeness": evidence(likeness("name")),
         "address_likeness": evidence(likeness("address")),
         "same_locality": evidence(old["locality"] == new["locality"]),
-        "one_digit": evidence(F.levenshtein(padded_code("old_id"), padded_code("new_id")) == 1),
         "size_likeness": F.coalesce(F.least(before / after, after / before), F.lit(0.0)),
         "both_in_use": -indicator(F.col("old_records").isNotNull() & after.isNotNull()),
+        "one_digit": evidence(one_digit),
+        **which_digit,
     }
 
 

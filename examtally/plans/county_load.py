@@ -40,15 +40,13 @@ class CountyStore:
         """One row per committed unit: the run that stored it, and totals of the stored rows."""
         return self._committed("ledger", _LEDGER)
 
-    def load(self, candidates: DataFrame) -> list[int]:
+    def load(self, candidates: DataFrame, run_no: int) -> list[int]:
         """Store the units that are not committed yet, and return the years that had any.
 
-        ``candidates`` must hold each of its units completely. The new units of each year are
-        written by an attempt of their own, so a failure costs only the year in which it happens.
+        ``candidates`` must hold each of its units completely; ``run_no`` only labels them in the
+        ledger. Each year is an attempt of its own, so a failure costs no more than that year.
         """
-        ledger = self.ledger()
-        run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
-        done = ledger.select("exam_year", F.col("county").alias("unit"))
+        done = self.ledger().select("exam_year", F.col("county").alias("unit"))
         offered = candidates.withColumn("unit", or_empty("county"))
         pending = salted_join(
             offered, done, ["exam_year", "unit"], "left_anti", spread_by=["candidate_id"]

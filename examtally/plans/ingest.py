@@ -68,8 +68,8 @@ def ingest(delivery: Delivery, years: Sequence[int], output_dir: str) -> Warehou
         run_together(
             spark,
             lambda: store_candidates(warehouse, records, years, FILE_ORDER),
-            lambda: warehouse.quarantine("files").replace(rejected, years),
-            lambda: warehouse.audit("appeals").replace(audit_appeals(records, FILE_ORDER), years),
+            lambda: warehouse.quarantine("files").record(rejected, years),
+            lambda: warehouse.audit("appeals").record(audit_appeals(records, FILE_ORDER), years),
         )
 
     patched, _ = run_together(spark, registry_side, candidate_side)
@@ -87,7 +87,7 @@ def run_read_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     records, rejected = sort_out_candidate_files(raw.candidate_files, raw.counties)
     quarantine = Warehouse.temporary(spark).quarantine("files")
-    quarantine.replace(rejected, list_years(raw.candidate_files))
+    quarantine.record(rejected, list_years(raw.candidate_files))
     return records.drop("fetched_at")
 
 

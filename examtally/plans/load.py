@@ -26,7 +26,7 @@ def store_candidates(
     run_together(
         warehouse.spark,
         lambda: warehouse.candidates.replace(load_candidates(records, order), years),
-        lambda: warehouse.quarantine("records").replace(rejected_records(records, order), years),
+        lambda: warehouse.quarantine("records").record(rejected_records(records, order), years),
     )
 
 
@@ -40,7 +40,7 @@ def prepare_registry(
 ) -> DataFrame:
     """The patched registry of the given years. The rows that it leaves out are quarantined."""
     inputs = [only_years(rows, years) for rows in (entries, remaps, extra_schools)]
-    warehouse.quarantine("entries").replace(rejected_entries(*inputs, order), years)
+    warehouse.quarantine("entries").record(rejected_entries(*inputs, order), years)
     return patch_registry(*inputs, order)
 
 

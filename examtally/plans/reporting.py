@@ -42,7 +42,7 @@ def export_report(warehouse: Warehouse, years: Sequence[int]) -> None:
     run_together(
         warehouse.spark,
         lambda: write_report_json(report, warehouse.export_path, years),
-        lambda: warehouse.audit("shadowed_entities").replace(shadowed_entities(report), years),
+        lambda: warehouse.audit("shadowed_entities").record(shadowed_entities(report), years),
     )
 
 

@@ -67,7 +67,7 @@ def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataF
         warehouse.spark,
         lambda: warehouse.candidates.replace(as_candidates(records), accepted),
         lambda: warehouse.registry.replace(entries, accepted),
-        lambda: warehouse.quarantine("keys").replace(bad_keys, list(status_by_year)),
+        lambda: warehouse.quarantine("keys").record(bad_keys, list(status_by_year)),
     )
 
     stored = _counts_per_year(stored_candidates=_each_once(warehouse.candidates.read()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
 from examtally.session import run_together
+from examtally.sources.findings import Findings
 from examtally.sources.folders import work_folder
 from examtally.sources.year_table import YearTable
 
@@ -42,13 +43,13 @@ class Warehouse:
         """The stored table of that name."""
         return YearTable(self.spark, f"{self.root}/{name}", _TABLE_SCHEMAS[name])
 
-    def quarantine(self, name: str) -> YearTable:
+    def quarantine(self, name: str) -> Findings:
         """Input that was set aside, with a reason for each row."""
-        return YearTable(self.spark, f"{self.root}/quarantine/{name}")
+        return Findings(self.spark, f"{self.root}/quarantine/{name}")
 
-    def audit(self, name: str) -> YearTable:
+    def audit(self, name: str) -> Findings:
         """Rows that were processed but deserve a look."""
-        return YearTable(self.spark, f"{self.root}/audit/{name}")
+        return Findings(self.spark, f"{self.root}/audit/{name}")
 
 
 def scan_year(spark: SparkSession, root: str, table: str, year: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from examtally.errors import EmptyDeliveryError
 from examtally.operators.years import only_years
@@ -24,33 +25,31 @@ def write_years(
     """Make ``rows`` the content of the given years, leaving all other years as they are.
 
     Spark stages the new files and swaps a year's folder only when the whole job has succeeded,
-    so a failed write leaves the old year in place. It swaps only years that got rows; a stored
-    year that got none is given an empty file, so that none of its old rows survive.
+    so a failed write leaves the old year in place. So does a delivery without rows of a stored
+    year, which is a failed export and not news: that raises :class:`EmptyDeliveryError`, once
+    the years that did get rows are written.
     """
     spark = rows.sparkSession
-    folders = [f"{path}/{_YEAR_FOLDER}{year}" for year in years]
-    old_files = {folder: list_names(spark, folder) for folder in folders}
 
+    def files_of(year: int) -> list[str]:
+        return list_names(spark, f"{path}/{_YEAR_FOLDER}{year}")
+
+    old_files = {year: files_of(year) for year in years}
     writer = only_years(rows, years).write.partitionBy("exam_year")
     writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)
 
-    for folder, names in old_files.items():
-        if names and names == list_names(spark, folder):
-            nothing = empty_table(spark, rows.drop("exam_year").schema)
-            nothing.write.save(folder, file_format, "overwrite")
+    kept = [year for year, files in old_files.items() if files and files == files_of(year)]
+    if kept:
+        raise EmptyDeliveryError(f"no rows were delivered for {kept}; {path} keeps the old ones")
 
 
 @dataclass(frozen=True)
 class YearTable:
-    """A Parquet table partitioned by ``exam_year``.
-
-    Tables without a declared ``schema`` keep whatever columns they are given, which suits
-    quarantined rows.
-    """
+    """A Parquet table partitioned by ``exam_year``."""
 
     spark: SparkSession
     path: str
-    schema: str | None = None
+    schema: str
 
     def years(self) -> list[int]:
         """The years stored so far."""
@@ -58,19 +57,12 @@ class YearTable:
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given years, or of all. Other years' files are not opened."""
-        if self.schema and years is not None and not years:
+        if years is not None and not years:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(self.path)
-        rows = rows.select("exam_year", *(name for name in rows.columns if name != "exam_year"))
+        schema = StructType.fromDDL(self.schema)
+        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return rows if years is None else only_years(rows, years)
 
     def replace(self, rows: DataFrame, years: Sequence[int]) -> None:
-        """Replace the given years with their share of ``rows``."""
+        """Replace the given years with their share of ``rows``, as :func:`write_years` does."""
         write_years(rows, self.path, years)
-
-    def replace_with_delivery(self, delivery: DataFrame, year: int) -> None:
-        """Replace one year, unless the delivery is empty: that is a failed export, not news."""
-        if only_years(delivery, [year]).isEmpty():
-            raise EmptyDeliveryError(f"the delivery holds no rows of {year}")
-        self.replace(delivery, [year])

@@ -11,6 +11,7 @@ from examtally.errors import EmptyDeliveryError
 from examtally.operators.entities import addressable_entities
 from examtally.plans.reporting import export_report, reported_warehouse
 from examtally.session import run_together
+from examtally.sources.findings import Findings
 from examtally.sources.folders import CHECKPOINT_SETTING, materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.report_json import scan_report_json, with_report_names, write_report_json
@@ -47,15 +48,21 @@ def test_replacing_a_year_does_not_rewrite_the_others(spark, places, tmp_path):
     assert files_in(tmp_path / "exam_year=2023") == untouched
 
 
-def test_a_year_replaced_by_nothing_keeps_no_stale_rows(spark, places):
-    places.replace(table(spark, PLACES, [(2023, "MS")]), [2023, 2024])
-    assert rows_of(places.read()) == [(2023, "MS")]
+def test_findings_come_from_the_last_run_that_covered_a_year(spark, tmp_path):
+    findings = Findings(spark, str(tmp_path))
+    assert findings.read().isEmpty()
+    years = [2022, 2023, 2024]
+    findings.record(table(spark, PLACES, [(year, "B") for year in years]), years)
+    first_run = files_in(tmp_path)
+    findings.record(table(spark, PLACES, [(2023, "MS")]), [2023, 2024])
+    assert rows_of(findings.read()) == [(2022, "B"), (2023, "MS")]
+    assert first_run < files_in(tmp_path)
 
 
 def test_an_empty_delivery_is_refused(spark, places, tmp_path):
     before = files_in(tmp_path)
     with pytest.raises(EmptyDeliveryError):
-        places.replace_with_delivery(table(spark, PLACES, [(2023, "MS")]), 2024)
+        places.replace(table(spark, PLACES, [(2023, "MS")]), [2024])
     assert files_in(tmp_path) == before
 
 
