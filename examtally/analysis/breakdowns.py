@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, GRADE_FIELDS, RURAL, SCHOOL_KEY, SUBJECTS, URBAN
+from examtally.folders import materialize
 from examtally.functions.marks import mean_of, to_points
 from examtally.functions.text import or_empty
 from examtally.operators.entities import (
@@ -24,7 +25,6 @@ from examtally.operators.statistics import (
     regroup_grades,
 )
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 
 def subject_report(candidates: DataFrame) -> DataFrame:

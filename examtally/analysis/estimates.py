@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, TOP_PERCENTS
+from examtally.folders import work_folder
 from examtally.functions.marks import from_points, to_points
 from examtally.functions.text import or_empty
 from examtally.operators.entities import COUNTY, ENTITY, NATION, SCHOOL, per_entity
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import work_folder
 from examtally.sources.year_table import YearTable
 
 # The quantile sketch misplaces a grade by at most one in this many positions.

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY, TOP_PERCENTS
+from examtally.folders import materialize
 from examtally.functions.marks import percentage, to_points, top_size
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import IDENTITY
-from examtally.operators.ranking import top_rows, with_ranks
+from examtally.operators.ranking import top_rows, with_local_rank, with_ranks
 from examtally.operators.statistics import (
     count_grades,
     grade_statistics,
@@ -16,11 +17,12 @@ from examtally.operators.statistics import (
 )
 from examtally.operators.years import join_per_year
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 # The mean of fewer grades says more about chance than about the school.
 MIN_RANKED_GRADES = 10
 
+_WIDE_SCOPES = {"national": ["exam_year"], "county": ["county", "exam_year"]}
+
 
 def school_ranking(
     candidates: DataFrame, schools: DataFrame, min_grades: int = MIN_RANKED_GRADES
@@ -31,24 +33,17 @@ def school_ranking(
     table = means.join(places, SCHOOL_KEY).select(
         "exam_year", "school_id", "school_name", "county", "locality", "present", "mean"
     )
-    scopes = {
-        "national": ["exam_year"],
-        "county": ["county", "exam_year"],
-        "locality": ["locality", "county", "exam_year"],
-    }
-    ranked = with_ranks(materialize(table, "school-means"), scopes, "mean", ["school_id"])
-    return ranked.select(*table.columns, *(f"{scope}_rank" for scope in scopes))
+    stored, locality = materialize(table, "school-means"), ["locality", "county", "exam_year"]
+    local = with_local_rank(stored, "locality", locality, "mean", ["school_id"])
+    ranked = with_ranks(stored, _WIDE_SCOPES, "mean", ["school_id"], onto=local)
+    return ranked.select(*table.columns, "national_rank", "county_rank", "locality_rank")
 
 
 def candidate_ranking(candidates: DataFrame) -> DataFrame:
     """Present candidates ranked by grade in the nation, their county and their school."""
-    graded = candidates.where(F.col("grade") > 0).select(*IDENTITY, "grade")
-    scopes = {
-        "national": ["exam_year"],
-        "county": ["county", "exam_year"],
-        "school": SCHOOL_KEY,
-    }
-    return with_ranks(materialize(graded, "grades"), scopes, "grade", ["candidate_id"]).select(
+    graded = materialize(candidates.where(F.col("grade") > 0).select(*IDENTITY, "grade"), "grades")
+    local = with_local_rank(graded, "school", SCHOOL_KEY, "grade", ["candidate_id"])
+    return with_ranks(graded, _WIDE_SCOPES, "grade", ["candidate_id"], onto=local).select(
         *graded.columns,
         "national_rank",
         F.when(F.col("county").isNotNull(), F.col("county_rank")).alias("county_rank"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.marks import bucket_of, divide_down, to_points
 from examtally.functions.text import or_empty
 from examtally.operators.ranking import top_rows
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 STRATUM = ["exam_year", "county", "bucket"]
 

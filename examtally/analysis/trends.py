@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, SCHOOL_KEY
+from examtally.folders import materialize
 from examtally.functions.marks import divide_down, from_points, mean_of, to_points
 from examtally.operators.entities import COUNTY, ENTITY, NATION, SCHOOL, per_entity
 from examtally.operators.statistics import count_grades, grade_statistics, rank_grades
 from examtally.operators.years import join_per_year, year_array, year_before
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import WIDE_INTEGER
-from examtally.sources.folders import materialize
 
 
 def year_over_year(report: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ evaluated on counts per school and county, and records only look their probabili
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize, work_folder
 from examtally.functions.marks import is_present, to_points
 from examtally.models.classifier import (
     SCORED,
@@ -20,7 +21,6 @@ from examtally.operators.patches import newest_listings
 from examtally.operators.skew import salted_join
 from examtally.operators.statistics import attendance_counts
 from examtally.operators.years import latest_year
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.raw_tables import RawTables
 
 FEATURES = ("school_absence", "school_grades", "county_absence", "is_rural", "is_high_school")

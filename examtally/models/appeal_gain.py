@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from examtally.analysis.appeals import appeals_of
 from examtally.domain import SUBJECTS
+from examtally.folders import materialize, work_folder
 from examtally.functions.marks import to_points
 from examtally.models.classifier import (
     SCORED,
@@ -15,7 +16,6 @@ from examtally.models.classifier import (
 )
 from examtally.operators.regression import indicator
 from examtally.operators.years import latest_year
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.raw_tables import RawTables
 
 _SUBJECT_FEATURES = {f"is_{subject.name}": subject.name for subject in SUBJECTS[1:]}

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import HIGH_SCHOOL, RURAL, SCHOOL_KEY
+from examtally.folders import materialize
 from examtally.functions.marks import to_points
 from examtally.functions.text import or_empty
 from examtally.operators.regression import fit_with_group_effects, indicator
 from examtally.operators.skew import salted_join
 from examtally.operators.years import list_years
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 
 def school_years(grades: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.text import or_empty
 from examtally.models.effects import school_kind_indicators, school_years, year_indicators
 from examtally.operators.patches import newest_listings
@@ -19,7 +20,6 @@ from examtally.operators.regression import fit_with_group_effects
 from examtally.operators.skew import salted_join
 from examtally.operators.years import latest_year, year_before
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 LOWEST_GRADE, HIGHEST_GRADE = 1.0, 10.0
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
+from examtally.folders import materialize, work_folder
 from examtally.functions.text import CODE_DIGITS, digit_masks, fold_name, padded_code
 from examtally.models.classifier import fit_classifier, probability_from
 from examtally.operators.dedupe import first_per_key
@@ -16,7 +17,6 @@ from examtally.operators.patches import effective_remaps, first_entries
 from examtally.operators.regression import indicator
 from examtally.operators.skew import salted_join
 from examtally.operators.years import list_years
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.raw_tables import RawTables
 
 _OLD, _NEW = ["old_id", "exam_year"], ["new_id", "exam_year"]

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
+from examtally.folders import materialize, work_folder
 from examtally.functions.marks import to_points
 from examtally.operators.neighbours import nearest_neighbours
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize, work_folder
 
 # A profile holds the shares of grades below 1.5, below 2, and so on to below 10.
 PROFILE_STEPS = range(150, 1001, 50)

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.rules import any_of
 from examtally.operators.skew import salted_join
-from examtally.sources.folders import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

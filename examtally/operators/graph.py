@@ -8,8 +8,8 @@ and never gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.operators.skew import salted_join
-from examtally.sources.folders import materialize
 
 _NODE, _OTHER = "node", "other"
 

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.kernels import closest
 from examtally.operators.skew import salted_join
-from examtally.sources.folders import materialize
 
 _CELL = ["exam_year", "cell"]
 

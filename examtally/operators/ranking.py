@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examtally.operators.skew import salted_join
+from examtally.folders import materialize
+from examtally.operators.skew import key_pieces, salted_join
 from examtally.session import run_together
-from examtally.sources.folders import materialize
 
 
 def rank_table(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -29,16 +29,21 @@ def rank_table(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def with_ranks(
-    rows: DataFrame, scopes: Mapping[str, Sequence[str]], value: str, row_id: Sequence[str]
+    rows: DataFrame,
+    scopes: Mapping[str, Sequence[str]],
+    value: str,
+    row_id: Sequence[str],
+    onto: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<scope>_rank`` and ``<scope>_size`` for each named list of grouping columns.
+    """Add ``<scope>_rank`` and ``<scope>_size`` for groupings into few groups, such as counties.
 
     Rows look their value up in rank tables and are never sorted within a group. Null is a group
-    like any other. ``rows`` is read several times, so it should be a stored table.
+    like any other. ``rows`` is read several times, so it should be a stored table; ``onto`` may
+    be the same rows with further columns, to receive the ranks in their place.
     """
     tables = (rank_table(rows, by, value) for by in scopes.values())
     builders = (partial(materialize, table, "ranks") for table in tables)
-    ranked = rows
+    ranked = rows if onto is None else onto
     for (scope, by), table in zip(scopes.items(), run_together(rows.sparkSession, *builders)):
         ranks = table.withColumnsRenamed({"rank": f"{scope}_rank", "size": f"{scope}_size"})
         key = [*by, value]
@@ -46,6 +51,21 @@ def with_ranks(
     return ranked
 
 
+def with_local_rank(
+    rows: DataFrame, scope: str, by: Sequence[str], value: str, row_id: Sequence[str]
+) -> DataFrame:
+    """Add ``<scope>_rank`` for many groups of which nearly all are small, such as schools.
+
+    Their rank table would be almost as large as ``rows``. So ordinary groups are ranked by a
+    plain window, and only busy ones, which the window gets in pieces, look their ranks up.
+    """
+    pieces = key_pieces(rows, by)
+    busy = materialize(rank_table(rows.where(pieces > 1), by, value).drop("size"), "busy-ranks")
+    joined = salted_join(rows, busy, [*by, value], "left", spread_by=row_id, null_safe=True)
+    piece = Window.partitionBy(*by, F.pmod(F.hash(*row_id), pieces)).orderBy(F.desc(value))
+    return joined.withColumn(f"{scope}_rank", F.coalesce("rank", F.rank().over(piece))).drop("rank")
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``: what ``row_number`` gives, without a group having to fit one task.
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
+from examtally.folders import empty_table, list_names, write_marker
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import county_totals
 from examtally.operators.skew import salted_join
 from examtally.operators.years import list_years, only_years
 from examtally.session import run_together
-from examtally.sources.folders import empty_table, list_names, write_marker
 
 _LEDGER = (
     "exam_year int, county string, run_no int, stored_rows bigint, present bigint, "

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.folders import materialize
 from examtally.operators.candidates import FILE_ORDER, audit_appeals
 from examtally.operators.years import list_years, only_years
 from examtally.plans.load import prepare_registry, store_candidates, store_schools
 from examtally.session import run_together
 from examtally.sources.candidate_json import CANDIDATE_PATTERN, sort_out_candidate_files
 from examtally.sources.delivered_files import scan_files
-from examtally.sources.folders import materialize
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
 from examtally.sources.raw_tables import RawTables
 from examtally.sources.registry_csv import REGISTRY_PATTERN, read_registry_files

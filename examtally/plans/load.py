@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.folders import materialize
 from examtally.operators.candidates import RECORD_ORDER, load_candidates, rejected_records
 from examtally.operators.constraints import enforce_constraints
 from examtally.operators.patches import ENTRY_ORDER, patch_registry, rejected_entries
@@ -11,7 +12,6 @@ from examtally.operators.schools import load_schools
 from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
-from examtally.sources.folders import materialize
 from examtally.sources.warehouse import Warehouse
 
 

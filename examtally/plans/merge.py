@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examtally import schemas
 from examtally.domain import CANDIDATE_KEY, ENTITY_KEY, MARKS
+from examtally.folders import materialize, work_folder
 from examtally.operators.candidates import IDENTITY, as_candidates, rejected_records
 from examtally.operators.reports import REPORT_COLUMNS, entity_report
 from examtally.operators.updates import keyless_updates, revise, unrevised
@@ -14,7 +15,6 @@ from examtally.operators.years import distinct_years, list_years, only_years
 from examtally.plans.exam_data import ExamData
 from examtally.plans.reporting import reported_warehouse
 from examtally.session import run_together
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.warehouse import Warehouse
 

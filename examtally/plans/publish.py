@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.folders import list_names, write_marker
 from examtally.operators.years import list_years
 from examtally.plans.ingest import Delivery, ingest
 from examtally.plans.reporting import build_report, export_report
-from examtally.sources.folders import list_names, write_marker
 from examtally.sources.raw_tables import RawTables
 from examtally.sources.warehouse import Warehouse
 

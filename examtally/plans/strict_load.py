@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.operators.candidates import as_candidates
 from examtally.operators.constraints import check_constraints
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
-from examtally.sources.folders import materialize
 from examtally.sources.warehouse import Warehouse
 
 LOADED, REJECTED, EMPTY = "loaded", "rejected", "empty"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, REPORT_FIELDS, SCHOOL_KEY
+from examtally.folders import materialize
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import IDENTITY
 from examtally.operators.entities import COUNTY_LEVEL, ENTITY, UPPER_GROUPINGS
@@ -12,7 +13,6 @@ from examtally.operators.schools import load_schools
 from examtally.operators.statistics import mean_grade
 from examtally.operators.years import distinct_years
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import materialize
 
 
 def _missing_from(codes: DataFrame, other: DataFrame, last_year: str) -> DataFrame:

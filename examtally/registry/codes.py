@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
+from examtally.folders import materialize
 from examtally.functions.rules import all_of
 from examtally.functions.text import digit_masks, padded_code
 from examtally.operators.graph import connected_components
 from examtally.operators.patches import effective_remaps
 from examtally.operators.skew import never_broadcast, salted_join
-from examtally.sources.folders import materialize
 from examtally.sources.raw_tables import RawTables
 
 # Two registry entries that agree in all of these describe the same school.

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.text import fold_name
 from examtally.operators.patches import first_entries
 from examtally.operators.skew import never_broadcast, salted_join
-from examtally.sources.folders import materialize
 from examtally.sources.raw_tables import RawTables
 
 _PLACE = ["exam_year", "county", "locality"]

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
+from examtally.folders import materialize, work_folder
 from examtally.functions.rules import any_of, names_of_true
 from examtally.operators.patches import first_entries
 from examtally.operators.years import latest_year, list_years, year_before
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import typed
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
 
 VERSIONED = ("county", "locality", "area", "school_type", "school_name")

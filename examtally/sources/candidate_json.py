@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import MARKS
+from examtally.folders import materialize
 from examtally.functions.text import parse_mark, parse_school_code
 from examtally.operators.counties import join_counties, official_counties
 from examtally.schemas import typed
 from examtally.sources.delivered_files import scan_files, spread_files
-from examtally.sources.folders import materialize
 
 # A county's file is named after its code in lower case, followed by this.
 FILE_SUFFIX = "-candidate.json"

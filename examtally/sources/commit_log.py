@@ -2,68 +2,102 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from examtally.sources.folders import empty_table, list_names, write_marker
+from examtally.folders import empty_table, list_names, write_marker
 
-CHANGES, SNAPSHOT = "changes", "snapshot"
+# An append has tier 0, and folding commits raises their tier by one. A snapshot outranks all.
+SNAPSHOT_TIER = 99
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """A finished write that stands for all versions from ``since`` to ``version``."""
 
     version: int
-    kind: str
+    tier: int
+    since: int
     folder: str
 
 
 @dataclass(frozen=True)
 class CommitLog:
-    """An append-only table for a single writer that numbers its writes, as a stream does.
+    """A table for a single writer that numbers its writes, as a stream numbers its batches.
 
     Every write goes to a new folder and counts only once its marker exists, so a stop at any
-    moment leaves the table as it was. Writing a committed version again does nothing.
+    moment leaves the table as it was. Writing a committed version again does nothing. Each run
+    of ``fold_every`` commits of one tier is folded into one, so reads open few folders while a
+    row is rewritten only a few times. ``by_year`` partitions each write by exam year.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    _: KW_ONLY
+    by_year: bool = False
+    fold_every: int = 8
 
-    def append(
-        self, rows: DataFrame, version: int, kind: str = CHANGES, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Commit rows as a version, unless that was done before; return the version as stored."""
-        for commit in self.commits():
-            if (commit.version, commit.kind) == (version, kind):
-                return self.scan(commit)
-        commit = Commit(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        writer = rows.select(*self._columns()).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{commit.folder}")
-        write_marker(self.spark, f"{self.path}/committed/{commit.folder}")
-        return self.scan(commit)
-
-    def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits in order. A snapshot comes after the changes of the same version."""
-        commits = []
-        for folder in list_names(self.spark, f"{self.path}/committed"):
-            version, kind, _ = folder.split("-")
-            commits.append(Commit(int(version), kind, folder))
-        return [commit for commit in commits if before is None or commit.version < before]
-
-    def scan(self, *commits: Commit) -> DataFrame:
-        """The rows of some commits."""
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        folders = (f"{self.path}/{commit.folder}" for commit in commits)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self._columns())
+    def next_version(self) -> int:
+        """The number after the last committed version; 0 for a new table."""
+        return max((commit.version for commit in self._commits()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those from ``before`` a version."""
-        return self.scan(*self.commits(before))
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        """The table as it is, or as it was ``before`` a version."""
+        return self._combine(self._current(before))
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add rows as a version, and return that version's rows as stored."""
+        commit = self._write(rows, version, tier=0, since=version)
+        while True:
+            run = self._current()[-self.fold_every :]
+            if [each.tier for each in run] != [run[0].tier] * self.fold_every:
+                return self._scan([commit]).drop("_version")
+            self._write(self._combine(run), run[-1].version, run[0].tier + 1, run[0].since)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole content of the table from a version on."""
+        self._write(rows, version, SNAPSHOT_TIER, since=0)
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that can stand for consecutive commits."""
+        return self._scan(commits).drop("_version")
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """All rows of some commits, each with its commit's ``_version``."""
+        if not commits:
+            return empty_table(self.spark, f"{self.schema}, _version int")
+        schema = StructType.fromDDL(self.schema)
+        reader = self.spark.read.schema(schema)
+        parts = (
+            reader.parquet(f"{self.path}/{each.folder}").withColumn("_version", F.lit(each.version))
+            for each in commits
+        )
+        return reduce(DataFrame.unionByName, parts).select(*schema.names, "_version")
+
+    def _write(self, rows: DataFrame, version: int, tier: int, since: int) -> Commit:
+        for commit in self._commits():
+            if (commit.version, commit.tier) == (version, tier):
+                return commit
+        folder = f"{version:09d}-{tier:02d}-{since:09d}-{uuid.uuid4().hex}"
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        writer.parquet(f"{self.path}/{folder}", partitionBy="exam_year" if self.by_year else None)
+        write_marker(self.spark, f"{self.path}/committed/{folder}")
+        return Commit(version, tier, since, folder)
+
+    def _commits(self) -> list[Commit]:
+        folders = list_names(self.spark, f"{self.path}/committed")
+        return sorted(Commit(*map(int, folder.split("-")[:3]), folder) for folder in folders)
+
+    def _current(self, before: int | None = None) -> list[Commit]:
+        """The fewest commits that cover all versions, or those before one, oldest first."""
+        needed = []
+        for commit in reversed(self._commits()):
+            if before is None or commit.version < before:
+                needed.insert(0, commit)
+                before = commit.since
+        return needed

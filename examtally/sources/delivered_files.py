@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.sources.folders import empty_table
+from examtally.folders import empty_table
 
 _FILES = "file_id string, exam_year int, file_name string, fetched_at timestamp, file_text string"
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.folders import empty_table, list_names, write_marker
 from examtally.operators.years import only_years
-from examtally.sources.folders import empty_table, list_names, write_marker
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ in one of them fails the job, because a patch that is silently skipped loses a s
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
+from examtally.folders import empty_table, exists
 from examtally.operators.counties import official_counties
-from examtally.sources.folders import empty_table, exists
 
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
 

@@ -2,92 +2,54 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examtally.operators.dedupe import first_per_key
-from examtally.sources.commit_log import CHANGES, SNAPSHOT, Commit, CommitLog
+from examtally.sources.commit_log import Commit, CommitLog
 from examtally.sources.year_table import stored_years
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """One current row per key, kept in a :class:`CommitLog` as a snapshot plus later changes.
+class KeyedTable(CommitLog):
+    """A commit log in which a later row replaces the earlier rows of its key.
 
     ``newest_by`` names columns whose highest values win regardless of the order of writing.
-    Rows for which the SQL condition ``deleted_when`` holds remove their key. ``by_year`` stores
-    a folder per exam year, which must then be part of the key. After ``snapshot_every`` change
-    sets they are folded into a new snapshot, which keeps reads short.
+    Rows for which the SQL condition ``deleted_when`` holds remove their key. With ``by_year``,
+    the exam year must be part of the key.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     key: Sequence[str]
     newest_by: Sequence[str] = ()
     deleted_when: str = "false"
-    by_year: bool = False
-    snapshot_every: int = 16
-
-    def next_version(self) -> int:
-        """The number after the last committed version; 0 for a new table."""
-        return max((commit.version for commit in self._log.commits()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a version.
-
-        Years that no change set touches come straight from the snapshot, without a shuffle.
-        """
-        commits = self._current_commits(before)
-        rows = self._all_versions(commits)
-        if len(commits) < 2:
-            return self._live(rows)
-        if not self.by_year:
-            return self._live(self._newest(rows))
-        folders = (f"{self.path}/{each.folder}" for each in commits if each.kind == CHANGES)
-        years = {year for folder in folders for year in stored_years(self.spark, folder)}
-        is_touched = F.col("exam_year").isin(years)
-        return self._live(self._newest(rows.where(is_touched)).union(rows.where(~is_touched)))
+        """The current row of each key, or the one from ``before`` a version."""
+        return super().read(before).where(~F.expr(self.deleted_when))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """As :meth:`read`, for the keys that occur in ``keys``. Few keys cause no large shuffle."""
-        rows = self._all_versions(self._current_commits(before))
+        rows = self._scan(self._current(before))
         wanted = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        return self._live(self._newest(wanted.select(*rows.columns)))
+        return self._newest(wanted.select(*rows.columns)).where(~F.expr(self.deleted_when))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert, replace or delete keys, each given once; return the version's stored rows."""
-        changes = self._commit(rows, version, CHANGES)
-        pending = [commit for commit in self._current_commits() if commit.kind == CHANGES]
-        if len(pending) >= self.snapshot_every:
-            self.replace(self.read(), pending[-1].version)
-        return changes
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(rows, version, SNAPSHOT)
-
-    @property
-    def _log(self) -> CommitLog:
-        return CommitLog(self.spark, self.path, self.schema)
+        return self.append(rows, version)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        return self._log.append(rows, version, kind, ["exam_year"] if self.by_year else [])
-
-    def _current_commits(self, before: int | None = None) -> list[Commit]:
-        commits = self._log.commits(before)
-        snapshots = [place for place, each in enumerate(commits) if each.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _all_versions(self, commits: Sequence[Commit]) -> DataFrame:
-        parts = [self._log.scan(it).withColumn("_version", F.lit(it.version)) for it in commits]
-        nothing = [] if parts else [self._log.scan().withColumn("_version", F.lit(0))]
-        return reduce(DataFrame.union, parts + nothing)
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        """The newest row of each key. Years that only the oldest commit has are not shuffled."""
+        if len(commits) < 2:
+            return super()._combine(commits)
+        rows = self._scan(commits)
+        if not self.by_year:
+            return self._newest(rows)
+        folders = (f"{self.path}/{commit.folder}" for commit in commits[1:])
+        years = {year for folder in folders for year in stored_years(self.spark, folder)}
+        is_touched = F.col("exam_year").isin(years)
+        return self._newest(rows.where(is_touched)).union(rows.where(~is_touched).drop("_version"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.key, [*map(F.desc, self.newest_by), F.desc("_version")])
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.expr(self.deleted_when)).drop("_version")
+        newest_first = [*map(F.desc, self.newest_by), F.desc("_version")]
+        return first_per_key(rows, self.key, newest_first).drop("_version")

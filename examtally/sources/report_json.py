@@ -8,9 +8,9 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from examtally import schemas
 from examtally.domain import BUCKET_FIELDS, TOP_FIELDS
+from examtally.folders import empty_table
 from examtally.operators.entities import addressable_entities
 from examtally.operators.years import join_per_year, only_years
-from examtally.sources.folders import empty_table
 from examtally.sources.year_table import write_years
 
 # Report columns and the names under which the dashboard expects them.

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
+from examtally.folders import work_folder
 from examtally.session import run_together
 from examtally.sources.findings import Findings
-from examtally.sources.folders import work_folder
 from examtally.sources.year_table import YearTable
 
 _TABLE_SCHEMAS = {

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from examtally.errors import EmptyDeliveryError
+from examtally.folders import empty_table, list_names
 from examtally.operators.years import only_years
-from examtally.sources.folders import empty_table, list_names
 
 _YEAR_FOLDER = "exam_year="
 

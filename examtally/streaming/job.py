@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from examtally import schemas
+from examtally.folders import work_folder
 from examtally.plans.exam_data import ExamData
-from examtally.sources.folders import work_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from examtally.domain import CANDIDATE_KEY, SCHOOL_KEY, SUBJECTS
+from examtally.folders import materialize, work_folder
 from examtally.functions.marks import appeal_differs, divide_down, is_out_of_range
 from examtally.functions.rules import any_of, names_of_true
 from examtally.functions.text import or_empty
@@ -17,7 +18,6 @@ from examtally.operators.updates import APPEAL, INITIAL, is_withdrawal
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import MARK, MARK_DIFFERENCE, typed
 from examtally.sources.commit_log import CommitLog
-from examtally.sources.folders import materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.inbox import Inbox
 from examtally.streaming.job import BatchwiseJob, StreamingJob, replay

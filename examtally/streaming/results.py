@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import CANDIDATE_KEY
+from examtally.folders import work_folder
 from examtally.operators.candidates import first_records, flag_presence
 from examtally.operators.updates import VERSION, is_withdrawal, keyless_updates
 from examtally.plans.exam_data import ExamData
@@ -11,7 +12,6 @@ from examtally.plans.merge import update_quarantine
 from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
 from examtally.sources.candidate_json import sort_out_candidate_files
-from examtally.sources.folders import work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.inbox import Inbox
 from examtally.streaming.job import BatchwiseJob, replay

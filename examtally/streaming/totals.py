@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examtally import schemas
 from examtally.domain import SCHOOL_KEY
+from examtally.folders import work_folder
 from examtally.functions.marks import is_present, to_points
 from examtally.operators.entities import COUNTY, ENTITY, NATION, per_entity
 from examtally.operators.schools import school_attendance
@@ -16,7 +17,6 @@ from examtally.operators.statistics import grade_statistics, regroup_grades
 from examtally.operators.updates import signed_changes
 from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import BASE_VERSION, ResultStore
-from examtally.sources.folders import work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.job import BatchwiseJob, replay
 

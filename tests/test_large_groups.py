@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examtally.operators.graph import connected_components
 from examtally.operators.neighbours import nearest_neighbours
-from examtally.operators.ranking import number_rows, top_rows, with_ranks
+from examtally.operators.ranking import number_rows, top_rows, with_local_rank, with_ranks
 from examtally.operators.skew import salted_join
 from tests.comparing import assert_same_rows
 from tests.tables import rows_of, table
@@ -48,6 +48,13 @@ def test_looked_up_ranks_equal_window_ranks(facts):
     assert_same_rows(ranked, facts.withColumn("own_rank", rank.cast("bigint")))
 
 
+def test_local_ranks_equal_window_ranks_without_a_swamped_task(facts):
+    ranked = with_local_rank(facts, "own", ["key"], "value", ["id"])
+    rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    assert_same_rows(ranked, facts.withColumn("own_rank", rank.cast("bigint")))
+    assert largest_partition(ranked.where("own_rank > 0")) < 1 / 8
+
+
 def test_row_numbers_continue_across_partitions(facts):
     keyed, order = facts.dropna(), [F.desc("value"), "id"]
     place = F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("bigint")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from examtally.errors import EmptyDeliveryError
+from examtally.folders import CHECKPOINT_SETTING, list_names, materialize, work_folder, write_marker
 from examtally.operators.entities import addressable_entities
 from examtally.plans.reporting import export_report, reported_warehouse
 from examtally.session import run_together
+from examtally.sources.commit_log import CommitLog
 from examtally.sources.findings import Findings
-from examtally.sources.folders import CHECKPOINT_SETTING, materialize, work_folder
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.report_json import scan_report_json, with_report_names, write_report_json
 from examtally.sources.year_table import YearTable
@@ -93,8 +94,8 @@ def test_a_version_counts_once_and_only_when_complete(spark, stock):
     assert rows_of(stock.read(), "item", "amount") == [("a", 1), ("b", 2)]
 
 
-def test_snapshots_shorten_reads_and_keep_the_newest_rows(spark, stock):
-    stock = replace(stock, newest_by=["stamp"], snapshot_every=2)
+def test_folding_shortens_reads_and_keeps_the_newest_rows(spark, stock):
+    stock = replace(stock, newest_by=["stamp"], fold_every=2)
     for version, stamp in enumerate([1, 7, 3, 2, 5]):
         stock.upsert(table(spark, STOCK, [("a", version + 1, stamp)]).coalesce(1), version)
     assert rows_of(stock.read()) == [("a", 2, 7)]
@@ -102,6 +103,24 @@ def test_snapshots_shorten_reads_and_keep_the_newest_rows(spark, stock):
     assert rows_of(stock.read(before=1)) == [("a", 1, 1)]
 
 
+def test_folding_keeps_deletions_and_never_rewrites_the_snapshot(spark, stock):
+    stock = replace(stock, fold_every=2)
+    stock.replace(table(spark, STOCK, [(item, 1) for item in "abcde"]), 0)
+    snapshot = set(stock.read().inputFiles())
+    for version, item in enumerate("abcd", 1):
+        stock.upsert(table(spark, STOCK, [(item, 0)]), version)
+    assert rows_of(stock.read(), "item") == [("e",)]
+    assert snapshot < set(stock.read().inputFiles())
+
+
+def test_a_folded_log_still_shows_every_earlier_state(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path), "number int", fold_every=2)
+    for version in range(6):
+        log.append(table(spark, "number int", [(version,)]), version)
+    for version in range(7):
+        assert rows_of(log.read(before=version)) == [(number,) for number in range(version)]
+
+
 def test_a_large_year_is_exported_as_many_complete_objects(spark, dirty, reported, tmp_path):
     report = reported.report.read()
     write_report_json(report, str(tmp_path), dirty.years, entities_per_file=10)
@@ -125,6 +144,16 @@ def test_entities_left_out_of_the_export_are_listed(spark, dirty, reported):
     assert exported.count() + left_out.count() == reported.report.read().count()
 
 
+def test_listing_copes_with_awkward_names(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["[x]", "c, d", "ş"]
+    assert list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert list_names(spark, str(folder)) == []
+    for name in names:
+        write_marker(spark, f"{folder}/{name}")
+    assert list_names(spark, f"{folder}/") == names
+
+
 def test_intermediate_tables_are_files_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert f"{spark.conf.get(CHECKPOINT_SETTING, '')}/examtally-numbers-" in file

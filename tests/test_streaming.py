@@ -1,11 +1,14 @@
 """Streaming jobs under redelivery, reversed arrival and failures in the middle of a batch."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from examtally.plain_sql import plain_sql
 from examtally.sources.commit_log import CommitLog
+from examtally.streaming.job import replay
 from examtally.streaming.monitors import AppealTurnaround, HourlyPublications, ResultAlerts
 from examtally.streaming.results import CandidateFileLoader, LatestResults
 from examtally.streaming.totals import CountyStatistics, SchoolAttendance
@@ -63,15 +66,15 @@ class Feed:
 def test_a_batch_that_stopped_after_a_write_counts_once(
     dirty, tmp_path, monkeypatch, job_type, last_table_written
 ):
-    def append_then_stop(log, *arguments, append=CommitLog.append):
-        stored = append(log, *arguments)
-        return stop() if log.path.endswith(last_table_written) else stored
+    def write_then_stop(log, *arguments, write=CommitLog._write, **options):
+        commit = write(log, *arguments, **options)
+        return stop() if log.path.endswith(last_table_written) else commit
 
     feed = Feed(job_type, dirty, tmp_path)
     job_type.over(dirty, feed.root)
     feed.land(feed.first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=FAULT):
-        patch.setattr(CommitLog, "append", append_then_stop)
+        patch.setattr(CommitLog, "_write", write_then_stop)
         feed.run()
     feed.land(feed.second)
     assert_same_rows(feed.run().result(), feed.expected())
@@ -86,6 +89,13 @@ def test_redelivered_and_late_updates_are_appended_once(dirty, tmp_path, job_typ
     assert_same_rows(feed.run().result(), feed.expected())
 
 
+def test_many_small_deliveries_give_the_same_result(dirty, tmp_path):
+    job = CandidateFileLoader.over(dirty, str(tmp_path))
+    job.candidates = replace(job.candidates, fold_every=2)
+    expected = run_sql(plain_sql("stream_candidate_files"), dirty.data_dir)
+    assert_same_rows(replay(job, dirty.candidate_files, deliveries=6), expected)
+
+
 @pytest.mark.parametrize(
     ("job_type", "reasons"),
     [
