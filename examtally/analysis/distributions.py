@@ -2,11 +2,18 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, SUBJECTS
-from examtally.functions.marks import from_points, mark_after_appeal, to_points, top_size
+from examtally.functions.marks import (
+    divide_down,
+    from_points,
+    mark_after_appeal,
+    mean_of,
+    to_points,
+    top_size,
+)
 from examtally.operators.entities import (
     COUNTY,
     ENTITY,
@@ -16,13 +23,7 @@ from examtally.operators.entities import (
     entity_first,
     per_entity,
 )
-from examtally.operators.statistics import (
-    count_grades,
-    grade_histogram,
-    rank_grades,
-    top_cutoff_of,
-    top_mean_of,
-)
+from examtally.operators.statistics import count_grades, grade_histogram, rank_grades
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import WIDE_INTEGER
 
@@ -42,14 +43,28 @@ def histogram_with_subtotals(tagged_candidates: DataFrame) -> DataFrame:
 
 
 def top_share_curve(grades: DataFrame) -> DataFrame:
-    """Size ``k``, cutoff and mean of the best 1% to 100% of the nation and each county."""
+    """Size ``k``, cutoff and mean of the best 1% to 100% of the nation and each county.
+
+    Each grade answers for the shares whose last candidate has it.
+    """
     ranked = rank_grades(count_grades(per_entity(grades, [NATION, COUNTY]), ENTITY), ENTITY)
-    percents = F.explode(F.sequence(F.lit(1), F.lit(100)))
+    points, better, k = F.col("points"), F.col("better"), F.col("k")
+    through = better + F.col("candidates")
+    best_first = Window.partitionBy(*ENTITY).orderBy(F.desc_nulls_last(points))
+    first = F.greatest(divide_down(100 * better, F.col("present")), F.lit(1))
+    last = F.least(divide_down(100 * (through + 1), F.col("present")) + 1, F.lit(100))
     return (
-        ranked.withColumn("percent", percents)
+        ranked.withColumn("total", F.sum(points * F.col("candidates")).over(best_first))
+        .withColumn("percent", F.explode(F.sequence(first, last).cast("array<int>")))
         .withColumn("k", top_size("present", F.col("percent")))
-        .groupBy(*ENTITY, "percent", "k")
-        .agg(top_cutoff_of("k").alias("cutoff"), top_mean_of("k").alias("top_mean"))
+        .where((k > better) & (k <= through))
+        .select(
+            *ENTITY,
+            "percent",
+            k,
+            from_points(points).alias("cutoff"),
+            mean_of(F.col("total") - (through - k) * points, k).alias("top_mean"),
+        )
     )
 
 

@@ -10,6 +10,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _QUERIES_AT_ONCE = 1024
 
+# Any large odd number serves as the base of a polynomial hash modulo 2**64.
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def deletion_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each ASCII text with each letter in turn deleted, and then with none.
+
+    Returns where each text's hashes start, and all hashes. Running sums of a polynomial hash
+    make the cost linear in the length, where hashing every variant would be quadratic.
+    """
+    letters = np.frombuffer("".join(f"{text}\0" for text in texts).encode("ascii"), np.uint8)
+    sizes = np.array([len(text) + 1 for text in texts], dtype=int)
+    offsets = np.concatenate([[0], sizes.cumsum()])
+    place = np.arange(len(letters))
+    start, end = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)
+    powers = np.full(sizes.max(initial=0), _HASH_BASE).cumprod()
+    sums = np.concatenate([np.zeros(1, np.uint64), (letters * powers[place - start]).cumsum()])
+    before, after = sums[place] - sums[start], sums[end] - sums[place + 1]
+    return offsets, (before * _HASH_BASE + after).view(np.int64)
+
 
 def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of up to ``count`` nearest targets per query, unordered, and their distances."""

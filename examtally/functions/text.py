@@ -52,6 +52,30 @@ def fold_name(name: Column | str) -> Column:
     return F.regexp_replace(lowered, "[^a-z0-9]+", "")
 
 
+def one_edit_apart(first: Column, second: Column) -> Column:
+    """Whether two texts have a Levenshtein distance of exactly 1.
+
+    They must agree again right after their first difference. Spark's ``levenshtein`` takes
+    quadratic time even with a threshold.
+    """
+    agreement = F.zip_with(F.split(first, ""), F.split(second, ""), F.equal_null)
+    at = F.array_position(agreement, False).cast("int")
+
+    def rest(text: Column, other: Column) -> Column:
+        return F.substr(text, at + (F.length(text) >= F.length(other)).cast("int"))
+
+    return (at > 0) & (rest(first, second) == rest(second, first))
+
+
+def trigram_likeness(first: Column, second: Column) -> Column:
+    """The share of three-letter sequences that two texts have in common, from 0 to 1."""
+    trigrams = [
+        F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit("  ")), F.lit("(?s)(?=(...))"))
+        for text in (first, second)
+    ]
+    return F.array_size(F.array_intersect(*trigrams)) / F.array_size(F.array_union(*trigrams))
+
+
 def padded_code(code: Column | str) -> Column:
     """A school code with its leading zeros; null if it does not fit the official ten digits."""
     code = as_column(code)

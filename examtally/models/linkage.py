@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
 from examtally.folders import materialize, work_folder
-from examtally.functions.text import CODE_DIGITS, digit_masks, fold_name, padded_code
+from examtally.functions.text import (
+    CODE_DIGITS,
+    digit_masks,
+    fold_name,
+    padded_code,
+    trigram_likeness,
+)
 from examtally.models.classifier import fit_classifier, probability_from
 from examtally.operators.dedupe import first_per_key
 from examtally.operators.patches import effective_remaps, first_entries
 from examtally.operators.regression import indicator
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import never_broadcast, salted_join
 from examtally.operators.years import list_years
 from examtally.sources.raw_tables import RawTables
 
@@ -25,6 +31,9 @@ _PAIR = ["exam_year", "old_id", "new_id"]
 # The patches are few, so the weights are held back to keep any one clue from deciding alone.
 _PENALTY = 0.01
 
+# Patches are mismatched with each other in lots of about this size.
+_DECOY_LOT = 100
+
 
 def code_timeline(entries: DataFrame, records: DataFrame) -> DataFrame:
     """What is known of each code in each year in which it is listed, used or about to be listed.
@@ -100,16 +109,15 @@ def _look_alikes(timeline: DataFrame) -> DataFrame:
     )
     clues = F.explode(F.concat(_code_clues(), _descriptions("listing"))).alias("clue")
     leaving = timeline.where("is_leaving").select("exam_year", clues, code.alias("old_id"))
-    pairs = salted_join(
-        leaving, by_code.union(by_description), ["clue", "exam_year"], spread_by=["old_id"]
-    )
+    partners = never_broadcast(by_code.union(by_description))
+    pairs = salted_join(leaving, partners, ["clue", "exam_year"], spread_by=["old_id"])
     return pairs.where(F.col("old_id") != F.col("new_id")).select(*_PAIR)
 
 
 def _decoys(patches: DataFrame) -> DataFrame:
     """Pairs known to be wrong: each patched code with the new code of an unrelated patch."""
     lot = ["exam_year", "lot"]
-    lots = max(1, patches.count() // 100)
+    lots = max(1, patches.count() // _DECOY_LOT)
     drawn = patches.withColumn("lot", F.pmod(F.hash("old_id"), lots))
     strangers = drawn.groupBy(*lot).agg(F.min("patched_id").alias("new_id"))
     return drawn.join(strangers, lot).select(*_PAIR)
@@ -122,10 +130,6 @@ def _features() -> dict[str, Column]:
     def evidence(agreement: Column) -> Column:
         return F.coalesce(2 * agreement.cast("double") - 1, F.lit(0.0))
 
-    def likeness(field: str) -> Column:
-        longer = F.greatest(F.length(old[field]), F.length(new[field]))
-        return (1 - F.levenshtein(old[field], new[field]) / longer) ** 4
-
     old_code, new_code = padded_code("old_id"), padded_code("new_id")
     one_digit = F.levenshtein(old_code, new_code) == 1
     # Offices recode by changing certain digits, while a typing error can hit any.
@@ -135,8 +139,8 @@ def _features() -> dict[str, Column]:
     }
     before, after = F.col("old_earlier_records"), F.col("records")
     return {
-        "name_likeness": evidence(likeness("name")),
-        "address_likeness": evidence(likeness("address")),
+        "name_likeness": evidence(trigram_likeness(old["name"], new["name"])),
+        "address_likeness": evidence(trigram_likeness(old["address"], new["address"])),
         "same_locality": evidence(old["locality"] == new["locality"]),
         "size_likeness": F.coalesce(F.least(before / after, after / before), F.lit(0.0)),
         "both_in_use": -indicator(F.col("old_records").isNotNull() & after.isNotNull()),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from examtally.domain import BUCKETS, TOP_PERCENTS
 from examtally.functions.marks import (
-    as_column,
     bucket_of,
     from_points,
     is_present,
@@ -62,16 +61,15 @@ def rank_grades(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def top_cutoff_of(size: Column | str) -> Column:
+def _top_cutoff(size: Column) -> Column:
     """An aggregate over ranked grades: the lowest grade among the best ``size``."""
-    return from_points(F.min(F.when(F.col("better") < as_column(size), F.col("points"))))
+    return from_points(F.min(F.when(F.col("better") < size, F.col("points"))))
 
 
-def top_mean_of(size: Column | str) -> Column:
+def _top_mean(size: Column) -> Column:
     """An aggregate over ranked grades: the mean of exactly the best ``size``, splitting ties."""
-    room = F.greatest(as_column(size) - F.col("better"), F.lit(0))
-    taken = F.least(room, F.col("candidates"))
-    return mean_of(F.sum(taken * F.col("points")), F.sum(taken))
+    taken = F.least(F.greatest(size - F.col("better"), F.lit(0)), F.col("candidates"))
+    return mean_of(F.sum(taken * F.col("points")), F.max(size))
 
 
 def bucket_counts(count: str) -> list[Column]:
@@ -102,8 +100,8 @@ def grade_statistics(
     present = F.max("present")
     statistics = {"mean": mean_of(F.sum(F.col("points") * F.col("candidates")), present)}
     for percent in percents:
-        statistics[f"n{percent}"] = top_cutoff_of(f"size{percent}")
-        statistics[f"m{percent}"] = top_mean_of(f"size{percent}")
+        statistics[f"n{percent}"] = _top_cutoff(F.col(f"size{percent}"))
+        statistics[f"m{percent}"] = _top_mean(F.col(f"size{percent}"))
 
     zero_if_nobody = F.when(present == 0, F.lit(0).cast(MARK))
     return ranked.groupBy(*by).agg(

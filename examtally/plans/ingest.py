@@ -10,7 +10,12 @@ from examtally.operators.candidates import FILE_ORDER, audit_appeals
 from examtally.operators.years import list_years, only_years
 from examtally.plans.load import prepare_registry, store_candidates, store_schools
 from examtally.session import run_together
-from examtally.sources.candidate_json import CANDIDATE_PATTERN, sort_out_candidate_files
+from examtally.sources.candidate_json import (
+    CANDIDATE_PATTERN,
+    parse_candidate_files,
+    parsed_records,
+    rejected_files,
+)
 from examtally.sources.delivered_files import scan_files
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
 from examtally.sources.raw_tables import RawTables
@@ -64,7 +69,8 @@ def ingest(delivery: Delivery, years: Sequence[int], output_dir: str) -> Warehou
 
     def candidate_side() -> None:
         files = only_years(delivery.candidate_files, years)
-        records, rejected = sort_out_candidate_files(files, delivery.counties)
+        parsed = materialize(parse_candidate_files(files, delivery.counties), "records")
+        records, rejected = parsed_records(parsed), rejected_files(parsed)
         run_together(
             spark,
             lambda: store_candidates(warehouse, records, years, FILE_ORDER),
@@ -85,10 +91,10 @@ def run_read_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_read_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the readable result files as a typed row; other files are quarantined."""
     raw = RawTables(spark, data_dir)
-    records, rejected = sort_out_candidate_files(raw.candidate_files, raw.counties)
+    parsed = materialize(parse_candidate_files(raw.candidate_files, raw.counties), "records")
     quarantine = Warehouse.temporary(spark).quarantine("files")
-    quarantine.record(rejected, list_years(raw.candidate_files))
-    return records.drop("fetched_at")
+    quarantine.record(rejected_files(parsed), list_years(raw.candidate_files))
+    return parsed_records(parsed).drop("fetched_at")
 
 
 def run_ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

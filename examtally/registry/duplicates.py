@@ -1,10 +1,12 @@
 """Schools that are probably registered twice, under different codes and spellings."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.functions.text import fold_name
+from examtally.functions.kernels import deletion_hashes
+from examtally.functions.text import fold_name, one_edit_apart
 from examtally.operators.patches import first_entries
 from examtally.operators.skew import never_broadcast, salted_join
 from examtally.sources.raw_tables import RawTables
@@ -24,13 +26,17 @@ def _near_names(names: DataFrame) -> DataFrame:
     on hashes of their deletions, and only those that meet are compared. How many can meet depends
     on the length of a name, not on the size of the locality.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def deletions(texts: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(*deletion_hashes(texts.to_pylist()))
+
     name = F.col("name")
-    deletions = F.transform(
-        F.sequence(F.lit(0), F.length(name)),
-        lambda kept: F.xxhash64("block", F.concat(F.left(name, kept), F.substr(name, kept + 2))),
-    )
-    signed = names.withColumn("block", F.xxhash64(*_PLACE, _digits("name"))).select(
-        "exam_year", "name_id", F.explode(F.array_distinct(deletions)).alias("signature")
+    block = F.xxhash64(*_PLACE, _digits("name")).alias("block")
+    signed = (
+        names.select("exam_year", "name_id", block, deletions(name).alias("deletions"))
+        .withColumn("deletion", F.explode(F.array_distinct("deletions")))
+        .select("exam_year", "name_id", F.xxhash64("block", "deletion").alias("signature"))
     )
     met = (
         never_broadcast(signed)
@@ -40,7 +46,7 @@ def _near_names(names: DataFrame) -> DataFrame:
         .distinct()
     )
     others = names.select(*_PLACE, F.col("name_id").alias("other_id"), name.alias("other_name"))
-    is_near = F.levenshtein(name, "other_name", threshold=1) == 1
+    is_near = one_edit_apart(name, F.col("other_name"))
     return (
         met.join(names, ["name_id", "exam_year"])
         .join(others, ["other_id", *_PLACE])

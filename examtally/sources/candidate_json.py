@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import MARKS
-from examtally.folders import materialize
 from examtally.functions.text import parse_mark, parse_school_code
 from examtally.operators.counties import join_counties, official_counties
 from examtally.schemas import typed
@@ -75,22 +74,25 @@ def project_candidates(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _records_of(projected: DataFrame) -> DataFrame:
-    return projected.where(F.col("record_no").isNotNull()).drop("file_name", "reason")
+def parse_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
+    """Records and rejected files in one table. Keep it to get both from a single parse."""
+    return project_candidates(decode_candidate_files(files, counties))
 
 
-def read_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
-    """Typed result records from the readable files that are named after a county."""
-    return _records_of(project_candidates(decode_candidate_files(files, counties)))
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """The typed records of the readable files that are named after a county."""
+    return parsed.where(F.col("record_no").isNotNull()).drop("file_name", "reason")
 
 
-def sort_out_candidate_files(files: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed records, and the stray and unreadable files with a reason, from one parse."""
-    parsed = materialize(project_candidates(decode_candidate_files(files, counties)), "records")
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
-        "file_id", "exam_year", "file_name", "fetched_at", "reason"
-    )
-    return _records_of(parsed), rejected
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The stray and unreadable files, each with its ``reason``."""
+    rejected = parsed.where(F.col("reason").isNotNull())
+    return rejected.select("file_id", "exam_year", "file_name", "fetched_at", "reason")
+
+
+def read_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
+    """Typed result records from rows of delivered files."""
+    return parsed_records(parse_candidate_files(files, counties))
 
 
 def scan_candidate_json(

@@ -11,7 +11,7 @@ from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import update_quarantine
 from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
-from examtally.sources.candidate_json import sort_out_candidate_files
+from examtally.sources.candidate_json import parse_candidate_files, parsed_records, rejected_files
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.inbox import Inbox
 from examtally.streaming.job import BatchwiseJob, replay
@@ -52,14 +52,17 @@ class CandidateFileLoader(BatchwiseJob):
 
     def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Parse a batch of files once, and upsert its candidates and its rejected files."""
-        records, rejected = sort_out_candidate_files(arrived, self.counties)
-        newest = first_records(records, [*map(F.desc, _FILE_VERSION), "record_no"])
+        parsed = parse_candidate_files(arrived, self.counties).persist()
+        newest = first_records(parsed_records(parsed), [*map(F.desc, _FILE_VERSION), "record_no"])
         candidates = flag_presence(newest.withColumnRenamed("mev", "grade"))
-        run_together(
-            self.spark,
-            lambda: self.candidates.upsert(candidates, batch_id),
-            lambda: self.quarantine.upsert(rejected.distinct(), batch_id),
-        )
+        try:
+            run_together(
+                self.spark,
+                lambda: self.candidates.upsert(candidates, batch_id),
+                lambda: self.quarantine.upsert(rejected_files(parsed).distinct(), batch_id),
+            )
+        finally:
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.candidates.read()

@@ -15,9 +15,11 @@ from py4j.protocol import Py4JJavaError
 from examtally import schemas
 from examtally.operators.counties import official_counties
 from examtally.sources.candidate_json import (
+    parse_candidate_files,
+    parsed_records,
     read_candidate_files,
+    rejected_files,
     scan_candidate_json,
-    sort_out_candidate_files,
 )
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties
 from examtally.sources.registry_csv import FIELD_POSITIONS, read_registry_files, scan_school_csv
@@ -110,7 +112,8 @@ def test_only_one_complete_array_of_objects_is_readable(spark):
         *(f"[[{record}]]", "[{'name': 'C1'}]", '[{"mev": NaN}]', '[{"schoolCode": 0101}]'),
     ]
     files = result_files(spark, f" [ {record} ]\r\n", "[]", None, *damaged)
-    records, rejected = sort_out_candidate_files(files, official_counties(spark))
+    parsed = parse_candidate_files(files, official_counties(spark))
+    records, rejected = parsed_records(parsed), rejected_files(parsed)
     assert rows_of(records, "file_id", "candidate_id") == [(1, "C1")]
     reasons = ["no_text", *["not_an_array_of_objects"] * len(damaged)]
     assert rows_of(rejected, "file_id", "reason") == list(enumerate(reasons, 3))
@@ -119,7 +122,8 @@ def test_only_one_complete_array_of_objects_is_readable(spark):
 @pytest.mark.parametrize("name", ["AB-candidate.json", "xx-candidate.json", "b-candidate.json.bak"])
 def test_files_not_named_after_a_county_are_set_aside(spark, name):
     files = result_files(spark, '[{"name": "C1"}]', name=name)
-    records, rejected = sort_out_candidate_files(files, official_counties(spark))
+    parsed = parse_candidate_files(files, official_counties(spark))
+    records, rejected = parsed_records(parsed), rejected_files(parsed)
     assert records.isEmpty()
     assert rows_of(rejected, "reason") == [("stray_name",)]
 

@@ -8,6 +8,7 @@ from examtally import schemas
 from examtally.catalog import find_queries
 from examtally.plain_sql import plain_sql
 from examtally.registry.codes import resolve_code_chains
+from examtally.registry.duplicates import duplicate_school_names
 from examtally.registry.history import VERSIONED, SchoolHistory
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import rows_of, table, write_raw_tables
@@ -53,6 +54,17 @@ def test_a_long_chain_that_returns_to_its_start(spark):
     assert rows_of(chains, "exam_year", "final_id", "final_year", "hops") == expected
 
 
+def test_very_long_names_are_compared_in_full(spark):
+    name = "".join(Random(0).choices("abcdefgh", k=200_000))
+    variants = [name + "x", name + "y", name[:100_000] + name[100_001:] + "x", name + "zz"]
+    rows = [
+        {"school_id": code, "county": "B", "locality": "X", "school_name": variant}
+        for code, variant in enumerate(variants)
+    ]
+    pairs = duplicate_school_names(table(spark, schemas.SCHOOL_REGISTRY, rows))
+    assert rows_of(pairs, "school_id", "other_id", "distance") == [(0, 1, 1), (0, 2, 1)]
+
+
 @pytest.mark.parametrize(
     "name", ["duplicate_school_names", "suggest_code_remaps", "school_identity_groups"]
 )
