@@ -1,6 +1,7 @@
 """The few NumPy routines that run inside tasks, each on a bounded block of data."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -8,7 +9,11 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_QUERIES_AT_ONCE = 1024
+# Keeps a block of distances within the processor's cache.
+_QUERIES_AT_ONCE = 64
+
+# More than the floating-point error of a squared distance between vectors of modest length.
+_ROUNDING = 1e-11
 
 # Any large odd number serves as the base of a polynomial hash modulo 2**64.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -31,17 +36,38 @@ def deletion_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return offsets, (before * _HASH_BASE + after).view(np.int64)
 
 
-def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of up to ``count`` nearest targets per query, unordered, and their distances."""
-    count = min(count, len(targets))
-    half_norms = (targets**2).sum(axis=1) / 2
-    nearest = np.concatenate(
-        [
-            np.argpartition(half_norms - block @ targets.T, count - 1, axis=1)[:, :count].copy()
-            for block in np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1)
-        ]
+def _squared_distances(
+    queries: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For a few queries at a time: the first one's row, and all their squared distances."""
+    left = np.column_stack([-2 * queries, (queries**2).sum(axis=1), np.ones(len(queries))])
+    right = np.vstack([targets.T, np.ones(len(targets)), (targets**2).sum(axis=1)])
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        yield start, left[start : start + _QUERIES_AT_ONCE] @ right
+
+
+def squared_radii(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """The squared distance within which each query has ``count`` targets, or infinity."""
+    if len(targets) < count:
+        return np.full(len(queries), np.inf)
+    blocks = _squared_distances(queries, targets)
+    return np.concatenate(
+        [np.partition(block, count - 1)[:, count - 1] + _ROUNDING for _, block in blocks]
     )
-    return nearest, np.linalg.norm(queries[:, None, :] - targets[nearest], axis=2)
+
+
+def closest_within(
+    queries: np.ndarray, limits: np.ndarray, targets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of queries and of their up to ``count`` nearest targets within squared limits."""
+    found = []
+    for start, block in _squared_distances(queries, targets):
+        hits = np.flatnonzero(block <= limits[start : start + len(block), None])
+        query, target = np.divmod(hits, len(targets))
+        nearest_first = np.lexsort((block.ravel()[hits], query))
+        kept = nearest_first[np.arange(len(hits)) - np.searchsorted(query, query) < count]
+        found.append((start + query[kept], target[kept]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def resample_lists(

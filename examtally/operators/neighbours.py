@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.functions.kernels import closest
-from examtally.operators.skew import salted_join
+from examtally.functions.kernels import closest_within, squared_radii
+from examtally.operators.skew import salted_join, spread_out
 
 _CELL = ["exam_year", "cell"]
 
@@ -84,10 +84,8 @@ def _build_cells(targets: DataFrame, cell_size: int) -> tuple[DataFrame, list[_L
     return placed, levels
 
 
-def _by_cell(rows: DataFrame):
-    """Group by cell over all shuffle partitions: the rows are few for the work that they cause."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_CELL).groupBy(*_CELL)
+def _by_cell(rows: DataFrame) -> GroupedData:
+    return spread_out(rows, _CELL).groupBy(*_CELL)
 
 
 def _search(targets: DataFrame, count: int, slack: float, cell_size: int) -> DataFrame:
@@ -95,24 +93,23 @@ def _search(targets: DataFrame, count: int, slack: float, cell_size: int) -> Dat
 
     def measure_radius(cell: pd.DataFrame) -> pd.DataFrame:
         queries = cell[cell["copy"] == 1]
-        _, distances = closest(np.stack(queries["vector"]), np.stack(cell["vector"]), count)
-        radius = distances.max(axis=1) if len(cell) >= count else np.inf
-        return queries[["exam_year", "id", "vector"]].assign(radius=radius)
+        limit = squared_radii(np.stack(queries["vector"]), np.stack(cell["vector"]), count)
+        return queries[["exam_year", "id", "vector"]].assign(limit=limit)
 
     def visit(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cell.empty:
             return pd.DataFrame()
-        nearest, distances = closest(np.stack(queries["vector"]), np.stack(cell["vector"]), count)
-        query, place = np.nonzero(distances <= queries["radius"].to_numpy()[:, None] + 1e-6)
-        return queries[["exam_year", "id"]].iloc[query].assign(
-            distance=distances[query, place], peer_id=cell["id"].to_numpy()[nearest[query, place]]
-        )
+        asking, held = np.stack(queries["vector"]), np.stack(cell["vector"])
+        query, peer = closest_within(asking, queries["limit"].to_numpy(), held, count)
+        distance = np.linalg.norm(asking[query] - held[peer], axis=1)
+        answered = queries[["exam_year", "id"]].iloc[query]
+        return answered.assign(distance=distance, peer_id=cell["id"].to_numpy()[peer])
 
     placed, levels = _build_cells(targets, cell_size)
     queries = _by_cell(placed).applyInPandas(
-        measure_radius, "exam_year int, id bigint, vector array<double>, radius double"
+        measure_radius, "exam_year int, id bigint, vector array<double>, limit double"
     )
-    start = {"cell": F.lit(0).cast("bigint"), "reach": (F.col("radius") / slack) ** 2}
+    start = {"cell": F.lit(0).cast("bigint"), "reach": F.col("limit") / slack**2}
     visits = queries.withColumns(start)
     for level in levels:
         visits = level.fan_out(visits)

@@ -16,6 +16,18 @@ _PROFILE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Use all shuffle partitions for rows that are few but cause much work each.
+
+    Adaptive execution goes by bytes, and would merge them into a single task.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *by)
+
+
 def key_pieces(rows: DataFrame, key: Sequence[str]) -> Column:
     """An expression for the number of pieces to cut each key into: 1 for all but busy keys.
 
@@ -23,8 +35,7 @@ def key_pieces(rows: DataFrame, key: Sequence[str]) -> Column:
     of a join, never its result. At most one key per piece can be busy, which bounds the list
     that is fetched by the number of shuffle partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = _PIECES_PER_PARTITION * partitions
+    all_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
     fingerprint = F.xxhash64(*key)
     sample = rows.select(fingerprint.alias("fingerprint")).sample(_PROFILE_FRACTION, seed=0)
     counted = sample.rollup("fingerprint").count()

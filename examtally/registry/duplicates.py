@@ -1,14 +1,14 @@
 """Schools that are probably registered twice, under different codes and spellings."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
 from examtally.functions.kernels import deletion_hashes
 from examtally.functions.text import fold_name, one_edit_apart
 from examtally.operators.patches import first_entries
-from examtally.operators.skew import never_broadcast, salted_join
+from examtally.operators.skew import salted_join, spread_out
 from examtally.sources.raw_tables import RawTables
 
 _PLACE = ["exam_year", "county", "locality"]
@@ -38,11 +38,11 @@ def _near_names(names: DataFrame) -> DataFrame:
         .withColumn("deletion", F.explode(F.array_distinct("deletions")))
         .select("exam_year", "name_id", F.xxhash64("block", "deletion").alias("signature"))
     )
+    sharing = Window.partitionBy("signature", "exam_year").orderBy("name_id")
+    earlier = F.collect_list("name_id").over(sharing.rowsBetween(Window.unboundedPreceding, -1))
     met = (
-        never_broadcast(signed)
-        .join(signed.withColumnRenamed("name_id", "other_id"), ["signature", "exam_year"])
-        .where(F.col("name_id") < F.col("other_id"))
-        .drop("signature")
+        signed.withColumn("earlier", earlier)
+        .select("exam_year", "name_id", F.explode("earlier").alias("other_id"))
         .distinct()
     )
     others = names.select(*_PLACE, F.col("name_id").alias("other_id"), name.alias("other_name"))
@@ -74,7 +74,7 @@ def duplicate_school_names(entries: DataFrame) -> DataFrame:
     salting = {"spread_by": ["school_id"], "profile": schools}
     firsts = salted_join(schools, matches, _NAME, **salting).withColumn("name", F.col("other_name"))
     seconds = schools.withColumnRenamed("school_id", "other_id")
-    pairs = salted_join(firsts, seconds, _NAME, **salting)
+    pairs = salted_join(spread_out(firsts, ["school_id"]), seconds, _NAME, **salting)
     once = (F.col("distance") > 0) | (F.col("school_id") < F.col("other_id"))
     return pairs.where(once).select(
         "exam_year",
