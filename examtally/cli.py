@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from examtally.catalog import find_queries
 from examtally.domain import DEFAULT_ENTITIES
 from examtally.operators.series import dashboard_charts
+from examtally.plans.county_load import CountyStore
 from examtally.plans.exam_data import ExamData
 from examtally.plans.extracts import extract_scope, store_area_tags
 from examtally.plans.ingest import Delivery, ingest
+from examtally.plans.load import load_tables
+from examtally.plans.merge import merged_results, refresh_report
 from examtally.plans.publish import publish
 from examtally.plans.reporting import build_county_report, build_report, export_report
+from examtally.plans.strict_load import load_years_strictly
 from examtally.session import get_session
 from examtally.sources.hand_kept import scan_counties
 from examtally.sources.report_json import scan_report_json, with_report_names
@@ -40,7 +44,8 @@ _ARGUMENTS = {
     "--years": {"required": True, "type": int, "nargs": "+", "metavar": "YEAR"},
     "--year": {"required": True, "type": int},
     "--run-id": {"help": "give the id of a stopped run to finish it"},
-    "--counties-in": {"help": "folder with a counties.csv that replaces the built-in list"},
+    "--run-no": {"required": True, "type": int, "help": "labels this run's counties in the ledger"},
+    "--counties-in": {"help": "folder whose counties.csv or .parquet replaces the built-in list"},
     "--county": {"help": "county code"},
     "--area": {"help": "URBAN or RURAL"},
     "--entities": {"nargs": "+", "default": DEFAULT_ENTITIES, "metavar": "ID"},
@@ -63,6 +68,31 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest(delivery, options.years, options.output)
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load raw tables into the schools and candidates tables."""
+    load_tables(Warehouse(spark, options.output), ExamData(spark, options.data), options.years)
+
+
+def _load_strictly(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load only those years of the raw tables that have no null or repeated key."""
+    data = ExamData(spark, options.data)
+    return load_years_strictly(Warehouse(spark, options.output), data.records, data.entries)
+
+
+def _load_counties(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the candidates of those counties that earlier runs have not committed."""
+    store = CountyStore(spark, options.output)
+    store.load(ExamData(spark, options.data).candidates, options.run_no)
+    return store.ledger()
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the feed of updates, refresh the stored report and list the changed entities."""
+    data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
+    merged = merged_results(data, warehouse.revised_path)
+    return refresh_report(warehouse, merged, data.patched, data.counties, options.years)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Build the main report from the stored tables."""
     counties = scan_counties(spark, options.counties_in)
@@ -113,6 +143,10 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 _COMMANDS = {
     "publish": (_publish, ["--source", "--output", "--years", "--run-id"]),
     "ingest": (_ingest, ["--source", "--output", "--years"]),
+    "load": (_load, ["--data", "--output", "--years"]),
+    "load-strictly": (_load_strictly, ["--data", "--output", "--save"]),
+    "load-counties": (_load_counties, ["--data", "--output", "--run-no", "--save"]),
+    "refresh": (_refresh, ["--data", "--output", "--years", "--save"]),
     "report": (_report, ["--output", "--years", "--counties-in"]),
     "county-report": (_county_report, ["--output", "--years", "--counties-in"]),
     "export": (_export, ["--output", "--years"]),

@@ -12,6 +12,7 @@ from examtally.operators.schools import load_schools
 from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
+from examtally.sources.raw_tables import RawTables
 from examtally.sources.warehouse import Warehouse
 
 
@@ -53,6 +54,13 @@ def store_schools(
     warehouse.schools.replace(schools, years)
 
 
+def load_tables(warehouse: Warehouse, raw: RawTables, years: Sequence[int]) -> None:
+    """Replace the given years of both base tables from raw tables that are already decoded."""
+    store_candidates(warehouse, raw.records, years)
+    patched = prepare_registry(warehouse, raw.entries, raw.remaps, raw.extra_schools, years)
+    store_schools(warehouse, patched, warehouse.candidates.read(years), years)
+
+
 def loaded_warehouse(data: ExamData) -> Warehouse:
     """A temporary warehouse with both base tables, for jobs that start from stored tables."""
     warehouse = Warehouse.temporary(data.spark)

@@ -126,9 +126,9 @@ def refresh_report(
     return changes
 
 
-def merged_results(data: ExamData) -> DataFrame:
-    """The result lists with the whole feed merged in, from a temporary store."""
-    store = ResultStore(data.spark, work_folder(data.spark, "results"))
+def merged_results(data: ExamData, root: str | None = None) -> DataFrame:
+    """The result lists with the whole feed merged in, kept under ``root`` or in a work folder."""
+    store = ResultStore(data.spark, root or work_folder(data.spark, "results"))
     store.store_base(data.records)
     store.merge(data.updates)
     return store.current()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examtally import schemas
 from examtally.folders import empty_table, exists
 from examtally.operators.counties import official_counties
+from examtally.sources.raw_tables import RawTables
 
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
 
@@ -30,8 +31,9 @@ def scan_extra_schools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_counties(spark: SparkSession, root: str | None) -> DataFrame:
-    """``counties.csv``, or the built-in list."""
-    path = f"{root}/counties.csv"
-    if root is None or not exists(spark, path):
-        return official_counties(spark)
-    return spark.read.csv(path, schemas.COUNTIES, **_STRICT_CSV)
+    """``counties.csv``, or else the raw table ``counties.parquet``, or else the built-in list."""
+    if root is not None and exists(spark, f"{root}/counties.csv"):
+        return spark.read.csv(f"{root}/counties.csv", schemas.COUNTIES, **_STRICT_CSV)
+    if root is not None and exists(spark, f"{root}/counties.parquet"):
+        return RawTables(spark, root).counties
+    return official_counties(spark)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
@@ -27,6 +27,19 @@ DASHBOARD_NAMES = {
 # About 7 MB of JSON. A country of ordinary size fits a year into one file.
 ENTITIES_PER_FILE = 20_000
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+# A damaged export must fail its reader, not look like a smaller report.
+_STRICT = {"mode": "FAILFAST"}
+
+
+def _record() -> Column:
+    return F.struct(*(F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()))
+
+
+def _flatten(records: DataFrame) -> DataFrame:
+    return records.select("exam_year", "entity_id", "record.*")
+
 
 def _record_type() -> StructType:
     report = StructType.fromDDL(schemas.REPORT)
@@ -35,36 +48,52 @@ def _record_type() -> StructType:
     )
 
 
+def _keyed_documents(report: DataFrame, entities_per_file: int) -> DataFrame:
+    """Each year hashed into as many JSON objects as it needs, so no task holds a large year."""
+    files = F.ceil(F.count("*") / entities_per_file).alias("files")
+    entities = join_per_year(addressable_entities(report), report.groupBy("exam_year").agg(files))
+    keyed = F.map_from_entries(F.sort_array(F.collect_list(F.struct("entity_id", _record()))))
+    return (
+        entities.groupBy("exam_year", F.pmod(F.xxhash64("entity_id"), "files").alias("file_no"))
+        .agg(F.to_json(keyed, _KEEP_NULLS).alias("value"))
+        .drop("file_no")
+    )
+
+
 def write_report_json(
-    report: DataFrame, path: str, years: Sequence[int], entities_per_file: int = ENTITIES_PER_FILE
+    report: DataFrame,
+    path: str,
+    years: Sequence[int],
+    keyed: bool = True,
+    entities_per_file: int = ENTITIES_PER_FILE,
 ) -> None:
     """Replace the export of the given years.
 
-    A year is hashed into as many files as it needs to hold about ``entities_per_file`` entities
-    in each, and every file is one complete object. No task ever holds a whole large year.
+    Every file is one complete object of about ``entities_per_file`` entities. With
+    ``keyed=False`` it is JSON Lines instead, one entity per line, for tools that stream.
     """
     report = only_years(report, years)
-    files = F.ceil(F.count("*") / entities_per_file).alias("files")
-    entities = join_per_year(addressable_entities(report), report.groupBy("exam_year").agg(files))
+    if keyed:
+        documents = _keyed_documents(report, entities_per_file)
+        write_years(documents, path, years, "text", maxRecordsPerFile=1)
+    else:
+        lines = _flatten(addressable_entities(report).withColumn("record", _record()))
+        write_years(lines, path, years, "json", **_KEEP_NULLS)
 
-    record = F.struct(*(F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()))
-    keyed = F.map_from_entries(F.sort_array(F.collect_list(F.struct("entity_id", record))))
-    documents = (
-        entities.groupBy("exam_year", F.pmod(F.xxhash64("entity_id"), "files").alias("file_no"))
-        .agg(F.to_json(keyed, {"ignoreNullFields": "false"}).alias("value"))
-        .drop("file_no")
-    )
-    write_years(documents, path, years, "text", maxRecordsPerFile=1)
 
-
-def scan_report_json(spark: SparkSession, path: str, years: Sequence[int]) -> DataFrame:
+def scan_report_json(
+    spark: SparkSession, path: str, years: Sequence[int], keyed: bool = True
+) -> DataFrame:
     """One row per exported entity of the given years, under the dashboard's field names."""
     schema = "value string, exam_year int"
     stored = spark.read.schema(schema).text(path) if years else empty_table(spark, schema)
-    documents = only_years(stored, years)
-    entities = F.explode(F.from_json("value", MapType(StringType(), _record_type())))
-    records = documents.select("exam_year", entities.alias("entity_id", "record"))
-    return records.select("exam_year", "entity_id", "record.*")
+    lines = only_years(stored, years)
+    if keyed:
+        entities = F.explode(F.from_json("value", MapType(StringType(), _record_type()), _STRICT))
+        return _flatten(lines.select("exam_year", entities.alias("entity_id", "record")))
+    line_type = StructType([StructField("entity_id", StringType()), *_record_type()])
+    parsed = lines.withColumn("line", F.from_json("value", line_type, _STRICT))
+    return parsed.select("exam_year", "line.*")
 
 
 def with_report_names(exported: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from examtally.catalog import find_queries
 from examtally.cli import main
 from examtally.domain import BUCKETS, DEFAULT_ENTITIES, GRADE_FIELDS
-from examtally.plain_sql import plain_sql
+from examtally.plain_sql import expand, plain_sql
 from examtally.sources.warehouse import Warehouse
 from tests import worked_example
 from tests.comparing import assert_same_rows, run_sql
@@ -104,6 +104,28 @@ def test_separate_stages_give_what_publish_gives(spark, warehouse, tmp_path):
     assert list((tmp_path / "out" / "export" / "exam_year=2024").glob("part-*"))
 
 
+def test_raw_tables_are_loaded_reported_and_refreshed(spark, dirty, tmp_path):
+    target = ["--output", str(tmp_path), "--years", "2023", "2024"]
+    report = Warehouse(spark, str(tmp_path)).report
+
+    def expected(statement):
+        return run_sql(expand(f"{statement} WHERE exam_year IN (2023, 2024)"), dirty.data_dir)
+
+    main(["load", "--data", dirty.data_dir, *target])
+    main(["report", "--counties-in", dirty.data_dir, *target])
+    assert_same_rows(report.read(), expected("SELECT * FROM {{entity_report}}"))
+    main(["refresh", "--data", dirty.data_dir, *target])
+    refreshed = expected("SELECT * EXCLUDE (change) FROM {{refresh_report_after_updates}}")
+    assert_same_rows(report.read(), refreshed)
+
+
+def test_the_other_loads_show_their_outcome(spark, dirty_dir, tmp_path, capsys):
+    main(["load-strictly", "--data", dirty_dir, "--output", str(tmp_path / "strict")])
+    assert "rejected" in capsys.readouterr().out
+    main(["load-counties", "--data", dirty_dir, "--output", str(tmp_path), "--run-no", "4711"])
+    assert "4711" in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_saved(spark, dirty_dir, tmp_path):
     saved = str(tmp_path / "audit")
     main(["query", "audit_appeals", "--data", dirty_dir, "--save", saved])

@@ -136,6 +136,21 @@ def test_a_large_year_is_exported_as_many_complete_objects(spark, dirty, reporte
     assert set(rows_of(scan_report_json(spark, str(tmp_path), [2024]), "nivel")) == {(0,)}
 
 
+def test_the_export_can_be_json_lines(spark, dirty, reported, tmp_path):
+    report = reported.report.read()
+    write_report_json(report, str(tmp_path), dirty.years, keyed=False)
+    restored = with_report_names(scan_report_json(spark, str(tmp_path), dirty.years, keyed=False))
+    assert_same_rows(restored.select(*report.columns), addressable_entities(report))
+
+
+def test_a_damaged_export_fails_its_reader(spark, tmp_path):
+    (tmp_path / "exam_year=2024").mkdir()
+    # Made up: an export that was cut off while being copied.
+    (tmp_path / "exam_year=2024" / "part-0.txt").write_text('{"RO": {"prez": 1')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_report_json(spark, str(tmp_path), [2024]).collect()
+
+
 def test_entities_left_out_of_the_export_are_listed(spark, dirty, reported):
     export_report(reported, dirty.years)
     left_out = reported.audit("shadowed_entities").read()
