@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.operators.skew import key_pieces, salted_join
+from examtally.operators.skew import find_busy_keys, salted_join
 from examtally.session import run_together
 
 
@@ -59,7 +59,7 @@ def with_local_rank(
     Their rank table would be almost as large as ``rows``. So ordinary groups are ranked by a
     plain window, and only busy ones, which the window gets in pieces, look their ranks up.
     """
-    pieces = key_pieces(rows, by)
+    pieces = find_busy_keys(rows, by).pieces(*by)
     busy = materialize(rank_table(rows.where(pieces > 1), by, value).drop("size"), "busy-ranks")
     joined = salted_join(rows, busy, [*by, value], "left", spread_by=row_id, null_safe=True)
     piece = Window.partitionBy(*by, F.pmod(F.hash(*row_id), pieces)).orderBy(F.desc(value))

@@ -56,15 +56,16 @@ def urban_unless_rural(area: str = "area") -> Column:
 
 
 def tag_area(
-    candidates: DataFrame, schools: DataFrame, profile: DataFrame | None = None
+    candidates: DataFrame,
+    schools: DataFrame,
+    profile: DataFrame | None = None,
+    row_id: str = "candidate_id",
 ) -> DataFrame:
     """Set every candidate's ``area``. Candidates of unknown schools count as urban.
 
-    ``profile`` is as for :func:`salted_join`.
+    A busy school's rows are spread by ``row_id``. ``profile`` is as for :func:`salted_join`.
     """
     rural = schools.where(F.col("area") == RURAL).select(*SCHOOL_KEY, "area")
     untagged = candidates.drop("area")
-    tagged = salted_join(
-        untagged, rural, SCHOOL_KEY, "left", spread_by=["candidate_id"], profile=profile
-    )
+    tagged = salted_join(untagged, rural, SCHOOL_KEY, "left", spread_by=[row_id], profile=profile)
     return tagged.withColumn("area", urban_unless_rural())

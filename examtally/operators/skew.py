@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,29 @@ def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *by)
 
 
-def key_pieces(rows: DataFrame, key: Sequence[str]) -> Column:
-    """An expression for the number of pieces to cut each key into: 1 for all but busy keys.
+@dataclass(frozen=True)
+class BusyKeys:
+    """Hashes of the keys that are too frequent for one task, by the pieces that they need."""
+
+    by_pieces: Mapping[int, Sequence[int]]
+
+    def pieces(self, *key: Column | str) -> Column:
+        """The number of pieces to cut a row's key into: 1 for all but busy keys."""
+        pieces = F.lit(1)
+        for number, fingerprints in self.by_pieces.items():
+            pieces = F.when(F.xxhash64(*key).isin(fingerprints), number).otherwise(pieces)
+        return pieces
+
+
+def find_busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
+    """The keys of ``rows`` that would each fill a good part of a shuffle partition.
 
     It runs one small job over a sample of the key columns. The sample affects only the balance
     of a join, never its result. At most one key per piece can be busy, which bounds the list
     that is fetched by the number of shuffle partitions.
     """
     all_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
-    fingerprint = F.xxhash64(*key)
-    sample = rows.select(fingerprint.alias("fingerprint")).sample(_PROFILE_FRACTION, seed=0)
+    sample = rows.select(F.xxhash64(*key).alias("fingerprint")).sample(_PROFILE_FRACTION, seed=0)
     counted = sample.rollup("fingerprint").count()
     busiest = dict(counted.orderBy(F.desc("count")).limit(all_pieces + 1).collect())
     sampled = busiest.pop(None, 0)
@@ -47,11 +61,7 @@ def key_pieces(rows: DataFrame, key: Sequence[str]) -> Column:
         needed = all_pieces * count / sampled
         if count > 1 and needed > 1:
             keys_by_pieces[2 ** math.ceil(math.log2(needed))].append(busy_key)
-
-    pieces = F.lit(1)
-    for number, keys in keys_by_pieces.items():
-        pieces = F.when(fingerprint.isin(keys), number).otherwise(pieces)
-    return pieces
+    return BusyKeys(keys_by_pieces)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -84,12 +94,15 @@ def salted_join(
     A lookup that Spark finds small enough to broadcast needs no help. Otherwise facts pick a
     piece by a hash of ``spread_by``, so a retried task picks the same one, and the lookup rows of
     busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
-    ``facts`` that is cheaper to scan; a stream needs one. ``how`` is an inner or a left join.
+    ``facts`` that is cheaper to scan. ``how`` is an inner or a left join.
     """
     if not _gets_broadcast(lookup):
-        pieces = key_pieces(facts if profile is None else profile, key)
-        facts = facts.withColumn("_piece", F.pmod(F.hash(*spread_by), pieces))
-        lookup = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        busy = find_busy_keys(facts if profile is None else profile, key)
+        # Equal keys hash equally only if they have the same type.
+        as_in_facts = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
+        every_piece = F.explode(F.sequence(F.lit(0), busy.pieces(*as_in_facts) - 1))
+        lookup = lookup.withColumn("_piece", every_piece)
+        facts = facts.withColumn("_piece", F.pmod(F.hash(*spread_by), busy.pieces(*key)))
         key = [*key, "_piece"]
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = all_of(

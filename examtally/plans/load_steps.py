@@ -97,7 +97,7 @@ def run_join_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_tag_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area in which each record counts, rejected records included."""
     data = ExamData(spark, data_dir)
-    tagged = schools.tag_area(data.records, data.patched)
+    tagged = schools.tag_area(data.records, data.patched, row_id="record_id")
     return tagged.select("record_id", "exam_year", "school_id", "area")
 
 

@@ -7,13 +7,21 @@ from examtally.operators.dedupe import first_per_key
 from examtally.sources.commit_log import CommitLog
 
 
-class Inbox:
-    """Every update that a job has seen, once, with the columns that the job needs.
+def first_deliveries(updates: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One copy of each update whose ``update_id`` does not occur in ``earlier``.
 
     ``dropDuplicates`` without a watermark would hold every id in the state store forever, look
     each one up singly, and send all copies of an update to one task. Here copies collapse before
     the shuffle, and known ids are found by a columnar scan that skips other ranges of ids.
     """
+    lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
+    known = earlier.where(F.col("update_id").between(F.lit(lowest), F.lit(highest)))
+    once = first_per_key(updates, ["update_id"], ["received_at"])
+    return once.join(known, "update_id", "left_anti")
+
+
+class Inbox:
+    """Every update that a job has seen, once, with the columns that the job needs."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.log = CommitLog(spark, f"{root}/inbox", schema)
@@ -24,8 +32,4 @@ class Inbox:
 
     def admit(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those updates of a batch that no earlier batch had."""
-        earlier = self.earlier(batch_id)
-        lowest, highest = updates.agg(F.min("update_id"), F.max("update_id")).first()
-        known = earlier.where(F.col("update_id").between(F.lit(lowest), F.lit(highest)))
-        once = first_per_key(updates, ["update_id"], ["update_id"])
-        return self.log.append(once.join(known, "update_id", "left_anti"), batch_id)
+        return self.log.append(first_deliveries(updates, self.earlier(batch_id)), batch_id)

@@ -1,42 +1,15 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to replay an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from examtally import schemas
 from examtally.folders import work_folder
 from examtally.plans.exam_data import ExamData
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a query starts, default to state on disk and one state partition per core.
-
-    A query copies the session's settings when it starts. Settings that the user made are kept.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint under ``root`` and resumes from there."""
@@ -54,8 +27,8 @@ class StreamingJob(ABC):
         return cls(data.spark, root)
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """How the arriving rows reach the job's tables. Repeating a batch must be harmless."""
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """Apply one batch to the job's tables. Doing so twice must be harmless."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -64,20 +37,8 @@ class StreamingJob(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(arrivals).trigger(**trigger)
-        with _stream_defaults(self.spark):
-            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
-
-
-class BatchwiseJob(StreamingJob):
-    """A job that updates its tables itself after each batch."""
-
-    @abstractmethod
-    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        """Apply one batch."""
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.store_batch)
+        writer = arrivals.writeStream.foreachBatch(self.store_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
 
 def replay(job: StreamingJob, archive: DataFrame, deliveries: int = 3) -> DataFrame:

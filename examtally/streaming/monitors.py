@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from examtally.domain import CANDIDATE_KEY, SCHOOL_KEY, SUBJECTS
 from examtally.folders import materialize, work_folder
@@ -12,15 +11,14 @@ from examtally.functions.marks import appeal_differs, divide_down, is_out_of_ran
 from examtally.functions.rules import any_of, names_of_true
 from examtally.functions.text import or_empty
 from examtally.operators.counties import lookup_county_name
-from examtally.operators.dedupe import thin_out_copies
 from examtally.operators.skew import salted_join
 from examtally.operators.updates import APPEAL, INITIAL, is_withdrawal
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import MARK, MARK_DIFFERENCE, typed
 from examtally.sources.commit_log import CommitLog
 from examtally.sources.keyed_table import KeyedTable
-from examtally.streaming.inbox import Inbox
-from examtally.streaming.job import BatchwiseJob, StreamingJob, replay
+from examtally.streaming.inbox import Inbox, first_deliveries
+from examtally.streaming.job import StreamingJob, replay
 
 # An update that takes longer than this to arrive counts as late.
 ON_TIME = timedelta(hours=1)
@@ -62,31 +60,20 @@ def hourly_publications(updates: DataFrame) -> DataFrame:
     )
 
 
-def result_alerts(
-    updates: DataFrame, schools: DataFrame, counties: DataFrame, profile: DataFrame
-) -> DataFrame:
-    """One alert per update and broken rule, for a stream or a table.
-
-    Redeliveries are dropped after the checks, so state is kept only for faulty updates.
-    ``profile`` holds earlier results, which show the schools that are busy.
-    """
+def result_alerts(updates: DataFrame, schools: DataFrame, counties: DataFrame) -> DataFrame:
+    """One alert for each rule that a published result breaks."""
+    registered = schools.select(*SCHOOL_KEY, F.lit(True).alias("is_registered"))
+    results = lookup_county_name(updates.where(~is_withdrawal()), counties)
+    checked = salted_join(results, registered, SCHOOL_KEY, "left", spread_by=["update_id"])
     rules = {
         "appeal_mismatch": any_of(appeal_differs(subject) for subject in SUBJECTS),
         "grade_range": is_out_of_range("mev"),
+        "unknown_school": F.col("is_registered").isNull(),
         "unknown_county": F.col("county_name").isNull(),
         "null_key": F.col("candidate_id").isNull(),
     }
-    copied = ("exam_year", "candidate_id", "published_at")
-    checked = lookup_county_name(updates.where(~is_withdrawal()), counties).withColumns(rules)
-    narrow = thin_out_copies(checked.select("update_id", *copied, "school_id", *rules), "update_id")
-
-    registered = schools.select(*SCHOOL_KEY, F.lit(False).alias("unknown_school"))
-    matched = salted_join(
-        narrow, registered, SCHOOL_KEY, "left", spread_by=["update_id"], profile=profile
-    ).fillna({"unknown_school": True})
-    broken = names_of_true({rule: F.col(rule) for rule in (*rules, "unknown_school")})
-    alerts = matched.select("update_id", F.explode(broken).alias("rule"), *copied)
-    return alerts.dropDuplicates(["update_id", "rule"])
+    broken = F.explode(names_of_true(rules)).alias("rule")
+    return checked.select("update_id", broken, "exam_year", "candidate_id", "published_at")
 
 
 def appeal_turnaround(initials: DataFrame, appeals: DataFrame) -> DataFrame:
@@ -124,7 +111,7 @@ def appeal_turnaround(initials: DataFrame, appeals: DataFrame) -> DataFrame:
     )
 
 
-class HourlyPublications(BatchwiseJob):
+class HourlyPublications(StreamingJob):
     """Keeps :func:`hourly_publications` in a table. A late update revises its own hour."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -146,36 +133,29 @@ class HourlyPublications(BatchwiseJob):
 
 
 class ResultAlerts(StreamingJob):
-    """Appends :func:`result_alerts` to a table, through Spark's exactly-once file sink."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schools: DataFrame,
-        counties: DataFrame,
-        profile: DataFrame,
-    ):
+    """Appends :func:`result_alerts` to a table, unless their update has raised alerts before."""
+
+    def __init__(self, spark: SparkSession, root: str, schools: DataFrame, counties: DataFrame):
         super().__init__(spark, root)
         self.schools = schools
         self.counties = counties
-        self.profile = profile
-        self.path = f"{root}/alerts"
+        self.alerts = CommitLog(spark, f"{root}/alerts", _ALERT)
 
     @classmethod
     def over(cls, data: ExamData, root: str) -> "ResultAlerts":
         schools = materialize(data.patched.select(*SCHOOL_KEY), "school-codes")
-        return cls(data.spark, root, schools, data.counties, data.updates)
+        return cls(data.spark, root, schools, data.counties)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        alerts = result_alerts(arrivals, self.schools, self.counties, self.profile)
-        return alerts.writeStream.format("parquet").option("path", self.path)
+    def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        """Check a batch. Faultless updates need not be remembered: they stay faultless."""
+        unreported = first_deliveries(arrived, self.alerts.read(before=batch_id))
+        self.alerts.append(result_alerts(unreported, self.schools, self.counties), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERT).parquet(self.path)
+        return self.alerts.read()
 
 
-class AppealTurnaround(BatchwiseJob):
+class AppealTurnaround(StreamingJob):
     """Appends each pair of :func:`appeal_turnaround` when the later of its two sides arrives."""
 
     def __init__(self, spark: SparkSession, root: str):

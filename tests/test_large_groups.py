@@ -36,6 +36,11 @@ def test_a_salted_join_equals_a_plain_one(spark, facts, how):
     assert_same_rows(salted, facts.join(lookup, "key", how).select(*salted.columns))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, facts):
+    lookup = spark.range(1000).select(F.col("id").cast("int").alias("key"))
+    assert_same_rows(salted_join(facts, lookup, ["key"], spread_by=["id"]), facts.dropna())
+
+
 def test_a_salted_join_spreads_busy_and_null_keys(spark, facts):
     lookup = spark.range(1000).toDF("key")
     assert largest_partition(facts.join(lookup, "key", "left")) > 1 / 3

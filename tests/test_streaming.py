@@ -60,6 +60,7 @@ class Feed:
         (CountyStatistics, "frequencies"),
         (SchoolAttendance, "results"),
         (HourlyPublications, "hours"),
+        (ResultAlerts, "alerts"),
         (AppealTurnaround, "pairs"),
     ],
 )
@@ -112,9 +113,18 @@ def test_unusable_input_is_quarantined(dirty, tmp_path, job_type, reasons):
     assert len(rows) == len(set(rows))
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, dirty, tmp_path):
-    before = spark.conf.getAll
-    feed = Feed(ResultAlerts, dirty, tmp_path)
+def test_a_running_stream_updates_its_table_after_each_batch(spark, dirty, tmp_path):
+    feed = Feed(HourlyPublications, dirty, tmp_path)
+    job = HourlyPublications.over(dirty, feed.root)
     feed.land(feed.first)
-    feed.run()
-    assert spark.conf.getAll == before
+    arrivals = spark.readStream.schema(job.feed_schema).parquet(feed.landing)
+    query = job.start(arrivals, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        counted = sum(updates for (updates,) in rows_of(job.result(), "updates"))
+        assert counted == feed.first.where("published_at IS NOT NULL").distinct().count()
+        feed.land(feed.second)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), feed.expected())
