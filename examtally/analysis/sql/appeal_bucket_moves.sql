@@ -1,6 +1,7 @@
 WITH moves AS (
     SELECT
-        exam_year, subject, (floor(initial * 2) * 5)::INT AS from_bucket, (floor(final * 2) * 5)::INT AS to_bucket,
+        exam_year, subject, (floor(initial * 2) * 5)::INT AS from_bucket,
+        (floor(final * 2) * 5)::INT AS to_bucket,
         count(*) OVER (PARTITION BY exam_year, subject, from_bucket) AS n
     FROM {{scoped_papers}}
     WHERE level = 0 AND initial > 0 AND final > 0

@@ -2,8 +2,10 @@ WITH ranked AS (
     SELECT
         exam_year, candidate_id, county, school_id, grade,
         rank() OVER (PARTITION BY exam_year ORDER BY grade DESC) AS national_rank,
-        if(county IS NULL, NULL, rank() OVER (PARTITION BY exam_year, county ORDER BY grade DESC)) AS county_rank,
-        if(school_id IS NULL, NULL, rank() OVER (PARTITION BY exam_year, school_id ORDER BY grade DESC)) AS school_rank,
+        if(county IS NULL, NULL, rank() OVER (PARTITION BY exam_year, county ORDER BY grade DESC))
+            AS county_rank,
+        if(school_id IS NULL, NULL,
+            rank() OVER (PARTITION BY exam_year, school_id ORDER BY grade DESC)) AS school_rank,
         count(*) OVER (PARTITION BY exam_year) AS n
     FROM {{load_candidates}}
     WHERE is_present

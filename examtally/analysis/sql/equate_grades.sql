@@ -1,4 +1,6 @@
-WITH graded AS (SELECT exam_year, school_id, (mev * 100)::BIGINT AS points FROM candidate_results WHERE mev > 0),
+WITH graded AS (
+    SELECT exam_year, school_id, (mev * 100)::BIGINT AS points FROM candidate_results WHERE mev > 0
+),
 standings AS (
     SELECT DISTINCT
         exam_year, points,
@@ -9,7 +11,8 @@ standings AS (
 scale AS (
     SELECT s.exam_year, s.points, min(b.points) AS equated
     FROM standings s
-    JOIN standings b ON b.exam_year = (SELECT max(exam_year) FROM graded) AND b.covered * s.n >= s.covered * b.n
+    JOIN standings b ON b.exam_year = (SELECT max(exam_year) FROM graded)
+        AND b.covered * s.n >= s.covered * b.n
     GROUP BY ALL
 )
 SELECT

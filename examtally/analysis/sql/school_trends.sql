@@ -1,5 +1,6 @@
 WITH RECURSIVE graded AS (
-    SELECT exam_year, school_id, mev AS grade FROM candidate_results WHERE mev > 0 AND school_id IS NOT NULL
+    SELECT exam_year, school_id, mev AS grade
+    FROM candidate_results WHERE mev > 0 AND school_id IS NOT NULL
 ),
 own AS (WITH members AS (SELECT * FROM graded) SELECT * FROM {{member_statistics}}),
 pooled AS (
@@ -10,7 +11,8 @@ runs AS (
     SELECT exam_year, school_id, mean, 0 AS length FROM own
     UNION ALL
     SELECT o.exam_year, o.school_id, o.mean, r.length + 1
-    FROM runs r JOIN own o ON o.school_id = r.school_id AND o.exam_year = r.exam_year + 1 AND o.mean > r.mean
+    FROM runs r JOIN own o ON o.school_id = r.school_id AND o.exam_year = r.exam_year + 1
+        AND o.mean > r.mean
 )
 SELECT
     exam_year, school_id, own.present AS grades, own.mean,

@@ -7,5 +7,8 @@ scoped AS (
 ),
 members AS (SELECT * EXCLUDE (school_id) FROM scoped)
 SELECT *
-FROM (SELECT exam_year, level, entity_id, school_type, count(DISTINCT school_id) AS schools FROM scoped GROUP BY ALL)
+FROM (
+    SELECT exam_year, level, entity_id, school_type, count(DISTINCT school_id) AS schools
+    FROM scoped GROUP BY ALL
+)
 JOIN {{member_statistics}} USING (exam_year, level, entity_id, school_type)

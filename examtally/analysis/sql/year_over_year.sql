@@ -8,4 +8,5 @@ SELECT
     if(r.present > 0 AND p.present > 0, r.n10 - p.n10, NULL) AS n10_change,
     if(r.present > 0 AND p.present > 0, r.m10 - p.m10, NULL) AS m10_change
 FROM report r
-LEFT JOIN report p ON p.exam_year = r.exam_year - 1 AND p.level = r.level AND p.entity_id = r.entity_id
+LEFT JOIN report p ON p.exam_year = r.exam_year - 1 AND p.level = r.level
+    AND p.entity_id = r.entity_id

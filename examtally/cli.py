@@ -86,10 +86,15 @@ def _load_counties(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.ledger()
 
 
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the feed of updates into a result store, which the first run fills from the lists."""
+    return merged_results(ExamData(spark, options.data), options.output)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge the feed of updates, refresh the stored report and list the changed entities."""
+    """Refresh the stored report with the feed of updates and list the changed entities."""
     data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
-    merged = merged_results(data, warehouse.revised_path)
+    merged = merged_results(data)
     return refresh_report(warehouse, merged, data.patched, data.counties, options.years)
 
 
@@ -146,6 +151,7 @@ _COMMANDS = {
     "load": (_load, ["--data", "--output", "--years"]),
     "load-strictly": (_load_strictly, ["--data", "--output", "--save"]),
     "load-counties": (_load_counties, ["--data", "--output", "--run-no", "--save"]),
+    "merge": (_merge, ["--data", "--output", "--save"]),
     "refresh": (_refresh, ["--data", "--output", "--years", "--save"]),
     "report": (_report, ["--output", "--years", "--counties-in"]),
     "county-report": (_county_report, ["--output", "--years", "--counties-in"]),

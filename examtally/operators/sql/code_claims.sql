@@ -12,5 +12,6 @@ FROM school_registry e
 LEFT JOIN {{effective_remaps}} r ON r.exam_year = e.exam_year AND r.old_id = e.school_id
 WHERE e.school_id IS NOT NULL
 UNION ALL
-SELECT exam_year, school_id, county, locality, village, area, school_type, school_name, 'added', extra_id
+SELECT exam_year, school_id, county, locality, village, area, school_type, school_name, 'added',
+    extra_id
 FROM extra_schools

@@ -6,7 +6,8 @@ WITH matched AS (
         coalesce(area, '') AS a, coalesce(locality, '') AS l
     FROM {{candidates_with_schools}}
 )
-SELECT exam_year, school_id, grade, 0 AS level, 'RO' AS entity_id, 'ROMÂNIA' AS name, 'GLOBAL' AS area
+SELECT exam_year, school_id, grade, 0 AS level, 'RO' AS entity_id, 'ROMÂNIA' AS name,
+    'GLOBAL' AS area
 FROM matched
 UNION ALL
 SELECT exam_year, school_id, grade, 0, 'RO:' || a, 'ROMÂNIA (' || a || ')', a FROM matched

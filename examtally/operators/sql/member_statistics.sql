@@ -1,7 +1,8 @@
 -- Attendance, mean and top shares of a table "members" that the including statement defines.
 -- Its columns other than "grade" form the groups. Grades are ranked one by one.
 WITH grouped AS (
-    SELECT struct_pack(*COLUMNS(* EXCLUDE (grade))) AS g, if(grade > 0, (grade * 100)::BIGINT, NULL) AS points
+    SELECT struct_pack(*COLUMNS(* EXCLUDE (grade))) AS g,
+        if(grade > 0, (grade * 100)::BIGINT, NULL) AS points
     FROM members
 ),
 ranked AS (

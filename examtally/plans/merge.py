@@ -53,7 +53,7 @@ class ResultStore:
         )
 
     def store_base(self, records: DataFrame) -> None:
-        """Store the result lists that updates build on, unless an earlier run did."""
+        """Start an empty store with the result lists. A store with any content is left alone."""
 
         def store_once(table: KeyedTable, build: Callable[[DataFrame], DataFrame]) -> None:
             if table.next_version() == BASE_VERSION:

@@ -1,6 +1,7 @@
 -- A school's absentees are placed in the school's county.
 WITH people AS (
-    SELECT exam_year, coalesce(county, '') AS county, area, grade FROM {{tag_candidate_area}} WHERE grade > 0
+    SELECT exam_year, coalesce(county, '') AS county, area, grade
+    FROM {{tag_candidate_area}} WHERE grade > 0
     UNION ALL
     SELECT exam_year, coalesce(s.county, ''), if(area = 'RURAL', 'RURAL', 'URBAN'), NULL
     FROM {{load_candidates}} c JOIN {{patch_registry}} s USING (exam_year, school_id)
@@ -15,12 +16,16 @@ territories AS (
 labelled AS (
     SELECT exam_year, level, code, code AS entity_id, name, 'GLOBAL' AS area, grade FROM territories
     UNION ALL
-    SELECT exam_year, level, code, code || ':' || area, name || ' (' || area || ')', area, grade FROM territories
+    SELECT exam_year, level, code, code || ':' || area, name || ' (' || area || ')', area, grade
+    FROM territories
 ),
 members AS (SELECT exam_year, level, entity_id, grade FROM labelled),
 report AS (
     SELECT *
-    FROM (SELECT * EXCLUDE (grade) FROM labelled UNION BY NAME SELECT *, 'RO' AS code FROM {{national_entities}})
+    FROM (
+        SELECT * EXCLUDE (grade) FROM labelled
+        UNION BY NAME SELECT *, 'RO' AS code FROM {{national_entities}}
+    )
     LEFT JOIN {{member_statistics}} USING (exam_year, level, entity_id)
     LEFT JOIN {{member_buckets}} USING (exam_year, level, entity_id)
 )

@@ -1,7 +1,8 @@
 WITH chosen AS (
     SELECT
         *, present AS graded, present + absent AS enrolled, present AS rate,
-        list_position(['RO', 'RO:URBAN', 'RO:RURAL', 'B', 'B:SECTORUL 1', 'B:SECTORUL 2'], entity_id) - 1 AS position
+        list_position(['RO', 'RO:URBAN', 'RO:RURAL', 'B', 'B:SECTORUL 1', 'B:SECTORUL 2'],
+            entity_id) - 1 AS position
     FROM {{addressable_entities}}
 ),
 points AS (
@@ -15,8 +16,10 @@ points AS (
         END AS chart,
         point,
         CASE chart
-            WHEN 'attendance' THEN (20000 * figure::BIGINT + enrolled) // nullif(2 * enrolled, 0) * 0.01
-            WHEN 'distribution' THEN (20000 * figure::BIGINT + graded) // nullif(2 * graded, 0) * 0.01
+            WHEN 'attendance' THEN (20000 * figure::BIGINT + enrolled) // nullif(2 * enrolled,
+                0) * 0.01
+            WHEN 'distribution' THEN (20000 * figure::BIGINT + graded) // nullif(2 * graded,
+                0) * 0.01
             ELSE figure
         END::DECIMAL(5, 2) AS value
     FROM (UNPIVOT chosen ON COLUMNS('^(mean|rate|[nmp][0-9]+)$') INTO NAME point VALUE figure)
@@ -24,5 +27,6 @@ points AS (
 )
 SELECT
     *,
-    rtrim(rtrim(value::VARCHAR, '0'), '.') || if(chart IN ('attendance', 'distribution'), '%', '') AS annotation
+    rtrim(rtrim(value::VARCHAR, '0'), '.') || if(chart IN ('attendance', 'distribution'), '%', '')
+        AS annotation
 FROM points

@@ -5,6 +5,7 @@ WITH candidate_results AS (
     SELECT DISTINCT exam_year FROM candidate_files
 ),
 school_registry AS (
-    SELECT row_number() OVER (ORDER BY file_id, record_no) AS entry_id, * FROM {{read_registry_files}}
+    SELECT row_number() OVER (ORDER BY file_id, record_no) AS entry_id, *
+    FROM {{read_registry_files}}
 )
 SELECT * FROM {{entity_report}}

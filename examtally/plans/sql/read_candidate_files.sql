@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT file_id, generate_subscripts(records, 1)::INT AS record_no, exam_year, unnest(records) AS r
+    SELECT file_id, generate_subscripts(records, 1)::INT AS record_no, exam_year,
+        unnest(records) AS r
     FROM {{county_files}}
 ),
 texts AS (

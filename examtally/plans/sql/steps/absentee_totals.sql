@@ -4,6 +4,7 @@ WITH schools AS (
 )
 SELECT exam_year, level, entity_id, sum(absent)::BIGINT AS absent
 FROM (
-    SELECT *, unnest([0, 0, 1, 1]) AS level, unnest(['RO', 'RO:' || a, c, c || ':' || a]) AS entity_id FROM schools
+    SELECT *, unnest([0, 0, 1, 1]) AS level,
+        unnest(['RO', 'RO:' || a, c, c || ':' || a]) AS entity_id FROM schools
 )
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH checked AS (
         candidate_id IS NULL OR count(*) OVER (PARTITION BY exam_year, candidate_id) > 1 AS is_bad
     FROM candidate_results
     UNION ALL
-    SELECT exam_year, false, school_id IS NULL OR count(*) OVER (PARTITION BY exam_year, school_id) > 1
+    SELECT exam_year, false,
+        school_id IS NULL OR count(*) OVER (PARTITION BY exam_year, school_id) > 1
     FROM school_registry
 ),
 years AS (

@@ -1,5 +1,6 @@
 WITH keyed AS (
-    SELECT 'candidate_results' AS source_table, exam_year, candidate_id AS id, county FROM candidate_results
+    SELECT 'candidate_results' AS source_table, exam_year, candidate_id AS id, county
+    FROM candidate_results
     UNION ALL
     SELECT 'school_registry', exam_year, school_id::VARCHAR, county FROM school_registry
 ),
@@ -9,7 +10,8 @@ findings AS (
     SELECT source_table, 'duplicate_key', exam_year, id FROM keyed
     QUALIFY count(id) OVER (PARTITION BY source_table, exam_year, id) > 1
     UNION ALL
-    SELECT source_table, 'unknown_county', exam_year, county FROM keyed ANTI JOIN counties USING (county)
+    SELECT source_table, 'unknown_county', exam_year, county
+    FROM keyed ANTI JOIN counties USING (county)
     UNION ALL
     SELECT 'candidate_results', 'grade_range', exam_year, mev::VARCHAR FROM candidate_results
     WHERE mev > 0 AND mev < 1 OR mev > 10

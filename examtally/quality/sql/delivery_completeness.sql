@@ -16,6 +16,9 @@ SELECT
         WHEN records = 0 THEN 'empty'
         ELSE 'complete'
     END AS status
-FROM (SELECT unnest((SELECT list(DISTINCT exam_year) FROM candidate_files)) AS exam_year, county FROM counties)
+FROM (
+    SELECT unnest((SELECT list(DISTINCT exam_year) FROM candidate_files)) AS exam_year, county
+    FROM counties
+)
 LEFT JOIN delivered USING (exam_year, county)
 GROUP BY exam_year, county

@@ -1,6 +1,7 @@
 WITH matched AS (
     SELECT
-        exam_year, school_id, coalesce(s.county, '') AS school_county, coalesce(c.county, '') AS seat,
+        exam_year, school_id, coalesce(s.county, '') AS school_county,
+        coalesce(c.county, '') AS seat,
         count(*) OVER (PARTITION BY exam_year, school_id, seat) AS seated
     FROM {{load_candidates}} c JOIN {{patch_registry}} s USING (exam_year, school_id)
 )

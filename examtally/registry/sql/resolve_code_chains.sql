@@ -1,6 +1,7 @@
 WITH RECURSIVE patches AS {{effective_remaps}},
 steps AS (
-    SELECT a.exam_year, a.new_id, min(b.exam_year) AS next_year, arg_min(b.new_id, b.exam_year) AS next_id
+    SELECT a.exam_year, a.new_id, min(b.exam_year) AS next_year,
+        arg_min(b.new_id, b.exam_year) AS next_id
     FROM patches a JOIN patches b ON b.old_id = a.new_id AND b.exam_year > a.exam_year
     GROUP BY ALL
 ),

@@ -3,7 +3,8 @@ islands AS (
     SELECT
         school_id, county, locality, area, school_type, school_name, exam_year,
         exam_year - row_number() OVER (
-            PARTITION BY school_id, county, locality, area, school_type, school_name ORDER BY exam_year
+            PARTITION BY school_id, county, locality, area, school_type, school_name
+                ORDER BY exam_year
         ) AS island
     FROM schools
 ),

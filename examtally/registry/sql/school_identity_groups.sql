@@ -7,7 +7,10 @@ WITH RECURSIVE links AS (
     FROM school_registry x JOIN school_registry y USING (county, locality, school_name, address)
     WHERE '' NOT IN (county, locality, school_name, address) AND x.school_id <> y.school_id
 ),
-codes AS (SELECT a AS school_id FROM links UNION SELECT school_id FROM school_registry WHERE school_id IS NOT NULL),
+codes AS (
+    SELECT a AS school_id FROM links
+    UNION SELECT school_id FROM school_registry WHERE school_id IS NOT NULL
+),
 reachable AS (
     SELECT school_id, school_id AS other FROM codes
     UNION

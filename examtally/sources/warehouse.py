@@ -33,7 +33,6 @@ class Warehouse:
         self.report = self.table("report")
         self.county_report = self.table("county_report")
         self.export_path = f"{root}/export"
-        self.revised_path = f"{root}/revised"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

@@ -1,5 +1,6 @@
 SELECT
-    r.exam_year, candidate_id, county, school_id, mev AS grade, coalesce(mev > 0, false) AS is_present,
+    r.exam_year, candidate_id, county, school_id, mev AS grade,
+    coalesce(mev > 0, false) AS is_present,
     file_id, fetched_at
 FROM {{read_candidate_files}} r JOIN candidate_files USING (file_id)
 WHERE candidate_id IS NOT NULL

@@ -3,5 +3,6 @@ SELECT
     change_kind IS NOT DISTINCT FROM 'withdrawal' AS is_withdrawn, versions
 FROM {{newest_updates}}
 JOIN (
-    SELECT exam_year, candidate_id, count(DISTINCT update_id) AS versions FROM result_updates GROUP BY ALL
+    SELECT exam_year, candidate_id, count(DISTINCT update_id) AS versions
+    FROM result_updates GROUP BY ALL
 ) USING (exam_year, candidate_id)

@@ -14,5 +14,6 @@ WITH checked AS (
 )
 SELECT update_id, rule, exam_year, candidate_id, published_at
 FROM checked
-UNPIVOT (is_broken FOR rule IN (appeal_mismatch, grade_range, unknown_school, unknown_county, null_key))
+UNPIVOT (is_broken FOR rule IN (appeal_mismatch, grade_range, unknown_school, unknown_county,
+    null_key))
 WHERE is_broken

@@ -11,7 +11,7 @@ from examtally.plain_sql import expand, plain_sql
 from examtally.sources.warehouse import Warehouse
 from tests import worked_example
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import rows_of
+from tests.tables import rows_of, write_raw_tables
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +119,15 @@ def test_raw_tables_are_loaded_reported_and_refreshed(spark, dirty, tmp_path):
     assert_same_rows(report.read(), refreshed)
 
 
+def test_a_second_merge_carries_on_from_the_stored_results(spark, dirty_dir, tmp_path):
+    store, saved = str(tmp_path / "results"), str(tmp_path / "current")
+    main(["merge", "--data", dirty_dir, "--output", store])
+    nothing_new = write_raw_tables(tmp_path)
+    main(["merge", "--data", nothing_new, "--output", store, "--save", saved])
+    expected = run_sql(plain_sql("merge_result_updates"), dirty_dir)
+    assert_same_rows(spark.read.parquet(saved), expected)
+
+
 def test_the_other_loads_show_their_outcome(spark, dirty_dir, tmp_path, capsys):
     main(["load-strictly", "--data", dirty_dir, "--output", str(tmp_path / "strict")])
     assert "rejected" in capsys.readouterr().out
