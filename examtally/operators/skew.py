@@ -79,6 +79,22 @@ def _gets_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _cut_busy_keys(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    busy: BusyKeys,
+    spread_by: Sequence[str],
+    piece: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one ``piece`` of its key, and repeat each lookup row for all of them."""
+    # Equal keys hash equally only if they have the same type.
+    as_in_facts = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
+    every_piece = F.explode(F.sequence(F.lit(0), busy.pieces(*as_in_facts) - 1))
+    own_piece = F.pmod(F.hash(*spread_by), busy.pieces(*key))
+    return facts.withColumn(piece, own_piece), lookup.withColumn(piece, every_piece)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -94,15 +110,11 @@ def salted_join(
     A lookup that Spark finds small enough to broadcast needs no help. Otherwise facts pick a
     piece by a hash of ``spread_by``, so a retried task picks the same one, and the lookup rows of
     busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
-    ``facts`` that is cheaper to scan. ``how`` is an inner or a left join.
+    ``facts`` that is cheaper to scan. ``how`` is an inner join or any kind of left join.
     """
     if not _gets_broadcast(lookup):
         busy = find_busy_keys(facts if profile is None else profile, key)
-        # Equal keys hash equally only if they have the same type.
-        as_in_facts = [F.col(name).try_cast(facts.schema[name].dataType) for name in key]
-        every_piece = F.explode(F.sequence(F.lit(0), busy.pieces(*as_in_facts) - 1))
-        lookup = lookup.withColumn("_piece", every_piece)
-        facts = facts.withColumn("_piece", F.pmod(F.hash(*spread_by), busy.pieces(*key)))
+        facts, lookup = _cut_busy_keys(facts, lookup, key, busy, spread_by, "_piece")
         key = [*key, "_piece"]
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = all_of(
@@ -111,3 +123,18 @@ def salted_join(
     )
     joined = facts.join(lookup.withColumnsRenamed(aliases), matches, how)
     return joined.drop("_piece", *aliases.values())
+
+
+def salted_pairs(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which a key may be busy on either side, or on both.
+
+    Each side's busy keys are cut into pieces by a hash of its id column, and every piece of one
+    side meets every piece of the other in exactly one task.
+    """
+    if not (_gets_broadcast(right) or _gets_broadcast(left)):
+        busy = find_busy_keys(right, key)
+        right, left = _cut_busy_keys(right, left, key, busy, [right_id], "_right_piece")
+        key = [*key, "_right_piece"]
+    return salted_join(left, right, key, spread_by=[left_id]).drop("_right_piece")

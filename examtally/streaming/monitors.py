@@ -11,7 +11,7 @@ from examtally.functions.marks import appeal_differs, divide_down, is_out_of_ran
 from examtally.functions.rules import any_of, names_of_true
 from examtally.functions.text import or_empty
 from examtally.operators.counties import lookup_county_name
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import salted_join, salted_pairs
 from examtally.operators.updates import APPEAL, INITIAL, is_withdrawal
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import MARK, MARK_DIFFERENCE, typed
@@ -92,11 +92,12 @@ def appeal_turnaround(initials: DataFrame, appeals: DataFrame) -> DataFrame:
         of_kind = updates.where(F.col("change_kind") == kind).withColumn(kind, details)
         return of_kind.select(*CANDIDATE_KEY, periods.alias("period"), kind)
 
-    pairs = salted_join(
+    pairs = salted_pairs(
         side(initials, INITIAL, period),
         side(appeals, APPEAL, F.explode(F.array(period - 1, period))),
         [*CANDIDATE_KEY, "period"],
-        spread_by=[INITIAL],
+        left_id=INITIAL,
+        right_id=APPEAL,
     )
     initial, appeal = F.col(INITIAL), F.col(APPEAL)
     wait = appeal["moment"] - initial["moment"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from examtally.operators.graph import connected_components
 from examtally.operators.neighbours import nearest_neighbours
 from examtally.operators.ranking import number_rows, top_rows, with_local_rank, with_ranks
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import salted_join, salted_pairs
 from tests.comparing import assert_same_rows
 from tests.tables import rows_of, table
 
@@ -47,6 +47,23 @@ def test_a_salted_join_spreads_busy_and_null_keys(spark, facts):
     assert largest_partition(salted_join(facts, lookup, ["key"], "left", spread_by=["id"])) < 1 / 8
 
 
+def test_salted_pairs_spread_a_key_that_is_busy_on_either_side(spark, facts):
+    other = spark.range(2000).select((F.col("id") % 1000).alias("key"), F.col("id").alias("no"))
+    for sides, ids in (((facts, other), ("id", "no")), ((other, facts), ("no", "id"))):
+        pairs = salted_pairs(*sides, ["key"], *ids)
+        assert_same_rows(pairs, facts.join(other, "key").select(*pairs.columns))
+        assert largest_partition(pairs) < 1 / 6
+
+
+def test_salted_pairs_meet_once_when_both_sides_are_busy(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    left = spark.range(1500, numPartitions=2).select("id", key)
+    right = left.withColumnRenamed("id", "no")
+    pairs = salted_pairs(left, right, ["key"], "id", "no")
+    counts = pairs.agg(F.count("*"), F.count_distinct("id", "no")).first()
+    assert tuple(counts) == (500 * 500 + 1000,) * 2
+
+
 def test_looked_up_ranks_equal_window_ranks(facts):
     ranked = with_ranks(facts, {"own": ["key"]}, "value", ["id"]).drop("own_size")
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
