@@ -62,6 +62,13 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
     )
 
 
+def update_distinct_counts(records: DataFrame, years: Sequence[int], path: str) -> DataFrame:
+    """Replace the stored summaries of the given years, and estimate from all that are stored."""
+    summaries = YearTable(records.sparkSession, path, COUNT_SUMMARIES)
+    summaries.replace(count_summaries(records), years)
+    return distinct_counts(summaries.read())
+
+
 def run_approx_top_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10%, 25% and 50% cutoffs with a bounded error in rank."""
     return approx_top_cutoffs(ExamData(spark, data_dir).grades)
@@ -70,6 +77,4 @@ def run_approx_top_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per year and county, and estimate distinct candidates and schools."""
     data = ExamData(spark, data_dir)
-    summaries = YearTable(spark, work_folder(spark, "summaries"), COUNT_SUMMARIES)
-    summaries.replace(count_summaries(data.records), data.years)
-    return distinct_counts(summaries.read())
+    return update_distinct_counts(data.records, data.years, work_folder(spark, "summaries"))

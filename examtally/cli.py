@@ -6,8 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.analysis.estimates import update_distinct_counts
 from examtally.catalog import find_queries
 from examtally.domain import DEFAULT_ENTITIES
+from examtally.models.absence import predict_absence
+from examtally.models.appeal_gain import predict_appeal_gain
+from examtally.models.linkage import link_recoded_schools
+from examtally.models.profiles import cluster_school_profiles
 from examtally.operators.series import dashboard_charts
 from examtally.plans.county_load import CountyStore
 from examtally.plans.exam_data import ExamData
@@ -18,6 +23,7 @@ from examtally.plans.merge import merged_results, refresh_report
 from examtally.plans.publish import publish
 from examtally.plans.reporting import build_county_report, build_report, export_report
 from examtally.plans.strict_load import load_years_strictly
+from examtally.registry.history import SchoolHistory
 from examtally.session import get_session
 from examtally.sources.hand_kept import scan_counties
 from examtally.sources.report_json import scan_report_json, with_report_names
@@ -34,9 +40,18 @@ STREAMING_JOBS = {
     "appeal-turnaround": monitors.AppealTurnaround,
 }
 
+MODELS = {
+    "absence": lambda raw, path: predict_absence(raw.records, raw.entries, path),
+    "appeal-gain": lambda raw, path: predict_appeal_gain(raw.records, path),
+    "links": lambda raw, path: link_recoded_schools(raw.entries, raw.remaps, raw.records, path),
+    "school-types": lambda raw, path: cluster_school_profiles(raw.grades, path),
+}
+
 _ARGUMENTS = {
     "name": {"help": "the query's name; see the command 'queries'"},
     "job": {"choices": list(STREAMING_JOBS)},
+    "model": {"choices": list(MODELS)},
+    "--model-dir": {"required": True, "help": "new folder in which to keep the fitted model"},
     "--source": {"required": True, "help": "folder with one folder of delivered files per year"},
     "--output": {"required": True, "help": "folder of the stored tables"},
     "--data": {"required": True, "help": "folder of the raw Parquet tables"},
@@ -50,6 +65,7 @@ _ARGUMENTS = {
     "--area": {"help": "URBAN or RURAL"},
     "--entities": {"nargs": "+", "default": DEFAULT_ENTITIES, "metavar": "ID"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "take a backlog in batches of this many files"},
     "--save": {"help": "write the result to this new Parquet folder instead of previewing it"},
 }
 
@@ -132,6 +148,26 @@ def _charts(spark: SparkSession, options: Namespace) -> DataFrame:
     return dashboard_charts(with_report_names(exported), options.entities)
 
 
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge some years' registries into the stored history of schools."""
+    history = SchoolHistory(spark, f"{options.output}/school_history")
+    patched = ExamData(spark, options.data).patched
+    for year in options.years:
+        history.merge_year(patched, year)
+    return history.read()
+
+
+def _count_distinct(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store some years' sketches and estimate distinct candidates and schools from all stored."""
+    records = ExamData(spark, options.data).records
+    return update_distinct_counts(records, options.years, f"{options.output}/count_summaries")
+
+
+def _fit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fit a model to the raw tables, keep it, and apply it."""
+    return MODELS[options.model](ExamData(spark, options.data), options.model_dir)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over the raw tables."""
     return find_queries()[options.name](spark, options.data)
@@ -140,7 +176,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a streaming job on what has arrived since it last ran."""
     job = STREAMING_JOBS[options.job].over(ExamData(spark, options.data), options.output)
-    arrivals = spark.readStream.schema(job.feed_schema).parquet(options.landing)
+    arrivals = job.watch(options.landing, options.files_per_batch)
     job.start(arrivals, options.every).awaitTermination()
     return job.result()
 
@@ -159,8 +195,14 @@ _COMMANDS = {
     "tag-areas": (_tag_areas, ["--output", "--years"]),
     "extract": (_extract, ["--output", "--year", "--county", "--area", "--save"]),
     "charts": (_charts, ["--output", "--years", "--entities", "--save"]),
+    "history": (_history, ["--data", "--output", "--years", "--save"]),
+    "count-distinct": (_count_distinct, ["--data", "--output", "--years", "--save"]),
+    "fit": (_fit, ["model", "--data", "--model-dir", "--save"]),
     "query": (_query, ["name", "--data", "--save"]),
-    "stream": (_stream, ["job", "--data", "--landing", "--output", "--every", "--save"]),
+    "stream": (
+        _stream,
+        ["job", "--data", "--landing", "--output", "--every", "--files-per-batch", "--save"],
+    ),
 }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY
+from examtally.errors import EmptyDeliveryError
 from examtally.folders import materialize, work_folder
 from examtally.functions.rules import any_of, names_of_true
 from examtally.operators.patches import first_entries
@@ -125,10 +126,12 @@ class SchoolHistory:
         """Extend, close and open versions so that the history agrees with one year's registry.
 
         Whatever was known about that year is cut out first, so a year can be merged again, or an
-        earlier one corrected.
+        earlier one corrected. A year without schools is refused, as it would close every version.
         """
         history = self.read()
         arrived = _as_spans(patched.where(F.col("exam_year") == year))
+        if arrived.isEmpty():
+            raise EmptyDeliveryError(f"no school is listed for {year}; the history is unchanged")
         current_year = max(year, history.agg(F.max("last_year")).first()[0] or year)
         merged = _fold(_without_year(history, year).unionByName(arrived), current_year)
         self.table.replace(merged, self.table.next_version())

@@ -34,6 +34,16 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far."""
 
+    def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        """The feed as a stream of the Parquet files in a folder.
+
+        With ``files_per_batch``, a backlog is worked off in steps that a restart need not repeat.
+        """
+        reader = self.spark.readStream.schema(self.feed_schema)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(landing)
+
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -48,7 +58,7 @@ def replay(job: StreamingJob, archive: DataFrame, deliveries: int = 3) -> DataFr
     each and resumes from its checkpoint, exactly as it does under a scheduler.
     """
     landing = work_folder(job.spark, "landing")
-    arrivals = job.spark.readStream.schema(job.feed_schema).parquet(landing)
+    arrivals = job.watch(landing)
 
     moment = F.unix_seconds(job.arrival_column)
     fractions = [cut / deliveries for cut in range(1, deliveries)]

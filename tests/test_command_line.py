@@ -3,15 +3,18 @@
 import json
 
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from examtally.catalog import find_queries
 from examtally.cli import main
 from examtally.domain import BUCKETS, DEFAULT_ENTITIES, GRADE_FIELDS
+from examtally.errors import EmptyDeliveryError
+from examtally.models import appeal_gain
 from examtally.plain_sql import expand, plain_sql
 from examtally.sources.warehouse import Warehouse
 from tests import worked_example
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import rows_of, write_raw_tables
+from tests.tables import files_in, rows_of, write_raw_tables
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +153,49 @@ def test_a_stream_processes_what_has_landed(spark, dirty, tmp_path):
     assert_same_rows(spark.read.parquet(saved), expected)
 
 
+def test_a_backlog_can_be_taken_in_several_batches(spark, dirty, tmp_path):
+    landing, saved = str(tmp_path / "landing"), str(tmp_path / "result")
+    dirty.updates.repartition(3).write.parquet(landing)
+    folders = ["--data", dirty.data_dir, "--landing", landing, "--output", str(tmp_path / "job")]
+    main(["stream", "appeal-turnaround", *folders, "--files-per-batch", "2", "--save", saved])
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]"))) == 2
+    expected = run_sql(plain_sql("stream_appeal_turnaround"), dirty.data_dir)
+    assert_same_rows(spark.read.parquet(saved), expected)
+
+
+def test_the_history_grows_from_run_to_run_and_refuses_an_empty_year(spark, tmp_path):
+    names = {2022: "Old", 2023: "Old", 2024: "New"}
+    entries = [{"exam_year": year, "school_id": 7, "school_name": it} for year, it in names.items()]
+    store, saved = tmp_path / "store", str(tmp_path / "versions")
+    data = write_raw_tables(tmp_path, school_registry=entries)
+    command = ["history", "--data", data, "--output", str(store), "--years"]
+    main([*command, "2022"])
+    main([*command, "2024", "2023", "--save", saved])
+    versions = rows_of(spark.read.parquet(saved), "first_year", "last_year", "is_current")
+    assert versions == [(2022, 2023, False), (2024, 2024, True)]
+    stored = files_in(store)
+    with pytest.raises(EmptyDeliveryError):
+        main([*command, "2025"])
+    assert files_in(store) == stored
+
+
+def test_sketches_of_separate_runs_combine(spark, tmp_path):
+    records = [{"exam_year": year, "candidate_id": "C1", "school_id": 7} for year in (2023, 2024)]
+    data, saved = write_raw_tables(tmp_path, candidate_results=records), str(tmp_path / "counts")
+    command = ["count-distinct", "--data", data, "--output", str(tmp_path / "store"), "--years"]
+    main([*command, "2023"])
+    main([*command, "2024", "--save", saved])
+    overall = spark.read.parquet(saved).where("period = 'ALL' AND level = 0")
+    assert rows_of(overall, "records", "candidates", "schools") == [(2, 2, 1)]
+
+
+def test_a_fitted_model_is_kept(spark, dirty_dir, tmp_path, capsys):
+    kept = str(tmp_path / "model")
+    main(["fit", "appeal-gain", "--data", dirty_dir, "--model-dir", kept])
+    assert "probability" in capsys.readouterr().out
+    assert LogisticRegressionModel.load(kept).numFeatures == len(appeal_gain.FEATURES)
+
+
 def test_every_query_is_listed_with_a_one_line_description(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()
