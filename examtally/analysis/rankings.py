@@ -1,11 +1,11 @@
 """League tables of schools and candidates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import SCHOOL_KEY, TOP_PERCENTS
 from examtally.folders import materialize
-from examtally.functions.marks import percentage, to_points, top_size
+from examtally.functions.marks import divide_down, percentage, to_points, top_size
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import IDENTITY
 from examtally.operators.ranking import top_rows, with_local_rank, with_ranks
@@ -15,7 +15,7 @@ from examtally.operators.statistics import (
     mean_grade,
     regroup_grades,
 )
-from examtally.operators.years import join_per_year
+from examtally.operators.years import join_per_year, year_before
 from examtally.plans.exam_data import ExamData
 
 # The mean of fewer grades says more about chance than about the school.
@@ -39,6 +39,29 @@ def school_ranking(
     return ranked.select(*table.columns, "national_rank", "county_rank", "locality_rank")
 
 
+def league_table_moves(
+    candidates: DataFrame, schools: DataFrame, bands: int = 5, min_grades: int = MIN_RANKED_GRADES
+) -> DataFrame:
+    """How many schools moved from each band of last year's national table to each of this year's.
+
+    Band 1 is the best, and tied schools share a band. ``share`` is the percentage of those from
+    the same band. If few stay where they were, one year's place says little about a school.
+    """
+    means = mean_grade(candidates, SCHOOL_KEY).where(F.col("present") >= min_grades)
+    stored = materialize(means.join(schools, SCHOOL_KEY, "left_semi"), "school-means")
+    ranked = with_ranks(stored, {"national": ["exam_year"]}, "mean", ["school_id"])
+    band = divide_down((F.col("national_rank") - 1) * bands, F.col("national_size")) + 1
+    moves = (
+        ranked.withColumn("to_band", band.cast("int"))
+        .withColumn("from_band", year_before(F.col("to_band"), ["school_id"]))
+        .where(F.col("from_band").isNotNull())
+        .groupBy("exam_year", "from_band", "to_band")
+        .agg(F.count("*").alias("schools"))
+    )
+    from_same = F.sum("schools").over(Window.partitionBy("exam_year", "from_band"))
+    return moves.withColumn("share", percentage("schools", from_same))
+
+
 def candidate_ranking(candidates: DataFrame) -> DataFrame:
     """Present candidates ranked by grade in the nation, their county and their school."""
     graded = materialize(candidates.where(F.col("grade") > 0).select(*IDENTITY, "grade"), "grades")
@@ -94,6 +117,12 @@ def run_school_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return school_ranking(data.candidates, data.patched)
 
 
+def run_league_table_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How schools move between the fifths of the league table from year to year."""
+    data = ExamData(spark, data_dir)
+    return league_table_moves(data.candidates, data.patched)
+
+
 def run_candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every present candidate's national, county and school rank."""
     return candidate_ranking(ExamData(spark, data_dir).candidates)

@@ -32,6 +32,9 @@ ENTITY_KEY = ["entity_id", "level", "exam_year"]
 
 SCHOOL_ATTRIBUTES = ("county", "locality", "village", "area", "school_type", "school_name")
 
+# The lowest mark that counts as a pass.
+PASS_MARK = 5
+
 # The shares of best candidates that reports describe, in percent.
 TOP_PERCENTS = (10, 25, 50)
 

@@ -1,10 +1,10 @@
 """Applying republished results to the results already known."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import CANDIDATE_KEY, MARKS
-from examtally.operators.candidates import IDENTITY, first_records
+from examtally.operators.candidates import IDENTITY, RECORD_ORDER, first_records
 from examtally.operators.dedupe import first_per_key
 
 # Kinds of update that jobs tell apart. Any other kind simply replaces the result.
@@ -16,12 +16,20 @@ VERSION = ("published_at", "update_id")
 # What totals are kept by, and therefore what a revision remembers of the row it replaces.
 _TOTALLED = ("county", "school_id", "mev")
 
+_SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def is_withdrawal() -> Column:
     """Whether an update withdraws its candidate; never null."""
     return F.col("change_kind").eqNullSafe(WITHDRAWAL)
 
 
+def publication_day() -> Column:
+    """The UTC date on which an update was published, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds("published_at") / _SECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def keyless_updates(updates: DataFrame) -> DataFrame:
     """The updates that name no candidate, once each, with a ``reason``."""
     keyless = updates.where(F.col("candidate_id").isNull()).distinct()
@@ -34,6 +42,10 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(keyed, CANDIDATE_KEY, [F.desc_nulls_last(name) for name in VERSION])
 
 
+def _counted_as() -> Column:
+    return F.when(~F.col("is_withdrawn"), F.struct(*_TOTALLED))
+
+
 def unrevised(records: DataFrame) -> DataFrame:
     """Each candidate's first record as a result that no update has touched yet."""
     return first_records(records).select(
@@ -57,7 +69,7 @@ def revise(results: DataFrame, updates: DataFrame) -> DataFrame:
         *CANDIDATE_KEY,
         "in_base",
         F.struct(*VERSION).alias("known_version"),
-        F.when(~F.col("is_withdrawn"), F.struct(*_TOTALLED)).alias("replaced"),
+        _counted_as().alias("replaced"),
     )
     known_version = F.col("known_version")
     return (
@@ -75,10 +87,26 @@ def revise(results: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def signed_changes(revisions: DataFrame) -> DataFrame:
+def daily_revisions(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each candidate's result at the end of each ``day`` that changed it, and what it ``replaced``.
+
+    The lists and undated updates make up the starting state, whose day is null. A day's versions
+    collapse before the shuffle, so the window has one row per day however busy a candidate is.
+    """
+    versions = (
+        records.unionByName(updates, allowMissingColumns=True)
+        .where(F.col("candidate_id").isNotNull())
+        .withColumns({"day": publication_day(), "is_withdrawn": is_withdrawal()})
+    )
+    newest_first = [*map(F.desc_nulls_last, VERSION), *RECORD_ORDER]
+    closing = first_per_key(versions, [*CANDIDATE_KEY, "day"], newest_first)
+    day_by_day = Window.partitionBy(*CANDIDATE_KEY).orderBy(F.asc_nulls_first("day"))
+    return closing.withColumn("replaced", F.lag(_counted_as()).over(day_by_day))
+
+
+def signed_changes(revisions: DataFrame, *keep: str) -> DataFrame:
     """What revisions do to totals: a row with ``sign`` -1 for what left, +1 for what came."""
     left = F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("result"))
-    current = F.when(~F.col("is_withdrawn"), F.struct(*_TOTALLED))
-    came = F.struct(F.lit(1).alias("sign"), current.alias("result"))
-    changes = revisions.select("exam_year", F.inline(F.array(left, came)))
-    return changes.where(F.col("result").isNotNull()).select("exam_year", "sign", "result.*")
+    came = F.struct(F.lit(1).alias("sign"), _counted_as().alias("result"))
+    changes = revisions.select("exam_year", *keep, F.inline(F.array(left, came)))
+    return changes.where(F.col("result").isNotNull()).select("exam_year", *keep, "sign", "result.*")

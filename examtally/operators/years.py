@@ -48,3 +48,19 @@ def year_before(value: Column, by: Sequence[str]) -> Column:
     over_years = Window.partitionBy(*by).orderBy("exam_year")
     follows = F.lag("exam_year").over(over_years) == F.col("exam_year") - 1
     return F.when(follows, F.lag(value).over(over_years))
+
+
+def missing_in_year(rows: DataFrame, other: DataFrame, key: str, last_year: str) -> DataFrame:
+    """The rows whose key ``other`` lacks in their year, with the last earlier year it had it.
+
+    ``rows`` has one row per key and year at most.
+    """
+    years = other.select(key, "exam_year").distinct().groupBy(key)
+    seen = years.agg(F.collect_list("exam_year").alias("years"))
+    year = F.col("exam_year")
+    return (
+        rows.join(seen, key, "left")
+        .where(F.col("years").isNull() | ~F.array_contains("years", year))
+        .withColumn(last_year, F.array_max(F.filter("years", lambda each: each < year)))
+        .select(*rows.columns, last_year)
+    )

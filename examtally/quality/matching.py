@@ -11,36 +11,23 @@ from examtally.operators.entities import COUNTY_LEVEL, ENTITY, UPPER_GROUPINGS
 from examtally.operators.reports import county_report, entity_report
 from examtally.operators.schools import load_schools
 from examtally.operators.statistics import mean_grade
-from examtally.operators.years import distinct_years
+from examtally.operators.years import distinct_years, missing_in_year
 from examtally.plans.exam_data import ExamData
 
 
-def _missing_from(codes: DataFrame, other: DataFrame, last_year: str) -> DataFrame:
-    """The rows whose code ``other`` lacks in their year, with the last earlier year it had it."""
-    years = other.select(*SCHOOL_KEY).distinct().groupBy("school_id")
-    seen = years.agg(F.collect_list("exam_year").alias("years"))
-    year = F.col("exam_year")
-    return (
-        codes.join(seen, "school_id", "left")
-        .where(F.col("years").isNull() | ~F.array_contains("years", year))
-        .withColumn(last_year, F.array_max(F.filter("years", lambda each: each < year)))
-        .select(*codes.columns, last_year)
-    )
-
-
 def orphan_schools(patched: DataFrame, candidates: DataFrame) -> DataFrame:
     """Registered schools without a candidate, and the last earlier year in which they had one."""
     schools = patched.select(
         "exam_year", "school_id", "county", "locality", "school_type", "school_name", "origin"
     )
-    return _missing_from(schools, candidates, "last_active_year")
+    return missing_in_year(schools, candidates, "school_id", "last_active_year")
 
 
 def unknown_school_codes(candidates: DataFrame, patched: DataFrame) -> DataFrame:
     """Codes that only candidates carry, with the results that the main report loses by them."""
     coded = candidates.where(F.col("school_id").isNotNull())
     results = mean_grade(coded, ["exam_year", "school_id"])
-    return _missing_from(results, patched, "last_listed_year")
+    return missing_in_year(results, patched, "school_id", "last_listed_year")
 
 
 def schools_across_counties(candidates: DataFrame, schools: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.domain import MARKS, RURAL, SCHOOL_KEY, SUBJECTS, URBAN
+from examtally.domain import CANDIDATE_KEY, MARKS, RURAL, SCHOOL_KEY, SUBJECTS, URBAN
+from examtally.folders import materialize
 from examtally.functions.marks import (
     is_out_of_range,
     is_present,
@@ -13,10 +14,12 @@ from examtally.functions.marks import (
     mean_of,
     to_points,
 )
+from examtally.functions.rules import names_of_true
 from examtally.operators.candidates import audit_appeals
 from examtally.operators.constraints import check_constraints, check_values
 from examtally.operators.counties import lookup_county_name
 from examtally.operators.patches import LISTED, append_schools, remap_school_codes
+from examtally.operators.skew import salted_join
 from examtally.sources.raw_tables import RawTables
 
 
@@ -72,6 +75,35 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, labelled)
 
 
+def conflicting_records(records: DataFrame) -> DataFrame:
+    """Candidates with several records that do not all agree, and the fields in which they differ.
+
+    A load keeps the first record and quarantines the rest. Exact copies are harmless; for these
+    candidates the order of reading decides the result, so someone should look. Repeated codes are
+    found on the key alone, and only their records are compared.
+    """
+
+    def varies(name: str) -> Column:
+        partly_missing = F.count(name).between(1, F.count("*") - 1)
+        return partly_missing | (F.min(name) != F.max(name))
+
+    copies = records.where(F.col("candidate_id").isNotNull()).groupBy(*CANDIDATE_KEY).count()
+    repeated = materialize(copies.where(F.col("count") > 1).drop("count"), "repeated-keys")
+    differing = names_of_true({name: varies(name) for name in ("county", "school_id", *MARKS)})
+    return (
+        salted_join(records, repeated, CANDIDATE_KEY, "left_semi", spread_by=["record_id"])
+        .groupBy("exam_year", "candidate_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_id").alias("loaded_record_id"),
+            F.min_by("mev", "record_id").alias("loaded_grade"),
+            F.max_by("mev", "record_id").alias("last_grade"),
+            F.array_join(differing, ",").alias("differing_fields"),
+        )
+        .where(F.col("differing_fields") != "")
+    )
+
+
 def overall_grade_check(records: DataFrame) -> DataFrame:
     """Graded records that lack a paper, or whose grade is not the mean of their papers.
 
@@ -134,6 +166,11 @@ def run_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated candidates whose records disagree, so that it matters which one is loaded."""
+    return conflicting_records(RawTables(spark, data_dir).records)
+
+
 def run_overall_grade_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published grades that do not fit the marks of the papers."""
     return overall_grade_check(RawTables(spark, data_dir).records)
