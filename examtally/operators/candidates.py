@@ -10,7 +10,7 @@ from examtally.domain import CANDIDATE_KEY, PAPER_FIELDS, SUBJECTS, Subject
 from examtally.functions.marks import appeal_differs, has_final_mark, is_present, mark_after_appeal
 from examtally.functions.rules import any_of
 from examtally.functions.text import or_empty
-from examtally.operators.dedupe import first_per_key, rejected_rows
+from examtally.operators.dedupe import first_per_key, split_by_key
 from examtally.schemas import MARK_TOTAL
 
 # The columns that give the reading order of decoded records, and of records parsed from files.
@@ -30,9 +30,11 @@ def first_records(records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> Da
     return first_per_key(records.where(F.col("candidate_id").isNotNull()), CANDIDATE_KEY, order)
 
 
-def rejected_records(records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """The records that :func:`first_records` leaves out, each with a ``reason``."""
-    return rejected_rows(records, CANDIDATE_KEY, order)
+def split_records(
+    records: DataFrame, order: Sequence[str] = RECORD_ORDER
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`first_records`, and those that it leaves out, each with a ``reason``."""
+    return split_by_key(records, CANDIDATE_KEY, order)
 
 
 def resolve_appeals(records: DataFrame, subjects: Sequence[Subject] = SUBJECTS) -> DataFrame:

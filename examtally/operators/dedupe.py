@@ -21,11 +21,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def rejected_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows with a null key, and all but the first row of each other key, with a ``reason``.
+def split_by_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The first row of each filled key, and all other rows with a ``reason``.
 
-    The ``order`` columns must identify a row. Offending keys are found on the key columns alone;
-    while they are few, the whole rows are then picked out without a shuffle.
+    The ``order`` columns must identify a row. Offending keys are found once, on the key columns
+    alone. While they are few, whole rows are neither shuffled nor sorted.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     has_null = any_of(F.col(name).isNull() for name in key)
@@ -34,10 +36,11 @@ def rejected_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
         .agg(F.count("*").alias("_copies"), F.min(position).alias("_first"))
         .where(has_null | (F.col("_copies") > 1))
     )
-    suspects = salted_join(
-        rows, materialize(offending, "offending-keys"), key, spread_by=order, null_safe=True
-    )
-    reason = F.when(has_null, "null_key").otherwise("duplicate_key")
-    return suspects.where(has_null | (position != F.col("_first"))).select(
-        *rows.columns, reason.alias("reason")
+    firsts = materialize(offending.drop("_copies"), "offending-keys")
+    marked = salted_join(rows, firsts, key, "left", spread_by=order, null_safe=True)
+    is_rejected = F.col("_first").isNotNull() & (has_null | (position != F.col("_first")))
+    reason = F.when(has_null, "null_key").otherwise("duplicate_key").alias("reason")
+    return (
+        marked.where(~is_rejected).select(*rows.columns),
+        marked.where(is_rejected).select(*rows.columns, reason),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.domain import CANDIDATE_KEY, MARKS
-from examtally.operators.candidates import IDENTITY, RECORD_ORDER, first_records
+from examtally.operators.candidates import IDENTITY, RECORD_ORDER
 from examtally.operators.dedupe import first_per_key
 
 # Kinds of update that jobs tell apart. Any other kind simply replaces the result.
@@ -46,9 +46,9 @@ def _counted_as() -> Column:
     return F.when(~F.col("is_withdrawn"), F.struct(*_TOTALLED))
 
 
-def unrevised(records: DataFrame) -> DataFrame:
-    """Each candidate's first record as a result that no update has touched yet."""
-    return first_records(records).select(
+def unrevised(first: DataFrame) -> DataFrame:
+    """The candidates' first records as results that no update has touched yet."""
+    return first.select(
         *IDENTITY,
         *MARKS,
         F.lit(None).cast("timestamp").alias("published_at"),

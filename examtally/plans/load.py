@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally.folders import materialize
-from examtally.operators.candidates import RECORD_ORDER, load_candidates, rejected_records
+from examtally.operators.candidates import RECORD_ORDER, as_candidates, split_records
 from examtally.operators.constraints import enforce_constraints
 from examtally.operators.patches import ENTRY_ORDER, patch_registry, rejected_entries
 from examtally.operators.schools import load_schools
@@ -23,11 +23,11 @@ def store_candidates(
     order: Sequence[str] = RECORD_ORDER,
 ) -> None:
     """Replace the candidates of the given years. Each record is either stored or quarantined."""
-    records = only_years(records, years)
+    first, rejected = split_records(only_years(records, years), order)
     run_together(
         warehouse.spark,
-        lambda: warehouse.candidates.replace(load_candidates(records, order), years),
-        lambda: warehouse.quarantine("records").record(rejected_records(records, order), years),
+        lambda: warehouse.candidates.replace(as_candidates(first), years),
+        lambda: warehouse.quarantine("records").record(rejected, years),
     )
 
 

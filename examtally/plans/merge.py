@@ -1,6 +1,7 @@
 """Keeping stored results, and the report built from them, in step with republished results."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from examtally import schemas
 from examtally.domain import CANDIDATE_KEY, ENTITY_KEY, MARKS
 from examtally.folders import materialize, work_folder
-from examtally.operators.candidates import IDENTITY, as_candidates, rejected_records
+from examtally.operators.candidates import IDENTITY, as_candidates, split_records
 from examtally.operators.reports import REPORT_COLUMNS, entity_report
 from examtally.operators.updates import keyless_updates, revise, unrevised
 from examtally.operators.years import distinct_years, list_years, only_years
@@ -54,16 +55,17 @@ class ResultStore:
 
     def store_base(self, records: DataFrame) -> None:
         """Start an empty store with the result lists. A store with any content is left alone."""
-
-        def store_once(table: KeyedTable, build: Callable[[DataFrame], DataFrame]) -> None:
-            if table.next_version() == BASE_VERSION:
-                table.replace(build(records), BASE_VERSION)
-
-        run_together(
-            self.spark,
-            lambda: store_once(self.table, unrevised),
-            lambda: store_once(self.rejected_records, rejected_records),
+        tables = (self.table, self.rejected_records)
+        empty = [table for table in tables if table.next_version() == BASE_VERSION]
+        if not empty:
+            return
+        first, rejected = split_records(records)
+        writes = (
+            partial(table.replace, rows, BASE_VERSION)
+            for table, rows in zip(tables, (unrevised(first), rejected))
+            if table in empty
         )
+        run_together(self.spark, *writes)
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Apply updates as the given version, by default the next, and return the revised rows.

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examtally.operators.dedupe import first_per_key
 from examtally.sources.commit_log import Commit, CommitLog
 from examtally.sources.year_table import stored_years
 
@@ -30,9 +29,10 @@ class KeyedTable(CommitLog):
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """As :meth:`read`, for the keys that occur in ``keys``. Few keys cause no large shuffle."""
-        rows = self._scan(self._current(before))
+        commits = self._current(before)
+        rows = self._scan(commits)
         wanted = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        return self._newest(wanted.select(*rows.columns)).where(~F.expr(self.deleted_when))
+        return self._newest(wanted.select(*rows.columns), commits).where(~F.expr(self.deleted_when))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert, replace or delete keys, each given once; return the version's stored rows."""
@@ -40,16 +40,23 @@ class KeyedTable(CommitLog):
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         """The newest row of each key. Years that only the oldest commit has are not shuffled."""
-        if len(commits) < 2:
-            return super()._combine(commits)
         rows = self._scan(commits)
-        if not self.by_year:
-            return self._newest(rows)
+        if len(commits) < 2 or not self.by_year:
+            return self._newest(rows, commits)
         folders = (f"{self.path}/{commit.folder}" for commit in commits[1:])
         years = {year for folder in folders for year in stored_years(self.spark, folder)}
         is_touched = F.col("exam_year").isin(years)
-        return self._newest(rows.where(is_touched)).union(rows.where(~is_touched).drop("_version"))
+        untouched = rows.where(~is_touched).drop("_version")
+        return self._newest(rows.where(is_touched), commits).union(untouched)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = [*map(F.desc, self.newest_by), F.desc("_version")]
-        return first_per_key(rows, self.key, newest_first).drop("_version")
+    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """Of rows from some commits, those that no other row outdates.
+
+        A key occurs once per commit at most. Filtering on a rank would make Spark sort the rows
+        before the shuffle as well, to drop copies that are not there.
+        """
+        if len(commits) < 2:
+            return rows.drop("_version")
+        oldest_first = Window.partitionBy(*self.key).orderBy(*self.newest_by, "_version")
+        followed = rows.withColumn("_next", F.lead("_version").over(oldest_first))
+        return followed.where(F.col("_next").isNull()).drop("_version", "_next")

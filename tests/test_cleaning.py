@@ -4,7 +4,7 @@ import pytest
 
 from examtally import schemas
 from examtally.errors import ConstraintError
-from examtally.operators.candidates import audit_appeals, rejected_records, resolve_appeals
+from examtally.operators.candidates import audit_appeals, resolve_appeals, split_records
 from examtally.operators.constraints import enforce_constraints
 from examtally.operators.patches import (
     classify_school,
@@ -32,7 +32,7 @@ def test_a_final_mark_replaces_the_initial_one_unless_it_is_null_or_zero(spark):
 def test_later_copies_and_records_without_a_code_are_rejected(spark):
     rows = [{"candidate_id": code} for code in ("A", "a", "A", None, None, "A")]
     rows.append({"candidate_id": "A", "exam_year": 2023})
-    rejected = rejected_records(table(spark, schemas.CANDIDATE_RESULTS, rows))
+    _, rejected = split_records(table(spark, schemas.CANDIDATE_RESULTS, rows))
     assert rows_of(rejected, "record_id", "reason") == [
         (3, "duplicate_key"),
         (4, "null_key"),
@@ -42,7 +42,7 @@ def test_later_copies_and_records_without_a_code_are_rejected(spark):
 
 
 def test_every_row_is_either_kept_or_rejected(dirty, as_if_large):
-    rejected = rejected_records(dirty.records)
+    _, rejected = split_records(dirty.records)
     assert dirty.candidates.count() + rejected.count() == dirty.records.count()
 
     rejected = rejected_entries(dirty.entries, dirty.remaps, dirty.extra_schools)

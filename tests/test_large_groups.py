@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from examtally.operators.dedupe import first_per_key, split_by_key
 from examtally.operators.graph import connected_components
 from examtally.operators.neighbours import nearest_neighbours
 from examtally.operators.ranking import number_rows, top_rows, with_local_rank, with_ranks
@@ -64,6 +65,13 @@ def test_salted_pairs_meet_once_when_both_sides_are_busy(spark):
     assert tuple(counts) == (500 * 500 + 1000,) * 2
 
 
+def test_splitting_by_key_keeps_the_first_rows_and_spreads_the_copies(facts):
+    first, rejected = split_by_key(facts, ["key"], ["id"])
+    assert_same_rows(first, first_per_key(facts.dropna(), ["key"], ["id"]))
+    assert_same_rows(first.union(rejected.drop("reason")), facts)
+    assert largest_partition(rejected) < 1 / 8
+
+
 def test_looked_up_ranks_equal_window_ranks(facts):
     ranked = with_ranks(facts, {"own": ["key"]}, "value", ["id"]).drop("own_size")
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))

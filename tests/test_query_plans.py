@@ -5,6 +5,7 @@ import re
 import pytest
 
 from examtally.catalog import find_queries
+from examtally.operators.candidates import split_records
 from examtally.operators.reports import entity_report
 from examtally.operators.years import year_table
 from examtally.plain_sql import plain_sql
@@ -48,6 +49,11 @@ def test_copies_of_a_record_are_dropped_before_the_shuffle(dirty, plan_of):
     assert "struct<record_id:bigint,exam_year:int,candidate_id:string,mev:decimal(4,2)>" in plan
 
 
+def test_a_load_with_few_repeated_keys_neither_shuffles_nor_sorts_whole_records(dirty, plan_of):
+    for rows in split_records(dirty.records):
+        assert not re.search("hashpartitioning|Sort", plan_of(rows))
+
+
 def test_an_extract_prunes_years_and_pushes_its_scope_down(dirty, warehouse, plan_of):
     store_area_tags(warehouse, dirty.years)
     plan = plan_of(extract_scope(warehouse, 2024, "B", "RURAL"))
