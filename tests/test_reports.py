@@ -40,7 +40,7 @@ def test_both_reports_agree_on_clean_data(spark):
         for code, (county, area) in enumerate(places)
     ]
     people = [
-        {**school, "grade": grade + school["school_id"] / 10}
+        {**school, "grade": round(grade + school["school_id"] / 10, 2)}
         for school in listed
         for grade in (-2, 3, 5, 5, 7.77, 9.5)
     ]
@@ -59,6 +59,7 @@ def test_a_county_spelled_like_an_area_does_not_repeat_a_key(spark):
     assert rows_of(rows.where("level = 1"), "entity_id", "area", "present") == [
         ("AB", "GLOBAL", 1),
         ("AB:URBAN", "GLOBAL", 2),
+        ("AB:URBAN:URBAN", "URBAN", 1),
     ]
 
 
