@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an escaped URI that names its file system, for readers other than Spark."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _resolve(spark, path)
@@ -50,12 +56,15 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    The path names its file system, so it means the same place on every machine.
+    """
     path = f"{_shared_root(spark).rstrip('/')}/examtally-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return file_system.makeQualified(location).toString()
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -17,7 +17,8 @@ _PROFILE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles make."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -26,7 +27,7 @@ def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Adaptive execution goes by bytes, and would merge them into a single task.
     """
-    return rows.repartition(_shuffle_partitions(rows), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def find_busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
     of a join, never its result. At most one key per piece can be busy, which bounds the list
     that is fetched by the number of shuffle partitions.
     """
-    all_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(rows)
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*key).alias("fingerprint")).sample(_PROFILE_FRACTION, seed=0)
     counted = sample.rollup("fingerprint").count()
     busiest = dict(counted.orderBy(F.desc("count")).limit(all_pieces + 1).collect())
@@ -104,6 +105,7 @@ def salted_join(
     spread_by: Sequence[str],
     profile: DataFrame | None = None,
     null_safe: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, spreading the facts of each busy key over many tasks.
 
@@ -111,11 +113,13 @@ def salted_join(
     piece by a hash of ``spread_by``, so a retried task picks the same one, and the lookup rows of
     busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
     ``facts`` that is cheaper to scan. ``how`` is an inner join or any kind of left join.
+    ``hashed`` asks for a hash join instead of sorting both sides.
     """
     if not _gets_broadcast(lookup):
         busy = find_busy_keys(facts if profile is None else profile, key)
         facts, lookup = _cut_busy_keys(facts, lookup, key, busy, spread_by, "_piece")
         key = [*key, "_piece"]
+        lookup = lookup.hint("shuffle_hash") if hashed else lookup
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = all_of(
         F.col(name).eqNullSafe(F.col(alias)) if null_safe else F.col(name) == F.col(alias)
