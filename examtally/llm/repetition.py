@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examtally.llm.batches import lists_by_row, map_in_parts, split_words
-from examtally.llm.suffix_array import maximal_repeats, union_of_spans
+from examtally.llm.batches import lists_by_row, map_in_parts, run_starts, split_words
+from examtally.llm.suffix_array import maximal_repeats
 
 _SYMBOLS = b"#*$%&|<>"
 
@@ -59,6 +59,13 @@ def _repeats_within_rows(
     return starts - owner[starts], ends - owner[starts]
 
 
+def _union(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the spans of one row that overlap or touch. Starts and ends must both be rising."""
+    opens = run_starts(rows[starts])
+    opens[1:] |= starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def _measure(texts: pa.Array, min_repeat: int) -> pa.StructArray:
     def per_text(combine: np.ufunc, owners: np.ndarray, values: np.ndarray | int) -> np.ndarray:
         totals = np.zeros(len(texts), np.int64)
@@ -69,7 +76,7 @@ def _measure(texts: pa.Array, min_repeat: int) -> pa.StructArray:
     chars = pc.utf8_length(words.dictionary).take(words.indices).to_numpy().astype(np.int64)
     chars_before = np.concatenate([[0], np.cumsum(chars)])
     repeat_starts, repeat_ends = _repeats_within_rows(words, rows, len(texts), min_repeat)
-    starts, ends = union_of_spans(repeat_starts, repeat_ends)
+    starts, ends = _union(repeat_starts, repeat_ends, rows)
     first_word = np.searchsorted(rows, rows[starts])
     spans = pa.StructArray.from_arrays([starts - first_word, ends - first_word], ["start", "end"])
     raw = texts.cast(pa.large_binary()).to_pylist()

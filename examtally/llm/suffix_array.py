@@ -67,10 +67,3 @@ def maximal_repeats(symbols: np.ndarray, min_length: int) -> tuple[np.ndarray, n
     ends = np.arange(len(symbols)) + depth
     starts = np.flatnonzero((depth >= min_length) & run_starts(ends))
     return starts, ends[starts]
-
-
-def union_of_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge spans that overlap or touch. Both their starts and their ends must be rising."""
-    opens = np.ones(len(starts), dtype=bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    return starts[opens], ends[np.roll(opens, -1)]
