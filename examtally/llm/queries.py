@@ -13,6 +13,7 @@ from examtally.llm.repetition import judge_repetition
 from examtally.llm.secret_scan import GENERIC_RULES, SecretLedger
 from examtally.llm.simhash import near_duplicate_groups
 from examtally.llm.spans import as_text, of_kinds
+from examtally.llm.spot_matching import similar_documents
 from examtally.llm.token_files import TokenFiles
 from examtally.llm.tokenizing import ID_TYPE
 from examtally.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -88,6 +89,11 @@ def run_repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of documents with nearly the same spot signatures."""
+    return similar_documents(read_documents(spark, data_dir))
+
+
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
