@@ -14,6 +14,7 @@ from examtally.functions.text import (
     CODE_DIGITS,
     digit_masks,
     fold_name,
+    or_empty,
     padded_code,
     trigram_likeness,
 )
@@ -90,28 +91,38 @@ def _code_clues() -> Column:
     return F.transform(F.array_compact(digit_masks("school_id")), lambda mask: F.xxhash64(mask))
 
 
-def _look_alikes(timeline: DataFrame) -> DataFrame:
-    """Leaving codes paired with codes one digit away, or that their description singles out.
+def _one_digit_away(timeline: DataFrame) -> DataFrame:
+    """Leaving codes paired with codes one digit away. At most ten codes share a digit mask."""
+    clues = timeline.withColumn("clue", F.explode(_code_clues()))
+    leaving = clues.where("is_leaving").selectExpr("exam_year", "clue", "school_id AS old_id")
+    partners = clues.selectExpr("exam_year", "clue", "school_id AS new_id")
+    return leaving.join(never_broadcast(partners), ["clue", "exam_year"]).select(*_PAIR)
 
-    A name or address that several codes share identifies none of them, and at most ten codes
-    share a digit mask. So the pairs grow with the schools, not with the square of a locality.
+
+def _described_alike(timeline: DataFrame) -> DataFrame:
+    """Leaving codes paired with the best holder of each of their descriptions.
+
+    The codes that share a description count as one group, so pairs grow with the schools and not
+    with the square of a locality. The best of a group is in use by candidates, and then has the
+    most leading digits in common with the leaving code. ``is_tied`` says that several are best.
     """
-    code = F.col("school_id")
-    by_code = timeline.select(
-        "exam_year", F.explode(_code_clues()).alias("clue"), code.alias("new_id")
+    code, digits = F.col("school_id"), or_empty(padded_code("school_id"))
+    prefixes = F.array_distinct(F.array(*(digits.substr(1, n) for n in range(0, CODE_DIGITS, 2))))
+    cell = ["clue", "prefix", "exam_year"]
+
+    def clues(rows: DataFrame, listing: str) -> DataFrame:
+        described = rows.withColumn("clue", F.explode(_descriptions(listing)))
+        return described.withColumn("prefix", F.explode(prefixes))
+
+    groups = (
+        clues(timeline, "next_listing")
+        .groupBy(*cell, "is_new", F.isnotnull("records").alias("in_use"))
+        .agg(F.min(code).alias("new_id"), (F.count("*") > 1).alias("is_tied"))
     )
-    by_description = (
-        timeline.withColumn("clue", F.explode(_descriptions("next_listing")))
-        .groupBy("exam_year", "clue", "is_new")
-        .agg(F.min(code).alias("new_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .select(*by_code.columns)
-    )
-    clues = F.explode(F.concat(_code_clues(), _descriptions("listing"))).alias("clue")
-    leaving = timeline.where("is_leaving").select("exam_year", clues, code.alias("old_id"))
-    partners = never_broadcast(by_code.union(by_description))
-    pairs = salted_join(leaving, partners, ["clue", "exam_year"], spread_by=["old_id"])
-    return pairs.where(F.col("old_id") != F.col("new_id")).select(*_PAIR)
+    leaving = clues(timeline.where("is_leaving"), "listing").select(*cell, code.alias("old_id"))
+    met = salted_join(leaving, never_broadcast(groups), cell, spread_by=["old_id"])
+    best_first = [F.desc("in_use"), F.length("prefix").desc()]
+    return first_per_key(met, [*_OLD, "clue", "is_new"], best_first).select(*_PAIR, "is_tied")
 
 
 def _decoys(patches: DataFrame) -> DataFrame:
@@ -123,6 +134,14 @@ def _decoys(patches: DataFrame) -> DataFrame:
     return drawn.join(strangers, lot).select(*_PAIR)
 
 
+def candidate_pairs(timeline: DataFrame, patches: DataFrame) -> DataFrame:
+    """The pairs to compare. A pair ``is_tied`` unless some clue singles its new code out."""
+    singled_out = _one_digit_away(timeline).union(_decoys(patches))
+    pairs = _described_alike(timeline).union(singled_out.withColumn("is_tied", F.lit(False)))
+    proper = pairs.where(F.col("old_id") != F.col("new_id"))
+    return proper.groupBy(*_PAIR).agg(F.bool_and("is_tied").alias("is_tied"))
+
+
 def _features() -> dict[str, Column]:
     """Evidence about a pair: up to 1 in favour, down to -1 against, and 0 where unknown."""
     old, new = F.col("listing"), F.col("next_listing")
@@ -166,6 +185,7 @@ def _compare(pairs: DataFrame, timeline: DataFrame, patches: DataFrame) -> DataF
     return compared.where(F.col("is_new") | F.col("patched_id").isNotNull()).select(
         *_PAIR,
         "is_new",
+        "is_tied",
         "patched_id",
         "listing.county",
         F.col("listing.school_name").alias("old_name"),
@@ -175,6 +195,15 @@ def _compare(pairs: DataFrame, timeline: DataFrame, patches: DataFrame) -> DataF
     )
 
 
+def _most_likely(links: DataFrame, side: list[str]) -> DataFrame:
+    """The most probable links of each code of one side. If there are several, they are tied."""
+    level = [*side, "probability"]
+    rivals = links.groupBy(*level).agg(F.count("*").alias("rivals"))
+    best = first_per_key(rivals, side, [F.desc("probability")])
+    kept = salted_join(links, best, level, spread_by=_PAIR)
+    return kept.withColumn("is_tied", F.col("is_tied") | (F.col("rivals") > 1)).drop("rivals")
+
+
 def link_recoded_schools(
     entries: DataFrame, remaps: DataFrame, records: DataFrame, model_path: str
 ) -> DataFrame:
@@ -183,24 +212,26 @@ def link_recoded_schools(
     The model learns from patched codes: the patch names the right partner, so every other
     look-alike is a wrong one. ``status`` is ``patched`` if a patch says the same, ``conflict`` if
     it says otherwise, ``proposed`` if candidates already carry the new code and so need a patch,
-    and ``recoded`` if the registry changed in step with them.
+    and ``recoded`` if the registry changed in step with them. It is ``ambiguous`` if another code
+    fits just as well; such rows name a possible partner and need not be one-to-one.
     """
     timeline = materialize(code_timeline(entries, records), "timeline")
     patches = effective_remaps(remaps).withColumnRenamed("new_id", "patched_id")
-    pairs = materialize(_look_alikes(timeline).union(_decoys(patches)).distinct(), "pairs")
+    pairs = materialize(candidate_pairs(timeline, patches), "pairs")
     compared = materialize(_compare(pairs, timeline, patches), "comparisons")
 
     features = list(_features())
     agrees = F.col("patched_id") == F.col("new_id")
-    known = compared.where(F.col("patched_id").isNotNull())
+    known = compared.where(agrees | (~agrees & ~F.col("is_tied")))
     fit_classifier(known, features, indicator(agrees), indicator(~agrees), model_path, _PENALTY)
 
     scored = compared.withColumn("probability", probability_from(model_path, features))
-    links = scored.where(F.col("is_new") & (F.col("probability") > 0.5))
-    for side in (_OLD, _NEW):
-        links = first_per_key(links, side, [F.desc("probability"), *_PAIR])
+    likely = materialize(scored.where(F.col("is_new") & (F.col("probability") > 0.5)), "likely")
+    chosen = materialize(_most_likely(likely, _OLD), "chosen")
+    links = _most_likely(chosen.where("NOT is_tied"), _NEW).unionByName(chosen.where("is_tied"))
     status = (
         F.when(agrees, "patched")
+        .when(F.col("is_tied"), "ambiguous")
         .when(~agrees, "conflict")
         .when(F.col("new_records") > 0, "proposed")
         .otherwise("recoded")

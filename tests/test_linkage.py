@@ -1,9 +1,10 @@
 """Linking recoded schools, measured on patches that the model was not shown."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from examtally import schemas
-from examtally.models.linkage import link_recoded_schools
+from examtally.models.linkage import candidate_pairs, code_timeline, link_recoded_schools
 from examtally.plain_sql import expand
 from examtally.plans.exam_data import ExamData
 from tests.comparing import run_sql
@@ -35,28 +36,67 @@ def test_hidden_patches_are_proposed_again(spark, large_dir, tmp_path):
     assert right >= 0.98 * len(answered)
 
 
-def test_a_school_is_followed_through_a_new_name_but_namesakes_are_not_linked(spark, tmp_path):
-    def entry(year, code, name, street):
-        place = {"county": "AB", "locality": "AIUD", "address": f"Strada {street}"}
-        return {"exam_year": year, "school_id": code, "school_name": name, **place}
+def entry(year, code, name, street):
+    place = {"county": "AB", "locality": "AIUD", "address": f"Strada {street}"}
+    return {"exam_year": year, "school_id": code, "school_name": name, **place}
 
-    entries, remaps = [], []
-    for number, word in enumerate("abcdefghijkl", 11):
-        old, new = 1_000_000 + number * 101, 2_000_000 + number * 101
-        entries += [entry(2023, old, word * 9, word * 7), entry(2024, new, word * 9, word * 7)]
-        remaps.append({"exam_year": 2023, "old_id": old, "new_id": new})
-    entries += [entry(2023, 7_771, "Scoala Veche", "Vii"), entry(2024, 7_772, "Liceul Nou", "Vii")]
+
+@pytest.fixture
+def links_beside_examples(spark, tmp_path):
+    """Links some entries with a model that learns from twelve patched recodings."""
+
+    def link(entries, used_codes):
+        remaps = []
+        for number, word in enumerate("abcdefghijkl", 11):
+            old, new = 1_000_000 + number * 101, 2_000_000 + number * 101
+            entries += [entry(2023, old, word * 9, word * 7), entry(2024, new, word * 9, word * 7)]
+            remaps.append({"exam_year": 2023, "old_id": old, "new_id": new})
+        used_codes = [*used_codes, remaps[0]["new_id"]]
+        records = [{"exam_year": 2023, "school_id": code} for code in used_codes]
+        links = link_recoded_schools(
+            table(spark, schemas.SCHOOL_REGISTRY, entries),
+            table(spark, schemas.CODE_REMAPS, remaps),
+            table(spark, schemas.CANDIDATE_RESULTS, records),
+            str(tmp_path / "model"),
+        )
+        rows = rows_of(links, "old_id", "new_id", "status")
+        assert rows[-12:] == [(remap["old_id"], remap["new_id"], "patched") for remap in remaps]
+        return rows[:-12]
+
+    return link
+
+
+def test_a_school_is_followed_through_a_new_name_but_namesakes_are_not(links_beside_examples):
+    entries = [entry(2023, 7_771, "Scoala Veche", "Vii"), entry(2024, 7_772, "Liceul Nou", "Vii")]
     entries += [entry(2023, 12_345, "Scoala", "Lunga"), entry(2024, 98_760, "Scoala", "Pietii 120")]
-    records = [{"exam_year": 2023, "school_id": code} for code in (7_772, remaps[0]["new_id"])]
-
-    links = link_recoded_schools(
-        table(spark, schemas.SCHOOL_REGISTRY, entries),
-        table(spark, schemas.CODE_REMAPS, remaps),
-        table(spark, schemas.CANDIDATE_RESULTS, records),
-        str(tmp_path / "model"),
-    )
-    patched = [(remap["old_id"], remap["new_id"], "patched") for remap in remaps]
-    assert rows_of(links, "old_id", "new_id", "status") == [(7_771, 7_772, "proposed"), *patched]
+    assert links_beside_examples(entries, [7_772]) == [(7_771, 7_772, "proposed")]
+
+
+def test_a_school_under_two_new_codes_is_linked_by_use_then_by_code(links_beside_examples):
+    schools = {
+        "Folosita": (111_111, 222_222, 333_333),
+        "Apropiata": (555_511, 444_444, 555_599),
+        "Nehotarata": (666_666, 777_777, 888_888),
+    }
+    entries = [
+        entry(year, code, name, name)
+        for name, codes in schools.items()
+        for year, code in zip((2023, 2024, 2024), codes)
+    ]
+    assert links_beside_examples(entries, [333_333]) == [
+        (111_111, 333_333, "proposed"),
+        (555_511, 555_599, "recoded"),
+        (666_666, 777_777, "ambiguous"),
+    ]
+
+
+def test_pairs_stay_linear_when_all_schools_have_one_description(spark):
+    entries = [entry(2023 + n % 2, n * 7_654_321, "Scoala", "Mare") for n in range(1000)]
+    records = table(spark, schemas.CANDIDATE_RESULTS, [])
+    remaps = table(spark, schemas.CODE_REMAPS, [])
+    timeline = code_timeline(table(spark, schemas.SCHOOL_REGISTRY, entries), records)
+    pairs = candidate_pairs(timeline, remaps.withColumnRenamed("new_id", "patched_id"))
+    assert rows_of(pairs, "old_id") == [(n * 7_654_321,) for n in range(0, 1000, 2)]
 
 
 def test_random_patches_teach_nothing_and_link_nothing(dirty, tmp_path):
