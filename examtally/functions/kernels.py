@@ -1,7 +1,6 @@
 """The few NumPy routines that run inside tasks, each on a bounded block of data."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -9,11 +8,7 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Keeps a block of distances within the processor's cache.
-_QUERIES_AT_ONCE = 64
-
-# More than the floating-point error of a squared distance between vectors of modest length.
-_ROUNDING = 1e-11
+_CURVE_BITS = 48
 
 # Any large odd number serves as the base of a polynomial hash modulo 2**64.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -36,58 +31,27 @@ def deletion_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return offsets, (before * _HASH_BASE + after).view(np.int64)
 
 
-def _squared_distances(
-    queries: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For a few queries at a time: the first one's row, and all their squared distances."""
-    left = np.column_stack([-2 * queries, (queries**2).sum(axis=1), np.ones(len(queries))])
-    right = np.vstack([targets.T, np.ones(len(targets)), (targets**2).sum(axis=1)])
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        yield start, left[start : start + _QUERIES_AT_ONCE] @ right
-
-
-def squared_radii(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """The squared distance within which each query has ``count`` targets, or infinity."""
-    if len(targets) < count:
-        return np.full(len(queries), np.inf)
-    blocks = _squared_distances(queries, targets)
-    return np.concatenate(
-        [np.partition(block, count - 1)[:, count - 1] + _ROUNDING for _, block in blocks]
-    )
+def curve_positions(coordinates: np.ndarray, spreads: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Places on a curve that halves its widest axis again and again, so near points stay near.
 
-
-def closest_within(
-    queries: np.ndarray, limits: np.ndarray, targets: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of queries and of their up to ``count`` nearest targets within squared limits."""
-    found = []
-    for start, block in _squared_distances(queries, targets):
-        hits = np.flatnonzero(block <= limits[start : start + len(block), None])
-        query, target = np.divmod(hits, len(targets))
-        nearest_first = np.lexsort((block.ravel()[hits], query))
-        kept = nearest_first[np.arange(len(hits)) - np.searchsorted(query, query) < count]
-        found.append((start + query[kept], target[kept]))
-    return tuple(np.concatenate(found, axis=1))
-
-
-def resample_lists(
-    lists: np.ndarray, sizes: np.ndarray, replicates: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Top cutoffs and means of resampled grade lists, as (list, size, replicate) arrays.
-
-    The lists are equally long and sorted best first, so one draw of sorted positions serves them
-    all, and their top means are a matrix product.
+    Coordinates are centred. Each is shifted by a part of its spread and squashed between 0 and 1.
     """
-    length = lists.shape[1]
-    generator = np.random.default_rng([seed, length])
-    positions = np.sort(generator.integers(length, size=(replicates, length)))
-    offsets = np.arange(replicates)[:, None] * length
-    cutoffs, means = [], []
-    for size in sizes:
-        drawn = np.bincount((positions[:, :size] + offsets).ravel(), minlength=positions.size)
-        cutoffs.append(lists[:, positions[:, size - 1]])
-        means.append(lists @ drawn.reshape(positions.shape).T / size)
-    return np.stack(cutoffs, axis=1), np.stack(means, axis=1)
+    fractions = (1 + np.tanh(coordinates / spreads + shifts)) / 2
+    widths, positions = spreads.copy(), np.zeros(len(coordinates), np.int64)
+    for _ in range(_CURVE_BITS):
+        axis = widths.argmax()
+        widths[axis] /= 2
+        is_upper = fractions[:, axis] >= 0.5
+        fractions[:, axis] = 2 * fractions[:, axis] - is_upper
+        positions = positions << 1 | is_upper
+    return positions
+
+
+def closest_targets(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """For each query, the row numbers of its ``count`` nearest targets, or of all there are."""
+    count = min(count, len(targets))
+    remoteness = (targets**2).sum(axis=1) - 2 * queries @ targets.T
+    return np.argpartition(remoteness, count - 1, axis=1)[:, :count]
 
 
 def resample_frequencies(

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, TOP_PERCENTS
-from examtally.functions.kernels import resample_frequencies, resample_lists
+from examtally.functions.kernels import resample_frequencies
 from examtally.functions.marks import from_points, top_size
 from examtally.operators.entities import ENTITY, entity_anchors, entity_attributes, label_entities
 from examtally.operators.reports import hierarchy_counts
 from examtally.operators.statistics import grade_statistics
 from examtally.plans.exam_data import ExamData
 
-# Up to this many grades, resampling the grades themselves is faster than resampling their counts.
-_LONGEST_LIST = 400
-
 _BOUNDS = ("cutoff_low", "cutoff_high", "top_mean_low", "top_mean_high")
 
 
@@ -25,29 +22,14 @@ def _bounds_function(replicates: int, confidence: float, seed: int):
     """A Pandas UDF from an entity's frequency table and share sizes to its bounds, in points."""
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def bounds_of(cutoffs: np.ndarray, means: np.ndarray) -> np.ndarray:
-        ends = [np.quantile(it, tails, axis=-1, method="inverted_cdf") for it in (cutoffs, means)]
-        return np.floor(np.moveaxis(np.concatenate(ends), 0, -1) + 0.5).astype(np.int32)
+    def bounds_of(points: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        resampled = resample_frequencies(points, counts, sizes, replicates, seed)
+        ends = [np.quantile(it, tails, axis=-1, method="inverted_cdf") for it in resampled]
+        return np.floor(np.concatenate(ends).T.ravel() + 0.5).astype(np.int32)
 
     @F.pandas_udf("array<int>")
     def bounds(points: pd.Series, counts: pd.Series, sizes: pd.Series) -> pd.Series:
-        points, counts, sizes = points.to_numpy(), counts.to_numpy(), sizes.to_numpy()
-        lengths = np.array([each.sum() for each in counts])
-        found = [None] * len(lengths)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            draw = (sizes[rows[0]], replicates, seed)
-            if length <= _LONGEST_LIST:
-                lists = np.stack([np.repeat(points[row], counts[row]) for row in rows])
-                block = bounds_of(*resample_lists(lists.astype(float), *draw))
-            else:
-                block = [
-                    bounds_of(*resample_frequencies(points[row], counts[row], *draw))
-                    for row in rows
-                ]
-            for row, values in zip(rows, block):
-                found[row] = values.ravel()
-        return pd.Series(found)
+        return pd.Series(map(bounds_of, points, counts, sizes))
 
     return bounds
 
@@ -75,9 +57,7 @@ def bootstrap_top_intervals(
     sizes = F.array(*(top_size("present", percent) for percent in percents))
     find_bounds = _bounds_function(replicates, confidence, seed)
     bounds = find_bounds("table.points", "table.candidates", sizes)
-    # Entities of equal size share their draws, so they should reach Python together.
-    by_size = statistics.sortWithinPartitions("present")
-    resampled = by_size.withColumn("bounds", bounds).drop("table")
+    resampled = statistics.withColumn("bounds", bounds).drop("table")
 
     shares = (
         F.struct(

@@ -40,15 +40,15 @@ def school_profiles(grades: DataFrame, min_grades: int = MIN_PROFILE_GRADES) ->
     )
 
 
-def similar_schools(grades: DataFrame, peers: int = 5, slack: float = 1.1) -> DataFrame:
+def similar_schools(grades: DataFrame, peers: int = 5) -> DataFrame:
     """For each school, the others of its year with the nearest profiles.
 
-    No peer is more than ``slack`` times as far away as the best possible one in its place.
+    The search is approximate. Nearly all peers are within a tenth of the best possible distance.
     """
     points = school_profiles(grades).select(
         "exam_year", F.col("school_id").alias("id"), F.col("profile").alias("vector")
     )
-    neighbours = nearest_neighbours(materialize(points, "profiles"), peers, slack)
+    neighbours = nearest_neighbours(materialize(points, "profiles"), peers)
     return neighbours.withColumnRenamed("id", "school_id")
 
 

@@ -1,143 +1,116 @@
-"""Nearest neighbours within each year, without comparing all pairs.
+"""Approximate nearest neighbours within each year, at a fixed cost per point.
 
-Vectors are cut into cells of about equal size along their principal axes. A vector's own cell
-gives a radius within which it has enough neighbours, and it then visits every cell that could
-hold a clearly closer one. Nothing is capped, so the error bound holds for every result row.
+A few tables each put the vectors in the order of a differently turned and shifted space-filling
+curve, and cut that order into cells of equal size. A vector is compared with its own cell in every
+table, so it is copied the same number of times however many vectors there are.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.functions.kernels import closest_within, squared_radii
+from examtally.functions.kernels import closest_targets, curve_positions
+from examtally.functions.marks import divide_down
+from examtally.operators.ranking import number_rows
 from examtally.operators.skew import salted_join, spread_out
+from examtally.operators.years import join_per_year
 
-_CELL = ["exam_year", "cell"]
-
-# The axes come from a sample. They affect how many cells are visited, never the error bound.
-_AXIS_SAMPLE = 5_000
-
-# A level with at most this many cells per year has its few bounds per cell broadcast.
-_BROADCAST_CELLS = 10_000
-
-
-@dataclass(frozen=True)
-class _Level:
-    """Cuts every cell into up to ``slabs`` along one axis, at the cell's ``bounds``."""
-
-    coordinate: Column
-    slabs: int
-    bounds: DataFrame
-
-    def descend(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the slab that contains it."""
-        slab = F.size(F.filter("bounds", lambda bound: bound < F.col("at")))
-        placed = rows.withColumn("at", self.coordinate).join(self.bounds, _CELL)
-        return placed.withColumn("cell", F.col("cell") * self.slabs + slab).select(*rows.columns)
-
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to the slabs within its squared ``reach``, less the way to get there."""
-        at, slab = F.col("at"), F.col("slab")
-        gap = F.greatest(F.get("bounds", slab - 1) - at, at - F.get("bounds", slab), F.lit(0.0))
-        moved = {"cell": F.col("cell") * self.slabs + slab, "reach": F.col("reach") - gap * gap}
-        return (
-            rows.withColumn("at", self.coordinate)
-            .join(self.bounds, _CELL)
-            .withColumn("slab", F.explode(F.sequence(F.lit(0), F.size("bounds"))))
-            .withColumns(moved)
-            .where(F.col("reach") >= 0)
-            .select(*rows.columns)
-        )
-
-
-def _choose_axes(targets: DataFrame, cell_size: int) -> list[tuple[list[float], int]]:
-    """Principal axes with their numbers of slabs, making cells about as wide in all of them."""
-    sizes = [row["count"] for row in targets.groupBy("exam_year").count().collect()]
-    if max(sizes, default=0) <= cell_size:
-        return []
-    sampled = targets.select("vector").sample(min(1.0, _AXIS_SAMPLE / sum(sizes)), seed=0)
-    sample = np.array([row.vector for row in sampled.take(_AXIS_SAMPLE)])
-    _, spreads, axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)
-    slabs = np.ones(len(spreads), dtype=int)
-    while slabs.prod() * cell_size < max(sizes):
-        slabs[np.argmax(spreads / slabs)] += 1
-    return [(axis.tolist(), int(count)) for axis, count in zip(axes, slabs) if count > 1]
-
-
-def _build_cells(targets: DataFrame, cell_size: int) -> tuple[DataFrame, list[_Level]]:
-    """The targets with their ``cell``, and the levels of cuts that lead there."""
-    placed, levels = targets.withColumn("cell", F.lit(0).cast("bigint")), []
-    for axis, slabs in _choose_axes(targets, cell_size):
-        coordinate = sum(F.col("vector")[at] * weight for at, weight in enumerate(axis))
-        quantiles = F.percentile_approx(coordinate, [cut / slabs for cut in range(1, slabs)])
-        cuts = F.when(F.count("*") > cell_size, quantiles).otherwise(F.array())
-        bounds = materialize(placed.groupBy(*_CELL).agg(cuts.alias("bounds")), "cell-bounds")
-        if math.prod(level.slabs for level in levels) <= _BROADCAST_CELLS:
-            bounds = F.broadcast(bounds)
-        levels.append(_Level(coordinate, slabs, bounds))
-        placed = levels[-1].descend(placed)
-    return placed, levels
-
-
-def _by_cell(rows: DataFrame) -> GroupedData:
-    return spread_out(rows, _CELL).groupBy(*_CELL)
-
-
-def _search(targets: DataFrame, count: int, slack: float, cell_size: int) -> DataFrame:
-    """For each distinct vector, by its first id: at least its ``count`` nearest targets."""
-
-    def measure_radius(cell: pd.DataFrame) -> pd.DataFrame:
-        queries = cell[cell["copy"] == 1]
-        limit = squared_radii(np.stack(queries["vector"]), np.stack(cell["vector"]), count)
-        return queries[["exam_year", "id", "vector"]].assign(limit=limit)
-
-    def visit(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or cell.empty:
-            return pd.DataFrame()
-        asking, held = np.stack(queries["vector"]), np.stack(cell["vector"])
-        query, peer = closest_within(asking, queries["limit"].to_numpy(), held, count)
-        distance = np.linalg.norm(asking[query] - held[peer], axis=1)
-        answered = queries[["exam_year", "id"]].iloc[query]
-        return answered.assign(distance=distance, peer_id=cell["id"].to_numpy()[peer])
-
-    placed, levels = _build_cells(targets, cell_size)
-    queries = _by_cell(placed).applyInPandas(
-        measure_radius, "exam_year int, id bigint, vector array<double>, limit double"
-    )
-    start = {"cell": F.lit(0).cast("bigint"), "reach": F.col("limit") / slack**2}
-    visits = queries.withColumns(start)
-    for level in levels:
-        visits = level.fan_out(visits)
-    cells = _by_cell(visits).cogroup(_by_cell(placed))
-    return cells.applyInPandas(visit, "exam_year int, id bigint, distance double, peer_id bigint")
+TABLES = 8
+CELL_SIZE = 1024
+
+_CELL = ["exam_year", "table", "cell"]
+
+# A curve runs through this many principal axes. Each table turns all but the main ones at random.
+_AXES, _MAIN_AXES = 9, 2
+
+# Rounding keeps the axes independent of the order in which rows were added up.
+_MOMENT_DIGITS = 9
+
+
+def _mean_and_covariance(targets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Of all vectors. Only the sums of their pairwise products are fetched."""
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            extended = np.column_stack([np.ones(len(batch)), np.stack(batch["vector"])])
+            sums = (extended.T @ extended).ravel()
+            yield pd.DataFrame({"at": np.arange(len(sums)), "total": sums})
+
+    parts = targets.select("vector").mapInPandas(products, "at bigint, total double")
+    sums = np.array([total for _, total in sorted(parts.groupBy("at").sum("total").collect())])
+    moments = (sums / sums[0]).round(_MOMENT_DIGITS).reshape(round(len(sums) ** 0.5), -1)
+    mean = moments[0, 1:]
+    return mean, moments[1:, 1:] - np.outer(mean, mean)
+
+
+def _positions(targets: DataFrame, tables: int) -> Column:
+    """An array with a vector's position on each table's curve."""
+    mean, covariance = _mean_and_covariance(targets)
+    random, curves = np.random.default_rng(0), []
+    principal = np.linalg.eigh(covariance)[1][:, ::-1][:, :_AXES]
+    main, minor = principal[:, :_MAIN_AXES], principal[:, _MAIN_AXES:]
+    for _ in range(tables):
+        turn = np.linalg.qr(random.normal(size=(minor.shape[1],) * 2))[0]
+        axes = np.hstack([main, minor @ turn])
+        variances = (axes.T @ covariance @ axes).diagonal().clip(min=10.0**-_MOMENT_DIGITS)
+        curves.append((axes, np.sqrt(variances), random.uniform(-0.5, 0.5, len(variances))))
+
+    @F.pandas_udf("array<bigint>")
+    def locate(vectors: pd.Series) -> pd.Series:
+        centred = np.stack(vectors) - mean
+        each = [curve_positions(centred @ axes, *shape) for axes, *shape in curves]
+        return pd.Series(list(np.column_stack(each)))
+
+    return locate("vector")
+
+
+def deal_into_cells(targets: DataFrame, tables: int, cell_size: int) -> DataFrame:
+    """Each target once per ``table``, in a ``cell`` of at most ``cell_size`` of its year."""
+    positions = F.lit([0]) if targets.isEmpty() else _positions(targets, tables)
+    copies = targets.select("*", F.posexplode(positions).alias("table", "position"))
+    numbered = number_rows(copies, ["exam_year", "table"], ["position", "id"])
+    size = F.col("count")
+    cell = divide_down((F.col("place") - 1) * F.ceil(size / cell_size), size)
+    sized = join_per_year(numbered, targets.groupBy("exam_year").count())
+    return sized.select(*targets.columns, "table", cell.alias("cell"))
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, slack: float = 1.0, cell_size: int = 1024
+    points: DataFrame, count: int, tables: int = TABLES, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """The ``count`` nearest other points of the same year, with ``place`` and true ``distance``.
+    """``count`` near other points of the same year, with their ``place`` and true ``distance``.
 
-    ``points`` is a stored table of ``exam_year``, ``id`` and ``vector``. Each distance is at most
-    ``slack`` times that of the true neighbour in its place, so 1 makes the search exact. Equal
-    vectors are searched once, and ``count + 1`` of them are all that any answer can need.
+    ``points`` is a stored table of ``exam_year``, ``id`` and ``vector``. Every point gets ``count``
+    neighbours if its year has as many; more tables or larger cells bring them closer to the true
+    ones. Equal vectors are searched once, and ``count + 1`` of them are all that an answer needs.
     """
+    if cell_size < 2 * (count + 1):
+        raise ValueError("a cell must have room for twice a point and its neighbours")
+
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        queries, held = cell[cell["copy"] == 1], np.stack(cell["vector"])
+        asking = held[cell["copy"] == 1]
+        nearest = closest_targets(asking, held, count + 1)
+        distances = np.linalg.norm(asking[:, None] - held[nearest], axis=2)
+        peer_ids = cell["id"].to_numpy()[nearest]
+        return queries[["exam_year", "id"]].assign(distance=list(distances), peer_id=list(peer_ids))
+
     same_vector = ["exam_year", "vector"]
     copy = F.row_number().over(Window.partitionBy(*same_vector).orderBy("id"))
     needed = points.withColumn("copy", copy).where(F.col("copy") <= count + 1)
     targets = materialize(needed.select("exam_year", "id", "vector", "copy"), "targets")
 
-    nearest_first = Window.partitionBy("id", "exam_year").orderBy("distance", "peer_id")
+    cells = spread_out(deal_into_cells(targets, tables, cell_size), _CELL).groupBy(*_CELL)
+    schema = "exam_year int, id bigint, distance array<double>, peer_id array<bigint>"
+    seen = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("distance", "peer_id"))))
     answers = (
-        _search(targets, count + 1, slack, cell_size)
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= count + 1)
+        cells.applyInPandas(search, schema)
         .groupBy("id", "exam_year")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_id"))).alias("peers"))
+        .agg(F.slice(F.sort_array(seen), 1, count + 1).alias("peers"))
         .join(targets, ["id", "exam_year"])
         .select(*same_vector, "peers")
     )

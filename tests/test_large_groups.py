@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.operators.dedupe import first_per_key, split_by_key
 from examtally.operators.graph import connected_components
-from examtally.operators.neighbours import nearest_neighbours
+from examtally.operators.neighbours import deal_into_cells, nearest_neighbours
 from examtally.operators.ranking import number_rows, top_rows, with_local_rank, with_ranks
 from examtally.operators.skew import salted_join, salted_pairs
 from tests.comparing import assert_same_rows
@@ -108,8 +109,8 @@ def test_components_of_a_long_path_a_hub_and_a_cycle(spark):
     assert rows_of(found) == sorted((expected | dict.fromkeys([-1, -2, -3], -3)).items())
 
 
-@pytest.mark.parametrize("slack", [1.0, 1.5])
-def test_every_neighbour_is_within_the_slack_of_the_true_one(spark, slack):
+@pytest.mark.parametrize("cell_size, slack, share", [(1024, 1.0, 1.0), (40, 1.1, 0.9)])
+def test_neighbours_are_complete_and_close_to_the_true_ones(spark, cell_size, slack, share):
     random = np.random.default_rng(0)
     cloud = random.normal(size=(900, 6)) * [4, 2, 1, 1, 0.5, 0]
     cloud[:300] = cloud[0]
@@ -117,7 +118,7 @@ def test_every_neighbour_is_within_the_slack_of_the_true_one(spark, slack):
     rows = [(year, *point) for year, each in years.items() for point in enumerate(each.tolist())]
     points = table(spark, "exam_year int, id bigint, vector array<double>", rows)
 
-    found = nearest_neighbours(points, 5, slack, cell_size=20).toPandas()
+    found = nearest_neighbours(points, 5, cell_size=cell_size).toPandas()
     assert found.groupby("exam_year").size().to_dict() == {2021: 900 * 5, 2022: 4 * 3}
     assert not found.duplicated(["exam_year", "id", "peer_id"]).any()
     assert (found.id != found.peer_id).all()
@@ -125,4 +126,24 @@ def test_every_neighbour_is_within_the_slack_of_the_true_one(spark, slack):
         distances = np.linalg.norm(years[year][:, None] - years[year], axis=2)
         best_possible = np.sort(distances)[peers.id, peers.place]
         assert np.allclose(peers.distance, distances[peers.id, peers.peer_id])
-        assert (peers.distance <= slack * best_possible + 1e-9).all()
+        assert (peers.distance <= slack * best_possible + 1e-9).mean() >= share
+
+
+@pytest.mark.parametrize("size", [1500, 30_000])
+def test_the_work_per_profile_stays_flat_and_the_neighbours_stay_close(spark, size):
+    random = np.random.default_rng(size)
+    grades = random.normal(random.normal(6.5, 1, (size, 1)), 1.7, (size, 40))
+    profiles = (grades[:, :, None] < np.arange(1.5, 10.1, 0.5)).mean(axis=1)
+    rows = [(2024, *profile) for profile in enumerate(profiles.tolist())]
+    schema = "exam_year int, id bigint, vector array<double>"
+    points = materialize(table(spark, schema, rows), "profiles")
+
+    cells = deal_into_cells(points, tables=8, cell_size=256).groupBy("table", "cell").count()
+    copies, largest = cells.agg(F.sum("count"), F.max("count")).first()
+    assert copies == 8 * size and largest <= 256
+
+    found = nearest_neighbours(points, 5, cell_size=256).toPandas()
+    assert len(found) == 5 * size
+    peers = found[found.id < 300]
+    best = np.sort([np.linalg.norm(profiles - one, axis=1) for one in profiles[:300]])
+    assert (peers.distance <= 1.1 * best[peers.id, peers.place] + 1e-9).mean() >= 0.97

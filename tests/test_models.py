@@ -90,8 +90,10 @@ def test_wholly_redundant_categories_leave_the_plain_average(spark):
     assert [mean for (mean,) in rows_of(fitted, "expected_mean")] == pytest.approx([6] * 3)
 
 
-def test_absence_is_predicted_better_than_chance_and_calibrated(medium, tmp_path):
-    scored = predict_absence(medium.records, medium.entries, str(tmp_path / "model")).toPandas()
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_absence_is_predicted_better_than_chance_and_calibrated(spark, request, tmp_path, folder):
+    data = ExamData(spark, request.getfixturevalue(folder))
+    scored = predict_absence(data.records, data.entries, str(tmp_path / "model")).toPandas()
     assert area_under_curve(scored.is_absent, scored.probability) >= 0.62
     assert abs(scored.probability.mean() - scored.is_absent.mean()) <= 0.02
 
