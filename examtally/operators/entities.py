@@ -10,7 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examtally.domain import ALL_AREAS, CAPITAL_COUNTY, NATION_ID, NATION_NAME, SCHOOL_KEY
+from examtally.domain import (
+    ALL_AREAS,
+    CAPITAL_COUNTY,
+    ENTITY_KEY,
+    NATION_ID,
+    NATION_NAME,
+    SCHOOL_KEY,
+)
 from examtally.functions.text import or_empty
 from examtally.operators.counties import lookup_county_name
 from examtally.operators.dedupe import first_per_key
@@ -68,16 +75,42 @@ def entity_first(rows: DataFrame) -> DataFrame:
     return rows.select(*ENTITY, *(name for name in rows.columns if name not in ENTITY))
 
 
+def entity_members(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+    """As :func:`per_entity`, with ``county_length``: how much of the entity's id is the county.
+
+    Colons in names can give two entities one id. They are reported as one, under the name and area
+    of that with the longer county.
+    """
+    in_county = F.col("level").isin(COUNTY_LEVEL, LOCALITY_LEVEL)
+    length = F.when(in_county, F.length(or_empty("county"))).otherwise(0)
+    return per_entity(rows, groupings).withColumn("county_length", length)
+
+
 def entity_anchors() -> list[Column]:
-    """Aggregates that let :func:`entity_attributes` describe an entity after grouping.
+    """Aggregates that let :func:`label_entities` describe an entity after grouping.
 
     The lowest school code stands for the entity, so no text travels through the aggregation.
     """
-    return [F.min("school_id").alias("school_id"), F.bool_and("by_area").alias("by_area")]
+    return [
+        F.min("school_id").alias("school_id"),
+        F.bool_and("by_area").alias("by_area"),
+        F.max("county_length").alias("county_length"),
+    ]
+
+
+def gather_entities(rows: DataFrame, *order: Column) -> DataFrame:
+    """Bring each entity's rows, which must be few, into one task and ready them for the anchors.
+
+    Only the schools of an entity's longest county may stand for it, so other codes are blanked.
+    """
+    entity = Window.partitionBy(*ENTITY_KEY).orderBy(*order or ["school_id"])
+    whole = entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_own = F.col("county_length") == F.max("county_length").over(whole)
+    return rows.repartition(*ENTITY_KEY).withColumn("school_id", F.when(is_own, F.col("school_id")))
 
 
 def entity_attributes(entities: DataFrame, schools: DataFrame) -> DataFrame:
-    """Add the ``area``, ``locality`` and ``school_name`` of each entity's lowest school code."""
+    """Add the ``area``, ``locality`` and ``school_name`` of the school that stands for each."""
     attributes = schools.select(*SCHOOL_KEY, "area", "locality", "school_name")
     return entities.join(attributes, SCHOOL_KEY, "left")
 
@@ -85,25 +118,21 @@ def entity_attributes(entities: DataFrame, schools: DataFrame) -> DataFrame:
 def label_entities(entities: DataFrame, counties: DataFrame) -> DataFrame:
     """Set the display ``name``, the ``area`` and the ``county`` of entities with attributes."""
     level, by_area, entity_id = F.col("level"), F.col("by_area"), F.col("entity_id")
-    locality = or_empty("locality")
-    national_area = F.substr(entity_id, F.lit(len(NATION_ID) + 2))
-    area = F.when(level == NATION_LEVEL, national_area).otherwise(or_empty("area"))
-
-    last_part = F.when(level == LOCALITY_LEVEL, locality).when(by_area, area)
-    county_length = F.length(entity_id) - F.coalesce(F.length(last_part) + 1, F.lit(0))
-    county = F.when(level.isin(COUNTY_LEVEL, LOCALITY_LEVEL), F.left(entity_id, county_length))
+    root_length = F.when(level == NATION_LEVEL, len(NATION_ID)).otherwise(F.col("county_length"))
+    last_part = F.substr(entity_id, root_length + 2)
+    county = F.when(level.isin(COUNTY_LEVEL, LOCALITY_LEVEL), F.left(entity_id, root_length))
     placed = lookup_county_name(entities.withColumn("county", county), counties)
 
     territory = F.when(level == NATION_LEVEL, NATION_NAME).otherwise(or_empty("county_name"))
     county_suffix = F.nullif(F.col("county"), F.lit(CAPITAL_COUNTY))
     name = (
         F.when(level == SCHOOL_LEVEL, F.col("school_name"))
-        .when(level == LOCALITY_LEVEL, F.concat_ws(", ", locality, county_suffix))
-        .when(by_area, F.concat(territory, F.lit(" ("), area, F.lit(")")))
+        .when(level == LOCALITY_LEVEL, F.concat_ws(", ", last_part, county_suffix))
+        .when(by_area, F.concat(territory, F.lit(" ("), last_part, F.lit(")")))
         .otherwise(territory)
     )
-    shown_area = F.when(by_area | (level > COUNTY_LEVEL), area).otherwise(ALL_AREAS)
-    return placed.withColumns({"name": name, "area": shown_area})
+    area = F.when(level > COUNTY_LEVEL, or_empty("area")).when(by_area, last_part)
+    return placed.withColumns({"name": name, "area": area.otherwise(ALL_AREAS)})
 
 
 def addressable_entities(report: DataFrame) -> DataFrame:

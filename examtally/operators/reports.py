@@ -14,19 +14,24 @@ from examtally.domain import (
     SCHOOL_KEY,
     URBAN,
 )
-from examtally.functions.marks import from_points
+from examtally.functions.marks import from_points, to_points
 from examtally.operators.entities import (
     ALL_GROUPINGS,
     ENTITY,
     NATION_LEVEL,
+    SCHOOL,
+    SCHOOL_LEVEL,
     UPPER_GROUPINGS,
     Grouping,
     entity_anchors,
     entity_attributes,
+    entity_members,
+    gather_entities,
     label_entities,
     per_entity,
 )
 from examtally.operators.schools import tag_area, urban_unless_rural
+from examtally.operators.skew import find_busy_keys, salted_join
 from examtally.operators.statistics import (
     attendance_counts,
     count_grades,
@@ -39,21 +44,52 @@ from examtally.operators.years import distinct_years
 REPORT_COLUMNS = (*ENTITY, "name", "area", *REPORT_FIELDS)
 
 
-def _place_in_schools(totals: DataFrame, schools: DataFrame) -> DataFrame:
+def place_in_schools(totals: DataFrame, schools: DataFrame) -> DataFrame:
     """Add locality and area to per-school totals, dropping those of unknown schools."""
     return totals.join(schools.select(*SCHOOL_KEY, "locality", "area"), SCHOOL_KEY)
 
 
-def hierarchy_counts(
-    candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping] = ALL_GROUPINGS
+def count_by_entity(members: DataFrame) -> DataFrame:
+    """Add up the ``candidates`` of each entity and grade, keeping what its anchors need."""
+    lowest_code = F.min("school_id").alias("school_id")
+    return regroup_grades(members, [*ENTITY_KEY, "by_area", "county_length"], lowest_code)
+
+
+def _entity_grades(
+    candidates: DataFrame,
+    schools: DataFrame,
+    groupings: Sequence[Grouping],
+    profile: DataFrame | None,
 ) -> DataFrame:
-    """The frequency table of every entity, from one pass over the candidates.
+    """Every entity's grades with their numbers of ``candidates``; a grade may have several rows.
 
-    The county is the candidate's; locality and area are the school's. Grades are counted before
-    the join, so a school brings at most one row per county and grade to it, whatever its size.
+    The county is the candidate's; locality and area are the school's. Counting would hardly shrink
+    an ordinary school, so its rows pass as they are. Busy schools and all larger entities are
+    counted by grade, which keeps every entity small enough for one task.
     """
-    counts = _place_in_schools(count_grades(candidates, [*SCHOOL_KEY, "county"]), schools)
-    return regroup_grades(per_entity(counts, groupings), ENTITY_KEY, *entity_anchors())
+    busy = find_busy_keys(candidates if profile is None else profile, SCHOOL_KEY)
+    grades = candidates.select(*SCHOOL_KEY, "county", to_points("grade").alias("points"))
+    each = grades.withColumns({"candidates": F.lit(1), "origin": F.spark_partition_id()})
+    places = schools.select(*SCHOOL_KEY, "locality", "area")
+    placed = salted_join(each, places, SCHOOL_KEY, spread_by=["points", "origin"], busy=busy)
+
+    sized = placed.withColumn("is_busy", busy.pieces(*SCHOOL_KEY) > 1)
+    is_large = (F.col("level") != SCHOOL_LEVEL) | F.col("is_busy")
+    counted = count_by_entity(entity_members(sized, groupings).where(is_large))
+    if SCHOOL not in groupings:
+        return counted
+    return counted.union(entity_members(sized, [SCHOOL]).where(~is_large).select(counted.columns))
+
+
+def hierarchy_counts(
+    candidates: DataFrame,
+    schools: DataFrame,
+    groupings: Sequence[Grouping] = ALL_GROUPINGS,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """The frequency table of every entity. ``profile`` is as for :func:`salted_join`."""
+    grades = gather_entities(_entity_grades(candidates, schools, groupings, profile))
+    return regroup_grades(grades, ENTITY_KEY, *entity_anchors())
 
 
 def complete_report(counts: DataFrame, years: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -71,20 +107,29 @@ def complete_report(counts: DataFrame, years: DataFrame, measures: Sequence[str]
     return counts.unionByName(nobody, allowMissingColumns=True)
 
 
-def rollup_attendance(
-    candidates: DataFrame, schools: DataFrame, years: DataFrame | None = None
+def rollup_totals(
+    totals: DataFrame, measures: Sequence[str], years: DataFrame | None = None
 ) -> DataFrame:
-    """``present`` and ``absent`` for every entity, counting each candidate once in each.
+    """Add up totals by school and county, already placed in their schools, for every entity.
 
     Any ``years`` given get their national rows even without candidates.
     """
-    measures = ("present", "absent")
-    totals = candidates.groupBy(*SCHOOL_KEY, "county").agg(*attendance_counts())
-    members = per_entity(_place_in_schools(totals, schools), ALL_GROUPINGS)
+    members = entity_members(totals, ALL_GROUPINGS)
     if years is not None:
         members = complete_report(members, years, measures)
-    sums = (F.sum(measure).alias(measure) for measure in measures)
-    return members.groupBy(*ENTITY_KEY).agg(*sums, *entity_anchors())
+    sums = [F.sum(measure).alias(measure) for measure in measures]
+    parts = members.groupBy(*ENTITY_KEY, "by_area", "county_length").agg(
+        *sums, F.min("school_id").alias("school_id")
+    )
+    return gather_entities(parts).groupBy(*ENTITY_KEY).agg(*sums, *entity_anchors())
+
+
+def rollup_attendance(
+    candidates: DataFrame, schools: DataFrame, years: DataFrame | None = None
+) -> DataFrame:
+    """``present`` and ``absent`` for every entity, counting each candidate once in each."""
+    totals = candidates.groupBy(*SCHOOL_KEY, "county").agg(*attendance_counts())
+    return rollup_totals(place_in_schools(totals, schools), ["present", "absent"], years)
 
 
 def absentee_totals(schools: DataFrame) -> DataFrame:
@@ -106,23 +151,29 @@ def entity_directory(
     return labelled.select(*ENTITY, "name", "area", members)
 
 
+def summarize_entities(grades: DataFrame, schools: DataFrame, counties: DataFrame) -> DataFrame:
+    """The report's row of each entity, from its grades with their numbers of candidates."""
+    gathered = gather_entities(grades, F.desc_nulls_last("points"))
+    statistics = grade_statistics(gathered, ENTITY_KEY, *entity_anchors(), histogram=True)
+    return label_entities(entity_attributes(statistics, schools), counties).select(*REPORT_COLUMNS)
+
+
 def entity_report(
     candidates: DataFrame,
     schools: DataFrame,
     counties: DataFrame,
     years: DataFrame | None = None,
     groupings: Sequence[Grouping] = ALL_GROUPINGS,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The main report: attendance, mean, top shares and histogram of every entity.
 
     Candidates of unknown schools are left out. ``years`` lists the years that get national rows
-    in any case; by default those of the candidates.
+    in any case; by default those of the candidates. ``profile`` is as for :func:`salted_join`.
     """
     years = distinct_years(candidates) if years is None else years
-    counts = hierarchy_counts(candidates, schools, groupings)
-    frequencies = complete_report(counts, years, ["candidates"])
-    statistics = grade_statistics(frequencies, ENTITY_KEY, *entity_anchors(), histogram=True)
-    return label_entities(entity_attributes(statistics, schools), counties).select(*REPORT_COLUMNS)
+    grades = _entity_grades(candidates, schools, groupings, profile)
+    return summarize_entities(complete_report(grades, years, ["candidates"]), schools, counties)
 
 
 def grade_frequencies(candidates: DataFrame, schools: DataFrame) -> DataFrame:
@@ -145,11 +196,10 @@ def number_report_rows(report: DataFrame) -> DataFrame:
 
 def label_territories(entities: DataFrame, counties: DataFrame) -> DataFrame:
     """Label national and county entities whose areas are only the two official ones."""
-    no_text = F.lit(None).cast("string")
+    area_length = F.length(F.substring_index("entity_id", ":", -1)) + 1
     attributes = {
-        "area": F.substring_index("entity_id", ":", -1),
-        "locality": no_text,
-        "school_name": no_text,
+        "county_length": F.length("entity_id") - F.when(F.col("by_area"), area_length).otherwise(0),
+        **dict.fromkeys(["area", "school_name"], F.lit(None).cast("string")),
     }
     return label_entities(entities.withColumns(attributes), counties)
 

@@ -104,6 +104,7 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     profile: DataFrame | None = None,
+    busy: BusyKeys | None = None,
     null_safe: bool = False,
     hashed: bool = False,
 ) -> DataFrame:
@@ -112,11 +113,11 @@ def salted_join(
     A lookup that Spark finds small enough to broadcast needs no help. Otherwise facts pick a
     piece by a hash of ``spread_by``, so a retried task picks the same one, and the lookup rows of
     busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
-    ``facts`` that is cheaper to scan. ``how`` is an inner join or any kind of left join.
-    ``hashed`` asks for a hash join instead of sorting both sides.
+    ``facts`` that is cheaper to scan, or ``busy`` the keys if they are known. ``how`` is an inner
+    join or any kind of left join. ``hashed`` asks for a hash join instead of sorting both sides.
     """
     if not _gets_broadcast(lookup):
-        busy = find_busy_keys(facts if profile is None else profile, key)
+        busy = busy or find_busy_keys(facts if profile is None else profile, key)
         facts, lookup = _cut_busy_keys(facts, lookup, key, busy, spread_by, "_piece")
         key = [*key, "_piece"]
         lookup = lookup.hint("shuffle_hash") if hashed else lookup

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.operators.candidates import load_candidates
 from examtally.operators.entities import ALL_GROUPINGS, Grouping
 from examtally.operators.patches import patch_registry
@@ -53,5 +54,5 @@ class ExamData(RawTables):
 
     def report(self, groupings: Sequence[Grouping] = ALL_GROUPINGS) -> DataFrame:
         """The main report, or some of its groupings."""
-        years = distinct_years(self.records)
-        return entity_report(self.candidates, self.patched, self.counties, years, groupings)
+        tables = self.candidates, materialize(self.patched, "patched"), self.counties
+        return entity_report(*tables, distinct_years(self.records), groupings, self.records)

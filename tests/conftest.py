@@ -63,19 +63,38 @@ def as_if_large(configure):
     configure("spark.sql.shuffle.partitions", "16")
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """Gives the physical plan of a table as text."""
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    configure("spark.sql.debug.maxToStringFields", "1000")
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

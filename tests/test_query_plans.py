@@ -17,18 +17,6 @@ from examtally.sources.registry_csv import read_registry_files
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "10000")
-    configure("spark.sql.debug.maxToStringFields", "1000")
-
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def warehouse(dirty):
     return loaded_warehouse(dirty)
@@ -36,7 +24,9 @@ def warehouse(dirty):
 
 def test_the_main_report_is_one_distributed_pass(spark, dirty, warehouse, plan_of, as_if_large):
     tables = (warehouse.candidates.read(), warehouse.schools.read(), dirty.counties)
-    plan = plan_of(entity_report(*tables, year_table(spark, dirty.years)))
+    report = entity_report(*tables, year_table(spark, dirty.years))
+    report.collect()
+    plan = plan_of(report).partition("== Initial Plan ==")[0]
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|collect_list", plan)
     assert plan.count("BroadcastExchange") == 1
     (scan,) = (line for line in plan.splitlines() if "/candidates]" in line)

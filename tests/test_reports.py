@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from examtally import schemas
 from examtally.operators.counties import official_counties
-from examtally.operators.reports import county_report, entity_report
+from examtally.operators.reports import county_report, entity_directory, entity_report
 from examtally.operators.schools import load_schools
 from examtally.operators.series import select_entities
+from examtally.operators.years import year_table
+from examtally.plans.tree import report_tree
 from tests.comparing import assert_same_rows
 from tests.tables import rows_of, table
 
@@ -63,6 +65,41 @@ def test_a_county_spelled_like_an_area_does_not_repeat_a_key(spark):
     ]
 
 
+def test_of_entities_with_one_id_the_longest_county_gives_name_and_area(spark):
+    schools = [
+        {"school_id": 1, "locality": "Y:Z", "area": "Y:Z"},
+        {"school_id": 2, "locality": "Z", "area": "Z"},
+    ]
+    people = [{"school_id": 1, "county": "AB"}, {"school_id": 2, "county": "AB:Y"}]
+    inputs = table(spark, schemas.CANDIDATES, people), table(spark, schemas.SCHOOLS, schools)
+    for build in (entity_report, entity_directory):
+        merged = build(*inputs, official_counties(spark)).where("entity_id = 'AB:Y:Z'")
+        assert rows_of(merged, "level", "name", "area") == [(1, " (Z)", "Z"), (2, "Z, AB:Y", "Z")]
+
+
+def test_the_tree_hangs_a_school_from_the_locality_with_most_of_its_members(spark):
+    sat = [(1, "B", 9), (1, "AB", 7), (2, "AB", 8), (3, "AB", -2), (4, "AB", 5)]
+    people = [dict(zip(("school_id", "county", "grade"), row)) for row in sat]
+    schools = [{"school_id": code, "locality": "X", "area": "URBAN"} for code in range(1, 5)]
+    inputs = table(spark, schemas.CANDIDATES, people), table(spark, schemas.SCHOOLS, schools)
+    tree = report_tree(*inputs, official_counties(spark), year_table(spark, [2024]))
+    assert rows_of(tree, "entity_id", "parent_id", "children", "mean_gap", "sibling_rank") == [
+        ("1", "AB:X", 0, 1.33, 1),
+        ("2", "AB:X", 0, 1.33, 1),
+        ("3", "AB:X", 0, None, None),
+        ("4", "AB:X", 0, -1.67, 3),
+        ("AB", "RO", 2, -0.58, 2),
+        ("AB:URBAN", "AB", 0, 0, 1),
+        ("AB:X", "AB", 4, 0, 1),
+        ("B", "RO", 2, 1.75, 1),
+        ("B:URBAN", "B", 0, 0, 1),
+        ("B:X", "B", 0, 0, 1),
+        ("RO", None, 4, None, None),
+        ("RO:RURAL", "RO", 0, None, None),
+        ("RO:URBAN", "RO", 0, 0, 1),
+    ]
+
+
 def test_a_selection_keeps_repeats_and_leaves_gaps_for_unknown_ids(spark):
     entities = table(spark, schemas.REPORT, [(2024, 0, "RO"), (2024, 1, "RO"), (2024, 1, "AB")])
     selected = select_entities(entities, ["AB", "ab", "RO", "AB"])
