@@ -10,4 +10,4 @@ class ConstraintError(DataError):
 
 
 class EmptyDeliveryError(DataError):
-    """A delivery that was to replace a stored year holds no rows of that year."""
+    """A delivery lacks the rows that it needs to make or replace a year."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from examtally.folders import materialize
 from examtally.operators.candidates import FILE_ORDER, audit_appeals
 from examtally.operators.years import list_years, only_years
-from examtally.plans.load import prepare_registry, store_candidates, store_schools
+from examtally.plans.load import finish_load, raise_if_refused, stage_candidates, stage_registry
 from examtally.session import run_together
 from examtally.sources.candidate_json import (
     CANDIDATE_PATTERN,
@@ -52,20 +52,22 @@ class Delivery:
         )
 
 
-def ingest(delivery: Delivery, years: Sequence[int], output_dir: str) -> Warehouse:
-    """Load the given years into ``output_dir``, replacing only those years.
+def load_delivery(
+    warehouse: Warehouse, delivery: Delivery, years: Sequence[int], allow_incomplete: bool = False
+) -> dict[int, str]:
+    """Replace the given years of both base tables together, and return each year's outcome.
 
-    Files and rows that cannot be loaded go to the quarantine tables. Records whose appeal and
-    final marks differ are loaded, and listed in the ``appeals`` audit table.
+    A year without a registry or without results is refused, as :func:`finish_load` says. Files and
+    rows that cannot be loaded go to the quarantine tables. Records whose appeal and final marks
+    differ are loaded, and listed in the ``appeals`` audit table.
     """
-    spark = delivery.counties.sparkSession
-    warehouse = Warehouse(spark, output_dir)
+    spark, load = warehouse.spark, warehouse.begin_load()
 
-    def registry_side() -> DataFrame:
+    def registry_side() -> list[int]:
         files = only_years(delivery.registry_files, years)
         entries = materialize(read_registry_files(files), "entries")
         patches = (delivery.remaps, delivery.extra_schools)
-        return prepare_registry(warehouse, entries, *patches, years, FILE_ORDER)
+        return stage_registry(warehouse, load, entries, *patches, years, FILE_ORDER)
 
     def candidate_side() -> None:
         files = only_years(delivery.candidate_files, years)
@@ -73,13 +75,21 @@ def ingest(delivery: Delivery, years: Sequence[int], output_dir: str) -> Warehou
         records, rejected = parsed_records(parsed), rejected_files(parsed)
         run_together(
             spark,
-            lambda: store_candidates(warehouse, records, years, FILE_ORDER),
+            lambda: stage_candidates(warehouse, load, records, years, FILE_ORDER),
             lambda: warehouse.quarantine("files").record(rejected, years),
             lambda: warehouse.audit("appeals").record(audit_appeals(records, FILE_ORDER), years),
         )
 
-    patched, _ = run_together(spark, registry_side, candidate_side)
-    store_schools(warehouse, patched, warehouse.candidates.read(years), years)
+    registered, _ = run_together(spark, registry_side, candidate_side)
+    return finish_load(warehouse, load, years, registered, allow_incomplete)
+
+
+def ingest(
+    delivery: Delivery, years: Sequence[int], output_dir: str, *, allow_incomplete: bool = False
+) -> Warehouse:
+    """Load the given years into ``output_dir``. Refused years raise, once the others are loaded."""
+    warehouse = Warehouse(delivery.counties.sparkSession, output_dir)
+    raise_if_refused(load_delivery(warehouse, delivery, years, allow_incomplete))
     return warehouse
 
 
@@ -101,4 +111,5 @@ def run_ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every year of the archived files and return the stored schools."""
     delivery = Delivery.from_tables(RawTables(spark, data_dir))
     years = list_years(delivery.registry_files, delivery.candidate_files)
-    return ingest(delivery, years, Warehouse.temporary(spark).root).schools.read()
+    root = Warehouse.temporary(spark).root
+    return ingest(delivery, years, root, allow_incomplete=True).schools.read()

@@ -1,71 +1,166 @@
-"""Loading decoded records and registry entries into the candidates and schools tables."""
+"""Loading decoded records and registry entries into the candidates and schools tables.
 
-from collections.abc import Sequence
+A load fills tables of its own, checks each year, and only then commits the years that pass. A
+refusal or a stop at any point therefore leaves both tables of a year as they were.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from examtally.folders import materialize
+from examtally.errors import EmptyDeliveryError
 from examtally.operators.candidates import RECORD_ORDER, as_candidates, split_records
 from examtally.operators.constraints import enforce_constraints
 from examtally.operators.patches import ENTRY_ORDER, patch_registry, rejected_entries
 from examtally.operators.schools import load_schools
-from examtally.operators.years import list_years, only_years
+from examtally.operators.years import list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
 from examtally.sources.raw_tables import RawTables
-from examtally.sources.warehouse import Warehouse
+from examtally.sources.warehouse import Load, Warehouse
+
+LOADED, NO_REGISTRY, NO_RESULTS = "loaded", "no_registry", "no_results"
 
 
-def store_candidates(
+def stage_candidates(
     warehouse: Warehouse,
+    load: Load,
     records: DataFrame,
     years: Sequence[int],
     order: Sequence[str] = RECORD_ORDER,
 ) -> None:
-    """Replace the candidates of the given years. Each record is either stored or quarantined."""
+    """Fill a load's candidates. Each record of the given years is either stored or quarantined."""
     first, rejected = split_records(only_years(records, years), order)
     run_together(
         warehouse.spark,
-        lambda: warehouse.candidates.replace(as_candidates(first), years),
+        lambda: load.candidates.replace(as_candidates(first), years),
         lambda: warehouse.quarantine("records").record(rejected, years),
     )
 
 
-def prepare_registry(
+def store_patched(load: Load, patched: DataFrame, years: Sequence[int]) -> None:
+    """Fill a load's patched registry. A null or repeated code raises, which ends the load."""
+    load.patched_registry.replace(patched, years)
+    enforce_constraints(load.patched_registry.read(), "school_id")
+
+
+def stage_registry(
     warehouse: Warehouse,
+    load: Load,
     entries: DataFrame,
     remaps: DataFrame,
     extra_schools: DataFrame,
     years: Sequence[int],
     order: Sequence[str] = ENTRY_ORDER,
-) -> DataFrame:
-    """The patched registry of the given years. The rows that it leaves out are quarantined."""
+) -> list[int]:
+    """Patch the registry into a load, and quarantine the rows that this leaves out.
+
+    Returns the years whose registry lists a school code. Hand-kept schools do not count for that.
+    """
     inputs = [only_years(rows, years) for rows in (entries, remaps, extra_schools)]
-    warehouse.quarantine("entries").record(rejected_entries(*inputs, order), years)
-    return patch_registry(*inputs, order)
+    return run_together(
+        warehouse.spark,
+        lambda: list_years(inputs[0].where(F.col("school_id").isNotNull())),
+        lambda: store_patched(load, patch_registry(*inputs, order), years),
+        lambda: warehouse.quarantine("entries").record(rejected_entries(*inputs, order), years),
+    )[0]
+
 
+def stage_schools(load: Load, years: Sequence[int]) -> None:
+    """Fill a load's schools from its patched registry and its candidates."""
+    load.schools.replace(load_schools(load.patched_registry.read(), load.candidates.read()), years)
 
-def store_schools(
-    warehouse: Warehouse, patched: DataFrame, candidates: DataFrame, years: Sequence[int]
+
+def finish_load(
+    warehouse: Warehouse,
+    load: Load,
+    years: Sequence[int],
+    registered: Sequence[int],
+    allow_incomplete: bool,
+) -> dict[int, str]:
+    """Commit the years that have a registry and results, and return each year's outcome.
+
+    Refused years go to the ``years`` quarantine table with their reason. ``allow_incomplete``
+    admits them if they were never loaded before; a stored year is never replaced by such a one.
+    """
+    with_results, stored = load.candidates.years(), warehouse.loaded_years()
+
+    def outcome(year: int) -> str:
+        if allow_incomplete and year not in stored:
+            return LOADED
+        if year not in registered:
+            return NO_REGISTRY
+        return LOADED if year in with_results else NO_RESULTS
+
+    outcomes = {year: outcome(year) for year in years}
+    refused = year_table(warehouse.spark, [year for year in years if outcomes[year] != LOADED])
+    reason = F.when(F.col("exam_year").isin(list(registered)), NO_RESULTS).otherwise(NO_REGISTRY)
+    run_together(
+        warehouse.spark,
+        lambda: stage_schools(load, years),
+        lambda: warehouse.quarantine("years").record(refused.withColumn("reason", reason), years),
+    )
+    warehouse.commit(load, [year for year in years if outcomes[year] == LOADED])
+    return outcomes
+
+
+def raise_if_refused(outcomes: Mapping[int, str]) -> None:
+    """Raise :class:`EmptyDeliveryError` with the reason of each year that was not loaded."""
+    if refused := {year: outcome for year, outcome in outcomes.items() if outcome != LOADED}:
+        raise EmptyDeliveryError(f"these years were refused and stay as they were: {refused}")
+
+
+def load_tables(
+    warehouse: Warehouse, raw: RawTables, years: Sequence[int], *, allow_incomplete: bool = False
 ) -> None:
-    """Replace the schools of the given years. Nothing is written if a key is null or repeated."""
-    schools = materialize(only_years(load_schools(patched, candidates), years), "schools")
-    enforce_constraints(schools, "school_id", required=["exam_year"])
-    warehouse.schools.replace(schools, years)
+    """Replace the given years of the base tables from raw tables that are already decoded.
+
+    Years that :func:`finish_load` refuses raise, once the others are loaded.
+    """
+    load = warehouse.begin_load()
+    registered, _ = run_together(
+        warehouse.spark,
+        lambda: stage_registry(warehouse, load, raw.entries, raw.remaps, raw.extra_schools, years),
+        lambda: stage_candidates(warehouse, load, raw.records, years),
+    )
+    raise_if_refused(finish_load(warehouse, load, years, registered, allow_incomplete))
 
 
-def load_tables(warehouse: Warehouse, raw: RawTables, years: Sequence[int]) -> None:
-    """Replace the given years of both base tables from raw tables that are already decoded."""
-    store_candidates(warehouse, raw.records, years)
-    patched = prepare_registry(warehouse, raw.entries, raw.remaps, raw.extra_schools, years)
-    store_schools(warehouse, patched, warehouse.candidates.read(years), years)
+def stored_figures(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
+    """Each year's stored rows, with the number of the load that wrote each table's files."""
+    run_no = F.regexp_extract(F.input_file_name(), r".*/loads/runs/(\d+)-", 1).cast("int")
+    schools, candidates = (
+        table.read(years).withColumn("run_no", run_no).groupBy("exam_year")
+        for table in (warehouse.schools, warehouse.candidates)
+    )
+    of_schools = F.count("*").alias("stored_schools"), F.max("run_no").alias("schools_run")
+    of_candidates = (
+        F.count("*").alias("stored_candidates"),
+        F.count_if("is_present").alias("present"),
+        F.max("run_no").alias("candidates_run"),
+    )
+    counts = ["stored_schools", "stored_candidates", "present"]
+    return (
+        year_table(warehouse.spark, years)
+        .join(schools.agg(*of_schools), "exam_year", "left")
+        .join(candidates.agg(*of_candidates), "exam_year", "left")
+        .fillna(0, counts)
+        .select("exam_year", *counts, "schools_run", "candidates_run")
+    )
 
 
-def loaded_warehouse(data: ExamData) -> Warehouse:
-    """A temporary warehouse with both base tables, for jobs that start from stored tables."""
-    warehouse = Warehouse.temporary(data.spark)
-    warehouse.candidates.replace(data.candidates, data.years)
-    warehouse.schools.replace(load_schools(data.patched, warehouse.candidates.read()), data.years)
+def loaded_warehouse(data: ExamData, years: Sequence[int] | None = None) -> Warehouse:
+    """A temporary warehouse with the base tables, for jobs that start from stored tables."""
+    warehouse, years = Warehouse.temporary(data.spark), data.years if years is None else years
+    load = warehouse.begin_load()
+    run_together(
+        data.spark,
+        lambda: load.candidates.replace(data.candidates, years),
+        lambda: load.patched_registry.replace(data.patched, years),
+    )
+    stage_schools(load, years)
+    warehouse.commit(load, years)
     return warehouse
 
 
@@ -73,19 +168,25 @@ def run_patch_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned registry, with stale codes replaced and missing schools added."""
     data = ExamData(spark, data_dir)
     years = list_years(data.entries, data.extra_schools)
-    warehouse = Warehouse.temporary(spark)
-    return prepare_registry(warehouse, data.entries, data.remaps, data.extra_schools, years)
+    rejected = rejected_entries(data.entries, data.remaps, data.extra_schools, ENTRY_ORDER)
+    Warehouse.temporary(spark).quarantine("entries").record(rejected, years)
+    return data.patched
 
 
 def run_load_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the candidates table and return it as stored."""
     data, warehouse = ExamData(spark, data_dir), Warehouse.temporary(spark)
-    store_candidates(warehouse, data.records, data.years)
+    load = warehouse.begin_load()
+    stage_candidates(warehouse, load, data.records, data.years)
+    warehouse.commit(load, data.years)
     return warehouse.candidates.read()
 
 
 def run_load_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the schools table and return it as stored."""
     data, warehouse = ExamData(spark, data_dir), Warehouse.temporary(spark)
-    store_schools(warehouse, data.patched, data.candidates, data.years)
+    load = warehouse.begin_load()
+    load.schools.replace(data.schools, data.years)
+    enforce_constraints(load.schools.read(), "school_id")
+    warehouse.commit(load, data.years)
     return warehouse.schools.read()

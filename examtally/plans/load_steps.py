@@ -146,5 +146,7 @@ def run_write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scan_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the candidates of all years and read back the latest."""
     data, warehouse = ExamData(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.candidates.replace(data.candidates, data.years)
+    load = warehouse.begin_load()
+    load.candidates.replace(data.candidates, data.years)
+    warehouse.commit(load, data.years)
     return scan_year(spark, warehouse.root, "candidates", max(data.years, default=0))

@@ -6,39 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally.folders import list_names, write_marker
 from examtally.operators.years import list_years
-from examtally.plans.ingest import Delivery, ingest
+from examtally.plans.ingest import Delivery, load_delivery
+from examtally.plans.load import LOADED, raise_if_refused
 from examtally.plans.reporting import build_report, export_report
 from examtally.sources.raw_tables import RawTables
 from examtally.sources.warehouse import Warehouse
 
 
-def publish(delivery: Delivery, years: Sequence[int], output_dir: str, run_id: str) -> Warehouse:
+def publish(
+    delivery: Delivery,
+    years: Sequence[int],
+    output_dir: str,
+    run_id: str,
+    *,
+    allow_incomplete: bool = False,
+) -> Warehouse:
     """Load, report and export the given years into ``output_dir``.
 
     A stage replaces whole years and then leaves a marker for each under ``runs/<run_id>``.
     Calling again with the same ``run_id`` carries on where the run stopped; a new delivery needs
-    a new ``run_id``. Readers see a year's old export until its new one is complete.
+    a new ``run_id``. Readers see a year's old export until its new one is complete. Years that
+    the load refuses stay as they were, and raise once the others are published.
     """
     spark = delivery.counties.sparkSession
     warehouse = Warehouse(spark, output_dir)
+    outcomes = dict.fromkeys(years, LOADED)
+
+    def load(pending: Sequence[int]) -> None:
+        outcomes.update(load_delivery(warehouse, delivery, pending, allow_incomplete))
+
+    def accepted(some: Sequence[int]) -> list[int]:
+        return [year for year in some if outcomes[year] == LOADED]
+
     stages = {
-        "load": lambda pending: ingest(delivery, pending, output_dir),
+        "load": load,
         "report": lambda pending: build_report(warehouse, delivery.counties, pending),
         "export": lambda pending: export_report(warehouse, pending),
     }
     for name, run_stage in stages.items():
         markers = f"{output_dir}/runs/{run_id}/{name}"
         finished = list_names(spark, markers)
-        pending = [year for year in years if str(year) not in finished]
+        pending = accepted([year for year in years if str(year) not in finished])
         if pending:
             run_stage(pending)
-        for year in pending:
+        for year in accepted(pending):
             write_marker(spark, f"{markers}/{year}")
+    raise_if_refused(outcomes)
     return warehouse
 
 
 def run_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every year that has result files and return the stored report."""
     delivery = Delivery.from_tables(RawTables(spark, data_dir))
-    years = list_years(delivery.candidate_files)
-    return publish(delivery, years, Warehouse.temporary(spark).root, "first").report.read(years)
+    years, root = list_years(delivery.candidate_files), Warehouse.temporary(spark).root
+    return publish(delivery, years, root, "first", allow_incomplete=True).report.read(years)

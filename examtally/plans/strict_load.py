@@ -9,10 +9,11 @@ from examtally.folders import materialize
 from examtally.operators.candidates import as_candidates
 from examtally.operators.constraints import check_constraints
 from examtally.plans.exam_data import ExamData
+from examtally.plans.load import LOADED, stage_schools
 from examtally.session import run_together
 from examtally.sources.warehouse import Warehouse
 
-LOADED, REJECTED, EMPTY = "loaded", "rejected", "empty"
+REJECTED, EMPTY = "rejected", "empty"
 
 
 def _counts_per_year(**tables: DataFrame) -> DataFrame:
@@ -32,12 +33,14 @@ def _each_once(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_count", F.lit(1))
 
 
-def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataFrame) -> DataFrame:
+def load_years_strictly(
+    warehouse: Warehouse, records: DataFrame, entries: DataFrame, patched: DataFrame
+) -> DataFrame:
     """Store the years whose keys are all filled and unique, and return each year's outcome.
 
     Every year is checked before any table is touched. A year that lacks candidates or schools is
     ``empty``, and one with a bad key is ``rejected``. Both stay as they were stored, and their
-    bad keys go to the ``keys`` quarantine table.
+    bad keys go to the ``keys`` quarantine table. ``patched`` is the registry after its patches.
     """
     bad_candidates, bad_entries = run_together(
         warehouse.spark,
@@ -63,12 +66,16 @@ def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataF
     bad_keys = bad_candidates.withColumn("key", F.lit("candidate_id")).unionByName(
         bad_entries.withColumn("key", F.lit("school_id"))
     )
+    load = warehouse.begin_load()
     run_together(
         warehouse.spark,
-        lambda: warehouse.candidates.replace(as_candidates(records), accepted),
-        lambda: warehouse.registry.replace(entries, accepted),
+        lambda: load.candidates.replace(as_candidates(records), accepted),
+        lambda: load.registry.replace(entries, accepted),
+        lambda: load.patched_registry.replace(patched, accepted),
         lambda: warehouse.quarantine("keys").record(bad_keys, list(status_by_year)),
     )
+    stage_schools(load, accepted)
+    warehouse.commit(load, accepted)
 
     stored = _counts_per_year(stored_candidates=_each_once(warehouse.candidates.read()))
     return outcomes.join(stored, "exam_year", "left").fillna(0, ["stored_candidates"])
@@ -77,4 +84,4 @@ def load_years_strictly(warehouse: Warehouse, records: DataFrame, entries: DataF
 def run_strict_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each year wholly or not at all into an empty store, and say how each fared."""
     data = ExamData(spark, data_dir)
-    return load_years_strictly(Warehouse.temporary(spark), data.records, data.entries)
+    return load_years_strictly(Warehouse.temporary(spark), data.records, data.entries, data.patched)

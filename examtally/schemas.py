@@ -44,6 +44,7 @@ CHART_SELECTIONS = "selection_id bigint, exam_year int, metric string, entity_id
 # Stored tables.
 CANDIDATES = f"{_CANDIDATE}, grade {MARK}, is_present boolean, {typed(PAPER_FIELDS, MARK)}"
 TAGGED_CANDIDATES = f"{CANDIDATES}, area string"
+PATCHED_REGISTRY = _SCHOOL
 SCHOOLS = f"{_SCHOOL}, present bigint, absent bigint"
 STATISTICS = f"present bigint, absent bigint, {typed(GRADE_FIELDS, MARK)}"
 REPORT = (

@@ -1,35 +1,27 @@
 """What jobs set aside or flagged. Findings are evidence, so those of earlier runs are kept."""
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from examtally.folders import empty_table, list_names, write_marker
+from examtally.folders import empty_table
 from examtally.operators.years import only_years
+from examtally.sources.runs import Runs
 
 
-@dataclass(frozen=True)
-class Findings:
-    """A Parquet folder per run under ``runs``, and under ``years`` the runs that covered each."""
-
-    spark: SparkSession
-    path: str
+class Findings(Runs):
+    """One Parquet table per run."""
 
     def record(self, rows: DataFrame, years: Sequence[int]) -> None:
         """Store what a run found in the given years, which may be nothing."""
-        earlier = (int(name.split("-")[0]) for name in list_names(self.spark, f"{self.path}/runs"))
-        run = f"{max(earlier, default=0) + 1:06d}-{uuid.uuid4().hex}"
-        only_years(rows, years).write.parquet(f"{self.path}/runs/{run}")
-        for year in years:
-            write_marker(self.spark, f"{self.path}/years/{year}/{run}")
+        folder = self.begin()
+        only_years(rows, years).write.parquet(folder)
+        self.commit(folder, years)
 
     def read(self) -> DataFrame:
         """Each year's findings from the last run that covered it."""
         findings = empty_table(self.spark, "exam_year int")
-        for year in list_names(self.spark, f"{self.path}/years"):
-            for run in list_names(self.spark, f"{self.path}/years/{year}")[-1:]:
-                rows = only_years(self.spark.read.parquet(f"{self.path}/runs/{run}"), [int(year)])
-                findings = findings.unionByName(rows, allowMissingColumns=True)
+        for folder, years in self.years_by_folder().items():
+            rows = only_years(self.spark.read.parquet(folder), years)
+            findings = findings.unionByName(rows, allowMissingColumns=True)
         return findings

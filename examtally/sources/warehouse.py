@@ -1,35 +1,83 @@
 """The layout of the output folder that loads write and reports read."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
-from examtally.folders import work_folder
+from examtally.errors import DataError, EmptyDeliveryError
+from examtally.folders import empty_table, work_folder
 from examtally.session import run_together
 from examtally.sources.findings import Findings
+from examtally.sources.runs import Runs
 from examtally.sources.year_table import YearTable
 
-_TABLE_SCHEMAS = {
+_BASE_SCHEMAS = {
     "candidates": schemas.CANDIDATES,
-    "tagged_candidates": schemas.TAGGED_CANDIDATES,
-    "registry": schemas.SCHOOL_REGISTRY,
     "schools": schemas.SCHOOLS,
+    "patched_registry": schemas.PATCHED_REGISTRY,
+    "registry": schemas.SCHOOL_REGISTRY,
+}
+_DERIVED_SCHEMAS = {
+    "tagged_candidates": schemas.TAGGED_CANDIDATES,
     "report": schemas.REPORT,
     "county_report": schemas.COUNTY_REPORT,
 }
 
 
+class Load:
+    """The base tables as one run wrote them. Nobody reads them until the load is committed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.candidates = self.table("candidates")
+        self.schools = self.table("schools")
+        self.patched_registry = self.table("patched_registry")
+        self.registry = self.table("registry")
+
+    def table(self, name: str) -> YearTable:
+        """The load's table of that name."""
+        return YearTable(self.spark, f"{self.folder}/{name}", _BASE_SCHEMAS[name])
+
+
+@dataclass(frozen=True)
+class BaseTable:
+    """A table that has each year from the last load committed for it."""
+
+    loads: Runs
+    name: str
+
+    def _parts(self, years: Sequence[int] | None) -> list[tuple[YearTable, list[int]]]:
+        by_folder = self.loads.years_by_folder(years).items()
+        return [(Load(self.loads.spark, folder).table(self.name), own) for folder, own in by_folder]
+
+    def years(self) -> list[int]:
+        """The years that have rows."""
+        return sorted(year for part, own in self._parts(None) for year in {*own} & {*part.years()})
+
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given years, or of all. Other years' files are not opened."""
+        parts = [part.read(own) for part, own in self._parts(years) if part.years()]
+        if not parts:
+            return empty_table(self.loads.spark, _BASE_SCHEMAS[self.name])
+        return reduce(DataFrame.union, parts)
+
+
 class Warehouse:
     """The stored tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._loads = Runs(spark, f"{root}/loads")
         self.candidates = self.table("candidates")
-        self.tagged_candidates = self.table("tagged_candidates")
-        self.registry = self.table("registry")
         self.schools = self.table("schools")
+        self.patched_registry = self.table("patched_registry")
+        self.registry = self.table("registry")
+        self.tagged_candidates = self.table("tagged_candidates")
         self.report = self.table("report")
         self.county_report = self.table("county_report")
         self.export_path = f"{root}/export"
@@ -39,9 +87,30 @@ class Warehouse:
         """An empty warehouse in the shared work area, for a run that only wants the result."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> YearTable:
-        """The stored table of that name."""
-        return YearTable(self.spark, f"{self.root}/{name}", _TABLE_SCHEMAS[name])
+    def table(self, name: str) -> BaseTable | YearTable:
+        """The stored table of that name. Base tables change only through a load."""
+        if name in _BASE_SCHEMAS:
+            return BaseTable(self._loads, name)
+        return YearTable(self.spark, f"{self.root}/{name}", _DERIVED_SCHEMAS[name])
+
+    def begin_load(self) -> Load:
+        """Empty base tables, to be filled and then committed."""
+        return Load(self.spark, self._loads.begin())
+
+    def commit(self, load: Load, years: Sequence[int]) -> None:
+        """Switch the given years of all base tables over to a load, each year in one step."""
+        self._loads.commit(load.folder, years)
+
+    def loaded_years(self) -> list[int]:
+        """The years for which a load has been committed."""
+        return sorted(self._loads.latest())
+
+    def loads_of(self, years: Sequence[int]) -> dict[int, Load]:
+        """The load that counts for each of the years. It is an error if one has none."""
+        folders = self._loads.latest()
+        if missing := [year for year in years if year not in folders]:
+            raise DataError(f"{self.root} has no loaded results for {missing}")
+        return {year: Load(self.spark, folders[year]) for year in years}
 
     def quarantine(self, name: str) -> Findings:
         """Input that was set aside, with a reason for each row."""
@@ -60,13 +129,23 @@ def scan_year(spark: SparkSession, root: str, table: str, year: int) -> DataFram
 def write_tables(
     schools: DataFrame, candidates: DataFrame, root: str, years: Sequence[int]
 ) -> None:
-    """Replace the given years of both base tables."""
+    """Replace the given years of both base tables, or change neither.
+
+    If either table has no rows for a year that is stored, nothing is replaced and
+    :class:`EmptyDeliveryError` is raised.
+    """
     warehouse = Warehouse(schools.sparkSession, root)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.schools.replace(schools, years),
-        lambda: warehouse.candidates.replace(candidates, years),
-    )
+    load = warehouse.begin_load()
+
+    def write_schools() -> None:
+        load.schools.replace(schools, years)
+        load.patched_registry.replace(load.schools.read().drop("present", "absent"), years)
+
+    run_together(warehouse.spark, write_schools, lambda: load.candidates.replace(candidates, years))
+    complete = {*load.schools.years()} & {*load.candidates.years()}
+    if emptied := sorted(({*years} & {*warehouse.loaded_years()}) - complete):
+        raise EmptyDeliveryError(f"schools or candidates of {emptied} are missing; {root} is kept")
+    warehouse.commit(load, years)
 
 
 def write_report_table(report: DataFrame, root: str, years: Sequence[int]) -> None:
