@@ -1,31 +1,51 @@
 """A load that commits county by county and can be restarted at any point."""
 
+import math
 import uuid
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
-from examtally.folders import empty_table, list_names, write_marker
+from examtally.folders import empty_table, list_names, work_folder, write_marker
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import county_totals
 from examtally.operators.skew import salted_join
-from examtally.operators.years import list_years, only_years
-from examtally.session import run_together
 
 _LEDGER = (
     "exam_year int, county string, run_no int, stored_rows bigint, present bigint, "
     f"grade_sum {schemas.MARK_TOTAL}"
 )
 
+# A failure costs the counties of one batch. More batches lose less and take more jobs.
+BATCHES = 6
+
+
+def _folder_name() -> Column:
+    """A county's folder. Hashing gives every spelling a valid name."""
+    return F.md5(or_empty("county"))
+
+
+def _write_by_county(candidates: DataFrame, path: str) -> DataFrame:
+    named = candidates.withColumn("county_key", _folder_name())
+    named.hint("rebalance", "county_key").write.parquet(path, partitionBy="county_key")
+    return candidates.sparkSession.read.schema(named.schema).parquet(path)
+
+
+def partition_by_county(candidates: DataFrame) -> DataFrame:
+    """The candidates computed once and stored so that a load reads each county only once."""
+    return _write_by_county(candidates, f"{work_folder(candidates.sparkSession, 'counties')}/rows")
+
 
 class CountyStore:
     """Candidates stored in units of one year and county, with a ledger of the committed units.
 
-    An attempt writes whole units and their ledger rows to a new folder, and commits them by
-    leaving a marker. Folders without a marker are never read, so a unit is either stored once
-    and completely, or still to do. One run at a time may write to a store.
+    An attempt writes a batch of counties and their ledger rows to a new folder, and commits them
+    one by one by leaving a marker. What has no marker is never read, so a unit is either stored
+    once and completely, or still to do. One run at a time may write to a store.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,34 +60,57 @@ class CountyStore:
         """One row per committed unit: the run that stored it, and totals of the stored rows."""
         return self._committed("ledger", _LEDGER)
 
-    def load(self, candidates: DataFrame, run_no: int) -> list[int]:
-        """Store the units that are not committed yet, and return the years that had any.
+    def load(
+        self,
+        candidates: DataFrame,
+        run_no: int,
+        *,
+        batches: int = BATCHES,
+        should_stop: Callable[[str], bool] = lambda county: False,
+    ) -> list[str]:
+        """Store the units that are not committed yet, in order of county; return those counties.
 
-        ``candidates`` must hold each of its units completely; ``run_no`` only labels them in the
-        ledger. Each year is an attempt of its own, so a failure costs no more than that year.
+        ``candidates`` must hold each of its units completely. It is read once per batch, so it
+        should come from :func:`partition_by_county`. ``run_no`` only labels units in the ledger.
+        ``should_stop`` is asked before each commit, so that a run can end at a deadline.
         """
-        done = self.ledger().select("exam_year", F.col("county").alias("unit"))
-        offered = candidates.withColumn("unit", or_empty("county"))
-        pending = salted_join(
-            offered, done, ["exam_year", "unit"], "left_anti", spread_by=["candidate_id"]
-        ).drop("unit")
-
-        years = list_years(pending)
-        attempts = (partial(self._commit, only_years(pending, [year]), run_no) for year in years)
-        run_together(self.spark, *attempts)
-        return years
-
-    def _commit(self, candidates: DataFrame, run_no: int) -> None:
+        if "county_key" not in candidates.columns:
+            candidates = candidates.withColumn("county_key", _folder_name())
+        unit = ["exam_year", "county_key"]
+        done = self.ledger().select("exam_year", _folder_name().alias("county_key"))
+        pending = salted_join(candidates, done, unit, "left_anti", spread_by=["candidate_id"])
+        counties = sorted(pending.select(or_empty("county"), "county_key").distinct().collect())
+
+        committed, size = [], max(math.ceil(len(counties) / batches), 1)
+        for start in range(0, len(counties), size):
+            batch = counties[start : start + size]
+            rows = pending.where(F.col("county_key").isin([key for _, key in batch]))
+            attempt = self._attempt(rows, run_no)
+            for county, key in batch:
+                if should_stop(county):
+                    return committed
+                write_marker(self.spark, f"{self.root}/committed/{attempt}.{key}")
+                committed.append(county)
+        return committed
+
+    def _attempt(self, candidates: DataFrame, run_no: int) -> str:
         attempt = f"run-{run_no}-{uuid.uuid4().hex}"
         folder = f"{self.root}/attempts/{attempt}"
-        candidates.write.parquet(f"{folder}/candidates")
-        stored = self.spark.read.schema(schemas.CANDIDATES).parquet(f"{folder}/candidates")
-        county_totals(stored).withColumn("run_no", F.lit(run_no)).write.parquet(f"{folder}/ledger")
-        write_marker(self.spark, f"{self.root}/committed/{attempt}")
+        totals = county_totals(_write_by_county(candidates, f"{folder}/candidates"))
+        labels = {"run_no": F.lit(run_no), "county_key": _folder_name()}
+        totals.withColumns(labels).write.parquet(f"{folder}/ledger")
+        return attempt
 
     def _committed(self, table: str, schema: str) -> DataFrame:
-        attempts = list_names(self.spark, f"{self.root}/committed")
-        if not attempts:
-            return empty_table(self.spark, schema)
-        folders = (f"{self.root}/attempts/{attempt}/{table}" for attempt in attempts)
-        return self.spark.read.schema(schema).parquet(*folders)
+        keys_by_attempt = defaultdict(list)
+        for marker in list_names(self.spark, f"{self.root}/committed"):
+            attempt, key = marker.split(".")
+            keys_by_attempt[attempt].append(key)
+        reader = self.spark.read.schema(f"{schema}, county_key string")
+        parts = (
+            reader.parquet(f"{self.root}/attempts/{attempt}/{table}")
+            .where(F.col("county_key").isin(keys))
+            .drop("county_key")
+            for attempt, keys in keys_by_attempt.items()
+        )
+        return reduce(DataFrame.union, parts, empty_table(self.spark, schema))
