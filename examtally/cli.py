@@ -14,13 +14,14 @@ from examtally.models.appeal_gain import predict_appeal_gain
 from examtally.models.linkage import link_recoded_schools
 from examtally.models.profiles import cluster_school_profiles
 from examtally.operators.series import dashboard_charts
-from examtally.plans.county_load import CountyStore
+from examtally.plans.county_load import CountyStore, partition_by_county
 from examtally.plans.exam_data import ExamData
 from examtally.plans.extracts import extract_scope, store_area_tags
 from examtally.plans.ingest import Delivery, ingest
 from examtally.plans.load import load_tables
-from examtally.plans.merge import merged_results, refresh_report
+from examtally.plans.merge import merged_results
 from examtally.plans.publish import publish
+from examtally.plans.refresh import refresh_report
 from examtally.plans.reporting import build_county_report, build_report, export_report
 from examtally.plans.strict_load import load_years_strictly
 from examtally.registry.history import SchoolHistory
@@ -58,6 +59,10 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "folder in which Parquet files of the feed arrive"},
     "--years": {"required": True, "type": int, "nargs": "+", "metavar": "YEAR"},
     "--year": {"required": True, "type": int},
+    "--allow-incomplete": {
+        "action": "store_true",
+        "help": "load a new year even if its registry or all its results are missing",
+    },
     "--run-id": {"help": "give the id of a stopped run to finish it"},
     "--run-no": {"required": True, "type": int, "help": "labels this run's counties in the ledger"},
     "--counties-in": {"help": "folder whose counties.csv or .parquet replaces the built-in list"},
@@ -75,43 +80,44 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     run_id = options.run_id or uuid.uuid4().hex
     print(f"run id: {run_id}", flush=True)
     delivery = Delivery.from_folder(spark, options.source, options.years)
-    publish(delivery, options.years, options.output, run_id)
+    allowed = options.allow_incomplete
+    publish(delivery, options.years, options.output, run_id, allow_incomplete=allowed)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load delivered files into the schools and candidates tables."""
     delivery = Delivery.from_folder(spark, options.source, options.years)
-    ingest(delivery, options.years, options.output)
+    ingest(delivery, options.years, options.output, allow_incomplete=options.allow_incomplete)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load raw tables into the schools and candidates tables."""
-    load_tables(Warehouse(spark, options.output), ExamData(spark, options.data), options.years)
+    data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
+    load_tables(warehouse, data, options.years, allow_incomplete=options.allow_incomplete)
 
 
 def _load_strictly(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load only those years of the raw tables that have no null or repeated key."""
-    data = ExamData(spark, options.data)
-    return load_years_strictly(Warehouse(spark, options.output), data.records, data.entries)
+    data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
+    return load_years_strictly(warehouse, data.records, data.entries, data.patched)
 
 
 def _load_counties(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the candidates of those counties that earlier runs have not committed."""
     store = CountyStore(spark, options.output)
-    store.load(ExamData(spark, options.data).candidates, options.run_no)
+    store.load(partition_by_county(ExamData(spark, options.data).candidates), options.run_no)
     return store.ledger()
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge the feed of updates into a result store, which the first run fills from the lists."""
+    """Merge the feed of updates into a result store, after any year's list that it lacks."""
     return merged_results(ExamData(spark, options.data), options.output)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Refresh the stored report with the feed of updates and list the changed entities."""
+    """Apply the feed of updates to the stored report and its export, and list what changed."""
     data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
-    merged = merged_results(data)
-    return refresh_report(warehouse, merged, data.patched, data.counties, options.years)
+    return refresh_report(warehouse, data.updates, data.counties, options.years)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -182,9 +188,9 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "publish": (_publish, ["--source", "--output", "--years", "--run-id"]),
-    "ingest": (_ingest, ["--source", "--output", "--years"]),
-    "load": (_load, ["--data", "--output", "--years"]),
+    "publish": (_publish, ["--source", "--output", "--years", "--run-id", "--allow-incomplete"]),
+    "ingest": (_ingest, ["--source", "--output", "--years", "--allow-incomplete"]),
+    "load": (_load, ["--data", "--output", "--years", "--allow-incomplete"]),
     "load-strictly": (_load_strictly, ["--data", "--output", "--save"]),
     "load-counties": (_load_counties, ["--data", "--output", "--run-no", "--save"]),
     "merge": (_merge, ["--data", "--output", "--save"]),

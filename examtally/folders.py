@@ -1,7 +1,9 @@
 """Folders on the cluster's shared file system, and intermediate tables kept in them."""
 
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,14 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def date_in_order(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Give files modification times that rise by a second, which is the order streams read in."""
+    now = int(time.time())
+    for age, name in enumerate(reversed(names)):
+        file_system, location = _resolve(spark, f"{folder}/{name}")
+        file_system.setTimes(location, (now - age) * 1000, -1)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

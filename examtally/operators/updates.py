@@ -54,7 +54,6 @@ def unrevised(first: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("published_at"),
         F.lit(None).cast("bigint").alias("update_id"),
         F.lit(False).alias("is_withdrawn"),
-        F.lit(True).alias("in_base"),
         F.when(F.lit(False), F.struct(*_TOTALLED)).alias("replaced"),
     )
 
@@ -67,7 +66,6 @@ def revise(results: DataFrame, updates: DataFrame) -> DataFrame:
     """
     known = results.select(
         *CANDIDATE_KEY,
-        "in_base",
         F.struct(*VERSION).alias("known_version"),
         _counted_as().alias("replaced"),
     )
@@ -81,7 +79,6 @@ def revise(results: DataFrame, updates: DataFrame) -> DataFrame:
             *MARKS,
             *VERSION,
             is_withdrawal().alias("is_withdrawn"),
-            F.coalesce("in_base", F.lit(False)).alias("in_base"),
             "replaced",
         )
     )

@@ -1,30 +1,31 @@
-"""Keeping stored results, and the report built from them, in step with republished results."""
+"""Keeping stored results in step with republished results."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
-from examtally.domain import CANDIDATE_KEY, ENTITY_KEY, MARKS
-from examtally.folders import materialize, work_folder
-from examtally.operators.candidates import IDENTITY, as_candidates, split_records
-from examtally.operators.reports import REPORT_COLUMNS, entity_report
+from examtally.domain import CANDIDATE_KEY, MARKS
+from examtally.folders import work_folder
+from examtally.operators.candidates import IDENTITY, split_records
+from examtally.operators.dedupe import first_per_key
 from examtally.operators.updates import keyless_updates, revise, unrevised
-from examtally.operators.years import distinct_years, list_years, only_years
+from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
-from examtally.plans.reporting import reported_warehouse
 from examtally.session import run_together
+from examtally.sources.commit_log import BY_CANDIDATE, CommitLog
+from examtally.sources.findings import Findings
 from examtally.sources.keyed_table import KeyedTable
-from examtally.sources.warehouse import Warehouse
+from examtally.sources.warehouse import Load
 
-_STORED_RESULT = (
+_REVISION = (
     f"{schemas.RESULT}, published_at timestamp, update_id bigint, is_withdrawn boolean, "
-    f"in_base boolean, replaced struct<county: string, school_id: bigint, mev: {schemas.MARK}>"
+    f"replaced struct<county: string, school_id: bigint, mev: {schemas.MARK}>"
 )
 
-BASE_VERSION = 0
+# Lists arrive once a year, so they stay few enough never to be folded together.
+_LISTS_PER_FOLD = 100
 
 
 def update_quarantine(spark: SparkSession, root: str) -> KeyedTable:
@@ -34,98 +35,86 @@ def update_quarantine(spark: SparkSession, root: str) -> KeyedTable:
 
 
 class ResultStore:
-    """Each candidate's current result: the base lists with all merged updates applied.
+    """Each candidate's current result: the yearly lists with all merged updates applied.
 
-    A merge writes only the candidates that it changes, and an update applies only if it is newer
-    than the stored result. Merges can therefore be repeated or reordered freely.
+    The ``lists`` never change. ``revisions`` holds the newest update of each candidate who has
+    one, so merges can be repeated or reordered freely, and may even precede their year's list.
+    Both are partitioned by year and candidate, and a merge opens only the partitions it names.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = KeyedTable(
-            spark, f"{root}/results", _STORED_RESULT, CANDIDATE_KEY, by_year=True
+        layout = {"partitions": BY_CANDIDATE}
+        self.lists = CommitLog(
+            spark, f"{root}/lists", schemas.RESULT, fold_every=_LISTS_PER_FOLD, **layout
         )
+        self.revisions = KeyedTable(spark, f"{root}/results", _REVISION, CANDIDATE_KEY, **layout)
         self.rejected_updates = update_quarantine(spark, root)
-        self.rejected_records = KeyedTable(
-            spark,
-            f"{root}/quarantine/records",
-            f"{schemas.CANDIDATE_RESULTS}, reason string",
-            ["record_id"],
-        )
+        self.rejected_records = Findings(spark, f"{root}/quarantine/records")
+
+    @classmethod
+    def of_load(cls, load: Load, year: int) -> "ResultStore":
+        """The store for updates to a loaded year. Loading the year again starts a new one."""
+        return cls(load.spark, f"{load.folder}/updates/{year}")
+
+    def store_lists(self, results: DataFrame, years: Sequence[int]) -> None:
+        """Store those years that the store lacks, from a table with one row per candidate."""
+        if missing := sorted({*years} - {*self.lists.years()}):
+            self.lists.append(only_years(results, missing), self.lists.next_version())
 
     def store_base(self, records: DataFrame) -> None:
-        """Start an empty store with the result lists. A store with any content is left alone."""
-        tables = (self.table, self.rejected_records)
-        empty = [table for table in tables if table.next_version() == BASE_VERSION]
-        if not empty:
+        """Store each year of the records that is not stored yet, and quarantine its bad keys."""
+        years = sorted({*list_years(records)} - {*self.rejected_records.latest()})
+        if not years:
             return
-        first, rejected = split_records(records)
-        writes = (
-            partial(table.replace, rows, BASE_VERSION)
-            for table, rows in zip(tables, (unrevised(first), rejected))
-            if table in empty
+        first, rejected = split_records(only_years(records, years))
+        findings = self.rejected_records.begin()
+        run_together(
+            self.spark,
+            lambda: self.store_lists(first, years),
+            lambda: rejected.write.parquet(findings),
         )
-        run_together(self.spark, *writes)
+        self.rejected_records.commit(findings, years)
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply updates as the given version, by default the next, and return the revised rows.
+    def known_results(self, updates: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored result, withdrawn or not, of each candidate that the updates name."""
+        named = updates.select(*CANDIDATE_KEY).distinct()
+        listed = unrevised(self.lists.read_near(updates).join(named, CANDIDATE_KEY, "left_semi"))
+        if before == 0:
+            return listed
+        either = listed.unionByName(self.revisions.lookup(updates, before))
+        return first_per_key(either, CANDIDATE_KEY, [F.desc_nulls_last("update_id")])
 
-        Only the years that the updates name are read.
-        """
-        version = self.table.next_version() if version is None else version
+    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Apply updates as the given version, by default the next, and return the revised rows."""
+        version = self.revisions.next_version() if version is None else version
         quarantine = self.rejected_updates
 
         def apply() -> DataFrame:
-            known = only_years(self.table.lookup(updates, before=version), list_years(updates))
-            return self.table.upsert(revise(known, updates), version)
+            revised = revise(self.known_results(updates, before=version), updates)
+            return self.revisions.upsert(revised, version)
 
         def set_aside() -> None:
             quarantine.upsert(keyless_updates(updates), quarantine.next_version())
 
         return run_together(self.spark, apply, set_aside)[0]
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def current(self) -> DataFrame:
         """The candidates who are not withdrawn, with the ``action`` that produced their row."""
-        action = (
-            F.when(F.col("update_id").isNull(), "kept")
-            .when(F.col("in_base"), "updated")
-            .otherwise("inserted")
+        lists, revisions = self.lists.read(), self.revisions.read()
+        has_updates = F.col("exam_year").isin(self.revisions.years())
+        exposed = lists.where(has_updates)
+        kept = exposed.join(revisions, CANDIDATE_KEY, "left_anti").unionByName(
+            lists.where(~has_updates)
         )
-        remaining = self.table.read(before).where(~F.col("is_withdrawn"))
-        return remaining.select(*IDENTITY, *MARKS, action.alias("action"), "update_id")
-
-
-def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The key of each entity that differs, with ``change``: added, changed or removed."""
-    content = F.struct(*(name for name in REPORT_COLUMNS if name not in ENTITY_KEY))
-    old, new = F.col("old"), F.col("new")
-    both = before.select(*ENTITY_KEY, content.alias("old")).join(
-        after.select(*ENTITY_KEY, content.alias("new")), ENTITY_KEY, "full"
-    )
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return both.where(~old.eqNullSafe(new)).select(*ENTITY_KEY, change.alias("change"))
-
-
-def refresh_report(
-    warehouse: Warehouse,
-    results: DataFrame,
-    patched: DataFrame,
-    counties: DataFrame,
-    years: Sequence[int],
-) -> DataFrame:
-    """Bring the given years of the stored report in line with ``results``; return the changes.
-
-    Any one grade can move a national cutoff, so a year with updates is recomputed in full. It is
-    written only if some entity differs, so repeating a refresh leaves every file as it is.
-    """
-    before = warehouse.report.read(years)
-    candidates = as_candidates(only_years(results, years))
-    candidates = materialize(candidates.select("exam_year", "county", "school_id", "grade"), "now")
-    report = entity_report(candidates, patched, counties, distinct_years(before, candidates))
-    after = materialize(report, "report")
-    changes = materialize(compare_reports(before, after), "changes")
-    warehouse.report.replace(after, list_years(changes))
-    return changes
+        replaced = exposed.join(revisions, CANDIDATE_KEY, "left_semi").select(
+            *CANDIDATE_KEY, F.lit("updated").alias("action")
+        )
+        revised = revisions.where(~F.col("is_withdrawn")).join(replaced, CANDIDATE_KEY, "left")
+        everybody = revised.fillna({"action": "inserted"}).unionByName(
+            kept.withColumn("action", F.lit("kept")), allowMissingColumns=True
+        )
+        return everybody.select(*IDENTITY, *MARKS, "action", "update_id")
 
 
 def merged_results(data: ExamData, root: str | None = None) -> DataFrame:
@@ -139,15 +128,3 @@ def merged_results(data: ExamData, root: str | None = None) -> DataFrame:
 def run_merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after inserting new, replacing corrected and deleting withdrawn ones."""
     return merged_results(ExamData(spark, data_dir))
-
-
-def run_refresh_report_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report after the feed was merged, with what happened to each entity."""
-    data = ExamData(spark, data_dir)
-    warehouse, results = run_together(
-        spark, lambda: reported_warehouse(data), lambda: merged_results(data)
-    )
-    years = list_years(data.updates)
-    changes = refresh_report(warehouse, results, data.patched, data.counties, years)
-    refreshed = warehouse.report.read().join(changes, ENTITY_KEY, "left")
-    return refreshed.select(*REPORT_COLUMNS, F.coalesce("change", F.lit("same")).alias("change"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examtally.folders import exists, write_marker
 from examtally.operators.entities import shadowed_entities
 from examtally.operators.reports import (
     county_report,
@@ -14,20 +15,45 @@ from examtally.operators.reports import (
 from examtally.operators.years import distinct_years, year_table
 from examtally.plans.exam_data import ExamData
 from examtally.plans.load import loaded_warehouse
+from examtally.plans.merge import ResultStore
 from examtally.session import run_together
 from examtally.sources.report_json import scan_report_json, write_report_json
-from examtally.sources.warehouse import Warehouse, write_report_table
+from examtally.sources.warehouse import Load, Warehouse, write_report_table
+
+
+def _report_marker(load: Load, year: int) -> str:
+    return f"{load.folder}/reported/{year}"
 
 
 def build_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:
-    """Replace the given years of the main report."""
-    candidates, schools = warehouse.candidates.read(years), warehouse.schools.read(years)
+    """Replace the given years of the main report, counting all updates merged since their load."""
+    loads = warehouse.loads_of(years)
+    stores = {year: ResultStore.of_load(load, year) for year, load in loads.items()}
+    revised = [year for year in years if stores[year].revisions.next_version()]
+    as_loaded = [year for year in years if year not in revised]
+    candidates, schools = warehouse.candidates.read(as_loaded), warehouse.schools.read(as_loaded)
+    for year in revised:
+        current = stores[year].current().withColumnRenamed("mev", "grade")
+        candidates = candidates.unionByName(current, allowMissingColumns=True)
+        registered = loads[year].patched_registry.read([year])
+        schools = schools.unionByName(registered, allowMissingColumns=True)
+
     report = entity_report(candidates, schools, counties, year_table(warehouse.spark, years))
     write_report_table(report, warehouse.root, years)
+    for year, load in loads.items():
+        write_marker(warehouse.spark, _report_marker(load, year))
+
+
+def unreported_years(warehouse: Warehouse, years: Sequence[int]) -> list[int]:
+    """Those of the years whose stored report is missing or older than their stored candidates."""
+    with_rows = {*warehouse.candidates.years(), *warehouse.report.years()}
+    loads = warehouse.loads_of([year for year in years if year in with_rows]).items()
+    return [year for year, load in loads if not exists(load.spark, _report_marker(load, year))]
 
 
 def build_county_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:
-    """Replace the given years of the county report."""
+    """Replace the given years of the county report, from the lists as they were loaded."""
+    years = list(warehouse.loads_of(years))
     candidates, schools = warehouse.candidates.read(years), warehouse.schools.read(years)
     report = county_report(candidates, schools, counties, year_table(warehouse.spark, years))
     warehouse.county_report.replace(report, years)

@@ -1,20 +1,36 @@
 """Numbered Parquet writes that count either completely or not at all."""
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examtally.folders import empty_table, list_names, write_marker
+from examtally.functions.rules import all_of
+from examtally.sources.year_table import stored_years
 
 # An append has tier 0, and folding commits raises their tier by one. A snapshot outranks all.
 SNAPSHOT_TIER = 99
 
+# More buckets let a small batch skip more of a large table, at the price of more files.
+KEY_BUCKETS = 16
+
+
+def key_buckets(key: str, count: int = KEY_BUCKETS) -> dict[str, str]:
+    """A partitioning by the hash of an SQL expression.
+
+    The count is part of its name, so commits from before a change of the count are read whole.
+    """
+    return {f"bucket_of_{count}": f"int(pmod(xxhash64({key}), {count}))"}
+
+
+BY_CANDIDATE = {"exam_year": "exam_year", **key_buckets("candidate_id")}
+
 
 class Commit(NamedTuple):
     """A finished write that stands for all versions from ``since`` to ``version``."""
@@ -32,14 +48,15 @@ class CommitLog:
     Every write goes to a new folder and counts only once its marker exists, so a stop at any
     moment leaves the table as it was. Writing a committed version again does nothing. Each run
     of ``fold_every`` commits of one tier is folded into one, so reads open few folders while a
-    row is rewritten only a few times. ``by_year`` partitions each write by exam year.
+    row is rewritten only a few times. ``partitions`` names the subfolders of each write, and
+    gives the SQL expression of each, which must be an int that is never null.
     """
 
     spark: SparkSession
     path: str
     schema: str
     _: KW_ONLY
-    by_year: bool = False
+    partitions: Mapping[str, str] = field(default_factory=dict)
     fold_every: int = 8
 
     def next_version(self) -> int:
@@ -50,6 +67,25 @@ class CommitLog:
         """The table as it is, or as it was ``before`` a version."""
         return self._combine(self._current(before))
 
+    def years(self) -> list[int]:
+        """The years with rows, if the table is partitioned by year first."""
+        folders = (f"{self.path}/{commit.folder}" for commit in self._current())
+        return sorted({year for folder in folders for year in stored_years(self.spark, folder)})
+
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """What was written, with its ``_version``, to the partitions in which ``rows`` belong."""
+        commits = self._current(before)
+        if not (commits and self.partitions):
+            return self._scan(commits)
+        values = rows.agg(*(F.collect_set(F.expr(sql)) for sql in self.partitions.values())).first()
+        wanted = zip(map(F.col, self.partitions), values)
+        return self._scan(commits, *(folder.isNull() | folder.isin(own) for folder, own in wanted))
+
+    def appended(self, since: int) -> DataFrame:
+        """The rows that were added as a version or later, exactly as each version added them."""
+        appends = [each for each in self._commits() if each.tier == 0 and each.version >= since]
+        return self._scan(appends).drop("_version")
+
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add rows as a version, and return that version's rows as stored."""
         commit = self._write(rows, version, tier=0, since=version)
@@ -67,25 +103,31 @@ class CommitLog:
         """The rows that can stand for consecutive commits."""
         return self._scan(commits).drop("_version")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """All rows of some commits, each with its commit's ``_version``."""
+    def _scan(self, commits: Sequence[Commit], *conditions: Column) -> DataFrame:
+        """The rows of some commits that meet all conditions, each with its ``_version``."""
         if not commits:
             return empty_table(self.spark, f"{self.schema}, _version int")
         schema = StructType.fromDDL(self.schema)
-        reader = self.spark.read.schema(schema)
+        derived = "".join(f", {name} int" for name in self.partitions if name not in schema.names)
+        reader = self.spark.read.schema(self.schema + derived)
         parts = (
-            reader.parquet(f"{self.path}/{each.folder}").withColumn("_version", F.lit(each.version))
+            reader.parquet(f"{self.path}/{each.folder}")
+            .where(all_of(conditions))
+            .select(*schema.names, F.lit(each.version).alias("_version"))
             for each in commits
         )
-        return reduce(DataFrame.unionByName, parts).select(*schema.names, "_version")
+        return reduce(DataFrame.union, parts)
 
     def _write(self, rows: DataFrame, version: int, tier: int, since: int) -> Commit:
         for commit in self._commits():
             if (commit.version, commit.tier) == (version, tier):
                 return commit
         folder = f"{version:09d}-{tier:02d}-{since:09d}-{uuid.uuid4().hex}"
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy="exam_year" if self.by_year else None)
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.partitions:
+            placed = rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
+            rows = placed.hint("rebalance", *self.partitions)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(self.partitions))
         write_marker(self.spark, f"{self.path}/committed/{folder}")
         return Commit(version, tier, since, folder)
 

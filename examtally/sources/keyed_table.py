@@ -6,8 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from examtally.functions.rules import all_of
 from examtally.sources.commit_log import Commit, CommitLog
-from examtally.sources.year_table import stored_years
+
+
+def _matching(rows: DataFrame, keys: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in by))
+    return rows.join(wanted, all_of(F.expr(f"{name} <=> _wanted_{name}") for name in by), how)
 
 
 @dataclass(frozen=True)
@@ -15,8 +21,8 @@ class KeyedTable(CommitLog):
     """A commit log in which a later row replaces the earlier rows of its key.
 
     ``newest_by`` names columns whose highest values win regardless of the order of writing.
-    Rows for which the SQL condition ``deleted_when`` holds remove their key. With ``by_year``,
-    the exam year must be part of the key.
+    Rows for which the SQL condition ``deleted_when`` holds remove their key. Any ``partitions``
+    must depend on the key alone.
     """
 
     key: Sequence[str]
@@ -27,35 +33,39 @@ class KeyedTable(CommitLog):
         """The current row of each key, or the one from ``before`` a version."""
         return super().read(before).where(~F.expr(self.deleted_when))
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """As :meth:`read`, for the keys that occur in ``keys``. Few keys cause no large shuffle."""
-        commits = self._current(before)
-        rows = self._scan(commits)
-        wanted = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        return self._newest(wanted.select(*rows.columns), commits).where(~F.expr(self.deleted_when))
+    def lookup(
+        self, keys: DataFrame, before: int | None = None, by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """As :meth:`read`, for the keys that occur in ``keys``, or for their part ``by``.
+
+        Only the partitions of those keys are opened, and only the rows found are shuffled.
+        """
+        by = by or self.key
+        found = _matching(self.read_near(keys, before), keys.select(*by).distinct(), by, "semi")
+        return self._newest(found, len(self._current(before))).where(~F.expr(self.deleted_when))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert, replace or delete keys, each given once; return the version's stored rows."""
         return self.append(rows, version)
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        """The newest row of each key. Years that only the oldest commit has are not shuffled."""
-        rows = self._scan(commits)
-        if len(commits) < 2 or not self.by_year:
-            return self._newest(rows, commits)
-        folders = (f"{self.path}/{commit.folder}" for commit in commits[1:])
-        years = {year for folder in folders for year in stored_years(self.spark, folder)}
-        is_touched = F.col("exam_year").isin(years)
-        untouched = rows.where(~is_touched).drop("_version")
-        return self._newest(rows.where(is_touched), commits).union(untouched)
-
-    def _newest(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        """Of rows from some commits, those that no other row outdates.
+        """The newest row of each key. The oldest and largest commit is filtered, not sorted."""
+        if len(commits) < 2:
+            return super()._combine(commits)
+        oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
+        unchanged = _matching(oldest, later, self.key, "anti").drop("_version")
+        if not self.newest_by:
+            return unchanged.union(self._newest(later, len(commits) - 1))
+        contested = later.union(_matching(oldest, later, self.key, "semi"))
+        return unchanged.union(self._newest(contested, len(commits)))
+
+    def _newest(self, rows: DataFrame, n_commits: int) -> DataFrame:
+        """Of rows from so many commits, those that no other row outdates.
 
         A key occurs once per commit at most. Filtering on a rank would make Spark sort the rows
         before the shuffle as well, to drop copies that are not there.
         """
-        if len(commits) < 2:
+        if n_commits < 2:
             return rows.drop("_version")
         oldest_first = Window.partitionBy(*self.key).orderBy(*self.newest_by, "_version")
         followed = rows.withColumn("_next", F.lead("_version").over(oldest_first))

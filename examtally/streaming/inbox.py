@@ -23,13 +23,14 @@ def first_deliveries(updates: DataFrame, earlier: DataFrame) -> DataFrame:
 class Inbox:
     """Every update that a job has seen, once, with the columns that the job needs."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.log = CommitLog(spark, f"{root}/inbox", schema)
+    def __init__(self, spark: SparkSession, root: str, schema: str, **partitions: str):
+        self.log = CommitLog(spark, f"{root}/inbox", schema, partitions=partitions)
 
-    def earlier(self, batch_id: int) -> DataFrame:
-        """The updates that were admitted before a batch."""
-        return self.log.read(before=batch_id)
+    def earlier(self, batch_id: int, near: DataFrame) -> DataFrame:
+        """The updates admitted before a batch, from the partitions in which ``near`` belongs."""
+        return self.log.read_near(near, before=batch_id).drop("_version")
 
     def admit(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those updates of a batch that no earlier batch had."""
-        return self.log.append(first_deliveries(updates, self.earlier(batch_id)), batch_id)
+        unseen = first_deliveries(updates, self.earlier(batch_id, near=updates))
+        return self.log.append(unseen, batch_id)

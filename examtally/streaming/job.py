@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to replay an archive."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examtally import schemas
-from examtally.folders import work_folder
+from examtally.folders import date_in_order, list_names, work_folder
+from examtally.operators.skew import shuffle_partitions
 from examtally.plans.exam_data import ExamData
 
 
@@ -54,17 +56,16 @@ class StreamingJob(ABC):
 def replay(job: StreamingJob, archive: DataFrame, deliveries: int = 3) -> DataFrame:
     """Backfill a new job from an archive and return its result.
 
-    The archive lands in order of arrival, in deliveries of about equal size. The job runs after
-    each and resumes from its checkpoint, exactly as it does under a scheduler.
+    The archive is written once, in order of arrival, and then streamed in about ``deliveries``
+    batches of equal size.
     """
-    landing = work_folder(job.spark, "landing")
-    arrivals = job.watch(landing)
-
-    moment = F.unix_seconds(job.arrival_column)
-    fractions = [cut / deliveries for cut in range(1, deliveries)]
-    cuts = archive.select(moment.alias("moment")).approxQuantile("moment", fractions, 0.01)
-    delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        archive.where(delivery == number).write.mode("append").parquet(landing)
-        job.start(arrivals).awaitTermination()
+    landing = f"{work_folder(job.spark, 'landing')}/files"
+    n_files = deliveries * math.ceil(shuffle_partitions(archive) / deliveries)
+    # The partition of origin splits a flood of copies that all arrived at one moment.
+    rows = archive.withColumn("_origin", F.spark_partition_id())
+    ranges = rows.repartitionByRange(n_files, job.arrival_column, archive.columns[0], "_origin")
+    ranges.drop("_origin").write.parquet(landing)
+    files = [name for name in list_names(job.spark, landing) if name.startswith("part-")]
+    date_in_order(job.spark, landing, files)
+    job.start(job.watch(landing, math.ceil(len(files) / deliveries))).awaitTermination()
     return job.result()

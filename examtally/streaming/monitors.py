@@ -15,7 +15,7 @@ from examtally.operators.skew import salted_join, salted_pairs
 from examtally.operators.updates import APPEAL, INITIAL, is_withdrawal
 from examtally.plans.exam_data import ExamData
 from examtally.schemas import MARK, MARK_DIFFERENCE, typed
-from examtally.sources.commit_log import CommitLog
+from examtally.sources.commit_log import CommitLog, key_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.inbox import Inbox, first_deliveries
 from examtally.streaming.job import StreamingJob, replay
@@ -161,14 +161,24 @@ class AppealTurnaround(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.inbox = Inbox(spark, root, _APPEAL_STEP)
+        period = f"int(floor(unix_seconds(published_at) / {APPEAL_PERIOD.total_seconds()}))"
+        self.inbox = Inbox(spark, root, _APPEAL_STEP, period=period, **key_buckets("candidate_id"))
         self.pairs = CommitLog(spark, f"{root}/pairs", _TURNAROUND)
 
+    def possible_partners(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """The same candidates' earlier updates, from the periods around those of ``updates``."""
+        second, length = F.unix_seconds("published_at"), int(APPEAL_PERIOD.total_seconds())
+        moments = (F.timestamp_seconds(second + step * length) for step in (-1, 0, 1))
+        around = updates.withColumn("published_at", F.explode(F.array(*moments)))
+        named = updates.select(*CANDIDATE_KEY).distinct()
+        partners = self.inbox.earlier(batch_id, near=around).join(named, CANDIDATE_KEY, "left_semi")
+        return partners.select(updates.columns)
+
     def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Pair new appeals with all first publications, and new ones of those with old appeals."""
         steps = arrived.where(F.col("change_kind").isin(INITIAL, APPEAL))
         unseen = self.inbox.admit(steps.dropna(subset=["candidate_id", "published_at"]), batch_id)
-        earlier = self.inbox.earlier(batch_id)
+        earlier = materialize(self.possible_partners(unseen, batch_id), "partners")
         of_new_appeals = appeal_turnaround(earlier.union(unseen), unseen)
         self.pairs.append(of_new_appeals.union(appeal_turnaround(unseen, earlier)), batch_id)
 

@@ -12,6 +12,7 @@ from examtally.plans.merge import update_quarantine
 from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
 from examtally.sources.candidate_json import parse_candidate_files, parsed_records, rejected_files
+from examtally.sources.commit_log import BY_CANDIDATE
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.inbox import Inbox
 from examtally.streaming.job import StreamingJob, replay
@@ -74,7 +75,9 @@ class LatestResults(StreamingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.inbox = Inbox(spark, root, _UPDATE)
-        self.results = KeyedTable(spark, f"{root}/results", _LATEST_RESULT, CANDIDATE_KEY)
+        self.results = KeyedTable(
+            spark, f"{root}/results", _LATEST_RESULT, CANDIDATE_KEY, partitions=BY_CANDIDATE
+        )
         self.quarantine = update_quarantine(spark, root)
 
     def store_batch(self, arrived: DataFrame, batch_id: int) -> None:

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from examtally import schemas
 from examtally.domain import SCHOOL_KEY
+from examtally.errors import DataError
 from examtally.folders import work_folder
 from examtally.functions.marks import is_present, to_points
 from examtally.operators.entities import COUNTY, ENTITY, NATION, per_entity
 from examtally.operators.schools import school_attendance
 from examtally.operators.statistics import grade_statistics, regroup_grades
 from examtally.operators.updates import signed_changes
+from examtally.operators.years import list_years
 from examtally.plans.exam_data import ExamData
-from examtally.plans.merge import BASE_VERSION, ResultStore
+from examtally.plans.merge import ResultStore
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.job import StreamingJob, replay
 
@@ -27,10 +29,6 @@ _ATTENDANCE = "exam_year int, school_id bigint, present bigint, absent bigint"
 _IS_EMPTIED = "present + absent = 0"
 
 
-def _version_of(batch_id: int) -> int:
-    return BASE_VERSION + 1 + batch_id
-
-
 class CountyStatistics(StreamingJob):
     """Attendance, mean and exact top shares of the nation and each county, from the feed alone."""
 
@@ -44,14 +42,13 @@ class CountyStatistics(StreamingJob):
 
     def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Move the grade counts by one batch, and derive the statistics from the counts."""
-        version = _version_of(batch_id)
-        changes = signed_changes(self.results.merge(arrived, version))
+        changes = signed_changes(self.results.merge(arrived, batch_id))
         moves = per_entity(changes, [NATION, COUNTY]).select(
             *ENTITY, to_points("mev").alias("points"), F.col("sign").alias("candidates")
         )
-        moved = regroup_grades(self.frequencies.read(before=version).unionByName(moves), ENTITY)
-        self.frequencies.replace(moved.where(F.col("candidates") > 0), version)
-        self.statistics.replace(grade_statistics(self.frequencies.read(), ENTITY), version)
+        moved = regroup_grades(self.frequencies.read(before=batch_id).unionByName(moves), ENTITY)
+        self.frequencies.replace(moved.where(F.col("candidates") > 0), batch_id)
+        self.statistics.replace(grade_statistics(self.frequencies.read(), ENTITY), batch_id)
 
     def result(self) -> DataFrame:
         return self.statistics.read()
@@ -79,15 +76,22 @@ class SchoolAttendance(StreamingJob):
         return job
 
     def store_base(self, records: DataFrame) -> None:
-        """Store the starting results and counts, unless an earlier run did. This comes first."""
-        self.results.store_base(records)
-        base = self.results.current(before=_version_of(0)).withColumnRenamed("mev", "grade")
-        self.attendance.replace(school_attendance(base), BASE_VERSION)
+        """Store the starting results and their counts, unless an earlier run did.
+
+        This comes first. A job that has started cannot take another year's list, and says so.
+        """
+        if not self.attendance.next_version():
+            self.results.store_base(records)
+            base = self.results.lists.read().withColumnRenamed("mev", "grade")
+            self.attendance.replace(school_attendance(base), 0)
+        offered = list_years(records.where(F.col("candidate_id").isNotNull()))
+        if late := sorted({*offered} - {*self.results.lists.years()}):
+            raise DataError(f"{self.root} started without the lists of {late}; start a new job")
 
     def store_batch(self, arrived: DataFrame, batch_id: int) -> None:
         """Upsert the schools that one batch touches, deleting those that it empties."""
-        version = _version_of(batch_id)
-        changes = signed_changes(self.results.merge(arrived, version))
+        version = batch_id + 1
+        changes = signed_changes(self.results.merge(arrived, batch_id))
         present = F.when(is_present("mev"), F.col("sign")).otherwise(0)
         moves = changes.where(F.col("school_id").isNotNull()).select(
             *SCHOOL_KEY, present.alias("present"), (F.col("sign") - present).alias("absent")

@@ -121,6 +121,20 @@ def test_raw_tables_are_loaded_reported_and_refreshed(spark, dirty, tmp_path):
     refreshed = expected("SELECT * EXCLUDE (change) FROM {{refresh_report_after_updates}}")
     assert_same_rows(report.read(), refreshed)
 
+    main(["charts", *target, "--entities", "RO", "--save", str(tmp_path / "charts")])
+    means = spark.read.parquet(str(tmp_path / "charts")).where("point = 'mean'")
+    nation = report.read().where("level = 0 AND entity_id = 'RO'")
+    assert rows_of(means, "exam_year", "value") == rows_of(nation, "exam_year", "mean")
+    main(["report", "--counties-in", dirty.data_dir, *target])
+    assert_same_rows(report.read(), refreshed)
+
+
+def test_a_refresh_from_tables_that_lack_the_year_keeps_its_report(output, tmp_path):
+    published = files_in(output / "report"), files_in(output / "export")
+    data = write_raw_tables(tmp_path)
+    main(["refresh", "--data", data, "--output", str(output), "--years", "2024"])
+    assert (files_in(output / "report"), files_in(output / "export")) == published
+
 
 def test_a_second_merge_carries_on_from_the_stored_results(spark, dirty_dir, tmp_path):
     store, saved = str(tmp_path / "results"), str(tmp_path / "current")

@@ -1,11 +1,14 @@
 """Streaming jobs under redelivery, reversed arrival and failures in the middle of a batch."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from examtally import schemas
+from examtally.errors import DataError
 from examtally.plain_sql import plain_sql
 from examtally.sources.commit_log import CommitLog
 from examtally.streaming.job import replay
@@ -14,7 +17,7 @@ from examtally.streaming.results import CandidateFileLoader, LatestResults
 from examtally.streaming.totals import CountyStatistics, SchoolAttendance
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import FAULT, stop
-from tests.tables import rows_of
+from tests.tables import rows_of, table
 
 STATEMENTS = {
     CandidateFileLoader: "stream_candidate_files",
@@ -90,6 +93,28 @@ def test_redelivered_and_late_updates_are_appended_once(dirty, tmp_path, job_typ
     assert_same_rows(feed.run().result(), feed.expected())
 
 
+def test_an_appeal_meets_only_its_candidates_updates_of_neighbouring_weeks(spark, tmp_path):
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    updates = [
+        {"candidate_id": f"C{person}", "published_at": start + timedelta(weeks=week)}
+        for person in range(40)
+        for week in range(6)
+    ]
+    job = AppealTurnaround(spark, str(tmp_path))
+    job.inbox.admit(table(spark, schemas.RESULT_UPDATES, updates), 0)
+    arrived = table(spark, schemas.RESULT_UPDATES, [{**updates[3], "update_id": 0}])
+    appeal = job.inbox.admit(arrived, 1)
+    assert rows_of(job.possible_partners(appeal, 1), "update_id") == [(3,), (4,), (5,)]
+    assert job.inbox.earlier(1, near=appeal).count() <= 6
+
+
+def test_a_started_attendance_job_refuses_to_ignore_a_new_list(dirty, tmp_path):
+    job = SchoolAttendance(dirty.spark, str(tmp_path), dirty.patched)
+    job.store_base(dirty.records.where("exam_year < 2024"))
+    with pytest.raises(DataError, match="2024"):
+        job.store_base(dirty.records)
+
+
 def test_many_small_deliveries_give_the_same_result(dirty, tmp_path):
     job = CandidateFileLoader.over(dirty, str(tmp_path))
     job.candidates = replace(job.candidates, fold_every=2)
