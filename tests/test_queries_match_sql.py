@@ -11,12 +11,19 @@ QUERIES = {name: query for name, query in find_queries().items() if has_plain_sq
 # The single steps are also exercised by the jobs that are made of them.
 JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith("_steps")]
 
+# Random grades hold no unusual jump. Every other comparison must have rows to compare.
+WITHOUT_DIRTY_ROWS = {"unusual_school_jumps"}
+
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_dirty_tables(spark, dirty_dir, name):
-    assert_same_rows(QUERIES[name](spark, dirty_dir), run_sql(plain_sql(name), dirty_dir))
+    expected = run_sql(plain_sql(name), dirty_dir)
+    assert (expected.num_rows == 0) == (name in WITHOUT_DIRTY_ROWS)
+    assert_same_rows(QUERIES[name](spark, dirty_dir), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_realistic_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(plain_sql(name), small_dir))
+    expected = run_sql(plain_sql(name), small_dir)
+    assert expected.num_rows
+    assert_same_rows(QUERIES[name](spark, small_dir), expected)
