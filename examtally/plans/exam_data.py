@@ -1,25 +1,26 @@
 """The cleaned tables and reports as views over the raw tables."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.operators.candidates import load_candidates
+from examtally.operators.candidates import as_candidates, load_candidates, split_records
 from examtally.operators.entities import ALL_GROUPINGS, Grouping
 from examtally.operators.patches import patch_registry
 from examtally.operators.reports import entity_report
 from examtally.operators.schools import load_schools, tag_area
 from examtally.operators.years import distinct_years, list_years
+from examtally.session import run_together
 from examtally.sources.raw_tables import RawTables
 
 
 class ExamData(RawTables):
     """Raw tables plus views of what a load would store.
 
-    Nothing is written, so a query over a view reads only the columns and years that it uses.
+    No table is kept, so a query over a view reads only the columns and years that it uses.
     """
 
     @cached_property
@@ -37,6 +38,13 @@ class ExamData(RawTables):
         """The candidates table."""
         return load_candidates(self.records)
 
+    def candidates_in_place(self) -> DataFrame:
+        """The same rows, found by a job on the keys alone.
+
+        They keep the order of the lists, county by county, so counting them shuffles little.
+        """
+        return as_candidates(split_records(self.records)[0])
+
     @cached_property
     def patched(self) -> DataFrame:
         """The patched registry, schools without candidates included."""
@@ -54,5 +62,7 @@ class ExamData(RawTables):
 
     def report(self, groupings: Sequence[Grouping] = ALL_GROUPINGS) -> DataFrame:
         """The main report, or some of its groupings."""
-        tables = self.candidates, materialize(self.patched, "patched"), self.counties
-        return entity_report(*tables, distinct_years(self.records), groupings, self.records)
+        store_patched = partial(materialize, self.patched, "patched")
+        candidates, schools = run_together(self.spark, self.candidates_in_place, store_patched)
+        years = distinct_years(self.records)
+        return entity_report(candidates, schools, self.counties, years, groupings, self.records)

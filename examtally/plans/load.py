@@ -156,7 +156,7 @@ def loaded_warehouse(data: ExamData, years: Sequence[int] | None = None) -> Ware
     load = warehouse.begin_load()
     run_together(
         data.spark,
-        lambda: load.candidates.replace(data.candidates, years),
+        lambda: load.candidates.replace(data.candidates_in_place(), years),
         lambda: load.patched_registry.replace(data.patched, years),
     )
     stage_schools(load, years)
