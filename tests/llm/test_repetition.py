@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -41,9 +42,8 @@ def plain_measures(text: str) -> tuple[int, ...]:
     words = re.findall(word, text)
     lines = [line for line in text.split("\n") if re.search(word, line)]
     covered = {at + step for at in repeated_windows(words, 8) for step in range(8)}
-    longest = 7
-    while repeated_windows(words, longest + 1):
-        longest += 1
+    widths = range(8, len(covered) + 1)
+    longest = 7 + bisect_left(widths, True, key=lambda width: not repeated_windows(words, width))
     return (
         len(words),
         sum(map(len, words)),
