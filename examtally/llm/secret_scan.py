@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from examtally.folders import empty_table, exists, materialize
 from examtally.llm.batches import Batches, map_to_rows, rows_of
-from examtally.llm.bloom import sparse_left_join
+from examtally.llm.bloom import BlockedBloomFilter, sparse_left_join
 from examtally.llm.spans import in_order, no_spans, whole_text
 from examtally.operators.skew import salted_join
 
@@ -133,23 +133,41 @@ class SecretLedger:
     def _current_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules]).cast("array<string>")
 
+    def _describe_blobs(self, index: DataFrame) -> DataFrame:
+        """Each ``blob`` with one ``holder``, its ``due`` rules, and whether it ``is_fresh``.
+
+        A fresh blob occurs once and was never scanned.
+        """
+        holders = index.groupBy("blob").agg(
+            F.min("holder").alias("holder"), F.count("*").alias("copies")
+        )
+        met = self.entries().groupBy("blob").agg(F.collect_set("rule_versions").alias("met"))
+        due = F.array_except(self._current_versions(), F.coalesce(F.flatten("met"), F.array()))
+        is_fresh = (F.col("copies") == 1) & F.isnull("met")
+        blobs = holders.join(met, "blob", "left")
+        return blobs.select("blob", "holder", due.alias("due"), is_fresh.alias("is_fresh"))
+
     def _catch_up(self, versions: DataFrame, path: Sequence[str]) -> DataFrame:
-        """Scan what the ledger lacks, and return the ``path`` and ``blob`` of every row."""
+        """Scan what the ledger lacks, and return the ``path`` and ``blob`` of every row.
+
+        Few texts are shuffled. In a first run most are fresh, which a Bloom filter of the others
+        shows, and they are scanned where they are read. In later runs few blobs are pending.
+        """
         addressed = versions.select(
             F.struct(*path).alias("path"),
             F.xxhash64(*path).alias("holder"),
             _blob(),
             whole_text().alias("text"),
         )
-        index = materialize(addressed.drop("text"), "blobs")
-        holders = index.groupBy("blob").agg(F.min("holder").alias("holder"))
-        met = self.entries().groupBy("blob").agg(F.collect_set("rule_versions").alias("met"))
-        due = F.array_except(self._current_versions(), F.coalesce(F.flatten("met"), F.array()))
-        pending = holders.join(met, "blob", "left").select("blob", "holder", due.alias("due"))
-        pending = materialize(pending.where(F.size("due") > 0), "pending-blobs")
+        index = materialize(addressed.drop("text"), "paths")
+        blobs = materialize(self._describe_blobs(index), "blobs")
+        pending = materialize(blobs.where(F.size("due") > 0).drop("is_fresh"), "pending-blobs")
         if not pending.isEmpty():
+            familiar = BlockedBloomFilter(blobs.where(~F.col("is_fresh")), "blob")
+            doubtful, fresh = familiar.split(addressed)
             # One path stands for each blob, so the join spreads a text's copies over all tasks.
-            unseen = addressed.join(pending, ["blob", "holder"])
+            chosen = doubtful.join(pending, ["blob", "holder"])
+            unseen = chosen.unionByName(fresh.withColumn("due", self._current_versions()))
             _scan_blobs(unseen, self.rules).write.mode("append").parquet(self.folder)
         return index
 
