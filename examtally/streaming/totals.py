@@ -19,6 +19,7 @@ from examtally.operators.updates import signed_changes
 from examtally.operators.years import list_years
 from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import ResultStore
+from examtally.sources.commit_log import key_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.job import StreamingJob, replay
 
@@ -66,7 +67,12 @@ class SchoolAttendance(StreamingJob):
         self.schools = schools
         self.results = ResultStore(spark, root)
         self.attendance = KeyedTable(
-            spark, f"{root}/attendance", _ATTENDANCE, SCHOOL_KEY, deleted_when=_IS_EMPTIED
+            spark,
+            f"{root}/attendance",
+            _ATTENDANCE,
+            SCHOOL_KEY,
+            deleted_when=_IS_EMPTIED,
+            partitions={"exam_year": "exam_year", **key_buckets("school_id")},
         )
 
     @classmethod
