@@ -80,7 +80,7 @@ def _share_among_siblings(nodes: DataFrame, path: Sequence[str]) -> DataFrame:
     after the earlier ones reaches its supply. The others split the rest, to the whole token.
     """
     budget, supply, weight = F.col("budget"), F.col("supply"), F.col("weight")
-    siblings = Window.partitionBy("root", *path[:-1]).orderBy(supply / weight, path[-1])
+    siblings = Window.partitionBy(*path[:-1]).orderBy(supply / weight, path[-1])
     so_far = siblings.rowsBetween(Window.unboundedPreceding, 0)
     everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -105,18 +105,18 @@ def allocate_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     if total is None:
         total = round(recipe.corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
     wanted = all_of(_weight(level, recipe) > 0 for level in LEVELS) & (F.col("tokens") > 0)
-    usable = leaves.where(wanted).withColumn("root", F.lit(0))
-    budgets = leaves.sparkSession.range(1).select(
-        F.col("id").alias("root"), F.lit(total).cast("long").alias("budget")
-    )
-    for depth, level in enumerate(LEVELS):
-        path = LEVELS[: depth + 1]
-        supply = (F.sum("tokens") * recipe.max_epochs).alias("supply")
-        nodes = usable.groupBy("root", *path).agg(supply)
-        weighted = nodes.withColumn("weight", _weight(level, recipe))
-        funded = budgets.join(weighted, ["root", *path[:-1]])
-        budgets = _share_among_siblings(funded, path).select("root", *path, "budget")
-    return leaves.join(budgets.drop("root"), list(LEVELS))
+    supply = (F.sum("tokens") * recipe.max_epochs).alias("supply")
+
+    def budgets_of(path: Sequence[str]) -> DataFrame:
+        nodes = leaves.where(wanted).groupBy(*path).agg(supply)
+        if parent := list(path[:-1]):
+            funded = nodes.join(budgets_of(parent), parent)
+        else:
+            funded = nodes.withColumn("budget", F.lit(total).cast("long"))
+        weighted = funded.withColumn("weight", _weight(path[-1], recipe))
+        return _share_among_siblings(weighted, path).select(*path, "budget")
+
+    return leaves.join(budgets_of(LEVELS), list(LEVELS))
 
 
 def _turn(seed: int) -> Column:
