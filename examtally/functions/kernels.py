@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Far more places on a curve than any table has cells.
 _CURVE_BITS = 48
 
 # Any large odd number serves as the base of a polynomial hash modulo 2**64.

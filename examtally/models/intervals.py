@@ -78,4 +78,4 @@ def bootstrap_top_intervals(
 def run_bootstrap_top_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals around every entity's top-share cutoffs and means."""
     data = ExamData(spark, data_dir)
-    return bootstrap_top_intervals(data.candidates, data.patched, data.counties)
+    return bootstrap_top_intervals(*data.report_inputs(), data.counties)

@@ -56,10 +56,7 @@ def count_by_entity(members: DataFrame) -> DataFrame:
 
 
 def _entity_grades(
-    candidates: DataFrame,
-    schools: DataFrame,
-    groupings: Sequence[Grouping],
-    profile: DataFrame | None,
+    candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping]
 ) -> DataFrame:
     """Every entity's grades with their numbers of ``candidates``; a grade may have several rows.
 
@@ -67,7 +64,7 @@ def _entity_grades(
     an ordinary school, so its rows pass as they are. Busy schools and all larger entities are
     counted by grade, which keeps every entity small enough for one task.
     """
-    busy = find_busy_keys(candidates if profile is None else profile, SCHOOL_KEY)
+    busy = find_busy_keys(candidates, SCHOOL_KEY)
     grades = candidates.select(*SCHOOL_KEY, "county", to_points("grade").alias("points"))
     each = grades.withColumns({"candidates": F.lit(1), "origin": F.spark_partition_id()})
     places = schools.select(*SCHOOL_KEY, "locality", "area")
@@ -82,13 +79,10 @@ def _entity_grades(
 
 
 def hierarchy_counts(
-    candidates: DataFrame,
-    schools: DataFrame,
-    groupings: Sequence[Grouping] = ALL_GROUPINGS,
-    profile: DataFrame | None = None,
+    candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping] = ALL_GROUPINGS
 ) -> DataFrame:
-    """The frequency table of every entity. ``profile`` is as for :func:`salted_join`."""
-    grades = gather_entities(_entity_grades(candidates, schools, groupings, profile))
+    """The frequency table of every entity."""
+    grades = gather_entities(_entity_grades(candidates, schools, groupings))
     return regroup_grades(grades, ENTITY_KEY, *entity_anchors())
 
 
@@ -164,15 +158,14 @@ def entity_report(
     counties: DataFrame,
     years: DataFrame | None = None,
     groupings: Sequence[Grouping] = ALL_GROUPINGS,
-    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The main report: attendance, mean, top shares and histogram of every entity.
 
     Candidates of unknown schools are left out. ``years`` lists the years that get national rows
-    in any case; by default those of the candidates. ``profile`` is as for :func:`salted_join`.
+    in any case; by default those of the candidates.
     """
     years = distinct_years(candidates) if years is None else years
-    grades = _entity_grades(candidates, schools, groupings, profile)
+    grades = _entity_grades(candidates, schools, groupings)
     return summarize_entities(complete_report(grades, years, ["candidates"]), schools, counties)
 
 

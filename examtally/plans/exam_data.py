@@ -60,9 +60,12 @@ class ExamData(RawTables):
         """The candidates with their urban or rural ``area``."""
         return tag_area(self.candidates, self.patched, profile=self.records)
 
+    def report_inputs(self) -> list[DataFrame]:
+        """The candidates and the patched registry, both cheap to read more than once."""
+        store_patched = partial(materialize, self.patched, "patched")
+        return run_together(self.spark, self.candidates_in_place, store_patched)
+
     def report(self, groupings: Sequence[Grouping] = ALL_GROUPINGS) -> DataFrame:
         """The main report, or some of its groupings."""
-        store_patched = partial(materialize, self.patched, "patched")
-        candidates, schools = run_together(self.spark, self.candidates_in_place, store_patched)
         years = distinct_years(self.records)
-        return entity_report(candidates, schools, self.counties, years, groupings, self.records)
+        return entity_report(*self.report_inputs(), self.counties, years, groupings)

@@ -53,7 +53,7 @@ def run_pivot_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hierarchy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of candidates per entity and grade. Absentees have a null grade."""
     data = ExamData(spark, data_dir)
-    counts = reports.hierarchy_counts(data.candidates, data.patched)
+    counts = reports.hierarchy_counts(*data.report_inputs())
     return counts.select(*ENTITY, from_points("points").alias("grade"), "candidates")
 
 

@@ -113,4 +113,4 @@ def run_entity_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_grade_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's grades with their counts: the lookup behind any rank or cutoff."""
     data = ExamData(spark, data_dir)
-    return grade_frequencies(data.candidates, data.patched)
+    return grade_frequencies(*data.report_inputs())

@@ -93,7 +93,8 @@ class CommitLog:
             run = self._current()[-self.fold_every :]
             if [each.tier for each in run] != [run[0].tier] * self.fold_every:
                 return self._scan([commit]).drop("_version")
-            self._write(self._combine(run), run[-1].version, run[0].tier + 1, run[0].since)
+            folded = self._combine(run).hint("rebalance")
+            self._write(folded, run[-1].version, run[0].tier + 1, run[0].since)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table from a version on."""

@@ -27,7 +27,8 @@ settings.load_profile("spark")
 def spark():
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it does on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             # Half an hour off UTC, so that anything which leans on the session's zone fails.
