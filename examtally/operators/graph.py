@@ -2,14 +2,14 @@
 
 The method alternates large-star and small-star steps (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014). It needs only a polylogarithmic number of steps, never adds edges,
-and never gathers a node's neighbours in one place.
+and never gathers a hub's neighbours in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import shuffle_partitions
 
 _NODE, _OTHER = "node", "other"
 
@@ -18,27 +18,45 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(_OTHER, _NODE))
 
 
-def _with_lowest_neighbour(arcs: DataFrame, profile: DataFrame) -> DataFrame:
-    """Add to each arc the ``lowest`` of its node and all that the node points to."""
-    lowest = arcs.groupBy(_NODE).agg(F.least(F.min(_OTHER), _NODE).alias("lowest"))
-    return salted_join(arcs, lowest, [_NODE], spread_by=[_OTHER], profile=profile)
+def _describe_nodes(edges: DataFrame) -> DataFrame:
+    extremes = F.min(_OTHER).alias("lowest"), F.max(_OTHER).alias("highest")
+    return _both_directions(edges).groupBy(_NODE).agg(F.count("*").alias("degree"), *extremes)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    return _describe_nodes(edges).where(F.col("lowest") < F.least(_NODE, "highest")).isEmpty()
+
+
+def _find_hubs(edges: DataFrame) -> dict:
+    """The lowest neighbour of each node whose edges would fill over half a shuffle partition.
+
+    That share bounds their number by twice the number of partitions.
+    """
+    limit = edges.count() / shuffle_partitions(edges)
+    hubs = _describe_nodes(edges).where(F.col("degree") > max(limit, shuffle_partitions(edges)))
+    return dict(hubs.select(_NODE, "lowest").collect())
+
+
+def _with_lowest(arcs: DataFrame, is_hub: Column) -> DataFrame:
+    """The distinct arcs with the ``lowest`` target of their node, or of their piece of a hub."""
+    spread = F.xxhash64(_OTHER, F.spark_partition_id())
+    piece = F.when(is_hub, F.pmod(spread, shuffle_partitions(arcs)))
+    together = arcs.withColumn("piece", piece).repartition(_NODE, "piece").distinct()
+    return together.withColumn("lowest", F.min(_OTHER).over(Window.partitionBy(_NODE, "piece")))
 
 
 def _flatten(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step. Edges run from the higher to the lower node."""
-    arcs = _both_directions(edges)
-    larger = _with_lowest_neighbour(arcs, arcs).where(F.col(_OTHER) > F.col(_NODE))
-    hooked = larger.select(F.col(_OTHER).alias(_NODE), F.col("lowest").alias(_OTHER)).distinct()
-    moved = F.when(F.col(_OTHER) == F.col("lowest"), F.col(_NODE)).otherwise(F.col(_OTHER))
-    smaller = _with_lowest_neighbour(hooked, edges)
-    return smaller.select(moved.alias(_NODE), F.col("lowest").alias(_OTHER)).distinct()
+    node, other, hubs = F.col(_NODE), F.col(_OTHER), _find_hubs(edges)
+    is_hub, lowest = node.isin(list(hubs)), F.col("lowest")
+    of_hub = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))[node]
+    target = F.least(node, lowest, F.when(is_hub, of_hub)) if hubs else F.least(node, lowest)
 
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_directions(edges).groupBy(_NODE)
-    degrees = nodes.agg(F.count("*").alias("degree"), F.min(_OTHER).alias("lowest"))
-    return degrees.where((F.col("lowest") < F.col(_NODE)) & (F.col("degree") > 1)).isEmpty()
+    larger = _with_lowest(_both_directions(edges), is_hub).where(other > node)
+    hooked = larger.select(other.alias(_NODE), target.alias(_OTHER))
+    moved = F.when(other == lowest, node).otherwise(other)
+    return _with_lowest(hooked, is_hub).select(moved.alias(_NODE), lowest.alias(_OTHER))
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -49,5 +67,5 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = materialize(ordered.distinct(), "edges")
     while not _are_stars(edges):
         edges = materialize(_flatten(edges), "edges")
-    centres = edges.select(F.col(_OTHER).alias(_NODE), _OTHER).distinct()
-    return edges.union(centres).withColumnRenamed(_OTHER, "component")
+    centres = edges.select(F.col(_OTHER).alias(_NODE), _OTHER)
+    return edges.union(centres).distinct().withColumnRenamed(_OTHER, "component")
