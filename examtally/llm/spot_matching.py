@@ -1,13 +1,17 @@
 """Grouping documents whose sets of spot signatures are alike, without missing a link.
 
-Two prunings keep pairs few. Sets are partitioned by length so that alike ones lie in the same or
+Pruning keeps the pairs few. Sets are partitioned by length so that alike ones lie in the same or
 in neighbouring partitions. Within those, only a set's rarest signatures are indexed: just enough
-that any alike set must share one.
+that any alike set must share one. Two sets are intersected only if bounds from their lengths,
+positions and bitmaps leave room for the threshold.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
@@ -20,6 +24,8 @@ THRESHOLD = 0.8
 # Keeps rounding from pruning a pair that lies exactly at the threshold.
 _MARGIN = 1e-9
 
+_BITMAP_WORDS = 16
+
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """The cells in which each set is listed: a rare signature within two length partitions.
@@ -43,11 +49,11 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     return materialize(rare.select(F.explode(cells).alias("cell"), "set_id", size, "rest"), "index")
 
 
-def _with_cell_leader(index: DataFrame) -> DataFrame:
-    """Each set paired with the first set of each of its cells."""
-    leaders = index.groupBy("cell").agg(F.min("set_id").alias("other_id"), F.count("*").alias("n"))
-    leaders = materialize(leaders.where(F.col("n") > 1), "leaders")
-    return salted_join(index, leaders, ["cell"], spread_by=["set_id"])
+def _cell_leaders(index: DataFrame) -> DataFrame:
+    """As ``other_id``, the set of each shared cell that has the fewest rarer signatures."""
+    typical = F.max(F.struct(F.col("rest") / F.col("size"), "set_id"))["set_id"]
+    cells = index.groupBy("cell").agg(typical.alias("other_id"), F.count("*").alias("n"))
+    return materialize(cells.where(F.col("n") > 1).drop("n"), "leaders")
 
 
 def _with_class(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,15 +62,41 @@ def _with_class(sets: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(placed.withColumn("component", F.coalesce("component", "set_id")), "classes")
 
 
-def _across_classes(index: DataFrame) -> DataFrame:
-    """Pairs of sets that share a cell but no class yet."""
-    classes = index.select("cell", F.col("component").alias("other_component")).distinct()
-    classes = materialize(classes, "cell-classes")
-    seekers = salted_pairs(index, classes, ["cell"], "set_id", "other_component")
-    seekers = materialize(seekers.where(F.col("component") < F.col("other_component")), "seekers")
-    names = {name: f"other_{name}" for name in ("component", "size", "rest")}
-    others = index.withColumnsRenamed({"set_id": "other_id", **names})
-    return salted_pairs(seekers, others, ["cell", "other_component"], "set_id", "other_id")
+def _parity_bitmaps(sets: pa.Array) -> pa.Array:
+    """Each signature flips one bit, so two sets differ in no fewer signatures than bits."""
+    signatures, rows = sets.flatten().to_numpy(), pc.list_parent_indices(sets).to_numpy()
+    words = rows * _BITMAP_WORDS + (signatures >> 6) % _BITMAP_WORDS
+    bitmaps = np.zeros(len(sets) * _BITMAP_WORDS, np.int64)
+    np.bitwise_xor.at(bitmaps, words, 1 << (signatures & 63))
+    return pa.FixedSizeListArray.from_arrays(bitmaps, _BITMAP_WORDS).cast(pa.list_(pa.int64()))
+
+
+def _could_be_alike(threshold: float) -> Column:
+    """Whether the signatures from the shared one on, and the bitmaps, allow enough overlap."""
+    sizes = F.col("size") + F.col("other_size")
+    ours, theirs = F.col("bitmap"), F.col("other_bitmap")
+    differing = sum(F.bit_count(ours[at].bitwiseXOR(theirs[at])) for at in range(_BITMAP_WORDS))
+    needed = sizes * threshold / (1 + threshold) * (1 - _MARGIN)
+    return (F.least("rest", "other_rest") >= needed) & ((sizes - differing) / 2 >= needed)
+
+
+def _across_classes(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that share a cell but no class yet, and could be alike.
+
+    The members of a cell's largest class only wait to be found, so they never meet each other.
+    """
+    classes = index.groupBy("cell", "component").count().groupBy("cell")
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    mixed = classes.agg(largest, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    members = salted_join(index, materialize(mixed, "mixed-cells"), ["cell"], spread_by=["set_id"])
+    bitmap = F.arrow_udf(_parity_bitmaps, "array<long>")("signatures").alias("bitmap")
+    members = materialize(members.join(sets.select("set_id", bitmap), "set_id"), "members")
+
+    names = {name: f"other_{name}" for name in ("component", "size", "rest", "bitmap")}
+    others = members.drop("largest").withColumnsRenamed({"set_id": "other_id", **names})
+    seekers = members.where(F.col("component") != F.col("largest"))
+    met = salted_pairs(seekers, others, ["cell"], "set_id", "other_id")
+    return met.where((F.col("component") != F.col("other_component")) & _could_be_alike(threshold))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -85,10 +117,9 @@ def _find_links(sets: DataFrame, threshold: float) -> DataFrame:
     this leaves in different classes are then paired, so a large class is never compared in itself.
     """
     index = _index(sets, threshold)
-    first = _verified(_with_cell_leader(index), sets, threshold)
-    overlap = F.least("rest", "other_rest")
-    could_be_alike = overlap / (F.col("size") + F.col("other_size") - overlap) >= threshold
-    others = _across_classes(_with_class(index, first)).where(could_be_alike)
+    led = salted_join(index, _cell_leaders(index), ["cell"], spread_by=["set_id"])
+    first = _verified(led, sets, threshold)
+    others = _across_classes(_with_class(index, first), sets, threshold)
     return first.union(_verified(others, sets, threshold))
 
 
