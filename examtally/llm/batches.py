@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,11 @@ Batches = Iterable[pa.RecordBatch]
 # Work on a text takes many times its size in memory, so a batch is taken in parts of this size.
 PART_BYTES = 1 << 20
 
+# A batch is held several times outside the JVM's heap. Unless a session has chosen a size, it gets
+# this one instead of Spark's 64 MB.
+BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover all rows and weigh at most ``limit``, or hold a single row."""
@@ -31,9 +37,23 @@ def text_slices(texts: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[slice]
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
-def map_in_parts(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
     """Apply an array function to a few whole texts at a time. Nulls are passed as empty texts."""
-    return pa.concat_arrays([function(texts[part].fill_null("")) for part in text_slices(texts)])
+
+    @F.arrow_udf(result_type)
+    def in_parts(texts: pa.Array) -> pa.Array:
+        parts = (texts[part].fill_null("") for part in text_slices(texts))
+        return pa.concat_arrays([function(part) for part in parts])
+
+    _prefer_small_batches(SparkSession.active())
+    return in_parts(text)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -82,6 +102,7 @@ def map_to_rows(
     rows: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition through a generator of tuples, which leave in small Arrow batches."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), schema)
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examtally.llm.batches import lists_by_row, map_in_parts, run_starts, split_words
+from examtally.llm.batches import lists_by_row, map_texts, run_starts, split_words
 from examtally.llm.suffix_array import maximal_repeats
 
 _SYMBOLS = b"#*$%&|<>"
@@ -94,11 +94,7 @@ def _measure(texts: pa.Array, min_repeat: int) -> pa.StructArray:
 
 
 def _measures(text: str, limits: Limits) -> Column:
-    @F.arrow_udf(_MEASURES)
-    def measure_repetition(texts: pa.Array) -> pa.Array:
-        return map_in_parts(lambda part: _measure(part, limits.min_repeat), texts)
-
-    return measure_repetition(text)
+    return map_texts(text, lambda texts: _measure(texts, limits.min_repeat), _MEASURES)
 
 
 def _fails_on_words(found: Column, limits: Limits) -> Column:

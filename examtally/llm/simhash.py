@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.llm.batches import map_in_parts
+from examtally.llm.batches import map_texts
 from examtally.llm.bloom import BlockedBloomFilter
 from examtally.llm.pigeonhole import BITS, spanning_links
 from examtally.operators.graph import connected_components
@@ -45,11 +45,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
         raw = texts.cast(pa.large_binary()).to_pylist()
         return pa.array([_fingerprint(one, shingle_words) for one in raw], pa.int64())
 
-    @F.arrow_udf("long")
-    def simhash_fingerprints(texts: pa.Array) -> pa.Array:
-        return map_in_parts(fingerprint_each, texts)
-
-    return simhash_fingerprints(text)
+    return map_texts(text, fingerprint_each, "long")
 
 
 def _identity() -> Column:

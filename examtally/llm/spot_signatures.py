@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examtally.llm.batches import lists_by_row, map_in_parts, run_starts, split_words
+from examtally.llm.batches import lists_by_row, map_texts, run_starts, split_words
 
 # Articles, forms of "to be", conjunctions and prepositions in English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -85,12 +85,7 @@ def spot_signatures(text: Column | str, spots: Spots = Spots()) -> Column:
     short. In a text without any anchor every word starts a chain, so that such texts differ too.
     A null text, or one without words, has the empty set.
     """
-
-    @F.arrow_udf("array<long>")
-    def signature_sets(texts: pa.Array) -> pa.Array:
-        return map_in_parts(lambda part: _signature_sets(part, spots), texts)
-
-    return signature_sets(text)
+    return map_texts(text, lambda texts: _signature_sets(texts, spots), "array<long>")
 
 
 def digest(signatures: Column | str) -> Column:

@@ -21,8 +21,8 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Together these bound a worker's memory for tokenizing to about 150 MB.
-_PART_BYTES = 6 << 20
-_REMEMBERED_WORDS = 500_000
+_PART_BYTES = 4 << 20
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 24
 
 _LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
