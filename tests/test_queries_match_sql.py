@@ -1,6 +1,9 @@
 """Every query with an exact result returns what its plain SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from examtally.catalog import find_queries
 from examtally.plain_sql import has_plain_sql, plain_sql
@@ -11,19 +14,32 @@ QUERIES = {name: query for name, query in find_queries().items() if has_plain_sq
 # The single steps are also exercised by the jobs that are made of them.
 JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith("_steps")]
 
+CASES = [*((name, "dirty_dir") for name in QUERIES), *((name, "small_dir") for name in JOBS)]
+
 # Random grades hold no unusual jump. Every other comparison must have rows to compare.
-WITHOUT_DIRTY_ROWS = {"unusual_school_jumps"}
+WITHOUT_ROWS = {("unusual_school_jumps", "dirty_dir")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Starts all selected queries ahead of their tests. One alone would leave most cores idle."""
 
+    @inheritable_thread_target(spark)
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_dirty_tables(spark, dirty_dir, name):
-    expected = run_sql(plain_sql(name), dirty_dir)
-    assert (expected.num_rows == 0) == (name in WITHOUT_DIRTY_ROWS)
-    assert_same_rows(QUERIES[name](spark, dirty_dir), expected)
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    # The first stream sets up Spark's calls into Python, which two must not do at once.
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        started = {}
+        for name, folder in ((case["name"], case["folder"]) for case in selected):
+            pool = streams if name.startswith("stream_") else batches
+            started[name, folder] = pool.submit(run, name, request.getfixturevalue(folder))
+        yield started
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_realistic_tables(spark, small_dir, name):
-    expected = run_sql(plain_sql(name), small_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, small_dir), expected)
+@pytest.mark.parametrize("name, folder", CASES)
+def test_query(request, results, name, folder):
+    expected = run_sql(plain_sql(name), request.getfixturevalue(folder))
+    assert (expected.num_rows == 0) == ((name, folder) in WITHOUT_ROWS)
+    assert_same_rows(results[name, folder].result(), expected)
