@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from examtally.folders import empty_table, materialize
 from examtally.functions.rules import any_of
+from examtally.llm.redaction import blob_of_text, redact_documents
 from examtally.llm.spans import find_matches, in_order, no_spans, span, whole_text
 from examtally.operators.skew import salted_join
 
@@ -212,3 +213,19 @@ def find_personal_data(
         "doc_id", in_order(spans, [*FORMAT_KINDS, LEARNED_KIND]).alias("spans")
     )
     return PersonalData(documents, patterns, identifiers)
+
+
+def mask_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """All rows and columns, with what ``find_personal_data`` finds replaced by its kind.
+
+    An address becomes ``[EMAIL]``, and spans that overlap become one mask, named after the first.
+    ``n_chars``, if there is such a column, follows a changed text. Rows without personal data, null
+    texts among them, stay exactly as they are. Findings go back to rows by their text, so ids may
+    be null or repeated. An empty table gives no rows.
+    """
+    by_content = docs.select(blob_of_text().alias("doc_id"), "text")
+    found = find_personal_data(by_content, seeds, settings).documents.toDF("blob", "spans")
+    findings = materialize(found.where(F.size("spans") > 0).distinct(), "found")
+    return redact_documents(docs, findings, lambda kind: F.format_string("[%s]", F.upper(kind)))

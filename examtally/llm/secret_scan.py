@@ -11,13 +11,13 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.folders import empty_table, exists, materialize
 from examtally.llm.batches import Batches, map_to_rows, rows_of
-from examtally.llm.bloom import BlockedBloomFilter, sparse_left_join
+from examtally.llm.bloom import BlockedBloomFilter
+from examtally.llm.redaction import blob_of_text, redact_documents
 from examtally.llm.spans import in_order, no_spans, whole_text
 from examtally.operators.skew import salted_join
 
@@ -74,10 +74,6 @@ RULES = (
 )
 
 
-def _blob() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
-
-
 def _scan_blobs(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger entries for rows of blob, due rule versions and text."""
     by_version = {rule.version: rule for rule in rules}
@@ -97,21 +93,6 @@ def _scan_blobs(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return map_to_rows(texts.select("blob", "due", "text"), scan, _ENTRY)
 
 
-def _blank_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Replace each stretch of overlapping spans by the placeholder. Spans come by start."""
-
-    def pieces(text: str, places: list[dict]) -> Iterator[str]:
-        done = 0
-        for place in places:
-            if place["start"] >= done:
-                yield text[done : place["start"]] + PLACEHOLDER
-            done = max(done, place["end"])
-        yield text[done:]
-
-    rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and "".join(pieces(text, places)) for text, places in rows], pa.string())
-
-
 class SecretLedger:
     """A Parquet table in ``folder`` that remembers scans. It holds positions, never secrets.
 
@@ -156,7 +137,7 @@ class SecretLedger:
         addressed = versions.select(
             F.struct(*path).alias("path"),
             F.xxhash64(*path).alias("holder"),
-            _blob(),
+            blob_of_text(),
             whole_text().alias("text"),
         )
         index = materialize(addressed.drop("text"), "paths")
@@ -196,13 +177,4 @@ class SecretLedger:
         null texts among them, stay exactly as they are.
         """
         index = self._catch_up(docs, path)
-        rows = docs.select(F.struct("*").alias("row"), F.xxhash64(*path).alias("holder"), _blob())
-        joined = sparse_left_join(rows, self.findings(), "blob", spread_by="holder", profile=index)
-        has_secrets = F.col("spans").isNotNull()
-        blanked = F.arrow_udf(_blank_out, "string")("row.text", "spans")
-        row = F.col("row").withField("text", F.col("blanked"))
-        if "n_chars" in docs.columns:
-            length = F.length("blanked").cast(docs.schema["n_chars"].dataType)
-            row = row.withField("n_chars", length)
-        changed = joined.where(has_secrets).withColumn("blanked", blanked).select(row.alias("row"))
-        return changed.union(joined.where(~has_secrets).select("row")).select("row.*")
+        return redact_documents(docs, self.findings(), lambda kind: F.lit(PLACEHOLDER), path, index)

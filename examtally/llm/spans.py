@@ -4,12 +4,16 @@ Positions count code points from 0, and the end is exclusive.
 """
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
+# Spark finds a position by walking from the start of a string, so long texts are cut into blocks.
+_BLOCK_CHARS = 1024
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -52,12 +56,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _running_totals(values: Column, count: Column) -> Column:
-    """Sums of each prefix, by doubling the reach. Appending one at a time would be quadratic."""
+def _running(combine: Callable[[Column, Column], Column], values: Column, count: Column) -> Column:
+    """Combine each prefix, by doubling the reach. Appending one at a time would be quadratic."""
 
     def widen(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda own, i: F.coalesce(own + F.get(totals, i - reach), own))
+        return F.transform(
+            totals, lambda own, i: F.coalesce(combine(own, F.get(totals, i - reach)), own)
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, widen)
 
@@ -80,10 +86,39 @@ def find_matches(text: Column, pattern: str) -> Column:
             )
 
         advances = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(_running_totals(advances, F.size(values)), describe)
+        return F.transform(_running(add, advances, F.size(values)), describe)
 
     def locate_any(values: Column) -> Column:
         located = _once(F.split(text, pattern), lambda gaps: locate(values, gaps))
         return F.when(F.size(values) > 0, located).otherwise(F.array())
 
     return _once(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """A stretch of the text that ``blocks`` hold, at the cost of the blocks that it touches."""
+    first, last = (start / _BLOCK_CHARS).cast("int"), (end / _BLOCK_CHARS).cast("int")
+    touched = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+    return F.substr(touched, start % _BLOCK_CHARS + 1, end - start)
+
+
+def replace_spans(text: Column, spans: Column, placeholder: Callable[[Column], Column]) -> Column:
+    """The text with a placeholder for each stretch of overlapping spans, which come by start.
+
+    ``placeholder`` is given the kind of a stretch's first span. The time is linear in the text,
+    however many spans it has. Without spans the text stays as it is.
+    """
+
+    def rebuild(blocks: Column, covered: Column) -> Column:
+        def up_to_the_end_of(one: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            replaced = F.concat(_between(blocks, done, one["start"]), placeholder(one["kind"]))
+            return F.when(one["start"] >= done, replaced)
+
+        rest = F.substr(text, F.element_at(covered, -1) + 1)
+        return F.concat_ws("", F.transform(spans, up_to_the_end_of), rest)
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    ends = _running(F.greatest, spans["end"], F.size(spans))
+    rebuilt = _once(cut, lambda blocks: _once(ends, lambda covered: rebuild(blocks, covered)))
+    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
