@@ -6,6 +6,7 @@ files left by failed or repeated attempts are never seen.
 """
 
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -20,6 +21,10 @@ MAX_FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 256 << 10
 MAX_READ_BYTES = 8 << 20
 
+# What follows a gzip member in the same step is copied, so steps are short.
+_INFLATE_STEP_BYTES = 32 << 10
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     # Arrow knows Hadoop's s3a store as s3.
@@ -81,3 +86,20 @@ def read_records(folder_uri: str, entries: Iterable[tuple]) -> Iterator[tuple[by
                 data = file.read_at(end - start, start)
                 for _, offset, length, *description in served:
                     yield data[offset - start : offset - start + length], description
+
+
+def gzip_members(folder_uri: str, name: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of a file's gzip members, one at a time. A cut file raises."""
+    file_system, folder = _open_folder(folder_uri)
+    with file_system.open_input_stream(f"{folder}/{name}", None, MAX_READ_BYTES) as stream:
+        start, position, parts, member = 0, 0, [], zlib.decompressobj(_GZIP_FRAMING)
+        unused = b""
+        while data := unused or stream.read(_INFLATE_STEP_BYTES):
+            parts.append(member.decompress(data))
+            unused = member.unused_data
+            position += len(data) - len(unused)
+            if member.eof:
+                yield start, position - start, b"".join(parts)
+                start, parts, member = position, [], zlib.decompressobj(_GZIP_FRAMING)
+        if position > start:
+            raise EOFError(f"{name} ends within the record at byte {start}")

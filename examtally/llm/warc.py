@@ -2,11 +2,14 @@
 
 Each record is a gzip member of its own. The index holds its file, offset, length, URL and digest,
 so a reader picks records with a filter on a small table and then fetches only their bytes, in
-sorted and coalesced ranges. A payload that several pages share is stored once.
+sorted and coalesced ranges. A payload that several pages share is stored once. Files that
+another tool wrote are indexed in one pass, and are then read in the same way.
 """
 
+import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
@@ -15,12 +18,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.folders import exists, full_uri, materialize
+from examtally.folders import exists, full_uri, list_names, materialize
 from examtally.llm.batches import Batches, map_to_rows, rows_of
 from examtally.llm.bloom import sparse_left_join
-from examtally.llm.byte_files import MAX_FILE_BYTES, read_records, write_records
+from examtally.llm.byte_files import MAX_FILE_BYTES, gzip_members, read_records, write_records
 from examtally.llm.spans import whole_text
-from examtally.operators.skew import salted_join, shuffle_partitions
+from examtally.operators.skew import salted_join, shuffle_partitions, spread_out
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -28,6 +31,7 @@ RESPONSE, REVISIT = "response", "revisit"
 MIN_SHARED_BYTES = 1000
 
 _LOCATION = ("file", "offset", "length")
+_PAGE = ("page_id", "url")
 _INDEX = (
     "file string, offset long, length long, page_id long, url string, record_type string, "
     "record_id string, payload_digest string, payload_bytes long, refers_to_record string"
@@ -40,6 +44,7 @@ _RECORD = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _BLANK_LINE = b"\r\n\r\n"
+_SUFFIX = ".warc.gz"
 _NO_URL = "about:blank"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _GZIP_LEVEL = 3
@@ -60,17 +65,51 @@ def _format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(_BLANK_LINE.join([head, block, b""]), _GZIP_LEVEL, mtime=0)
 
 
-def _parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the payload, which a revisit lacks. A damaged record raises."""
-    head, _, rest = gzip.decompress(data).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
-    digest = f"sha1:{hashlib.sha1(payload).hexdigest()}"
-    if fields["WARC-Type"] == RESPONSE and fields["WARC-Payload-Digest"] != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
+def _stated_digest(fields: Mapping[str, str]) -> str | None:
+    """A record's SHA-1 of its payload in hexadecimal, if it has one. Most crawlers use base 32."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+
+
+def _parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields, named in small letters, and the payload, which a revisit lacks."""
+    head, _, rest = record.partition(_BLANK_LINE)
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    named = (line.partition(":") for line in lines[1:])
+    fields = {name.lower(): value.strip() for name, _, value in named}
+    size = int(fields["content-length"])
+    if rest[size:].strip():
+        raise ValueError("records can be indexed only if each is a gzip member of its own")
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    return fields, rest[:size].partition(_BLANK_LINE)[2] if is_http else rest[:size]
+
+
+def _verified_record(data: bytes) -> tuple[dict[str, str], bytes]:
+    """A stored record, parsed. A damaged one raises."""
+    fields, payload = _parse_record(gzip.decompress(data))
+    is_whole = fields["warc-type"] == RESPONSE and "warc-truncated" not in fields
+    if is_whole and _stated_digest(fields) not in (None, hashlib.sha1(payload).hexdigest()):
+        raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
     return fields, payload
 
 
+def _index_entries(folder_uri: str, name: str) -> Iterator[tuple]:
+    """An entry for each response and revisit of a file."""
+    for offset, length, record in gzip_members(folder_uri, name):
+        fields, payload = _parse_record(record)
+        kind = fields["warc-type"]
+        if kind == RESPONSE:
+            content = hashlib.sha1(payload).hexdigest(), len(payload), None
+        elif kind == REVISIT:
+            content = _stated_digest(fields), None, fields.get("warc-refers-to")
+        else:
+            continue
+        page = _number(fields.get("page-id")), fields["warc-target-uri"].strip("<>")
+        yield name, offset, length, *page, kind, fields["warc-record-id"], *content
+
+
 def _page_record(
     date: str, page_id: int | None, url: str | None, payload: bytes, keeper: dict | None
 ) -> tuple[bytes, tuple]:
@@ -120,12 +159,20 @@ def _number(text: str | None) -> int | None:
 
 
 class WarcArchive:
-    """A folder with the ``records`` as ``.warc.gz`` files and their ``index`` as Parquet."""
+    """A folder with the ``records`` as ``.warc.gz`` files and their ``index`` as Parquet.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``records`` may name another folder for the files, such as a crawl that cannot be written to.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, records: str | None = None):
         self.spark = spark
         self._index_path = f"{folder}/index"
-        self._records_uri = full_uri(spark, f"{folder}/records")
+        self._records_path = records or f"{folder}/records"
+        self._records_uri = full_uri(spark, self._records_path)
+
+    def _refuse_a_second_index(self) -> None:
+        if exists(self.spark, self._index_path):
+            raise FileExistsError(f"there is already an archive with the index {self._index_path}")
 
     def write(
         self,
@@ -144,18 +191,39 @@ class WarcArchive:
         without one; the index holds it as given. An empty table gives an empty index and no file.
         Other columns are ignored.
         """
-        if exists(self.spark, self._index_path):
-            raise FileExistsError(f"there is already an archive with the index {self._index_path}")
+        self._refuse_a_second_index()
         moment = (captured_at or datetime.now()).astimezone(timezone.utc)
         date, folder = moment.strftime("%Y-%m-%dT%H:%M:%SZ"), self._records_uri
 
         def write_pages(batches: Batches) -> Iterator[tuple]:
             records = (_page_record(date, *row) for row in rows_of(batches))
-            return write_records(folder, ".warc.gz", records, max_file_bytes)
+            return write_records(folder, _SUFFIX, records, max_file_bytes)
 
         entries = map_to_rows(_with_keepers(pages, min_shared_bytes), write_pages, _INDEX)
         entries.write.parquet(self._index_path)
 
+    def index_files(self) -> None:
+        """Index the responses and revisits of the ``.warc.gz`` files that another tool wrote.
+
+        Each file is streamed by one task, which holds one record at a time. Requests, metadata and
+        other records are passed over. ``page_id`` is null unless a record has a ``Page-ID``, and so
+        is the ``payload_bytes`` of a revisit. A folder without such files gives an empty index. A
+        file that is cut short, or compressed as a whole, raises.
+        """
+        self._refuse_a_second_index()
+        if not exists(self.spark, self._records_path):
+            raise FileNotFoundError(f"there is no folder {self._records_path}")
+        folder = self._records_uri
+
+        def scan(batches: Batches) -> Iterator[tuple]:
+            for (name,) in rows_of(batches):
+                yield from _index_entries(folder, name)
+
+        names = list_names(self.spark, self._records_path)
+        archives = [(name,) for name in names if name.endswith(_SUFFIX)]
+        files = spread_out(self.spark.createDataFrame(archives, "file string"), ["file"])
+        map_to_rows(files, scan, _INDEX).write.parquet(self._index_path)
+
     def index(self) -> DataFrame:
         """One row per record: where it lies, and its page, URL, type, digest and size."""
         return self.spark.read.schema(_INDEX).parquet(self._index_path)
@@ -166,16 +234,16 @@ class WarcArchive:
 
         def fetch(batches: Batches) -> Iterator[tuple]:
             for data, (url, revisit) in read_records(folder, rows_of(batches)):
-                fields, payload = _parse_record(data)
-                page_id = _number(fields.get("Page-ID"))
+                fields, payload = _verified_record(data)
+                page_id = _number(fields.get("page-id"))
                 if revisit is None:
-                    original = fields.get("WARC-Refers-To")
-                    yield page_id, url, fields["WARC-Type"], None, original, payload
+                    original = fields.get("warc-refers-to")
+                    yield page_id, url, fields["warc-type"], None, original, payload
                 else:
                     yield revisit["page_id"], url, REVISIT, page_id, None, payload
 
         # Ranges keep neighbours in one task, and the page spreads the readers of a shared payload.
-        order = "file", "offset", "page_id"
+        order = "file", "offset", *_PAGE
         ranges = entries.repartitionByRange(shuffle_partitions(entries), *order)
         ordered = ranges.sortWithinPartitions(*order).select(*_LOCATION, "url", "revisit")
         return map_to_rows(ordered, fetch, _RECORD)
@@ -185,7 +253,8 @@ class WarcArchive:
 
         ``selected`` holds the wanted rows of the index, by default all. A revisit comes with the
         payload and, as ``refers_to``, the page of its response, whether or not that is selected.
-        Every payload is checked against its digest.
+        Both are null if the archive lacks that response. Every payload is checked against its
+        digest. Only the selected entries and their responses are shuffled, not the whole index.
         """
         entries = self.index() if selected is None else selected
         entries = entries.withColumn("revisit", F.lit(None).cast("struct<page_id: long>"))
@@ -198,10 +267,13 @@ class WarcArchive:
             F.col("refers_to_record").alias("record_id"),
         )
         revisits = materialize(revisits, "revisits")
-        places = self.index().select("record_id", *_LOCATION).dropDuplicates(["record_id"])
         wanted = revisits.select("record_id").distinct()
-        originals = materialize(places.join(wanted, "record_id"), "originals")
-        redirected = salted_join(revisits, originals, ["record_id"], spread_by=["page_id"])
+        places = self.index().join(wanted, "record_id", "left_semi").select("record_id", *_LOCATION)
+        originals = materialize(places.dropDuplicates(["record_id"]), "originals")
+        redirected = salted_join(revisits, originals, ["record_id"], "left", spread_by=_PAGE)
 
         responses = entries.where(~is_revisit).select(redirected.columns)
-        return self._fetch(responses.union(redirected)).drop("refers_to_record")
+        found = self._fetch(responses.union(redirected.where(F.isnotnull("file"))))
+        kind = F.lit(REVISIT).alias("record_type")
+        lost = redirected.where(F.isnull("file")).select(*_PAGE, kind)
+        return found.drop("refers_to_record").unionByName(lost, allowMissingColumns=True)
