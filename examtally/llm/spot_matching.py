@@ -6,8 +6,6 @@ that any alike set must share one. Two sets are intersected only if bounds from
 positions and bitmaps leave room for the threshold.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,15 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
-from examtally.llm.spot_signatures import Spots, fingerprint_documents, likeness
+from examtally.llm.spot_signatures import (
+    MARGIN,
+    THRESHOLD,
+    Spots,
+    are_alike,
+    fingerprint_documents,
+    length_partition,
+)
 from examtally.operators.graph import connected_components
 from examtally.operators.skew import salted_join, salted_pairs
 
-THRESHOLD = 0.8
-
-# Keeps rounding from pruning a pair that lies exactly at the threshold.
-_MARGIN = 1e-9
-
 _BITMAP_WORDS = 16
 
 
@@ -44,7 +44,7 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(F.col("rest") / size >= threshold)
     )
-    partition = F.floor(F.log(size) / (_MARGIN - math.log(threshold)))
+    partition = length_partition(size, threshold)
     cells = F.array(*(F.xxhash64("signature", partition + step) for step in (0, 1)))
     return materialize(rare.select(F.explode(cells).alias("cell"), "set_id", size, "rest"), "index")
 
@@ -76,7 +76,7 @@ def _could_be_alike(threshold: float) -> Column:
     sizes = F.col("size") + F.col("other_size")
     ours, theirs = F.col("bitmap"), F.col("other_bitmap")
     differing = sum(F.bit_count(ours[at].bitwiseXOR(theirs[at])) for at in range(_BITMAP_WORDS))
-    needed = sizes * threshold / (1 + threshold) * (1 - _MARGIN)
+    needed = sizes * threshold / (1 + threshold) * (1 - MARGIN)
     return (F.least("rest", "other_rest") >= needed) & ((sizes - differing) / 2 >= needed)
 
 
@@ -106,7 +106,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     theirs = ours.toDF("other_id", "other_signatures")
     half = salted_join(pairs, ours, ["set_id"], spread_by=["other_id"])
     both = salted_join(half, theirs, ["other_id"], spread_by=["set_id"], profile=pairs)
-    alike = both.where(likeness("signatures", "other_signatures", threshold) >= threshold)
+    alike = both.where(are_alike("signatures", "other_signatures", threshold))
     return materialize(alike.select("set_id", "other_id"), "links")
 
 

@@ -5,7 +5,9 @@ full of anchors while menus and tables have few, so two pages with the same arti
 frames get nearly the same set of signatures.
 """
 
+import math
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,11 @@ COMMON_WORDS = frozenset(
     """.split()
 )
 
+THRESHOLD = 0.8
+
+# Keeps rounding from pruning a pair that lies exactly at the threshold.
+MARGIN = 1e-9
+
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 # Any large odd number serves as the base of a polynomial hash modulo 2**64.
@@ -105,6 +112,21 @@ def likeness(left: Column | str, right: Column | str, floor: float = 0.0) -> Col
     )
 
 
+def length_partition(size: Column, threshold: float) -> Column:
+    """The partition of a set of that size. Alike sets lie in the same or in neighbouring ones.
+
+    Each is wider than the one before by the inverse of the threshold. The empty set is in -1.
+    """
+    return F.coalesce(F.floor(F.log(size) / (MARGIN - math.log(threshold))), F.lit(-1))
+
+
+def are_alike(left: Column | str, right: Column | str, threshold: float) -> Column:
+    """Whether two sets reach the threshold. Their partitions and lengths can spare the count."""
+    ours, theirs = (length_partition(F.size(one), threshold) for one in (left, right))
+    reaches = F.coalesce(likeness(left, right, threshold) >= threshold, F.lit(False))
+    return (F.abs(ours - theirs) <= 1) & reaches
+
+
 def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     """The ``doc_id``, ``signatures`` and their digest ``fingerprint`` for each document's ``text``.
 
@@ -113,3 +135,38 @@ def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     """
     signed = docs.select("doc_id", spot_signatures("text", spots).alias("signatures"))
     return signed.withColumn("fingerprint", digest("signatures"))
+
+
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], threshold: float = THRESHOLD, spots: Spots = Spots()
+) -> DataFrame:
+    """Compare each row's ``text`` with those in its columns ``others``, such as earlier crawls.
+
+    ``row`` is the whole input row as a struct, so none of its columns can clash with the rest:
+    the text's ``fingerprint`` and length ``partition``, and in ``versus`` a struct for each of the
+    others. That has its ``fingerprint``, whether it ``is_alike`` at the threshold, and the exact
+    ``likeness``. Only the last needs every pair of sets intersected, and only if it is selected.
+
+    Texts are read whole, and null counts as empty. Every row in gives one row out, without a
+    shuffle, and an empty table gives none.
+    """
+    sets = {name: f"set_{number}" for number, name in enumerate(others)}
+    signed = rows.select(
+        F.struct("*").alias("row"),
+        spot_signatures("text", spots).alias("own"),
+        *(spot_signatures(name, spots).alias(other) for name, other in sets.items()),
+    )
+
+    def versus(other: str) -> Column:
+        return F.struct(
+            digest(other).alias("fingerprint"),
+            are_alike("own", other, threshold).alias("is_alike"),
+            likeness("own", other).alias("likeness"),
+        )
+
+    return signed.select(
+        "row",
+        digest("own").alias("fingerprint"),
+        length_partition(F.size("own"), threshold).alias("partition"),
+        F.struct(*(versus(other).alias(name) for name, other in sets.items())).alias("versus"),
+    )

@@ -9,6 +9,7 @@ from examtally.llm.spot_matching import similar_documents
 from examtally.llm.spot_signatures import (
     COMMON_WORDS,
     Spots,
+    compare_texts,
     fingerprint_documents,
     likeness,
     spot_signatures,
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     edited,
     prose,
     smallest_ids,
+    with_clashing_columns,
 )
 
 
@@ -71,6 +73,19 @@ def test_fingerprints_are_equal_just_where_the_sets_are(spark):
     assert [names.index(name) for name in names] == [sets.index(one) for one in sets]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_pruning_loses_no_pair_even_exactly_at_the_threshold(spark, threshold):
+    growing = [" ".join(f"the x{n} y{n}" for n in range(size)) for size in range(26)]
+    pairs = [(text, other) for text in growing for other in growing]
+    pairs += [(text, other) for _, text in ODD_TEXTS for other in (text, None)]
+    rows = with_clashing_columns(spark.createDataFrame(pairs, "text string, own string"))
+    compared = compare_texts(rows.coalesce(2), ["own"], threshold)
+    found = compared.select("versus.own.likeness", "versus.own.is_alike", "row.fingerprint")
+    expected = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
+    assert found.collect() == [(value, value >= threshold, "fingerprint") for value in expected]
+    assert threshold in expected
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_classes_match_brute_force(spark, threshold):
     draw, texts = random.Random(2), list(ODD_TEXTS)
