@@ -1,14 +1,20 @@
 """The command line for corpus jobs: ``python -m examtally.llm``."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally.llm import queries
+from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import assemble_sequences, pack_documents
+from examtally.llm.personal_data import mask_personal_data
 from examtally.llm.queries import URL_RULES, read_documents, read_pages
+from examtally.llm.repetition import drop_repetitive
 from examtally.llm.secret_scan import SecretLedger
+from examtally.llm.simhash import drop_near_duplicates
 from examtally.llm.token_files import TokenFiles
 from examtally.llm.url_filter import judge_urls
 from examtally.llm.warc import WarcArchive
@@ -26,6 +32,10 @@ _ARGUMENTS = {
     "--ledger": {"required": True, "help": "folder that remembers scans from run to run"},
     "--blocklist": {"required": True, "help": "text files with one URL per line"},
     "--output": {"required": True, "help": "new folder for the files and their index"},
+    "--records": {"required": True, "help": "folder with the .warc.gz files"},
+    "--archive": {"required": True, "help": "folder that holds the index of the records"},
+    "--where": {"default": "true", "help": "SQL condition on the columns of the index"},
+    "--recipe": {"required": True, "help": "local JSON file with the fields of mixing.Recipe"},
     "--vocabulary": {"help": "tokenizer file; by default word_bpe_49k.json in TOKENIZER_DIR"},
     "--save": {"help": "write the result to this new Parquet folder instead of previewing it"},
 }
@@ -36,6 +46,27 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.data)
 
 
+def _drop_repetitive(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the documents that are long enough and do not repeat themselves."""
+    return drop_repetitive(read_documents(spark, options.data))
+
+
+def _drop_copies(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep one document of each group of exact and near copies."""
+    return drop_near_duplicates(read_documents(spark, options.data))
+
+
+def _mask(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace personal data by the name of its kind."""
+    return mask_personal_data(read_documents(spark, options.data))
+
+
+def _mix(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Draw documents to a recipe's weights, once for each epoch that takes them."""
+    recipe = Recipe(**json.loads(Path(options.recipe).read_text(encoding="utf-8")))
+    return mix_sources(read_documents(spark, options.data), recipe).select("document.*")
+
+
 def _redact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Blank out credentials, scanning only texts and rules that the ledger has not seen."""
     return SecretLedger(spark, options.ledger).redact(read_documents(spark, options.data))
@@ -54,6 +85,19 @@ def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
     return archive.index()
 
 
+def _index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Index WARC files that another tool wrote, and list the index."""
+    archive = WarcArchive(spark, options.archive, options.records)
+    archive.index_files()
+    return archive.index()
+
+
+def _fetch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read the WARC records whose index entries meet a condition."""
+    archive = WarcArchive(spark, options.archive, options.records)
+    return archive.read(archive.index().where(options.where))
+
+
 def _tokenize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the documents as compressed token files, and list their index."""
     files = TokenFiles(spark, options.output)
@@ -68,12 +112,18 @@ def _pack(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "query": (_query, ["name"]),
-    "redact": (_redact, ["--ledger"]),
-    "judge-urls": (_judge_urls, ["--blocklist"]),
-    "archive": (_archive, ["--output"]),
-    "tokenize": (_tokenize, ["--output", "--vocabulary"]),
-    "pack": (_pack, ["--vocabulary"]),
+    "query": (_query, ["name", "--data"]),
+    "drop-repetitive": (_drop_repetitive, ["--data"]),
+    "drop-copies": (_drop_copies, ["--data"]),
+    "mask": (_mask, ["--data"]),
+    "mix": (_mix, ["--data", "--recipe"]),
+    "redact": (_redact, ["--data", "--ledger"]),
+    "judge-urls": (_judge_urls, ["--data", "--blocklist"]),
+    "archive": (_archive, ["--data", "--output"]),
+    "index": (_index, ["--records", "--archive"]),
+    "fetch": (_fetch, ["--records", "--archive", "--where"]),
+    "tokenize": (_tokenize, ["--data", "--output", "--vocabulary"]),
+    "pack": (_pack, ["--data", "--vocabulary"]),
 }
 
 
@@ -84,7 +134,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, (handler, own_arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for argument in (*own_arguments, "--data", "--save"):
+        for argument in (*own_arguments, "--save"):
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     options = parser.parse_args(arguments)

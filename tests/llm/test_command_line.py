@@ -15,6 +15,7 @@ def data(spark, tmp_path_factory):
     pages = spark.createDataFrame(page, "page_id long, url string, html string")
     pages.write.parquet(str(folder / "pages.parquet"))
     (folder / "blocked.txt").write_text("http://www.example.org/a\n")
+    (folder / "recipe.json").write_text('{"total_tokens": 3, "weights": {"lang": {"en": 2}}}')
     return folder
 
 
@@ -22,6 +23,10 @@ def data(spark, tmp_path_factory):
     "command, column, value",
     [
         (["query", "repetition_rules"], "n_words", 1),
+        (["drop-repetitive"], "count(*)", 0),
+        (["drop-copies"], "doc_id", 1),
+        (["mask"], "text", "token=made-up"),
+        (["mix", "--recipe", "{}/recipe.json"], "count(text)", 3),
         (["redact", "--ledger", "{}/ledger"], "text", "[REDACTED]"),
         (["judge-urls", "--blocklist", "{}/blocked.txt"], "verdict", "block"),
         (["archive", "--output", "{}/archive"], "payload_bytes", 3),
@@ -33,3 +38,11 @@ def test_command(spark, data, tmp_path, command, column, value):
     saved = str(tmp_path / "result")
     main([*(word.format(data) for word in command), "--data", str(data), "--save", saved])
     assert bag(spark.read.parquet(saved).selectExpr(column)) == bag([[value]])
+
+
+def test_archives_are_indexed_and_fetched_from(spark, data, tmp_path):
+    main(["archive", "--data", str(data), "--output", str(tmp_path / "crawl")])
+    folders = ["--records", str(tmp_path / "crawl/records"), "--archive", str(tmp_path / "own")]
+    main(["index", *folders])
+    main(["fetch", *folders, "--where", "url LIKE '%/a/'", "--save", str(tmp_path / "result")])
+    assert bag(spark.read.parquet(str(tmp_path / "result")).select("payload")) == bag([[b"<p>"]])
