@@ -14,7 +14,7 @@ from examtally.operators.updates import keyless_updates, revise, unrevised
 from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
-from examtally.sources.commit_log import BY_CANDIDATE, CommitLog
+from examtally.sources.commit_log import CommitLog, yearly_buckets
 from examtally.sources.findings import Findings
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.warehouse import Load
@@ -44,7 +44,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        layout = {"partitions": BY_CANDIDATE}
+        layout = {"partitions": yearly_buckets(spark, "candidate_id")}
         self.lists = CommitLog(
             spark, f"{root}/lists", schemas.RESULT, fold_every=_LISTS_PER_FOLD, **layout
         )

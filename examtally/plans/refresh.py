@@ -45,7 +45,7 @@ _COUNTS = (
 )
 
 # An update touches the nation, a county with its parts, and a school: three buckets.
-_BY_TERRITORY = key_buckets("substring_index(entity_id, ':', 1)")
+_TERRITORY = "substring_index(entity_id, ':', 1)"
 
 
 class _YearCounts:
@@ -63,7 +63,7 @@ class _YearCounts:
             _COUNTS,
             [*_CELL, "points"],
             deleted_when="candidates = 0",
-            partitions=_BY_TERRITORY,
+            partitions=key_buckets(load.spark, _TERRITORY),
         )
 
     def _by_cell(self, results: DataFrame) -> DataFrame:

@@ -18,18 +18,23 @@ from examtally.sources.year_table import stored_years
 SNAPSHOT_TIER = 99
 
 # More buckets let a small batch skip more of a large table, at the price of more files.
-KEY_BUCKETS = 16
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.examtally.keyBuckets", 16
 
 
-def key_buckets(key: str, count: int = KEY_BUCKETS) -> dict[str, str]:
-    """A partitioning by the hash of an SQL expression.
+def key_buckets(spark: SparkSession, key: str) -> dict[str, str]:
+    """A partitioning by the hash of an SQL expression, into as many buckets as the session says.
 
     The count is part of its name, so commits from before a change of the count are read whole.
     """
+    count = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    if count < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be at least 1, not {count}")
     return {f"bucket_of_{count}": f"int(pmod(xxhash64({key}), {count}))"}
 
 
-BY_CANDIDATE = {"exam_year": "exam_year", **key_buckets("candidate_id")}
+def yearly_buckets(spark: SparkSession, key: str) -> dict[str, str]:
+    """A partitioning by year, and within each year by :func:`key_buckets`."""
+    return {"exam_year": "exam_year", **key_buckets(spark, key)}
 
 
 class Commit(NamedTuple):

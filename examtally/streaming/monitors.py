@@ -162,7 +162,8 @@ class AppealTurnaround(StreamingJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         period = f"int(floor(unix_seconds(published_at) / {APPEAL_PERIOD.total_seconds()}))"
-        self.inbox = Inbox(spark, root, _APPEAL_STEP, period=period, **key_buckets("candidate_id"))
+        buckets = key_buckets(spark, "candidate_id")
+        self.inbox = Inbox(spark, root, _APPEAL_STEP, period=period, **buckets)
         self.pairs = CommitLog(spark, f"{root}/pairs", _TURNAROUND)
 
     def possible_partners(self, updates: DataFrame, batch_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ from examtally.operators.updates import signed_changes
 from examtally.operators.years import list_years
 from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import ResultStore
-from examtally.sources.commit_log import key_buckets
+from examtally.sources.commit_log import yearly_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.streaming.job import StreamingJob, replay
 
@@ -72,7 +72,7 @@ class SchoolAttendance(StreamingJob):
             _ATTENDANCE,
             SCHOOL_KEY,
             deleted_when=_IS_EMPTIED,
-            partitions={"exam_year": "exam_year", **key_buckets("school_id")},
+            partitions=yearly_buckets(spark, "school_id"),
         )
 
     @classmethod

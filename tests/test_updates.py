@@ -13,7 +13,7 @@ from examtally.plans.load import load_tables, loaded_warehouse
 from examtally.plans.merge import ResultStore
 from examtally.plans.refresh import refresh_report
 from examtally.plans.reporting import build_report
-from examtally.sources.commit_log import key_buckets
+from examtally.sources.commit_log import BUCKETS_SETTING, key_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.report_json import scan_report_json
 from tests.comparing import assert_same_rows, run_sql
@@ -63,9 +63,25 @@ def test_one_update_opens_one_bucket_and_shuffles_no_list(spark, dirty, tmp_path
     assert not re.search("hashpartitioning|Sort", plan_of(current))
 
 
-def test_a_keyed_table_shuffles_no_base_and_survives_a_new_bucket_count(spark, tmp_path, plan_of):
+def test_more_buckets_let_an_update_open_less(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, "64")
+    people = [{"candidate_id": f"C{number}"} for number in range(3200)]
+    updates = table(spark, schemas.RESULT_UPDATES, people)
+    store = ResultStore(spark, str(tmp_path))
+    store.store_lists(updates, [2024])
+    assert 0 < store.lists.read_near(updates.where("candidate_id = 'C7'")).count() < 3200 / 32
+
+    configure(BUCKETS_SETTING, "0")
+    with pytest.raises(ValueError, match=BUCKETS_SETTING):
+        ResultStore(spark, str(tmp_path))
+
+
+def test_a_keyed_table_shuffles_no_base_and_survives_a_new_bucket_count(
+    spark, tmp_path, configure, plan_of
+):
     def stock(buckets: int) -> KeyedTable:
-        schema, layout = "item bigint, amount int", key_buckets("item", buckets)
+        configure(BUCKETS_SETTING, str(buckets))
+        schema, layout = "item bigint, amount int", key_buckets(spark, "item")
         return KeyedTable(spark, str(tmp_path), schema, ["item"], partitions=layout)
 
     stock(4).replace(spark.range(100).selectExpr("id AS item", "1 AS amount"), 0)
