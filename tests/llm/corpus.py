@@ -17,7 +17,9 @@ DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = (
     "row document spans blob holder found kept n_words fingerprint identity component_id group "
     "item bin offset length start piece ids domain epoch n_tokens budget turn tie origin host path "
-    "signatures rule verdict listed canonical_url payload content keeper _hash _block _piece"
+    "signatures rule verdict listed canonical_url payload content keeper _hash _block _piece "
+    "edition key keys line_no owner dropped split n_lines n_dropped entry shard depth node parent "
+    "segment earlier block high low copies aligned groups links pair n_a n_docs"
 ).split()
 
 _COMMON = ("the", "of", "and", "a", "is", "to")
@@ -63,7 +65,8 @@ ODD_TEXTS = [
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns, each of which holds its own name."""
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    extra = (name for name in CLASHING if name not in rows.columns)
+    return rows.select("*", *(F.lit(name).alias(name) for name in extra))
 
 
 def documents(spark: SparkSession, texts: Iterable[tuple[int | None, str | None]]) -> DataFrame:
