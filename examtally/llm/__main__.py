@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally.llm import queries
+from examtally.llm.batches import with_small_batches
 from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import assemble_sequences, pack_documents
 from examtally.llm.personal_data import mask_personal_data
@@ -138,7 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     options = parser.parse_args(arguments)
-    result = options.handler(get_session(), options)
+    result = with_small_batches(options.handler)(get_session(), options)
     if options.save:
         result.write.parquet(options.save)
     else:

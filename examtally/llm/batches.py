@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches that tasks work on."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,9 @@ Batches = Iterable[pa.RecordBatch]
 # Work on a text takes many times its size in memory, so a batch is taken in parts of this size.
 PART_BYTES = 1 << 20
 
-# A batch is held several times outside the JVM's heap. Unless a session has chosen a size, it gets
-# this one instead of Spark's 64 MB.
+# A batch is held several times outside the JVM's heap, so Spark's 64 MB are too much for texts.
 BATCH_BYTES = 3 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -37,22 +37,34 @@ def text_slices(texts: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[slice]
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an entry point set ``BATCH_BYTES`` in its session, unless that has chosen a size.
+
+    The operators themselves never change a session.
+    """
+
+    @wraps(job)
+    def configured(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return job(spark, *arguments, **options)
+
+    return configured
 
 
 def map_texts(
-    text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str
+    text: Column | str,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    part_bytes: int = PART_BYTES,
 ) -> Column:
     """Apply an array function to a few whole texts at a time. Nulls are passed as empty texts."""
 
     @F.arrow_udf(result_type)
     def in_parts(texts: pa.Array) -> pa.Array:
-        parts = (texts[part].fill_null("") for part in text_slices(texts))
+        parts = (texts[part].fill_null("") for part in text_slices(texts, part_bytes))
         return pa.concat_arrays([function(part) for part in parts])
 
-    _prefer_small_batches(SparkSession.active())
     return in_parts(text)
 
 
@@ -102,7 +114,6 @@ def map_to_rows(
     rows: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition through a generator of tuples, which leave in small Arrow batches."""
-    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _as_batches(function(batches), arrow_schema), schema)
 

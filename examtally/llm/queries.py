@@ -1,14 +1,19 @@
-"""The operators with their production settings, over a folder with ``documents`` and ``pages``."""
+"""The operators with their production settings, over a folder of corpus tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.folders import work_folder
+from examtally.llm.alignment import align_tokenizers
+from examtally.llm.batches import with_small_batches
+from examtally.llm.id_lists import EMPTY_DIGEST, digest_ids
+from examtally.llm.line_dedup import LineIndex
 from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import pack_documents
 from examtally.llm.personal_data import FORMAT_KINDS, find_personal_data
+from examtally.llm.prefix_trie import prefix_trie
 from examtally.llm.repetition import judge_repetition
 from examtally.llm.secret_scan import GENERIC_RULES, SecretLedger
 from examtally.llm.simhash import near_duplicate_groups
@@ -49,6 +54,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chats, one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def _summarize_spans(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """A count of each of the kinds and a digest of their spans, and all spans as text."""
     spans = F.col("spans")
@@ -60,6 +70,7 @@ def _summarize_spans(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
+@with_small_batches
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, found with a new ledger."""
     ledger = SecretLedger(spark, f"{work_folder(spark, 'secrets')}/ledger")
@@ -73,6 +84,7 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summarize_spans(found.documents, FORMAT_KINDS)
 
 
+@with_small_batches
 def run_repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is fit to keep."""
     return judge_repetition(read_documents(spark, data_dir)).select(
@@ -89,22 +101,26 @@ def run_repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def run_spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of documents with nearly the same spot signatures."""
     return similar_documents(read_documents(spark, data_dir))
 
 
+@with_small_batches
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+@with_small_batches
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document's pieces in sequences of 2,048 tokens."""
     return pack_documents(read_documents(spark, data_dir))
 
 
+@with_small_batches
 def run_warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back."""
     archive = WarcArchive(spark, work_folder(spark, "archive"))
@@ -124,6 +140,7 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("document.doc_id", *drawn.drop("document").columns)
 
 
+@with_small_batches
 def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token files, and describe each document as it is read back."""
     files = TokenFiles(spark, work_folder(spark, "tokens"))
@@ -134,3 +151,44 @@ def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+@with_small_batches
+def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the corpus into a new line index, and describe what remains of each document."""
+    index = LineIndex(spark, work_folder(spark, "line-index"))
+    return index.insert(read_documents(spark, data_dir)).select(
+        "document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def describe_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the turns' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conv_ids)
+    return trie.nodes.join(digest_ids(trie.ends, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.lit(EMPTY_DIGEST)).alias("ends_sha256"),
+    )
+
+
+@with_small_batches
+def run_prefix_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beginnings that the conversations share, and what training on each once would save."""
+    return describe_trie(read_conversations(spark, data_dir))
+
+
+@with_small_batches
+def run_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the links between their tokens are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(read_documents(spark, data_dir), keep_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
