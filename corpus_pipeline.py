@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from examtally.folders import materialize, work_folder
+from examtally.llm.batches import with_small_batches
 from examtally.llm.mixing import mix_sources
 from examtally.llm.packing import pack_documents
 from examtally.llm.queries import TRAINING_MIX, read_documents
@@ -19,16 +20,19 @@ from examtally.llm.secret_scan import SecretLedger
 from examtally.llm.simhash import drop_near_duplicates
 
 
+@with_small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves, null and empty texts among them."""
     return drop_repetitive(docs)
 
 
+@with_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 
+@with_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials blanked out and its length brought up to date."""
     return SecretLedger(spark, f"{work_folder(spark, 'secrets')}/ledger").redact(docs)
@@ -39,6 +43,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, replace(TRAINING_MIX, max_epochs=1)).select("document.*")
 
 
+@with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each document's pieces in sequences of 2,048 tokens."""
     return pack_documents(docs)
