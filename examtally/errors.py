@@ -1,4 +1,4 @@
-"""Errors that stop a job before it changes a stored table."""
+"""Errors that stop a job before it changes a stored table or reads a wrong one."""
 
 
 class DataError(ValueError):
@@ -11,3 +11,7 @@ class ConstraintError(DataError):
 
 class EmptyDeliveryError(DataError):
     """A delivery lacks the rows that it needs to make or replace a year."""
+
+
+class DamagedReleaseError(DataError):
+    """A published year's files are not those that its manifest lists."""

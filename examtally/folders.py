@@ -3,7 +3,8 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,15 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Object stores have this capability, and show a file only once it is complete.
+_SHOWS_FILES_WHOLE = "fs.capability.outputstream.abortable"
+
+# The folders that this process has named for itself. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,6 +49,54 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file under a folder by its relative path, but for those Spark hides."""
+    file_system, location = _resolve(spark, folder)
+    sizes = {}
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            inside = file_sizes(spark, f"{folder}/{name}")
+            sizes |= {f"{name}/{path}": size for path, size in inside.items()}
+    return sizes
+
+
+def _resolve_unchecked(spark: SparkSession, path: str):
+    """On local disks Hadoop keeps a checksum in a second file, which no swap could include."""
+    file_system, location = _resolve(spark, path)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; ``None`` if there is no such file."""
+    if not exists(spark, path):
+        return None
+    file_system, location = _resolve_unchecked(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def swap_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers get all of its old content or all of the new."""
+    file_system, location = _resolve_unchecked(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    in_place = file_system.hasPathCapability(location, _SHOWS_FILES_WHOLE)
+    draft = location if in_place else hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    # A POSIX rename replaces its target. HDFS does so, also in one step, only when asked to.
+    if not in_place and not file_system.rename(draft, location):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose existence records that some work is finished."""
     file_system, location = _resolve(spark, path)
@@ -65,16 +120,51 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def new_folder(prefix: str) -> str:
+    """A path that nobody else can have, for a folder that this process is about to write."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def _is_own(path: str) -> bool:
+    parent, _, name = path.rpartition("/")
+    return path in _own_folders or parent in _own_folders and name != ".."
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a :func:`new_folder` of this process, or one directly inside. Any other stays."""
+    if not _is_own(folder):
+        return False
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+    _own_folders.discard(folder)
+    return True
+
+
+def move_own(spark: SparkSession, path: str, target: str) -> None:
+    """Move what this process wrote directly inside a :func:`new_folder` to a place that is free."""
+    if not _is_own(path):
+        raise ValueError(f"{path} was not written by this process")
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, path)[1], location):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
     The path names its file system, so it means the same place on every machine.
     """
-    path = f"{_shared_root(spark).rstrip('/')}/examtally-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
+    file_system, root = _resolve(spark, _shared_root(spark))
+    shared = file_system.makeQualified(root).toString().rstrip("/")
+    folder = new_folder(f"{shared}/examtally-{purpose}")
+    _, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return folder
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -84,13 +174,25 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a Parquet table in a work folder, and read them from there.
 
     Unlike a cache, the table survives lost executors and cuts the lineage. Spark also knows its
     real size, so later joins broadcast it exactly when it is small enough.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for the length of a ``with`` block, such as a stream's batch."""
+    folder = work_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        remove_own(rows.sparkSession, folder)

@@ -1,6 +1,6 @@
 """Exam years. There is one a year, so lists of them and one-row-per-year tables stay tiny."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +33,12 @@ def year_table(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(each_year.alias("exam_year"))
 
 
+def by_year(values: Mapping[int, object]) -> Column:
+    """The value given for a row's ``exam_year``, or null."""
+    each = (F.when(F.col("exam_year") == year, value) for year, value in values.items())
+    return F.coalesce(*each, F.lit(None))
+
+
 def only_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """The rows of the given years."""
     return rows.where(F.col("exam_year").isin(list(years)))

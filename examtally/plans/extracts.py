@@ -11,6 +11,7 @@ from examtally.operators.candidates import IDENTITY, filter_scope
 from examtally.operators.counties import lookup_county_name
 from examtally.operators.schools import join_schools, tag_area
 from examtally.plans.exam_data import ExamData
+from examtally.plans.load import recount_schools
 from examtally.sources.warehouse import Warehouse, scan_year
 
 # The standard extracts, as (county, area): the capital, the countryside, the urban capital.
@@ -32,8 +33,9 @@ def candidates_with_schools(
 
 def store_area_tags(warehouse: Warehouse, years: Sequence[int]) -> None:
     """Replace the given years of the tagged candidates, from the stored base tables."""
+    recount_schools(warehouse, years)
     tagged = tag_area(warehouse.candidates.read(years), warehouse.schools.read(years))
-    warehouse.tagged_candidates.replace(tagged, years)
+    warehouse.tagged_candidates.replace(tagged, years, warehouse.bases(years))
 
 
 def extract_scope(

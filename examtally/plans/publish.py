@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally.folders import list_names, write_marker
 from examtally.operators.years import list_years
+from examtally.plans.exports import export_report
 from examtally.plans.ingest import Delivery, load_delivery
 from examtally.plans.load import LOADED, raise_if_refused
-from examtally.plans.reporting import build_report, export_report
+from examtally.plans.reporting import build_report
 from examtally.sources.raw_tables import RawTables
 from examtally.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ def publish(
     stages = {
         "load": load,
         "report": lambda pending: build_report(warehouse, delivery.counties, pending),
-        "export": lambda pending: export_report(warehouse, pending),
+        "export": lambda pending: export_report(warehouse, pending, run_id),
     }
     for name, run_stage in stages.items():
         markers = f"{output_dir}/runs/{run_id}/{name}"

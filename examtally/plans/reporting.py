@@ -1,11 +1,10 @@
-"""Building, storing and exporting the reports from the stored base tables."""
+"""Building and storing the reports from the stored base tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examtally.folders import exists, write_marker
-from examtally.operators.entities import shadowed_entities
 from examtally.operators.reports import (
     county_report,
     entity_directory,
@@ -14,62 +13,61 @@ from examtally.operators.reports import (
 )
 from examtally.operators.years import distinct_years, year_table
 from examtally.plans.exam_data import ExamData
-from examtally.plans.load import loaded_warehouse
-from examtally.plans.merge import ResultStore
+from examtally.plans.exports import export_report, unexported_years
+from examtally.plans.extracts import store_area_tags
+from examtally.plans.load import loaded_warehouse, recount_schools
 from examtally.session import run_together
-from examtally.sources.report_json import scan_report_json, write_report_json
-from examtally.sources.warehouse import Load, Warehouse, write_report_table
-
-
-def _report_marker(load: Load, year: int) -> str:
-    return f"{load.folder}/reported/{year}"
+from examtally.sources.released_table import ReleasedTable
+from examtally.sources.report_json import scan_report_json
+from examtally.sources.warehouse import Warehouse, write_report_table
+
+
+def _build(
+    warehouse: Warehouse,
+    table: ReleasedTable,
+    report: Callable[..., DataFrame],
+    counties: DataFrame,
+    years: Sequence[int],
+) -> None:
+    recount_schools(warehouse, years)
+    bases, listed = warehouse.bases(years), year_table(warehouse.spark, years)
+    candidates, schools = warehouse.candidates.read(years), warehouse.schools.read(years)
+    table.replace(report(candidates, schools, counties, listed), years, bases)
 
 
 def build_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:
-    """Replace the given years of the main report, counting all updates merged since their load."""
-    loads = warehouse.loads_of(years)
-    stores = {year: ResultStore.of_load(load, year) for year, load in loads.items()}
-    revised = [year for year in years if stores[year].revisions.next_version()]
-    as_loaded = [year for year in years if year not in revised]
-    candidates, schools = warehouse.candidates.read(as_loaded), warehouse.schools.read(as_loaded)
-    for year in revised:
-        current = stores[year].current().withColumnRenamed("mev", "grade")
-        candidates = candidates.unionByName(current, allowMissingColumns=True)
-        registered = loads[year].patched_registry.read([year])
-        schools = schools.unionByName(registered, allowMissingColumns=True)
-
-    report = entity_report(candidates, schools, counties, year_table(warehouse.spark, years))
-    write_report_table(report, warehouse.root, years)
-    for year, load in loads.items():
-        write_marker(warehouse.spark, _report_marker(load, year))
-
-
-def unreported_years(warehouse: Warehouse, years: Sequence[int]) -> list[int]:
-    """Those of the years whose stored report is missing or older than their stored candidates."""
-    with_rows = {*warehouse.candidates.years(), *warehouse.report.years()}
-    loads = warehouse.loads_of([year for year in years if year in with_rows]).items()
-    return [year for year, load in loads if not exists(load.spark, _report_marker(load, year))]
+    """Publish the given years of the main report, with all updates and patches since their load."""
+    _build(warehouse, warehouse.report, entity_report, counties, years)
 
 
 def build_county_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:
-    """Replace the given years of the county report, from the lists as they were loaded."""
-    years = list(warehouse.loads_of(years))
-    candidates, schools = warehouse.candidates.read(years), warehouse.schools.read(years)
-    report = county_report(candidates, schools, counties, year_table(warehouse.spark, years))
-    warehouse.county_report.replace(report, years)
+    """Publish the given years of the county report, from the same candidates as the main one."""
+    _build(warehouse, warehouse.county_report, county_report, counties, years)
 
 
-def export_report(warehouse: Warehouse, years: Sequence[int]) -> None:
-    """Publish the given years of the stored report as JSON.
+def rebuild_outdated(
+    warehouse: Warehouse, counties: DataFrame, years: Sequence[int], label: str | None = None
+) -> None:
+    """Publish anew whatever the store derives from the years and has damaged or out of date.
 
-    Entities whose id is taken by a lower level go to the ``shadowed_entities`` audit table.
+    What is whole and current keeps its files, and what was never published is not added.
+    ``label`` is as for :func:`export_report`.
     """
-    report = warehouse.report.read(years)
-    run_together(
-        warehouse.spark,
-        lambda: write_report_json(report, warehouse.export_path, years),
-        lambda: warehouse.audit("shadowed_entities").record(shadowed_entities(report), years),
+    recount_schools(warehouse, years)
+    builders = {
+        warehouse.report: partial(build_report, warehouse, counties),
+        warehouse.county_report: partial(build_county_report, warehouse, counties),
+        warehouse.tagged_candidates: partial(store_area_tags, warehouse),
+    }
+    due = (
+        partial(build, outdated)
+        for table, build in builders.items()
+        if (outdated := warehouse.outdated(table, sorted({*years} & {*table.years()})))
     )
+    run_together(warehouse.spark, *due)
+    exported = sorted({*years} & {*warehouse.export.releases.years()})
+    if behind := unexported_years(warehouse, exported):
+        export_report(warehouse, behind, label)
 
 
 def reported_warehouse(data: ExamData) -> Warehouse:

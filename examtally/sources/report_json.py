@@ -1,6 +1,15 @@
-"""The report as the dashboard reads it: JSON objects keyed by entity, one folder per year."""
+"""The report as the dashboard reads it: JSON objects keyed by entity, behind a yearly manifest.
 
-from collections.abc import Sequence
+A reader fetches ``<year>/manifest.json``. An entity is in the file whose ``shard`` is the CRC-32 of
+its id in UTF-8, modulo ``shards``, so a few entities cost a few files however large the year is.
+"""
+
+import re
+import zlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +17,12 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from examtally import schemas
 from examtally.domain import BUCKET_FIELDS, TOP_FIELDS
+from examtally.errors import DataError
 from examtally.folders import empty_table
 from examtally.operators.entities import addressable_entities
-from examtally.operators.years import join_per_year, only_years
-from examtally.sources.year_table import write_years
+from examtally.operators.years import by_year, only_years
+from examtally.session import run_together
+from examtally.sources.releases import Release, Releases
 
 # Report columns and the names under which the dashboard expects them.
 DASHBOARD_NAMES = {
@@ -27,18 +38,23 @@ DASHBOARD_NAMES = {
 # About 7 MB of JSON. A country of ordinary size fits a year into one file.
 ENTITIES_PER_FILE = 20_000
 
+_FILE = ("exam_year", "shard")
+_SHARD_IN_PATH = r"shard=(\d+)/[^/]*$"
+_TEXTS = "exam_year int, listed bigint, value string"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 # A damaged export must fail its reader, not look like a smaller report.
 _STRICT = {"mode": "FAILFAST"}
+_MISCOUNTED = "an exported file does not hold as many entities as its manifest lists"
 
 
-def _record() -> Column:
-    return F.struct(*(F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()))
+def shard_of(entity_id: str, shards: int) -> int:
+    """The number of the file that holds an entity."""
+    return zlib.crc32(entity_id.encode()) % shards
 
 
-def _flatten(records: DataFrame) -> DataFrame:
-    return records.select("exam_year", "entity_id", "record.*")
+def _fields() -> list[Column]:
+    return [F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()]
 
 
 def _record_type() -> StructType:
@@ -48,16 +64,96 @@ def _record_type() -> StructType:
     )
 
 
-def _keyed_documents(report: DataFrame, entities_per_file: int) -> DataFrame:
-    """Each year hashed into as many JSON objects as it needs, so no task holds a large year."""
-    files = F.ceil(F.count("*") / entities_per_file).alias("files")
-    entities = join_per_year(addressable_entities(report), report.groupBy("exam_year").agg(files))
-    keyed = F.map_from_entries(F.sort_array(F.collect_list(F.struct("entity_id", _record()))))
-    return (
-        entities.groupBy("exam_year", F.pmod(F.xxhash64("entity_id"), "files").alias("file_no"))
-        .agg(F.to_json(keyed, _KEEP_NULLS).alias("value"))
-        .drop("file_no")
-    )
+def _as_json(entities: DataFrame, keyed: bool) -> DataFrame:
+    """The ``value`` of each line, with the lines of a file in one task."""
+    if not keyed:
+        line = F.to_json(F.struct("entity_id", *_fields()), _KEEP_NULLS)
+        return entities.select(*_FILE, line.alias("value")).repartition(*_FILE)
+    members = F.sort_array(F.collect_list(F.struct("entity_id", F.struct(*_fields()))))
+    document = F.to_json(F.map_from_entries(members), _KEEP_NULLS)
+    return entities.groupBy(*_FILE).agg(document.alias("value"))
+
+
+def _parse(texts: DataFrame, keyed: bool) -> DataFrame:
+    """The entities of whole files, each of which must have as many as are ``listed``."""
+    if keyed:
+        parsed = F.from_json("value", MapType(StringType(), _record_type()), _STRICT)
+    else:
+        line_type = StructType([StructField("entity_id", StringType()), *_record_type()])
+        lines = F.array_remove(F.split("value", "\n"), "")
+        parsed = F.transform(lines, lambda line: F.from_json(line, line_type, _STRICT))
+    is_complete = F.size("parsed") == F.col("listed")
+    entities = F.when(is_complete, F.col("parsed")).otherwise(F.raise_error(_MISCOUNTED))
+    files = texts.withColumn("parsed", parsed)
+    if not keyed:
+        return files.select("exam_year", F.inline(entities))
+    records = files.select("exam_year", F.explode(entities).alias("entity_id", "record"))
+    return records.select("exam_year", "entity_id", "record.*")
+
+
+@dataclass(frozen=True)
+class ReportExport:
+    """The exported years. Writing takes two steps: :meth:`stage`, then ``releases.publish``."""
+
+    releases: Releases
+
+    def stage(
+        self,
+        report: DataFrame,
+        notes: Mapping[int, Mapping[str, Any]],
+        keyed: bool = True,
+        entities_per_file: int = ENTITIES_PER_FILE,
+    ) -> list[Release]:
+        """Write the files of the years that have ``notes`` for their manifest. Nobody sees them."""
+        report, run = only_years(report, list(notes)), self.releases.begin()
+        needed = F.ceil(F.count("*") / entities_per_file)
+        shards = dict(report.groupBy("exam_year").agg(needed).collect())
+        placed = report.withColumn("shard", F.crc32("entity_id") % by_year(shards))
+        writer = _as_json(addressable_entities(placed), keyed).write.partitionBy(*_FILE)
+        sizes = placed.groupBy(*_FILE).agg(F.count_distinct("entity_id"))
+        counted, _ = run_together(report.sparkSession, sizes.collect, lambda: writer.text(run))
+        entities = {(year, shard): count for year, shard, count in counted}
+
+        def described(year: int, file: Mapping[str, Any]) -> dict[str, Any]:
+            shard = int(re.search(_SHARD_IN_PATH, file["name"])[1])
+            return {**file, "shard": shard, "entities": entities[year, shard]}
+
+        drafts = []
+        for year, about in notes.items():
+            layout = {"keyed": keyed, "shards": shards.get(year, 0)}
+            draft = self.releases.draft(run, year, {**about, **layout})
+            drafts.append(replace(draft, files=[described(year, file) for file in draft.files]))
+        return drafts
+
+    def _texts(self, release: Release, ids: Sequence[str] | None) -> DataFrame:
+        """The files of a release that may hold the ids, each as one row."""
+        spark, shards = self.releases.spark, release.about["shards"]
+        wanted = range(shards) if ids is None else {shard_of(each, shards) for each in ids}
+        files = [file for file in release.files if file["shard"] in wanted]
+        if not files:
+            return empty_table(spark, _TEXTS)
+        paths = [f"{self.releases.path}/{release.folder}/{file['name']}" for file in files]
+        counts = F.str_to_map(F.lit(",".join(f"{it['shard']}:{it['entities']}" for it in files)))
+        listed = counts[F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1)].cast("bigint")
+        year = F.lit(release.exam_year).alias("exam_year")
+        return spark.read.text(paths, wholetext=True).select(year, listed.alias("listed"), "value")
+
+    def read(self, years: Sequence[int], ids: Sequence[str] | None = None) -> DataFrame:
+        """One row per exported entity, or per entity of ``ids``, under the dashboard's names.
+
+        Only the files that can hold the ids are opened. A year that was never exported raises,
+        and so does one whose files or entities are not those that its manifest lists.
+        """
+        releases = self.releases.whole(years)
+        if missing := sorted({*years} - {release.exam_year for release in releases}):
+            raise DataError(f"{self.releases.path} has no export of {missing}")
+        parts = []
+        for keyed in {release.about["keyed"] for release in releases} or {True}:
+            texts = (self._texts(each, ids) for each in releases if each.about["keyed"] == keyed)
+            nothing = empty_table(self.releases.spark, _TEXTS)
+            parts.append(_parse(reduce(DataFrame.union, texts, nothing), keyed))
+        entities = reduce(DataFrame.union, parts)
+        return entities if ids is None else entities.where(F.col("entity_id").isin(list(ids)))
 
 
 def write_report_json(
@@ -66,34 +162,24 @@ def write_report_json(
     years: Sequence[int],
     keyed: bool = True,
     entities_per_file: int = ENTITIES_PER_FILE,
+    keep: int | None = None,
 ) -> None:
-    """Replace the export of the given years.
+    """Replace the export of the given years. However many files it has, a year changes in one step.
 
     Every file is one complete object of about ``entities_per_file`` entities. With
     ``keyed=False`` it is JSON Lines instead, one entity per line, for tools that stream.
+    ``keep`` is as for :class:`Releases`.
     """
-    report = only_years(report, years)
-    if keyed:
-        documents = _keyed_documents(report, entities_per_file)
-        write_years(documents, path, years, "text", maxRecordsPerFile=1)
-    else:
-        lines = _flatten(addressable_entities(report).withColumn("record", _record()))
-        write_years(lines, path, years, "json", **_KEEP_NULLS)
+    export = ReportExport(Releases(report.sparkSession, path, keep))
+    drafts = export.stage(report, {year: {} for year in years}, keyed, entities_per_file)
+    export.releases.publish(drafts)
 
 
 def scan_report_json(
-    spark: SparkSession, path: str, years: Sequence[int], keyed: bool = True
+    spark: SparkSession, path: str, years: Sequence[int], ids: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per exported entity of the given years, under the dashboard's field names."""
-    schema = "value string, exam_year int"
-    stored = spark.read.schema(schema).text(path) if years else empty_table(spark, schema)
-    lines = only_years(stored, years)
-    if keyed:
-        entities = F.explode(F.from_json("value", MapType(StringType(), _record_type()), _STRICT))
-        return _flatten(lines.select("exam_year", entities.alias("entity_id", "record")))
-    line_type = StructType([StructField("entity_id", StringType()), *_record_type()])
-    parsed = lines.withColumn("line", F.from_json("value", line_type, _STRICT))
-    return parsed.select("exam_year", "line.*")
+    """The exported entities of the given years, as :meth:`ReportExport.read` gives them."""
+    return ReportExport(Releases(spark, path)).read(years, ids)
 
 
 def with_report_names(exported: DataFrame) -> DataFrame:

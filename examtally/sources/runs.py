@@ -1,13 +1,22 @@
 """Output that several tables share, replaced year by year in a single step."""
 
-import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from examtally.folders import list_names, write_marker
+from examtally.folders import list_names, new_folder, write_marker
+
+
+def _next_number(spark: SparkSession, folder: str) -> str:
+    numbers = (int(name.split("-")[0]) for name in list_names(spark, folder))
+    return f"{max(numbers, default=0) + 1:06d}"
+
+
+def begin_run(spark: SparkSession, runs: str) -> str:
+    """The path of the next numbered folder under ``runs``."""
+    return new_folder(f"{runs}/{_next_number(spark, runs)}")
 
 
 @dataclass(frozen=True)
@@ -21,29 +30,34 @@ class Runs:
     spark: SparkSession
     path: str
 
-    def _next_number(self, folder: str) -> str:
-        numbers = (int(name.split("-")[0]) for name in list_names(self.spark, folder))
-        return f"{max(numbers, default=0) + 1:06d}"
-
     def begin(self) -> str:
         """The folder for a new run."""
-        runs = f"{self.path}/runs"
-        return f"{runs}/{self._next_number(runs)}-{uuid.uuid4().hex}"
+        return begin_run(self.spark, f"{self.path}/runs")
 
     def commit(self, folder: str, years: Sequence[int]) -> None:
         """Make a finished run the one that counts for the given years."""
         run = folder.rpartition("/")[2]
         for markers in (f"{self.path}/years/{year}" for year in years):
-            write_marker(self.spark, f"{markers}/{self._next_number(markers)}-{run}")
+            write_marker(self.spark, f"{markers}/{_next_number(self.spark, markers)}-{run}")
 
-    def latest(self) -> dict[int, str]:
-        """The folder of the run that counts for each year."""
+    def _committed(self) -> dict[int, list[str]]:
+        """The folders of the runs that have counted for each year, newest first."""
         return {
-            int(year): f"{self.path}/runs/{marker.partition('-')[2]}"
+            int(year): [f"{self.path}/runs/{marker.partition('-')[2]}" for marker in markers[::-1]]
             for year in list_names(self.spark, f"{self.path}/years")
-            for marker in list_names(self.spark, f"{self.path}/years/{year}")[-1:]
+            if (markers := list_names(self.spark, f"{self.path}/years/{year}"))
         }
 
+    def latest(self) -> dict[int, str]:
+        """The folder of the run that counts for each year."""
+        return {year: folders[0] for year, folders in self._committed().items()}
+
+    def surplus(self, keep: int | None) -> list[str]:
+        """The runs that were never committed, or are not among the ``keep`` newest of any year."""
+        needed = {folder for folders in self._committed().values() for folder in folders[:keep]}
+        runs = (f"{self.path}/runs/{name}" for name in list_names(self.spark, f"{self.path}/runs"))
+        return [folder for folder in runs if folder not in needed]
+
     def years_by_folder(self, years: Sequence[int] | None = None) -> dict[str, list[int]]:
         """The runs that count for some or all years, each with those years."""
         grouped = defaultdict(list)

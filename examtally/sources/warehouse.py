@@ -8,17 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
 from examtally.errors import DataError, EmptyDeliveryError
-from examtally.folders import empty_table, work_folder
+from examtally.folders import empty_table, remove_own, work_folder
+from examtally.operators.patches import chosen_schools
+from examtally.operators.updates import revised_candidates
 from examtally.session import run_together
 from examtally.sources.findings import Findings
+from examtally.sources.keyed_table import KeyedTable
+from examtally.sources.released_table import Basis, ReleasedTable
+from examtally.sources.releases import Releases
+from examtally.sources.report_json import ReportExport
+from examtally.sources.revisions import revision_table
 from examtally.sources.runs import Runs
 from examtally.sources.year_table import YearTable
 
+# How many loads, and releases of each derived table, a year keeps. Unless it is set, all.
+KEEP_SETTING = "spark.examtally.keepVersions"
+
 _BASE_SCHEMAS = {
     "candidates": schemas.CANDIDATES,
     "schools": schemas.SCHOOLS,
     "patched_registry": schemas.PATCHED_REGISTRY,
     "registry": schemas.SCHOOL_REGISTRY,
+    "claims": schemas.CLAIMS,
 }
 _DERIVED_SCHEMAS = {
     "tagged_candidates": schemas.TAGGED_CANDIDATES,
@@ -26,80 +37,157 @@ _DERIVED_SCHEMAS = {
     "county_report": schemas.COUNTY_REPORT,
 }
 
+_NO_LATE_PATCHES = "none"
+
 
 class Load:
-    """The base tables as one run wrote them. Nobody reads them until the load is committed."""
+    """The base tables as one run wrote them. Nobody reads them until the load is committed.
+
+    These tables never change. What comes later is kept beside them, and so is forgotten when the
+    year is loaded again: merged updates, late patches, and the schools as counted after either.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self.spark = spark
         self.folder = folder
         self.candidates = self.table("candidates")
         self.schools = self.table("schools")
         self.patched_registry = self.table("patched_registry")
         self.registry = self.table("registry")
+        self.claims = self.table("claims")
+        self.later_claims, self.later_schools = (
+            ReleasedTable(Releases(spark, f"{folder}/later_{name}", keep), _BASE_SCHEMAS[name])
+            for name in ("claims", "schools")
+        )
 
     def table(self, name: str) -> YearTable:
-        """The load's table of that name."""
+        """The load's table of that name, as it was loaded."""
         return YearTable(self.spark, f"{self.folder}/{name}", _BASE_SCHEMAS[name])
 
+    def updates_folder(self, year: int) -> str:
+        """Where the updates to a year are merged."""
+        return f"{self.folder}/updates/{year}"
+
+    def revisions(self, year: int) -> KeyedTable:
+        """The newest merged update of each of the year's candidates who has one."""
+        return revision_table(self.spark, self.updates_folder(year))
+
+    def _as_loaded(self) -> Basis:
+        return Basis(self.folder.rpartition("/")[2], _NO_LATE_PATCHES, merges=0)
+
+    def basis(self, year: int) -> Basis:
+        """The present state of a year. A merge that revised nobody does not count."""
+        patched = self.later_claims.releases.visible(year)
+        patches = patched.run if patched else _NO_LATE_PATCHES
+        return Basis(self._as_loaded().load, patches, self.revisions(year).last_change() + 1)
+
+    def schools_basis(self, year: int) -> Basis | None:
+        """The state that the year's schools were counted in; ``None`` if they are damaged."""
+        is_recounted = self.later_schools.releases.visible(year)
+        return self.later_schools.basis(year) if is_recounted else self._as_loaded()
+
+    def _loaded(self, name: str, years: Sequence[int]) -> DataFrame:
+        table = self.table(name)
+        return table.read(sorted({*years} & {*table.years()}))
+
+    def _changed(self, name: str, year: int) -> DataFrame | None:
+        if name == "candidates" and (revisions := self.revisions(year)).last_change() >= 0:
+            return revised_candidates(self._loaded(name, [year]), revisions.read())
+        if name == "schools" and self.later_schools.releases.visible(year):
+            return self.later_schools.read([year])
+        if name in ("claims", "patched_registry") and self.later_claims.releases.visible(year):
+            claims = self.later_claims.read([year])
+            return claims if name == "claims" else chosen_schools(claims)
+        return None
+
+    def current(self, name: str, years: Sequence[int]) -> DataFrame:
+        """Some years of a table, with all that has changed since the load."""
+        changed = {year: rows for year in years if (rows := self._changed(name, year)) is not None}
+        unchanged = self._loaded(name, [year for year in years if year not in changed])
+        return reduce(DataFrame.unionByName, changed.values(), unchanged)
+
 
 @dataclass(frozen=True)
 class BaseTable:
-    """A table that has each year from the last load committed for it."""
+    """A table that has each year from the last load committed for it, with its later changes."""
 
     loads: Runs
     name: str
 
-    def _parts(self, years: Sequence[int] | None) -> list[tuple[YearTable, list[int]]]:
+    def _parts(self, years: Sequence[int] | None) -> list[tuple[Load, list[int]]]:
         by_folder = self.loads.years_by_folder(years).items()
-        return [(Load(self.loads.spark, folder).table(self.name), own) for folder, own in by_folder]
+        return [(Load(self.loads.spark, folder), own) for folder, own in by_folder]
 
     def years(self) -> list[int]:
-        """The years that have rows."""
-        return sorted(year for part, own in self._parts(None) for year in {*own} & {*part.years()})
+        """The years that were loaded with rows."""
+        loaded = ({*own} & {*load.table(self.name).years()} for load, own in self._parts(None))
+        return sorted(set().union(*loaded))
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given years, or of all. Other years' files are not opened."""
-        parts = [part.read(own) for part, own in self._parts(years) if part.years()]
+        parts = [load.current(self.name, own) for load, own in self._parts(years)]
         if not parts:
             return empty_table(self.loads.spark, _BASE_SCHEMAS[self.name])
         return reduce(DataFrame.union, parts)
 
 
 class Warehouse:
-    """The stored tables under one root folder."""
+    """The stored tables under one root folder, for one writer at a time.
+
+    ``keep`` overrides the session's ``spark.examtally.keepVersions``. Versions beyond that number,
+    and refused or stopped loads, are removed if this process wrote them. It never removes what
+    another process wrote, but :meth:`surplus` lists that.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        keep = spark.conf.get(KEEP_SETTING, None) if keep is None else keep
+        if keep is not None and int(keep) < 1:
+            raise ValueError(f"a year must keep at least one version, not {keep}")
         self.spark = spark
         self.root = root
+        self.keep = None if keep is None else int(keep)
         self._loads = Runs(spark, f"{root}/loads")
         self.candidates = self.table("candidates")
         self.schools = self.table("schools")
         self.patched_registry = self.table("patched_registry")
         self.registry = self.table("registry")
+        self.claims = self.table("claims")
         self.tagged_candidates = self.table("tagged_candidates")
         self.report = self.table("report")
         self.county_report = self.table("county_report")
         self.export_path = f"{root}/export"
+        self.export = ReportExport(Releases(spark, self.export_path, self.keep))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared work area, for a run that only wants the result."""
         return cls(spark, work_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> BaseTable | YearTable:
-        """The stored table of that name. Base tables change only through a load."""
+    def table(self, name: str) -> BaseTable | ReleasedTable:
+        """The stored table of that name."""
         if name in _BASE_SCHEMAS:
             return BaseTable(self._loads, name)
-        return YearTable(self.spark, f"{self.root}/{name}", _DERIVED_SCHEMAS[name])
+        releases = Releases(self.spark, f"{self.root}/{name}", self.keep)
+        return ReleasedTable(releases, _DERIVED_SCHEMAS[name])
 
     def begin_load(self) -> Load:
         """Empty base tables, to be filled and then committed."""
-        return Load(self.spark, self._loads.begin())
+        return Load(self.spark, self._loads.begin(), self.keep)
 
     def commit(self, load: Load, years: Sequence[int]) -> None:
         """Switch the given years of all base tables over to a load, each year in one step."""
         self._loads.commit(load.folder, years)
+        if self.keep is not None:
+            for folder in self._loads.surplus(self.keep):
+                remove_own(self.spark, folder)
+
+    def surplus(self) -> list[str]:
+        """The folders that no kept load or release needs. Ask while no job writes to the store."""
+        loads = self.loads_of(self.loaded_years()).values()
+        later = (table for load in loads for table in (load.later_claims, load.later_schools))
+        published = {self.export, *map(self.table, _DERIVED_SCHEMAS), *later}
+        folders = (folder for each in published for folder in each.releases.surplus())
+        return sorted([*self._loads.surplus(self.keep), *folders])
 
     def loaded_years(self) -> list[int]:
         """The years for which a load has been committed."""
@@ -110,7 +198,15 @@ class Warehouse:
         folders = self._loads.latest()
         if missing := [year for year in years if year not in folders]:
             raise DataError(f"{self.root} has no loaded results for {missing}")
-        return {year: Load(self.spark, folders[year]) for year in years}
+        return {year: Load(self.spark, folders[year], self.keep) for year in years}
+
+    def bases(self, years: Sequence[int]) -> dict[int, Basis]:
+        """The present state of each of the years, which must be loaded."""
+        return {year: load.basis(year) for year, load in self.loads_of(years).items()}
+
+    def outdated(self, table: ReleasedTable, years: Sequence[int]) -> list[int]:
+        """Those of the years in which a derived table is missing, damaged or behind its basis."""
+        return [year for year, basis in self.bases(years).items() if table.basis(year) != basis]
 
     def quarantine(self, name: str) -> Findings:
         """Input that was set aside, with a reason for each row."""
@@ -127,14 +223,18 @@ def scan_year(spark: SparkSession, root: str, table: str, year: int) -> DataFram
 
 
 def write_tables(
-    schools: DataFrame, candidates: DataFrame, root: str, years: Sequence[int]
+    schools: DataFrame,
+    candidates: DataFrame,
+    root: str,
+    years: Sequence[int],
+    keep: int | None = None,
 ) -> None:
     """Replace the given years of both base tables, or change neither.
 
     If either table has no rows for a year that is stored, nothing is replaced and
-    :class:`EmptyDeliveryError` is raised.
+    :class:`EmptyDeliveryError` is raised. ``keep`` is as for :class:`Warehouse`.
     """
-    warehouse = Warehouse(schools.sparkSession, root)
+    warehouse = Warehouse(schools.sparkSession, root, keep)
     load = warehouse.begin_load()
 
     def write_schools() -> None:
@@ -143,11 +243,17 @@ def write_tables(
 
     run_together(warehouse.spark, write_schools, lambda: load.candidates.replace(candidates, years))
     complete = {*load.schools.years()} & {*load.candidates.years()}
-    if emptied := sorted(({*years} & {*warehouse.loaded_years()}) - complete):
+    emptied = sorted(({*years} & {*warehouse.loaded_years()}) - complete)
+    warehouse.commit(load, [] if emptied else years)
+    if emptied:
         raise EmptyDeliveryError(f"schools or candidates of {emptied} are missing; {root} is kept")
-    warehouse.commit(load, years)
 
 
-def write_report_table(report: DataFrame, root: str, years: Sequence[int]) -> None:
-    """Replace the given years of the main report."""
-    Warehouse(report.sparkSession, root).report.replace(report, years)
+def write_report_table(
+    report: DataFrame, root: str, years: Sequence[int], keep: int | None = None
+) -> None:
+    """Publish the given years of the main report, each in one step.
+
+    Nothing says what these rows were computed from, so a refresh will build their year anew.
+    """
+    Warehouse(report.sparkSession, root, keep).report.replace(report, years)

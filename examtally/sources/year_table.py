@@ -13,36 +13,17 @@ from examtally.operators.years import only_years
 _YEAR_FOLDER = "exam_year="
 
 
+def year_folder(path: str, year: int) -> str:
+    """The folder under ``path`` that holds a year."""
+    return f"{path}/{_YEAR_FOLDER}{year}"
+
+
 def stored_years(spark: SparkSession, path: str) -> list[int]:
     """The years that have a folder under ``path``."""
     folders = (name for name in list_names(spark, path) if name.startswith(_YEAR_FOLDER))
     return sorted(int(name.removeprefix(_YEAR_FOLDER)) for name in folders)
 
 
-def write_years(
-    rows: DataFrame, path: str, years: Sequence[int], file_format: str = "parquet", **options
-) -> None:
-    """Make ``rows`` the content of the given years, leaving all other years as they are.
-
-    Spark stages the new files and swaps a year's folder only when the whole job has succeeded,
-    so a failed write leaves the old year in place. So does a delivery without rows of a stored
-    year, which is a failed export and not news: that raises :class:`EmptyDeliveryError`, once
-    the years that did get rows are written.
-    """
-    spark = rows.sparkSession
-
-    def files_of(year: int) -> list[str]:
-        return list_names(spark, f"{path}/{_YEAR_FOLDER}{year}")
-
-    old_files = {year: files_of(year) for year in years}
-    writer = only_years(rows, years).write.partitionBy("exam_year")
-    writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)
-
-    kept = [year for year, files in old_files.items() if files and files == files_of(year)]
-    if kept:
-        raise EmptyDeliveryError(f"no rows were delivered for {kept}; {path} keeps the old ones")
-
-
 @dataclass(frozen=True)
 class YearTable:
     """A Parquet table partitioned by ``exam_year``."""
@@ -64,5 +45,20 @@ class YearTable:
         return rows if years is None else only_years(rows, years)
 
     def replace(self, rows: DataFrame, years: Sequence[int]) -> None:
-        """Replace the given years with their share of ``rows``, as :func:`write_years` does."""
-        write_years(rows, self.path, years)
+        """Make ``rows`` the content of the given years, leaving all other years as they are.
+
+        Spark swaps a year's folder only when the whole job has succeeded, so a failed write leaves
+        the old year in place. So does a delivery without rows of a stored year: that raises
+        :class:`EmptyDeliveryError`, once the others are written. The swap takes two steps, so
+        tables with readers are published as a ``ReleasedTable`` instead.
+        """
+
+        def files_of(year: int) -> list[str]:
+            return list_names(self.spark, year_folder(self.path, year))
+
+        old_files = {year: files_of(year) for year in self.years() if year in years}
+        writer = only_years(rows, years).write.partitionBy("exam_year")
+        writer.save(self.path, "parquet", "overwrite", partitionOverwriteMode="dynamic")
+
+        if kept := [year for year, files in old_files.items() if files and files == files_of(year)]:
+            raise EmptyDeliveryError(f"no rows came for {kept}; {self.path} keeps the old ones")

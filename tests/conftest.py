@@ -30,6 +30,10 @@ def spark():
             # A failed task gets a second attempt, as it does on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # Thousands of short jobs end before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "4",
             # Half an hour off UTC, so that anything which leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kolkata",

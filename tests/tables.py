@@ -1,5 +1,6 @@
 """Building small tables from dictionaries. Columns that a row leaves out are null."""
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -69,3 +70,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def files_in(folder: Path | str) -> set[str]:
     """The relative paths of all files under a folder. Spark never reuses a file's name."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def manifest_of(folder: Path, year: int) -> dict:
+    """A published year's manifest, read as any other tool would read it."""
+    return json.loads((folder / str(year) / "manifest.json").read_text())
+
+
+def released_files(folder: Path, year: int) -> list[Path]:
+    """The files that a published year's manifest lists."""
+    manifest = manifest_of(folder, year)
+    return [folder / manifest["folder"] / file["name"] for file in manifest["files"]]

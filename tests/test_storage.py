@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from examtally.errors import EmptyDeliveryError
 from examtally.folders import CHECKPOINT_SETTING, list_names, materialize, work_folder, write_marker
 from examtally.operators.entities import addressable_entities
-from examtally.plans.reporting import export_report, reported_warehouse
+from examtally.plans.exports import export_report
+from examtally.plans.reporting import reported_warehouse
 from examtally.session import run_together
 from examtally.sources.commit_log import CommitLog
 from examtally.sources.findings import Findings
@@ -19,7 +20,7 @@ from examtally.sources.report_json import scan_report_json, with_report_names, w
 from examtally.sources.year_table import YearTable
 from tests.comparing import assert_same_rows
 from tests.faults import FAULT, failing_on
-from tests.tables import files_in, rows_of, table
+from tests.tables import files_in, released_files, rows_of, table
 
 PLACES = "exam_year int, county string"
 STOCK = "item string, amount int, stamp int"
@@ -124,7 +125,7 @@ def test_a_folded_log_still_shows_every_earlier_state(spark, tmp_path):
 def test_a_large_year_is_exported_as_many_complete_objects(spark, dirty, reported, tmp_path):
     report = reported.report.read()
     write_report_json(report, str(tmp_path), dirty.years, entities_per_file=10)
-    files = (tmp_path / "exam_year=2024").glob("part-*")
+    files = released_files(tmp_path, 2024)
     objects = [json.loads(file.read_text(encoding="utf-8")) for file in files]
     keys = [key for each in objects for key in each]
     assert len(objects) > 3 and len(keys) == len(set(keys))
@@ -139,14 +140,16 @@ def test_a_large_year_is_exported_as_many_complete_objects(spark, dirty, reporte
 def test_the_export_can_be_json_lines(spark, dirty, reported, tmp_path):
     report = reported.report.read()
     write_report_json(report, str(tmp_path), dirty.years, keyed=False)
-    restored = with_report_names(scan_report_json(spark, str(tmp_path), dirty.years, keyed=False))
+    restored = with_report_names(scan_report_json(spark, str(tmp_path), dirty.years))
     assert_same_rows(restored.select(*report.columns), addressable_entities(report))
 
 
-def test_a_damaged_export_fails_its_reader(spark, tmp_path):
-    (tmp_path / "exam_year=2024").mkdir()
-    # Made up: an export that was cut off while being copied.
-    (tmp_path / "exam_year=2024" / "part-0.txt").write_text('{"RO": {"prez": 1')
+def test_a_damaged_export_fails_its_reader(spark, reported, tmp_path):
+    write_report_json(reported.report.read(), str(tmp_path), [2024])
+    (file,) = released_files(tmp_path, 2024)
+    # Made up: an export that was cut off while being copied, into a file of the right size.
+    file.write_text('{"RO": {"prez": 1'.ljust(file.stat().st_size))
+    file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         scan_report_json(spark, str(tmp_path), [2024]).collect()
 
