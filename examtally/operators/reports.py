@@ -19,8 +19,6 @@ from examtally.operators.entities import (
     ALL_GROUPINGS,
     ENTITY,
     NATION_LEVEL,
-    SCHOOL,
-    SCHOOL_LEVEL,
     UPPER_GROUPINGS,
     Grouping,
     entity_anchors,
@@ -31,7 +29,7 @@ from examtally.operators.entities import (
     per_entity,
 )
 from examtally.operators.schools import tag_area, urban_unless_rural
-from examtally.operators.skew import find_busy_keys, salted_join
+from examtally.operators.skew import salted_join
 from examtally.operators.statistics import (
     attendance_counts,
     count_grades,
@@ -43,6 +41,12 @@ from examtally.operators.years import distinct_years
 
 REPORT_COLUMNS = (*ENTITY, "name", "area", *REPORT_FIELDS)
 
+# The finest groups of the county report.
+TERRITORY = ["exam_year", "county", "area"]
+
+# The change of an entity that does not differ between two reports.
+SAME = "same"
+
 
 def place_in_schools(totals: DataFrame, schools: DataFrame) -> DataFrame:
     """Add locality and area to per-school totals, dropping those of unknown schools."""
@@ -58,24 +62,16 @@ def count_by_entity(members: DataFrame) -> DataFrame:
 def _entity_grades(
     candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping]
 ) -> DataFrame:
-    """Every entity's grades with their numbers of ``candidates``; a grade may have several rows.
+    """Every entity's grades with their numbers of ``candidates``, from one pass over those.
 
-    The county is the candidate's; locality and area are the school's. Counting would hardly shrink
-    an ordinary school, so its rows pass as they are. Busy schools and all larger entities are
-    counted by grade, which keeps every entity small enough for one task.
+    The county is the candidate's; locality and area are the school's. Counting by grade keeps
+    every entity small enough for one task. A grade has several rows if entities share an id.
     """
-    busy = find_busy_keys(candidates, SCHOOL_KEY)
     grades = candidates.select(*SCHOOL_KEY, "county", to_points("grade").alias("points"))
     each = grades.withColumns({"candidates": F.lit(1), "origin": F.spark_partition_id()})
     places = schools.select(*SCHOOL_KEY, "locality", "area")
-    placed = salted_join(each, places, SCHOOL_KEY, spread_by=["points", "origin"], busy=busy)
-
-    sized = placed.withColumn("is_busy", busy.pieces(*SCHOOL_KEY) > 1)
-    is_large = (F.col("level") != SCHOOL_LEVEL) | F.col("is_busy")
-    counted = count_by_entity(entity_members(sized, groupings).where(is_large))
-    if SCHOOL not in groupings:
-        return counted
-    return counted.union(entity_members(sized, [SCHOOL]).where(~is_large).select(counted.columns))
+    placed = salted_join(each, places, SCHOOL_KEY, spread_by=["points", "origin"], profile=grades)
+    return count_by_entity(entity_members(placed, groupings))
 
 
 def hierarchy_counts(
@@ -197,6 +193,22 @@ def label_territories(entities: DataFrame, counties: DataFrame) -> DataFrame:
     return label_entities(entities.withColumns(attributes), counties)
 
 
+def summarize_territories(
+    grades: DataFrame, schools: DataFrame, counties: DataFrame, years: DataFrame
+) -> DataFrame:
+    """The county report, from the present candidates' grades counted by ``TERRITORY``."""
+    by_area = F.bool_and("by_area").alias("by_area")
+    absentees = absentee_totals(schools.where(F.col("absent") > 0))
+    counts = per_entity(grades, UPPER_GROUPINGS)
+    everybody = regroup_grades(counts, ENTITY_KEY, by_area).unionByName(
+        absentees.withColumnRenamed("absent", "candidates"), allowMissingColumns=True
+    )
+    frequencies = complete_report(everybody, years, ["candidates"])
+    statistics = grade_statistics(frequencies, ENTITY_KEY, by_area, min_top_size=0, histogram=True)
+    labelled = label_territories(statistics, counties)
+    return number_report_rows(labelled).select(*REPORT_COLUMNS, "row_id")
+
+
 def county_report(
     candidates: DataFrame, schools: DataFrame, counties: DataFrame, years: DataFrame | None = None
 ) -> DataFrame:
@@ -208,13 +220,21 @@ def county_report(
     """
     years = distinct_years(candidates) if years is None else years
     graded = tag_area(candidates.where(F.col("grade") > 0), schools)
-    counts = per_entity(count_grades(graded, ["exam_year", "county", "area"]), UPPER_GROUPINGS)
-    by_area = F.bool_and("by_area").alias("by_area")
-    absentees = absentee_totals(schools.where(F.col("absent") > 0))
-    everybody = regroup_grades(counts, ENTITY_KEY, by_area).unionByName(
-        absentees.withColumnRenamed("absent", "candidates"), allowMissingColumns=True
+    return summarize_territories(count_grades(graded, TERRITORY), schools, counties, years)
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The key of each entity that differs, with ``change``: added, changed or removed."""
+    content = F.struct(*(name for name in REPORT_COLUMNS if name not in ENTITY_KEY))
+    old, new = F.col("old"), F.col("new")
+    both = before.select(*ENTITY_KEY, content.alias("old")).join(
+        after.select(*ENTITY_KEY, content.alias("new")), ENTITY_KEY, "full"
     )
-    frequencies = complete_report(everybody, years, ["candidates"])
-    statistics = grade_statistics(frequencies, ENTITY_KEY, by_area, min_top_size=0, histogram=True)
-    labelled = label_territories(statistics, counties)
-    return number_report_rows(labelled).select(*REPORT_COLUMNS, "row_id")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return both.where(~old.eqNullSafe(new)).select(*ENTITY_KEY, change.alias("change"))
+
+
+def with_changes(report: DataFrame, differences: DataFrame) -> DataFrame:
+    """Add each row's ``change`` from :func:`compare_reports`, or ``same`` if it has none."""
+    marked = report.join(differences, ENTITY_KEY, "left")
+    return marked.select(*report.columns, F.coalesce("change", F.lit(SAME)).alias("change"))

@@ -29,14 +29,19 @@ def prune_orphan_schools(schools: DataFrame, candidates: DataFrame) -> DataFrame
     return schools.join(candidates.select(*SCHOOL_KEY).distinct(), SCHOOL_KEY, "left_semi")
 
 
-def load_schools(patched: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The schools table: the patched schools that have candidates, with their attendance."""
-    counted = attach_attendance(patched, school_attendance(candidates))
-    return counted.where(F.col("present").isNotNull()).select(
+def attended_schools(patched: DataFrame, attendance: DataFrame) -> DataFrame:
+    """The patched schools that have somebody in their attendance counts, with those counts."""
+    counted = attach_attendance(patched, attendance)
+    return counted.where(F.col("present") + F.col("absent") > 0).select(
         "exam_year", "school_id", *SCHOOL_ATTRIBUTES, "present", "absent"
     )
 
 
+def load_schools(patched: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The schools table: the patched schools that have candidates, with their attendance."""
+    return attended_schools(patched, school_attendance(candidates))
+
+
 def join_schools(
     candidates: DataFrame, schools: DataFrame, profile: DataFrame | None = None
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examtally.domain import CANDIDATE_KEY, MARKS
-from examtally.operators.candidates import IDENTITY, RECORD_ORDER
+from examtally.domain import CANDIDATE_KEY, MARKS, SCHOOL_KEY
+from examtally.functions.marks import is_present
+from examtally.operators.candidates import IDENTITY, RECORD_ORDER, as_candidates
 from examtally.operators.dedupe import first_per_key
 
 # Kinds of update that jobs tell apart. Any other kind simply replaces the result.
@@ -84,6 +85,12 @@ def revise(results: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def revised_candidates(candidates: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The candidates table with revised rows replaced, new ones added and withdrawn ones gone."""
+    kept = candidates.join(revisions, CANDIDATE_KEY, "left_anti").select(candidates.columns)
+    return kept.unionByName(as_candidates(revisions.where(~F.col("is_withdrawn"))))
+
+
 def daily_revisions(records: DataFrame, updates: DataFrame) -> DataFrame:
     """Each candidate's result at the end of each ``day`` that changed it, and what it ``replaced``.
 
@@ -107,3 +114,13 @@ def signed_changes(revisions: DataFrame, *keep: str) -> DataFrame:
     came = F.struct(F.lit(1).alias("sign"), _counted_as().alias("result"))
     changes = revisions.select("exam_year", *keep, F.inline(F.array(left, came)))
     return changes.where(F.col("result").isNotNull()).select("exam_year", *keep, "sign", "result.*")
+
+
+def moved_attendance(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``present`` and ``absent`` counts of school codes, after adding signed changes."""
+    present = F.when(is_present("mev"), F.col("sign")).otherwise(0)
+    moves = changes.where(F.col("school_id").isNotNull()).select(
+        *SCHOOL_KEY, present.alias("present"), (F.col("sign") - present).alias("absent")
+    )
+    sums = (F.sum(name).alias(name) for name in ("present", "absent"))
+    return known.select(moves.columns).union(moves).groupBy(*SCHOOL_KEY).agg(*sums)

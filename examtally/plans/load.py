@@ -5,6 +5,7 @@ refusal or a stop at any point therefore leaves both tables of a year as they we
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,15 @@ from pyspark.sql import functions as F
 from examtally.errors import EmptyDeliveryError
 from examtally.operators.candidates import RECORD_ORDER, as_candidates, split_records
 from examtally.operators.constraints import enforce_constraints
-from examtally.operators.patches import ENTRY_ORDER, patch_registry, rejected_entries
-from examtally.operators.schools import load_schools
+from examtally.operators.patches import (
+    ENTRY_ORDER,
+    amend_claims,
+    chosen_schools,
+    listed_claims,
+    rejected_entries,
+)
+from examtally.operators.schools import attended_schools, load_schools
+from examtally.operators.updates import moved_attendance, signed_changes
 from examtally.operators.years import list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
@@ -59,10 +67,15 @@ def stage_registry(
     Returns the years whose registry lists a school code. Hand-kept schools do not count for that.
     """
     inputs = [only_years(rows, years) for rows in (entries, remaps, extra_schools)]
+
+    def store_claims() -> None:
+        load.claims.replace(amend_claims(listed_claims(inputs[0], order), *inputs[1:]), years)
+        store_patched(load, chosen_schools(load.claims.read()), years)
+
     return run_together(
         warehouse.spark,
         lambda: list_years(inputs[0].where(F.col("school_id").isNotNull())),
-        lambda: store_patched(load, patch_registry(*inputs, order), years),
+        store_claims,
         lambda: warehouse.quarantine("entries").record(rejected_entries(*inputs, order), years),
     )[0]
 
@@ -72,6 +85,30 @@ def stage_schools(load: Load, years: Sequence[int]) -> None:
     load.schools.replace(load_schools(load.patched_registry.read(), load.candidates.read()), years)
 
 
+def _recount_year(load: Load, year: int) -> None:
+    counted, now = load.schools_basis(year), load.basis(year)
+    if counted == now:
+        return
+    registry = load.current("patched_registry", [year])
+    if counted and counted.patches == now.patches:
+        changes = signed_changes(load.revisions(year).appended(since=counted.merges))
+        attendance = moved_attendance(load.current("schools", [year]), changes)
+        schools = attended_schools(registry, attendance)
+    else:
+        schools = load_schools(registry, load.current("candidates", [year]))
+    load.later_schools.replace(schools, [year], {year: now}, allow_empty=True)
+
+
+def recount_schools(warehouse: Warehouse, years: Sequence[int]) -> None:
+    """Bring the stored schools up to date with merged updates and late patches, where they are not.
+
+    A school that was left out for lack of candidates returns when it gains one. Updates only move
+    the stored counts; the candidates are read again after a patch.
+    """
+    loads = warehouse.loads_of(years).items()
+    run_together(warehouse.spark, *(partial(_recount_year, load, year) for year, load in loads))
+
+
 def finish_load(
     warehouse: Warehouse,
     load: Load,
@@ -112,16 +149,23 @@ def raise_if_refused(outcomes: Mapping[int, str]) -> None:
 
 
 def load_tables(
-    warehouse: Warehouse, raw: RawTables, years: Sequence[int], *, allow_incomplete: bool = False
+    warehouse: Warehouse,
+    raw: RawTables,
+    years: Sequence[int],
+    *,
+    allow_incomplete: bool = False,
+    with_patches: bool = True,
 ) -> None:
     """Replace the given years of the base tables from raw tables that are already decoded.
 
-    Years that :func:`finish_load` refuses raise, once the others are loaded.
+    Years that :func:`finish_load` refuses raise, once the others are loaded. Patches that are left
+    out, for instance until somebody has checked them, can be backfilled later.
     """
     load = warehouse.begin_load()
+    patches = [rows if with_patches else rows.limit(0) for rows in (raw.remaps, raw.extra_schools)]
     registered, _ = run_together(
         warehouse.spark,
-        lambda: stage_registry(warehouse, load, raw.entries, raw.remaps, raw.extra_schools, years),
+        lambda: stage_registry(warehouse, load, raw.entries, *patches, years),
         lambda: stage_candidates(warehouse, load, raw.records, years),
     )
     raise_if_refused(finish_load(warehouse, load, years, registered, allow_incomplete))

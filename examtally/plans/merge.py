@@ -14,16 +14,12 @@ from examtally.operators.updates import keyless_updates, revise, unrevised
 from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
-from examtally.sources.commit_log import CommitLog, yearly_buckets
+from examtally.sources.commit_log import CommitLog
 from examtally.sources.findings import Findings
 from examtally.sources.keyed_table import KeyedTable
+from examtally.sources.revisions import by_candidate, revision_table
 from examtally.sources.warehouse import Load
 
-_REVISION = (
-    f"{schemas.RESULT}, published_at timestamp, update_id bigint, is_withdrawn boolean, "
-    f"replaced struct<county: string, school_id: bigint, mev: {schemas.MARK}>"
-)
-
 # Lists arrive once a year, so they stay few enough never to be folded together.
 _LISTS_PER_FOLD = 100
 
@@ -39,23 +35,23 @@ class ResultStore:
 
     The ``lists`` never change. ``revisions`` holds the newest update of each candidate who has
     one, so merges can be repeated or reordered freely, and may even precede their year's list.
-    Both are partitioned by year and candidate, and a merge opens only the partitions it names.
+    Both are laid out by year and candidate, and a small merge reads only its candidates' pages.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        layout = {"partitions": yearly_buckets(spark, "candidate_id")}
+        layout = by_candidate(spark)
         self.lists = CommitLog(
             spark, f"{root}/lists", schemas.RESULT, fold_every=_LISTS_PER_FOLD, **layout
         )
-        self.revisions = KeyedTable(spark, f"{root}/results", _REVISION, CANDIDATE_KEY, **layout)
+        self.revisions = revision_table(spark, root)
         self.rejected_updates = update_quarantine(spark, root)
         self.rejected_records = Findings(spark, f"{root}/quarantine/records")
 
     @classmethod
     def of_load(cls, load: Load, year: int) -> "ResultStore":
         """The store for updates to a loaded year. Loading the year again starts a new one."""
-        return cls(load.spark, f"{load.folder}/updates/{year}")
+        return cls(load.spark, load.updates_folder(year))
 
     def store_lists(self, results: DataFrame, years: Sequence[int]) -> None:
         """Store those years that the store lacks, from a table with one row per candidate."""

@@ -1,7 +1,8 @@
-"""Carrying republished results into the stored report and its export.
+"""Carrying republished results into the stored schools, both reports and the export.
 
 The first refresh of a year stores every entity's grade counts. From then on an update moves the
-counts of the few entities that it touches, and only those entities are computed again.
+counts of the few entities that it touches, and only those entities are computed again. Each derived
+table notes how many merges it includes, so after a stop every one of them catches up by itself.
 """
 
 from collections.abc import Sequence
@@ -11,31 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
-from examtally.domain import ENTITY_KEY, SCHOOL_KEY
+from examtally.domain import DEFAULT_ENTITIES, ENTITY_KEY, SCHOOL_KEY
 from examtally.folders import empty_table, materialize
 from examtally.functions.marks import to_points
 from examtally.operators.entities import ALL_GROUPINGS, LOCALITY_LEVEL, entity_members
 from examtally.operators.reports import (
     REPORT_COLUMNS,
+    TERRITORY,
+    compare_reports,
     complete_report,
     count_by_entity,
     place_in_schools,
     summarize_entities,
+    summarize_territories,
+    with_changes,
 )
+from examtally.operators.schools import tag_area
 from examtally.operators.series import dashboard_charts
 from examtally.operators.statistics import regroup_grades
 from examtally.operators.updates import signed_changes
 from examtally.operators.years import distinct_years, list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
+from examtally.plans.exports import export_report, unexported_years
 from examtally.plans.ingest import Delivery
-from examtally.plans.load import load_tables, loaded_warehouse
+from examtally.plans.load import load_tables, loaded_warehouse, recount_schools
 from examtally.plans.merge import ResultStore
 from examtally.plans.publish import publish
-from examtally.plans.reporting import build_report, export_report, unreported_years
+from examtally.plans.reporting import build_county_report, build_report
+from examtally.quality.matching import reconcile_reports
 from examtally.session import run_together
-from examtally.sources.commit_log import key_buckets
+from examtally.sources.commit_log import CommitLog, key_buckets
 from examtally.sources.keyed_table import KeyedTable
-from examtally.sources.report_json import scan_report_json, with_report_names
+from examtally.sources.released_table import ReleasedTable
+from examtally.sources.report_json import with_report_names
 from examtally.sources.warehouse import Load, Warehouse
 
 _CELL = [*ENTITY_KEY, "by_area", "county_length", "school_id"]
@@ -43,50 +52,74 @@ _COUNTS = (
     "exam_year int, level int, entity_id string, by_area boolean, county_length int, "
     "school_id bigint, points int, candidates bigint"
 )
+_TERRITORY_COUNTS = "exam_year int, county string, area string, points int, candidates bigint"
 
 # An update touches the nation, a county with its parts, and a school: three buckets.
-_TERRITORY = "substring_index(entity_id, ':', 1)"
+_ID_ROOT = "substring_index(entity_id, ':', 1)"
+
+
+def _as_arrivals(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumnRenamed("grade", "mev").withColumn("sign", F.lit(1))
+
+
+def _school_totals(results: DataFrame) -> DataFrame:
+    """Signed results counted by school, county and grade."""
+    weighted = results.withColumns({"points": to_points("mev"), "candidates": F.col("sign")})
+    return regroup_grades(weighted, [*SCHOOL_KEY, "county"])
 
 
 class _YearCounts:
-    """The grade counts of one loaded year's entities, as far as they have been published.
+    """The grade counts behind one loaded year's reports. Late patches start them anew.
 
-    Version 0 counts the loaded candidates, and version n includes the first n merges.
+    Version n of either table includes the first n merges. The ``counts`` of the main report's
+    entities are never ahead of that report, and ``territories`` are those of the county report.
     """
 
     def __init__(self, load: Load, year: int):
         self.load, self.year = load, year
         self.results = ResultStore.of_load(load, year)
+        self.registry = load.current("patched_registry", [year])
+        folder = f"{load.folder}/grade_counts/{year}/patches-{load.basis(year).patches}"
+        self.territories = CommitLog(load.spark, f"{folder}/territories", _TERRITORY_COUNTS)
         self.counts = KeyedTable(
             load.spark,
-            f"{load.folder}/grade_counts/{year}",
+            f"{folder}/entities",
             _COUNTS,
             [*_CELL, "points"],
             deleted_when="candidates = 0",
-            partitions=key_buckets(load.spark, _TERRITORY),
+            partitions=key_buckets(load.spark, _ID_ROOT),
         )
 
+    def can_amend(self, report: ReleasedTable) -> bool:
+        """Whether replacing the entities that uncounted merges touch makes the report right."""
+        counted = max(self.counts.next_version() - 1, 0)
+        if not report.releases.visible(self.year):
+            return not counted and self.year not in self.load.candidates.years()
+        reported, now = report.basis(self.year), self.load.basis(self.year)
+        same_sources = reported and reported._replace(merges=now.merges) == now
+        return bool(same_sources) and reported.merges >= counted
+
     def _by_cell(self, results: DataFrame) -> DataFrame:
         """Signed results counted by entity. A locality keeps its schools apart, for its area."""
-        weighted = results.withColumns({"points": to_points("mev"), "candidates": F.col("sign")})
-        totals = regroup_grades(weighted, [*SCHOOL_KEY, "county"])
-        placed = place_in_schools(totals, self.load.patched_registry.read([self.year]))
+        placed = place_in_schools(_school_totals(results), self.registry)
         school = F.when(F.col("level") >= LOCALITY_LEVEL, F.col("school_id"))
         members = entity_members(placed, ALL_GROUPINGS).withColumn("school_id", school)
         return regroup_grades(members, _CELL)
 
+    def _changes_missing_from(self, table: CommitLog) -> DataFrame:
+        return signed_changes(self.results.revisions.appended(since=table.next_version() - 1))
+
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge the year's updates, and return all signed changes that are not yet published."""
-        loaded = self.load.candidates.read([self.year]).withColumnRenamed("grade", "mev")
+        """Merge the year's updates, and return all signed changes that are not yet counted."""
+        loaded = _as_arrivals(self.load.candidates.read([self.year]))
         lists = empty_table(self.load.spark, schemas.RESULT).unionByName(loaded, True)
 
         def revise() -> None:
             self.results.store_lists(lists, [self.year])
             self.results.merge(only_years(updates, [self.year]))
 
-        first_counts = self._by_cell(loaded.withColumn("sign", F.lit(1)))
-        run_together(self.load.spark, revise, lambda: self.counts.replace(first_counts, 0))
-        return signed_changes(self.results.revisions.appended(since=self.counts.next_version() - 1))
+        run_together(self.load.spark, revise, lambda: self.counts.replace(self._by_cell(loaded), 0))
+        return self._changes_missing_from(self.counts)
 
     def moved_by(self, changes: DataFrame) -> DataFrame:
         """The new counts of the national and all touched entities, and which of them ``moved``."""
@@ -98,92 +131,161 @@ class _YearCounts:
 
     def mark_published(self, counts: DataFrame) -> None:
         """Store the counts that moved. Until then, a restart does the year's work again."""
-        self.counts.upsert(counts.where("moved"), self.results.revisions.next_version())
-
-
-def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The key of each entity that differs, with ``change``: added, changed or removed."""
-    content = F.struct(*(name for name in REPORT_COLUMNS if name not in ENTITY_KEY))
-    old, new = F.col("old"), F.col("new")
-    both = before.select(*ENTITY_KEY, content.alias("old")).join(
-        after.select(*ENTITY_KEY, content.alias("new")), ENTITY_KEY, "full"
-    )
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return both.where(~old.eqNullSafe(new)).select(*ENTITY_KEY, change.alias("change"))
+        if (merges := self.load.basis(self.year).merges) >= self.counts.next_version():
+            self.counts.upsert(counts.where("moved"), merges)
+
+    def territory_grades(self) -> DataFrame:
+        """The grades by county and area after all merges. Only the first call reads candidates."""
+        merges = self.load.basis(self.year).merges
+        if merges >= self.territories.next_version():
+            if self.territories.next_version():
+                changes = self._changes_missing_from(self.territories)
+            else:
+                changes = _as_arrivals(self.load.current("candidates", [self.year]))
+            totals = _school_totals(changes.where(F.col("mev") > 0))
+            moves = tag_area(totals, self.registry, profile=changes, row_id="points")
+            moved = regroup_grades(self.territories.read().unionByName(moves, True), TERRITORY)
+            self.territories.replace(moved.where(F.col("candidates") > 0), merges)
+        return self.territories.read()
 
 
 def _upsert_entities(
-    warehouse: Warehouse, counts: DataFrame, changes: DataFrame, counties: DataFrame
+    warehouse: Warehouse, counts: DataFrame, changes: DataFrame, counties: DataFrame, years: list
 ) -> DataFrame:
     """Replace the report's rows for the entities in ``counts``, and return how they differ."""
-    years = list_years(changes)
-    stored = warehouse.report.read(sorted({*years} & {*warehouse.report.years()}))
-    counts = only_years(counts, years)
+    stored, counts = warehouse.report.read(years), only_years(counts, years)
     touched = counts.select(*ENTITY_KEY).distinct()
 
     living = count_by_entity(counts.where(F.col("candidates") > 0))
-    reported = distinct_years(stored, changes.where(F.col("sign") > 0))
+    reported = distinct_years(stored, only_years(changes, years).where(F.col("sign") > 0))
     grades = complete_report(living, reported, ["candidates"])
     after = summarize_entities(grades, warehouse.patched_registry.read(years), counties)
     after = materialize(after, "entities")
     before = stored.join(touched, ENTITY_KEY, "left_semi")
     differences = materialize(compare_reports(before, after), "differences")
-
-    if changed_years := list_years(differences):
-        others = stored.join(touched, ENTITY_KEY, "left_anti")
-        warehouse.report.replace(after.unionByName(others), changed_years)
-    if years:
-        export_report(warehouse, years)
+    others = stored.join(touched, ENTITY_KEY, "left_anti")
+    warehouse.report.replace(after.unionByName(others), years, warehouse.bases(years))
     return differences
 
 
-def refresh_report(
-    warehouse: Warehouse, updates: DataFrame, counties: DataFrame, years: Sequence[int]
+def _no_differences(warehouse: Warehouse) -> DataFrame:
+    return compare_reports(*[warehouse.report.read([])] * 2)
+
+
+def _refresh_main_report(
+    warehouse: Warehouse, states: list[_YearCounts], changes: list[DataFrame], counties: DataFrame
 ) -> DataFrame:
-    """Apply the updates of the given years to the report and its export; return what changed.
+    spark, years = warehouse.spark, warehouse.outdated(warehouse.report, [s.year for s in states])
+    if not years:
+        return _no_differences(warehouse)
+    counts = run_together(spark, *(partial(s.moved_by, own) for s, own in zip(states, changes)))
+    all_counts, all_changes = (reduce(DataFrame.union, parts) for parts in (counts, changes))
+    differences = _upsert_entities(warehouse, all_counts, all_changes, counties, years)
+    reported = warehouse.report.years()
+    published = ((state, own) for state, own in zip(states, counts) if state.year in reported)
+    run_together(spark, *(partial(state.mark_published, own) for state, own in published))
+    return differences
 
-    Updates without a candidate code, or of a year that was never loaded, go to the ``updates``
-    quarantine table. Years without new updates keep every file of their report and export. After
-    a stop at any point, running again finishes the work.
-    """
-    offered, loaded = only_years(updates, years), warehouse.loaded_years()
+
+def _refresh_county_report(
+    warehouse: Warehouse, grades: dict[int, DataFrame], counties: DataFrame
+) -> None:
+    """Give each of the years that has a main report a county report from the same candidates."""
+    reported = sorted({*grades} & {*warehouse.report.years()})
+    if years := warehouse.outdated(warehouse.county_report, reported):
+        frequencies = reduce(DataFrame.union, (grades[year] for year in years))
+        schools, listed = warehouse.schools.read(years), year_table(warehouse.spark, years)
+        report = summarize_territories(frequencies, schools, counties, listed)
+        warehouse.county_report.replace(report, years, warehouse.bases(years))
+
+
+def set_aside_updates(
+    warehouse: Warehouse, updates: DataFrame, years: Sequence[int], with_base: Sequence[int]
+) -> DataFrame:
+    """Quarantine the years' updates that lack a candidate code or a base, and return the rest."""
+    offered = only_years(updates, years)
     reason = F.when(F.isnull("candidate_id"), "null_key").when(
-        ~F.col("exam_year").isin(loaded), "no_base"
+        ~F.col("exam_year").isin(list(with_base)), "no_base"
     )
     rejected = offered.where(reason.isNotNull()).distinct().withColumn("reason", reason)
     warehouse.quarantine("updates").record(rejected, years)
+    return offered.where(reason.isNull())
 
-    usable, spark = offered.where(reason.isNull()), warehouse.spark
-    loads = warehouse.loads_of(list_years(usable))
-    if not loads:
-        return compare_reports(*[warehouse.report.read([])] * 2)
-    if stale := unreported_years(warehouse, list(loads)):
-        build_report(warehouse, counties, stale)
 
-    states = [_YearCounts(load, year) for year, load in loads.items()]
+def refresh_tables(
+    warehouse: Warehouse, updates: DataFrame, counties: DataFrame, years: Sequence[int]
+) -> DataFrame:
+    """Apply the years' updates to candidates, schools and both reports; return what changed.
+
+    That is the key and ``change`` of each entity of the main report that differs. Updates without
+    a candidate code, or of a year that was never loaded, go to the ``updates`` quarantine table.
+    Years without new updates keep every file. A report that is missing, damaged or from another
+    load is first built anew. After a stop at any point, running again finishes the work.
+    """
+    spark = warehouse.spark
+    usable = set_aside_updates(warehouse, updates, years, warehouse.loaded_years())
+    states = [_YearCounts(load, it) for it, load in warehouse.loads_of(list_years(usable)).items()]
+    if unusable := [state.year for state in states if not state.can_amend(warehouse.report)]:
+        build_report(warehouse, counties, unusable)
+
     changes = run_together(spark, *(partial(state.merge, usable) for state in states))
-    counts = run_together(spark, *(partial(s.moved_by, own) for s, own in zip(states, changes)))
-    all_counts, all_changes = (reduce(DataFrame.union, parts) for parts in (counts, changes))
-    differences = _upsert_entities(warehouse, all_counts, all_changes, counties)
-    run_together(spark, *(partial(s.mark_published, own) for s, own in zip(states, counts)))
+    merged = [state.year for state in states]
+    differences, _, *grades = run_together(
+        spark,
+        partial(_refresh_main_report, warehouse, states, changes, counties),
+        partial(recount_schools, warehouse, merged),
+        *(state.territory_grades for state in states),
+    )
+    _refresh_county_report(warehouse, dict(zip(merged, grades)), counties)
     return differences
 
 
+def refresh_report(
+    warehouse: Warehouse, updates: DataFrame, counties: DataFrame, years: Sequence[int]
+) -> DataFrame:
+    """As :func:`refresh_tables`, and then export the updated years whose export is behind."""
+    differences = refresh_tables(warehouse, updates, counties, years)
+    if behind := unexported_years(warehouse, list_years(only_years(updates, years))):
+        export_report(warehouse, behind)
+    return differences
+
+
+def refreshable_warehouse(data: ExamData) -> tuple[Warehouse, list[int]]:
+    """A temporary warehouse with the base tables of every year that has records or updates."""
+    years = list_years(data.records, data.updates)
+    return loaded_warehouse(data, years), years
+
+
 def run_refresh_report_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after the feed was merged, with what happened to each entity."""
     data = ExamData(spark, data_dir)
-    years = list_years(data.records, data.updates)
-    warehouse = loaded_warehouse(data, years)
+    warehouse, years = refreshable_warehouse(data)
     build_report(warehouse, data.counties, data.years)
-    changes = refresh_report(warehouse, data.updates, data.counties, years)
-    refreshed = warehouse.report.read().join(changes, ENTITY_KEY, "left")
-    return refreshed.select(*REPORT_COLUMNS, F.coalesce("change", F.lit("same")).alias("change"))
+    changes = refresh_tables(warehouse, data.updates, data.counties, years)
+    return with_changes(warehouse.report.read(), changes)
 
 
-def exported_charts(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
-    """The chart points of the default entities, as a reader of the export gets them."""
-    exported = scan_report_json(warehouse.spark, warehouse.export_path, years)
-    return dashboard_charts(with_report_names(exported))
+def run_updates_to_county_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored county report after the feed was merged, held against the refreshed main one."""
+    data = ExamData(spark, data_dir)
+    warehouse, years = refreshable_warehouse(data)
+    builds = (build_report, build_county_report)
+    run_together(spark, *(partial(build, warehouse, data.counties, data.years) for build in builds))
+    before = materialize(warehouse.county_report.read(), "earlier-report")
+    refresh_tables(warehouse, data.updates, data.counties, years)
+
+    after = warehouse.county_report.read()
+    reconciled = reconcile_reports(warehouse.report.read(), after)
+    statuses = reconciled.select(*ENTITY_KEY, F.col("status").alias("main_status"))
+    compared = with_changes(after, compare_reports(before, after)).join(statuses, ENTITY_KEY)
+    return compared.select(*REPORT_COLUMNS, "row_id", "change", "main_status")
+
+
+def exported_charts(
+    warehouse: Warehouse, years: Sequence[int], ids: Sequence[str] = DEFAULT_ENTITIES
+) -> DataFrame:
+    """The chart points of some entities, from just those files of the export that hold them."""
+    return dashboard_charts(with_report_names(warehouse.export.read(years, ids)), ids)
 
 
 def run_updates_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,17 +294,17 @@ def run_updates_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     filed = [year for year in list_years(data.candidate_files) if year not in data.years]
     publish(Delivery.from_tables(data), filed, warehouse.root, "files", allow_incomplete=True)
     first = [materialize(exported_charts(warehouse, filed), "first-charts")]
+    unlisted = [year for year in list_years(data.updates) if year not in data.years]
+    set_aside_updates(warehouse, data.updates, unlisted, with_base=[])
 
-    published = [*filed, *data.years]
-    baseless = [year for year in list_years(data.updates) if year not in published]
     for years in filter(None, (data.years[:-1], data.years[-1:])):
         load_tables(warehouse, data, years, allow_incomplete=True)
         build_report(warehouse, data.counties, years)
         export_report(warehouse, years)
         first.append(materialize(exported_charts(warehouse, years), "first-charts"))
-        refresh_report(warehouse, data.updates, data.counties, [*years, *baseless])
+        refresh_report(warehouse, data.updates, data.counties, years)
 
     point = ["exam_year", "position", "point"]
     earlier = reduce(DataFrame.union, first).select(*point, F.col("value").alias("first_value"))
-    final = exported_charts(warehouse, published)
+    final = exported_charts(warehouse, [*filed, *data.years])
     return final.join(earlier, point, "left").select(*final.columns, "first_value")

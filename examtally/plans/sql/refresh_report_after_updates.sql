@@ -1,8 +1,4 @@
-WITH merged AS (
-    SELECT 0 AS record_id, * FROM {{merge_result_updates}}
-    UNION ALL BY NAME
-    SELECT DISTINCT exam_year FROM candidate_results
-),
+WITH merged AS {{merged_records}},
 earlier AS {{entity_report}},
 later AS (WITH candidate_results AS (SELECT * FROM merged) SELECT * FROM {{entity_report}})
 SELECT

@@ -7,6 +7,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from examtally.plain_sql import plain_sql
+from examtally.sources.warehouse import Warehouse
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with every Parquet table of the folder as a view."""
@@ -46,3 +49,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+def assert_as_rebuilt(warehouse: Warehouse, data_dir: str, year: int) -> None:
+    """A stored year's tables and reports are those of the raw tables with all updates merged."""
+    stored = {
+        "load_candidates": warehouse.candidates,
+        "load_schools": warehouse.schools,
+        "entity_report": warehouse.report,
+        "county_report": warehouse.county_report,
+    }
+    for name, table in stored.items():
+        rebuilt = f"""
+            WITH merged AS ({plain_sql("merged_records")})
+            FROM (WITH candidate_results AS (FROM merged) FROM ({plain_sql(name)}))
+            WHERE exam_year = {year}
+        """
+        assert_same_rows(table.read([year]), run_sql(rebuilt, data_dir))

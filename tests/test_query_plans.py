@@ -6,7 +6,7 @@ import pytest
 
 from examtally.catalog import find_queries
 from examtally.operators.candidates import split_records
-from examtally.operators.reports import entity_report
+from examtally.operators.reports import entity_report, hierarchy_counts
 from examtally.operators.years import year_table
 from examtally.plain_sql import plain_sql
 from examtally.plans.extracts import extract_scope, store_area_tags
@@ -33,6 +33,13 @@ def test_the_main_report_is_one_distributed_pass(spark, dirty, warehouse, plan_o
     assert "ReadSchema: struct<county:string,school_id:bigint,grade:decimal(4,2)>" in scan
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_all_six_groupings_share_one_scan_and_one_join(warehouse, plan_of, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = plan_of(hierarchy_counts(warehouse.candidates.read(), warehouse.schools.read()))
+    assert [plan.count(it) for it in ("/candidates]", "/schools]", "Join ", "inline(")] == [1] * 4
+
+
 def test_copies_of_a_record_are_dropped_before_the_shuffle(dirty, plan_of):
     plan = plan_of(dirty.candidates.select("grade"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -1,6 +1,8 @@
 """Merges and refreshes that are split, repeated, interrupted or given years that do not fit."""
 
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +13,15 @@ from examtally.plans import refresh
 from examtally.plans.exam_data import ExamData
 from examtally.plans.load import load_tables, loaded_warehouse
 from examtally.plans.merge import ResultStore
-from examtally.plans.refresh import refresh_report
+from examtally.plans.refresh import refresh_report, refresh_tables
 from examtally.plans.reporting import build_report
+from examtally.sources import releases
 from examtally.sources.commit_log import BUCKETS_SETTING, key_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.report_json import scan_report_json
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_as_rebuilt, assert_same_rows, run_sql
 from tests.faults import FAULT, stop
-from tests.tables import files_in, rows_of, table, write_raw_tables
+from tests.tables import files_in, released_files, rows_of, table, write_raw_tables
 
 
 def test_merges_can_be_split_reordered_and_repeated(spark, dirty, tmp_path):
@@ -166,7 +169,10 @@ def test_split_and_stopped_refreshes_equal_a_full_rebuild(spark, dirty, monkeypa
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=FAULT):
         patch.setattr(refresh, "export_report", stop)
         apply("update_id % 3 = 1")
-    apply("update_id % 3 = 2")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=FAULT):
+        patch.setattr(releases, "swap_text", stop)
+        apply("update_id % 3 = 2")
+    apply("update_id % 6 = 2")
 
     statement = "SELECT * EXCLUDE (change) FROM {{refresh_report_after_updates}}"
     expected = run_sql(expand(f"{statement} WHERE exam_year = 2024"), dirty.data_dir)
@@ -174,3 +180,46 @@ def test_split_and_stopped_refreshes_equal_a_full_rebuild(spark, dirty, monkeypa
     exported = scan_report_json(spark, warehouse.export_path, [2024]).where("nivel = 3")
     stored = warehouse.report.read([2024]).where("level = 3")
     assert rows_of(exported, "entity_id", "med") == rows_of(stored, "entity_id", "mean")
+    assert_as_rebuilt(warehouse, dirty.data_dir, 2024)
+
+
+@pytest.mark.parametrize("lost", ["file", "manifest"])
+def test_a_refresh_rebuilds_a_report_that_is_no_longer_whole(spark, town, lost):
+    warehouse = loaded_warehouse(town)
+    refresh_tables(warehouse, table(spark, schemas.RESULT_UPDATES, [MOVE]), town.counties, [2024])
+    report = Path(warehouse.report.path.removeprefix("file:"))
+    if lost == "file":
+        released_files(report, 2024)[0].unlink()
+    else:
+        shutil.rmtree(report / "2024")
+
+    appeal = table(spark, schemas.RESULT_UPDATES, [{**MOVE, "update_id": 2, "mev": 9}])
+    refresh_tables(warehouse, appeal, town.counties, [2024])
+    schools = warehouse.report.read([2024]).where("level = 3")
+    assert rows_of(schools, "entity_id", "mean") == [("2", 9), ("3", 8)]
+    assert rows_of(warehouse.schools.read([2024]), "school_id", "present") == [(2, 1), (3, 1)]
+    figures = ("entity_id", "present", "absent", "mean", "n50", "p90")
+    upper_levels = warehouse.report.read([2024]).where("level <= 1")
+    assert rows_of(warehouse.county_report.read(), *figures) == rows_of(upper_levels, *figures)
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet readers hand over while a table without shuffles is computed."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_a_hundred_updates_read_about_as_much_from_a_tenfold_state(spark, tmp_path):
+    def people(count: int):
+        named = spark.range(count).selectExpr("2024 AS exam_year", "'C' || id AS candidate_id")
+        return named.unionByName(table(spark, schemas.RESULT, []), allowMissingColumns=True)
+
+    read = []
+    for size in (100_000, 1_000_000):
+        store = ResultStore(spark, str(tmp_path / str(size)))
+        store.store_lists(people(size), [2024])
+        near = store.lists.read_near(people(100))
+        assert {*rows_of(near, "candidate_id")} >= {*rows_of(people(100), "candidate_id")}
+        read.append(rows_scanned(near))
+    assert read[1] <= 100 * 256 and read[1] < 1.3 * read[0]
