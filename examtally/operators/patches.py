@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examtally.domain import (
@@ -15,6 +15,7 @@ from examtally.domain import (
     SCHOOL_KEY,
 )
 from examtally.operators.dedupe import first_per_key
+from examtally.operators.skew import salted_join
 
 ENTRY_ORDER = ("entry_id",)
 
@@ -76,13 +77,16 @@ def append_schools(schools: DataFrame, extra_schools: DataFrame) -> DataFrame:
     return schools.unionByName(added, allowMissingColumns=True)
 
 
+def _preference() -> Column:
+    return F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
+
+
 def _choose_schools(
     entries: DataFrame, remaps: DataFrame, extra_schools: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     cleaned = classify_school(normalize_sector(first_entries(entries, order)))
     claims = append_schools(remap_school_codes(cleaned, remaps), extra_schools)
-    preference = F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
-    return first_per_key(claims, SCHOOL_KEY, [preference, *order, "extra_id"])
+    return first_per_key(claims, SCHOOL_KEY, [_preference(), *order, "extra_id"])
 
 
 def patch_registry(
@@ -109,3 +113,71 @@ def rejected_entries(
     reason = F.when(F.col("school_id").isNull(), "null_key").otherwise("code_taken")
     left_out = offered.select("*", source).join(chosen, "_source", "left_anti")
     return left_out.select(*offered.columns, reason.alias("reason"))
+
+
+def listed_claims(entries: DataFrame, order: Sequence[str] = ENTRY_ORDER) -> DataFrame:
+    """The cleaned registry as claims that no patch has touched, for :func:`amend_claims`.
+
+    ``position`` keeps the reading order as text, whether it came as numbers or as paths.
+    """
+
+    def sortable(name: str) -> Column:
+        if dict(entries.dtypes)[name] == "string":
+            return F.col(name)
+        return F.lpad(F.hex(F.col(name).cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
+
+    return classify_school(normalize_sector(first_entries(entries, order))).withColumns(
+        {
+            "origin": F.lit(LISTED),
+            "listed_id": F.col("school_id"),
+            "position": F.array(*map(sortable, order)),
+            "patch_id": F.lit(None).cast("bigint"),
+        }
+    )
+
+
+def _with_later(stored: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first patch written for each key. A later version of a patch replaces the stored one."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(later, allowMissingColumns=True)
+    return first_per_key(both, key, ["patch_id", "is_stored"]).drop("is_stored")
+
+
+def amend_claims(claims: DataFrame, remaps: DataFrame, extra_schools: DataFrame) -> DataFrame:
+    """Every listed and hand-kept school under the code that it claims after further patches.
+
+    A claim remembers its ``listed_id`` and the ``patch_id`` that gave it its code, so patches may
+    come in any number of lots, in any order and repeatedly. Those claims that get their code are
+    marked ``is_chosen``, and are the rows that :func:`patch_registry` gives for all the patches.
+    """
+    origin, school = F.col("origin"), ["exam_year", "school_id", *SCHOOL_ATTRIBUTES]
+    remap = ["patch_id", "exam_year", "listed_id", "school_id"]
+    offered = remaps.select("remap_id", "exam_year", "old_id", "new_id").toDF(*remap)
+    codes = _with_later(claims.where(origin == REMAPPED).select(remap), offered, remap[1:3])
+    listed = claims.where(origin != ADDED).drop("school_id", "patch_id")
+    listed = listed.join(codes, remap[1:3], "left").withColumns(
+        {
+            "school_id": F.coalesce("school_id", "listed_id"),
+            "origin": F.when(F.isnull("school_id"), LISTED).otherwise(REMAPPED),
+        }
+    )
+    typed_in = extra_schools.select(*school, F.col("extra_id").alias("patch_id"))
+    added = claims.where(origin == ADDED).select(typed_in.columns)
+    added = _with_later(added, typed_in, ["patch_id", *SCHOOL_KEY])
+
+    columns = [*school, "origin", "listed_id", "position", "patch_id"]
+    rank = F.struct(_preference().alias("origin"), "position", "patch_id")
+    ranked = append_schools(listed.select(columns), added).withColumn("rank", rank)
+    best = ranked.groupBy(*SCHOOL_KEY).agg(F.min("rank").alias("best"))
+    marked = salted_join(ranked, best, SCHOOL_KEY, spread_by=["rank"])
+    return marked.select(*columns, (F.col("rank") == F.col("best")).alias("is_chosen"))
+
+
+def chosen_schools(claims: DataFrame) -> DataFrame:
+    """The patched registry that the claims amount to."""
+    return claims.where("is_chosen").select("exam_year", "school_id", *SCHOOL_ATTRIBUTES)
+
+
+def losing_claims(claims: DataFrame) -> DataFrame:
+    """The remapped and added schools whose code another school has, with a ``reason``."""
+    lost = claims.where(~F.col("is_chosen")).drop("position", "is_chosen")
+    return lost.withColumn("reason", F.lit("code_taken"))
