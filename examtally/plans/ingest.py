@@ -11,27 +11,31 @@ from examtally.operators.years import list_years, only_years
 from examtally.plans.load import finish_load, raise_if_refused, stage_candidates, stage_registry
 from examtally.session import run_together
 from examtally.sources.candidate_json import (
-    CANDIDATE_PATTERN,
     parse_candidate_files,
     parsed_records,
     rejected_files,
+    scan_candidate_files,
 )
-from examtally.sources.delivered_files import scan_files
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
 from examtally.sources.raw_tables import RawTables
-from examtally.sources.registry_csv import REGISTRY_PATTERN, read_registry_files
+from examtally.sources.registry_csv import read_registry_files, scan_registry_files
 from examtally.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Everything that a load starts from: unparsed files, the counties and the patches."""
+    """Everything that a load starts from: unparsed files, the counties and the patches.
+
+    Files that are too large for one task come in pieces, beside the others.
+    """
 
     registry_files: DataFrame
     candidate_files: DataFrame
     counties: DataFrame
     remaps: DataFrame
     extra_schools: DataFrame
+    registry_pieces: DataFrame | None = None
+    candidate_pieces: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, raw: RawTables) -> "Delivery":
@@ -43,13 +47,20 @@ class Delivery:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, years: Sequence[int]) -> "Delivery":
         """The files under ``<root>/<year>``, and the hand-kept CSV files in ``root``."""
-        return cls(
-            scan_files(spark, root, years, REGISTRY_PATTERN),
-            scan_files(spark, root, years, CANDIDATE_PATTERN),
-            scan_counties(spark, root),
-            scan_code_remaps(spark, root),
-            scan_extra_schools(spark, root),
-        )
+        registries = scan_registry_files(spark, root, years)
+        files, pieces = zip(registries, scan_candidate_files(spark, root, years))
+        patches = scan_code_remaps(spark, root), scan_extra_schools(spark, root)
+        return cls(*files, scan_counties(spark, root), *patches, *pieces)
+
+    def entries(self, years: Sequence[int]) -> DataFrame:
+        """The registry entries of some years."""
+        pieces = self.registry_pieces and only_years(self.registry_pieces, years)
+        return read_registry_files(only_years(self.registry_files, years), pieces=pieces)
+
+    def results(self, years: Sequence[int]) -> DataFrame:
+        """The result records and the rejected result files of some years."""
+        pieces = self.candidate_pieces and only_years(self.candidate_pieces, years)
+        return parse_candidate_files(only_years(self.candidate_files, years), self.counties, pieces)
 
 
 def load_delivery(
@@ -64,14 +75,12 @@ def load_delivery(
     spark, load = warehouse.spark, warehouse.begin_load()
 
     def registry_side() -> list[int]:
-        files = only_years(delivery.registry_files, years)
-        entries = materialize(read_registry_files(files), "entries")
+        entries = materialize(delivery.entries(years), "entries")
         patches = (delivery.remaps, delivery.extra_schools)
         return stage_registry(warehouse, load, entries, *patches, years, FILE_ORDER)
 
     def candidate_side() -> None:
-        files = only_years(delivery.candidate_files, years)
-        parsed = materialize(parse_candidate_files(files, delivery.counties), "records")
+        parsed = materialize(delivery.results(years), "records")
         records, rejected = parsed_records(parsed), rejected_files(parsed)
         run_together(
             spark,

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import MARKS
+from examtally.folders import materialize
 from examtally.functions.text import parse_mark, parse_school_code
 from examtally.operators.counties import join_counties, official_counties
+from examtally.operators.skew import salted_join
 from examtally.schemas import typed
 from examtally.sources.delivered_files import scan_files, spread_files
+from examtally.sources.large_files import Syntax, gather_chunks, number_across_chunks
 
 # A county's file is named after its code in lower case, followed by this.
 FILE_SUFFIX = "-candidate.json"
@@ -19,6 +22,21 @@ CANDIDATE_PATTERN = "*.json*"
 _RECORD = f"struct<{typed(('name', 'county', 'schoolCode', *MARKS), 'string')}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the delivered text"
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+(?:"|\z)'
+
+
+def _follow_braces(text: Column) -> Column:
+    """The text has one closing brace, at its end, which is gone if a string has swallowed it."""
+
+    def describe(braces: Column) -> Column:
+        closes = braces.endswith("}")
+        depth = F.length(braces) - 2 * closes.cast("int")
+        return F.struct((~closes).alias("quoted"), depth.alias("depth"))
+
+    return F.transform(F.array(F.regexp_replace(text, _STRING + '|[^"{}]++', "")), describe)[0]
+
+
+_SYNTAX = Syntax("}", _follow_braces)
 
 
 def _decode(text: Column) -> Column:
@@ -31,8 +49,7 @@ def _decode(text: Column) -> Column:
     return F.from_json(framed, f"array<array<{_RECORD}>>", _STRICT_JSON)
 
 
-def decode_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
-    """Add to each file its ``file_county`` and either its ``records`` or a ``reason`` for none."""
+def _decode_texts(files: DataFrame, counties: DataFrame, if_null: str) -> DataFrame:
     expected_names = counties.select(
         F.concat(F.lower("county"), F.lit(FILE_SUFFIX)).alias("file_name"),
         F.col("county").alias("file_county"),
@@ -42,11 +59,11 @@ def decode_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
     is_readable = F.coalesce(is_whole & F.forall(records, F.isnotnull), F.lit(False))
     reason = (
         F.when(F.col("file_county").isNull(), "stray_name")
-        .when(F.col("file_text").isNull(), "no_text")
+        .when(F.col("file_text").isNull(), if_null)
         .when(~is_readable, "not_an_array_of_objects")
     )
     return (
-        join_counties(spread_files(files), expected_names, "file_name")
+        join_counties(files, expected_names, "file_name")
         .withColumn("decoded", _decode(F.col("file_text")))
         .withColumn("reason", reason)
         .withColumn("records", F.when(F.col("reason").isNull(), records))
@@ -54,6 +71,11 @@ def decode_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
     )
 
 
+def decode_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
+    """Add to each file its ``file_county`` and either its ``records`` or a ``reason`` for none."""
+    return _decode_texts(spread_files(files), counties, if_null="no_text")
+
+
 def project_candidates(decoded: DataFrame) -> DataFrame:
     """One typed row per record of the decoded files, numbered within its file.
 
@@ -74,9 +96,40 @@ def project_candidates(decoded: DataFrame) -> DataFrame:
     )
 
 
-def parse_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
-    """Records and rejected files in one table. Keep it to get both from a single parse."""
-    return project_candidates(decode_candidate_files(files, counties))
+def _parse_large_files(pieces: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each chunk is closed into an array of its own. A file is readable if all its chunks are.
+
+    A later chunk begins with the comma after a record, so an empty record stands in for that one.
+    """
+    is_later = F.col("file_id.chunk") > 0
+    closing = F.when(F.col("is_last"), "").otherwise("]")
+    framed = F.concat(F.when(is_later, "[{}").otherwise(""), "file_text", closing)
+    chunks = gather_chunks(pieces, _SYNTAX).withColumn("file_text", framed)
+    own = F.slice("records", is_later.cast("int") + 1, F.array_size("records"))
+    decoded = _decode_texts(chunks, counties, if_null="record_too_long").withColumn("records", own)
+    parsed = materialize(project_candidates(decoded), "chunk-records")
+
+    file = F.col("file_id.path").alias("file_id"), "exam_year", "file_name", "fetched_at"
+    faulty = parsed.where(F.isnotnull("reason")).groupBy(*file).agg(F.min("reason").alias("reason"))
+    faulty = materialize(faulty, "faulty-files")
+    records = number_across_chunks(parsed.where(F.isnotnull("record_no")))
+    names = faulty.select("file_id")
+    readable = salted_join(records, names, ["file_id"], "left_anti", spread_by=["record_no"])
+    return readable.unionByName(faulty, allowMissingColumns=True)
+
+
+def parse_candidate_files(
+    files: DataFrame, counties: DataFrame, pieces: DataFrame | None = None
+) -> DataFrame:
+    """Records and rejected files in one table. Keep it to get both from a single parse.
+
+    ``pieces`` may hold further files, cut at closing braces. Many tasks parse each of them, with
+    equal rows: a fault anywhere in a file still sets all of it aside.
+    """
+    parsed = project_candidates(decode_candidate_files(files, counties))
+    if pieces is None or pieces.isEmpty():
+        return parsed
+    return parsed.unionByName(_parse_large_files(pieces, counties))
 
 
 def parsed_records(parsed: DataFrame) -> DataFrame:
@@ -95,9 +148,21 @@ def read_candidate_files(files: DataFrame, counties: DataFrame) -> DataFrame:
     return parsed_records(parse_candidate_files(files, counties))
 
 
+def scan_candidate_files(
+    spark: SparkSession, root: str, years: Sequence[int], whole_file_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The small JSON files under ``<root>/<year>``, and the pieces of the large ones."""
+    return scan_files(spark, root, years, CANDIDATE_PATTERN, _SYNTAX.delimiter, whole_file_bytes)
+
+
 def scan_candidate_json(
-    spark: SparkSession, root: str, years: Sequence[int], counties: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int],
+    counties: DataFrame | None = None,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
-    """Typed result records from the counties' files under ``<root>/<year>``."""
+    """Typed result records from the counties' files under ``<root>/<year>``, of any size."""
     counties = official_counties(spark) if counties is None else counties
-    return read_candidate_files(scan_files(spark, root, years, CANDIDATE_PATTERN), counties)
+    files, pieces = scan_candidate_files(spark, root, years, whole_file_bytes)
+    return parsed_records(parse_candidate_files(files, counties, pieces))

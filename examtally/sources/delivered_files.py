@@ -1,4 +1,4 @@
-"""Delivered files as rows, one per file, from folders named after the exam year."""
+"""Delivered files as rows, from folders named after the exam year."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,27 +8,58 @@ from pyspark.sql import functions as F
 
 from examtally.folders import empty_table
 
-_FILES = "file_id string, exam_year int, file_name string, fetched_at timestamp, file_text string"
+# A file up to this size is parsed as one value, which is faster. A larger one is split.
+WHOLE_FILE_SETTING, WHOLE_FILE_BYTES = "spark.examtally.wholeFileBytes", 32 << 20
 
+_SCANNED = (
+    "file_id string, exam_year int, file_name string, fetched_at timestamp, file_bytes bigint, "
+    "split bigint, value string"
+)
 
-def scan_files(spark: SparkSession, root: str, years: Sequence[int], pattern: str) -> DataFrame:
-    """The files at any depth under ``<root>/<year>`` whose name matches a glob pattern.
 
-    The columns are those of the raw file tables. ``file_id`` is the file's path, so files are
-    read in path order, and ``fetched_at`` is its modification time.
-    """
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+def _scan(
+    spark: SparkSession, root: str, years: Sequence[int], pattern: str, **cutting
+) -> DataFrame:
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, **cutting)
     per_year = (
-        reader.text(f"{root}/{year}", wholetext=True).select(
+        reader.load(f"{root}/{year}", "text").select(
             F.col("_metadata.file_path").alias("file_id"),
             F.lit(year).alias("exam_year"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.col("value").alias("file_text"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "value",
         )
         for year in years
     )
-    return reduce(DataFrame.unionByName, per_year, empty_table(spark, _FILES))
+    return reduce(DataFrame.unionByName, per_year, empty_table(spark, _SCANNED))
+
+
+def scan_files(
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int],
+    pattern: str,
+    delimiter: str,
+    whole_file_bytes: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The files at any depth under ``<root>/<year>`` whose name matches a glob pattern.
+
+    The first table has a row per small file, with the columns of the raw file tables. ``file_id``
+    is the file's path, so files are read in path order, and ``fetched_at`` is its modification
+    time. The second has the others, with a row for each ``piece`` between two delimiters. Spark
+    decides on the sizes while it lists the folder, so neither table opens the other's files.
+    """
+    if whole_file_bytes is None:
+        whole_file_bytes = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+    is_small = F.col("file_bytes") <= whole_file_bytes
+    whole = _scan(spark, root, years, pattern, wholetext=True).where(is_small)
+    cut = _scan(spark, root, years, pattern, lineSep=delimiter).where(~is_small)
+    return (
+        whole.drop("file_bytes", "split").withColumnRenamed("value", "file_text"),
+        cut.withColumnRenamed("value", "piece"),
+    )
 
 
 def spread_files(files: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examtally.folders import materialize
 from examtally.functions.text import parse_school_code
 from examtally.schemas import typed
 from examtally.sources.delivered_files import scan_files, spread_files
+from examtally.sources.large_files import Syntax, gather_chunks, number_across_chunks
 
 REGISTRY_PATTERN = "*.csv"
 
@@ -30,6 +32,24 @@ _FIELDS = typed((f"field_{at}" for at in range(max(FIELD_POSITIONS.values()) + 1
 # open quotes. Possessive quantifiers keep matching linear and off the stack for long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_OPEN_QUOTES = r'"(?:[^"]++|"")*+'
+_ENDS_QUOTED = rf'\A(?:(?:{_OPEN_QUOTES}"|(?!"))[^,]*+,)*+{_OPEN_QUOTES}\z'
+
+
+def _follow_line(line: Column) -> Column:
+    return F.struct(line.rlike(_ENDS_QUOTED).alias("quoted"), F.lit(0).alias("depth"))
+
+
+_SYNTAX = Syntax("\n", _follow_line)
+
+
+def _split_records(files: DataFrame, body: Column) -> DataFrame:
+    records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 0), "")
+    return (
+        files.select("file_id", "exam_year", F.posexplode(records).alias("place", "record"))
+        .withColumn("fields", F.from_csv("record", _FIELDS, {"escape": '"'}))
+        .select("file_id", (F.col("place") + 1).alias("record_no"), "exam_year", "fields.*")
+    )
 
 
 def split_registry_files(files: DataFrame, skip: int = LEADING_LINES) -> DataFrame:
@@ -39,13 +59,7 @@ def split_registry_files(files: DataFrame, skip: int = LEADING_LINES) -> DataFra
     is cut into records first and only the fields are left to its parser.
     """
     body = F.regexp_replace("file_text", rf"\A(?:[^\n]*+(?:\n|\z)){{{skip}}}", "")
-    records = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 0), "")
-    return (
-        spread_files(files)
-        .select("file_id", "exam_year", F.posexplode(records).alias("place", "record"))
-        .withColumn("fields", F.from_csv("record", _FIELDS, {"escape": '"'}))
-        .select("file_id", (F.col("place") + 1).alias("record_no"), "exam_year", "fields.*")
-    )
+    return _split_records(spread_files(files), body)
 
 
 def project_schools(raw: DataFrame) -> DataFrame:
@@ -55,13 +69,39 @@ def project_schools(raw: DataFrame) -> DataFrame:
     return raw.withColumns(fields).select("file_id", "record_no", "exam_year", *fields)
 
 
-def read_registry_files(files: DataFrame, skip: int = LEADING_LINES) -> DataFrame:
-    """Typed registry entries from rows of ``file_id``, ``exam_year`` and ``file_text``."""
-    return project_schools(split_registry_files(files, skip))
+def _read_large_files(pieces: DataFrame, skip: int) -> DataFrame:
+    unclosed = F.raise_error(F.concat(F.lit("quotes are never closed in "), "file_id.path"))
+    fields = _split_records(gather_chunks(pieces, _SYNTAX, skip), F.coalesce("file_text", unclosed))
+    return number_across_chunks(materialize(project_schools(fields), "chunk-entries"))
+
+
+def read_registry_files(
+    files: DataFrame, skip: int = LEADING_LINES, pieces: DataFrame | None = None
+) -> DataFrame:
+    """Typed registry entries from rows of ``file_id``, ``exam_year`` and ``file_text``.
+
+    ``pieces`` may hold the lines of further files. Many tasks read each of them, with equal rows.
+    """
+    entries = project_schools(split_registry_files(files, skip))
+    if pieces is None or pieces.isEmpty():
+        return entries
+    return entries.union(_read_large_files(pieces, skip))
+
+
+def scan_registry_files(
+    spark: SparkSession, root: str, years: Sequence[int], whole_file_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The small CSV files under ``<root>/<year>``, and the pieces of the large ones."""
+    return scan_files(spark, root, years, REGISTRY_PATTERN, _SYNTAX.delimiter, whole_file_bytes)
 
 
 def scan_school_csv(
-    spark: SparkSession, root: str, years: Sequence[int], skip: int = LEADING_LINES
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int],
+    skip: int = LEADING_LINES,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
-    """Typed registry entries from the CSV files under ``<root>/<year>``."""
-    return read_registry_files(scan_files(spark, root, years, REGISTRY_PATTERN), skip)
+    """Typed registry entries from the CSV files under ``<root>/<year>``, of any size."""
+    files, pieces = scan_registry_files(spark, root, years, whole_file_bytes)
+    return read_registry_files(files, skip, pieces)
