@@ -1,12 +1,15 @@
 """Combining conditions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark hands Parquet a longer list as one set, of which the page index uses only the range.
+_PUSHED_ONE_BY_ONE = 10
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR."""
@@ -18,6 +21,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_among(column: str, values: Sequence[int]) -> Column:
+    """As ``isin``, in a form that lets Parquet skip the pages between the values."""
+    if len(values) <= _PUSHED_ONE_BY_ONE:
+        return F.expr(f"{column} IN ({', '.join(map(str, values))})") if values else F.lit(False)
+    half = len(values) // 2
+    return is_among(column, values[:half]) | is_among(column, values[half:])
+
+
 def names_of_true(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of each condition that holds for the row."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

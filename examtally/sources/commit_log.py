@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examtally.folders import empty_table, list_names, write_marker
-from examtally.functions.rules import all_of
+from examtally.functions.rules import all_of, is_among
 from examtally.sources.year_table import stored_years
 
 # An append has tier 0, and folding commits raises their tier by one. A snapshot outranks all.
@@ -20,6 +20,11 @@ SNAPSHOT_TIER = 99
 # More buckets let a small batch skip more of a large table, at the price of more files.
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.examtally.keyBuckets", 16
 
+# So many keys are handed to Parquet's page index, and pages are cut short to suit it. A larger
+# batch scans its partitions.
+_MAX_PUSHED_KEYS = 1000
+_SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
+
 
 def key_buckets(spark: SparkSession, key: str) -> dict[str, str]:
     """A partitioning by the hash of an SQL expression, into as many buckets as the session says.
@@ -54,7 +59,8 @@ class CommitLog:
     moment leaves the table as it was. Writing a committed version again does nothing. Each run
     of ``fold_every`` commits of one tier is folded into one, so reads open few folders while a
     row is rewritten only a few times. ``partitions`` names the subfolders of each write, and
-    gives the SQL expression of each, which must be an int that is never null.
+    gives the SQL expression of each, which must be an int that is never null. Files are in the
+    order of a hash of any column ``sorted_by``, so that a few of its values cost a few pages.
     """
 
     spark: SparkSession
@@ -62,12 +68,19 @@ class CommitLog:
     schema: str
     _: KW_ONLY
     partitions: Mapping[str, str] = field(default_factory=dict)
+    sorted_by: str | None = None
     fold_every: int = 8
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 for a new table."""
         return max((commit.version for commit in self._commits()), default=-1) + 1
 
+    def last_change(self) -> int:
+        """The last version that added rows, or -1, if the table is partitioned by year first."""
+        appends = (commit for commit in reversed(self._commits()) if commit.tier == 0)
+        filled = (it for it in appends if stored_years(self.spark, f"{self.path}/{it.folder}"))
+        return next((commit.version for commit in filled), -1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version."""
         return self._combine(self._current(before))
@@ -78,13 +91,25 @@ class CommitLog:
         return sorted({year for folder in folders for year in stored_years(self.spark, folder)})
 
     def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """What was written, with its ``_version``, to the partitions in which ``rows`` belong."""
+        """What was written, with its ``_version``, to the places in which ``rows`` belong."""
         commits = self._current(before)
-        if not (commits and self.partitions):
+        if not (commits and (self.partitions or self.sorted_by)):
             return self._scan(commits)
-        values = rows.agg(*(F.collect_set(F.expr(sql)) for sql in self.partitions.values())).first()
+        folders = (F.collect_set(F.expr(sql)) for sql in self.partitions.values())
+        n_rows, *values = rows.agg(F.count("*"), *folders).first()
         wanted = zip(map(F.col, self.partitions), values)
-        return self._scan(commits, *(folder.isNull() | folder.isin(own) for folder, own in wanted))
+        conditions = [folder.isNull() | folder.isin(own) for folder, own in wanted]
+        if self.sorted_by and n_rows <= _MAX_PUSHED_KEYS:
+            name, slot = self._slot()
+            slots = sorted({row[0] for row in rows.select(slot).collect()})
+            conditions.append(F.isnull(name) | is_among(name, slots))
+        return self._scan(commits, *conditions)
+
+    def _slot(self) -> tuple[str, Column]:
+        """The name and value of the sort column. Each partition has a range of it to itself."""
+        partition = F.hash(F.lit(0), *map(F.expr, self.partitions.values())).cast("bigint")
+        within = F.pmod(F.hash(self.sorted_by), F.lit(1 << 32))
+        return "_".join(["slot", *self.partitions]), F.shiftleft(partition, 32) + within
 
     def appended(self, since: int) -> DataFrame:
         """The rows that were added as a version or later, exactly as each version added them."""
@@ -115,6 +140,7 @@ class CommitLog:
             return empty_table(self.spark, f"{self.schema}, _version int")
         schema = StructType.fromDDL(self.schema)
         derived = "".join(f", {name} int" for name in self.partitions if name not in schema.names)
+        derived += f", {self._slot()[0]} bigint" if self.sorted_by else ""
         reader = self.spark.read.schema(self.schema + derived)
         parts = (
             reader.parquet(f"{self.path}/{each.folder}")
@@ -133,10 +159,19 @@ class CommitLog:
         if self.partitions:
             placed = rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
             rows = placed.hint("rebalance", *self.partitions)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(self.partitions))
+        if self.sorted_by:
+            rows = self._in_slot_order(rows)
+        writer = rows.write.options(**_SHORT_PAGES if self.sorted_by else {})
+        writer.parquet(f"{self.path}/{folder}", partitionBy=list(self.partitions))
         write_marker(self.spark, f"{self.path}/committed/{folder}")
         return Commit(version, tier, since, folder)
 
+    def _in_slot_order(self, rows: DataFrame) -> DataFrame:
+        """The writer discards a sort whose partition column is a constant, so none may be one."""
+        name, slot = self._slot()
+        varying = {each: (F.col(each) + F.col(name) * 0).cast("int") for each in self.partitions}
+        return rows.withColumn(name, slot).withColumns(varying).sortWithinPartitions(*varying, name)
+
     def _commits(self) -> list[Commit]:
         folders = list_names(self.spark, f"{self.path}/committed")
         return sorted(Commit(*map(int, folder.split("-")[:3]), folder) for folder in folders)

@@ -23,11 +23,11 @@ def first_deliveries(updates: DataFrame, earlier: DataFrame) -> DataFrame:
 class Inbox:
     """Every update that a job has seen, once, with the columns that the job needs."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, **partitions: str):
-        self.log = CommitLog(spark, f"{root}/inbox", schema, partitions=partitions)
+    def __init__(self, spark: SparkSession, root: str, schema: str, **layout):
+        self.log = CommitLog(spark, f"{root}/inbox", schema, **layout)
 
     def earlier(self, batch_id: int, near: DataFrame) -> DataFrame:
-        """The updates admitted before a batch, from the partitions in which ``near`` belongs."""
+        """The updates admitted before a batch, from the places in which ``near`` belongs."""
         return self.log.read_near(near, before=batch_id).drop("_version")
 
     def admit(self, updates: DataFrame, batch_id: int) -> DataFrame:

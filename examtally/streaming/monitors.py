@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import CANDIDATE_KEY, SCHOOL_KEY, SUBJECTS
-from examtally.folders import materialize, work_folder
+from examtally.folders import materialize, materialized, work_folder
 from examtally.functions.marks import appeal_differs, divide_down, is_out_of_range
 from examtally.functions.rules import any_of, names_of_true
 from examtally.functions.text import or_empty
@@ -163,7 +163,7 @@ class AppealTurnaround(StreamingJob):
         super().__init__(spark, root)
         period = f"int(floor(unix_seconds(published_at) / {APPEAL_PERIOD.total_seconds()}))"
         buckets = key_buckets(spark, "candidate_id")
-        self.inbox = Inbox(spark, root, _APPEAL_STEP, period=period, **buckets)
+        self.inbox = Inbox(spark, root, _APPEAL_STEP, partitions={"period": period, **buckets})
         self.pairs = CommitLog(spark, f"{root}/pairs", _TURNAROUND)
 
     def possible_partners(self, updates: DataFrame, batch_id: int) -> DataFrame:
@@ -179,9 +179,9 @@ class AppealTurnaround(StreamingJob):
         """Pair new appeals with all first publications, and new ones of those with old appeals."""
         steps = arrived.where(F.col("change_kind").isin(INITIAL, APPEAL))
         unseen = self.inbox.admit(steps.dropna(subset=["candidate_id", "published_at"]), batch_id)
-        earlier = materialize(self.possible_partners(unseen, batch_id), "partners")
-        of_new_appeals = appeal_turnaround(earlier.union(unseen), unseen)
-        self.pairs.append(of_new_appeals.union(appeal_turnaround(unseen, earlier)), batch_id)
+        with materialized(self.possible_partners(unseen, batch_id), "partners") as earlier:
+            of_new_appeals = appeal_turnaround(earlier.union(unseen), unseen)
+            self.pairs.append(of_new_appeals.union(appeal_turnaround(unseen, earlier)), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

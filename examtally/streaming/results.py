@@ -12,8 +12,8 @@ from examtally.plans.merge import update_quarantine
 from examtally.schemas import CANDIDATE_FILES, MARK
 from examtally.session import run_together
 from examtally.sources.candidate_json import parse_candidate_files, parsed_records, rejected_files
-from examtally.sources.commit_log import yearly_buckets
 from examtally.sources.keyed_table import KeyedTable
+from examtally.sources.revisions import by_candidate
 from examtally.streaming.inbox import Inbox
 from examtally.streaming.job import StreamingJob, replay
 
@@ -74,10 +74,9 @@ class LatestResults(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.inbox = Inbox(spark, root, _UPDATE)
-        layout = yearly_buckets(spark, "candidate_id")
+        self.inbox = Inbox(spark, root, _UPDATE, sorted_by="update_id")
         self.results = KeyedTable(
-            spark, f"{root}/results", _LATEST_RESULT, CANDIDATE_KEY, partitions=layout
+            spark, f"{root}/results", _LATEST_RESULT, CANDIDATE_KEY, **by_candidate(spark)
         )
         self.quarantine = update_quarantine(spark, root)
 

@@ -11,11 +11,11 @@ from examtally import schemas
 from examtally.domain import SCHOOL_KEY
 from examtally.errors import DataError
 from examtally.folders import work_folder
-from examtally.functions.marks import is_present, to_points
+from examtally.functions.marks import to_points
 from examtally.operators.entities import COUNTY, ENTITY, NATION, per_entity
 from examtally.operators.schools import school_attendance
 from examtally.operators.statistics import grade_statistics, regroup_grades
-from examtally.operators.updates import signed_changes
+from examtally.operators.updates import moved_attendance, signed_changes
 from examtally.operators.years import list_years
 from examtally.plans.exam_data import ExamData
 from examtally.plans.merge import ResultStore
@@ -73,6 +73,7 @@ class SchoolAttendance(StreamingJob):
             SCHOOL_KEY,
             deleted_when=_IS_EMPTIED,
             partitions=yearly_buckets(spark, "school_id"),
+            sorted_by="school_id",
         )
 
     @classmethod
@@ -98,13 +99,8 @@ class SchoolAttendance(StreamingJob):
         """Upsert the schools that one batch touches, deleting those that it empties."""
         version = batch_id + 1
         changes = signed_changes(self.results.merge(arrived, batch_id))
-        present = F.when(is_present("mev"), F.col("sign")).otherwise(0)
-        moves = changes.where(F.col("school_id").isNotNull()).select(
-            *SCHOOL_KEY, present.alias("present"), (F.col("sign") - present).alias("absent")
-        )
-        known = self.attendance.lookup(moves, before=version)
-        sums = (F.sum(name).alias(name) for name in ("present", "absent"))
-        self.attendance.upsert(known.unionByName(moves).groupBy(*SCHOOL_KEY).agg(*sums), version)
+        known = self.attendance.lookup(changes, before=version)
+        self.attendance.upsert(moved_attendance(known, changes), version)
 
     def result(self) -> DataFrame:
         names = self.schools.select(*SCHOOL_KEY, "school_name")

@@ -108,6 +108,13 @@ def test_an_appeal_meets_only_its_candidates_updates_of_neighbouring_weeks(spark
     assert job.inbox.earlier(1, near=appeal).count() <= 6
 
 
+def test_pairing_appeals_leaves_no_folder_per_batch(spark, dirty, tmp_path, monkeypatch):
+    monkeypatch.setattr("examtally.folders._shared_root", lambda _: str(tmp_path / "shared"))
+    job = AppealTurnaround(spark, str(tmp_path / "job"))
+    job.store_batch(dirty.updates, 0)
+    assert not job.result().isEmpty() and list((tmp_path / "shared").iterdir()) == []
+
+
 def test_a_started_attendance_job_refuses_to_ignore_a_new_list(dirty, tmp_path):
     job = SchoolAttendance(dirty.spark, str(tmp_path), dirty.patched)
     job.store_base(dirty.records.where("exam_year < 2024"))
