@@ -13,21 +13,21 @@ from examtally.models.absence import predict_absence
 from examtally.models.appeal_gain import predict_appeal_gain
 from examtally.models.linkage import link_recoded_schools
 from examtally.models.profiles import cluster_school_profiles
-from examtally.operators.series import dashboard_charts
+from examtally.plans.backfill import backfill_patches
 from examtally.plans.county_load import CountyStore, partition_by_county
 from examtally.plans.exam_data import ExamData
+from examtally.plans.exports import export_report, export_status
 from examtally.plans.extracts import extract_scope, store_area_tags
 from examtally.plans.ingest import Delivery, ingest
 from examtally.plans.load import load_tables
 from examtally.plans.merge import merged_results
 from examtally.plans.publish import publish
-from examtally.plans.refresh import refresh_report
-from examtally.plans.reporting import build_county_report, build_report, export_report
+from examtally.plans.refresh import exported_charts, refresh_report
+from examtally.plans.reporting import build_county_report, build_report, rebuild_outdated
 from examtally.plans.strict_load import load_years_strictly
 from examtally.registry.history import SchoolHistory
 from examtally.session import get_session
-from examtally.sources.hand_kept import scan_counties
-from examtally.sources.report_json import scan_report_json, with_report_names
+from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
 from examtally.sources.warehouse import Warehouse
 from examtally.streaming import monitors, results, totals
 
@@ -66,6 +66,9 @@ _ARGUMENTS = {
     "--run-id": {"help": "give the id of a stopped run to finish it"},
     "--run-no": {"required": True, "type": int, "help": "labels this run's counties in the ledger"},
     "--counties-in": {"help": "folder whose counties.csv or .parquet replaces the built-in list"},
+    "--patches": {"required": True, "help": "folder with code_remaps.csv and extra_schools.csv"},
+    "--label": {"help": "names this run in the manifests of the export"},
+    "--keep": {"type": int, "help": "how many versions each year should keep; by default all"},
     "--county": {"help": "county code"},
     "--area": {"help": "URBAN or RURAL"},
     "--entities": {"nargs": "+", "default": DEFAULT_ENTITIES, "metavar": "ID"},
@@ -115,7 +118,7 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Apply the feed of updates to the stored report and its export, and list what changed."""
+    """Apply the feed of updates to the tables, both reports and the export; list what changed."""
     data, warehouse = ExamData(spark, options.data), Warehouse(spark, options.output)
     return refresh_report(warehouse, data.updates, data.counties, options.years)
 
@@ -134,7 +137,38 @@ def _county_report(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export the stored main report as JSON for the dashboard."""
-    export_report(Warehouse(spark, options.output), options.years)
+    export_report(Warehouse(spark, options.output), options.years, options.label)
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply late registry patches to the loaded years, and list what each entity regains."""
+    patches = scan_code_remaps(spark, options.patches), scan_extra_schools(spark, options.patches)
+    counties = scan_counties(spark, options.counties_in)
+    return backfill_patches(Warehouse(spark, options.output), *patches, counties)
+
+
+def _releases(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show each exported year as a reader finds it, whole or damaged."""
+    return export_status(Warehouse(spark, options.output)).orderBy("exam_year")
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Publish again just those reports and exports that are damaged or out of date."""
+    warehouse = Warehouse(spark, options.output)
+    counties = scan_counties(spark, options.counties_in)
+    rebuild_outdated(warehouse, counties, warehouse.loaded_years(), options.label)
+
+
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Show the dashboard a year's export from before the current one."""
+    restored = Warehouse(spark, options.output).export.releases.roll_back(options.year)
+    print(f"{options.year} is now served from {restored.folder}")
+
+
+def _surplus(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that no kept load or release needs, one per line. Nothing is removed."""
+    for folder in Warehouse(spark, options.output, options.keep).surplus():
+        print(folder)
 
 
 def _tag_areas(spark: SparkSession, options: Namespace) -> None:
@@ -150,8 +184,7 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _charts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compute the dashboard's chart points from the exported report."""
-    exported = scan_report_json(spark, Warehouse(spark, options.output).export_path, options.years)
-    return dashboard_charts(with_report_names(exported), options.entities)
+    return exported_charts(Warehouse(spark, options.output), options.years, options.entities)
 
 
 def _history(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -197,7 +230,12 @@ _COMMANDS = {
     "refresh": (_refresh, ["--data", "--output", "--years", "--save"]),
     "report": (_report, ["--output", "--years", "--counties-in"]),
     "county-report": (_county_report, ["--output", "--years", "--counties-in"]),
-    "export": (_export, ["--output", "--years"]),
+    "export": (_export, ["--output", "--years", "--label"]),
+    "backfill": (_backfill, ["--patches", "--output", "--counties-in", "--save"]),
+    "releases": (_releases, ["--output", "--save"]),
+    "repair": (_repair, ["--output", "--counties-in", "--label"]),
+    "roll-back": (_roll_back, ["--output", "--year"]),
+    "surplus": (_surplus, ["--output", "--keep"]),
     "tag-areas": (_tag_areas, ["--output", "--years"]),
     "extract": (_extract, ["--output", "--year", "--county", "--area", "--save"]),
     "charts": (_charts, ["--output", "--years", "--entities", "--save"]),

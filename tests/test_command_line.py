@@ -1,6 +1,7 @@
 """The worked example, from files on disk to charts, through the command line."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
@@ -14,7 +15,7 @@ from examtally.plain_sql import expand, plain_sql
 from examtally.sources.warehouse import Warehouse
 from tests import worked_example
 from tests.comparing import assert_same_rows, run_sql
-from tests.tables import files_in, rows_of, write_raw_tables
+from tests.tables import files_in, manifest_of, released_files, rows_of, write_raw_tables
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def test_entities_are_named_after_their_place(warehouse):
 
 
 def test_export_is_one_object_that_any_json_reader_loads(output):
-    (file,) = (output / "export" / "exam_year=2024").glob("part-*")
+    (file,) = released_files(output / "export", 2024)
     exported = json.loads(file.read_text(encoding="utf-8"))
     assert exported.keys() == worked_example.REPORT.keys()
     assert {len(record) for record in exported.values()} == {31}
@@ -104,7 +105,32 @@ def test_separate_stages_give_what_publish_gives(spark, warehouse, tmp_path):
     main(["report", *target])
     main(["export", *target])
     assert_same_rows(Warehouse(spark, target[1]).report.read(), warehouse.report.read())
-    assert list((tmp_path / "out" / "export" / "exam_year=2024").glob("part-*"))
+    assert released_files(tmp_path / "out" / "export", 2024)[0].exists()
+
+
+def test_late_patches_a_lost_file_and_a_withdrawn_release(spark, warehouse, tmp_path, capsys):
+    source, store = worked_example.write_delivery(tmp_path / "delivery"), tmp_path / "out"
+    shutil.copytree(f"{source}/2024", tmp_path / "unpatched" / "2024")
+    target, year = ["--output", str(store)], ["--years", "2024"]
+    main(["publish", "--source", str(tmp_path / "unpatched"), *target, *year, "--run-id", "july"])
+    main(["backfill", "--patches", source, *target])
+    exported = Warehouse(spark, str(store)).export.read([2024])
+    assert_same_rows(exported, warehouse.export.read([2024]))
+
+    released_files(store / "export", 2024)[0].unlink()
+    report = manifest_of(store / "report", 2024)
+    main(["releases", *target])
+    assert "damaged" in capsys.readouterr().out
+    main(["repair", *target, "--label", "mended"])
+    assert manifest_of(store / "export", 2024)["about"]["label"] == "mended"
+    assert manifest_of(store / "report", 2024) == report
+
+    main(["roll-back", *target, "--year", "2024"])
+    assert manifest_of(store / "export", 2024)["about"]["label"] == "july"
+    capsys.readouterr()
+    main(["surplus", *target, "--keep", "1"])
+    unused = [line.split("/")[-3] for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["export", "export", "report"]
 
 
 def test_raw_tables_are_loaded_reported_and_refreshed(spark, dirty, tmp_path):
