@@ -28,6 +28,7 @@ from examtally.sources.raw_tables import RawTables
 
 _OLD, _NEW = ["old_id", "exam_year"], ["new_id", "exam_year"]
 _PAIR = ["exam_year", "old_id", "new_id"]
+_CELL = ["clue", "prefix", "exam_year"]
 
 # The patches are few, so the weights are held back to keep any one clue from deciding alone.
 _PENALTY = 0.01
@@ -99,30 +100,35 @@ def _one_digit_away(timeline: DataFrame) -> DataFrame:
     return leaving.join(never_broadcast(partners), ["clue", "exam_year"]).select(*_PAIR)
 
 
-def _described_alike(timeline: DataFrame) -> DataFrame:
-    """Leaving codes paired with the best holder of each of their descriptions.
-
-    The codes that share a description count as one group, so pairs grow with the schools and not
-    with the square of a locality. The best of a group is in use by candidates, and then has the
-    most leading digits in common with the leaving code. ``is_tied`` says that several are best.
-    """
-    code, digits = F.col("school_id"), or_empty(padded_code("school_id"))
+def _clues(rows: DataFrame, listing: str) -> DataFrame:
+    """A row for each description of a code, and for each even number of its leading digits."""
+    digits = or_empty(padded_code("school_id"))
     prefixes = F.array_distinct(F.array(*(digits.substr(1, n) for n in range(0, CODE_DIGITS, 2))))
-    cell = ["clue", "prefix", "exam_year"]
+    described = rows.withColumn("clue", F.explode(_descriptions(listing)))
+    return described.withColumn("prefix", F.explode(prefixes))
 
-    def clues(rows: DataFrame, listing: str) -> DataFrame:
-        described = rows.withColumn("clue", F.explode(_descriptions(listing)))
-        return described.withColumn("prefix", F.explode(prefixes))
 
-    groups = (
-        clues(timeline, "next_listing")
-        .groupBy(*cell, "is_new", F.isnotnull("records").alias("in_use"))
-        .agg(F.min(code).alias("new_id"), (F.count("*") > 1).alias("is_tied"))
-    )
-    leaving = clues(timeline.where("is_leaving"), "listing").select(*cell, code.alias("old_id"))
-    met = salted_join(leaving, never_broadcast(groups), cell, spread_by=["old_id"])
+def _look_alikes(timeline: DataFrame) -> DataFrame:
+    """The codes of the next registry, each in every ``group`` that its clues put it in."""
+    holders = _clues(timeline, "next_listing").withColumn("in_use", F.isnotnull("records"))
+    return holders.withColumn("group", F.xxhash64(*_CELL, "is_new", "in_use"))
+
+
+def _described_alike(timeline: DataFrame) -> DataFrame:
+    """Leaving codes paired with the best group of holders of each of their descriptions.
+
+    A group's lowest code stands for all its ``members``, so pairs grow with the schools and not
+    with the square of a locality. The best group is in use by candidates, and then has the most
+    leading digits in common with the leaving code.
+    """
+    groups = _look_alikes(timeline).groupBy(*_CELL, "is_new", "in_use", "group")
+    groups = groups.agg(F.min("school_id").alias("new_id"), F.count("*").alias("members"))
+    leaving = _clues(timeline.where("is_leaving"), "listing")
+    leaving = leaving.select(*_CELL, F.col("school_id").alias("old_id"))
+    met = salted_join(leaving, never_broadcast(groups), _CELL, spread_by=["old_id"])
     best_first = [F.desc("in_use"), F.length("prefix").desc()]
-    return first_per_key(met, [*_OLD, "clue", "is_new"], best_first).select(*_PAIR, "is_tied")
+    best = first_per_key(met, [*_OLD, "clue", "is_new"], best_first)
+    return best.select(*_PAIR, "members", "group")
 
 
 def _decoys(patches: DataFrame) -> DataFrame:
@@ -135,11 +141,13 @@ def _decoys(patches: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(timeline: DataFrame, patches: DataFrame) -> DataFrame:
-    """The pairs to compare. A pair ``is_tied`` unless some clue singles its new code out."""
-    singled_out = _one_digit_away(timeline).union(_decoys(patches))
-    pairs = _described_alike(timeline).union(singled_out.withColumn("is_tied", F.lit(False)))
+    """The pairs to compare. A new code that no clue singles out stands for a ``tied_group``."""
+    singled_out = _one_digit_away(timeline).union(_decoys(patches)).withColumn("members", F.lit(1))
+    pairs = _described_alike(timeline).unionByName(singled_out, allowMissingColumns=True)
     proper = pairs.where(F.col("old_id") != F.col("new_id"))
-    return proper.groupBy(*_PAIR).agg(F.bool_and("is_tied").alias("is_tied"))
+    is_tied = F.min("members") > 1
+    smallest = F.when(is_tied, F.min(F.struct("members", "group"))["group"])
+    return proper.groupBy(*_PAIR).agg(is_tied.alias("is_tied"), smallest.alias("tied_group"))
 
 
 def _features() -> dict[str, Column]:
@@ -186,6 +194,7 @@ def _compare(pairs: DataFrame, timeline: DataFrame, patches: DataFrame) -> DataF
         *_PAIR,
         "is_new",
         "is_tied",
+        "tied_group",
         "patched_id",
         "listing.county",
         F.col("listing.school_name").alias("old_name"),
@@ -204,6 +213,26 @@ def _most_likely(links: DataFrame, side: list[str]) -> DataFrame:
     return kept.withColumn("is_tied", F.col("is_tied") | (F.col("rivals") > 1)).drop("rivals")
 
 
+def _with_tied_partners(links: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Add ``tied_partners``, and link each tied group's lowest old code to its other members.
+
+    For m leaving and n new codes that look alike this makes m + n - 1 rows instead of m times n.
+    """
+    members = _look_alikes(timeline).select(
+        F.col("group").alias("tied_group"),
+        F.col("school_id").alias("member"),
+        F.col("next_listing.school_name").alias("new_name"),
+        F.coalesce("records", F.lit(0)).alias("new_records"),
+    )
+    firsts = first_per_key(links.where(F.isnotnull("tied_group")), ["tied_group"], ["old_id"])
+    firsts = materialize(firsts.drop("new_name", "new_records"), "tied-groups")
+    met = salted_join(members, firsts, ["tied_group"], spread_by=["member"])
+    others = met.where(F.col("member") != F.col("new_id")).withColumn("new_id", F.col("member"))
+    others = materialize(others.select(links.columns), "tied-partners")
+    sizes = others.groupBy("tied_group").agg((F.count("*") + 1).alias("tied_partners"))
+    return salted_join(links.union(others), sizes, ["tied_group"], "left", spread_by=_PAIR)
+
+
 def link_recoded_schools(
     entries: DataFrame, remaps: DataFrame, records: DataFrame, model_path: str
 ) -> DataFrame:
@@ -213,7 +242,9 @@ def link_recoded_schools(
     look-alike is a wrong one. ``status`` is ``patched`` if a patch says the same, ``conflict`` if
     it says otherwise, ``proposed`` if candidates already carry the new code and so need a patch,
     and ``recoded`` if the registry changed in step with them. It is ``ambiguous`` if another code
-    fits just as well; such rows name a possible partner and need not be one-to-one.
+    fits just as well; such rows name a possible partner and need not be one-to-one. Where new codes
+    cannot be told apart, their rows share a ``tied_group``: each of its old codes may have become
+    any of its new ones, of which there are ``tied_partners``.
     """
     timeline = materialize(code_timeline(entries, records), "timeline")
     patches = effective_remaps(remaps).withColumnRenamed("new_id", "patched_id")
@@ -236,9 +267,12 @@ def link_recoded_schools(
         .when(F.col("new_records") > 0, "proposed")
         .otherwise("recoded")
     )
-    return links.withColumn("status", status).select(
-        *_PAIR, "county", "old_name", "new_name", "new_records", "probability", "status"
+    judged = links.select(
+        *(*_PAIR, "county", "old_name", "new_name", "new_records", "probability"),
+        status.alias("status"),
+        F.when(status == "ambiguous", F.col("tied_group")).alias("tied_group"),
     )
+    return _with_tied_partners(materialize(judged, "links"), timeline)
 
 
 def run_link_recoded_schools(spark: SparkSession, data_dir: str) -> DataFrame:

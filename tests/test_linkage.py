@@ -45,7 +45,7 @@ def entry(year, code, name, street):
 def links_beside_examples(spark, tmp_path):
     """Links some entries with a model that learns from twelve patched recodings."""
 
-    def link(entries, used_codes):
+    def link(entries, used_codes, *more):
         remaps = []
         for number, word in enumerate("abcdefghijkl", 11):
             old, new = 1_000_000 + number * 101, 2_000_000 + number * 101
@@ -59,8 +59,9 @@ def links_beside_examples(spark, tmp_path):
             table(spark, schemas.CANDIDATE_RESULTS, records),
             str(tmp_path / "model"),
         )
-        rows = rows_of(links, "old_id", "new_id", "status")
-        assert rows[-12:] == [(remap["old_id"], remap["new_id"], "patched") for remap in remaps]
+        rows = rows_of(links, "old_id", "new_id", "status", *more)
+        patched = [(remap["old_id"], remap["new_id"], "patched") for remap in remaps]
+        assert [row[:3] for row in rows[-12:]] == patched
         return rows[:-12]
 
     return link
@@ -87,9 +88,19 @@ def test_a_school_under_two_new_codes_is_linked_by_use_then_by_code(links_beside
         (111_111, 333_333, "proposed"),
         (555_511, 555_599, "recoded"),
         (666_666, 777_777, "ambiguous"),
+        (666_666, 888_888, "ambiguous"),
     ]
 
 
+def test_look_alikes_are_all_named_without_pairing_each_with_each(links_beside_examples):
+    old, new = [111_111, 222_222, 333_333], [666_666, 777_777, 888_888, 999_999]
+    entries = [entry(2023 + (code in new), code, "Nehotarata", "Lata") for code in (*old, *new)]
+    links = links_beside_examples(entries, [], "tied_group", "tied_partners")
+    assert len(links) == 3 + 4 - 1
+    assert ({link[0] for link in links}, {link[1] for link in links}) == ({*old}, {*new})
+    assert {link[2:] for link in links} == {("ambiguous", links[0][3], 4)}
+
+
 def test_pairs_stay_linear_when_all_schools_have_one_description(spark):
     entries = [entry(2023 + n % 2, n * 7_654_321, "Scoala", "Mare") for n in range(1000)]
     records = table(spark, schemas.CANDIDATE_RESULTS, [])
