@@ -13,6 +13,9 @@ from examtally.operators.skew import shuffle_partitions
 
 _NODE, _OTHER = "node", "other"
 
+# Fewer edges than this are not worth cutting into pieces.
+_MIN_HUB_DEGREE = 16
+
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(_OTHER, _NODE))
@@ -34,7 +37,7 @@ def _find_hubs(edges: DataFrame) -> dict:
     That share bounds their number by twice the number of partitions.
     """
     limit = edges.count() / shuffle_partitions(edges)
-    hubs = _describe_nodes(edges).where(F.col("degree") > max(limit, shuffle_partitions(edges)))
+    hubs = _describe_nodes(edges).where(F.col("degree") > max(limit, _MIN_HUB_DEGREE))
     return dict(hubs.select(_NODE, "lowest").collect())
 
 
