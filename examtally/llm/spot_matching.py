@@ -130,8 +130,9 @@ def similar_documents(
 
     Documents link if the likeness of their signatures reaches ``threshold``, above 0 and up to 1.
     A class is all that links reach, and its smallest id is the ``class_id``. Null texts and others
-    without words form one class. Ids may be null or repeated, and sharing one links nothing: every
-    row in gives one row out, and an empty table gives none. Other columns are ignored.
+    without words form one class, and a long text is read whole. Ids may be null or repeated, and
+    sharing one links nothing: every row in gives one row out, and an empty table gives none. Other
+    columns are ignored.
     """
     signed = materialize(fingerprint_documents(docs, spots), "signatures")
     distinct = signed.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])

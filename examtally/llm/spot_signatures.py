@@ -17,17 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examtally.llm.batches import lists_by_row, map_texts, run_starts, split_words
-
-# Articles, forms of "to be", conjunctions and prepositions in English, German, French and Spanish.
-COMMON_WORDS = frozenset(
-    """
-    a an the is are was were be and or that this it of to in on at for with as by from
-    der die das den dem des ein eine ist sind und nicht sich von zu mit auf für im
-    le la les un une est sont et que qui de du au en dans sur pour par avec
-    el los las una es son y se su del al con por para
-    """.split()
-)
+from examtally.llm.batches import lists_by_row, map_texts, run_starts, split_words, text_slices
+from examtally.llm.common_words import COMMON_WORDS
 
 THRESHOLD = 0.8
 
@@ -42,11 +33,15 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Spots:
-    """A chain takes every ``distance``-th content word after an anchor, ``chain_length`` times."""
+    """A chain takes every ``distance``-th content word after its start, ``chain_length`` times.
+
+    Anchors start chains, and so does a word that has no anchor within ``reach`` words of it.
+    """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 2
     distance: int = 1
+    reach: int = 10
 
 
 def _hashed_words(texts: pa.Array, spots: Spots) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,10 +70,18 @@ def _chains(
     return signatures.view(np.int64), owners
 
 
+def _out_of_reach(rows: np.ndarray, is_anchor: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each word lacks an anchor of its own text within ``reach`` on both sides."""
+    places = np.arange(len(rows)) + rows.astype(np.int64) * reach
+    anchors = places[is_anchor]
+    before, through = (np.searchsorted(anchors, places + step) for step in (-reach, reach + 1))
+    return before == through
+
+
 def _signature_sets(texts: pa.Array, spots: Spots) -> pa.ListArray:
     hashes, rows, is_anchor = _hashed_words(texts, spots)
-    unanchored = (np.bincount(rows[is_anchor], minlength=len(texts)) == 0)[rows]
-    signatures, owners = _chains(hashes, rows, is_anchor | unanchored, ~is_anchor, spots)
+    opens = is_anchor | _out_of_reach(rows, is_anchor, spots.reach)
+    signatures, owners = _chains(hashes, rows, opens, ~is_anchor, spots)
     order = np.lexsort((signatures, owners))
     signatures, owners = signatures[order], owners[order]
     first = run_starts(signatures) | run_starts(owners)
@@ -89,12 +92,26 @@ def spot_signatures(text: Column | str, spots: Spots = Spots()) -> Column:
     """The sorted set of a text's signatures, as 64-bit hashes.
 
     Words are compared without case and surrounding punctuation. The end of the text cuts a chain
-    short. In a text without any anchor every word starts a chain, so that such texts differ too.
+    short. Long stretches without anchors get chains too, so that no stray anchor stands for them.
     A null text, or one without words, has the empty set.
     """
     return map_texts(text, lambda texts: _signature_sets(texts, spots), "array<long>")
 
 
+def _signatures_of_each(texts: Sequence[str], spots: Spots) -> Column:
+    """An array with the set of each text. One that recurs in nearby rows is signed once."""
+
+    @F.arrow_udf("array<array<long>>")
+    def sign(lists: pa.Array) -> pa.Array:
+        coded = lists.flatten().fill_null("").dictionary_encode()
+        parts = (coded.dictionary[part] for part in text_slices(coded.dictionary))
+        sets = pa.concat_arrays([_signature_sets(part, spots) for part in parts])
+        rows = pc.list_parent_indices(lists).to_numpy()
+        return lists_by_row(sets.take(coded.indices), rows, len(lists))
+
+    return sign(F.array(*texts))
+
+
 def digest(signatures: Column | str) -> Column:
     """A short hexadecimal name for a set of signatures."""
     return F.md5(F.concat_ws(",", F.transform(signatures, lambda one: F.hex(one))))
@@ -120,11 +137,19 @@ def length_partition(size: Column, threshold: float) -> Column:
     return F.coalesce(F.floor(F.log(size) / (MARGIN - math.log(threshold))), F.lit(-1))
 
 
-def are_alike(left: Column | str, right: Column | str, threshold: float) -> Column:
-    """Whether two sets reach the threshold. Their partitions and lengths can spare the count."""
+def pruned_likeness(left: Column | str, right: Column | str, threshold: float) -> Column:
+    """The likeness of two sets if it reaches the threshold, and otherwise 0.
+
+    Sets whose partitions or lengths rule that out are never intersected.
+    """
     ours, theirs = (length_partition(F.size(one), threshold) for one in (left, right))
-    reaches = F.coalesce(likeness(left, right, threshold) >= threshold, F.lit(False))
-    return (F.abs(ours - theirs) <= 1) & reaches
+    counted = F.array(F.when(F.abs(ours - theirs) <= 1, likeness(left, right, threshold)))
+    return F.coalesce(F.get(F.filter(counted, lambda value: value >= threshold), 0), F.lit(0.0))
+
+
+def are_alike(left: Column | str, right: Column | str, threshold: float) -> Column:
+    """Whether two sets reach a threshold above 0."""
+    return pruned_likeness(left, right, threshold) > 0
 
 
 def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
@@ -144,29 +169,28 @@ def compare_texts(
 
     ``row`` is the whole input row as a struct, so none of its columns can clash with the rest:
     the text's ``fingerprint`` and length ``partition``, and in ``versus`` a struct for each of the
-    others. That has its ``fingerprint``, whether it ``is_alike`` at the threshold, and the exact
-    ``likeness``. Only the last needs every pair of sets intersected, and only if it is selected.
+    others. That has its ``fingerprint``, its ``pruned_likeness``, whether it ``is_alike`` at the
+    threshold, and the plain ``likeness``. Only the last needs every pair of sets intersected, and
+    only if it is selected.
 
     Texts are read whole, and null counts as empty. Every row in gives one row out, without a
     shuffle, and an empty table gives none.
     """
-    sets = {name: f"set_{number}" for number, name in enumerate(others)}
-    signed = rows.select(
-        F.struct("*").alias("row"),
-        spot_signatures("text", spots).alias("own"),
-        *(spot_signatures(name, spots).alias(other) for name, other in sets.items()),
-    )
+    sets = _signatures_of_each(["text", *others], spots)
+    signed, own = rows.select(F.struct("*").alias("row"), sets.alias("sets")), F.col("sets")[0]
 
-    def versus(other: str) -> Column:
+    def versus(place: int) -> Column:
+        other = F.col("sets")[place]
         return F.struct(
             digest(other).alias("fingerprint"),
-            are_alike("own", other, threshold).alias("is_alike"),
-            likeness("own", other).alias("likeness"),
+            pruned_likeness(own, other, threshold).alias("pruned_likeness"),
+            are_alike(own, other, threshold).alias("is_alike"),
+            likeness(own, other).alias("likeness"),
         )
 
     return signed.select(
         "row",
-        digest("own").alias("fingerprint"),
-        length_partition(F.size("own"), threshold).alias("partition"),
-        F.struct(*(versus(other).alias(name) for name, other in sets.items())).alias("versus"),
+        digest(own).alias("fingerprint"),
+        length_partition(F.size(own), threshold).alias("partition"),
+        F.struct(*(versus(at).alias(name) for at, name in enumerate(others, 1))).alias("versus"),
     )

@@ -5,15 +5,16 @@ import string
 
 import pytest
 
+from examtally.llm.common_words import COMMON_WORDS
 from examtally.llm.spot_matching import similar_documents
 from examtally.llm.spot_signatures import (
-    COMMON_WORDS,
     Spots,
     compare_texts,
     fingerprint_documents,
     likeness,
     spot_signatures,
 )
+from examtally.llm.successors import with_next_text
 from tests.llm.corpus import (
     ODD_TEXTS,
     bag,
@@ -31,9 +32,10 @@ def plain_signatures(text: str | None, spots: Spots = Spots()) -> set[tuple[str,
     words = [bare for word in written if (bare := word.strip(string.punctuation))]
     content = [word for word in words if word not in COMMON_WORDS]
     signatures, passed = set(), 0
-    for word in words:
+    for at, word in enumerate(words):
         passed += word not in COMMON_WORDS
-        if word in COMMON_WORDS or len(content) == len(words):
+        around = words[max(at - spots.reach, 0) : at + spots.reach + 1]
+        if word in COMMON_WORDS or COMMON_WORDS.isdisjoint(around):
             following = content[passed : passed + spots.distance * spots.chain_length]
             signatures.add((word, *following[spots.distance - 1 :: spots.distance]))
     return signatures
@@ -65,6 +67,22 @@ def test_likeness_is_the_jaccard_of_the_chains(spark, spots):
     assert expected[-5:] == [1.0, 0.0, 0.0, 1.0, 1.0]
 
 
+def test_a_stray_anchor_does_not_stand_for_a_text_without_others(spark):
+    one, other = (" ".join(f"{letter}{n}" for n in range(2000)) for letter in "xy")
+    pairs = [(one, f"{one} the end"), (f"{one} the end", f"{other} the end")]
+    rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
+    extended, unrelated = rows.select(likeness(*map(spot_signatures, "ab"))).collect()
+    assert extended[0] > 0.99 and unrelated[0] < 0.001
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "only one")], ODD_TEXTS], ids=len)
+def test_every_row_is_followed_by_the_next_smaller_id(spark, rows):
+    filled = ((doc_id, text or "") for doc_id, text in rows)
+    falling = sorted(filled, key=lambda row: (row[0] is None, -(row[0] or 0), row[1].encode()))
+    expected = ((*row, after[1]) for row, after in zip(falling, [*falling[1:], *falling[:1]]))
+    assert bag(with_next_text(documents(spark, rows))) == bag(expected)
+
+
 def test_fingerprints_are_equal_just_where_the_sets_are(spark):
     rows = fingerprint_documents(documents(spark, ODD_TEXTS)).collect()
     sets = [plain_signatures(text) for _, text in ODD_TEXTS]
@@ -84,6 +102,8 @@ def test_pruning_loses_no_pair_even_exactly_at_the_threshold(spark, threshold):
     expected = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
     assert found.collect() == [(value, value >= threshold, "fingerprint") for value in expected]
     assert threshold in expected
+    pruned = [value for (value,) in compared.select("versus.own.pruned_likeness").collect()]
+    assert pruned == [value * (value >= threshold) for value in expected]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
