@@ -3,7 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised by format. They seed
 a bootstrap in the manner of Snowball (Agichtein and Gravano, 2000). Every token that looks like an
 identifier is linked to the patterns of words around it. A pattern is trusted if most of its
-identifiers are known to be personal, and its other identifiers then become known in turn.
+identifiers are known to be personal, and its other identifiers then become known in turn, until a
+round changes nothing. Where most identifiers are seeds, any frequent word would pass that test, so
+a pattern also needs a cue: a content word that the whole corpus often uses beside an identifier.
 
 Everything here is built-in DataFrame functions; no Python runs in the tasks.
 """
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 
 from examtally.folders import empty_table, materialize
 from examtally.functions.rules import any_of
+from examtally.llm.bloom import BlockedBloomFilter
+from examtally.llm.common_words import COMMON_WORDS
 from examtally.llm.redaction import blob_of_text, redact_documents
 from examtally.llm.spans import find_matches, in_order, no_spans, span, whole_text
 from examtally.operators.skew import salted_join
 
 LEARNED_KIND = "contextual"
+CERTAIN = 100
 
 
 def _digits(value: Column) -> Column:
@@ -85,16 +90,18 @@ _CONTEXT_WIDTH = 48
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many rounds trust may spread.
+    """When a pattern is trusted.
 
-    A pattern's confidence is the sum of its distinct identifiers' confidences over their number
-    plus one. It must reach ``min_confidence``, from at least ``min_support`` known identifiers.
-    Seeds have confidence 1, and any other identifier has that of its best trusted pattern.
+    Confidences are whole percentages, so sums are exact and the rounds reach a fixed point. A
+    pattern's is the sum of its distinct identifiers' confidences over their number plus one. It
+    must reach ``min_confidence``, from at least ``min_support`` known identifiers. Seeds have 100,
+    and any other identifier has that of its best trusted pattern. A word is a cue if at least
+    ``min_cue_share`` of its occurrences stand beside an identifier.
     """
 
-    min_confidence: float = 0.7
+    min_confidence: int = 70
     min_support: int = 3
-    max_rounds: int = 3
+    min_cue_share: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -156,13 +163,42 @@ def _read_texts(docs: DataFrame) -> DataFrame:
     return materialize(found, "mentions")
 
 
+def _content_words(pattern: Column) -> Column:
+    """The distinct words that have two letters or more and are not common words."""
+
+    def has_content(word: Column) -> Column:
+        letters = F.regexp_replace(word, r"\P{L}+", "")
+        return (F.length(letters) > 1) & ~letters.isin(*sorted(COMMON_WORDS))
+
+    return F.filter(F.array_distinct(F.split(pattern, " ")), has_content)
+
+
+def _cued_links(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The graph of identifiers and those patterns that have a cue and could get enough support."""
+    links = mentions.select(F.explode("patterns").alias("pattern"), "value", "is_seed")
+    graph = materialize(links.distinct(), "graph")
+    sizable = graph.groupBy("pattern").count().where(F.col("count") >= settings.min_support)
+    words = sizable.select("pattern", F.explode(_content_words(F.col("pattern"))).alias("word"))
+    words = materialize(words, "pattern-words")
+
+    context = _content_words(F.array_join("patterns", " "))
+    beside = mentions.select(F.explode(context).alias("word"), F.lit(True).alias("is_beside"))
+    tokens = F.split(F.lower(whole_text()), r"\s+")
+    anywhere = docs.select(F.explode(tokens).alias("word"), F.lit(False).alias("is_beside"))
+    met, _ = BlockedBloomFilter(words, "word").split(beside.union(anywhere))
+    is_cue = F.count_if("is_beside") >= settings.min_cue_share * F.count_if(~F.col("is_beside"))
+    cues = met.groupBy("word").agg(is_cue.alias("is_cue")).where("is_cue")
+    cued = salted_join(words, materialize(cues, "cues"), ["word"], spread_by=["pattern"])
+    cued = materialize(cued.select("pattern").distinct(), "cued-patterns")
+    return materialize(salted_join(graph, cued, ["pattern"], spread_by=["value"]), "cued-graph")
+
+
 def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
     scored = salted_join(graph, known, ["value"], "left", spread_by=["pattern"])
-    # Decimal sums do not depend on the order of rows, so neither does a pattern at the threshold.
-    trust = F.when(F.col("is_seed"), 1).otherwise(F.col("confidence")).cast("decimal(10, 9)")
+    trust = F.when(F.col("is_seed"), CERTAIN).otherwise(F.col("confidence"))
     patterns = scored.groupBy("pattern").agg(
         F.count(trust).alias("support"),
-        (F.sum(trust).cast("double") / (F.count("*") + 1)).alias("confidence"),
+        F.call_function("div", F.sum(trust), F.count("*") + 1).cast("int").alias("confidence"),
     )
     supported = patterns.where(F.col("support") >= settings.min_support)
     return materialize(supported.where(F.col("confidence") >= settings.min_confidence), "patterns")
@@ -171,18 +207,33 @@ def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -
 def _bootstrap(
     graph: DataFrame, given: DataFrame, settings: Bootstrap
 ) -> tuple[DataFrame, DataFrame]:
-    """Score patterns and identifiers in turn, until a round discovers no identifier."""
-    known, n_known = given, given.count()
+    """Score patterns and identifiers in turn. Confidences only rise, so their sum shows the end."""
+
+    def total(identifiers: DataFrame) -> tuple:
+        return identifiers.agg(F.count("*"), F.sum("confidence")).first()
+
+    known, reached = given, total(given)
     unproven = graph.where(~F.col("is_seed"))
-    for _ in range(max(settings.max_rounds, 1)):
+    while True:
         patterns = _trusted_patterns(graph, known, settings)
         vouched = salted_join(unproven, patterns, ["pattern"], spread_by=["value"])
         votes = vouched.select("value", "confidence").union(given).groupBy("value")
         known = materialize(votes.agg(F.max("confidence").alias("confidence")), "identifiers")
-        n_before, n_known = n_known, known.count()
-        if n_known == n_before:
-            break
-    return patterns, known
+        before, reached = reached, total(known)
+        if reached == before:
+            return patterns, known
+
+
+def _learned_spans(
+    mentions: DataFrame, patterns: DataFrame, identifiers: DataFrame, given: DataFrame
+) -> DataFrame:
+    """The ``row`` and ``span`` of each known identifier that counts where it stands."""
+    unproven = mentions.where(~F.col("is_seed"))
+    lettered = identifiers.where(F.col("value").rlike("[A-Za-z]")).union(given)
+    anywhere = salted_join(unproven, lettered, ["value"], "left_semi", spread_by=["row"])
+    contexts = unproven.withColumn("pattern", F.explode("patterns"))
+    surrounded = salted_join(contexts, patterns, ["pattern"], "left_semi", spread_by=["row"])
+    return anywhere.select("row", "span").union(surrounded.select("row", "span"))
 
 
 def find_personal_data(
@@ -191,8 +242,10 @@ def find_personal_data(
     """Find personal data in the ``text`` of every document.
 
     ``seeds`` may list further known identifiers in a column ``value``. A given or discovered
-    identifier is reported wherever it stands, as a span of the kind ``contextual``. Spans come by
-    start, then as email, ip, card, phone and contextual; those of different kinds may overlap.
+    identifier is reported wherever it stands, as a span of the kind ``contextual``. But a
+    discovered one without letters may be a price or a date elsewhere, so it counts only inside a
+    trusted pattern. Spans come by start, then as email, ip, card, phone and contextual; those of
+    different kinds may overlap.
 
     A null text counts as empty and has no spans, and a long one is read whole. Ids may be null or
     repeated: every row in gives one row out, and an empty table gives none. Copies of a text add
@@ -200,14 +253,12 @@ def find_personal_data(
     """
     found = _read_texts(docs)
     mentions = found.select("row", F.inline("mentions"))
-    links = mentions.select(F.explode("patterns").alias("pattern"), "value", "is_seed")
     seeds = empty_table(docs.sparkSession, "value string") if seeds is None else seeds
-    given = seeds.select("value", F.lit(1.0).alias("confidence")).dropna().distinct()
-    patterns, identifiers = _bootstrap(materialize(links.distinct(), "graph"), given, settings)
+    given = seeds.select("value", F.lit(CERTAIN).alias("confidence")).dropna().distinct()
+    patterns, identifiers = _bootstrap(_cued_links(docs, mentions, settings), given, settings)
 
-    unproven = mentions.where(~F.col("is_seed")).select("row", "value", "span")
-    learned = salted_join(unproven, identifiers, ["value"], "left_semi", spread_by=["row"])
-    by_row = learned.groupBy("row").agg(F.collect_list("span").alias("by_context"))
+    learned = _learned_spans(mentions, patterns, identifiers, given)
+    by_row = learned.groupBy("row").agg(F.collect_set("span").alias("by_context"))
     spans = F.concat("by_format", F.coalesce("by_context", no_spans()))
     documents = found.join(by_row, "row", "left").select(
         "doc_id", in_order(spans, [*FORMAT_KINDS, LEARNED_KIND]).alias("spans")

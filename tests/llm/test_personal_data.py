@@ -5,12 +5,15 @@ Every address and number in this file is made up for the tests.
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from examtally.llm.personal_data import FORMAT_KINDS, Bootstrap, find_personal_data
+from examtally.llm.common_words import COMMON_WORDS
+from examtally.llm.personal_data import FORMAT_KINDS, LEARNED_KIND, find_personal_data
+from examtally.llm.queries import read_documents
 from examtally.llm.spans import as_text, of_kinds
-from tests.llm.corpus import ODD_TEXTS, bag, documents
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 
 def digits_of(value: str) -> list[int]:
@@ -94,13 +97,90 @@ def test_trust_spreads_over_rounds_and_copies_add_none(spark, chain):
     assert spans[0] == "email:9:26"
 
 
-def test_one_round_reaches_one_step_from_formats_and_given_seeds(spark, chain):
-    seeds = spark.createDataFrame([[None], *([f"5500{n}"] for n in range(9))], "value string")
-    found = find_personal_data(documents(spark, enumerate(chain)), seeds, Bootstrap(max_rounds=1))
-    confidence = dict(found.identifiers.collect())
-    assert confidence["ID-70000"] == pytest.approx(90 / 100)
-    assert confidence["55009"] == pytest.approx(10 / 12)
-    assert "ZZ-12345" not in confidence
+def plain_bootstrap(texts: list[str], given=()) -> tuple[dict[str, int], dict[str, int]]:
+    """The confidences of patterns and identifiers, where a text has one identifier as a word."""
+    values_of, beside = defaultdict(set), Counter()
+    for words in (text.lower().split() for text in texts):
+        for at, word in enumerate(words):
+            if "@" in word or len(digits_of(word)) >= 5:
+                shape = [*words[:at], "_", *words[at + 1 :]]
+                windows = ((at - 1, at + 1), (at - 2, at + 1), (at - 1, at + 2), (at, at + 3))
+                patterns = [shape[a:b] for a, b in windows if a >= 0 and b <= len(words)]
+                beside.update({one for pattern in patterns for one in pattern})
+                for pattern in patterns:
+                    values_of[" ".join(pattern)].add(word.strip("!").upper())
+
+    overall = Counter(" ".join(texts).lower().split())
+    letters = {word: "".join(filter(str.isalpha, word)) for word in beside}
+    content = {word for word, own in letters.items() if len(own) > 1 and own not in COMMON_WORDS}
+    cues = {word for word in content if beside[word] >= 0.05 * overall[word]}
+    known = dict.fromkeys(given, 100)
+    while True:
+        trusted, found = {}, dict.fromkeys(given, 100)
+        for pattern, values in values_of.items():
+            others = [one for one in values if "@" not in one]
+            votes = [100] * (len(values) - len(others))
+            votes += [known[one] for one in others if one in known]
+            confidence = sum(votes) // (len(values) + 1)
+            if cues & {*pattern.split()} and len(votes) >= 3 and confidence >= 70:
+                trusted[pattern] = confidence
+                found |= {one: max(confidence, found.get(one, 0)) for one in others}
+        if found == known:
+            return trusted, found
+        known = found
+
+
+def assert_as_plain(found, texts, given=()):
+    patterns, identifiers = plain_bootstrap(texts, given)
+    assert dict(found.patterns.drop("support").collect()) == patterns
+    assert dict(found.identifiers.collect()) == identifiers
+    return identifiers
+
+
+def flagged(found) -> set[int]:
+    learned = found.documents.select("doc_id", as_text(of_kinds("spans", [LEARNED_KIND])))
+    return {doc_id for doc_id, spans in learned.collect() if spans}
+
+
+def test_given_seeds_vouch_too_but_a_bare_number_counts_only_in_its_pattern(spark, chain):
+    given, texts = [f"5500{n}" for n in range(9)], [*chain, "it costs 55009", "it costs 55003"]
+    seeds = spark.createDataFrame(zip([None, *given]), "value string")
+    found = find_personal_data(documents(spark, enumerate(texts)), seeds)
+    assert "55009" in assert_as_plain(found, texts, given)
+    with_spans = {texts[doc_id] for doc_id in flagged(found)}
+    assert {"order number 55009", "it costs 55003"} <= with_spans
+    assert "it costs 55009" not in with_spans
+
+
+def test_a_chain_of_six_steps_is_followed_to_its_end(spark):
+    lots = [[f"user{n}@example.org" for n in range(400)]]
+    lots += [[f"ID-{step}00{n:02}" for n in range(40)] for step in range(1, 7)]
+    texts = [f"first {value}" for value in (*lots[0], *lots[1])]
+    for step in range(1, 6):
+        # A pattern of forty known ids and two new ones, twenty times over.
+        for part in range(20):
+            cue = f"cue{'abcdef'[step]}{chr(ord('a') + part)}"
+            texts += [f"{cue} {one}" for one in (*lots[step], *lots[step + 1][part::20])]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    assert len(assert_as_plain(found, texts)) == 6 * 40
+
+
+def test_planted_identifiers_are_found_and_ordinary_numbers_are_not(spark, medium_dir):
+    draw = random.Random(4)
+
+    def around(phrase: str) -> str:
+        return f"{prose(draw.random(), 30)} {phrase} {prose(draw.random(), 30)}"
+
+    cues = ("reach me at", "my handle:", "customer")
+    seeds = [around(f"{draw.choice(cues)} user{n}@example.org") for n in range(600)]
+    seeds += [around(f"{draw.choice(['the', 'of', '|'])} 10.0.0.{n}") for n in range(200)]
+    planted = [around(f"{draw.choice(cues)} {'K-' * (n > 45)}{70_000 + n}") for n in range(90)]
+    ordinary = ["a town of 125000 people, founded in 1999-04-01", "price: 125000 euros"]
+    ordinary += [around(f"{draw.choice(['the', 'of', 'costs'])} {70_000 + n}") for n in range(30)]
+    texts = dict(enumerate([*planted, *ordinary, *seeds], 10**9))
+    corpus = read_documents(spark, medium_dir).select("doc_id", "text")
+    found = find_personal_data(corpus.union(documents(spark, texts.items()).select(corpus.columns)))
+    assert flagged(found) == {doc_id for doc_id, text in texts.items() if text in planted}
 
 
 def test_an_empty_table(spark):
