@@ -18,7 +18,15 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.folders import exists, full_uri, list_names, materialize
+from examtally.folders import (
+    exists,
+    full_uri,
+    list_names,
+    materialize,
+    move_own,
+    new_folder,
+    remove_own,
+)
 from examtally.llm.batches import Batches, map_to_rows, rows_of
 from examtally.llm.bloom import sparse_left_join
 from examtally.llm.byte_files import MAX_FILE_BYTES, gzip_members, read_records, write_records
@@ -166,6 +174,7 @@ class WarcArchive:
 
     def __init__(self, spark: SparkSession, folder: str, records: str | None = None):
         self.spark = spark
+        self._folder = folder
         self._index_path = f"{folder}/index"
         self._records_path = records or f"{folder}/records"
         self._records_uri = full_uri(spark, self._records_path)
@@ -190,17 +199,28 @@ class WarcArchive:
         Repeated rows give repeated records. Headers hold the URL percent-encoded, or about:blank
         without one; the index holds it as given. An empty table gives an empty index and no file.
         Other columns are ignored.
+
+        Tasks write to a staging folder. Only the files that the committed index names are moved
+        from there, so failed attempts leave none behind, and the index is moved last.
         """
         self._refuse_a_second_index()
         moment = (captured_at or datetime.now()).astimezone(timezone.utc)
-        date, folder = moment.strftime("%Y-%m-%dT%H:%M:%SZ"), self._records_uri
+        staging = new_folder(f"{self._folder}/_staging")
+        date, folder = moment.strftime("%Y-%m-%dT%H:%M:%SZ"), full_uri(self.spark, staging)
 
         def write_pages(batches: Batches) -> Iterator[tuple]:
             records = (_page_record(date, *row) for row in rows_of(batches))
             return write_records(folder, _SUFFIX, records, max_file_bytes)
 
         entries = map_to_rows(_with_keepers(pages, min_shared_bytes), write_pages, _INDEX)
-        entries.write.parquet(self._index_path)
+        try:
+            entries.write.parquet(f"{staging}/index")
+            index = self.spark.read.schema(_INDEX).parquet(f"{staging}/index")
+            for (name,) in index.where(F.col("offset") == 0).select("file").collect():
+                move_own(self.spark, f"{staging}/{name}", f"{self._records_path}/{name}")
+            move_own(self.spark, f"{staging}/index", self._index_path)
+        finally:
+            remove_own(self.spark, staging)
 
     def index_files(self) -> None:
         """Index the responses and revisits of the ``.warc.gz`` files that another tool wrote.

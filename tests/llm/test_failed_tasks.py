@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from examtally.llm.cuckoo import ShardedFilters
+from examtally.llm.line_dedup import LineIndex
 from examtally.llm.secret_scan import SecretLedger
 from examtally.llm.spans import as_text
 from examtally.llm.token_files import TokenFiles
@@ -37,8 +39,17 @@ def test_an_archive_has_each_page_once(spark, tmp_path):
     columns = "doc_id AS page_id", "source AS url", "text AS html"
     archive.write(documents(spark, TEXTS).selectExpr(*columns))
     assert bag(archive.read().selectExpr("page_id", "string(payload)")) == bag(TEXTS)
-    indexed = archive.index().select("file").distinct().count()
-    assert len(list((tmp_path / "records").iterdir())) == 2 * indexed
+    assert {path.name for path in tmp_path.iterdir()} == {"index", "records"}
+    reindexed = WarcArchive(spark, str(tmp_path / "again"), str(tmp_path / "records"))
+    reindexed.index_files()
+    assert bag(reindexed.index().drop("url")) == bag(archive.index().drop("url"))
+
+
+def test_the_line_filters_have_each_line_once(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path))
+    cleaned = index.insert(documents(spark, [*TEXTS, (1000, TEXTS[0][1])]))
+    assert bag(cleaned.where("n_dropped > 0").select("document.doc_id")) == bag([[1000]])
+    assert ShardedFilters.stored_in(index.filters.read()).n_entries == len(TEXTS) + 1
 
 
 def test_token_files_have_each_document_once(spark, tmp_path):
