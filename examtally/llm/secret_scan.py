@@ -132,7 +132,8 @@ class SecretLedger:
         """Scan what the ledger lacks, and return the ``path`` and ``blob`` of every row.
 
         Few texts are shuffled. In a first run most are fresh, which a Bloom filter of the others
-        shows, and they are scanned where they are read. In later runs few blobs are pending.
+        shows, and they are scanned where they are read. In later runs few blobs are pending, and
+        one more pass picks them out by their paths.
         """
         addressed = versions.select(
             F.struct(*path).alias("path"),
@@ -143,12 +144,16 @@ class SecretLedger:
         index = materialize(addressed.drop("text"), "paths")
         blobs = materialize(self._describe_blobs(index), "blobs")
         pending = materialize(blobs.where(F.size("due") > 0).drop("is_fresh"), "pending-blobs")
-        if not pending.isEmpty():
-            familiar = BlockedBloomFilter(blobs.where(~F.col("is_fresh")), "blob")
-            doubtful, fresh = familiar.split(addressed)
-            # One path stands for each blob, so the join spreads a text's copies over all tasks.
-            chosen = doubtful.join(pending, ["blob", "holder"])
-            unseen = chosen.unionByName(fresh.withColumn("due", self._current_versions()))
+        if n_pending := pending.count():
+            # One path stands for each blob, so the joins spread a text's copies over all tasks.
+            if 2 * n_pending <= blobs.count():
+                named, _ = BlockedBloomFilter(pending, "holder").split(addressed)
+                unseen = named.join(pending, ["blob", "holder"])
+            else:
+                familiar = BlockedBloomFilter(blobs.where(~F.col("is_fresh")), "blob")
+                doubtful, fresh = familiar.split(addressed)
+                chosen = doubtful.join(pending, ["blob", "holder"])
+                unseen = chosen.unionByName(fresh.withColumn("due", self._current_versions()))
             _scan_blobs(unseen, self.rules).write.mode("append").parquet(self.folder)
         return index
 
@@ -164,17 +169,20 @@ class SecretLedger:
 
         Spans come by start and then in the order of the rules. A null text counts as empty and has
         no spans, and a long one is scanned whole. Paths may be null or repeated: every row in
-        gives one row out, and an empty table gives none. Other columns are ignored.
+        gives one row out, and an empty table gives none. Other columns are ignored. A path column
+        that is itself named ``blob`` or ``spans`` comes back with the prefix ``path_``.
         """
         index = self._catch_up(versions, path)
         joined = salted_join(index, self.findings(), ["blob"], "left", spread_by=["holder"])
-        return joined.select("path.*", "blob", F.coalesce("spans", no_spans()).alias("spans"))
+        names = {name: f"path_{name}" if name in ("blob", "spans") else name for name in path}
+        places = (F.col("path")[name].alias(alias) for name, alias in names.items())
+        return joined.select(*places, "blob", F.coalesce("spans", no_spans()).alias("spans"))
 
     def redact(self, docs: DataFrame, path: Sequence[str] = ("doc_id",)) -> DataFrame:
         """All rows and columns, with every secret in ``text`` replaced by ``[REDACTED]``.
 
         ``n_chars``, if there is such a column, follows a changed text. Rows without secrets,
-        null texts among them, stay exactly as they are.
+        null texts among them, stay exactly as they are. An empty table gives no rows.
         """
         index = self._catch_up(docs, path)
         return redact_documents(docs, self.findings(), lambda kind: F.lit(PLACEHOLDER), path, index)

@@ -112,5 +112,13 @@ def test_redaction_changes_only_texts_with_secrets(spark, folder, as_if_large):
     assert bag(redacted.select("doc_id", "text", "n_chars", "spans")) == bag(changed + unchanged)
 
 
+def test_a_path_column_may_have_the_name_of_a_result(spark, folder):
+    path = ["doc_id", "blob", "spans"]
+    found = SecretLedger(spark, folder).scan(documents(spark, [(1, HEX)]), path)
+    assert found.columns == ["doc_id", "path_blob", "path_spans", "blob", "spans"]
+    assert found.first()[:3] == (1, "blob", "spans")
+
+
 def test_an_empty_table(spark, folder):
     assert SecretLedger(spark, folder).scan(documents(spark, [])).collect() == []
+    assert SecretLedger(spark, folder).redact(documents(spark, [])).collect() == []
