@@ -2,51 +2,71 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet and read again, so a lost executor costs at most part of one stage.
-All stages but the last return the columns that they were given. How they treat null and repeated
-values is said in the operators' docstrings.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads long texts whole, takes null and repeated ids, and makes no rows of an empty table.
 """
 
+from argparse import ArgumentParser
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examtally.folders import materialize, work_folder
+from examtally.folders import work_folder
 from examtally.llm.batches import with_small_batches
 from examtally.llm.mixing import mix_sources
-from examtally.llm.packing import pack_documents
+from examtally.llm.packing import assemble_sequences, pack_documents
 from examtally.llm.queries import TRAINING_MIX, read_documents
 from examtally.llm.repetition import drop_repetitive
 from examtally.llm.secret_scan import SecretLedger
 from examtally.llm.simhash import drop_near_duplicates
+from examtally.session import get_session
 
 
 @with_small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves, null and empty texts among them."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null and empty texts are too short. A text exactly at a limit stays, and so do its repeats.
+    """
     return drop_repetitive(docs)
 
 
 @with_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 @with_small_batches
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials blanked out and its length brought up to date."""
-    return SecretLedger(spark, f"{work_folder(spark, 'secrets')}/ledger").redact(docs)
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None
+) -> DataFrame:
+    """Keep every document, with its credentials blanked out and its length brought up to date.
+
+    Null and empty texts stay as they are, and so does the number of a row's repeats.
+    """
+    return SecretLedger(spark, ledger or f"{work_folder(spark, 'secrets')}/ledger").redact(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix. It takes one epoch, so that no copies come back in."""
+    """Draw the training mix. It takes one epoch, so that no copies come back in.
+
+    Null and empty texts are never drawn, a null language or source is one more name, and repeated
+    rows are drawn together.
+    """
     return mix_sources(docs, replace(TRAINING_MIX, max_epochs=1)).select("document.*")
 
 
 @with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's pieces in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    """Place each document's pieces, with their token ``ids``, in sequences of 2,048 tokens.
+
+    A null or empty text is the end id alone, and each repeat of a row is packed.
+    """
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
@@ -58,9 +78,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_documents(spark, sf_dir)
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, ledger: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the packed pieces with their ids.
+
+    ``output`` names a new folder that keeps each stage's table under the stage's name, and the
+    assembled ``sequences`` to train on. Without it the tables last until the application ends.
+    ``ledger`` names a folder that remembers scans for secrets from one run to the next.
+    """
+    folder, docs = output or work_folder(spark, "pipeline"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = stage(spark, docs, sf_dir, **({"ledger": ledger} if stage is redact_secrets else {}))
+        kept.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+    if output:
+        assemble_sequences(docs).write.parquet(f"{output}/sequences")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the stages' tables and the sequences")
+    parser.add_argument("--ledger", help="folder that remembers scans for secrets")
+    options = parser.parse_args()
+    run(get_session(), options.data, options.output, options.ledger)
