@@ -6,18 +6,20 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examtally.llm import queries
+from examtally.llm.alignment import align_tokenizers
 from examtally.llm.batches import with_small_batches
+from examtally.llm.line_dedup import LineIndex
 from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import assemble_sequences, pack_documents
 from examtally.llm.personal_data import mask_personal_data
-from examtally.llm.queries import URL_RULES, read_documents, read_pages
+from examtally.llm.queries import read_documents, read_pages
 from examtally.llm.repetition import drop_repetitive
 from examtally.llm.secret_scan import SecretLedger
 from examtally.llm.simhash import drop_near_duplicates
 from examtally.llm.token_files import TokenFiles
-from examtally.llm.url_filter import judge_urls
 from examtally.llm.warc import WarcArchive
 from examtally.session import get_session
 
@@ -29,9 +31,11 @@ QUERIES = {
 
 _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES)},
-    "--data": {"required": True, "help": "folder with documents.parquet and pages.parquet"},
+    "--data": {"required": True, "help": "folder with documents.parquet and the other tables"},
     "--ledger": {"required": True, "help": "folder that remembers scans from run to run"},
-    "--blocklist": {"required": True, "help": "text files with one URL per line"},
+    "--blocklist": {"help": "text files with one URL per line; by default the crawl's junk pages"},
+    "--lines": {"required": True, "help": "folder that keeps the line index from run to run"},
+    "--ids": {"required": True, "help": "text files with one doc_id per line"},
     "--output": {"required": True, "help": "new folder for the files and their index"},
     "--records": {"required": True, "help": "folder with the .warc.gz files"},
     "--archive": {"required": True, "help": "folder that holds the index of the records"},
@@ -75,8 +79,29 @@ def _redact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _judge_urls(spark: SparkSession, options: Namespace) -> DataFrame:
     """Allow or block each page by the standard rules and a blocklist."""
-    blocklist = spark.read.text(options.blocklist).toDF("url")
-    return judge_urls(read_pages(spark, options.data), blocklist, URL_RULES)
+    blocklist = options.blocklist and spark.read.text(options.blocklist).toDF("url")
+    return queries.run_url_verdicts(spark, options.data, blocklist)
+
+
+def _drop_shared_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the documents to a line index, and give them without the lines that others own."""
+    docs = read_documents(spark, options.data)
+    cleaned = LineIndex(spark, options.lines).insert(docs)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    columns = (changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns)
+    return cleaned.select(*columns)
+
+
+def _forget_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Delete documents from a line index, and list the lines that come back in other ones."""
+    index = LineIndex(spark, options.lines)
+    index.delete(spark.read.csv(options.ids, "doc_id long", mode="FAILFAST"))
+    return index.handovers()
+
+
+def _match_tokens(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the tokens of two tokenizers that overlap in the corpus, with how often they do."""
+    return align_tokenizers(read_documents(spark, options.data), keep_groups=F.length).pairs
 
 
 def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -120,6 +145,9 @@ _COMMANDS = {
     "mix": (_mix, ["--data", "--recipe"]),
     "redact": (_redact, ["--data", "--ledger"]),
     "judge-urls": (_judge_urls, ["--data", "--blocklist"]),
+    "drop-shared-lines": (_drop_shared_lines, ["--data", "--lines"]),
+    "forget-lines": (_forget_lines, ["--ids", "--lines"]),
+    "match-tokens": (_match_tokens, ["--data"]),
     "archive": (_archive, ["--data", "--output"]),
     "index": (_index, ["--records", "--archive"]),
     "fetch": (_fetch, ["--records", "--archive", "--where"]),

@@ -62,13 +62,18 @@ def sparse_left_join(
     spread_by: str,
     profile: DataFrame | None = None,
     max_blocks: int = MAX_BLOCKS,
+    mark: str | None = None,
 ) -> DataFrame:
     """A left join for when few rows have a partner. Only possible hits are shuffled.
 
     They go through an exact hash join, in which ``spread_by`` and ``profile`` serve to split busy
-    keys as in ``salted_join``. The key must have the same type on both sides.
+    keys as in ``salted_join``. The key must have the same type on both sides. ``mark`` may name a
+    further column, which says whether a row passed the filter.
     """
     possible, absent = BlockedBloomFilter(lookup, key, max_blocks).split(rows)
+    if mark is not None:
+        possible = possible.withColumn(mark, F.lit(True))
+        absent = absent.withColumn(mark, F.lit(False))
     checked = salted_join(
         possible, lookup, [key], "left", spread_by=[spread_by], profile=profile, hashed=True
     )

@@ -9,6 +9,7 @@ from examtally.folders import work_folder
 from examtally.llm.alignment import align_tokenizers
 from examtally.llm.batches import with_small_batches
 from examtally.llm.id_lists import EMPTY_DIGEST, digest_ids
+from examtally.llm.junk_pages import junk_pages
 from examtally.llm.line_dedup import LineIndex
 from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import pack_documents
@@ -21,7 +22,7 @@ from examtally.llm.spans import as_text, of_kinds
 from examtally.llm.spot_matching import similar_documents
 from examtally.llm.token_files import TokenFiles
 from examtally.llm.tokenizing import ID_TYPE
-from examtally.llm.url_filter import ALLOW, BLOCK, UrlRule
+from examtally.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from examtally.llm.warc import WarcArchive
 
 URL_RULES = (
@@ -120,6 +121,14 @@ def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir))
 
 
+def run_url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block each page by the rules and a list, by default that of the crawl's junk."""
+    pages = read_pages(spark, data_dir)
+    return judge_urls(pages, junk_pages(pages) if blocklist is None else blocklist, URL_RULES)
+
+
 @with_small_batches
 def run_warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back."""

@@ -87,15 +87,15 @@ def judge_urls(
     *,
     max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
-    """The ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
+    """Each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``canonical_url``.
 
     Both tables have a column ``url``. The longest rule that fits decides. Without one ``rule`` is
-    null, and the page is blocked if it is ``listed``. ``max_blocks`` bounds the filter's size and
-    never changes a verdict.
+    null, and the page is blocked if it is ``listed``. One that has ``passed_filter`` without being
+    listed was a false positive. ``max_blocks`` bounds the filter and never changes a verdict.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; on the list it
-    blocks nothing. Ids and URLs may be null or repeated: every page in gives one row out, and an
-    empty table gives none. Other columns are ignored.
+    blocks nothing. A long one is compared whole. Ids and URLs may be null or repeated: every page
+    in gives one row out, and an empty table gives none. Other columns are ignored.
     """
     url = whole_text("url")
     listed = blocklist.select(canonical_url(url).alias("canonical_url")).dropna().distinct()
@@ -112,6 +112,7 @@ def judge_urls(
         "canonical_url",
         spread_by="page_id",
         max_blocks=max_blocks,
+        mark="passed_filter",
     )
     ruled = checked.fillna({"listed": False}).withColumn("rule", _deciding_rule(rules))
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
@@ -123,4 +124,5 @@ def judge_urls(
         F.coalesce("rule.verdict", by_list).alias("verdict"),
         "canonical_url",
         "listed",
+        "passed_filter",
     )

@@ -29,6 +29,7 @@ def data(spark, tmp_path_factory):
         (["mix", "--recipe", "{}/recipe.json"], "count(text)", 3),
         (["redact", "--ledger", "{}/ledger"], "text", "[REDACTED]"),
         (["judge-urls", "--blocklist", "{}/blocked.txt"], "verdict", "block"),
+        (["match-tokens"], "max(n_docs)", 1),
         (["archive", "--output", "{}/archive"], "payload_bytes", 3),
         (["tokenize", "--output", "{}/tokens"], "n_tokens", 6),
         (["pack"], "length(ids)", 4 * 6),
@@ -46,3 +47,15 @@ def test_archives_are_indexed_and_fetched_from(spark, data, tmp_path):
     main(["index", *folders])
     main(["fetch", *folders, "--where", "url LIKE '%/a/'", "--save", str(tmp_path / "result")])
     assert bag(spark.read.parquet(str(tmp_path / "result")).select("payload")) == bag([[b"<p>"]])
+
+
+def test_shared_lines_are_dropped_and_come_back(spark, tmp_path):
+    texts = [(1, "the shared line"), (2, "own\nthe shared line")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "ids.txt").write_text("1\n")
+    index = ["--lines", str(tmp_path / "lines"), "--save"]
+    main(["drop-shared-lines", "--data", str(tmp_path), *index, str(tmp_path / "cleaned")])
+    main(["forget-lines", "--ids", str(tmp_path / "ids.txt"), *index, str(tmp_path / "back")])
+    cleaned, back = (spark.read.parquet(str(tmp_path / name)) for name in ("cleaned", "back"))
+    assert bag(cleaned.select("doc_id", "text", "n_chars")) == bag([(*texts[0], 15), (2, "own", 3)])
+    assert bag(back.drop("key")) == bag([(1, 2)])

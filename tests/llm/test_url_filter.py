@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from examtally.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
-from examtally.llm.queries import URL_RULES
+from examtally.llm.junk_pages import junk_pages
+from examtally.llm.queries import URL_RULES, run_url_verdicts
 from examtally.llm.url_filter import UrlRule, canonical_url, judge_urls
-from tests.llm.corpus import bag, with_clashing_columns
+from tests.llm.corpus import bag, prose, with_clashing_columns
 
 
 def pages(spark, rows):
@@ -76,9 +77,30 @@ def test_false_positives_go_even_if_the_filter_is_full(spark, as_if_large, plan_
     judged = judge_urls(table, table.where("page_id % 3 = 0"), max_blocks=max_blocks)
     expected = [(n, "block" if n % 3 == 0 or n >= 6000 else "allow") for n in range(9000)]
     assert bag(judged.select("page_id", "verdict")) == bag(expected)
+    false_positives = judged.where("passed_filter AND NOT listed").count()
+    assert false_positives == 4000 if max_blocks == 1 else false_positives < 40
     plan = plan_of(judged)
     assert "ShuffledHashJoin" in plan and "Python" not in plan
 
 
+def test_the_default_list_comes_from_content_and_matches_other_spellings(spark, tmp_path):
+    article = f"<script>a = '###$$$'</script><p>{prose(1, 30)} &#38; 5%</p><!-- *** *** -->"
+    # The junk is made up for the test.
+    rows = [
+        (1, "http://example.org/a", "<p>buy*** now### cheap$$$ offer</p>", "block"),
+        (2, "https://www.example.org/a/?utm_source=x", article, "block"),
+        (3, "http://example.org/b", f"<p>{prose(2, 9)}</p>" * 3, "block"),
+        (4, "http://casino.example.org/c", article + "<td>1</td>" * 50_000, "allow"),
+        (5, "http://example.org/d", None, "allow"),
+        (6, "http://example.org/e", "<" * 100_000 + "<script" * 10_000, "allow"),
+        (None, None, "*** ***", "allow"),
+    ]
+    crawl = spark.createDataFrame([it[:3] for it in rows], "page_id long, url string, html string")
+    with_clashing_columns(crawl.coalesce(1)).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = run_url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert bag(judged) == bag((row[0], row[3]) for row in rows)
+    assert junk_pages(crawl.limit(0)).collect() == []
+
+
 def test_an_empty_table(spark):
     assert judge_urls(pages(spark, []), pages(spark, []), URL_RULES).collect() == []
