@@ -51,9 +51,9 @@ class Recipe:
             raise ValueError("weights must not be negative")
 
 
-def count_words() -> Column:
-    """The words of ``text``, which stand in for tokens where no count is stored."""
-    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
+def count_words(text: str = "text") -> Column:
+    """The words of a text, which stand in for tokens where no count is stored."""
+    return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+"))
 
 
 def _looked_up(name: Column, values: Mapping[str, str | int], default: str | int) -> Column:
@@ -174,7 +174,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None)
 
     A null language or source is the name "". Documents without tokens, such as null texts, are
     never drawn. Ids may be null or repeated, and rows with the same id and text are drawn together.
-    The draw depends on the seed, not on the order of rows. An empty table gives no rows.
+    The draw depends on the seed, not on the order of rows. A long text is counted and drawn whole,
+    and may by itself take a leaf past its budget. An empty table gives no rows.
     """
     source = whole_text("source")
     tokens = count_words() if n_tokens is None else n_tokens
@@ -194,6 +195,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None)
     turn, last_turn = _turn(recipe.seed), F.col("last_turn")
     in_prefix = (turn < last_turn) | ((turn == last_turn) & F.col("takes_last"))
     draws = F.col("full_epochs") + in_prefix.cast("int")
+    if n_tokens is None:
+        planned = planned.withColumn("n_tokens", F.when(draws > 0, count_words("document.text")))
     epoch = F.explode(F.when(has_tokens & (draws > 0), F.sequence(F.lit(0), draws - 1)))
     return planned.select(
         "document", *LEVELS, epoch.alias("epoch"), "n_tokens", F.col("budget").alias("leaf_budget")

@@ -164,7 +164,12 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
+    """Each ``sequence_id`` with its ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces.
+
+    ``pieces`` come from ``pack_documents`` with ``keep_ids``, so no group outgrows a sequence. Null
+    and repeated document ids are listed as they are. No pieces give no rows, and other columns are
+    ignored.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(parts)
     return sequences.select(

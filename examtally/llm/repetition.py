@@ -134,6 +134,9 @@ def judge_repetition(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def drop_repetitive(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows that ``judge_repetition`` keeps, with all their columns unchanged."""
+    """The rows that ``judge_repetition`` keeps, with all their columns unchanged.
+
+    Null and empty texts go, repeated rows share their fate, and an empty table gives no rows.
+    """
     measured = docs.select(F.struct("*").alias("row"), _measures("text", limits).alias("found"))
     return measured.where(_is_kept(F.col("found"), limits)).select("row.*")

@@ -99,7 +99,7 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``, with all its columns unchanged.
 
     The row with the smallest id stays. Null ids come last, and a hash of the row settles ties.
-    Only rows that may belong to a larger group are shuffled.
+    Only rows that may belong to a larger group are shuffled. An empty table gives no rows.
     """
     grouped = _with_groups(docs, shingle_words, max_distance).where(F.col("group_size") > 1)
     stays = (F.col("identity") == F.col("first.identity")).alias("stays")

@@ -86,4 +86,5 @@ def test_a_flood_of_one_row_is_spread_over_the_groups(spark):
 
 
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, [])).collect() == []
+    pieces = pack_documents(documents(spark, []), keep_ids=True)
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []
