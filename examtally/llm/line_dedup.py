@@ -182,8 +182,8 @@ class LineIndex:
     def _recount(self, version: int) -> DataFrame:
         """The new counts of the lines whose references a version changed."""
         doc_id, is_added = F.col("doc_id"), F.col("change") > 0
-        moves = self.references.appended(since=version).groupBy("key")
-        moves = moves.agg(
+        changes = self.references.appended(since=version)
+        moves = changes.groupBy("key").agg(
             F.sum("change").alias("gain"),
             F.min(F.when(is_added, doc_id)).alias("first_added"),
             F.min(F.when(~is_added, doc_id)).alias("first_removed"),
@@ -194,7 +194,9 @@ class LineIndex:
         moved = moves.join(known, "key", "left").fillna({"n_before": 0})
 
         is_orphan = F.col("first_removed") == F.col("owner_before")
-        holders = self.references.read().join(moved.where(is_orphan), "key", "left_semi")
+        # Only a removal can cost a line its owner, so an insertion reads no other references.
+        remaining = self.references.read(before=0 if changes.where(~is_added).isEmpty() else None)
+        holders = remaining.join(moved.where(is_orphan), "key", "left_semi")
         heirs = holders.groupBy("key").agg(F.min(doc_id).alias("heir"))
         owner = F.when(is_orphan, F.col("heir")).otherwise(F.least("owner_before", "first_added"))
         return moved.join(heirs, "key", "left").withColumns(
