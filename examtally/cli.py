@@ -16,15 +16,16 @@ from examtally.models.profiles import cluster_school_profiles
 from examtally.plans.backfill import backfill_patches
 from examtally.plans.county_load import CountyStore, partition_by_county
 from examtally.plans.exam_data import ExamData
-from examtally.plans.exports import export_report, export_status
+from examtally.plans.exports import export_report, export_status, exported_charts
 from examtally.plans.extracts import extract_scope, store_area_tags
 from examtally.plans.ingest import Delivery, ingest
 from examtally.plans.load import load_tables
 from examtally.plans.merge import merged_results
 from examtally.plans.publish import publish
-from examtally.plans.refresh import exported_charts, refresh_report
+from examtally.plans.refresh import refresh_report
 from examtally.plans.reporting import build_county_report, build_report, rebuild_outdated
 from examtally.plans.strict_load import load_years_strictly
+from examtally.plans.versions import kept_loads, report_versions, restore_load
 from examtally.registry.history import SchoolHistory
 from examtally.session import get_session
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
@@ -67,6 +68,7 @@ _ARGUMENTS = {
     "--run-no": {"required": True, "type": int, "help": "labels this run's counties in the ledger"},
     "--counties-in": {"help": "folder whose counties.csv or .parquet replaces the built-in list"},
     "--patches": {"required": True, "help": "folder with code_remaps.csv and extra_schools.csv"},
+    "--load": {"required": True, "type": int, "help": "a number from the command 'loads'"},
     "--label": {"help": "names this run in the manifests of the export"},
     "--keep": {"type": int, "help": "how many versions each year should keep; by default all"},
     "--county": {"help": "county code"},
@@ -165,6 +167,23 @@ def _roll_back(spark: SparkSession, options: Namespace) -> None:
     print(f"{options.year} is now served from {restored.folder}")
 
 
+def _loads(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the loads that each year could go back to."""
+    return kept_loads(Warehouse(spark, options.output))
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Switch a year back to an earlier load, and publish its reports and export again."""
+    counties = scan_counties(spark, options.counties_in)
+    restore_load(Warehouse(spark, options.output), options.year, options.load, counties)
+
+
+def _versions(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show some entities' figures in every kept release of the main report."""
+    versions = report_versions(Warehouse(spark, options.output).report)
+    return versions.where(versions.entity_id.isin(list(options.entities)))
+
+
 def _surplus(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that no kept load or release needs, one per line. Nothing is removed."""
     for folder in Warehouse(spark, options.output, options.keep).surplus():
@@ -235,6 +254,9 @@ _COMMANDS = {
     "releases": (_releases, ["--output", "--save"]),
     "repair": (_repair, ["--output", "--counties-in", "--label"]),
     "roll-back": (_roll_back, ["--output", "--year"]),
+    "loads": (_loads, ["--output", "--save"]),
+    "restore": (_restore, ["--output", "--year", "--load", "--counties-in"]),
+    "versions": (_versions, ["--output", "--entities", "--save"]),
     "surplus": (_surplus, ["--output", "--keep"]),
     "tag-areas": (_tag_areas, ["--output", "--years"]),
     "extract": (_extract, ["--output", "--year", "--county", "--area", "--save"]),

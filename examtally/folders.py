@@ -81,20 +81,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """HDFS replaces a file in one step only through this interface."""
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(source), location, options)
+
+
 def swap_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that readers get all of its old content or all of the new."""
     file_system, location = _resolve_unchecked(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
     in_place = file_system.hasPathCapability(location, _SHOWS_FILES_WHOLE)
-    draft = location if in_place else hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, True)) as stream:
+    draft = path if in_place else f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    _, drafted = _resolve(spark, draft)
+    with closing(file_system.create(drafted, True)) as stream:
         stream.write(text.encode())
-    # A POSIX rename replaces its target. HDFS does so, also in one step, only when asked to.
-    if not in_place and not file_system.rename(draft, location):
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(draft, location, options)
+    if not in_place and not file_system.rename(drafted, location):
+        _rename_over(spark, draft, path)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
@@ -128,12 +133,13 @@ def new_folder(prefix: str) -> str:
 
 
 def _is_own(path: str) -> bool:
-    parent, _, name = path.rpartition("/")
-    return path in _own_folders or parent in _own_folders and name != ".."
+    while path and path not in _own_folders and not path.endswith("/.."):
+        path = path.rpartition("/")[0]
+    return path in _own_folders
 
 
 def remove_own(spark: SparkSession, folder: str) -> bool:
-    """Remove a :func:`new_folder` of this process, or one directly inside. Any other stays."""
+    """Remove a :func:`new_folder` of this process, or a folder inside it. Any other stays."""
     if not _is_own(folder):
         return False
     file_system, location = _resolve(spark, folder)
@@ -144,7 +150,7 @@ def remove_own(spark: SparkSession, folder: str) -> bool:
 
 
 def move_own(spark: SparkSession, path: str, target: str) -> None:
-    """Move what this process wrote directly inside a :func:`new_folder` to a place that is free."""
+    """Move what this process wrote inside a :func:`new_folder` to a place that is free."""
     if not _is_own(path):
         raise ValueError(f"{path} was not written by this process")
     file_system, location = _resolve(spark, target)

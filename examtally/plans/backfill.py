@@ -60,9 +60,8 @@ def _store_claims(warehouse: Warehouse, claims: DataFrame, years: Sequence[int])
     """Quarantine the schools that lose their code, and then switch each year over."""
     if years:
         warehouse.quarantine("claims").record(losing_claims(claims), years)
-    loads = warehouse.loads_of(years).items()
-    writes = (partial(load.later_claims.replace, claims, [year]) for year, load in loads)
-    run_together(warehouse.spark, *writes)
+    for load, own in warehouse.years_by_load(years):
+        load.later_claims.replace(claims, own)
 
 
 def backfill_patches(

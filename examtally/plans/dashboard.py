@@ -6,6 +6,7 @@ from examtally.operators import series
 from examtally.operators.reports import county_report
 from examtally.operators.years import distinct_years
 from examtally.plans.exam_data import ExamData
+from examtally.plans.exports import export_report, exported_charts
 from examtally.plans.reporting import reported_warehouse
 
 
@@ -14,6 +15,14 @@ def run_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.dashboard_charts(reported_warehouse(ExamData(spark, data_dir)).report.read())
 
 
+def run_charts_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same points as the dashboard gets them: by each year's manifest, from a few files."""
+    data = ExamData(spark, data_dir)
+    warehouse = reported_warehouse(data)
+    export_report(warehouse, data.years)
+    return exported_charts(warehouse, data.years)
+
+
 def run_select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen metric for each entity of every saved selection."""
     data = ExamData(spark, data_dir)

@@ -5,7 +5,7 @@ refusal or a stop at any point therefore leaves both tables of a year as they we
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +85,12 @@ def stage_schools(load: Load, years: Sequence[int]) -> None:
     load.schools.replace(load_schools(load.patched_registry.read(), load.candidates.read()), years)
 
 
-def _recount_year(load: Load, year: int) -> None:
-    counted, now = load.schools_basis(year), load.basis(year)
-    if counted == now:
-        return
-    registry = load.current("patched_registry", [year])
-    if counted and counted.patches == now.patches:
-        changes = signed_changes(load.revisions(year).appended(since=counted.merges))
-        attendance = moved_attendance(load.current("schools", [year]), changes)
-        schools = attended_schools(registry, attendance)
-    else:
-        schools = load_schools(registry, load.current("candidates", [year]))
-    load.later_schools.replace(schools, [year], {year: now}, allow_empty=True)
+def _counted_anew(load: Load, year: int) -> DataFrame:
+    counted, registry = load.schools_basis(year), load.current("patched_registry", [year])
+    if counted is None or counted.patches != load.basis(year).patches:
+        return load_schools(registry, load.current("candidates", [year]))
+    changes = signed_changes(load.revisions(year).appended(since=counted.merges))
+    return attended_schools(registry, moved_attendance(load.current("schools", [year]), changes))
 
 
 def recount_schools(warehouse: Warehouse, years: Sequence[int]) -> None:
@@ -105,8 +99,11 @@ def recount_schools(warehouse: Warehouse, years: Sequence[int]) -> None:
     A school that was left out for lack of candidates returns when it gains one. Updates only move
     the stored counts; the candidates are read again after a patch.
     """
-    loads = warehouse.loads_of(years).items()
-    run_together(warehouse.spark, *(partial(_recount_year, load, year) for year, load in loads))
+    for load, own in warehouse.years_by_load(years):
+        bases = {year: load.basis(year) for year in own}
+        if due := [year for year in own if load.schools_basis(year) != bases[year]]:
+            schools = reduce(DataFrame.union, (_counted_anew(load, year) for year in due))
+            load.later_schools.replace(schools, due, bases, allow_empty=True)
 
 
 def finish_load(
@@ -172,10 +169,10 @@ def load_tables(
 
 
 def stored_figures(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
-    """Each year's stored rows, with the number of the load that wrote each table's files."""
+    """Each year's rows as loaded, with the number of the load that wrote each table's files."""
     run_no = F.regexp_extract(F.input_file_name(), r".*/loads/runs/(\d+)-", 1).cast("int")
     schools, candidates = (
-        table.read(years).withColumn("run_no", run_no).groupBy("exam_year")
+        table.read(years, as_loaded=True).withColumn("run_no", run_no).groupBy("exam_year")
         for table in (warehouse.schools, warehouse.candidates)
     )
     of_schools = F.count("*").alias("stored_schools"), F.max("run_no").alias("schools_run")

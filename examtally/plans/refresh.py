@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally import schemas
-from examtally.domain import DEFAULT_ENTITIES, ENTITY_KEY, SCHOOL_KEY
+from examtally.domain import ENTITY_KEY, SCHOOL_KEY
 from examtally.folders import empty_table, materialize
 from examtally.functions.marks import to_points
 from examtally.operators.entities import ALL_GROUPINGS, LOCALITY_LEVEL, entity_members
@@ -28,12 +28,11 @@ from examtally.operators.reports import (
     with_changes,
 )
 from examtally.operators.schools import tag_area
-from examtally.operators.series import dashboard_charts
 from examtally.operators.statistics import regroup_grades
 from examtally.operators.updates import signed_changes
 from examtally.operators.years import distinct_years, list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
-from examtally.plans.exports import export_report, unexported_years
+from examtally.plans.exports import export_report, exported_charts, unexported_years
 from examtally.plans.ingest import Delivery
 from examtally.plans.load import load_tables, loaded_warehouse, recount_schools
 from examtally.plans.merge import ResultStore
@@ -44,7 +43,6 @@ from examtally.session import run_together
 from examtally.sources.commit_log import CommitLog, key_buckets
 from examtally.sources.keyed_table import KeyedTable
 from examtally.sources.released_table import ReleasedTable
-from examtally.sources.report_json import with_report_names
 from examtally.sources.warehouse import Load, Warehouse
 
 _CELL = [*ENTITY_KEY, "by_area", "county_length", "school_id"]
@@ -79,7 +77,7 @@ class _YearCounts:
         self.load, self.year = load, year
         self.results = ResultStore.of_load(load, year)
         self.registry = load.current("patched_registry", [year])
-        folder = f"{load.folder}/grade_counts/{year}/patches-{load.basis(year).patches}"
+        folder = f"{load.updates_folder(year)}/grade_counts/patches-{load.basis(year).patches}"
         self.territories = CommitLog(load.spark, f"{folder}/territories", _TERRITORY_COUNTS)
         self.counts = KeyedTable(
             load.spark,
@@ -281,13 +279,6 @@ def run_updates_to_county_report(spark: SparkSession, data_dir: str) -> DataFram
     return compared.select(*REPORT_COLUMNS, "row_id", "change", "main_status")
 
 
-def exported_charts(
-    warehouse: Warehouse, years: Sequence[int], ids: Sequence[str] = DEFAULT_ENTITIES
-) -> DataFrame:
-    """The chart points of some entities, from just those files of the export that hold them."""
-    return dashboard_charts(with_report_names(warehouse.export.read(years, ids)), ids)
-
-
 def run_updates_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year's chart points after its updates, beside the values that were first published."""
     data, warehouse = ExamData(spark, data_dir), Warehouse.temporary(spark)

@@ -1,15 +1,17 @@
 """Derived tables, in which a year changes from one whole version to the next."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from examtally.folders import empty_table
-from examtally.sources.releases import Releases
+from examtally.sources.releases import Release, Releases
 from examtally.sources.year_table import YearTable
 
 
@@ -50,8 +52,19 @@ class ReleasedTable:
 
         A year that has lost a file raises :class:`DamagedReleaseError` instead of looking smaller.
         """
+        wanted = self.years() if years is None else sorted({*years})
+        return self._rows_of(map(self.releases.visible, wanted))
+
+    def history(self) -> DataFrame:
+        """The rows of all kept releases, each with how many ``releases_back`` it lies."""
+        generations = zip_longest(*map(self.releases.kept, self.years()))
+        parts = [self._rows_of(releases) for releases in generations] or [self._rows_of([])]
+        aged = (rows.withColumn("releases_back", F.lit(age)) for age, rows in enumerate(parts))
+        return reduce(DataFrame.union, aged)
+
+    def _rows_of(self, releases: Iterable[Release | None]) -> DataFrame:
         spark, by_run = self.releases.spark, defaultdict(list)
-        for release in self.releases.whole(self.years() if years is None else years):
+        for release in map(self.releases.checked, filter(None, releases)):
             if release.files:
                 run = f"{self.path}/{release.folder}".rpartition("/")[0]
                 by_run[run].append(release.exam_year)

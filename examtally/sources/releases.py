@@ -8,7 +8,7 @@ Wherever it stops, a reader finds either the old release or the new one.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -89,16 +89,14 @@ class Releases:
         listed = {(file["name"], file["bytes"]) for file in release.files}
         return sorted({name for name, _ in listed ^ found})
 
-    def whole(self, years: Iterable[int]) -> list[Release]:
-        """The visible releases of those years that have one. A damaged one raises."""
-        releases = [release for release in map(self.visible, sorted({*years})) if release]
-        for release in releases:
-            if names := self.damage(release):
-                raise DamagedReleaseError(
-                    f"{self.path}/{release.folder} does not match its manifest in "
-                    f"{len(names)} file(s), such as {names[0]}"
-                )
-        return releases
+    def checked(self, release: Release) -> Release:
+        """The release itself, unless it is damaged. That raises :class:`DamagedReleaseError`."""
+        if names := self.damage(release):
+            raise DamagedReleaseError(
+                f"{self.path}/{release.folder} does not match its manifest in "
+                f"{len(names)} file(s), such as {names[0]}"
+            )
+        return release
 
     def about(self, year: int) -> Mapping[str, Any] | None:
         """The notes on the year's visible release; ``None`` if there is none or it is damaged."""

@@ -144,10 +144,10 @@ class ReportExport:
         Only the files that can hold the ids are opened. A year that was never exported raises,
         and so does one whose files or entities are not those that its manifest lists.
         """
-        releases = self.releases.whole(years)
-        if missing := sorted({*years} - {release.exam_year for release in releases}):
+        visible = {year: self.releases.visible(year) for year in years}
+        if missing := [year for year, release in visible.items() if release is None]:
             raise DataError(f"{self.releases.path} has no export of {missing}")
-        parts = []
+        releases, parts = list(map(self.releases.checked, visible.values())), []
         for keyed in {release.about["keyed"] for release in releases} or {True}:
             texts = (self._texts(each, ids) for each in releases if each.about["keyed"] == keyed)
             nothing = empty_table(self.releases.spark, _TEXTS)

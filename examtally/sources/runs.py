@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from examtally.folders import list_names, new_folder, write_marker
+from examtally.folders import exists, list_names, new_folder, write_marker
 
 
 def _next_number(spark: SparkSession, folder: str) -> str:
@@ -40,23 +40,27 @@ class Runs:
         for markers in (f"{self.path}/years/{year}" for year in years):
             write_marker(self.spark, f"{markers}/{_next_number(self.spark, markers)}-{run}")
 
-    def _committed(self) -> dict[int, list[str]]:
-        """The folders of the runs that have counted for each year, newest first."""
-        return {
-            int(year): [f"{self.path}/runs/{marker.partition('-')[2]}" for marker in markers[::-1]]
-            for year in list_names(self.spark, f"{self.path}/years")
-            if (markers := list_names(self.spark, f"{self.path}/years/{year}"))
-        }
+    def _committed(self, year: int) -> list[str]:
+        """The folders of the runs that have counted for a year, latest first."""
+        markers = reversed(list_names(self.spark, f"{self.path}/years/{year}"))
+        return list(dict.fromkeys(f"{self.path}/runs/{it.partition('-')[2]}" for it in markers))
+
+    def _years(self) -> list[int]:
+        return [int(name) for name in list_names(self.spark, f"{self.path}/years")]
 
     def latest(self) -> dict[int, str]:
         """The folder of the run that counts for each year."""
-        return {year: folders[0] for year, folders in self._committed().items()}
+        return {year: folder for year in self._years() for folder in self._committed(year)[:1]}
+
+    def kept(self, year: int, keep: int | None) -> list[str]:
+        """Those of the last ``keep`` runs to count for a year that still exist, latest first."""
+        return [folder for folder in self._committed(year)[:keep] if exists(self.spark, folder)]
 
-    def surplus(self, keep: int | None) -> list[str]:
-        """The runs that were never committed, or are not among the ``keep`` newest of any year."""
-        needed = {folder for folders in self._committed().values() for folder in folders[:keep]}
+    def keepers(self, keep: int | None) -> dict[str, list[int]]:
+        """The folder of every run, committed or not, with the years that keep it."""
+        kept = {year: self.kept(year, keep) for year in self._years()}
         runs = (f"{self.path}/runs/{name}" for name in list_names(self.spark, f"{self.path}/runs"))
-        return [folder for folder in runs if folder not in needed]
+        return {folder: [year for year in kept if folder in kept[year]] for folder in runs}
 
     def years_by_folder(self, years: Sequence[int] | None = None) -> dict[str, list[int]]:
         """The runs that count for some or all years, each with those years."""

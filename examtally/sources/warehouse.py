@@ -1,6 +1,6 @@
 """The layout of the output folder that loads write and reports read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from examtally import schemas
 from examtally.errors import DataError, EmptyDeliveryError
-from examtally.folders import empty_table, remove_own, work_folder
+from examtally.folders import empty_table, exists, remove_own, work_folder
 from examtally.operators.patches import chosen_schools
 from examtally.operators.updates import revised_candidates
 from examtally.session import run_together
@@ -19,7 +19,7 @@ from examtally.sources.releases import Releases
 from examtally.sources.report_json import ReportExport
 from examtally.sources.revisions import revision_table
 from examtally.sources.runs import Runs
-from examtally.sources.year_table import YearTable
+from examtally.sources.year_table import YearTable, year_folder
 
 # How many loads, and releases of each derived table, a year keeps. Unless it is set, all.
 KEEP_SETTING = "spark.examtally.keepVersions"
@@ -50,6 +50,8 @@ class Load:
     def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.name = folder.rpartition("/")[2]
+        self.number = int(self.name.partition("-")[0])
         self.candidates = self.table("candidates")
         self.schools = self.table("schools")
         self.patched_registry = self.table("patched_registry")
@@ -68,31 +70,38 @@ class Load:
         """Where the updates to a year are merged."""
         return f"{self.folder}/updates/{year}"
 
+    def folders_besides(self, years: Sequence[int]) -> list[str]:
+        """The folders that hold other years' rows, the candidates first."""
+        tables = [self.table(name) for name in _BASE_SCHEMAS]
+        others = sorted({year for table in tables for year in table.years()} - {*years})
+        loaded = (year_folder(table.path, year) for table in tables for year in others)
+        folders = (*loaded, *map(self.updates_folder, others))
+        return [folder for folder in folders if exists(self.spark, folder)]
+
     def revisions(self, year: int) -> KeyedTable:
         """The newest merged update of each of the year's candidates who has one."""
         return revision_table(self.spark, self.updates_folder(year))
 
-    def _as_loaded(self) -> Basis:
-        return Basis(self.folder.rpartition("/")[2], _NO_LATE_PATCHES, merges=0)
-
     def basis(self, year: int) -> Basis:
         """The present state of a year. A merge that revised nobody does not count."""
         patched = self.later_claims.releases.visible(year)
         patches = patched.run if patched else _NO_LATE_PATCHES
-        return Basis(self._as_loaded().load, patches, self.revisions(year).last_change() + 1)
+        return Basis(self.name, patches, self.revisions(year).last_change() + 1)
 
     def schools_basis(self, year: int) -> Basis | None:
         """The state that the year's schools were counted in; ``None`` if they are damaged."""
-        is_recounted = self.later_schools.releases.visible(year)
-        return self.later_schools.basis(year) if is_recounted else self._as_loaded()
+        if self.later_schools.releases.visible(year):
+            return self.later_schools.basis(year)
+        return Basis(self.name, _NO_LATE_PATCHES, merges=0)
 
-    def _loaded(self, name: str, years: Sequence[int]) -> DataFrame:
+    def loaded(self, name: str, years: Sequence[int]) -> DataFrame:
+        """Some years of a table as they were loaded; no rows if the load did not write it."""
         table = self.table(name)
         return table.read(sorted({*years} & {*table.years()}))
 
     def _changed(self, name: str, year: int) -> DataFrame | None:
         if name == "candidates" and (revisions := self.revisions(year)).last_change() >= 0:
-            return revised_candidates(self._loaded(name, [year]), revisions.read())
+            return revised_candidates(self.loaded(name, [year]), revisions.read())
         if name == "schools" and self.later_schools.releases.visible(year):
             return self.later_schools.read([year])
         if name in ("claims", "patched_registry") and self.later_claims.releases.visible(year):
@@ -103,7 +112,7 @@ class Load:
     def current(self, name: str, years: Sequence[int]) -> DataFrame:
         """Some years of a table, with all that has changed since the load."""
         changed = {year: rows for year in years if (rows := self._changed(name, year)) is not None}
-        unchanged = self._loaded(name, [year for year in years if year not in changed])
+        unchanged = self.loaded(name, [year for year in years if year not in changed])
         return reduce(DataFrame.unionByName, changed.values(), unchanged)
 
 
@@ -123,9 +132,10 @@ class BaseTable:
         loaded = ({*own} & {*load.table(self.name).years()} for load, own in self._parts(None))
         return sorted(set().union(*loaded))
 
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+    def read(self, years: Sequence[int] | None = None, as_loaded: bool = False) -> DataFrame:
         """The rows of the given years, or of all. Other years' files are not opened."""
-        parts = [load.current(self.name, own) for load, own in self._parts(years)]
+        read = Load.loaded if as_loaded else Load.current
+        parts = [read(load, self.name, own) for load, own in self._parts(years)]
         if not parts:
             return empty_table(self.loads.spark, _BASE_SCHEMAS[self.name])
         return reduce(DataFrame.union, parts)
@@ -178,16 +188,32 @@ class Warehouse:
         """Switch the given years of all base tables over to a load, each year in one step."""
         self._loads.commit(load.folder, years)
         if self.keep is not None:
-            for folder in self._loads.surplus(self.keep):
+            for folder in self._surplus_loads():
                 remove_own(self.spark, folder)
 
+    def _surplus_loads(self) -> Iterator[str]:
+        for folder, years in self._loads.keepers(self.keep).items():
+            yield from Load(self.spark, folder).folders_besides(years) if years else [folder]
+
+    def kept_loads(self, year: int) -> list[Load]:
+        """The load that counts for a year and those that it could go back to, latest first."""
+        loads = [Load(self.spark, it, self.keep) for it in self._loads.kept(year, self.keep)]
+        return loads[:1] + [load for load in loads[1:] if year in load.candidates.years()]
+
+    def restore(self, year: int, load_no: int) -> None:
+        """Switch a year of all base tables back to one of its kept loads, in one step."""
+        kept = {load.number: load for load in self.kept_loads(year)}
+        if load_no not in kept:
+            raise DataError(f"of {year}, {self.root} keeps only the loads {sorted(kept)}")
+        self.commit(kept[load_no], [year])
+
     def surplus(self) -> list[str]:
         """The folders that no kept load or release needs. Ask while no job writes to the store."""
         loads = self.loads_of(self.loaded_years()).values()
         later = (table for load in loads for table in (load.later_claims, load.later_schools))
         published = {self.export, *map(self.table, _DERIVED_SCHEMAS), *later}
         folders = (folder for each in published for folder in each.releases.surplus())
-        return sorted([*self._loads.surplus(self.keep), *folders])
+        return sorted([*self._surplus_loads(), *folders])
 
     def loaded_years(self) -> list[int]:
         """The years for which a load has been committed."""
@@ -200,6 +226,12 @@ class Warehouse:
             raise DataError(f"{self.root} has no loaded results for {missing}")
         return {year: Load(self.spark, folders[year], self.keep) for year in years}
 
+    def years_by_load(self, years: Sequence[int]) -> list[tuple[Load, list[int]]]:
+        """The loads that count for the years, each with those years."""
+        loads = self.loads_of(years)
+        distinct = {load.name: load for load in loads.values()}.values()
+        return [(it, [year for year in loads if loads[year].name == it.name]) for it in distinct]
+
     def bases(self, years: Sequence[int]) -> dict[int, Basis]:
         """The present state of each of the years, which must be loaded."""
         return {year: load.basis(year) for year, load in self.loads_of(years).items()}

@@ -80,9 +80,10 @@ def test_claims_do_not_depend_on_the_order_in_which_patches_come(spark, dirty):
     assert_same_rows(chosen_schools(claims), dirty.patched.drop("origin"))
 
 
-def test_a_stopped_backfill_between_two_refreshes_equals_a_full_rebuild(spark, dirty, monkeypatch):
-    warehouse, patches = Warehouse.temporary(spark), (dirty.remaps, dirty.extra_schools)
-    load_tables(warehouse, dirty, [2024], with_patches=False)
+def test_a_stopped_backfill_between_refreshes_equals_a_rebuild(spark, dirty, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), keep=1)
+    patches = dirty.remaps, dirty.extra_schools
+    load_tables(warehouse, dirty, [2023, 2024], with_patches=False)
     refresh_tables(warehouse, dirty.updates.where("update_id % 2 = 0"), dirty.counties, [2024])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=FAULT):
         patch.setattr(backfill, "rebuild_outdated", stop)
@@ -92,6 +93,7 @@ def test_a_stopped_backfill_between_two_refreshes_equals_a_full_rebuild(spark, d
         assert warehouse.outdated(report, [2024]) == []
     refresh_tables(warehouse, dirty.updates.where("update_id % 2 = 1"), dirty.counties, [2024])
     assert_as_rebuilt(warehouse, dirty.data_dir, 2024)
+    assert warehouse.surplus() == []
 
 
 def test_a_store_without_the_listed_codes_cannot_be_patched(spark, dirty):

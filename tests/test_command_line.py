@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from examtally.catalog import find_queries
 from examtally.cli import main
 from examtally.domain import BUCKETS, DEFAULT_ENTITIES, GRADE_FIELDS
-from examtally.errors import EmptyDeliveryError
+from examtally.errors import DataError, EmptyDeliveryError
 from examtally.models import appeal_gain
 from examtally.plain_sql import expand, plain_sql
 from examtally.sources.warehouse import Warehouse
@@ -133,6 +133,27 @@ def test_late_patches_a_lost_file_and_a_withdrawn_release(spark, warehouse, tmp_
     assert unused == ["export", "export", "report"]
 
 
+def test_a_bad_reload_is_undone_and_stays_traceable(spark, output, warehouse, tmp_path, capsys):
+    store, saved = str(shutil.copytree(output, tmp_path / "out")), str(tmp_path / "versions")
+    partial = worked_example.write_delivery(tmp_path / "partial", grades={"B": {101: [5]}})
+    main(["publish", "--source", partial, "--output", store, "--years", "2024"])
+    main(["loads", "--output", store])
+    assert "|2024|1|false|7|18|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(DataError, match=r"only the loads \[1, 2\]"):
+        main(["restore", "--output", store, "--year", "2024", "--load", "3"])
+
+    main(["restore", "--output", store, "--year", "2024", "--load", "1"])
+    assert_same_rows(Warehouse(spark, store).export.read([2024]), warehouse.export.read([2024]))
+    main(["versions", "--output", store, "--entities", "RO", "AB", "--save", saved])
+    assert rows_of(spark.read.parquet(saved), "entity_id", "releases_back", "mean", "change") == [
+        ("AB", 0, 5.35, "added"),
+        ("AB", 2, 5.35, None),
+        ("RO", 0, 7.2, "changed"),
+        ("RO", 1, 5, "changed"),
+        ("RO", 2, 7.2, None),
+    ]
+
+
 def test_raw_tables_are_loaded_reported_and_refreshed(spark, dirty, tmp_path):
     target = ["--output", str(tmp_path), "--years", "2023", "2024"]
     report = Warehouse(spark, str(tmp_path)).report

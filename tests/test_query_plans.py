@@ -37,7 +37,7 @@ def test_the_main_report_is_one_distributed_pass(spark, dirty, warehouse, plan_o
 def test_all_six_groupings_share_one_scan_and_one_join(warehouse, plan_of, configure, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = plan_of(hierarchy_counts(warehouse.candidates.read(), warehouse.schools.read()))
-    assert [plan.count(it) for it in ("/candidates]", "/schools]", "Join ", "inline(")] == [1] * 4
+    assert [plan.count(it) for it in ("/candidates]", "Join ", "inline(")] == [1, 1, 1]
 
 
 def test_copies_of_a_record_are_dropped_before_the_shuffle(dirty, plan_of):

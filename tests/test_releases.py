@@ -67,6 +67,13 @@ def test_a_reader_never_finds_a_manifest_missing_or_half_written(spark, tmp_path
     assert files_in(tmp_path) == {"manifest.json"}
 
 
+def test_a_file_system_whose_rename_does_not_replace_is_asked_to(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    folders._rename_over(spark, str(tmp_path / "new"), str(tmp_path / "old"))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["new"]
+
+
 def test_a_failed_or_empty_write_changes_nothing_and_a_reader_keeps_its_version(spark, tmp_path):
     stored = places(spark, tmp_path)
     stored.replace(version(spark, "old"), YEARS)
@@ -189,20 +196,24 @@ def test_repeated_and_refused_reloads_leave_a_bounded_number_of_copies(spark, tm
         candidates = table(spark, schemas.CANDIDATES, [(year, name) for year in YEARS])
         write_tables(schools.coalesce(1), candidates.coalesce(1), str(tmp_path), years)
 
-    def copies() -> list[str]:
-        return sorted(path.name[5] for path in (tmp_path / "loads" / "runs").iterdir())
+    def copies(year: int) -> list[str]:
+        stored = tmp_path.glob(f"loads/runs/*/candidates/exam_year={year}")
+        return sorted(path.parts[-3][5] for path in stored)
 
     load("first", YEARS)
     load("second", [2024])
     load("third", [2024])
-    assert copies() == ["1", "2", "3"]
-    assert [Path(it).name[5] for it in Warehouse(spark, str(tmp_path), keep=1).surplus()] == ["2"]
+    assert copies(2024) == ["1", "2", "3"]
+    unused = Warehouse(spark, str(tmp_path), keep=1).surplus()
+    assert [Path(folder).name[:6] for folder in unused] == ["exam_y"] * 3 + ["000002"]
 
     configure(KEEP_SETTING, "2")
     load("fourth", [2024])
     with pytest.raises(EmptyDeliveryError):
         load("refused", [2024], n_schools=0)
-    assert copies() == ["1", "3", "4"]
+    assert (copies(2023), copies(2024)) == (["1"], ["3", "4"])
+    with pytest.raises(DataError, match="only the loads"):
+        Warehouse(spark, str(tmp_path), keep=9).restore(2024, 1)
     stored = Warehouse(spark, str(tmp_path)).candidates.read()
     assert rows_of(stored, "exam_year", "candidate_id") == [(2023, "first"), (2024, "fourth")]
     with pytest.raises(ValueError, match="at least one"):
