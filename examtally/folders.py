@@ -180,18 +180,19 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_read(rows: DataFrame, folder: str, **options) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options) -> DataFrame:
     """Compute rows once into a Parquet table in a work folder, and read them from there.
 
     Unlike a cache, the table survives lost executors and cuts the lineage. Spark also knows its
-    real size, so later joins broadcast it exactly when it is small enough.
+    real size, so later joins broadcast it exactly when it is small enough. Any ``options`` go to
+    the Parquet writer.
     """
-    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose), **options)
 
 
 @contextmanager

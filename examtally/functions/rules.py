@@ -21,12 +21,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def is_among(column: str, values: Sequence[int]) -> Column:
-    """As ``isin``, in a form that lets Parquet skip the pages between the values."""
-    if len(values) <= _PUSHED_ONE_BY_ONE:
-        return F.expr(f"{column} IN ({', '.join(map(str, values))})") if values else F.lit(False)
-    half = len(values) // 2
-    return is_among(column, values[:half]) | is_among(column, values[half:])
+def is_among(column: str, values: Iterable[int]) -> Column:
+    """As ``isin``, but as a binary search, which lets Parquet skip the pages between the values."""
+
+    def search(ordered: Sequence[int]) -> str:
+        if len(ordered) <= _PUSHED_ONE_BY_ONE:
+            return f"{column} IN ({', '.join(map(str, ordered))})" if ordered else "false"
+        low, high = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+        below, above = f"{column} < {high[0]}", f"{column} >= {high[0]}"
+        return f"({below} AND {search(low)} OR {above} AND {search(high)})"
+
+    return F.expr(search(sorted({*values})))
 
 
 def names_of_true(conditions: Mapping[str, Column]) -> Column:

@@ -59,13 +59,15 @@ def rebuild_outdated(
         warehouse.county_report: partial(build_county_report, warehouse, counties),
         warehouse.tagged_candidates: partial(store_area_tags, warehouse),
     }
+    exported = sorted({*years} & {*warehouse.export.releases.years()})
+    wanted = {table: {*years} & {*table.years()} for table in builders}
+    wanted[warehouse.report] |= {*exported}
     due = (
         partial(build, outdated)
         for table, build in builders.items()
-        if (outdated := warehouse.outdated(table, sorted({*years} & {*table.years()})))
+        if (outdated := warehouse.outdated(table, sorted(wanted[table])))
     )
     run_together(warehouse.spark, *due)
-    exported = sorted({*years} & {*warehouse.export.releases.years()})
     if behind := unexported_years(warehouse, exported):
         export_report(warehouse, behind, label)
 

@@ -101,7 +101,7 @@ class CommitLog:
         conditions = [folder.isNull() | folder.isin(own) for folder, own in wanted]
         if self.sorted_by and n_rows <= _MAX_PUSHED_KEYS:
             name, slot = self._slot()
-            slots = sorted({row[0] for row in rows.select(slot).collect()})
+            slots = (row[0] for row in rows.select(slot).collect())
             conditions.append(F.isnull(name) | is_among(name, slots))
         return self._scan(commits, *conditions)
 

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from examtally.folders import materialize
 
-PIECES_PER_BLOCK = 4096
+PIECES_PER_BLOCK = 1024
+
+# Spark reads thousands of rows at a time, but never more than a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
 
 # A longer stretch without the end of a record cannot be parsed, and is a sign of a damaged file.
 MAX_RECORD_BYTES = 256 << 20
@@ -54,7 +57,7 @@ def _gather_blocks(pieces: DataFrame) -> DataFrame:
         F.count("*").alias("n_pieces"),
         F.sum(F.octet_length("piece") + 1).alias("n_bytes"),
     )
-    return materialize(blocks, "blocks")
+    return materialize(blocks, "blocks", **_SMALL_ROW_GROUPS)
 
 
 def _drop_leading(blocks: DataFrame, skip: int) -> DataFrame:

@@ -58,16 +58,21 @@ class Releases:
     path: str
     keep: int | None = None
 
-    def _manifest(self, path: str) -> Release | None:
+    def _manifest(self, year: int, path: str) -> Release | None:
+        """A manifest that cannot be read stands for a release that has lost that very file."""
         text = read_text(self.spark, f"{self.path}/{path}")
-        return None if text is None else Release(**json.loads(text))
+        try:
+            return None if text is None else Release(**json.loads(text))
+        except (ValueError, TypeError):
+            lost = {"name": path, "bytes": None}
+            return Release(year, year_folder("releases/unknown", year), [lost], about={})
 
     def _write_manifest(self, path: str, release: Release) -> None:
         swap_text(self.spark, f"{self.path}/{path}", json.dumps(asdict(release), indent=1))
 
     def visible(self, year: int) -> Release | None:
         """The release that readers of a year get, if there is one."""
-        return self._manifest(f"{year}/{MANIFEST}")
+        return self._manifest(year, f"{year}/{MANIFEST}")
 
     def years(self) -> list[int]:
         """The years that have a visible release."""
@@ -77,7 +82,8 @@ class Releases:
     def kept(self, year: int) -> list[Release]:
         """The year's visible release and those that it could go back to, newest first."""
         earlier = (f"{folder}/{_OWN_MANIFEST}" for folder in self._kept_folders(year)[1:])
-        return list(filter(None, [self.visible(year), *map(self._manifest, earlier)]))
+        releases = self.visible(year), *(self._manifest(year, path) for path in earlier)
+        return [release for release in releases if release]
 
     def _kept_folders(self, year: int) -> list[str]:
         visible = self.visible(year)

@@ -138,6 +138,16 @@ def test_rolling_back_passes_over_a_damaged_release(spark, tmp_path):
     assert rows_of(stored.read()) == [(2024, "1")]
 
 
+def test_a_garbled_manifest_counts_as_damage_until_the_next_release(spark, tmp_path):
+    stored = places(spark, tmp_path)
+    stored.replace(version(spark, "old"), [2024])
+    (tmp_path / "2024" / "manifest.json").write_text('{"exam_year": 20')
+    with pytest.raises(DamagedReleaseError, match="manifest.json"):
+        stored.read()
+    stored.replace(version(spark, "new"), [2024])
+    assert rows_of(stored.history()) == [(2024, "new", 0)]
+
+
 def test_a_copied_store_works_at_its_new_path_unless_the_copy_lost_a_file(spark, tmp_path):
     places(spark, tmp_path / "first").replace(version(spark, "AB"), YEARS)
     copy = Path(shutil.copytree(tmp_path / "first", tmp_path / "copy of it"))
