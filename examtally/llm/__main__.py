@@ -15,7 +15,8 @@ from examtally.llm.line_dedup import LineIndex
 from examtally.llm.mixing import Recipe, mix_sources
 from examtally.llm.packing import assemble_sequences, pack_documents
 from examtally.llm.personal_data import mask_personal_data
-from examtally.llm.queries import read_documents, read_pages
+from examtally.llm.prefix_trie import prefix_trie, with_turn_texts
+from examtally.llm.queries import read_conversations, read_documents, read_pages
 from examtally.llm.repetition import drop_repetitive
 from examtally.llm.secret_scan import SecretLedger
 from examtally.llm.simhash import drop_near_duplicates
@@ -99,6 +100,12 @@ def _forget_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return index.handovers()
 
 
+def _merge_prefixes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give the conversations as a tree of turns, in which each shared beginning occurs once."""
+    turns = read_conversations(spark, options.data)
+    return with_turn_texts(prefix_trie(turns).nodes, turns)
+
+
 def _match_tokens(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the tokens of two tokenizers that overlap in the corpus, with how often they do."""
     return align_tokenizers(read_documents(spark, options.data), keep_groups=F.length).pairs
@@ -147,6 +154,7 @@ _COMMANDS = {
     "judge-urls": (_judge_urls, ["--data", "--blocklist"]),
     "drop-shared-lines": (_drop_shared_lines, ["--data", "--lines"]),
     "forget-lines": (_forget_lines, ["--ids", "--lines"]),
+    "merge-prefixes": (_merge_prefixes, ["--data"]),
     "match-tokens": (_match_tokens, ["--data"]),
     "archive": (_archive, ["--data", "--output"]),
     "index": (_index, ["--records", "--archive"]),

@@ -76,11 +76,14 @@ def _extended(digest: Column, turn: Column) -> Column:
     return _digest(lambda name: digest[name].bitwiseXOR(turn[name]))
 
 
+def _content() -> Column:
+    role = whole_text("role")
+    return F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256))
+
+
 def _hash_turns(turns: DataFrame, conv_ids: DataFrame, n_tokens: Column, segment: int) -> DataFrame:
     """The only pass over the texts. Every conversation opens with the root, at depth 0."""
-    role = whole_text("role")
-    content = F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256)
-    measured = F.unhex(content).alias("content"), n_tokens.cast("bigint").alias("n_tokens")
+    measured = _content().alias("content"), n_tokens.cast("bigint").alias("n_tokens")
     numbered = number_turns(turns.select("conv_id", "turn", *measured), ["content"], segment)
     rooted = numbered.unionByName(conv_ids, allowMissingColumns=True)
     hashed = F.sha2(F.concat_ws(":", "depth", F.hex("content")), 256)
@@ -230,3 +233,16 @@ def prefix_trie(
         *("n_convs", "n_children", "n_tokens", "n_leaves", "saved_tokens"),
     )
     return PrefixTrie(described, ends.drop("n_leaves"))
+
+
+def with_turn_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` of each node's last turn, from the turns that made the trie.
+
+    The result holds every shared beginning once, which is the corpus to train on. Both are null at
+    the root, and empty where the turn's were null. No nodes give no rows.
+    """
+    spoken = (whole_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", "turn", *spoken, _content().alias("content"))
+    place = F.struct("conv_id", "depth").alias("place")
+    texts = number_turns(rows, ["content"]).select(place, "role", "text")
+    return nodes.select("*", place).join(texts, "place", "left").drop("place")

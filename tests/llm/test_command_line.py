@@ -4,6 +4,7 @@ import pytest
 
 from examtally.llm.__main__ import main
 from tests.llm.corpus import bag, documents
+from tests.llm.test_prefix_trie import turns_table
 
 
 @pytest.fixture(scope="module")
@@ -14,6 +15,8 @@ def data(spark, tmp_path_factory):
     page = [(1, "https://example.org/a/", "<p>")]
     pages = spark.createDataFrame(page, "page_id long, url string, html string")
     pages.write.parquet(str(folder / "pages.parquet"))
+    # The chat is made up too.
+    turns_table(spark, [(1, 0, "user", "Hi")]).write.parquet(str(folder / "conversations.parquet"))
     (folder / "blocked.txt").write_text("http://www.example.org/a\n")
     (folder / "recipe.json").write_text('{"total_tokens": 3, "weights": {"lang": {"en": 2}}}')
     return folder
@@ -29,6 +32,7 @@ def data(spark, tmp_path_factory):
         (["mix", "--recipe", "{}/recipe.json"], "count(text)", 3),
         (["redact", "--ledger", "{}/ledger"], "text", "[REDACTED]"),
         (["judge-urls", "--blocklist", "{}/blocked.txt"], "verdict", "block"),
+        (["merge-prefixes"], "max(text)", "Hi"),
         (["match-tokens"], "max(n_docs)", 1),
         (["archive", "--output", "{}/archive"], "payload_bytes", 3),
         (["tokenize", "--output", "{}/tokens"], "n_tokens", 6),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from examtally.llm import prefix_trie as module
 from examtally.llm.id_lists import digest_ids
-from examtally.llm.prefix_trie import prefix_trie
+from examtally.llm.prefix_trie import prefix_trie, with_turn_texts
 from examtally.llm.queries import describe_trie
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
@@ -121,6 +121,21 @@ def test_tied_turns_are_ordered_alike_and_tokens_can_be_counted_otherwise(spark)
     assert (root.parent, root.n_leaves, root.saved_tokens) == (None, 1, 3)
 
 
+def test_every_conversation_can_be_read_back_from_the_tree(spark):
+    chats = random_chats(30) | {None: [("user", "no id"), ("assistant", "still kept")]}
+    turns = chats_table(spark, chats)
+    trie = prefix_trie(turns)
+    nodes = {row.node: row for row in with_turn_texts(trie.nodes, turns).collect()}
+
+    def spelled(row) -> list[tuple]:
+        return [*spelled(nodes[row.parent]), (row.role, row.text)] if row.parent else []
+
+    assert {end.conv_id: spelled(nodes[end.node]) for end in trie.ends.collect()} == chats
+    saved = max(row.saved_tokens for row in nodes.values())
+    spoken = sum(len(text) for chat in chats.values() for _, text in chat)
+    assert sum(len(row.text or "") for row in nodes.values()) == spoken - saved
+
+
 def test_only_blocks_with_siblings_are_refined(spark, monkeypatch):
     def record(groups, measures, refine=module._refine):
         seen.append(bag(groups.select("first_depth", "diverges")))

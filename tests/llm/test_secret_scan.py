@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from examtally.llm import secret_scan
 from examtally.llm.secret_scan import GENERIC_RULES, RULES, Rule, SecretLedger
 from examtally.llm.spans import as_text
 from tests.llm.corpus import ODD_TEXTS, bag, documents
@@ -80,6 +81,19 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, folder):
     ]
 
 
+def test_a_later_run_fetches_its_texts_in_one_pass(spark, folder, tmp_path, monkeypatch, plan_of):
+    def record(texts, rules, scan_blobs=secret_scan._scan_blobs):
+        fetched.append((plan_of(texts).count("/corpus]"), texts.count()))
+        return scan_blobs(texts, rules)
+
+    documents(spark, [(n, f"text {n}") for n in range(20)]).write.parquet(str(tmp_path / "corpus"))
+    docs, fetched = spark.read.parquet(str(tmp_path / "corpus")), []
+    SecretLedger(spark, folder).scan(docs.where("doc_id > 0"))
+    monkeypatch.setattr(secret_scan, "_scan_blobs", record)
+    SecretLedger(spark, folder).scan(docs)
+    assert fetched == [(1, 1)]
+
+
 def test_entries_that_were_written_twice_count_once(spark, folder):
     ledger, docs = SecretLedger(spark, folder), documents(spark, [(1, TEXTS[0])])
     ledger.scan(docs)
