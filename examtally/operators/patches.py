@@ -15,13 +15,15 @@ from examtally.domain import (
     SCHOOL_KEY,
 )
 from examtally.operators.dedupe import first_per_key
-from examtally.operators.skew import salted_join
 
 ENTRY_ORDER = ("entry_id",)
 
 # Where a school's row came from. When several rows claim one code, the earlier origin wins.
 LISTED, REMAPPED, ADDED = ORIGINS = ("registry", "remapped", "added")
 
+# What tells apart the claims to one code.
+_CLAIM = ("origin", "position", "patch_id")
+
 
 def first_entries(entries: DataFrame, order: Sequence[str] = ENTRY_ORDER) -> DataFrame:
     """The first registry entry of each school code and year."""
@@ -146,15 +148,15 @@ def amend_claims(claims: DataFrame, remaps: DataFrame, extra_schools: DataFrame)
     """Every listed and hand-kept school under the code that it claims after further patches.
 
     A claim remembers its ``listed_id`` and the ``patch_id`` that gave it its code, so patches may
-    come in any number of lots, in any order and repeatedly. Those claims that get their code are
-    marked ``is_chosen``, and are the rows that :func:`patch_registry` gives for all the patches.
+    come in any number of lots, in any order and repeatedly.
     """
     origin, school = F.col("origin"), ["exam_year", "school_id", *SCHOOL_ATTRIBUTES]
-    remap = ["patch_id", "exam_year", "listed_id", "school_id"]
-    offered = remaps.select("remap_id", "exam_year", "old_id", "new_id").toDF(*remap)
-    codes = _with_later(claims.where(origin == REMAPPED).select(remap), offered, remap[1:3])
+    listing = ["listed_id", "exam_year"]
+    remap = ["patch_id", *listing, "school_id"]
+    offered = remaps.select("remap_id", "old_id", "exam_year", "new_id").toDF(*remap)
+    codes = _with_later(claims.where(origin == REMAPPED).select(remap), offered, listing)
     listed = claims.where(origin != ADDED).drop("school_id", "patch_id")
-    listed = listed.join(codes, remap[1:3], "left").withColumns(
+    listed = listed.join(codes, listing, "left").withColumns(
         {
             "school_id": F.coalesce("school_id", "listed_id"),
             "origin": F.when(F.isnull("school_id"), LISTED).otherwise(REMAPPED),
@@ -163,21 +165,20 @@ def amend_claims(claims: DataFrame, remaps: DataFrame, extra_schools: DataFrame)
     typed_in = extra_schools.select(*school, F.col("extra_id").alias("patch_id"))
     added = claims.where(origin == ADDED).select(typed_in.columns)
     added = _with_later(added, typed_in, ["patch_id", *SCHOOL_KEY])
+    return append_schools(listed.select(*school, "listed_id", *_CLAIM), added)
+
 
-    columns = [*school, "origin", "listed_id", "position", "patch_id"]
-    rank = F.struct(_preference().alias("origin"), "position", "patch_id")
-    ranked = append_schools(listed.select(columns), added).withColumn("rank", rank)
-    best = ranked.groupBy(*SCHOOL_KEY).agg(F.min("rank").alias("best"))
-    marked = salted_join(ranked, best, SCHOOL_KEY, spread_by=["rank"])
-    return marked.select(*columns, (F.col("rank") == F.col("best")).alias("is_chosen"))
+def _chosen_claims(claims: DataFrame) -> DataFrame:
+    return first_per_key(claims, SCHOOL_KEY, [_preference(), "position", "patch_id"])
 
 
 def chosen_schools(claims: DataFrame) -> DataFrame:
-    """The patched registry that the claims amount to."""
-    return claims.where("is_chosen").select("exam_year", "school_id", *SCHOOL_ATTRIBUTES)
+    """The schools that get their code: what :func:`patch_registry` gives for all the patches."""
+    return _chosen_claims(claims).select("exam_year", "school_id", *SCHOOL_ATTRIBUTES)
 
 
 def losing_claims(claims: DataFrame) -> DataFrame:
     """The remapped and added schools whose code another school has, with a ``reason``."""
-    lost = claims.where(~F.col("is_chosen")).drop("position", "is_chosen")
+    named = claims.withColumn("claim", F.struct(*SCHOOL_KEY, *_CLAIM))
+    lost = named.join(_chosen_claims(named), "claim", "left_anti").drop("claim", "position")
     return lost.withColumn("reason", F.lit("code_taken"))

@@ -67,15 +67,12 @@ def stage_registry(
     Returns the years whose registry lists a school code. Hand-kept schools do not count for that.
     """
     inputs = [only_years(rows, years) for rows in (entries, remaps, extra_schools)]
-
-    def store_claims() -> None:
-        load.claims.replace(amend_claims(listed_claims(inputs[0], order), *inputs[1:]), years)
-        store_patched(load, chosen_schools(load.claims.read()), years)
-
+    claims = amend_claims(listed_claims(inputs[0], order), *inputs[1:])
     return run_together(
         warehouse.spark,
         lambda: list_years(inputs[0].where(F.col("school_id").isNotNull())),
-        store_claims,
+        lambda: load.claims.replace(claims, years),
+        lambda: store_patched(load, chosen_schools(claims), years),
         lambda: warehouse.quarantine("entries").record(rejected_entries(*inputs, order), years),
     )[0]
 

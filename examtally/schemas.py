@@ -45,10 +45,7 @@ CHART_SELECTIONS = "selection_id bigint, exam_year int, metric string, entity_id
 CANDIDATES = f"{_CANDIDATE}, grade {MARK}, is_present boolean, {typed(PAPER_FIELDS, MARK)}"
 TAGGED_CANDIDATES = f"{CANDIDATES}, area string"
 PATCHED_REGISTRY = _SCHOOL
-CLAIMS = (
-    f"{_SCHOOL}, origin string, listed_id bigint, position array<string>, patch_id bigint, "
-    "is_chosen boolean"
-)
+CLAIMS = f"{_SCHOOL}, listed_id bigint, origin string, position array<string>, patch_id bigint"
 SCHOOLS = f"{_SCHOOL}, present bigint, absent bigint"
 STATISTICS = f"present bigint, absent bigint, {typed(GRADE_FIELDS, MARK)}"
 REPORT = (

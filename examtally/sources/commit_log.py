@@ -23,7 +23,7 @@ BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.examtally.keyBuckets", 16
 # So many keys are handed to Parquet's page index, and pages are cut short to suit it. A larger
 # batch scans its partitions.
 _MAX_PUSHED_KEYS = 1000
-_SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
+_SHORT_PAGES = {"parquet.page.row.count.limit": "128"}
 
 
 def key_buckets(spark: SparkSession, key: str) -> dict[str, str]:

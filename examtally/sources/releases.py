@@ -128,7 +128,8 @@ class Releases:
         """
         accepted = [draft for draft in drafts if draft.files or allow_empty]
         for draft in accepted:
-            kept = [draft.folder, *self._kept_folders(draft.exam_year)][: self.keep]
+            others = [it for it in self._kept_folders(draft.exam_year) if it != draft.folder]
+            kept = [draft.folder, *others][: self.keep]
             self._write_manifest(f"{draft.folder}/{_OWN_MANIFEST}", draft)
             self._write_manifest(f"{draft.exam_year}/{MANIFEST}", replace(draft, earlier=kept[1:]))
         if self.keep is not None:

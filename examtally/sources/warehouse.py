@@ -185,7 +185,10 @@ class Warehouse:
         return Load(self.spark, self._loads.begin(), self.keep)
 
     def commit(self, load: Load, years: Sequence[int]) -> None:
-        """Switch the given years of all base tables over to a load, each year in one step."""
+        """Switch the given years of all base tables over to a load, each year in one step.
+
+        Any other year that the load has written counts as refused.
+        """
         self._loads.commit(load.folder, years)
         if self.keep is not None:
             for folder in self._surplus_loads():

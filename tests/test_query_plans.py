@@ -33,11 +33,15 @@ def test_the_main_report_is_one_distributed_pass(spark, dirty, warehouse, plan_o
     assert "ReadSchema: struct<county:string,school_id:bigint,grade:decimal(4,2)>" in scan
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_all_six_groupings_share_one_scan_and_one_join(warehouse, plan_of, configure, threshold):
-    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
-    plan = plan_of(hierarchy_counts(warehouse.candidates.read(), warehouse.schools.read()))
-    assert [plan.count(it) for it in ("/candidates]", "Join ", "inline(")] == [1, 1, 1]
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_all_six_groupings_share_one_scan_and_one_join(spark, dirty, warehouse, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    tables = warehouse.candidates.read(), warehouse.schools.read()
+    report = entity_report(*tables, dirty.counties, year_table(spark, dirty.years))
+    for rows in (hierarchy_counts(*tables), report):
+        rows.collect()
+        executed = rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        assert [executed.count(it) for it in ("/candidates]", ", Inner", "inline(")] == [1, 1, 1]
 
 
 def test_copies_of_a_record_are_dropped_before_the_shuffle(dirty, plan_of):

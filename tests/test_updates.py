@@ -222,4 +222,4 @@ def test_a_hundred_updates_read_about_as_much_from_a_tenfold_state(spark, tmp_pa
         near = store.lists.read_near(people(100))
         assert {*rows_of(near, "candidate_id")} >= {*rows_of(people(100), "candidate_id")}
         read.append(rows_scanned(near))
-    assert read[1] <= 100 * 256 and read[1] < 1.3 * read[0]
+    assert read[1] <= 100 * 128 and read[1] < 1.3 * read[0]
