@@ -20,9 +20,6 @@ from examtally.operators.skew import salted_join
 # So many pairs take about 60 MB as a broadcast. More are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 1_000_000
 
-# Words are aligned once per part, so parts are larger than usual.
-_PART_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class Alignment:
@@ -89,9 +86,7 @@ def align_tokenizers(
     columns are ignored.
     """
     shared = share_vocabularies(docs.sparkSession, vocabulary_a, vocabulary_b)
-    aligned = map_texts(
-        "text", lambda part: shared_aligner(shared).align(part), f"struct<{ALIGNED}>", _PART_BYTES
-    )
+    aligned = map_texts("text", lambda it: shared_aligner(shared).align(it), f"struct<{ALIGNED}>")
     distinct = docs.groupBy(whole_text().alias("text")).agg(F.count("*").alias("copies"))
     texts = distinct.select(blob_of_text(), "copies", aligned.alias("aligned"))
     texts = texts.select("blob", "copies", "aligned.*")

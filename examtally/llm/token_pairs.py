@@ -32,7 +32,7 @@ ALIGNED = (
 _COUNTS = ("n_a", "n_b", "n_groups")
 
 # Bounds what a worker remembers of the words that it has aligned.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 _PROBE = "It's  déjà vu, in the\tend:\r\n\n (naïve) 12 345 of a.b 😀  "
 
