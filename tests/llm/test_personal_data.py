@@ -174,7 +174,7 @@ def test_planted_identifiers_are_found_and_ordinary_numbers_are_not(spark, mediu
     cues = ("reach me at", "my handle:", "customer")
     seeds = [around(f"{draw.choice(cues)} user{n}@example.org") for n in range(600)]
     seeds += [around(f"{draw.choice(['the', 'of', '|'])} 10.0.0.{n}") for n in range(200)]
-    planted = [around(f"{draw.choice(cues)} {'K-' * (n > 45)}{70_000 + n}") for n in range(90)]
+    planted = [around(f"{draw.choice(cues)} {'K-' * (n % 2)}{70_000 + n}") for n in range(90)]
     ordinary = ["a town of 125000 people, founded in 1999-04-01", "price: 125000 euros"]
     ordinary += [around(f"{draw.choice(['the', 'of', 'costs'])} {70_000 + n}") for n in range(30)]
     texts = dict(enumerate([*planted, *ordinary, *seeds], 10**9))
