@@ -3,7 +3,7 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Object stores have this capability, and show a file only once it is complete.
 _SHOWS_FILES_WHOLE = "fs.capability.outputstream.abortable"
 
+# So many files or folders are asked for one by one. Spark lists more than that in parallel.
+_MAX_LISTED_IN_TURN = 32
+
 # The folders that this process has named for itself. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
@@ -50,21 +53,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The bytes of each file under a folder by its relative path, but for those Spark hides."""
+    """The bytes of each file under a folder by its relative path, but for empty or hidden ones."""
     file_system, location = _resolve(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else ()
+    if len(statuses) > _MAX_LISTED_IN_TURN:
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        root = f"{file_system.makeQualified(location).toString()}/"
+        listed = files.select("path", "length").collect()
+        return {path.removeprefix(root): size for path, size in listed}
     sizes = {}
-    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+    for status in statuses:
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
             continue
-        if status.isFile():
-            sizes[name] = status.getLen()
-        else:
-            inside = file_sizes(spark, f"{folder}/{name}")
-            sizes |= {f"{name}/{path}": size for path, size in inside.items()}
+        if not status.isFile():
+            sizes |= file_sizes_within(spark, folder, [name])
+        elif size := status.getLen():
+            sizes[name] = size
     return sizes
 
 
+def file_sizes_within(spark: SparkSession, folder: str, parts: Collection[str]) -> dict[str, int]:
+    """As :func:`file_sizes`, for some subfolders. A few of them cost a few listings."""
+    if len(parts) > _MAX_LISTED_IN_TURN:
+        everything, wanted = file_sizes(spark, folder).items(), {*parts}
+        return {path: size for path, size in everything if path.partition("/")[0] in wanted}
+    inside = ((part, file_sizes(spark, f"{folder}/{part}")) for part in parts)
+    return {f"{part}/{path}": size for part, sizes in inside for path, size in sizes.items()}
+
+
 def _resolve_unchecked(spark: SparkSession, path: str):
     """On local disks Hadoop keeps a checksum in a second file, which no swap could include."""
     file_system, location = _resolve(spark, path)

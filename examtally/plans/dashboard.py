@@ -6,7 +6,7 @@ from examtally.operators import series
 from examtally.operators.reports import county_report
 from examtally.operators.years import distinct_years
 from examtally.plans.exam_data import ExamData
-from examtally.plans.exports import export_report, exported_charts
+from examtally.plans.exports import export_report, exported_charts, exported_selections
 from examtally.plans.reporting import reported_warehouse
 
 
@@ -29,6 +29,14 @@ def run_select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.answer_selections(data.selections, data.report())
 
 
+def run_selections_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from the published export, through the files that the selections need."""
+    data = ExamData(spark, data_dir)
+    warehouse = reported_warehouse(data)
+    export_report(warehouse, data.years)
+    return exported_selections(warehouse, data.selections)
+
+
 def run_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean grade of every entity, as a chart series."""
     return series.metric_series(ExamData(spark, data_dir).report())

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examtally.domain import DEFAULT_ENTITIES
+from examtally.folders import materialize
 from examtally.operators.entities import shadowed_entities
-from examtally.operators.series import dashboard_charts
+from examtally.operators.series import answer_selections, dashboard_charts
 from examtally.operators.years import by_year, year_table
 from examtally.schemas import MARK_TOTAL
 from examtally.session import run_together
@@ -51,6 +52,14 @@ def exported_charts(
     return dashboard_charts(with_report_names(warehouse.export.read(years, ids)), ids)
 
 
+def exported_selections(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """Answer saved selections from the export, opening only the files that their ids lead to."""
+    wanted = selections.select("exam_year", F.explode("entity_ids").alias("entity_id"))
+    # Spark cannot tell the size of parsed files, and needs it to choose the join.
+    entities = materialize(with_report_names(warehouse.export.read_near(wanted)), "entities")
+    return answer_selections(selections, entities)
+
+
 def unexported_years(warehouse: Warehouse, years: Sequence[int]) -> list[int]:
     """Those reported years whose export is missing, damaged or made from another report."""
     exported = {year: warehouse.export.releases.about(year) or {} for year in years}
@@ -59,9 +68,8 @@ def unexported_years(warehouse: Warehouse, years: Sequence[int]) -> list[int]:
 
 
 def damaged_exports(warehouse: Warehouse) -> list[int]:
-    """The years whose visible export does not match its manifest."""
-    releases = warehouse.export.releases
-    return [year for year in releases.years() if releases.about(year) is None]
+    """The years whose visible export does not match its manifest. Every file is read."""
+    return sorted(warehouse.export.damage(warehouse.export.releases.years()))
 
 
 def export_status(warehouse: Warehouse) -> DataFrame:

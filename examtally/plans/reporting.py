@@ -68,8 +68,10 @@ def rebuild_outdated(
         if (outdated := warehouse.outdated(table, sorted(wanted[table])))
     )
     run_together(warehouse.spark, *due)
-    if behind := unexported_years(warehouse, exported):
-        export_report(warehouse, behind, label)
+    behind = unexported_years(warehouse, exported)
+    altered = warehouse.export.damage([year for year in exported if year not in behind])
+    if behind or altered:
+        export_report(warehouse, [*behind, *altered], label)
 
 
 def reported_warehouse(data: ExamData) -> Warehouse:

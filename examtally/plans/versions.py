@@ -1,5 +1,6 @@
 """What a store keeps besides its present state: earlier loads and earlier reports."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,9 +12,11 @@ from examtally.operators.entities import ENTITY
 from examtally.operators.reports import REPORT_COLUMNS, SAME
 from examtally.operators.years import by_year, year_table
 from examtally.plans.exam_data import ExamData
-from examtally.plans.refresh import refresh_tables, refreshable_warehouse
+from examtally.plans.exports import export_report
+from examtally.plans.refresh import refresh_report, refresh_tables, refreshable_warehouse
 from examtally.plans.reporting import build_report, rebuild_outdated
 from examtally.sources.released_table import ReleasedTable
+from examtally.sources.report_json import DASHBOARD_NAMES, ReportExport
 from examtally.sources.warehouse import Load, Warehouse
 
 _KEPT_LOAD = (
@@ -71,6 +74,29 @@ def report_versions(report: ReleasedTable) -> DataFrame:
     )
 
 
+def export_errata(export: ReportExport, years: Sequence[int]) -> DataFrame:
+    """Every figure that the years' visible release changed, for readers who quoted the one before.
+
+    A row has an entity, its ``change`` (``added``, ``changed`` or ``removed``), one ``field`` under
+    the dashboard's name, and its ``old_value`` and ``new_value`` as text. A year that keeps a
+    single release has no errata. Only files whose digests differ are read.
+    """
+    key, fields = ["entity_id", "exam_year"], list(DASHBOARD_NAMES.values())
+    values = F.array(*(F.col(field).cast("string") for field in fields))
+    before, after = export.read_changed(years)
+    both = before.select(*key, values.alias("old")).join(
+        after.select(*key, values.alias("new")), key, "full"
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    each_field = F.posexplode(F.lit(fields)).alias("place", "field")
+    figures = both.where(~F.equal_null("old", "new")).select("*", each_field)
+    return figures.select(
+        *("exam_year", "entity_id", change.alias("change"), "field"),
+        F.get("old", "place").alias("old_value"),
+        F.get("new", "place").alias("new_value"),
+    ).where(~F.equal_null("old_value", "new_value"))
+
+
 def run_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity as first published and as republished after the feed, from the kept releases."""
     data = ExamData(spark, data_dir)
@@ -78,3 +104,13 @@ def run_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     build_report(warehouse, data.counties, data.years)
     refresh_tables(warehouse, data.updates, data.counties, years)
     return report_versions(warehouse.report)
+
+
+def run_export_errata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported figure that the feed changed, with its first and its republished value."""
+    data = ExamData(spark, data_dir)
+    warehouse, years = refreshable_warehouse(data)
+    build_report(warehouse, data.counties, data.years)
+    export_report(warehouse, data.years)
+    refresh_report(warehouse, data.updates, data.counties, years)
+    return export_errata(warehouse.export, data.years)

@@ -8,14 +8,22 @@ Wherever it stops, a reader finds either the old release or the new one.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from examtally.errors import DamagedReleaseError, DataError, EmptyDeliveryError
-from examtally.folders import exists, file_sizes, list_names, read_text, remove_own, swap_text
+from examtally.folders import (
+    exists,
+    file_sizes,
+    file_sizes_within,
+    list_names,
+    read_text,
+    remove_own,
+    swap_text,
+)
 from examtally.sources.runs import begin_run
 from examtally.sources.year_table import stored_years, year_folder
 
@@ -89,15 +97,19 @@ class Releases:
         visible = self.visible(year)
         return [visible.folder, *visible.earlier][: self.keep] if visible else []
 
-    def damage(self, release: Release) -> list[str]:
-        """The files that are missing, unlisted, or of another size than the manifest says."""
-        found = file_sizes(self.spark, f"{self.path}/{release.folder}").items()
+    def damage(self, release: Release, parts: Collection[str] | None = None) -> list[str]:
+        """The files that are missing, unlisted, or of another size than the manifest says.
+
+        If the release was cut down to the files of some subfolders, ``parts`` names those.
+        """
+        place = self.spark, f"{self.path}/{release.folder}"
+        found = file_sizes(*place) if parts is None else file_sizes_within(*place, parts)
         listed = {(file["name"], file["bytes"]) for file in release.files}
-        return sorted({name for name, _ in listed ^ found})
+        return sorted({name for name, _ in listed ^ found.items()})
 
-    def checked(self, release: Release) -> Release:
+    def checked(self, release: Release, parts: Collection[str] | None = None) -> Release:
         """The release itself, unless it is damaged. That raises :class:`DamagedReleaseError`."""
-        if names := self.damage(release):
+        if names := self.damage(release, parts):
             raise DamagedReleaseError(
                 f"{self.path}/{release.folder} does not match its manifest in "
                 f"{len(names)} file(s), such as {names[0]}"
@@ -140,9 +152,13 @@ class Releases:
         if stored := [year for year in passed_over if self.visible(year)]:
             raise EmptyDeliveryError(f"no rows came for {stored}; {self.path} keeps the old ones")
 
-    def roll_back(self, year: int) -> Release:
-        """Withdraw the year's visible release in favour of the newest whole one before it."""
-        whole = [release for release in self.kept(year)[1:] if not self.damage(release)]
+    def roll_back(self, year: int, damage: Callable[[Release], list[str]] | None = None) -> Release:
+        """Withdraw the year's visible release in favour of the newest whole one before it.
+
+        A stricter test may be given in place of :meth:`damage`.
+        """
+        damage = damage or self.damage
+        whole = [release for release in self.kept(year)[1:] if not damage(release)]
         if not whole:
             raise DataError(f"{self.path} keeps no earlier whole release of {year}")
         restored = replace(whole[0], earlier=[release.folder for release in whole[1:]])

@@ -2,11 +2,13 @@
 
 A reader fetches ``<year>/manifest.json``. An entity is in the file whose ``shard`` is the CRC-32 of
 its id in UTF-8, modulo ``shards``, so a few entities cost a few files however large the year is.
+The manifest also has each file's ``sha256``. Equal entities give equal bytes, so that digest tells
+both whether a file is intact and whether it differs from that of another release.
 """
 
 import re
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -40,12 +42,13 @@ ENTITIES_PER_FILE = 20_000
 
 _FILE = ("exam_year", "shard")
 _SHARD_IN_PATH = r"shard=(\d+)/[^/]*$"
-_TEXTS = "exam_year int, listed bigint, value string"
+_TEXTS = "exam_year int, shard int, listed bigint, is_intact boolean, value string"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 # A damaged export must fail its reader, not look like a smaller report.
 _STRICT = {"mode": "FAILFAST"}
 _MISCOUNTED = "an exported file does not hold as many entities as its manifest lists"
+_ALTERED = "an exported file does not have the digest that its manifest lists"
 
 
 def shard_of(entity_id: str, shards: int) -> int:
@@ -53,6 +56,11 @@ def shard_of(entity_id: str, shards: int) -> int:
     return zlib.crc32(entity_id.encode()) % shards
 
 
+def _shards(release: Release) -> int:
+    """An empty release, or one whose manifest is garbled, still has a place for every id."""
+    return release.about.get("shards") or 1
+
+
 def _fields() -> list[Column]:
     return [F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()]
 
@@ -64,18 +72,20 @@ def _record_type() -> StructType:
     )
 
 
-def _as_json(entities: DataFrame, keyed: bool) -> DataFrame:
-    """The ``value`` of each line, with the lines of a file in one task."""
-    if not keyed:
-        line = F.to_json(F.struct("entity_id", *_fields()), _KEEP_NULLS)
-        return entities.select(*_FILE, line.alias("value")).repartition(*_FILE)
-    members = F.sort_array(F.collect_list(F.struct("entity_id", F.struct(*_fields()))))
-    document = F.to_json(F.map_from_entries(members), _KEEP_NULLS)
-    return entities.groupBy(*_FILE).agg(document.alias("value"))
+def _as_files(entities: DataFrame, keyed: bool) -> DataFrame:
+    """Each file's number of ``entities`` and its text, the ``value``, in the order of their ids."""
+    if keyed:
+        member = F.struct("entity_id", F.struct(*_fields()))
+        text = F.to_json(F.map_from_entries("members"), _KEEP_NULLS)
+    else:
+        member = F.struct("entity_id", *_fields())
+        text = F.array_join(F.transform("members", lambda one: F.to_json(one, _KEEP_NULLS)), "\n")
+    files = entities.groupBy(*_FILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    return files.select(*_FILE, F.size("members").alias("entities"), text.alias("value"))
 
 
 def _parse(texts: DataFrame, keyed: bool) -> DataFrame:
-    """The entities of whole files, each of which must have as many as are ``listed``."""
+    """The entities of whole files, each of which must be intact and have as many as ``listed``."""
     if keyed:
         parsed = F.from_json("value", MapType(StringType(), _record_type()), _STRICT)
     else:
@@ -83,7 +93,8 @@ def _parse(texts: DataFrame, keyed: bool) -> DataFrame:
         lines = F.array_remove(F.split("value", "\n"), "")
         parsed = F.transform(lines, lambda line: F.from_json(line, line_type, _STRICT))
     is_complete = F.size("parsed") == F.col("listed")
-    entities = F.when(is_complete, F.col("parsed")).otherwise(F.raise_error(_MISCOUNTED))
+    intact = F.when(F.col("is_intact"), F.col("parsed")).otherwise(F.raise_error(_ALTERED))
+    entities = F.when(is_complete, intact).otherwise(F.raise_error(_MISCOUNTED))
     files = texts.withColumn("parsed", parsed)
     if not keyed:
         return files.select("exam_year", F.inline(entities))
@@ -109,14 +120,16 @@ class ReportExport:
         needed = F.ceil(F.count("*") / entities_per_file)
         shards = dict(report.groupBy("exam_year").agg(needed).collect())
         placed = report.withColumn("shard", F.crc32("entity_id") % by_year(shards))
-        writer = _as_json(addressable_entities(placed), keyed).write.partitionBy(*_FILE)
-        sizes = placed.groupBy(*_FILE).agg(F.count_distinct("entity_id"))
-        counted, _ = run_together(report.sparkSession, sizes.collect, lambda: writer.text(run))
-        entities = {(year, shard): count for year, shard, count in counted}
+        files = _as_files(addressable_entities(placed), keyed)
+        writer = files.drop("entities").write.partitionBy(*_FILE)
+        # Taken from the report and not from the files, so that a faulty write is noticed too.
+        summary = files.select(*_FILE, "entities", F.sha2(F.concat("value", F.lit("\n")), 256))
+        rows, _ = run_together(report.sparkSession, summary.collect, lambda: writer.text(run))
+        contents = {(year, shard): {"entities": n, "sha256": it} for year, shard, n, it in rows}
 
         def described(year: int, file: Mapping[str, Any]) -> dict[str, Any]:
             shard = int(re.search(_SHARD_IN_PATH, file["name"])[1])
-            return {**file, "shard": shard, "entities": entities[year, shard]}
+            return {**file, "shard": shard, **contents[year, shard]}
 
         drafts = []
         for year, about in notes.items():
@@ -125,35 +138,108 @@ class ReportExport:
             drafts.append(replace(draft, files=[described(year, file) for file in draft.files]))
         return drafts
 
-    def _texts(self, release: Release, ids: Sequence[str] | None) -> DataFrame:
-        """The files of a release that may hold the ids, each as one row."""
-        spark, shards = self.releases.spark, release.about["shards"]
-        wanted = range(shards) if ids is None else {shard_of(each, shards) for each in ids}
-        files = [file for file in release.files if file["shard"] in wanted]
-        if not files:
-            return empty_table(spark, _TEXTS)
-        paths = [f"{self.releases.path}/{release.folder}/{file['name']}" for file in files]
-        counts = F.str_to_map(F.lit(",".join(f"{it['shard']}:{it['entities']}" for it in files)))
-        listed = counts[F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1)].cast("bigint")
-        year = F.lit(release.exam_year).alias("exam_year")
-        return spark.read.text(paths, wholetext=True).select(year, listed.alias("listed"), "value")
+    def _visible(self, years: Sequence[int]) -> list[Release]:
+        visible = {year: self.releases.visible(year) for year in years}
+        if missing := [year for year, release in visible.items() if release is None]:
+            raise DataError(f"{self.releases.path} has no export of {missing}")
+        return list(visible.values())
+
+    def _checked(self, release: Release, shards: Collection[int]) -> Release:
+        """The release with just the files of some shards. No other shard's folder is listed."""
+        if not release.about:
+            return self.releases.checked(release)
+        part = replace(release, files=[file for file in release.files if file["shard"] in shards])
+        return self.releases.checked(part, [f"shard={shard}" for shard in shards])
+
+    def _texts(self, releases: Iterable[Release], **options) -> DataFrame:
+        """Each file of the releases as one row, held against what its manifest says of it."""
+        spark = self.releases.spark
+        shard = F.regexp_extract("_metadata.file_path", _SHARD_IN_PATH, 1)
+
+        def noted(release: Release, field: str) -> Column:
+            pairs = (f"{file['shard']}:{file[field]}" for file in release.files if field in file)
+            return F.str_to_map(F.lit(",".join(pairs)))[shard]
+
+        def scan(release: Release) -> DataFrame:
+            paths = [f"{self.releases.path}/{release.folder}/{it['name']}" for it in release.files]
+            is_intact = F.coalesce(F.sha2("value", 256) == noted(release, "sha256"), F.lit(True))
+            listed = noted(release, "entities").cast("bigint")
+            columns = F.lit(release.exam_year), shard.cast("int"), listed, is_intact, "value"
+            return spark.read.options(**options).text(paths, wholetext=True).select(*columns)
+
+        scans = (scan(release) for release in releases if release.files)
+        return reduce(DataFrame.union, scans, empty_table(spark, _TEXTS))
+
+    def _entities(self, releases: Sequence[Release]) -> DataFrame:
+        parts = (
+            _parse(self._texts(it for it in releases if it.about["keyed"] == keyed), keyed)
+            for keyed in {release.about["keyed"] for release in releases} or {True}
+        )
+        return reduce(DataFrame.union, parts)
 
     def read(self, years: Sequence[int], ids: Sequence[str] | None = None) -> DataFrame:
         """One row per exported entity, or per entity of ``ids``, under the dashboard's names.
 
-        Only the files that can hold the ids are opened. A year that was never exported raises,
-        and so does one whose files or entities are not those that its manifest lists.
+        Only the files that can hold the ids are listed and opened. A year that was never exported
+        raises, and so does one in which any of those files is not as its manifest says.
         """
-        visible = {year: self.releases.visible(year) for year in years}
-        if missing := [year for year, release in visible.items() if release is None]:
-            raise DataError(f"{self.releases.path} has no export of {missing}")
-        releases, parts = list(map(self.releases.checked, visible.values())), []
-        for keyed in {release.about["keyed"] for release in releases} or {True}:
-            texts = (self._texts(each, ids) for each in releases if each.about["keyed"] == keyed)
-            nothing = empty_table(self.releases.spark, _TEXTS)
-            parts.append(_parse(reduce(DataFrame.union, texts, nothing), keyed))
-        entities = reduce(DataFrame.union, parts)
-        return entities if ids is None else entities.where(F.col("entity_id").isin(list(ids)))
+        if ids is None:
+            return self._entities(list(map(self.releases.checked, self._visible(years))))
+        parts = [
+            self._checked(release, {shard_of(each, _shards(release)) for each in ids})
+            for release in self._visible(years)
+        ]
+        return self._entities(parts).where(F.col("entity_id").isin(list(ids)))
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """All entities of the files in which a table's ``exam_year`` and ``entity_id`` belong.
+
+        The table may be of any size, as only the numbers of those files are fetched. Null ids and
+        years that were never exported ask for nothing.
+        """
+        visible = {release.exam_year: release for release in self._visible(self.releases.years())}
+        shards = by_year({year: _shards(release) for year, release in visible.items()})
+        asked = only_years(wanted, list(visible)).groupBy("exam_year")
+        needed = asked.agg(F.collect_set(F.crc32("entity_id") % shards)).collect()
+        return self._entities([self._checked(visible[year], {*own}) for year, own in needed])
+
+    def read_changed(self, years: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The entities of the release before the visible one, and of that, where the two differ.
+
+        Files that both have are not opened. A year that keeps a single release gives no rows.
+        """
+
+        def unshared(own: Release, other: Release) -> Release:
+            shared = {file["sha256"] for file in other.files if "sha256" in file}
+            changed = (file for file in own.files if file.get("sha256") not in shared)
+            return self._checked(own, {file.get("shard") for file in changed})
+
+        kept = [self.releases.kept(release.exam_year) for release in self._visible(years)]
+        pairs = [own[:2] for own in kept if len(own) > 1]
+        before = self._entities([unshared(old, new) for new, old in pairs])
+        return before, self._entities([unshared(new, old) for new, old in pairs])
+
+    def _damage(self, releases: Sequence[Release]) -> dict[int, list[str]]:
+        """For releases of different years. Files of the right size are read in one job."""
+        damage = {release.exam_year: {*self.releases.damage(release)} for release in releases}
+        rest = [
+            replace(it, files=[one for one in it.files if one["name"] not in damage[it.exam_year]])
+            for it in releases
+        ]
+        texts = self._texts(rest, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        intact = {*map(tuple, texts.where("is_intact").select(*_FILE).collect())}
+        for release in rest:
+            altered = (it for it in release.files if (release.exam_year, it["shard"]) not in intact)
+            damage[release.exam_year].update(file["name"] for file in altered)
+        return {year: sorted(names) for year, names in damage.items() if names}
+
+    def damage(self, years: Sequence[int]) -> dict[int, list[str]]:
+        """The lost, unlisted, unreadable or altered files of each of the years that has any."""
+        return self._damage(self._visible(years))
+
+    def roll_back(self, year: int) -> Release:
+        """Serve the newest earlier release of a year whose files all have their digests."""
+        return self.releases.roll_back(year, lambda release: self._damage([release]).get(year, []))
 
 
 def write_report_json(

@@ -1,4 +1,6 @@
-"""Making jobs fail at a chosen point."""
+"""Making jobs fail at a chosen point, and harming their files."""
+
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,3 +18,11 @@ def failing_on(rows: DataFrame, condition: Column) -> DataFrame:
 def stop(*_arguments, **_options):
     """Stands in for a step at which the process dies."""
     raise RuntimeError(FAULT)
+
+
+def alter(file: Path, old: str, new: str) -> None:
+    """Change a file's text but not its size, as on a store that keeps no checksums of its own."""
+    text = file.read_text(encoding="utf-8")
+    assert old in text and len(old) == len(new)
+    file.write_text(text.replace(old, new, 1), encoding="utf-8")
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
