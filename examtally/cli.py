@@ -13,10 +13,16 @@ from examtally.models.absence import predict_absence
 from examtally.models.appeal_gain import predict_appeal_gain
 from examtally.models.linkage import link_recoded_schools
 from examtally.models.profiles import cluster_school_profiles
+from examtally.plans.audit import audit_published, faults_of, republish_faulty
 from examtally.plans.backfill import backfill_patches
 from examtally.plans.county_load import CountyStore, partition_by_county
 from examtally.plans.exam_data import ExamData
-from examtally.plans.exports import export_report, export_status, exported_charts
+from examtally.plans.exports import (
+    export_report,
+    export_status,
+    exported_charts,
+    exported_selections,
+)
 from examtally.plans.extracts import extract_scope, store_area_tags
 from examtally.plans.ingest import Delivery, ingest
 from examtally.plans.load import load_tables
@@ -25,7 +31,7 @@ from examtally.plans.publish import publish
 from examtally.plans.refresh import refresh_report
 from examtally.plans.reporting import build_county_report, build_report, rebuild_outdated
 from examtally.plans.strict_load import load_years_strictly
-from examtally.plans.versions import kept_loads, report_versions, restore_load
+from examtally.plans.versions import export_errata, kept_loads, report_versions, restore_load
 from examtally.registry.history import SchoolHistory
 from examtally.session import get_session
 from examtally.sources.hand_kept import scan_code_remaps, scan_counties, scan_extra_schools
@@ -70,6 +76,10 @@ _ARGUMENTS = {
     "--patches": {"required": True, "help": "folder with code_remaps.csv and extra_schools.csv"},
     "--load": {"required": True, "type": int, "help": "a number from the command 'loads'"},
     "--label": {"help": "names this run in the manifests of the export"},
+    "--recompute": {
+        "action": "store_true",
+        "help": "also compute all reports anew, and replace the years that differ",
+    },
     "--keep": {"type": int, "help": "how many versions each year should keep; by default all"},
     "--county": {"help": "county code"},
     "--area": {"help": "URBAN or RURAL"},
@@ -159,11 +169,24 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.output)
     counties = scan_counties(spark, options.counties_in)
     rebuild_outdated(warehouse, counties, warehouse.loaded_years(), options.label)
+    if options.recompute:
+        republish_faulty(warehouse, counties, warehouse.loaded_years(), options.label)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the published rows that a full rebuild would not give. Nothing is changed."""
+    counties = scan_counties(spark, options.counties_in)
+    return faults_of(audit_published(Warehouse(spark, options.output), counties, options.years))
+
+
+def _errata(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the figures in which some years' export differs from the release before it."""
+    return export_errata(Warehouse(spark, options.output).export, options.years)
 
 
 def _roll_back(spark: SparkSession, options: Namespace) -> None:
     """Show the dashboard a year's export from before the current one."""
-    restored = Warehouse(spark, options.output).export.releases.roll_back(options.year)
+    restored = Warehouse(spark, options.output).export.roll_back(options.year)
     print(f"{options.year} is now served from {restored.folder}")
 
 
@@ -206,6 +229,12 @@ def _charts(spark: SparkSession, options: Namespace) -> DataFrame:
     return exported_charts(Warehouse(spark, options.output), options.years, options.entities)
 
 
+def _selections(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer the readers' saved selections from the exported report."""
+    selections = ExamData(spark, options.data).selections
+    return exported_selections(Warehouse(spark, options.output), selections)
+
+
 def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge some years' registries into the stored history of schools."""
     history = SchoolHistory(spark, f"{options.output}/school_history")
@@ -252,7 +281,9 @@ _COMMANDS = {
     "export": (_export, ["--output", "--years", "--label"]),
     "backfill": (_backfill, ["--patches", "--output", "--counties-in", "--save"]),
     "releases": (_releases, ["--output", "--save"]),
-    "repair": (_repair, ["--output", "--counties-in", "--label"]),
+    "audit": (_audit, ["--output", "--years", "--counties-in", "--save"]),
+    "repair": (_repair, ["--output", "--counties-in", "--label", "--recompute"]),
+    "errata": (_errata, ["--output", "--years", "--save"]),
     "roll-back": (_roll_back, ["--output", "--year"]),
     "loads": (_loads, ["--output", "--save"]),
     "restore": (_restore, ["--output", "--year", "--load", "--counties-in"]),
@@ -261,6 +292,7 @@ _COMMANDS = {
     "tag-areas": (_tag_areas, ["--output", "--years"]),
     "extract": (_extract, ["--output", "--year", "--county", "--area", "--save"]),
     "charts": (_charts, ["--output", "--years", "--entities", "--save"]),
+    "selections": (_selections, ["--data", "--output", "--save"]),
     "history": (_history, ["--data", "--output", "--years", "--save"]),
     "count-distinct": (_count_distinct, ["--data", "--output", "--years", "--save"]),
     "fit": (_fit, ["model", "--data", "--model-dir", "--save"]),
