@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examtally.folders import exists, full_uri, materialize
+from examtally.folders import exists, full_uri, materialize, move_own, new_folder, remove_own
 from examtally.llm.batches import Batches, map_to_rows, rows_of
 from examtally.llm.byte_files import read_records, write_records
 from examtally.llm.grammar import Grammar, compress
@@ -134,6 +134,7 @@ class TokenFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self._folder = folder
         self._index_path = f"{folder}/index"
         self._shards_uri = full_uri(spark, f"{folder}/shards")
 
@@ -150,10 +151,14 @@ class TokenFiles:
         A null or empty text is the end id alone, and one longer than a shard gets a shard of its
         own. Every row is written. Null ids come last, and a hash of the text orders rows that
         share an id. An empty table gives an empty index and no file. Other columns are ignored.
+
+        Tasks write to a staging folder. Only the files that the index names are moved from there,
+        so failed attempts leave none behind, and the index is moved last.
         """
         if exists(self.spark, self._index_path):
             raise FileExistsError(f"there are already token files with index {self._index_path}")
-        shared, folder = share_tokenizer(self.spark, vocabulary), self._shards_uri
+        staging = new_folder(f"{self._folder}/_staging")
+        shared, folder = share_tokenizer(self.spark, vocabulary), full_uri(self.spark, staging)
 
         def write_shards(batches: Batches) -> Iterator[tuple]:
             documents = Encoder(*shared.value).encode_documents(batches, end_id)
@@ -165,8 +170,14 @@ class TokenFiles:
         order = F.asc_nulls_last("doc_id"), "tie", "origin"
         rows = docs.select("doc_id", "text", *ties)
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        shards = materialize(map_to_rows(ordered, write_shards, _SHARD), "shards")
-        _with_starts(shards).write.parquet(self._index_path)
+        try:
+            shards = materialize(map_to_rows(ordered, write_shards, _SHARD), "shards")
+            _with_starts(shards).write.parquet(f"{staging}/index")
+            for (name,) in shards.where(F.col("offset") == 0).select("file").collect():
+                move_own(self.spark, f"{staging}/{name}", f"{self._folder}/shards/{name}")
+            move_own(self.spark, f"{staging}/index", self._index_path)
+        finally:
+            remove_own(self.spark, staging)
 
     def index(self) -> DataFrame:
         """One row per shard: where it lies, its documents, its tokens and their ``start``."""

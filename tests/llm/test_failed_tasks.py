@@ -58,6 +58,9 @@ def test_token_files_have_each_document_once(spark, tmp_path):
     stream = b"".join(row.ids for row in files.read_documents().orderBy("start").collect())
     expected = [one for _, text in TEXTS for one in (*token_ids(text), 1)]
     assert np.frombuffer(stream, ID_TYPE).tolist() == expected
+    assert {path.name for path in tmp_path.iterdir()} == {"index", "shards"}
+    indexed = {row.file for row in files.index().collect()}
+    assert {path.name for path in (tmp_path / "shards").iterdir()} == indexed
 
 
 def test_the_ledger_has_each_blob_once(spark, tmp_path):
