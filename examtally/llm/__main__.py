@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "--blocklist": {"help": "text files with one URL per line; by default the crawl's junk pages"},
     "--lines": {"required": True, "help": "folder that keeps the line index from run to run"},
     "--ids": {"required": True, "help": "text files with one doc_id per line"},
+    "--since": {"required": True, "type": int, "help": "the version of the last cleaning"},
     "--output": {"required": True, "help": "new folder for the files and their index"},
     "--records": {"required": True, "help": "folder with the .warc.gz files"},
     "--archive": {"required": True, "help": "folder that holds the index of the records"},
@@ -84,13 +85,18 @@ def _judge_urls(spark: SparkSession, options: Namespace) -> DataFrame:
     return queries.run_url_verdicts(spark, options.data, blocklist)
 
 
+def _as_documents(cleaned: DataFrame) -> DataFrame:
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    names = cleaned.schema["document"].dataType.names
+    return cleaned.select(*(changed.get(it, F.col("document")[it]).alias(it) for it in names))
+
+
 def _drop_shared_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add the documents to a line index, and give them without the lines that others own."""
-    docs = read_documents(spark, options.data)
-    cleaned = LineIndex(spark, options.lines).insert(docs)
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    columns = (changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns)
-    return cleaned.select(*columns)
+    index = LineIndex(spark, options.lines)
+    cleaned = index.insert(read_documents(spark, options.data))
+    print(f"cleaned at version {index.version()}", flush=True)
+    return _as_documents(cleaned)
 
 
 def _forget_lines(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,6 +106,13 @@ def _forget_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return index.handovers()
 
 
+def _clean_again(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Clean just those original documents that have gained or lost a line since a version."""
+    index = LineIndex(spark, options.lines)
+    print(f"cleaned at version {index.version()}", flush=True)
+    return _as_documents(index.clean_again(read_documents(spark, options.data), options.since))
+
+
 def _merge_prefixes(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give the conversations as a tree of turns, in which each shared beginning occurs once."""
     turns = read_conversations(spark, options.data)
@@ -154,6 +167,7 @@ _COMMANDS = {
     "judge-urls": (_judge_urls, ["--data", "--blocklist"]),
     "drop-shared-lines": (_drop_shared_lines, ["--data", "--lines"]),
     "forget-lines": (_forget_lines, ["--ids", "--lines"]),
+    "clean-again": (_clean_again, ["--data", "--lines", "--since"]),
     "merge-prefixes": (_merge_prefixes, ["--data"]),
     "match-tokens": (_match_tokens, ["--data"]),
     "archive": (_archive, ["--data", "--output"]),

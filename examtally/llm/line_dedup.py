@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.folders import materialize
+from examtally.folders import materialize, read_text, swap_text
 from examtally.llm.batches import map_texts
-from examtally.llm.bloom import sparse_left_join
+from examtally.llm.bloom import BlockedBloomFilter, sparse_left_join
 from examtally.llm.cuckoo import SHARD, ShardedFilters
 from examtally.llm.spans import whole_text
 from examtally.operators.skew import salted_join, shuffle_partitions
@@ -74,14 +74,19 @@ class LineIndex:
     """The lines of a changing corpus, in tables under ``folder``. It takes one writer at a time.
 
     Texts are split at line feeds. Lines are equal if they are so without white space at their ends
-    and with A to Z made small, and they count only if ``min_chars`` code points remain, which must
-    be the same from run to run. A line is stored as 128 bits of its SHA-256, its key.
+    and with A to Z made small, and they count only if ``min_chars`` code points remain. An index
+    refuses another number than it was started with. A line's key is 128 bits of its SHA-256.
 
     An insertion or deletion counts once its references are written. If the run stops after that,
     the next call brings the counts and filters up to date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_chars: int = MIN_CHARS):
+        started_with = read_text(spark, f"{folder}/min_chars")
+        if started_with is None:
+            swap_text(spark, f"{folder}/min_chars", str(min_chars))
+        elif int(started_with) != min_chars:
+            raise ValueError(f"{folder} has lines from {started_with} characters, not {min_chars}")
         self.min_chars = min_chars
         self.references = KeyedTable(
             spark,
@@ -128,17 +133,36 @@ class LineIndex:
         self._settle()
         return self._without_repeats(docs, self._read_lines(docs))
 
-    def handovers(self) -> DataFrame:
-        """The lines whose owner the last change replaced: ``key``, ``owner_before`` and ``owner``.
+    def version(self) -> int:
+        """The number of insertions and deletions so far. Note it when you store cleaned texts."""
+        return self.references.next_version()
 
+    def handovers(self, since: int | None = None) -> DataFrame:
+        """Each change of a line's owner, as ``key``, ``owner_before`` and ``owner``.
+
+        They are those ``since`` a :meth:`version`, or by default of the last insertion or deletion.
         Besides those inserted, only these documents read differently when they are cleaned again.
         """
         self._settle()
-        moved = self.counts.appended(since=self.counts.next_version() - 1).where(
+        moved = self.counts.appended(self.version() - 1 if since is None else since).where(
             (F.least("n_docs", "n_before") > 0) & ~F.equal_null("owner", "owner_before")
         )
         return moved.select("key", "owner_before", "owner")
 
+    def clean_again(self, docs: DataFrame, since: int | None = None) -> DataFrame:
+        """As :meth:`clean`, for just those documents that :meth:`handovers` names.
+
+        Putting them in place of their stored texts equals cleaning the whole corpus anew. The other
+        documents are not split, and only those that a Bloom filter lets through are shuffled.
+        """
+        owners = F.explode(F.array("owner_before", "owner")).alias("doc_id")
+        moved = materialize(self.handovers(since).select(owners).distinct(), "moved")
+        origin = F.spark_partition_id().alias("origin")
+        rows = docs.select(F.struct("*").alias("document"), _doc_id(), origin)
+        possible, _ = BlockedBloomFilter(moved, "doc_id").split(rows)
+        due = salted_join(possible, moved, ["doc_id"], "semi", spread_by=["origin"], null_safe=True)
+        return self.clean(materialize(due.select("document"), "due").select("document.*"))
+
     def _read_lines(self, docs: DataFrame) -> DataFrame:
         min_chars = self.min_chars
         keys = map_texts("text", lambda texts: _keys_of_lines(texts, min_chars), "array<binary>")

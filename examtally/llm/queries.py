@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.folders import work_folder
+from examtally.folders import materialize, work_folder
 from examtally.llm.alignment import align_tokenizers
 from examtally.llm.batches import with_small_batches
 from examtally.llm.id_lists import EMPTY_DIGEST, digest_ids
@@ -60,6 +60,11 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/conversations.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements on some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def _summarize_spans(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """A count of each of the kinds and a digest of their spans, and all spans as text."""
     spans = F.col("spans")
@@ -162,13 +167,33 @@ def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _describe_lines(cleaned: DataFrame) -> DataFrame:
+    kept = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("document.doc_id", "n_lines", "n_dropped", kept)
+
+
 @with_small_batches
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the corpus into a new line index, and describe what remains of each document."""
     index = LineIndex(spark, work_folder(spark, "line-index"))
-    return index.insert(read_documents(spark, data_dir)).select(
-        "document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
-    )
+    return _describe_lines(index.insert(read_documents(spark, data_dir)))
+
+
+@with_small_batches
+def run_lines_after_takedown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the toxic documents from the corpus's line index, and describe all others.
+
+    Only the documents that ``regained_lines`` from a deleted one are cleaned a second time.
+    """
+    docs = read_documents(spark, data_dir)
+    index = LineIndex(spark, work_folder(spark, "line-index"))
+    first = _describe_lines(index.insert(docs)).withColumn("regained_lines", F.lit(False))
+    toxic = read_labels(spark, data_dir).where(F.col("toxic") == 1).select("doc_id")
+    index.delete(toxic)
+    again = materialize(_describe_lines(index.clean_again(docs)), "cleaned-again")
+    unchanged = materialize(first, "cleaned").join(again, "doc_id", "left_anti")
+    both = unchanged.union(again.withColumn("regained_lines", F.lit(True)))
+    return both.join(toxic, "doc_id", "left_anti")
 
 
 def describe_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:

@@ -63,3 +63,7 @@ def test_shared_lines_are_dropped_and_come_back(spark, tmp_path):
     cleaned, back = (spark.read.parquet(str(tmp_path / name)) for name in ("cleaned", "back"))
     assert bag(cleaned.select("doc_id", "text", "n_chars")) == bag([(*texts[0], 15), (2, "own", 3)])
     assert bag(back.drop("key")) == bag([(1, 2)])
+
+    main(["clean-again", "--data", str(tmp_path), "--since", "1", *index, str(tmp_path / "again")])
+    again = spark.read.parquet(str(tmp_path / "again")).where("doc_id = 2")
+    assert bag(again.select("doc_id", "text", "n_chars")) == bag([(*texts[1], 19)])

@@ -135,6 +135,28 @@ def test_any_history_equals_indexing_what_is_left(spark, index):
     assert described(index.clean(documents(spark, texts))) == bag(plain_dedup(texts))
 
 
+def test_cleaning_again_catches_up_with_several_changes(spark, index, as_if_large):
+    texts = [*mixed_texts(range(10, 60)), (None, "only with eleven"), (11, "only with eleven")]
+    stored = described(index.insert(documents(spark, texts)))
+    cleaned_at, arrival, gone = index.version(), (1, texts[-3][1]), {10, 11, 12}
+    index.delete(ids_table(spark, gone))
+    index.insert(documents(spark, [arrival]))
+
+    left = [row for row in texts if row[0] not in gone]
+    again = index.clean_again(documents(spark, left), since=cleaned_at)
+    expected = plain_dedup([*left, arrival])[:-1]
+    changed = bag(expected) - stored
+    # The first remaining document gained the footer and lost it again, so its text is as stored.
+    assert described(again) == changed + bag(expected[:1]) and 2 < len(changed) < len(left) / 2
+    assert index.clean_again(documents(spark, left), since=index.version()).collect() == []
+
+
+def test_an_index_refuses_another_line_length(spark, tmp_path):
+    LineIndex(spark, str(tmp_path), min_chars=5)
+    with pytest.raises(ValueError, match="from 5 characters, not 10"):
+        LineIndex(spark, str(tmp_path))
+
+
 def test_a_change_that_stopped_halfway_is_finished_by_the_next_call(spark, tmp_path, monkeypatch):
     texts = mixed_texts(range(40))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=FAULT):

@@ -16,6 +16,8 @@ from examtally.llm import queries
 from examtally.llm.batches import BATCH_BYTES, BATCH_SETTING
 from examtally.llm.mixing import LEVELS
 from examtally.llm.repetition import judge_repetition
+from examtally.plain_sql import plain_sql
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import (
     test_alignment,
     test_line_dedup,
@@ -182,14 +184,24 @@ def test_token_files(spark, data_dir, texts):
 def test_shared_lines(spark, data_dir, texts):
     cleaned = test_line_dedup.plain_dedup(texts)
     expected = ((doc_id, *counts, sha256(text)) for doc_id, text, *counts in cleaned)
-    assert bag(queries.run_line_dedup(spark, data_dir)) == bag(expected)
+    found = queries.run_line_dedup(spark, data_dir)
+    assert bag(found) == bag(expected)
+    assert_same_rows(found, run_sql(plain_sql("unshared_lines"), data_dir))
+
+
+def test_a_takedown_equals_cleaning_the_remaining_documents(spark, medium_dir):
+    expected = run_sql(plain_sql("lines_after_takedown"), medium_dir)
+    assert {*expected["regained_lines"].to_pylist()} == {True, False}
+    assert_same_rows(queries.run_lines_after_takedown(spark, medium_dir), expected)
 
 
 def test_shared_beginnings(spark, data_dir):
     chats = defaultdict(list)
     for row in sorted(rows_in(data_dir, "conversations"), key=lambda row: row["turn"] or 0):
         chats[row["conv_id"]].append((row["role"] or "", row["text"] or ""))
-    assert bag(queries.run_prefix_trie(spark, data_dir)) == bag(test_prefix_trie.plain_trie(chats))
+    found = queries.run_prefix_trie(spark, data_dir)
+    assert bag(found) == bag(test_prefix_trie.plain_trie(chats))
+    assert_same_rows(found, run_sql(plain_sql("conversation_trie"), data_dir))
 
 
 def test_tokenizer_alignment(spark, data_dir, texts):
