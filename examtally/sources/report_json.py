@@ -19,7 +19,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from examtally import schemas
 from examtally.domain import BUCKET_FIELDS, TOP_FIELDS
-from examtally.errors import DataError
+from examtally.errors import DamagedReleaseError, DataError
 from examtally.folders import empty_table
 from examtally.operators.entities import addressable_entities
 from examtally.operators.years import by_year, only_years
@@ -115,7 +115,11 @@ class ReportExport:
         keyed: bool = True,
         entities_per_file: int = ENTITIES_PER_FILE,
     ) -> list[Release]:
-        """Write the files of the years that have ``notes`` for their manifest. Nobody sees them."""
+        """Write the files of the years that have ``notes`` for their manifest. Nobody sees them.
+
+        Unless each shard then has its one file, :class:`DamagedReleaseError` is raised: a manifest
+        of what is left would pass for that of a smaller report.
+        """
         report, run = only_years(report, list(notes)), self.releases.begin()
         needed = F.ceil(F.count("*") / entities_per_file)
         shards = dict(report.groupBy("exam_year").agg(needed).collect())
@@ -129,13 +133,16 @@ class ReportExport:
 
         def described(year: int, file: Mapping[str, Any]) -> dict[str, Any]:
             shard = int(re.search(_SHARD_IN_PATH, file["name"])[1])
-            return {**file, "shard": shard, **contents[year, shard]}
+            return {**file, "shard": shard, **contents.get((year, shard), {})}
 
         drafts = []
         for year, about in notes.items():
             layout = {"keyed": keyed, "shards": shards.get(year, 0)}
             draft = self.releases.draft(run, year, {**about, **layout})
             drafts.append(replace(draft, files=[described(year, file) for file in draft.files]))
+        written = [(draft.exam_year, file["shard"]) for draft in drafts for file in draft.files]
+        if sorted(written) != sorted(contents):
+            raise DamagedReleaseError(f"{run} has {len(written)} files for {len(contents)} shards")
         return drafts
 
     def _visible(self, years: Sequence[int]) -> list[Release]:

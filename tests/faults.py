@@ -1,10 +1,14 @@
 """Making jobs fail at a chosen point, and harming their files."""
 
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examtally.sources.releases import Releases
+
 FAULT = "fault injected by the test"
 
 
@@ -20,9 +24,26 @@ def stop(*_arguments, **_options):
     raise RuntimeError(FAULT)
 
 
-def alter(file: Path, old: str, new: str) -> None:
-    """Change a file's text but not its size, as on a store that keeps no checksums of its own."""
-    text = file.read_text(encoding="utf-8")
-    assert old in text and len(old) == len(new)
-    file.write_text(text.replace(old, new, 1), encoding="utf-8")
+def losing_a_file() -> AbstractContextManager:
+    """Within it, each new release loses a file between its write and its manifest."""
+    draft = Releases.draft
+
+    def lose_then_draft(releases: Releases, run: str, year: int, about: dict):
+        next(Path(run).glob(f"exam_year={year}/**/part-*")).unlink()
+        return draft(releases, run, year, about)
+
+    return patch.object(Releases, "draft", lose_then_draft)
+
+
+def overwrite(file: Path, content: bytes) -> None:
+    """Change a file's bytes but not its size, as on a store that keeps no checksums of its own."""
+    assert len(content) == file.stat().st_size
+    file.write_bytes(content)
     file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def alter(file: Path, old: str, new: str) -> None:
+    """Overwrite the first place at which a file has a text."""
+    content = file.read_bytes()
+    assert old.encode() in content
+    overwrite(file, content.replace(old.encode(), new.encode(), 1))

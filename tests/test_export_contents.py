@@ -15,7 +15,7 @@ from examtally.errors import DamagedReleaseError
 from examtally.plans.versions import export_errata
 from examtally.sources.releases import Releases
 from examtally.sources.report_json import ReportExport, shard_of, write_report_json
-from tests.faults import alter
+from tests.faults import alter, losing_a_file
 from tests.tables import manifest_of, released_files, rows_of, table
 from tests.test_releases import schools_report
 
@@ -59,6 +59,13 @@ def test_lost_and_unreadable_files_are_named_together(spark, tmp_path):
     assert export.damage([2024]) == {2024: [f"shard=0/{lost.name}", f"shard=2/{rotten.name}"]}
 
 
+def test_a_release_that_lost_a_file_before_its_manifest_is_never_shown(spark, tmp_path):
+    export = release(schools_report(spark, 25), tmp_path)
+    with losing_a_file(), pytest.raises(DamagedReleaseError, match="2 files for 3 shards"):
+        release(schools_report(spark, 30), tmp_path)
+    assert export.read([2024]).count() == 25
+
+
 def test_rolling_back_passes_over_an_altered_release(spark, tmp_path):
     release(schools_report(spark, 1), tmp_path)
     release(schools_report(spark, 2), tmp_path)
