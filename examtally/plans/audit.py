@@ -50,7 +50,7 @@ def _judge(published: DataFrame, expected: DataFrame, damaged: Collection[int])
 
 def _audit_table(table: ReleasedTable, expected: DataFrame, years: Sequence[int]) -> DataFrame:
     published = sorted({*years} & {*table.years()})
-    damaged = [year for year in published if table.releases.about(year) is None]
+    damaged = table.damaged(published)
     rows = table.read([year for year in published if year not in damaged])
     return _judge(rows, only_years(expected, published), damaged)
 

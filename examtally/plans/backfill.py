@@ -84,7 +84,7 @@ def backfill_patches(
 
     registry = warehouse.patched_registry.read(changed)
     moves = member_moves(warehouse.candidates.read(changed), registry, chosen_schools(claims))
-    whole = [year for year in changed if warehouse.report.releases.about(year) is not None]
+    whole = sorted({*changed} - {*warehouse.report.damaged(changed)})
     moves, before = run_together(
         spark,
         partial(materialize, only_years(moves, warehouse.report.years()), "moves"),

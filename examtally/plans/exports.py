@@ -30,6 +30,7 @@ def stage_export(
     """Write new releases of the given years of the stored report, without showing them yet.
 
     Entities whose id is taken by a lower level go to the ``shadowed_entities`` audit table.
+    A damaged report raises, so that its rows never get the valid digests of a new export.
     """
     notes = {year: {"label": label, "report": _report_run(warehouse, year)} for year in years}
     report = warehouse.report.read(years)
@@ -37,6 +38,7 @@ def stage_export(
         warehouse.spark,
         lambda: warehouse.export.stage(report, notes),
         lambda: warehouse.audit("shadowed_entities").record(shadowed_entities(report), years),
+        lambda: warehouse.report.verify(years),
     )[0]
 
 

@@ -223,11 +223,12 @@ def refresh_tables(
     spark = warehouse.spark
     usable = set_aside_updates(warehouse, updates, years, warehouse.loaded_years())
     states = [_YearCounts(load, it) for it, load in warehouse.loads_of(list_years(usable)).items()]
-    if unusable := [state.year for state in states if not state.can_amend(warehouse.report)]:
+    merged = [state.year for state in states]
+    unrelated = {state.year for state in states if not state.can_amend(warehouse.report)}
+    if unusable := sorted(unrelated.union(warehouse.report.damaged(merged))):
         build_report(warehouse, counties, unusable)
 
     changes = run_together(spark, *(partial(state.merge, usable) for state in states))
-    merged = [state.year for state in states]
     differences, _, *grades = run_together(
         spark,
         partial(_refresh_main_report, warehouse, states, changes, counties),

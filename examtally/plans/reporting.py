@@ -62,12 +62,13 @@ def rebuild_outdated(
     exported = sorted({*years} & {*warehouse.export.releases.years()})
     wanted = {table: {*years} & {*table.years()} for table in builders}
     wanted[warehouse.report] |= {*exported}
-    due = (
-        partial(build, outdated)
-        for table, build in builders.items()
-        if (outdated := warehouse.outdated(table, sorted(wanted[table])))
-    )
-    run_together(warehouse.spark, *due)
+
+    def mend(table: ReleasedTable) -> None:
+        outdated = warehouse.outdated(table, sorted(wanted[table]))
+        if due := outdated + table.damaged(sorted(wanted[table] - {*outdated})):
+            builders[table](sorted(due))
+
+    run_together(warehouse.spark, *(partial(mend, table) for table in builders))
     behind = unexported_years(warehouse, exported)
     altered = warehouse.export.damage([year for year in exported if year not in behind])
     if behind or altered:

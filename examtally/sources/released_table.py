@@ -1,16 +1,24 @@
-"""Derived tables, in which a year changes from one whole version to the next."""
+"""Derived tables, in which a year changes from one whole version to the next.
+
+Besides its files, a year's manifest notes the number of its ``rows`` and their ``checksum``. Both
+are taken from the rows on their way to the writer, so they cost no job and do not depend on how the
+rows fell into files. Whoever builds on a release can thus tell that it holds what was computed.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import zip_longest
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from examtally.errors import DamagedReleaseError
 from examtally.folders import empty_table
+from examtally.operators.years import only_years
 from examtally.sources.releases import Release, Releases
 from examtally.sources.year_table import YearTable
 
@@ -26,6 +34,22 @@ class Basis(NamedTuple):
     merges: int
 
 
+def _with_row_hash(rows: DataFrame) -> DataFrame:
+    """Spark's hashes pass over nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.withColumn("_row_hash", row_hash.cast("decimal(28, 0)"))
+
+
+def _contents_of(years: Iterable[int]) -> list[Column]:
+    """For each year, an aggregate named after it: its ``rows`` and the sum of their hashes."""
+
+    def contents(year: int) -> Column:
+        own = F.when(F.col("exam_year") == year, F.col("_row_hash"))
+        return F.struct(F.count(own).alias("rows"), F.sum(own).cast("string").alias("checksum"))
+
+    return [contents(year).alias(str(year)) for year in years]
+
+
 @dataclass(frozen=True)
 class ReleasedTable:
     """A Parquet table whose years are published as releases."""
@@ -44,8 +68,8 @@ class ReleasedTable:
 
     def basis(self, year: int) -> Basis | None:
         """What the year was computed from; ``None`` if unknown, or if it is missing or damaged."""
-        about = self.releases.about(year)
-        return Basis(**about) if about else None
+        about = self.releases.about(year) or {}
+        return Basis(*map(about.get, Basis._fields)) if "load" in about else None
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given years, or of all, as they are now and whatever is published later.
@@ -62,15 +86,47 @@ class ReleasedTable:
         aged = (rows.withColumn("releases_back", F.lit(age)) for age, rows in enumerate(parts))
         return reduce(DataFrame.union, aged)
 
-    def _rows_of(self, releases: Iterable[Release | None]) -> DataFrame:
+    def damaged(self, years: Sequence[int]) -> list[int]:
+        """Those of the published years whose files or rows are not what their manifest says.
+
+        Unlike :meth:`basis` it reads the rows, all years in one pass. So it also finds files that
+        kept their size but are unreadable or were exchanged, and any that were lost before the
+        manifest was written.
+        """
+        visible = [release for release in map(self.releases.visible, {*years}) if release]
+        unlike = {release.exam_year for release in visible if self.releases.damage(release)}
+        noted = [it for it in visible if "checksum" in it.about and it.exam_year not in unlike]
+        if noted:
+            rows = _with_row_hash(self._rows_of(noted, ignoreCorruptFiles=True))
+            found = rows.agg(*_contents_of(release.exam_year for release in noted)).first()
+            for release, contents in zip(noted, found):
+                if tuple(contents) != (release.about["rows"], release.about["checksum"]):
+                    unlike.add(release.exam_year)
+        return sorted(unlike)
+
+    def verify(self, years: Sequence[int]) -> None:
+        """Raise :class:`DamagedReleaseError` if any of the years is :meth:`damaged`."""
+        if damaged := self.damaged(years):
+            raise DamagedReleaseError(f"{self.path} does not hold the rows published for {damaged}")
+
+    def _rows_of(self, releases: Iterable[Release | None], **options) -> DataFrame:
         spark, by_run = self.releases.spark, defaultdict(list)
         for release in map(self.releases.checked, filter(None, releases)):
             if release.files:
                 run = f"{self.path}/{release.folder}".rpartition("/")[0]
                 by_run[run].append(release.exam_year)
-        parts = [YearTable(spark, run, self.schema).read(own) for run, own in by_run.items()]
+        parts = [YearTable(spark, run, self.schema).read(by_run[run], **options) for run in by_run]
         return reduce(DataFrame.union, parts) if parts else empty_table(spark, self.schema)
 
+    def _write(self, rows: DataFrame, run: str, years: Sequence[int]) -> dict[int, dict[str, Any]]:
+        """Fill a run's folder, and return the ``rows`` and ``checksum`` of each year in it."""
+        if not years:
+            return {}
+        stored, seen = YearTable(self.releases.spark, run, self.schema), Observation()
+        hashed = _with_row_hash(only_years(rows, years).to(StructType.fromDDL(self.schema)))
+        stored.replace(hashed.observe(seen, *_contents_of({*years})).drop("_row_hash"), years)
+        return {year: seen.get[str(year)].asDict() for year in stored.years()}
+
     def replace(
         self,
         rows: DataFrame,
@@ -80,7 +136,8 @@ class ReleasedTable:
     ) -> None:
         """Publish each year's share of ``rows`` as :meth:`Releases.publish` does, in one job."""
         run = self.releases.begin()
-        YearTable(self.releases.spark, run, self.schema).replace(rows, years)
         notes = {year: bases[year]._asdict() if bases else {} for year in years}
+        for year, contents in self._write(rows, run, years).items():
+            notes[year] |= contents
         drafts = [self.releases.draft(run, year, about) for year, about in notes.items()]
         self.releases.publish(drafts, allow_empty)

@@ -12,6 +12,9 @@ from examtally.operators.years import only_years
 
 _YEAR_FOLDER = "exam_year="
 
+# Parquet writes a CRC for every page, but by default reads an altered page as other values.
+_VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 def year_folder(path: str, year: int) -> str:
     """The folder under ``path`` that holds a year."""
@@ -36,12 +39,16 @@ class YearTable:
         """The years stored so far."""
         return stored_years(self.spark, self.path)
 
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given years, or of all. Other years' files are not opened."""
+    def read(self, years: Sequence[int] | None = None, **options) -> DataFrame:
+        """The rows of the given years, or of all. Other years' files are not opened.
+
+        A page whose bytes have changed fails the read. Any ``options`` go to the Parquet reader.
+        """
         if years is not None and not years:
             return empty_table(self.spark, self.schema)
         schema = StructType.fromDDL(self.schema)
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        reader = self.spark.read.schema(schema).options(**_VERIFIED_PAGES, **options)
+        rows = reader.parquet(self.path).select(*schema.names)
         return rows if years is None else only_years(rows, years)
 
     def replace(self, rows: DataFrame, years: Sequence[int]) -> None:
