@@ -216,16 +216,26 @@ class LineIndex:
             "key", F.col("n_docs").alias("n_before"), F.col("owner").alias("owner_before")
         )
         moved = moves.join(known, "key", "left").fillna({"n_before": 0})
+        n_docs = F.col("n_before") + F.col("gain")
+        owner = F.when(n_docs > 0, F.least("owner_before", "first_added"))
+        counts = moved.withColumns({"n_docs": n_docs, "owner": owner})
+        return counts if changes.where(~is_added).isEmpty() else self._with_heirs(counts)
 
-        is_orphan = F.col("first_removed") == F.col("owner_before")
-        # Only a removal can cost a line its owner, so an insertion reads no other references.
-        remaining = self.references.read(before=0 if changes.where(~is_added).isEmpty() else None)
-        holders = remaining.join(moved.where(is_orphan), "key", "left_semi")
-        heirs = holders.groupBy("key").agg(F.min(doc_id).alias("heir"))
-        owner = F.when(is_orphan, F.col("heir")).otherwise(F.least("owner_before", "first_added"))
-        return moved.join(heirs, "key", "left").withColumns(
-            {"n_docs": F.col("n_before") + F.col("gain"), "owner": owner}
-        )
+    def _with_heirs(self, counts: DataFrame) -> DataFrame:
+        """Pass each line that lost its owner on to the smallest id that still holds it.
+
+        Only such a line needs other documents' references. Most lines vanish with their owner.
+        """
+        counts = materialize(counts, "counts")
+        is_orphan = (F.col("first_removed") == F.col("owner_before")) & (F.col("n_docs") > 0)
+        orphans = materialize(counts.where(is_orphan).select("key"), "orphans")
+        if orphans.isEmpty():
+            return counts
+        remaining = self.references.read()
+        holders = salted_join(remaining, orphans, ["key"], "semi", spread_by=["doc_id"])
+        heirs = holders.groupBy("key").agg(F.min("doc_id").alias("heir"))
+        owner = F.when(is_orphan, F.col("heir")).otherwise(F.col("owner"))
+        return counts.join(heirs, "key", "left").withColumn("owner", owner)
 
     def _without_repeats(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         """Only the texts that may lose a line are shuffled."""

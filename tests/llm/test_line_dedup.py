@@ -9,6 +9,7 @@ import pytest
 
 from examtally.llm.cuckoo import CuckooFilter, ShardedFilters
 from examtally.llm.line_dedup import LineIndex
+from examtally.sources.keyed_table import KeyedTable
 from tests.faults import FAULT, stop
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
@@ -109,6 +110,23 @@ def test_deleting_the_owner_brings_a_line_back_in_the_next_document(spark, index
     assert described(index.clean(documents(spark, texts[1:]))) == bag(plain_dedup(texts[1:]))
 
 
+def test_other_references_are_read_only_for_a_line_that_needs_an_heir(spark, index, monkeypatch):
+    def read_noting(stored, before=None):
+        if stored is index.references and before is None:
+            whole_reads.append(index.version())
+        return read(stored, before)
+
+    texts = [(n, f"own line of {n:04}\nthe shared line") for n in range(1, 5)]
+    whole_reads, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", read_noting)
+    index.insert(documents(spark, texts))
+    index.delete(ids_table(spark, [2]))
+    assert whole_reads == []
+    index.delete(ids_table(spark, [1]))
+    assert whole_reads == [3]
+    assert bag(index.counts.read().select("n_docs", "owner")) == bag([(1, 3), (1, 4), (2, 3)])
+
+
 def test_any_history_equals_indexing_what_is_left(spark, index):
     corpus, layouts = {}, set()
     steps = [
