@@ -26,6 +26,7 @@ from examtally.operators.years import list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
 from examtally.session import run_together
 from examtally.sources.raw_tables import RawTables
+from examtally.sources.released_table import Basis
 from examtally.sources.warehouse import Load, Warehouse
 
 LOADED, NO_REGISTRY, NO_RESULTS = "loaded", "no_registry", "no_results"
@@ -82,8 +83,8 @@ def stage_schools(load: Load, years: Sequence[int]) -> None:
     load.schools.replace(load_schools(load.patched_registry.read(), load.candidates.read()), years)
 
 
-def _counted_anew(load: Load, year: int) -> DataFrame:
-    counted, registry = load.schools_basis(year), load.current("patched_registry", [year])
+def _counted_anew(load: Load, year: int, counted: Basis | None) -> DataFrame:
+    registry = load.current("patched_registry", [year])
     if counted is None or counted.patches != load.basis(year).patches:
         return load_schools(registry, load.current("candidates", [year]))
     changes = signed_changes(load.revisions(year).appended(since=counted.merges))
@@ -94,12 +95,14 @@ def recount_schools(warehouse: Warehouse, years: Sequence[int]) -> None:
     """Bring the stored schools up to date with merged updates and late patches, where they are not.
 
     A school that was left out for lack of candidates returns when it gains one. Updates only move
-    the stored counts; the candidates are read again after a patch.
+    the stored counts; the candidates are read again after a patch, or if those counts are damaged.
     """
     for load, own in warehouse.years_by_load(years):
         bases = {year: load.basis(year) for year in own}
-        if due := [year for year in own if load.schools_basis(year) != bases[year]]:
-            schools = reduce(DataFrame.union, (_counted_anew(load, year) for year in due))
+        damaged = load.later_schools.damaged(own)
+        counted = {year: None if year in damaged else load.schools_basis(year) for year in own}
+        if due := [year for year in own if counted[year] != bases[year]]:
+            schools = reduce(DataFrame.union, (_counted_anew(load, it, counted[it]) for it in due))
             load.later_schools.replace(schools, due, bases, allow_empty=True)
 
 
