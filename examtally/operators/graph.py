@@ -41,25 +41,32 @@ def _find_hubs(edges: DataFrame) -> dict:
     return dict(hubs.select(_NODE, "lowest").collect())
 
 
-def _with_lowest(arcs: DataFrame, is_hub: Column) -> DataFrame:
-    """The distinct arcs with the ``lowest`` target of their node, or of their piece of a hub."""
-    spread = F.xxhash64(_OTHER, F.spark_partition_id())
+def _with_lowest(arcs: DataFrame, hubs: dict) -> DataFrame:
+    """The arcs with the ``lowest`` target of their node, which for ``hubs`` must be given.
+
+    A hub's arcs are cut into pieces, so only they may still have copies.
+    """
+    node, spread = F.col(_NODE), F.xxhash64(_OTHER, F.spark_partition_id())
+    is_hub = node.isin(list(hubs))
     piece = F.when(is_hub, F.pmod(spread, shuffle_partitions(arcs)))
     together = arcs.withColumn("piece", piece).repartition(_NODE, "piece").distinct()
-    return together.withColumn("lowest", F.min(_OTHER).over(Window.partitionBy(_NODE, "piece")))
+    lowest = F.min(_OTHER).over(Window.partitionBy(_NODE, "piece"))
+    if hubs:
+        of_hub = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))[node]
+        lowest = F.when(is_hub, of_hub).otherwise(lowest)
+    return together.withColumn("lowest", lowest)
 
 
 def _flatten(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step. Edges run from the higher to the lower node."""
-    node, other, hubs = F.col(_NODE), F.col(_OTHER), _find_hubs(edges)
-    is_hub, lowest = node.isin(list(hubs)), F.col("lowest")
-    of_hub = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))[node]
-    target = F.least(node, lowest, F.when(is_hub, of_hub)) if hubs else F.least(node, lowest)
-
-    larger = _with_lowest(_both_directions(edges), is_hub).where(other > node)
-    hooked = larger.select(other.alias(_NODE), target.alias(_OTHER))
+    node, other, lowest, hubs = F.col(_NODE), F.col(_OTHER), F.col("lowest"), _find_hubs(edges)
+    larger = _with_lowest(_both_directions(edges), hubs).where(other > node)
+    hooked = larger.select(other.alias(_NODE), F.least(node, lowest).alias(_OTHER))
+    if hubs:
+        # The lowest of each piece would not do: neighbours in different pieces would never meet.
+        hubs = dict(hooked.where(node.isin(list(hubs))).groupBy(_NODE).agg(F.min(_OTHER)).collect())
     moved = F.when(other == lowest, node).otherwise(other)
-    return _with_lowest(hooked, is_hub).select(moved.alias(_NODE), lowest.alias(_OTHER))
+    return _with_lowest(hooked, hubs).select(moved.alias(_NODE), lowest.alias(_OTHER))
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
