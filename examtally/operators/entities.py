@@ -27,6 +27,9 @@ NATION_LEVEL, COUNTY_LEVEL, LOCALITY_LEVEL, SCHOOL_LEVEL = range(4)
 # The leading columns of every table with one or more rows per entity.
 ENTITY = ("exam_year", "level", "entity_id")
 
+# The key of gathered entities. Sorting by a number first spares most comparisons of their ids.
+GATHERED_KEY = ["entity_hash", *ENTITY_KEY]
+
 
 class Grouping(NamedTuple):
     """One way of grouping candidates into entities."""
@@ -98,15 +101,23 @@ def entity_anchors() -> list[Column]:
     ]
 
 
-def gather_entities(rows: DataFrame, *order: Column) -> DataFrame:
+def gather_entities(
+    rows: DataFrame, *order: Column, tasks: int | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Bring each entity's rows, which must be few, into one task and ready them for the anchors.
 
     Only the schools of an entity's longest county may stand for it, so other codes are blanked.
+    Spark chooses the number of ``tasks`` unless it is given. ``among`` may list the keys of the
+    entities to keep, each once.
     """
-    entity = Window.partitionBy(*ENTITY_KEY).orderBy(*order or ["school_id"])
+    rows = rows.repartition(tasks, *ENTITY_KEY) if tasks else rows.repartition(*ENTITY_KEY)
+    rows = rows.withColumn("entity_hash", F.xxhash64(*ENTITY_KEY))
+    if among is not None:
+        rows = rows.join(among.hint("shuffle_hash"), ENTITY_KEY)
+    entity = Window.partitionBy(*GATHERED_KEY).orderBy(*order or ["school_id"])
     whole = entity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_own = F.col("county_length") == F.max("county_length").over(whole)
-    return rows.repartition(*ENTITY_KEY).withColumn("school_id", F.when(is_own, F.col("school_id")))
+    return rows.withColumn("school_id", F.when(is_own, F.col("school_id")))
 
 
 def entity_attributes(entities: DataFrame, schools: DataFrame) -> DataFrame:

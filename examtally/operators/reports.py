@@ -18,6 +18,7 @@ from examtally.functions.marks import from_points, to_points
 from examtally.operators.entities import (
     ALL_GROUPINGS,
     ENTITY,
+    GATHERED_KEY,
     NATION_LEVEL,
     UPPER_GROUPINGS,
     Grouping,
@@ -29,7 +30,13 @@ from examtally.operators.entities import (
     per_entity,
 )
 from examtally.operators.schools import tag_area, urban_unless_rural
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import (
+    MIN_TASKS,
+    profile_keys,
+    salted_join,
+    shuffle_partitions,
+    tasks_for,
+)
 from examtally.operators.statistics import (
     attendance_counts,
     count_grades,
@@ -53,33 +60,69 @@ def place_in_schools(totals: DataFrame, schools: DataFrame) -> DataFrame:
     return totals.join(schools.select(*SCHOOL_KEY, "locality", "area"), SCHOOL_KEY)
 
 
-def count_by_entity(members: DataFrame) -> DataFrame:
-    """Add up the ``candidates`` of each entity and grade, keeping what its anchors need."""
+def count_by_entity(members: DataFrame, *within: str) -> DataFrame:
+    """Add up the ``candidates`` of each entity and grade, keeping what its anchors need.
+
+    Rows that differ in a column ``within`` are counted apart.
+    """
     lowest_code = F.min("school_id").alias("school_id")
-    return regroup_grades(members, [*ENTITY_KEY, "by_area", "county_length"], lowest_code)
+    by = [*within, *ENTITY_KEY, "by_area", "county_length"]
+    return regroup_grades(members, by, lowest_code).drop(*within)
+
+
+def school_grades(candidates: DataFrame) -> DataFrame:
+    """Each candidate as a count of one for their school, county and grade."""
+    points, one = to_points("grade").alias("points"), F.lit(1).alias("candidates")
+    return candidates.select(*SCHOOL_KEY, "county", points, one)
+
+
+def deal_grades(grades: DataFrame, schools: DataFrame) -> tuple[DataFrame, int]:
+    """Grades placed in their known schools and dealt into lots, and the number of those.
+
+    Each ``lot`` is one task of bounded size, so grouping by it needs no shuffle. It holds whole
+    localities from a few counties, which leaves little to add up across lots. A locality or school
+    that is too large for that is split by grade.
+    """
+    county, locality = ["county", "exam_year"], ["locality", "exam_year"]
+    profile = profile_keys(grades, SCHOOL_KEY, county)
+    places = schools.select(*SCHOOL_KEY, "locality", "area")
+    placed = salted_join(
+        grades.withColumn("origin", F.spark_partition_id()),
+        places,
+        SCHOOL_KEY,
+        spread_by=["points", "origin"],
+        busy=profile.busy(shuffle_partitions(grades)),
+    )
+
+    lots = tasks_for(grades, profile.rows)
+    busy = profile.busy(lots)
+    is_crowded = busy.pieces(*SCHOOL_KEY) > 1
+    if lots > MIN_TASKS:
+        is_crowded |= profile_keys(places, locality).busy(lots).pieces(*locality) > 1
+    piece = F.pmod(F.hash("locality", F.when(is_crowded, F.col("points"))), busy.pieces(*county))
+    lot = F.pmod(F.xxhash64(*county, piece), lots).cast("int")
+    return placed.drop("origin").withColumn("lot", lot).repartitionById(lots, "lot"), lots
 
 
 def _entity_grades(
     candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping]
-) -> DataFrame:
-    """Every entity's grades with their numbers of ``candidates``, from one pass over those.
+) -> tuple[DataFrame, int]:
+    """Every entity's grades with their numbers of ``candidates``, and how many tasks they fill.
 
     The county is the candidate's; locality and area are the school's. Counting by grade keeps
-    every entity small enough for one task. A grade has several rows if entities share an id.
+    every entity small enough for one task. A grade has a row for each lot that it occurs in, and
+    several if entities share an id.
     """
-    grades = candidates.select(*SCHOOL_KEY, "county", to_points("grade").alias("points"))
-    each = grades.withColumns({"candidates": F.lit(1), "origin": F.spark_partition_id()})
-    places = schools.select(*SCHOOL_KEY, "locality", "area")
-    placed = salted_join(each, places, SCHOOL_KEY, spread_by=["points", "origin"], profile=grades)
-    return count_by_entity(entity_members(placed, groupings))
+    placed, lots = deal_grades(school_grades(candidates), schools)
+    return count_by_entity(entity_members(placed, groupings), "lot"), lots
 
 
 def hierarchy_counts(
     candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping] = ALL_GROUPINGS
 ) -> DataFrame:
     """The frequency table of every entity."""
-    grades = gather_entities(_entity_grades(candidates, schools, groupings))
-    return regroup_grades(grades, ENTITY_KEY, *entity_anchors())
+    grades, _ = _entity_grades(candidates, schools, groupings)
+    return regroup_grades(gather_entities(grades), ENTITY_KEY, *entity_anchors())
 
 
 def complete_report(counts: DataFrame, years: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -141,10 +184,19 @@ def entity_directory(
     return labelled.select(*ENTITY, "name", "area", members)
 
 
-def summarize_entities(grades: DataFrame, schools: DataFrame, counties: DataFrame) -> DataFrame:
-    """The report's row of each entity, from its grades with their numbers of candidates."""
-    gathered = gather_entities(grades, F.desc_nulls_last("points"))
-    statistics = grade_statistics(gathered, ENTITY_KEY, *entity_anchors(), histogram=True)
+def summarize_entities(
+    grades: DataFrame,
+    schools: DataFrame,
+    counties: DataFrame,
+    tasks: int | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """The report's row of each entity, from its grades with their numbers of candidates.
+
+    ``tasks`` and ``among`` are as for :func:`gather_entities`.
+    """
+    gathered = gather_entities(grades, F.desc_nulls_last("points"), tasks=tasks, among=among)
+    statistics = grade_statistics(gathered, GATHERED_KEY, *entity_anchors(), histogram=True)
     return label_entities(entity_attributes(statistics, schools), counties).select(*REPORT_COLUMNS)
 
 
@@ -161,8 +213,9 @@ def entity_report(
     in any case; by default those of the candidates.
     """
     years = distinct_years(candidates) if years is None else years
-    grades = _entity_grades(candidates, schools, groupings)
-    return summarize_entities(complete_report(grades, years, ["candidates"]), schools, counties)
+    grades, tasks = _entity_grades(candidates, schools, groupings)
+    completed = complete_report(grades, years, ["candidates"])
+    return summarize_entities(completed, schools, counties, tasks)
 
 
 def grade_frequencies(candidates: DataFrame, schools: DataFrame) -> DataFrame:

@@ -16,6 +16,18 @@ _PROFILE_FRACTION = 0.01
 # Busy keys are cut into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# A profile lists at least so many of the most frequent keys, which is enough for 1,024 tasks.
+_PROFILED_KEYS = 4096
+
+# A task that keeps a few groups for each of so many rows holds about 200 MB.
+ROWS_PER_TASK = 400_000
+
+# Fewer rows than this are not worth a core of their own.
+_MIN_ROWS_PER_TASK = 10_000
+
+# Not even a table that looks tiny goes through one task.
+MIN_TASKS = 2
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles make."""
@@ -30,6 +42,17 @@ def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """Enough tasks for ``count`` rows to leave each at most ``ROWS_PER_TASK``, in whole waves.
+
+    Adaptive execution goes by compressed bytes and never adds partitions, so it would give a task
+    millions of narrow rows.
+    """
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    wave = min(cores, count // _MIN_ROWS_PER_TASK + 1)
+    return max(wave * math.ceil(count / ROWS_PER_TASK / wave), MIN_TASKS)
+
+
 @dataclass(frozen=True)
 class BusyKeys:
     """Hashes of the keys that are too frequent for one task, by the pieces that they need."""
@@ -44,25 +67,41 @@ class BusyKeys:
         return pieces
 
 
-def find_busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
-    """The keys of ``rows`` that would each fill a good part of a shuffle partition.
+@dataclass(frozen=True)
+class KeyProfile:
+    """About how many ``rows`` a table has, and the share of each frequent key, by its hash."""
+
+    rows: int
+    shares: Mapping[int, float]
+
+    def busy(self, partitions: int) -> BusyKeys:
+        """The keys that would each fill a good part of one of so many partitions."""
+        keys_by_pieces = defaultdict(list)
+        for fingerprint, share in self.shares.items():
+            if (needed := _PIECES_PER_PARTITION * partitions * share) > 1:
+                keys_by_pieces[2 ** math.ceil(math.log2(needed))].append(fingerprint)
+        return BusyKeys(keys_by_pieces)
+
+
+def profile_keys(rows: DataFrame, *keys: Sequence[str]) -> KeyProfile:
+    """The size of a table and the frequent values of each of its ``keys``.
 
     It runs one small job over a sample of the key columns. The sample affects only the balance
-    of a join, never its result. At most one key per piece can be busy, which bounds the list
-    that is fetched by the number of shuffle partitions.
+    of the work, never its result. The list that is fetched does not grow with the table.
     """
-    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-    sample = rows.select(F.xxhash64(*key).alias("fingerprint")).sample(_PROFILE_FRACTION, seed=0)
-    counted = sample.rollup("fingerprint").count()
-    busiest = dict(counted.orderBy(F.desc("count")).limit(all_pieces + 1).collect())
-    sampled = busiest.pop(None, 0)
+    wanted = len(keys) * max(_PIECES_PER_PARTITION * shuffle_partitions(rows), _PROFILED_KEYS)
+    sample = rows.select(*sorted(set().union(*keys))).sample(_PROFILE_FRACTION, seed=0)
+    fingerprints = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("fingerprint")
+    counted = sample.select(fingerprints).rollup("fingerprint").count().where(F.col("count") > 1)
+    busiest = dict(counted.orderBy(F.desc("count")).limit(wanted + 1).collect())
+    sampled = busiest.pop(None, 0) / len(keys)
+    shares = {fingerprint: count / sampled for fingerprint, count in busiest.items()}
+    return KeyProfile(round(sampled / _PROFILE_FRACTION), shares)
 
-    keys_by_pieces = defaultdict(list)
-    for busy_key, count in busiest.items():
-        needed = all_pieces * count / sampled
-        if count > 1 and needed > 1:
-            keys_by_pieces[2 ** math.ceil(math.log2(needed))].append(busy_key)
-    return BusyKeys(keys_by_pieces)
+
+def find_busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
+    """The keys of ``rows`` that would each fill a good part of a shuffle partition."""
+    return profile_keys(rows, key).busy(shuffle_partitions(rows))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -74,7 +113,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _gets_broadcast(rows: DataFrame) -> bool:
+def gets_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -116,7 +155,7 @@ def salted_join(
     ``facts`` that is cheaper to scan, or ``busy`` the keys if they are known. ``how`` is an inner
     join or any kind of left join. ``hashed`` asks for a hash join instead of sorting both sides.
     """
-    if not _gets_broadcast(lookup):
+    if not gets_broadcast(lookup):
         busy = busy or find_busy_keys(facts if profile is None else profile, key)
         facts, lookup = _cut_busy_keys(facts, lookup, key, busy, spread_by, "_piece")
         key = [*key, "_piece"]
@@ -138,7 +177,7 @@ def salted_pairs(
     Each side's busy keys are cut into pieces by a hash of its id column, and every piece of one
     side meets every piece of the other in exactly one task.
     """
-    if not (_gets_broadcast(right) or _gets_broadcast(left)):
+    if not (gets_broadcast(right) or gets_broadcast(left)):
         busy = find_busy_keys(right, key)
         right, left = _cut_busy_keys(right, left, key, busy, [right_id], "_right_piece")
         key = [*key, "_right_piece"]

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examtally.domain import ENTITY_KEY
+from examtally.domain import ENTITY_KEY, SCHOOL_KEY
 from examtally.folders import materialize
 from examtally.operators.entities import ENTITY, addressable_entities
 from examtally.operators.reports import county_report, entity_report
@@ -72,6 +72,9 @@ def audit_published(warehouse: Warehouse, counties: DataFrame, years: Sequence[i
     """
     years = sorted(warehouse.loads_of(years))
     candidates, listed = warehouse.candidates.read(years), year_table(warehouse.spark, years)
+    if any(basis.merges for basis in warehouse.bases(years).values()):
+        # Every pass over the candidates would otherwise join them to their updates again.
+        candidates = materialize(candidates.select(*SCHOOL_KEY, "county", "grade"), "due-grades")
     registry = warehouse.patched_registry.read(years)
     report, schools = run_together(
         warehouse.spark,
