@@ -146,12 +146,13 @@ def label_entities(entities: DataFrame, counties: DataFrame) -> DataFrame:
     return placed.withColumns({"name": name, "area": area.otherwise(ALL_AREAS)})
 
 
-def addressable_entities(report: DataFrame) -> DataFrame:
+def addressable_entities(report: DataFrame, *within: str) -> DataFrame:
     """The rows that an id alone finds. An id shared by levels means the lowest of them.
 
-    A locality named ``URBAN``, for one, has the same id as the urban part of its county.
+    A locality named ``URBAN``, for one, has the same id as the urban part of its county. Rows that
+    are partitioned by columns ``within``, which follow from id and year, are not shuffled again.
     """
-    return first_per_key(report, ["entity_id", "exam_year"], ["level"])
+    return first_per_key(report, ["entity_id", "exam_year", *within], ["level"])
 
 
 def shadowed_entities(report: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def export_status(warehouse: Warehouse) -> DataFrame:
     """
     releases, damaged = warehouse.export.releases, damaged_exports(warehouse)
     kept = {year: releases.kept(year) for year in releases.years()}
-    exported = warehouse.export.read([year for year in kept if year not in damaged])
+    whole = [year for year in kept if year not in damaged]
+    exported = warehouse.export.read(whole, fields=["prez", "med"])
     figures = exported.groupBy("exam_year").agg(
         F.count("*").alias("entities"),
         F.sum("prez").alias("present_sum"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
@@ -40,6 +40,7 @@ DASHBOARD_NAMES = {
 # About 7 MB of JSON. A country of ordinary size fits a year into one file.
 ENTITIES_PER_FILE = 20_000
 
+_ALL_FIELDS = tuple(DASHBOARD_NAMES.values())
 _FILE = ("exam_year", "shard")
 _SHARD_IN_PATH = r"shard=(\d+)/[^/]*$"
 _TEXTS = "exam_year int, shard int, listed bigint, is_intact boolean, value string"
@@ -65,11 +66,10 @@ def _fields() -> list[Column]:
     return [F.col(column).alias(name) for column, name in DASHBOARD_NAMES.items()]
 
 
-def _record_type() -> StructType:
+def _record_type(fields: Collection[str]) -> StructType:
     report = StructType.fromDDL(schemas.REPORT)
-    return StructType(
-        [StructField(name, report[column].dataType) for column, name in DASHBOARD_NAMES.items()]
-    )
+    named = ((column, name) for column, name in DASHBOARD_NAMES.items() if name in fields)
+    return StructType([StructField(name, report[column].dataType) for column, name in named])
 
 
 def _as_files(entities: DataFrame, keyed: bool) -> DataFrame:
@@ -84,12 +84,12 @@ def _as_files(entities: DataFrame, keyed: bool) -> DataFrame:
     return files.select(*_FILE, F.size("members").alias("entities"), text.alias("value"))
 
 
-def _parse(texts: DataFrame, keyed: bool) -> DataFrame:
+def _parse(texts: DataFrame, keyed: bool, fields: Collection[str]) -> DataFrame:
     """The entities of whole files, each of which must be intact and have as many as ``listed``."""
     if keyed:
-        parsed = F.from_json("value", MapType(StringType(), _record_type()), _STRICT)
+        parsed = F.from_json("value", MapType(StringType(), _record_type(fields)), _STRICT)
     else:
-        line_type = StructType([StructField("entity_id", StringType()), *_record_type()])
+        line_type = StructType([StructField("entity_id", StringType()), *_record_type(fields)])
         lines = F.array_remove(F.split("value", "\n"), "")
         parsed = F.transform(lines, lambda line: F.from_json(line, line_type, _STRICT))
     is_complete = F.size("parsed") == F.col("listed")
@@ -124,11 +124,13 @@ class ReportExport:
         needed = F.ceil(F.count("*") / entities_per_file)
         shards = dict(report.groupBy("exam_year").agg(needed).collect())
         placed = report.withColumn("shard", F.crc32("entity_id") % by_year(shards))
-        files = _as_files(addressable_entities(placed), keyed)
-        writer = files.drop("entities").write.partitionBy(*_FILE)
-        # Taken from the report and not from the files, so that a faulty write is noticed too.
-        summary = files.select(*_FILE, "entities", F.sha2(F.concat("value", F.lit("\n")), 256))
-        rows, _ = run_together(report.sparkSession, summary.collect, lambda: writer.text(run))
+        by_file = placed.repartition(max(sum(shards.values()), 1), *_FILE)
+        files, seen = _as_files(addressable_entities(by_file, "shard"), keyed), Observation()
+        # Taken on the way to the writer and not from the files, so a faulty write is noticed too.
+        summary = F.struct(*_FILE, "entities", F.sha2(F.concat("value", F.lit("\n")), 256))
+        noted = files.observe(seen, F.collect_list(summary).alias("files"))
+        noted.drop("entities").write.partitionBy(*_FILE).text(run)
+        rows = seen.get["files"] if shards else []
         contents = {(year, shard): {"entities": n, "sha256": it} for year, shard, n, it in rows}
 
         def described(year: int, file: Mapping[str, Any]) -> dict[str, Any]:
@@ -177,26 +179,34 @@ class ReportExport:
         scans = (scan(release) for release in releases if release.files)
         return reduce(DataFrame.union, scans, empty_table(spark, _TEXTS))
 
-    def _entities(self, releases: Sequence[Release]) -> DataFrame:
+    def _entities(
+        self, releases: Sequence[Release], fields: Collection[str] = _ALL_FIELDS
+    ) -> DataFrame:
         parts = (
-            _parse(self._texts(it for it in releases if it.about["keyed"] == keyed), keyed)
+            _parse(self._texts(it for it in releases if it.about["keyed"] == keyed), keyed, fields)
             for keyed in {release.about["keyed"] for release in releases} or {True}
         )
         return reduce(DataFrame.union, parts)
 
-    def read(self, years: Sequence[int], ids: Sequence[str] | None = None) -> DataFrame:
+    def read(
+        self,
+        years: Sequence[int],
+        ids: Sequence[str] | None = None,
+        fields: Collection[str] = _ALL_FIELDS,
+    ) -> DataFrame:
         """One row per exported entity, or per entity of ``ids``, under the dashboard's names.
 
         Only the files that can hold the ids are listed and opened. A year that was never exported
-        raises, and so does one in which any of those files is not as its manifest says.
+        raises, and so does one in which any of those files is not as its manifest says. Files are
+        checked whole, but only the ``fields`` asked for are decoded.
         """
         if ids is None:
-            return self._entities(list(map(self.releases.checked, self._visible(years))))
+            return self._entities(list(map(self.releases.checked, self._visible(years))), fields)
         parts = [
             self._checked(release, {shard_of(each, _shards(release)) for each in ids})
             for release in self._visible(years)
         ]
-        return self._entities(parts).where(F.col("entity_id").isin(list(ids)))
+        return self._entities(parts, fields).where(F.col("entity_id").isin(list(ids)))
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """All entities of the files in which a table's ``exam_year`` and ``entity_id`` belong.

@@ -147,3 +147,20 @@ def test_errata_name_each_changed_figure_in_any_layout(spark, tmp_path, keyed, p
     ]
     touched = {shard_of(entity_id, 10) for entity_id in ("AB", "CJ", "RO")}
     assert len(errata.inputFiles()) == (2 * len(touched) if keyed else 10 + 4)
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_a_read_of_some_fields_still_checks_the_whole_file(spark, tmp_path, keyed):
+    export = release(schools_report(spark, 30), tmp_path, keyed)
+    some = export.read([2024], fields=["nume"])
+    assert rows_of(some) == rows_of(export.read([2024]), "exam_year", "entity_id", "nume")
+    alter(released_files(tmp_path, 2024)[1], '"nivel":3', '"nivel":2')
+    with pytest.raises(Exception, match="does not have the digest"):
+        export.read([2024], fields=["nume"]).count()
+
+
+def test_files_and_their_digests_come_from_one_pass(spark, tmp_path):
+    passed = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda name: passed.add(1) or name)
+    release(schools_report(spark, 30).withColumn("name", noted("name")), tmp_path)
+    assert passed.value == 30
