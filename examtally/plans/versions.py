@@ -82,16 +82,20 @@ def export_errata(export: ReportExport, years: Sequence[int]) -> DataFrame:
     single release has no errata. Only files whose digests differ are read.
     """
     key, fields = ["entity_id", "exam_year"], list(DASHBOARD_NAMES.values())
-    values = F.array(*(F.col(field).cast("string") for field in fields))
     before, after = export.read_changed(years)
-    both = before.select(*key, values.alias("old")).join(
-        after.select(*key, values.alias("new")), key, "full"
+    both = before.select(*key, F.struct(*fields).alias("old")).join(
+        after.select(*key, F.struct(*fields).alias("new")), key, "full"
     )
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    each_field = F.posexplode(F.lit(fields)).alias("place", "field")
-    figures = both.where(~F.equal_null("old", "new")).select("*", each_field)
+    # Figures become text only after the shuffle, and only for the entities that differ.
+    texts = (
+        F.array(*(F.col(side)[field].cast("string") for field in fields)).alias(side)
+        for side in ("old", "new")
+    )
+    differing = both.where(~F.equal_null("old", "new")).select(*key, change.alias("change"), *texts)
+    figures = differing.select("*", F.posexplode(F.lit(fields)).alias("place", "field"))
     return figures.select(
-        *("exam_year", "entity_id", change.alias("change"), "field"),
+        *("exam_year", "entity_id", "change", "field"),
         F.get("old", "place").alias("old_value"),
         F.get("new", "place").alias("new_value"),
     ).where(~F.equal_null("old_value", "new_value"))
