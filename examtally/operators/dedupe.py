@@ -1,13 +1,17 @@
 """Choosing one row per key, and accounting for the rows that were not chosen."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examtally.folders import materialize
 from examtally.functions.rules import any_of
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import gets_broadcast, salted_join
+
+# Offending keys are hashed into so many slots, which bounds what is broadcast of them.
+_SLOTS = 1 << 22
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,13 +25,23 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The rows that may have one of the keys, and any that surely have none, without a shuffle."""
+    if gets_broadcast(keys):
+        return [rows]
+    slot = F.pmod(F.xxhash64(*key), _SLOTS)
+    taken = F.broadcast(keys.select(slot.alias("_slot")).distinct())
+    return [rows.join(taken, slot == F.col("_slot"), how) for how in ("left_semi", "left_anti")]
+
+
 def split_by_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The first row of each filled key, and all other rows with a ``reason``.
 
     The ``order`` columns must identify a row. Offending keys are found once, on the key columns
-    alone. While they are few, whole rows are neither shuffled nor sorted.
+    alone. While they are few, whole rows are neither shuffled nor sorted. Beyond that, only rows
+    whose key hashes like an offending one are.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     has_null = any_of(F.col(name).isNull() for name in key)
@@ -37,10 +51,11 @@ def split_by_key(
         .where(has_null | (F.col("_copies") > 1))
     )
     firsts = materialize(offending.drop("_copies"), "offending-keys")
-    marked = salted_join(rows, firsts, key, "left", spread_by=order, null_safe=True)
+    suspects, *clear = _sift(rows, firsts, key)
+    marked = salted_join(suspects, firsts, key, "left", spread_by=order, null_safe=True)
     is_rejected = F.col("_first").isNotNull() & (has_null | (position != F.col("_first")))
     reason = F.when(has_null, "null_key").otherwise("duplicate_key").alias("reason")
     return (
-        marked.where(~is_rejected).select(*rows.columns),
+        reduce(DataFrame.union, [*clear, marked.where(~is_rejected).select(*rows.columns)]),
         marked.where(is_rejected).select(*rows.columns, reason),
     )
