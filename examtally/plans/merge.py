@@ -72,22 +72,30 @@ class ResultStore:
         )
         self.rejected_records.commit(findings, years)
 
-    def known_results(self, updates: DataFrame, before: int | None = None) -> DataFrame:
+    def known_results(
+        self, updates: DataFrame, before: int | None = None, lists: DataFrame | None = None
+    ) -> DataFrame:
         """The stored result, withdrawn or not, of each candidate that the updates name."""
         named = updates.select(*CANDIDATE_KEY).distinct()
-        listed = unrevised(self.lists.read_near(updates).join(named, CANDIDATE_KEY, "left_semi"))
+        lists = self.lists.read_near(updates) if lists is None else lists
+        listed = unrevised(lists.join(named, CANDIDATE_KEY, "left_semi"))
         if before == 0:
             return listed
         either = listed.unionByName(self.revisions.lookup(updates, before))
         return first_per_key(either, CANDIDATE_KEY, [F.desc_nulls_last("update_id")])
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply updates as the given version, by default the next, and return the revised rows."""
+    def merge(
+        self, updates: DataFrame, version: int | None = None, lists: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply updates as the given version, by default the next, and return the revised rows.
+
+        Whoever has stored the ``lists`` already may pass them, instead of copying them here.
+        """
         version = self.revisions.next_version() if version is None else version
         quarantine = self.rejected_updates
 
         def apply() -> DataFrame:
-            revised = revise(self.known_results(updates, before=version), updates)
+            revised = revise(self.known_results(updates, version, lists), updates)
             return self.revisions.upsert(revised, version)
 
         def set_aside() -> None:

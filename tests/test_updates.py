@@ -223,3 +223,10 @@ def test_a_hundred_updates_read_about_as_much_from_a_tenfold_state(spark, tmp_pa
         assert {*rows_of(near, "candidate_id")} >= {*rows_of(people(100), "candidate_id")}
         read.append(rows_scanned(near))
     assert read[1] <= 100 * 128 and read[1] < 1.3 * read[0]
+
+
+def test_a_merge_can_look_candidates_up_in_lists_that_are_stored_elsewhere(spark, town, tmp_path):
+    store = ResultStore(spark, str(tmp_path / "merged"))
+    revised = store.merge(table(spark, schemas.RESULT_UPDATES, [MOVE]), lists=town.records)
+    assert rows_of(revised, "school_id", "replaced.school_id") == [(2, 1)]
+    assert not store.lists.years()
