@@ -1,8 +1,9 @@
 """Carrying republished results into the stored schools, both reports and the export.
 
-The first refresh of a year stores every entity's grade counts. From then on an update moves the
-counts of the few entities that it touches, and only those entities are computed again. Each derived
-table notes how many merges it includes, so after a stop every one of them catches up by itself.
+Only the entities that updates touch are computed again. The nation and counties come from stored
+grade counts, which every update moves. Localities and schools are nearly as many counts as
+candidates, so those are counted from the loaded candidates and the moves since. Each derived table
+notes how many merges it includes, so after a stop every one of them catches up by itself.
 """
 
 from collections.abc import Sequence
@@ -15,19 +16,31 @@ from examtally import schemas
 from examtally.domain import ENTITY_KEY, SCHOOL_KEY
 from examtally.folders import empty_table, materialize
 from examtally.functions.marks import to_points
-from examtally.operators.entities import ALL_GROUPINGS, LOCALITY_LEVEL, entity_members
+from examtally.functions.text import or_empty
+from examtally.operators.entities import (
+    ALL_GROUPINGS,
+    LOCALITY,
+    LOCALITY_LEVEL,
+    SCHOOL,
+    UPPER_GROUPINGS,
+    entity_members,
+    per_entity,
+)
 from examtally.operators.reports import (
     REPORT_COLUMNS,
     TERRITORY,
     compare_reports,
     complete_report,
     count_by_entity,
+    deal_grades,
     place_in_schools,
+    school_grades,
     summarize_entities,
     summarize_territories,
     with_changes,
 )
-from examtally.operators.schools import tag_area
+from examtally.operators.schools import urban_unless_rural
+from examtally.operators.skew import salted_join
 from examtally.operators.statistics import regroup_grades
 from examtally.operators.updates import signed_changes
 from examtally.operators.years import distinct_years, list_years, only_years, year_table
@@ -40,158 +53,156 @@ from examtally.plans.publish import publish
 from examtally.plans.reporting import build_county_report, build_report
 from examtally.quality.matching import reconcile_reports
 from examtally.session import run_together
-from examtally.sources.commit_log import CommitLog, key_buckets
-from examtally.sources.keyed_table import KeyedTable
+from examtally.sources.commit_log import CommitLog
 from examtally.sources.released_table import ReleasedTable
 from examtally.sources.warehouse import Load, Warehouse
 
-_CELL = [*ENTITY_KEY, "by_area", "county_length", "school_id"]
-_COUNTS = (
-    "exam_year int, level int, entity_id string, by_area boolean, county_length int, "
-    "school_id bigint, points int, candidates bigint"
+_COHORT = [*SCHOOL_KEY, "county"]
+_MOVES = "exam_year int, school_id bigint, county string, points int, candidates bigint"
+_TERRITORY_COUNTS = (
+    "exam_year int, county string, area string, is_registered boolean, "
+    "points int, candidates bigint"
 )
-_TERRITORY_COUNTS = "exam_year int, county string, area string, points int, candidates bigint"
-
-# An update touches the nation, a county with its parts, and a school: three buckets.
-_ID_ROOT = "substring_index(entity_id, ':', 1)"
-
-
-def _as_arrivals(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumnRenamed("grade", "mev").withColumn("sign", F.lit(1))
 
 
 def _school_totals(results: DataFrame) -> DataFrame:
     """Signed results counted by school, county and grade."""
     weighted = results.withColumns({"points": to_points("mev"), "candidates": F.col("sign")})
-    return regroup_grades(weighted, [*SCHOOL_KEY, "county"])
+    return regroup_grades(weighted, _COHORT)
 
 
 class _YearCounts:
-    """The grade counts behind one loaded year's reports. Late patches start them anew.
+    """The grade counts behind one loaded year's reports.
 
-    Version n of either table includes the first n merges. The ``counts`` of the main report's
-    entities are never ahead of that report, and ``territories`` are those of the county report.
+    Version n of either table includes the first n merges. ``moves`` has what they added to and took
+    from each school. ``territories`` has all candidates by county and their school's area, for both
+    reports, and late patches start it anew.
     """
 
     def __init__(self, load: Load, year: int):
         self.load, self.year = load, year
         self.results = ResultStore.of_load(load, year)
+        self.loaded = load.candidates.read([year])
         self.registry = load.current("patched_registry", [year])
-        folder = f"{load.updates_folder(year)}/grade_counts/patches-{load.basis(year).patches}"
-        self.territories = CommitLog(load.spark, f"{folder}/territories", _TERRITORY_COUNTS)
-        self.counts = KeyedTable(
-            load.spark,
-            f"{folder}/entities",
-            _COUNTS,
-            [*_CELL, "points"],
-            deleted_when="candidates = 0",
-            partitions=key_buckets(load.spark, _ID_ROOT),
+        folder = f"{load.updates_folder(year)}/grade_counts"
+        self.moves = CommitLog(load.spark, f"{folder}/moves", _MOVES)
+        self.territories = CommitLog(
+            load.spark, f"{folder}/patches-{load.basis(year).patches}/areas", _TERRITORY_COUNTS
         )
 
     def can_amend(self, report: ReleasedTable) -> bool:
-        """Whether replacing the entities that uncounted merges touch makes the report right."""
-        counted = max(self.counts.next_version() - 1, 0)
+        """Whether replacing the entities that later merges touch makes the report right."""
         if not report.releases.visible(self.year):
-            return not counted and self.year not in self.load.candidates.years()
+            return self.year not in self.load.candidates.years()
         reported, now = report.basis(self.year), self.load.basis(self.year)
-        same_sources = reported and reported._replace(merges=now.merges) == now
-        return bool(same_sources) and reported.merges >= counted
-
-    def _by_cell(self, results: DataFrame) -> DataFrame:
-        """Signed results counted by entity. A locality keeps its schools apart, for its area."""
-        placed = place_in_schools(_school_totals(results), self.registry)
-        school = F.when(F.col("level") >= LOCALITY_LEVEL, F.col("school_id"))
-        members = entity_members(placed, ALL_GROUPINGS).withColumn("school_id", school)
-        return regroup_grades(members, _CELL)
-
-    def _changes_missing_from(self, table: CommitLog) -> DataFrame:
-        return signed_changes(self.results.revisions.appended(since=table.next_version() - 1))
-
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Merge the year's updates, and return all signed changes that are not yet counted."""
-        loaded = _as_arrivals(self.load.candidates.read([self.year]))
-        lists = empty_table(self.load.spark, schemas.RESULT).unionByName(loaded, True)
-
-        def revise() -> None:
-            self.results.store_lists(lists, [self.year])
-            self.results.merge(only_years(updates, [self.year]))
+        return reported is not None and reported._replace(merges=now.merges) == now
 
-        run_together(self.load.spark, revise, lambda: self.counts.replace(self._by_cell(loaded), 0))
-        return self._changes_missing_from(self.counts)
+    def changes_after(self, merges: int) -> DataFrame:
+        """The signed changes of all but the first so many merges."""
+        return signed_changes(self.results.revisions.appended(since=merges))
 
-    def moved_by(self, changes: DataFrame) -> DataFrame:
-        """The new counts of the national and all touched entities, and which of them ``moved``."""
-        moves = self._by_cell(changes).withColumn("moved", F.col("candidates") != 0)
-        moves = complete_report(moves, year_table(self.load.spark, [self.year]), ["candidates"])
-        moves = materialize(moves, "moves")
-        both = moves.unionByName(self.counts.lookup(moves, by=ENTITY_KEY), True)
-        return materialize(regroup_grades(both, _CELL, F.max("moved").alias("moved")), "counts")
+    def merge(self, updates: DataFrame) -> None:
+        """Merge the year's updates, and store the moves of all merges that lack them."""
+        loaded = self.loaded.withColumnRenamed("grade", "mev")
+        lists = empty_table(self.load.spark, schemas.RESULT).unionByName(loaded, True)
+        self.results.merge(only_years(updates, [self.year]), lists=lists)
+        merges, counted = self.load.basis(self.year).merges, self.moves.next_version() - 1
+        if merges > counted:
+            self.moves.append(_school_totals(self.changes_after(counted)), merges)
 
-    def mark_published(self, counts: DataFrame) -> None:
-        """Store the counts that moved. Until then, a restart does the year's work again."""
-        if (merges := self.load.basis(self.year).merges) >= self.counts.next_version():
-            self.counts.upsert(counts.where("moved"), merges)
+    def grades(self) -> DataFrame:
+        """Signed counts by school, county and grade that add up to the present candidates table."""
+        return school_grades(self.loaded).unionByName(self.moves.read())
 
     def territory_grades(self) -> DataFrame:
         """The grades by county and area after all merges. Only the first call reads candidates."""
-        merges = self.load.basis(self.year).merges
-        if merges >= self.territories.next_version():
-            if self.territories.next_version():
-                changes = self._changes_missing_from(self.territories)
-            else:
-                changes = _as_arrivals(self.load.current("candidates", [self.year]))
-            totals = _school_totals(changes.where(F.col("mev") > 0))
-            moves = tag_area(totals, self.registry, profile=changes, row_id="points")
-            moved = regroup_grades(self.territories.read().unionByName(moves, True), TERRITORY)
+        merges, since = self.load.basis(self.year).merges, self.territories.next_version()
+        if merges >= since:
+            moves = self.moves.appended(since) if since else self.grades()
+            areas = self.registry.select(*SCHOOL_KEY, "area", F.lit(True).alias("is_registered"))
+            placed = salted_join(
+                moves, areas, SCHOOL_KEY, "left", spread_by=["county", "points"], hashed=True
+            )
+            both = self.territories.read().unionByName(placed, True)
+            moved = regroup_grades(both, [*TERRITORY, "is_registered"])
             self.territories.replace(moved.where(F.col("candidates") > 0), merges)
         return self.territories.read()
 
 
-def _upsert_entities(
-    warehouse: Warehouse, counts: DataFrame, changes: DataFrame, counties: DataFrame, years: list
-) -> DataFrame:
-    """Replace the report's rows for the entities in ``counts``, and return how they differ."""
-    stored, counts = warehouse.report.read(years), only_years(counts, years)
-    touched = counts.select(*ENTITY_KEY).distinct()
-
-    living = count_by_entity(counts.where(F.col("candidates") > 0))
-    reported = distinct_years(stored, only_years(changes, years).where(F.col("sign") > 0))
-    grades = complete_report(living, reported, ["candidates"])
-    after = summarize_entities(grades, warehouse.patched_registry.read(years), counties)
-    after = materialize(after, "entities")
-    before = stored.join(touched, ENTITY_KEY, "left_semi")
-    differences = materialize(compare_reports(before, after), "differences")
-    others = stored.join(touched, ENTITY_KEY, "left_anti")
-    warehouse.report.replace(after.unionByName(others), years, warehouse.bases(years))
-    return differences
+class _Amendment:
+    """What the merges that the main report lacks have touched, in years that it is behind in."""
+
+    def __init__(self, warehouse: Warehouse, states: Sequence[_YearCounts]):
+        self.warehouse, self.states = warehouse, states
+        self.years = [state.year for state in states]
+        bases = ((state, warehouse.report.basis(state.year)) for state in states)
+        self.reported = [(state, basis.merges if basis else 0) for state, basis in bases]
+        self.registry = warehouse.patched_registry.read(self.years)
+        self.touched = materialize(self._touched_entities(), "touched")
+        grades = reduce(DataFrame.union, (state.grades() for state in states))
+        self.placed, self.lots = deal_grades(grades, materialize(self._schools_near(), "near"))
+
+    def _touched_entities(self) -> DataFrame:
+        """The keys of the national entities, and of all that a move falls in."""
+        moves = (state.moves.appended(since=merges + 1) for state, merges in self.reported)
+        cohorts = reduce(DataFrame.union, moves).select(*_COHORT).distinct()
+        members = per_entity(place_in_schools(cohorts, self.registry), ALL_GROUPINGS)
+        listed = year_table(self.warehouse.spark, self.years)
+        return complete_report(members, listed, []).select(*ENTITY_KEY).distinct()
+
+    def _schools_near(self) -> DataFrame:
+        """The schools that can count for a touched locality, which all touched schools are among.
+
+        Names may hold colons, so only the last part of an id surely comes from the locality.
+        """
+        localities = self.touched.where(F.col("level") == LOCALITY_LEVEL)
+        endings = localities.select("exam_year", F.substring_index("entity_id", ":", -1))
+        schools = self.registry.withColumn("end", F.substring_index(or_empty("locality"), ":", -1))
+        near = schools.join(endings.toDF("exam_year", "end"), ["end", "exam_year"], "left_semi")
+        return near.select(*SCHOOL_KEY, "locality", "area")
+
+    def _entity_grades(self) -> DataFrame:
+        """Grade counts that are complete for the touched entities, once the territories are."""
+        cohorts = regroup_grades(self.placed, ["lot", *_COHORT, "locality", "area"])
+        local = entity_members(cohorts.where(F.col("candidates") > 0), [LOCALITY, SCHOOL])
+        territories = reduce(DataFrame.union, (state.territories.read() for state in self.states))
+        known = territories.where("is_registered").withColumn("school_id", F.lit(None).cast("long"))
+        upper = entity_members(known, UPPER_GROUPINGS)
+        return count_by_entity(local, "lot").unionByName(count_by_entity(upper))
+
+    def upsert(self, counties: DataFrame) -> DataFrame:
+        """Replace the report's rows for the touched entities, and return how they differ."""
+        warehouse, years, touched = self.warehouse, self.years, self.touched
+        stored = warehouse.report.read(years)
+        changes = (state.changes_after(merges) for state, merges in self.reported)
+        filled = distinct_years(stored, *(rows.where(F.col("sign") > 0) for rows in changes))
+        grades = complete_report(self._entity_grades(), filled, ["candidates"])
+        after = summarize_entities(grades, self.registry, counties, self.lots, touched)
+        after = materialize(after, "entities")
+        before = stored.join(touched, ENTITY_KEY, "left_semi")
+        differences = materialize(compare_reports(before, after), "differences")
+        others = stored.join(touched, ENTITY_KEY, "left_anti")
+        warehouse.report.replace(after.unionByName(others), years, warehouse.bases(years))
+        return differences
+
+
+def _plan_amendment(warehouse: Warehouse, states: Sequence[_YearCounts]) -> _Amendment | None:
+    years = warehouse.outdated(warehouse.report, [state.year for state in states])
+    return _Amendment(warehouse, [it for it in states if it.year in years]) if years else None
 
 
 def _no_differences(warehouse: Warehouse) -> DataFrame:
     return compare_reports(*[warehouse.report.read([])] * 2)
 
 
-def _refresh_main_report(
-    warehouse: Warehouse, states: list[_YearCounts], changes: list[DataFrame], counties: DataFrame
-) -> DataFrame:
-    spark, years = warehouse.spark, warehouse.outdated(warehouse.report, [s.year for s in states])
-    if not years:
-        return _no_differences(warehouse)
-    counts = run_together(spark, *(partial(s.moved_by, own) for s, own in zip(states, changes)))
-    all_counts, all_changes = (reduce(DataFrame.union, parts) for parts in (counts, changes))
-    differences = _upsert_entities(warehouse, all_counts, all_changes, counties, years)
-    reported = warehouse.report.years()
-    published = ((state, own) for state, own in zip(states, counts) if state.year in reported)
-    run_together(spark, *(partial(state.mark_published, own) for state, own in published))
-    return differences
-
-
 def _refresh_county_report(
     warehouse: Warehouse, grades: dict[int, DataFrame], counties: DataFrame
 ) -> None:
     """Give each of the years that has a main report a county report from the same candidates."""
     reported = sorted({*grades} & {*warehouse.report.years()})
     if years := warehouse.outdated(warehouse.county_report, reported):
-        frequencies = reduce(DataFrame.union, (grades[year] for year in years))
+        counts = reduce(DataFrame.union, (grades[year] for year in years))
+        frequencies = counts.where(F.isnotnull("points")).withColumn("area", urban_unless_rural())
         schools, listed = warehouse.schools.read(years), year_table(warehouse.spark, years)
         report = summarize_territories(frequencies, schools, counties, listed)
         warehouse.county_report.replace(report, years, warehouse.bases(years))
@@ -228,13 +239,14 @@ def refresh_tables(
     if unusable := sorted(unrelated.union(warehouse.report.damaged(merged))):
         build_report(warehouse, counties, unusable)
 
-    changes = run_together(spark, *(partial(state.merge, usable) for state in states))
-    differences, _, *grades = run_together(
+    run_together(spark, *(partial(state.merge, usable) for state in states))
+    amendment, _, *grades = run_together(
         spark,
-        partial(_refresh_main_report, warehouse, states, changes, counties),
+        partial(_plan_amendment, warehouse, states),
         partial(recount_schools, warehouse, merged),
         *(state.territory_grades for state in states),
     )
+    differences = amendment.upsert(counties) if amendment else _no_differences(warehouse)
     _refresh_county_report(warehouse, dict(zip(merged, grades)), counties)
     return differences
 
