@@ -272,7 +272,10 @@ def county_report(
     less than half a candidate is null.
     """
     years = distinct_years(candidates) if years is None else years
-    graded = tag_area(candidates.where(F.col("grade") > 0), schools)
+    # Codes would spread a busy school as well, but they are the largest column to read.
+    spread = F.hash("grade", F.spark_partition_id())
+    present = candidates.where(F.col("grade") > 0)
+    graded = tag_area(present.withColumn("spread", spread), schools, present, row_id="spread")
     return summarize_territories(count_grades(graded, TERRITORY), schools, counties, years)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from examtally.catalog import find_queries
 from examtally.operators.candidates import split_records
-from examtally.operators.reports import entity_report, hierarchy_counts
+from examtally.operators.reports import county_report, entity_report, hierarchy_counts
 from examtally.operators.years import year_table
 from examtally.plain_sql import plain_sql
 from examtally.plans.extracts import extract_scope, store_area_tags
@@ -45,6 +45,11 @@ def test_all_six_groupings_share_one_scan_and_one_join(spark, dirty, warehouse,
         assert [executed.count(it) for it in ("/candidates]", ", Inner", "inline(")] == [1, 1, 1]
 
 
+def test_the_county_report_reads_no_candidate_codes(dirty, warehouse, plan_of, as_if_large):
+    tables = (warehouse.candidates.read(), warehouse.schools.read(), dirty.counties)
+    assert "candidate_id" not in plan_of(county_report(*tables))
+
+
 def test_copies_of_a_record_are_dropped_before_the_shuffle(dirty, plan_of):
     plan = plan_of(dirty.candidates.select("grade"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
