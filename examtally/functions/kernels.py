@@ -1,6 +1,8 @@
 """The few NumPy routines that run inside tasks, each on a bounded block of data."""
 
 import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark import cloudpickle
@@ -57,19 +59,40 @@ def closest_targets(queries: np.ndarray, targets: np.ndarray, count: int) -> np.
 
 def resample_frequencies(
     grades: np.ndarray, counts: np.ndarray, sizes: np.ndarray, replicates: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Top cutoffs and means of a resampled frequency table, as (size, replicate) arrays.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the resampled top cutoffs and means as (table, replicate) arrays, ascending.
 
-    The grades are sorted best first. The cost does not depend on the number of candidates.
+    Each row of ``grades`` is a frequency table, sorted best first. All have the same ``counts``, so
+    they share their draws. The cost does not depend on the number of candidates.
     """
     total = int(counts.sum())
     drawn = np.random.default_rng([seed, total]).multinomial(total, counts / total, replicates)
-    so_far, sums = drawn.cumsum(axis=1), (drawn * grades).cumsum(axis=1)
-    each = np.arange(replicates)
-    cutoffs, means = [], []
-    for size in sizes:
-        last = (so_far < size).sum(axis=1)
-        surplus = so_far[each, last] - size
-        cutoffs.append(grades[last])
-        means.append((sums[each, last] - surplus * grades[last]) / size)
-    return np.stack(cutoffs), np.stack(means)
+    so_far = drawn.cumsum(axis=1, out=drawn)
+    steps = grades[:, :-1] - grades[:, 1:]
+    for size in map(int, sizes):
+        last = np.sort((so_far >= size).argmax(axis=1))[::-1]
+        # All of the share have the lowest cutoff, and each step above it adds those who reach it.
+        reaching = np.minimum(so_far[:, : last[0]], size)
+        sums = grades[:, last[:1]] * size + steps[:, : last[0]] @ reaching.T
+        yield grades[:, last], np.sort(sums) / size
+
+
+def top_share_bounds(
+    tables: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    replicates: int,
+    tails: Sequence[float],
+    seed: int,
+) -> list[np.ndarray]:
+    """For each table's grades, counts and share sizes, the quantiles of its cutoffs and means.
+
+    The sizes must follow from the counts. Neighbours with equal counts are resampled together.
+    """
+    places = np.quantile(np.arange(replicates), tails, method="inverted_cdf")
+    bounds = []
+    for _, alike in groupby(tables, key=lambda table: table[1].tobytes()):
+        grades, counts, sizes = zip(*alike)
+        grades = np.array(grades, np.int64)
+        shares = resample_frequencies(grades, counts[0], sizes[0], replicates, seed)
+        ends = np.hstack([figures[:, places] for share in shares for figures in share])
+        bounds.extend(np.floor(ends + 0.5).astype(np.int32))
+    return bounds

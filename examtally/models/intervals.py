@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.domain import ENTITY_KEY, TOP_PERCENTS
-from examtally.functions.kernels import resample_frequencies
+from examtally.functions.kernels import top_share_bounds
 from examtally.functions.marks import from_points, top_size
 from examtally.operators.entities import ENTITY, entity_anchors, entity_attributes, label_entities
 from examtally.operators.reports import hierarchy_counts
+from examtally.operators.skew import spread_out
 from examtally.operators.statistics import grade_statistics
 from examtally.plans.exam_data import ExamData
 
@@ -22,18 +22,24 @@ def _bounds_function(replicates: int, confidence: float, seed: int):
     """A Pandas UDF from an entity's frequency table and share sizes to its bounds, in points."""
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def bounds_of(points: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        resampled = resample_frequencies(points, counts, sizes, replicates, seed)
-        ends = [np.quantile(it, tails, axis=-1, method="inverted_cdf") for it in resampled]
-        return np.floor(np.concatenate(ends).T.ravel() + 0.5).astype(np.int32)
-
     @F.pandas_udf("array<int>")
     def bounds(points: pd.Series, counts: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series(map(bounds_of, points, counts, sizes))
+        return pd.Series(top_share_bounds(zip(points, counts, sizes), replicates, tails, seed))
 
     return bounds
 
 
+def _by_counts(entities: DataFrame) -> DataFrame:
+    """Make neighbours of entities with equal ``counts``, whose draws are the same.
+
+    Those with hardly any grades or without ties are many and cheap, so they go to all tasks.
+    """
+    is_common = (F.size("counts") < 3) | (F.size("counts") == F.col("present"))
+    place = F.when(is_common, F.hash(*ENTITY_KEY)).otherwise(F.hash("counts"))
+    dealt = spread_out(entities.withColumn("place", place), ["place"])
+    return dealt.sortWithinPartitions(F.xxhash64("counts")).drop("place")
+
+
 def bootstrap_top_intervals(
     candidates: DataFrame,
     schools: DataFrame,
@@ -54,10 +60,10 @@ def bootstrap_top_intervals(
     statistics = grade_statistics(
         frequencies, ENTITY_KEY, table.alias("table"), *entity_anchors(), percents=percents
     )
+    tables = statistics.selectExpr("*", "`table`.points AS grades", "`table`.candidates AS counts")
     sizes = F.array(*(top_size("present", percent) for percent in percents))
-    find_bounds = _bounds_function(replicates, confidence, seed)
-    bounds = find_bounds("table.points", "table.candidates", sizes)
-    resampled = statistics.withColumn("bounds", bounds).drop("table")
+    bounds = _bounds_function(replicates, confidence, seed)("grades", "counts", sizes)
+    resampled = _by_counts(tables).withColumn("bounds", bounds)
 
     shares = (
         F.struct(
