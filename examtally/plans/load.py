@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examtally.errors import EmptyDeliveryError
+from examtally.folders import materialize
 from examtally.operators.candidates import RECORD_ORDER, as_candidates, split_records
 from examtally.operators.constraints import enforce_constraints
 from examtally.operators.patches import (
@@ -68,7 +69,7 @@ def stage_registry(
     Returns the years whose registry lists a school code. Hand-kept schools do not count for that.
     """
     inputs = [only_years(rows, years) for rows in (entries, remaps, extra_schools)]
-    claims = amend_claims(listed_claims(inputs[0], order), *inputs[1:])
+    claims = materialize(amend_claims(listed_claims(inputs[0], order), *inputs[1:]), "claims")
     return run_together(
         warehouse.spark,
         lambda: list_years(inputs[0].where(F.col("school_id").isNotNull())),
