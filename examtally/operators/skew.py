@@ -182,3 +182,18 @@ def salted_pairs(
         right, left = _cut_busy_keys(right, left, key, busy, [right_id], "_right_piece")
         key = [*key, "_right_piece"]
     return salted_join(left, right, key, spread_by=[left_id]).drop("_right_piece")
+
+
+def deal_by_key(
+    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], profile: DataFrame | None = None
+) -> DataFrame:
+    """Deal rows to tasks of bounded size, where grouping by key and ``piece`` needs no shuffle.
+
+    ``piece`` is null unless the key is busy, and then goes by a hash of ``spread_by``.
+    ``profile`` is as for :func:`salted_join`.
+    """
+    keys = profile_keys(rows if profile is None else profile, key)
+    tasks = tasks_for(rows, keys.rows)
+    pieces = keys.busy(tasks).pieces(*key)
+    piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces))
+    return rows.withColumn("piece", piece).repartition(tasks, *key, "piece")

@@ -8,12 +8,13 @@ from examtally.domain import PASS_MARK, SCHOOL_KEY, SUBJECTS
 from examtally.functions.marks import to_points
 from examtally.operators.candidates import first_records
 from examtally.operators.entities import COUNTY, ENTITY, NATION, per_entity
+from examtally.operators.skew import deal_by_key
 from examtally.sources.raw_tables import RawTables
 
 # Four adjacent bands of marks. Band 0 starts at the pass mark.
 _BANDS = {"well_below": -2, "just_below": -1, "just_above": 0, "well_above": 1}
 
-# The values of ``grouping_id`` when candidates are grouped by both marks, by one and by neither.
+# The values of ``grouping`` when candidates are grouped by both marks, by one and by neither.
 _BY_BOTH, _BY_FIRST, _BY_SECOND, _BY_NEITHER = range(4)
 
 
@@ -39,6 +40,30 @@ def pass_mark_bunching(
     return counted.withColumns({"lifted": step / 6, "z": step / F.sqrt(variance)})
 
 
+def _equal_marks(sat: DataFrame, marks: list[str], profile: DataFrame) -> DataFrame:
+    """The ``size`` of each school's groups under every ``grouping``, but for most groups of one.
+
+    Nearly all groups are of one. A school that one task counts whole drops them before any shuffle.
+    """
+    first, second = map(F.col, marks)
+    compared = {
+        _BY_BOTH: (first, second),
+        _BY_FIRST: (first, None),
+        _BY_SECOND: (None, second),
+        _BY_NEITHER: (None, None),
+    }
+    group = ["grouping", "one", "other"]
+    memberships = (
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(group, (grouping, *own))))
+        for grouping, own in compared.items()
+    )
+    dealt = deal_by_key(sat, SCHOOL_KEY, marks, profile)
+    members = dealt.select(*SCHOOL_KEY, "piece", F.inline(F.array(*memberships)))
+    parts = members.groupBy(members.columns).count()
+    telling = parts.where((F.col("count") > 1) | F.col("piece").isNotNull())
+    return telling.groupBy(*SCHOOL_KEY, *group).agg(F.sum("count").alias("size"))
+
+
 def matching_marks(records: DataFrame) -> DataFrame:
     """Schools in which candidates have the same initial marks in both compulsory papers.
 
@@ -50,10 +75,7 @@ def matching_marks(records: DataFrame) -> DataFrame:
     marks = [subject.initial for subject in SUBJECTS[:2]]
     first, second = map(F.col, marks)
     sat = first_records(records).where(F.col("school_id").isNotNull() & (first > 0) & (second > 0))
-    sets = [[*SCHOOL_KEY, *some] for some in (marks, marks[:1], marks[1:], [])]
-    groups = sat.groupingSets(sets, *SCHOOL_KEY, *marks).agg(
-        F.grouping_id().alias("grouping"), F.count("*").alias("size")
-    )
+    groups = _equal_marks(sat, marks, profile=records)
 
     def size(grouping: int) -> Column:
         return F.when(F.col("grouping") == grouping, F.col("size"))
