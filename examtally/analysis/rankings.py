@@ -9,6 +9,7 @@ from examtally.functions.marks import divide_down, percentage, to_points, top_si
 from examtally.functions.text import or_empty
 from examtally.operators.candidates import IDENTITY
 from examtally.operators.ranking import top_rows, with_local_rank, with_ranks
+from examtally.operators.skew import deal_by_key
 from examtally.operators.statistics import (
     count_grades,
     grade_statistics,
@@ -88,10 +89,17 @@ def top_candidates_per_county(candidates: DataFrame, percent: int = 10) -> DataF
     return best.select("exam_year", "county", "place", "candidate_id", "school_id", "grade")
 
 
-def national_top_by_school(candidates: DataFrame, schools: DataFrame) -> DataFrame:
-    """How many of each school's candidates reach the national cutoffs, ties included."""
-    counts = count_grades(candidates.where(F.col("grade") > 0), SCHOOL_KEY)
-    known = materialize(counts.join(schools, SCHOOL_KEY, "left_semi"), "school-grades")
+def national_top_by_school(
+    candidates: DataFrame, schools: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
+    """How many of each school's candidates reach the national cutoffs, ties included.
+
+    ``profile`` may name a table with the candidates' school codes that is cheaper to scan.
+    """
+    graded = deal_by_key(candidates.where(F.col("grade") > 0), SCHOOL_KEY, ["grade"], profile)
+    counts = count_grades(graded, [*SCHOOL_KEY, "piece"]).drop("piece")
+    codes = schools.select(*SCHOOL_KEY).hint("shuffle_hash")
+    known = materialize(counts.join(codes, SCHOOL_KEY, "left_semi"), "school-grades")
     national = grade_statistics(regroup_grades(known, ["exam_year"]), ["exam_year"])
     cutoffs = national.select(
         "exam_year", *(to_points(f"n{p}").alias(f"cutoff{p}") for p in TOP_PERCENTS)
@@ -136,4 +144,4 @@ def run_top_candidates_per_county(spark: SparkSession, data_dir: str) -> DataFra
 def run_national_top_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's number of candidates in the national top 10%, 25% and 50%."""
     data = ExamData(spark, data_dir)
-    return national_top_by_school(data.candidates, data.patched)
+    return national_top_by_school(data.candidates, data.patched, profile=data.records)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from examtally.analysis.rankings import national_top_by_school
 from examtally.operators import skew
 from examtally.quality.marking import matching_marks
 from tests.countries import country
@@ -30,3 +31,16 @@ def test_matches_are_counted_in_small_tasks_even_in_a_school_that_spans_several(
     expected = sorted((*school, sizes[school], count) for school, count in (+matched).items())
     assert rows_of(found, "exam_year", "school_id", "candidates", "matched") == expected
     assert any(school == 0 for _, school, *_ in expected)
+
+
+def test_the_national_top_is_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("examtally.analysis.rankings.materialize", lambda rows, _: rows)
+    candidates, schools = country(spark, SIZE)
+    found = national_top_by_school(candidates, schools)
+    assert any(it.tasks >= 8 and "grade" in it.columns for it in shuffles_of(found))
+
+    grades = rows_of(candidates.where("exam_year = 2024"), "grade", "school_id")
+    cutoff = grades[-len(grades) // 10][0]
+    expected = Counter(school for grade, school in grades if grade >= cutoff)
+    reaching = found.where("exam_year = 2024 AND in_top10 > 0")
+    assert rows_of(reaching, "school_id", "in_top10") == sorted(expected.items())
