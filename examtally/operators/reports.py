@@ -121,8 +121,8 @@ def hierarchy_counts(
     candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping] = ALL_GROUPINGS
 ) -> DataFrame:
     """The frequency table of every entity."""
-    grades, _ = _entity_grades(candidates, schools, groupings)
-    return regroup_grades(gather_entities(grades), ENTITY_KEY, *entity_anchors())
+    grades, tasks = _entity_grades(candidates, schools, groupings)
+    return regroup_grades(gather_entities(grades, tasks=tasks), ENTITY_KEY, *entity_anchors())
 
 
 def complete_report(counts: DataFrame, years: DataFrame, measures: Sequence[str]) -> DataFrame:

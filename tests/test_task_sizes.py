@@ -6,6 +6,7 @@ import pytest
 
 from examtally.analysis.rankings import national_top_by_school
 from examtally.operators import skew
+from examtally.operators.reports import grade_frequencies
 from examtally.quality.marking import matching_marks
 from tests.countries import country
 from tests.metering import shuffles_of
@@ -44,3 +45,15 @@ def test_the_national_top_is_counted_in_small_tasks(spark, monkeypatch):
     expected = Counter(school for grade, school in grades if grade >= cutoff)
     reaching = found.where("exam_year = 2024 AND in_top10 > 0")
     assert rows_of(reaching, "school_id", "in_top10") == sorted(expected.items())
+
+
+def test_grades_are_ranked_in_small_tasks_with_one_row_each(spark):
+    candidates, schools = country(spark, SIZE)
+    found = grade_frequencies(candidates, schools)
+    assert shuffles_of(found)[0].tasks >= 8
+
+    counts = Counter(grade for (grade,) in rows_of(candidates.where("exam_year = 2024"), "grade"))
+    better = {grade: sum(n for other, n in counts.items() if other > grade) for grade in counts}
+    nation = found.where("exam_year = 2024 AND entity_id = 'RO'")
+    expected = sorted((grade, count, better[grade]) for grade, count in counts.items())
+    assert rows_of(nation, "grade", "candidates", "better") == expected
