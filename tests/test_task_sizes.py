@@ -6,7 +6,7 @@ import pytest
 
 from examtally.analysis.rankings import national_top_by_school
 from examtally.operators import skew
-from examtally.operators.reports import grade_frequencies
+from examtally.operators.reports import grade_frequencies, hierarchy_counts
 from examtally.quality.marking import matching_marks
 from tests.countries import country
 from tests.metering import shuffles_of
@@ -57,3 +57,16 @@ def test_grades_are_ranked_in_small_tasks_with_one_row_each(spark):
     nation = found.where("exam_year = 2024 AND entity_id = 'RO'")
     expected = sorted((grade, count, better[grade]) for grade, count in counts.items())
     assert rows_of(nation, "grade", "candidates", "better") == expected
+
+
+def test_a_crowded_school_and_locality_are_counted_in_small_tasks(spark):
+    candidates, schools = country(spark, SIZE)
+    found = hierarchy_counts(candidates, schools)
+    assert [it.tasks >= 8 for it in shuffles_of(found)[:2]] == [True, True]
+
+    placed = candidates.join(schools, ["school_id", "exam_year"])
+    for entity, members in ("0", "school_id = 0"), ("K0:CITY", "county || locality = 'K0CITY'"):
+        counts = Counter(rows_of(placed.where(members), "exam_year", "grade"))
+        expected = sorted((year, round(grade * 100), n) for (year, grade), n in counts.items())
+        own = found.where(found.entity_id == entity)
+        assert rows_of(own, "exam_year", "points", "candidates") == expected
