@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from examtally.folders import materialize
 from examtally.functions.rules import any_of
-from examtally.operators.skew import gets_broadcast, salted_join
+from examtally.operators.skew import (
+    BusyKeys,
+    gets_broadcast,
+    profile_keys,
+    salted_join,
+    shuffle_partitions,
+    tasks_for,
+)
 
 # Offending keys are hashed into so many slots, which bounds what is broadcast of them.
 _SLOTS = 1 << 22
@@ -34,6 +41,26 @@ def _sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> list[DataFram
     return [rows.join(taken, slot == F.col("_slot"), how) for how in ("left_semi", "left_anti")]
 
 
+def _offending_keys(
+    positions: DataFrame, key: Sequence[str], has_null: Column, busy: BusyKeys, tasks: int
+) -> DataFrame:
+    """The keys that are repeated or not filled, each with the lowest of its ``_first`` positions.
+
+    Nearly every row has a key of its own, so grouping before the shuffle would save nothing and
+    hold all keys of an input split. Busy keys are counted in pieces, which are then added up.
+    """
+    totals = F.sum("_copies").alias("_copies"), F.min("_first").alias("_first")
+    offends = has_null | (F.col("_copies") > 1)
+    pieces = busy.pieces(*key)
+    cut = positions.withColumn("_piece", F.pmod(F.hash("_first"), pieces))
+    dealt = cut.repartition(tasks, *key, "_piece").withColumn("_copies", F.lit(1))
+    counted = dealt.groupBy(*key, "_piece").agg(*totals)
+    if busy.by_pieces:
+        undecided = counted.where(offends | (pieces > 1))
+        counted = undecided.repartition(tasks, *key).groupBy(*key).agg(*totals)
+    return counted.where(offends).select(*key, "_first")
+
+
 def split_by_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -41,19 +68,18 @@ def split_by_key(
 
     The ``order`` columns must identify a row. Offending keys are found once, on the key columns
     alone. While they are few, whole rows are neither shuffled nor sorted. Beyond that, only rows
-    whose key hashes like an offending one are.
+    whose key hashes like an offending one are. Both steps get more tasks as the rows grow.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     has_null = any_of(F.col(name).isNull() for name in key)
-    offending = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_copies"), F.min(position).alias("_first"))
-        .where(has_null | (F.col("_copies") > 1))
-    )
-    firsts = materialize(offending.drop("_copies"), "offending-keys")
+    profile = profile_keys(rows, key)
+    tasks = tasks_for(rows, profile.rows)
+    busy = profile.busy(max(tasks, shuffle_partitions(rows)))
+    positions = rows.select(*key, position.alias("_first"))
+    firsts = materialize(_offending_keys(positions, key, has_null, busy, tasks), "offending-keys")
     suspects, *clear = _sift(rows, firsts, key)
-    marked = salted_join(suspects, firsts, key, "left", spread_by=order, null_safe=True)
-    is_rejected = F.col("_first").isNotNull() & (has_null | (position != F.col("_first")))
+    marked = salted_join(suspects, firsts, key, "left", spread_by=order, busy=busy, tasks=tasks)
+    is_rejected = has_null | (F.col("_first").isNotNull() & (position != F.col("_first")))
     reason = F.when(has_null, "null_key").otherwise("duplicate_key").alias("reason")
     return (
         reduce(DataFrame.union, [*clear, marked.where(~is_rejected).select(*rows.columns)]),

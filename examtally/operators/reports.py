@@ -85,22 +85,21 @@ def deal_grades(grades: DataFrame, schools: DataFrame) -> tuple[DataFrame, int]:
     """
     county, locality = ["county", "exam_year"], ["locality", "exam_year"]
     profile = profile_keys(grades, SCHOOL_KEY, county)
+    lots = tasks_for(grades, profile.rows)
     places = schools.select(*SCHOOL_KEY, "locality", "area")
     placed = salted_join(
         grades.withColumn("origin", F.spark_partition_id()),
         places,
         SCHOOL_KEY,
         spread_by=["points", "origin"],
-        busy=profile.busy(shuffle_partitions(grades)),
+        busy=profile.busy(max(lots, shuffle_partitions(grades))),
+        tasks=lots,
     )
 
-    lots = tasks_for(grades, profile.rows)
-    busy = profile.busy(lots)
-    is_crowded = busy.pieces(*SCHOOL_KEY) > 1
+    is_crowded = profile.busy(lots).pieces(*SCHOOL_KEY) > 1
     if lots > MIN_TASKS:
         is_crowded |= profile_keys(places, locality).busy(lots).pieces(*locality) > 1
-    piece = F.pmod(F.hash("locality", F.when(is_crowded, F.col("points"))), busy.pieces(*county))
-    lot = F.pmod(F.xxhash64(*county, piece), lots).cast("int")
+    lot = profile.task_of(county, F.hash("locality", F.when(is_crowded, F.col("points"))), lots)
     return placed.drop("origin").withColumn("lot", lot).repartitionById(lots, "lot"), lots
 
 

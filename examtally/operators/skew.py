@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _PROFILE_FRACTION = 0.01
 # Busy keys are cut into pieces of at most this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# Keys below this fraction of a task are small enough to even out when they are hashed.
+_SMALL_KEY = 1 / 16
+
 # A profile lists at least so many of the most frequent keys, which is enough for 1,024 tasks.
 _PROFILED_KEYS = 4096
 
@@ -42,14 +46,17 @@ def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def _cores(rows: DataFrame) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+
+
 def tasks_for(rows: DataFrame, count: int) -> int:
     """Enough tasks for ``count`` rows to leave each at most ``ROWS_PER_TASK``, in whole waves.
 
     Adaptive execution goes by compressed bytes and never adds partitions, so it would give a task
     millions of narrow rows.
     """
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
-    wave = min(cores, count // _MIN_ROWS_PER_TASK + 1)
+    wave = min(_cores(rows), count // _MIN_ROWS_PER_TASK + 1)
     return max(wave * math.ceil(count / ROWS_PER_TASK / wave), MIN_TASKS)
 
 
@@ -82,6 +89,22 @@ class KeyProfile:
                 keys_by_pieces[2 ** math.ceil(math.log2(needed))].append(fingerprint)
         return BusyKeys(keys_by_pieces)
 
+    def task_of(self, key: Sequence[str], spread: Column, tasks: int) -> Column:
+        """Which of so many tasks a row goes to. ``spread`` is a hash that picks a busy key's piece.
+
+        The pieces of frequent keys go to the tasks in turn, largest first. Hashing them would give
+        some tasks several times their share, and the more so the more tasks there are.
+        """
+        busy = self.busy(tasks)
+        pieces = {it: 1 for it, share in self.shares.items() if share * tasks > _SMALL_KEY}
+        pieces |= {it: number for number, listed in busy.by_pieces.items() for it in listed}
+        in_turn = sorted(pieces, key=lambda it: (-self.shares[it] / pieces[it], it))
+        starts = accumulate((pieces[it] for it in in_turn), initial=0)
+        first = fingerprint = F.xxhash64(*key)
+        if entries := ", ".join(f"{it}L, {start}L" for it, start in zip(in_turn, starts)):
+            first = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), fingerprint), first)
+        return F.pmod(first + F.pmod(spread, busy.pieces(*key)), tasks).cast("int")
+
 
 def profile_keys(rows: DataFrame, *keys: Sequence[str]) -> KeyProfile:
     """The size of a table and the frequent values of each of its ``keys``.
@@ -146,6 +169,7 @@ def salted_join(
     busy: BusyKeys | None = None,
     null_safe: bool = False,
     hashed: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, spreading the facts of each busy key over many tasks.
 
@@ -154,11 +178,16 @@ def salted_join(
     busy keys are repeated for each piece. ``profile`` may name a table with the same keys as
     ``facts`` that is cheaper to scan, or ``busy`` the keys if they are known. ``how`` is an inner
     join or any kind of left join. ``hashed`` asks for a hash join instead of sorting both sides.
+
+    ``tasks``, from :func:`tasks_for`, sizes a join that shuffles and is not ``null_safe``. A join
+    that fits one wave of tasks is still sized by Spark, which uses all cores by itself.
     """
     if not gets_broadcast(lookup):
         busy = busy or find_busy_keys(facts if profile is None else profile, key)
         facts, lookup = _cut_busy_keys(facts, lookup, key, busy, spread_by, "_piece")
         key = [*key, "_piece"]
+        if tasks and tasks > max(_cores(facts), MIN_TASKS) and not null_safe:
+            facts, lookup = facts.repartition(tasks, *key), lookup.repartition(tasks, *key)
         lookup = lookup.hint("shuffle_hash") if hashed else lookup
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = all_of(

@@ -5,8 +5,13 @@ from collections import Counter
 import pytest
 
 from examtally.analysis.rankings import national_top_by_school
-from examtally.operators import skew
-from examtally.operators.reports import grade_frequencies, hierarchy_counts
+from examtally.operators import dedupe, skew
+from examtally.operators.reports import (
+    deal_grades,
+    grade_frequencies,
+    hierarchy_counts,
+    school_grades,
+)
 from examtally.quality.marking import matching_marks
 from tests.countries import country
 from tests.metering import shuffles_of
@@ -70,3 +75,48 @@ def test_a_crowded_school_and_locality_are_counted_in_small_tasks(spark):
         expected = sorted((year, round(grade * 100), n) for (year, grade), n in counts.items())
         own = found.where(found.entity_id == entity)
         assert rows_of(own, "exam_year", "points", "candidates") == expected
+
+
+@pytest.mark.parametrize(
+    "key", ["nullif(id % 11990, 77)", "CASE id % 4 WHEN 1 THEN 1 WHEN 2 THEN NULL ELSE id END"]
+)
+def test_few_or_many_repeats_are_found_and_set_aside_in_small_tasks(
+    spark, configure, monkeypatch, key
+):
+    def noting(keys, purpose, materialize=dedupe.materialize):
+        searches.extend(shuffles_of(keys))
+        return materialize(keys, purpose)
+
+    searches = []
+    monkeypatch.setattr(dedupe, "materialize", noting)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(SIZE, numPartitions=2).selectExpr("id", f"{key} AS key")
+    first, rejected = dedupe.split_by_key(rows, ["key"], ["id"])
+    assert min(it.tasks for it in searches) >= 8
+    assert sum(it.rows for it in searches) < SIZE * 1.05
+    assert min(it.tasks for it in shuffles_of(rejected) if "key" in it.columns) >= 8
+
+    keys = dict(rows.collect())
+    kept = {*{keys[it]: it for it in reversed(range(SIZE)) if keys[it] is not None}.values()}
+    reasons = {it: "null_key" if keys[it] is None else "duplicate_key" for it in keys.keys() - kept}
+    assert rows_of(first, "id") == list(zip(sorted(kept)))
+    assert rows_of(rejected, "id", "reason") == sorted(reasons.items())
+
+
+def test_schools_that_cannot_be_broadcast_are_joined_in_small_tasks(spark, configure):
+    candidates, schools = country(spark, SIZE)
+    expected = Counter(hierarchy_counts(candidates, schools).collect())
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = hierarchy_counts(candidates, schools)
+    assert [it.tasks >= 8 for it in shuffles_of(found)] == [True] * 4
+    assert Counter(found.collect()) == expected
+
+
+def test_no_lot_gets_much_more_than_its_share_of_the_grades(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+    candidates, schools = country(spark, 400_000)
+    county = (candidates.record_id % 23).cast("string")
+    placed, lots = deal_grades(school_grades(candidates.withColumn("county", county)), schools)
+    sizes = [size for _, size in placed.groupBy("lot").count().collect()]
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 1.5 * sum(sizes) / lots
