@@ -32,6 +32,7 @@ from examtally.operators.entities import (
 from examtally.operators.schools import tag_area, urban_unless_rural
 from examtally.operators.skew import (
     MIN_TASKS,
+    KeyProfile,
     profile_keys,
     salted_join,
     shuffle_partitions,
@@ -54,6 +55,8 @@ TERRITORY = ["exam_year", "county", "area"]
 # The change of an entity that does not differ between two reports.
 SAME = "same"
 
+_COUNTY_KEY = ["county", "exam_year"]
+
 
 def place_in_schools(totals: DataFrame, schools: DataFrame) -> DataFrame:
     """Add locality and area to per-school totals, dropping those of unknown schools."""
@@ -76,15 +79,23 @@ def school_grades(candidates: DataFrame) -> DataFrame:
     return candidates.select(*SCHOOL_KEY, "county", points, one)
 
 
-def deal_grades(grades: DataFrame, schools: DataFrame) -> tuple[DataFrame, int]:
+def profile_grades(grades: DataFrame) -> KeyProfile:
+    """The number of rows of some grades, and their frequent schools and counties."""
+    return profile_keys(grades, SCHOOL_KEY, _COUNTY_KEY)
+
+
+def deal_grades(
+    grades: DataFrame, schools: DataFrame, profile: KeyProfile | None = None
+) -> tuple[DataFrame, int]:
     """Grades placed in their known schools and dealt into lots, and the number of those.
 
     Each ``lot`` is one task of bounded size, so grouping by it needs no shuffle. It holds whole
     localities from a few counties, which leaves little to add up across lots. A locality or school
-    that is too large for that is split by grade.
+    that is too large for that is split by grade. A ``profile`` from :func:`profile_grades` spares
+    a scan.
     """
-    county, locality = ["county", "exam_year"], ["locality", "exam_year"]
-    profile = profile_keys(grades, SCHOOL_KEY, county)
+    county, locality = _COUNTY_KEY, ["locality", "exam_year"]
+    profile = profile or profile_grades(grades)
     lots = tasks_for(grades, profile.rows)
     places = schools.select(*SCHOOL_KEY, "locality", "area")
     placed = salted_join(

@@ -10,6 +10,7 @@ from examtally.domain import CANDIDATE_KEY, MARKS
 from examtally.folders import work_folder
 from examtally.operators.candidates import IDENTITY, split_records
 from examtally.operators.dedupe import first_per_key
+from examtally.operators.skew import gets_broadcast
 from examtally.operators.updates import keyless_updates, revise, unrevised
 from examtally.operators.years import list_years, only_years
 from examtally.plans.exam_data import ExamData
@@ -75,9 +76,14 @@ class ResultStore:
     def known_results(
         self, updates: DataFrame, before: int | None = None, lists: DataFrame | None = None
     ) -> DataFrame:
-        """The stored result, withdrawn or not, of each candidate that the updates name."""
+        """The stored result, withdrawn or not, of at least the candidates that the updates name.
+
+        A first merge picks them out of the lists only if that spares the lists a shuffle.
+        """
         named = updates.select(*CANDIDATE_KEY).distinct()
         lists = self.lists.read_near(updates) if lists is None else lists
+        if before == 0 and not gets_broadcast(named):
+            return unrevised(lists)
         listed = unrevised(lists.join(named, CANDIDATE_KEY, "left_semi"))
         if before == 0:
             return listed
@@ -85,11 +91,16 @@ class ResultStore:
         return first_per_key(either, CANDIDATE_KEY, [F.desc_nulls_last("update_id")])
 
     def merge(
-        self, updates: DataFrame, version: int | None = None, lists: DataFrame | None = None
+        self,
+        updates: DataFrame,
+        version: int | None = None,
+        lists: DataFrame | None = None,
+        screened: bool = False,
     ) -> DataFrame:
         """Apply updates as the given version, by default the next, and return the revised rows.
 
         Whoever has stored the ``lists`` already may pass them, instead of copying them here.
+        ``screened`` says that the updates without a candidate code have been set aside already.
         """
         version = self.revisions.next_version() if version is None else version
         quarantine = self.rejected_updates
@@ -101,7 +112,7 @@ class ResultStore:
         def set_aside() -> None:
             quarantine.upsert(keyless_updates(updates), quarantine.next_version())
 
-        return run_together(self.spark, apply, set_aside)[0]
+        return apply() if screened else run_together(self.spark, apply, set_aside)[0]
 
     def current(self) -> DataFrame:
         """The candidates who are not withdrawn, with the ``action`` that produced their row."""

@@ -34,13 +34,14 @@ from examtally.operators.reports import (
     count_by_entity,
     deal_grades,
     place_in_schools,
+    profile_grades,
     school_grades,
     summarize_entities,
     summarize_territories,
     with_changes,
 )
 from examtally.operators.schools import urban_unless_rural
-from examtally.operators.skew import salted_join
+from examtally.operators.skew import BusyKeys, salted_join, shuffle_partitions
 from examtally.operators.statistics import regroup_grades
 from examtally.operators.updates import signed_changes
 from examtally.operators.years import distinct_years, list_years, only_years, year_table
@@ -102,10 +103,10 @@ class _YearCounts:
         return signed_changes(self.results.revisions.appended(since=merges))
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge the year's updates, and store the moves of all merges that lack them."""
+        """Merge the year's usable updates, and store the moves of all merges that lack them."""
         loaded = self.loaded.withColumnRenamed("grade", "mev")
         lists = empty_table(self.load.spark, schemas.RESULT).unionByName(loaded, True)
-        self.results.merge(only_years(updates, [self.year]), lists=lists)
+        self.results.merge(only_years(updates, [self.year]), lists=lists, screened=True)
         merges, counted = self.load.basis(self.year).merges, self.moves.next_version() - 1
         if merges > counted:
             self.moves.append(_school_totals(self.changes_after(counted)), merges)
@@ -114,14 +115,18 @@ class _YearCounts:
         """Signed counts by school, county and grade that add up to the present candidates table."""
         return school_grades(self.loaded).unionByName(self.moves.read())
 
-    def territory_grades(self) -> DataFrame:
-        """The grades by county and area after all merges. Only the first call reads candidates."""
+    def territory_grades(self, busy: BusyKeys | None = None) -> DataFrame:
+        """The grades by county and area after all merges. Only the first call reads candidates.
+
+        It reads them just once if the ``busy`` schools of :meth:`grades` are given.
+        """
         merges, since = self.load.basis(self.year).merges, self.territories.next_version()
         if merges >= since:
-            moves = self.moves.appended(since) if since else self.grades()
+            moves, busy = (self.moves.appended(since), None) if since else (self.grades(), busy)
             areas = self.registry.select(*SCHOOL_KEY, "area", F.lit(True).alias("is_registered"))
+            spread_by = ["county", "points"]
             placed = salted_join(
-                moves, areas, SCHOOL_KEY, "left", spread_by=["county", "points"], hashed=True
+                moves, areas, SCHOOL_KEY, "left", spread_by=spread_by, busy=busy, hashed=True
             )
             both = self.territories.read().unionByName(placed, True)
             moved = regroup_grades(both, [*TERRITORY, "is_registered"])
@@ -140,7 +145,10 @@ class _Amendment:
         self.registry = warehouse.patched_registry.read(self.years)
         self.touched = materialize(self._touched_entities(), "touched")
         grades = reduce(DataFrame.union, (state.grades() for state in states))
-        self.placed, self.lots = deal_grades(grades, materialize(self._schools_near(), "near"))
+        profile, near = profile_grades(grades), materialize(self._schools_near(), "near")
+        self.placed, self.lots = deal_grades(grades, near, profile)
+        # The profile covers all the years, and each has a shuffle of its own for its territories.
+        self.busy = profile.busy(shuffle_partitions(grades) * len(states))
 
     def _touched_entities(self) -> DataFrame:
         """The keys of the national entities, and of all that a move falls in."""
@@ -170,13 +178,18 @@ class _Amendment:
         upper = entity_members(known, UPPER_GROUPINGS)
         return count_by_entity(local, "lot").unionByName(count_by_entity(upper))
 
+    def _filled_years(self) -> DataFrame:
+        """The years that get national rows: those with a report, and any that gained a result."""
+        published = {*self.years} & {*self.warehouse.report.years()}
+        new = ((state, merges) for state, merges in self.reported if state.year not in published)
+        gains = (state.changes_after(merges).where(F.col("sign") > 0) for state, merges in new)
+        return distinct_years(year_table(self.warehouse.spark, sorted(published)), *gains)
+
     def upsert(self, counties: DataFrame) -> DataFrame:
         """Replace the report's rows for the touched entities, and return how they differ."""
         warehouse, years, touched = self.warehouse, self.years, self.touched
         stored = warehouse.report.read(years)
-        changes = (state.changes_after(merges) for state, merges in self.reported)
-        filled = distinct_years(stored, *(rows.where(F.col("sign") > 0) for rows in changes))
-        grades = complete_report(self._entity_grades(), filled, ["candidates"])
+        grades = complete_report(self._entity_grades(), self._filled_years(), ["candidates"])
         after = summarize_entities(grades, self.registry, counties, self.lots, touched)
         after = materialize(after, "entities")
         before = stored.join(touched, ENTITY_KEY, "left_semi")
@@ -240,12 +253,14 @@ def refresh_tables(
         build_report(warehouse, counties, unusable)
 
     run_together(spark, *(partial(state.merge, usable) for state in states))
-    amendment, _, *grades = run_together(
+    amendment, _ = run_together(
         spark,
         partial(_plan_amendment, warehouse, states),
         partial(recount_schools, warehouse, merged),
-        *(state.territory_grades for state in states),
     )
+    busy = dict.fromkeys(amendment.years, amendment.busy) if amendment else {}
+    counting = (partial(state.territory_grades, busy.get(state.year)) for state in states)
+    grades = run_together(spark, *counting)
     differences = amendment.upsert(counties) if amendment else _no_differences(warehouse)
     _refresh_county_report(warehouse, dict(zip(merged, grades)), counties)
     return differences
