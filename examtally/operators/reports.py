@@ -34,6 +34,7 @@ from examtally.operators.skew import (
     MIN_TASKS,
     KeyProfile,
     profile_keys,
+    profile_totals,
     salted_join,
     shuffle_partitions,
     tasks_for,
@@ -79,8 +80,13 @@ def school_grades(candidates: DataFrame) -> DataFrame:
     return candidates.select(*SCHOOL_KEY, "county", points, one)
 
 
-def profile_grades(grades: DataFrame) -> KeyProfile:
-    """The number of rows of some grades, and their frequent schools and counties."""
+def profile_grades(grades: DataFrame, sizes: DataFrame | None = None) -> KeyProfile:
+    """The number of rows of some grades, and their frequent schools and counties.
+
+    The grades are not read if ``sizes`` has their number, as ``weight``, by school and county.
+    """
+    if sizes is not None:
+        return profile_totals(sizes, SCHOOL_KEY, _COUNTY_KEY)
     return profile_keys(grades, SCHOOL_KEY, _COUNTY_KEY)
 
 
@@ -115,7 +121,10 @@ def deal_grades(
 
 
 def _entity_grades(
-    candidates: DataFrame, schools: DataFrame, groupings: Sequence[Grouping]
+    candidates: DataFrame,
+    schools: DataFrame,
+    groupings: Sequence[Grouping],
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Every entity's grades with their numbers of ``candidates``, and how many tasks they fill.
 
@@ -123,7 +132,8 @@ def _entity_grades(
     every entity small enough for one task. A grade has a row for each lot that it occurs in, and
     several if entities share an id.
     """
-    placed, lots = deal_grades(school_grades(candidates), schools)
+    grades = school_grades(candidates)
+    placed, lots = deal_grades(grades, schools, profile_grades(grades, sizes))
     return count_by_entity(entity_members(placed, groupings), "lot"), lots
 
 
@@ -216,14 +226,15 @@ def entity_report(
     counties: DataFrame,
     years: DataFrame | None = None,
     groupings: Sequence[Grouping] = ALL_GROUPINGS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """The main report: attendance, mean, top shares and histogram of every entity.
 
     Candidates of unknown schools are left out. ``years`` lists the years that get national rows
-    in any case; by default those of the candidates.
+    in any case; by default those of the candidates. ``sizes`` is as for :func:`profile_grades`.
     """
     years = distinct_years(candidates) if years is None else years
-    grades, tasks = _entity_grades(candidates, schools, groupings)
+    grades, tasks = _entity_grades(candidates, schools, groupings, sizes)
     completed = complete_report(grades, years, ["candidates"])
     return summarize_entities(completed, schools, counties, tasks)
 

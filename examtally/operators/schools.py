@@ -8,10 +8,25 @@ from examtally.operators.skew import salted_join
 from examtally.operators.statistics import attendance_counts
 
 
-def school_attendance(candidates: DataFrame) -> DataFrame:
-    """``present`` and ``absent`` counts per year and school code, registered or not."""
+def count_cohorts(candidates: DataFrame) -> DataFrame:
+    """``present`` and ``absent`` counts per year, school code and county, null ones included."""
+    return candidates.groupBy(*SCHOOL_KEY, "county").agg(*attendance_counts())
+
+
+def cohort_sizes(cohorts: DataFrame) -> DataFrame:
+    """Each cohort with the ``weight`` of the candidates that it stands for."""
+    weight = F.col("present") + F.col("absent")
+    return cohorts.select(*SCHOOL_KEY, "county", weight.alias("weight"))
+
+
+def school_attendance(candidates: DataFrame, counted: bool = False) -> DataFrame:
+    """``present`` and ``absent`` counts per year and school code, registered or not.
+
+    ``counted`` says that the candidates come as the rows of :func:`count_cohorts`.
+    """
+    sums = [F.sum(name).alias(name) for name in ("present", "absent")]
     coded = candidates.where(F.col("school_id").isNotNull())
-    return coded.groupBy(*SCHOOL_KEY).agg(*attendance_counts())
+    return coded.groupBy(*SCHOOL_KEY).agg(*(sums if counted else attendance_counts()))
 
 
 def attach_attendance(schools: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -37,9 +52,12 @@ def attended_schools(patched: DataFrame, attendance: DataFrame) -> DataFrame:
     )
 
 
-def load_schools(patched: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The schools table: the patched schools that have candidates, with their attendance."""
-    return attended_schools(patched, school_attendance(candidates))
+def load_schools(patched: DataFrame, candidates: DataFrame, counted: bool = False) -> DataFrame:
+    """The schools table: the patched schools that have candidates, with their attendance.
+
+    ``counted`` is as for :func:`school_attendance`.
+    """
+    return attended_schools(patched, school_attendance(candidates, counted))
 
 
 def join_schools(

@@ -122,6 +122,20 @@ def profile_keys(rows: DataFrame, *keys: Sequence[str]) -> KeyProfile:
     return KeyProfile(round(sampled / _PROFILE_FRACTION), shares)
 
 
+def profile_totals(totals: DataFrame, *keys: Sequence[str]) -> KeyProfile:
+    """As :func:`profile_keys`, from totals that each stand for ``weight`` rows of the table.
+
+    The table itself is not read. Keys too rare for :func:`profile_keys` are left out here too.
+    """
+    wanted = len(keys) * max(_PIECES_PER_PARTITION * shuffle_partitions(totals), _PROFILED_KEYS)
+    fingerprints = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("fingerprint")
+    summed = totals.select(fingerprints, "weight").rollup("fingerprint").sum("weight")
+    frequent = summed.toDF("fingerprint", "rows").where(F.col("rows") > 1 / _PROFILE_FRACTION)
+    busiest = dict(frequent.orderBy(F.desc("rows")).limit(wanted + 1).collect())
+    rows = busiest.pop(None, 0) // len(keys)
+    return KeyProfile(rows, {fingerprint: own / rows for fingerprint, own in busiest.items()})
+
+
 def find_busy_keys(rows: DataFrame, key: Sequence[str]) -> BusyKeys:
     """The keys of ``rows`` that would each fill a good part of a shuffle partition."""
     return profile_keys(rows, key).busy(shuffle_partitions(rows))

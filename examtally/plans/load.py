@@ -21,7 +21,7 @@ from examtally.operators.patches import (
     listed_claims,
     rejected_entries,
 )
-from examtally.operators.schools import attended_schools, load_schools
+from examtally.operators.schools import attended_schools, count_cohorts, load_schools
 from examtally.operators.updates import moved_attendance, signed_changes
 from examtally.operators.years import list_years, only_years, year_table
 from examtally.plans.exam_data import ExamData
@@ -80,8 +80,13 @@ def stage_registry(
 
 
 def stage_schools(load: Load, years: Sequence[int]) -> None:
-    """Fill a load's schools from its patched registry and its candidates."""
-    load.schools.replace(load_schools(load.patched_registry.read(), load.candidates.read()), years)
+    """Fill a load's schools from its patched registry and its candidates.
+
+    The counts behind them are kept as its cohorts, by which reports size their tasks.
+    """
+    load.cohorts.replace(count_cohorts(load.candidates.read()), years)
+    schools = load_schools(load.patched_registry.read(), load.cohorts.read(), counted=True)
+    load.schools.replace(schools, years)
 
 
 def _counted_anew(load: Load, year: int, counted: Basis | None) -> DataFrame:

@@ -11,6 +11,7 @@ from examtally.operators.reports import (
     entity_report,
     grade_frequencies,
 )
+from examtally.operators.schools import cohort_sizes
 from examtally.operators.years import distinct_years, year_table
 from examtally.plans.exam_data import ExamData
 from examtally.plans.exports import export_report, unexported_years
@@ -35,9 +36,18 @@ def _build(
     table.replace(report(candidates, schools, counties, listed), years, bases)
 
 
+def _known_sizes(warehouse: Warehouse, years: Sequence[int]) -> DataFrame | None:
+    """The sizes of the years' cohorts as their loads counted them, unless updates came since."""
+    if any(basis.merges for basis in warehouse.bases(years).values()):
+        return None
+    cohorts = warehouse.loaded_cohorts(years)
+    return None if cohorts is None else cohort_sizes(cohorts)
+
+
 def build_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:
     """Publish the given years of the main report, with all updates and patches since their load."""
-    _build(warehouse, warehouse.report, entity_report, counties, years)
+    report = partial(entity_report, sizes=_known_sizes(warehouse, years))
+    _build(warehouse, warehouse.report, report, counties, years)
 
 
 def build_county_report(warehouse: Warehouse, counties: DataFrame, years: Sequence[int]) -> None:

@@ -47,6 +47,7 @@ TAGGED_CANDIDATES = f"{CANDIDATES}, area string"
 PATCHED_REGISTRY = _SCHOOL
 CLAIMS = f"{_SCHOOL}, listed_id bigint, origin string, position array<string>, patch_id bigint"
 SCHOOLS = f"{_SCHOOL}, present bigint, absent bigint"
+COHORTS = "exam_year int, school_id bigint, county string, present bigint, absent bigint"
 STATISTICS = f"present bigint, absent bigint, {typed(GRADE_FIELDS, MARK)}"
 REPORT = (
     "exam_year int, level int, entity_id string, name string, area string, "

@@ -30,6 +30,7 @@ _BASE_SCHEMAS = {
     "patched_registry": schemas.PATCHED_REGISTRY,
     "registry": schemas.SCHOOL_REGISTRY,
     "claims": schemas.CLAIMS,
+    "cohorts": schemas.COHORTS,
 }
 _DERIVED_SCHEMAS = {
     "tagged_candidates": schemas.TAGGED_CANDIDATES,
@@ -57,6 +58,7 @@ class Load:
         self.patched_registry = self.table("patched_registry")
         self.registry = self.table("registry")
         self.claims = self.table("claims")
+        self.cohorts = self.table("cohorts")
         self.later_claims, self.later_schools = (
             ReleasedTable(Releases(spark, f"{folder}/later_{name}", keep), _BASE_SCHEMAS[name])
             for name in ("claims", "schools")
@@ -239,6 +241,15 @@ class Warehouse:
         """The present state of each of the years, which must be loaded."""
         return {year: load.basis(year) for year, load in self.loads_of(years).items()}
 
+    def loaded_cohorts(self, years: Sequence[int]) -> DataFrame | None:
+        """The years' candidates as loaded, counted by school code and county.
+
+        It is ``None`` if any of the years was loaded with candidates but without these counts.
+        """
+        cohorts = self.table("cohorts")
+        uncounted = {*self.candidates.years()} - {*cohorts.years()}
+        return None if uncounted & {*years} else cohorts.read(years, as_loaded=True)
+
     def outdated(self, table: ReleasedTable, years: Sequence[int]) -> list[int]:
         """Those of the years in which a derived table is missing, damaged or behind its basis."""
         return [year for year, basis in self.bases(years).items() if table.basis(year) != basis]

@@ -1,9 +1,12 @@
-"""What the shuffles of a table carry, from the metrics of its executed plan."""
+"""What the shuffles of a table carry, and how many rows jobs read."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+
+from examtally.sources.year_table import YearTable
 
 
 class Shuffle(NamedTuple):
@@ -31,3 +34,26 @@ def shuffles_of(rows: DataFrame) -> list[Shuffle]:
     """Compute a table and describe its shuffles, the last one first."""
     rows.collect()
     return list(_shuffles_under(rows._jdf.queryExecution().executedPlan().finalPhysicalPlan()))
+
+
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """The same rows, which add their number to the meter each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            meter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def meter_stored(spark: SparkSession, monkeypatch, name: str) -> Accumulator:
+    """Count the rows that are read from now on from the stored table of that name."""
+    meter, read = spark.sparkContext.accumulator(0), YearTable.read
+
+    def metered_read(table: YearTable, *arguments, **options) -> DataFrame:
+        rows = read(table, *arguments, **options)
+        return metered(rows, meter) if name in table.path.split("/") else rows
+
+    monkeypatch.setattr(YearTable, "read", metered_read)
+    return meter
