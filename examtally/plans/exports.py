Use the manifests' counts instead of extra passes over a release

Symptom: publish_report_releases read and hashed every exported file twice for each status, and counted the report again before each release.
Evidence: On the large input the profiler's run had 139 scans, 164 stages and 764 MB of input. Nine jobs only found what the manifests' counts can tell.
Fix: A release takes its number of files from the report's noted row count. A status checks and sums each file in one pass, and a year short of its listed entities is damaged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2637 -> 2469 s, shuffle 6.18 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 7.61 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 10055 -> 9368 s, shuffle 41.77 -> 41.96 GB, spill 0.08 -> 0.08 GB, read 71.32 -> 46.79 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2428 -> 2400 s, shuffle 5.87 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 7.45 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 646 -> 646 MB.

@@ -33,10 +33,10 @@ def stage_export(
     A damaged report raises, so that its rows never get the valid digests of a new export.
     """
     notes = {year: {"label": label, "report": _report_run(warehouse, year)} for year in years}
-    report = warehouse.report.read(years)
+    report, row_counts = warehouse.report.read(years), warehouse.report.row_counts(years)
     return run_together(
         warehouse.spark,
-        lambda: warehouse.export.stage(report, notes),
+        lambda: warehouse.export.stage(report, notes, row_counts=row_counts),
         lambda: warehouse.audit("shadowed_entities").record(shadowed_entities(report), years),
         lambda: warehouse.report.verify(years),
     )[0]
@@ -79,11 +79,13 @@ def export_status(warehouse: Warehouse) -> DataFrame:
 
     ``release_label`` and ``oldest_label`` are those of the visible and the oldest kept release.
     The ``entities`` and the sums of their present candidates and means are null if it is damaged.
+    Each file is read once: one that is not intact leaves its year short of the entities listed.
     """
-    releases, damaged = warehouse.export.releases, damaged_exports(warehouse)
+    export, releases = warehouse.export, warehouse.export.releases
     kept = {year: releases.kept(year) for year in releases.years()}
-    whole = [year for year in kept if year not in damaged]
-    exported = warehouse.export.read(whole, fields=["prez", "med"])
+    complete = [year for year, own in kept.items() if not releases.damage(own[0])]
+    listed = by_year(export.entity_counts(complete))
+    exported = export.read(complete, fields=["prez", "med"], skip_altered=True)
     figures = exported.groupBy("exam_year").agg(
         F.count("*").alias("entities"),
         F.sum("prez").alias("present_sum"),
@@ -94,6 +96,8 @@ def export_status(warehouse: Warehouse) -> DataFrame:
         return by_year({year: own[place].about.get("label") for year, own in kept.items()})
 
     labels = {"release_label": label(0).cast("string"), "oldest_label": label(-1).cast("string")}
-    status = F.when(F.col("exam_year").isin(damaged), DAMAGED).otherwise(WHOLE)
-    years = year_table(warehouse.spark, list(kept)).withColumns({"status": status, **labels})
-    return years.join(figures, "exam_year", "left")
+    is_whole = F.zeroifnull("entities") == listed
+    status = F.when(is_whole, WHOLE).otherwise(DAMAGED).alias("status")
+    years = year_table(warehouse.spark, list(kept)).withColumns(labels)
+    found = years.join(figures.where(is_whole), "exam_year", "left")
+    return found.select("exam_year", status, *labels, "entities", "present_sum", "mean_sum")

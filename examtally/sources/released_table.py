@@ -71,6 +71,12 @@ class ReleasedTable:
         about = self.releases.about(year) or {}
         return Basis(*map(about.get, Basis._fields)) if "load" in about else None
 
+    def row_counts(self, years: Sequence[int]) -> dict[int, int] | None:
+        """The noted rows of each of the published years; ``None`` if a manifest lacks them."""
+        visible = filter(None, map(self.releases.visible, years))
+        counts = {release.exam_year: release.about.get("rows") for release in visible}
+        return None if None in counts.values() else counts
+
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given years, or of all, as they are now and whatever is published later.
 

@@ -6,6 +6,7 @@ The manifest also has each file's ``sha256``. Equal entities give equal bytes, s
 both whether a file is intact and whether it differs from that of another release.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -114,15 +115,18 @@ class ReportExport:
         notes: Mapping[int, Mapping[str, Any]],
         keyed: bool = True,
         entities_per_file: int = ENTITIES_PER_FILE,
+        row_counts: Mapping[int, int] | None = None,
     ) -> list[Release]:
         """Write the files of the years that have ``notes`` for their manifest. Nobody sees them.
 
         Unless each shard then has its one file, :class:`DamagedReleaseError` is raised: a manifest
-        of what is left would pass for that of a smaller report.
+        of what is left would pass for that of a smaller report. The report's rows are counted
+        first, unless those years' ``row_counts`` are given.
         """
         report, run = only_years(report, list(notes)), self.releases.begin()
-        needed = F.ceil(F.count("*") / entities_per_file)
-        shards = dict(report.groupBy("exam_year").agg(needed).collect())
+        if row_counts is None:
+            row_counts = dict(report.groupBy("exam_year").count().collect())
+        shards = {year: math.ceil(count / entities_per_file) for year, count in row_counts.items()}
         placed = report.withColumn("shard", F.crc32("entity_id") % by_year(shards))
         by_file = placed.repartition(max(sum(shards.values()), 1), *_FILE)
         files, seen = _as_files(addressable_entities(by_file, "shard"), keyed), Observation()
@@ -179,11 +183,21 @@ class ReportExport:
         scans = (scan(release) for release in releases if release.files)
         return reduce(DataFrame.union, scans, empty_table(spark, _TEXTS))
 
+    def _intact_texts(self, releases: Iterable[Release]) -> DataFrame:
+        """As :meth:`_texts`, without the files that are missing, unreadable or altered."""
+        texts = self._texts(releases, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        # As a constant, the column does not take a file's digest again where it is used.
+        return texts.where("is_intact").withColumn("is_intact", F.lit(True))
+
     def _entities(
-        self, releases: Sequence[Release], fields: Collection[str] = _ALL_FIELDS
+        self,
+        releases: Sequence[Release],
+        fields: Collection[str] = _ALL_FIELDS,
+        skip_altered: bool = False,
     ) -> DataFrame:
+        texts = self._intact_texts if skip_altered else self._texts
         parts = (
-            _parse(self._texts(it for it in releases if it.about["keyed"] == keyed), keyed, fields)
+            _parse(texts(it for it in releases if it.about["keyed"] == keyed), keyed, fields)
             for keyed in {release.about["keyed"] for release in releases} or {True}
         )
         return reduce(DataFrame.union, parts)
@@ -193,20 +207,32 @@ class ReportExport:
         years: Sequence[int],
         ids: Sequence[str] | None = None,
         fields: Collection[str] = _ALL_FIELDS,
+        skip_altered: bool = False,
     ) -> DataFrame:
         """One row per exported entity, or per entity of ``ids``, under the dashboard's names.
 
         Only the files that can hold the ids are listed and opened. A year that was never exported
         raises, and so does one in which any of those files is not as its manifest says. Files are
         checked whole, but only the ``fields`` asked for are decoded.
+
+        With ``skip_altered``, a file of the right size that is altered or unreadable gives no rows
+        instead of raising. The caller must then hold each year against :meth:`entity_counts`.
         """
         if ids is None:
-            return self._entities(list(map(self.releases.checked, self._visible(years))), fields)
+            whole = list(map(self.releases.checked, self._visible(years)))
+            return self._entities(whole, fields, skip_altered)
         parts = [
             self._checked(release, {shard_of(each, _shards(release)) for each in ids})
             for release in self._visible(years)
         ]
-        return self._entities(parts, fields).where(F.col("entity_id").isin(list(ids)))
+        return self._entities(parts, fields, skip_altered).where(F.col("entity_id").isin(list(ids)))
+
+    def entity_counts(self, years: Sequence[int]) -> dict[int, int]:
+        """How many entities each year's manifest lists. Every file holds at least one."""
+        return {
+            release.exam_year: sum(file["entities"] for file in release.files)
+            for release in self._visible(years)
+        }
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """All entities of the files in which a table's ``exam_year`` and ``entity_id`` belong.
@@ -243,8 +269,7 @@ class ReportExport:
             replace(it, files=[one for one in it.files if one["name"] not in damage[it.exam_year]])
             for it in releases
         ]
-        texts = self._texts(rest, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        intact = {*map(tuple, texts.where("is_intact").select(*_FILE).collect())}
+        intact = {*map(tuple, self._intact_texts(rest).select(*_FILE).collect())}
         for release in rest:
             altered = (it for it in release.files if (release.exam_year, it["shard"]) not in intact)
             damage[release.exam_year].update(file["name"] for file in altered)
