@@ -40,7 +40,7 @@ from examtally.operators.reports import (
     summarize_territories,
     with_changes,
 )
-from examtally.operators.schools import urban_unless_rural
+from examtally.operators.schools import cohort_sizes, urban_unless_rural
 from examtally.operators.skew import BusyKeys, salted_join, shuffle_partitions
 from examtally.operators.statistics import regroup_grades
 from examtally.operators.updates import signed_changes
@@ -145,11 +145,20 @@ class _Amendment:
         self.registry = warehouse.patched_registry.read(self.years)
         self.touched = materialize(self._touched_entities(), "touched")
         grades = reduce(DataFrame.union, (state.grades() for state in states))
-        profile, near = profile_grades(grades), materialize(self._schools_near(), "near")
+        profile = profile_grades(grades, self._grade_sizes())
+        near = materialize(self._schools_near(), "near")
         self.placed, self.lots = deal_grades(grades, near, profile)
         # The profile covers all the years, and each has a shuffle of its own for its territories.
         self.busy = profile.busy(shuffle_partitions(grades) * len(states))
 
+    def _grade_sizes(self) -> DataFrame | None:
+        """The rows of the years' grades by school and county, if their loads kept the counts."""
+        cohorts = self.warehouse.loaded_cohorts(self.years)
+        if cohorts is None:
+            return None
+        moves = reduce(DataFrame.union, (state.moves.read() for state in self.states))
+        return cohort_sizes(cohorts).unionByName(moves.select(*_COHORT, F.lit(1).alias("weight")))
+
     def _touched_entities(self) -> DataFrame:
         """The keys of the national entities, and of all that a move falls in."""
         moves = (state.moves.appended(since=merges + 1) for state, merges in self.reported)

@@ -7,8 +7,10 @@ from examtally.operators.reports import profile_grades, school_grades
 from examtally.operators.schools import cohort_sizes
 from examtally.plans.exam_data import ExamData
 from examtally.plans.load import load_tables
+from examtally.plans.refresh import refresh_tables
 from examtally.plans.reporting import build_report
 from examtally.sources.warehouse import Warehouse, write_tables
+from tests.comparing import assert_as_rebuilt
 from tests.metering import meter_stored
 from tests.tables import rows_of, write_raw_tables
 
@@ -27,7 +29,17 @@ def data(spark, tmp_path_factory) -> ExamData:
         }
         for n in range(1000)
     ]
+    appeal = {**results[12], "update_id": 1, "mev": 9}
+    updates = [
+        appeal,
+        appeal,
+        {**results[0], "school_id": 2},
+        {**results[4], "school_id": None, "county": None},
+        {**results[8], "change_kind": "withdrawal"},
+        {"school_id": 2, "mev": 9},
+    ]
     tables = {
+        "result_updates": updates,
         "candidate_results": [*results, *results[:5], {"school_id": 2, "mev": 9}],
         "school_registry": [{"school_id": n, "locality": "X", "area": "URBAN"} for n in range(50)],
     }
@@ -67,3 +79,14 @@ def test_a_load_without_cohorts_gets_the_same_report(spark, data, tmp_path):
     build_report(store, data.counties, [2024])
     assert store.loaded_cohorts([2024]) is None
     assert rows_of(store.report.read()) == rows_of(data.report())
+
+
+def test_a_refresh_reads_no_candidates_to_size_its_tasks(spark, data, monkeypatch):
+    store = Warehouse.temporary(spark)
+    load_tables(store, data, [2024])
+    build_report(store, data.counties, [2024])
+    read = meter_stored(spark, monkeypatch, "candidates")
+    refresh_tables(store, data.updates, data.counties, [2024])
+    # Once each for the merge, the territories and the touched entities.
+    assert read.value == 3 * 1000
+    assert_as_rebuilt(store, data.data_dir, 2024)
